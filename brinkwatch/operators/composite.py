@@ -61,21 +61,19 @@ def with_bounds(rows: DataFrame, bounds: Mapping[str, float | None]) -> DataFram
     return rows.selectExpr("*", *(f"{double(bounds.get(bound))} AS {bound}" for bound in BOUNDS))
 
 
-def with_composite(bounded: DataFrame, model: CompositeModel = CODED_WEIGHTS) -> DataFrame:
-    """Add the category scores, composite score and distress probability to rows with inputs and their bounds."""
+def _scaled(name: str) -> str:
+    return scaled(name, f"{name}_min", f"{name}_max", higher_is_better=name != "debt_to_equity")
 
-    def score(name: str, higher_is_better: bool = True) -> str:
-        return scaled(name, f"{name}_min", f"{name}_max", higher_is_better)
 
-    profitability = weighted_sum((0.5, 0.5), (score("net_profit_margin"), score("return_on_assets")))
-    liquidity = weighted_sum((0.5, 0.5), (score("current_ratio"), score("fcf_margin")))
-    efficiency = weighted_sum(
-        (model.turnover_weight, model.leverage_weight),
-        (score("asset_turnover"), score("debt_to_equity", higher_is_better=False)),
-    )
+def with_composite(bounded: DataFrame, model: CompositeModel = CODED_WEIGHTS) -> DataFrame:
+    """Add the category scores, composite score and distress probability to rows with inputs and their bounds."""
+    profitability = weighted_sum((0.5, 0.5), map(_scaled, ("net_profit_margin", "return_on_assets")))
+    liquidity = weighted_sum((0.5, 0.5), map(_scaled, ("current_ratio", "fcf_margin")))
+    efficiency_weights = (model.turnover_weight, model.leverage_weight)
+    efficiency = weighted_sum(efficiency_weights, map(_scaled, ("asset_turnover", "debt_to_equity")))
     return bounded.selectExpr(
         "*",
-        f"{score('z_score')} AS altman_score",
+        f"{_scaled('z_score')} AS altman_score",
         f"{profitability} AS profitability_score",
         f"{liquidity} AS liquidity_score",
         f"{efficiency} AS efficiency_score",
@@ -94,6 +92,13 @@ def with_panel_bounds(inputs: DataFrame) -> DataFrame:
     return with_bounds(inputs, inputs.selectExpr(*BOUND_AGGREGATES).first().asDict())
 
 
+def scaled_inputs(metrics: DataFrame) -> DataFrame:
+    """Each input of every company-year on the pooled scale from 0 (worst) to 100, before any blending."""
+    return with_panel_bounds(scoring_inputs(metrics)).selectExpr(
+        *COMPANY_YEAR, *(f"{_scaled(name)} AS scaled_{name}" for name in INPUTS)
+    )
+
+
 def composite_panel(metrics: DataFrame, model: CompositeModel = CODED_WEIGHTS) -> DataFrame:
     """Every company-year with its zone, inputs, category scores, composite score and distress probability."""
     return with_composite(with_panel_bounds(scoring_inputs(metrics, "zone")), model)
@@ -104,19 +109,20 @@ def widest_bounds(group_bounds: DataFrame) -> dict[str, float | None]:
     return group_bounds.selectExpr(*(f"{end}({name}) AS {name}" for name, (end, _) in BOUNDS.items())).first().asDict()
 
 
-def latest_with_panel_bounds(metrics: DataFrame) -> DataFrame:
-    """Each company's newest row, with the bounds of the whole panel.
+def latest_with_panel_bounds(metrics: DataFrame, *kept: str) -> DataFrame:
+    """The inputs and the `kept` columns of each company's newest row, with the bounds of the whole panel.
 
-    One pass reduces each company to its newest row and its own extremes, so only a row per company is kept.
+    One pass reduces each company to its newest row and its own extremes, so only a row per company is stored.
     """
-    newest = f"max_by(struct({', '.join(metrics.columns)}), year) AS newest"
-    companies = materialize(metrics.groupBy("ticker").agg(*exprs(newest, *BOUND_AGGREGATES)))
-    return with_bounds(companies.selectExpr("newest.*"), widest_bounds(companies))
+    columns = ["year", *INPUTS, *kept]
+    newest = (f"max_by({column}, year) AS {column}" for column in columns)
+    companies = materialize(metrics.groupBy("ticker").agg(*exprs(*newest, *BOUND_AGGREGATES)))
+    return with_bounds(companies.selectExpr("ticker", *columns), widest_bounds(companies))
 
 
-def latest_scores(metrics: DataFrame, model: CompositeModel = CODED_WEIGHTS) -> DataFrame:
-    """Each company's newest row of a metric panel, scored against the whole panel."""
-    return with_composite(latest_with_panel_bounds(metrics), model)
+def latest_scores(metrics: DataFrame, *kept: str, model: CompositeModel = CODED_WEIGHTS) -> DataFrame:
+    """Each company's newest row of a metric panel, scored against the whole panel, with the `kept` columns."""
+    return with_composite(latest_with_panel_bounds(metrics, *kept), model)
 
 
 def scaling_bounds(metrics: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from brinkwatch.sources.scratch import materialize
 
 def compare_models(metrics: DataFrame, models: Mapping[str, CompositeModel] = WEIGHT_PRESETS) -> DataFrame:
     """Each company's newest score, probability, rank and label under every model, with the model's name as prefix."""
-    latest = composite.latest_with_panel_bounds(metrics.selectExpr(*COMPANY_YEAR, "zone", *INPUTS))
+    latest = composite.latest_with_panel_bounds(metrics, "zone")
     rankings = [
         distress_ranking(composite.with_composite(latest, model), model).selectExpr(
             *COMPANY_YEAR,
@@ -54,7 +54,9 @@ def winsorized_composite(metrics: DataFrame, tail: float = 0.01, model: Composit
     return composite.with_composite(clipped, model).selectExpr(*COMPOSITE_SCORES.columns, "n_clipped")
 
 
-def sector_relative_scores(metrics: DataFrame, companies: DataFrame, model: CompositeModel = CODED_WEIGHTS) -> DataFrame:
+def sector_relative_scores(
+    metrics: DataFrame, companies: DataFrame, model: CompositeModel = CODED_WEIGHTS
+) -> DataFrame:
     """Score and rank each company-year among those of its sector and year, beside its whole-panel probability."""
     peers = ["sector", "year"]
     inputs = composite.scoring_inputs(with_sector(metrics, companies), "sector")

@@ -73,6 +73,8 @@ def under_each(rows: DataFrame, cases: DataFrame) -> DataFrame:
         "*", f"pmod(hash({', '.join(rows.columns)}), {lanes}) AS _lane", f"explode(sequence(0, {blocks - 1})) AS _block"
     )
     by_block = cases.selectExpr(
-        "*", f"explode(sequence(0, {lanes - 1})) AS _lane", f"pmod(hash({', '.join(cases.columns)}), {blocks}) AS _block"
+        "*",
+        f"explode(sequence(0, {lanes - 1})) AS _lane",
+        f"pmod(hash({', '.join(cases.columns)}), {blocks}) AS _block",
     )
     return by_lane.repartition(width, *tile).join(by_block.repartition(width, *tile).hint("merge"), tile).drop(*tile)

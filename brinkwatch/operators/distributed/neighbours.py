@@ -24,7 +24,9 @@ _VISITORS_PER_TILE = 128
 _SLACK = 1 + 1e-9
 
 
-def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count: int, cell_size: int = 1_000) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, key: str, axes: Sequence[str], count: int, cell_size: int = 1_000
+) -> DataFrame:
     """For every point, its `count` nearest others as rows of (`key`, rank, neighbour, distance).
 
     `key` is a unique string column and `axes` are finite doubles. Distances are Euclidean and ties go by key. The
@@ -46,7 +48,9 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
     for cuts in levels:
         reached = f"sequence({_slab('point[axis] - radius')}, {_slab('point[axis] + radius')})"
         cells = f"IF(axis IS NULL, array(cell), transform({reached}, slab -> concat(cell, slab)))"
-        visitors = lookup_join(visitors, cuts, ["cell"], "left").selectExpr("point", "radius", f"explode({cells}) AS cell")
+        visitors = lookup_join(visitors, cuts, ["cell"], "left").selectExpr(
+            "point", "radius", f"explode({cells}) AS cell"
+        )
 
     meetings = members.selectExpr("cell", "point", "name").unionByName(visitors, allowMissingColumns=True)
     found = meetings.groupBy("cell").applyInArrow(

@@ -64,7 +64,9 @@ def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[s
         f"sum(_amount) OVER ({group}) AS group_total",
     )
     return sliced.join(carried, [*groups, "_slice"]).selectExpr(
-        *rows.columns, f"_carried + sum({amount}) OVER ({group}, _slice ORDER BY _place) AS running_total", "group_total"
+        *rows.columns,
+        f"_carried + sum({amount}) OVER ({group}, _slice ORDER BY _place) AS running_total",
+        "group_total",
     )
 
 

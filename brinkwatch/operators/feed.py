@@ -48,6 +48,12 @@ def listed_items(items: DataFrame, companies: DataFrame) -> DataFrame:
     return lookup_join(items, companies.select("ticker"), ["ticker"]).selectExpr(*items.columns)
 
 
+def clean_values(items: DataFrame) -> DataFrame:
+    """Items with their text `value` as the number that a load would store, and whether it could be read at all."""
+    parsed = items.selectExpr("*", f"{parse_number('value')} AS number")
+    return parsed.selectExpr(*items.columns, "coalesce(number, 0D) AS amount", "number IS NOT NULL AS is_readable")
+
+
 def rejected_items(items: DataFrame, companies: DataFrame) -> DataFrame:
     """The items that cannot be loaded, once each, with the first check they fail."""
     marked = lookup_join(items, companies.selectExpr("ticker", "true AS is_listed"), ["ticker"], "left")

@@ -7,6 +7,7 @@ from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import parse_number
 from brinkwatch.operators import feed
 from brinkwatch.operators.companies import listed
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.ordered import with_previous, with_rank
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR, STATEMENT_TABLES
@@ -72,27 +73,30 @@ def zero_fill_audit(items: DataFrame, companies: DataFrame) -> DataFrame:
 
 def misaligned_periods(items: DataFrame, companies: DataFrame) -> DataFrame:
     """Balance sheets and cash-flow statements whose fetch has no income statement of exactly their date."""
-    delivered = [*feed.FILING, "statement"]
-    cells = items.where(feed.WELL_FORMED).selectExpr(*delivered, "IF(statement = 'income', NULL, item_id) AS item_id")
-    statements = cells.distinct().groupBy(*delivered).agg(F.expr("count(*) AS n_items"))
+    well_formed = items.where(feed.WELL_FORMED)
+    periods = well_formed.groupBy(*feed.FILING).agg(F.expr("bool_or(statement = 'income') AS has_income"))
 
-    # A window holds one row per statement and date of a single fetch, however many cells the fetch has.
+    # A window holds one row per date of a single fetch, however many cells the fetch has.
     def closest_income(direction: str) -> str:
-        return f"""last(IF(statement = 'income', period_end, NULL), true)
-                   OVER (PARTITION BY ticker, fetch_id ORDER BY period_end {direction})"""
+        return f"last(IF(has_income, period_end, NULL), true) OVER (PARTITION BY ticker, fetch_id ORDER BY {direction})"
 
-    placed = statements.selectExpr("*", f"{closest_income('ASC')} AS earlier", f"{closest_income('DESC')} AS later")
-    skipped = placed.where("earlier IS DISTINCT FROM period_end").selectExpr(
+    placed = periods.selectExpr(
+        "*", f"{closest_income('period_end')} AS earlier", f"{closest_income('period_end DESC')} AS later"
+    )
+    nearer = "IF(earlier IS NULL OR datediff(later, period_end) < datediff(period_end, earlier), later, earlier)"
+    skipped = materialize(placed.where("NOT has_income").selectExpr(*feed.FILING, f"{nearer} AS nearest_income_end"))
+    # Item ids are counted in a second scan, so that only those of the few skipped statements are shuffled.
+    lost = feed.listed_items(lookup_join(well_formed, skipped, feed.FILING), companies)
+    counted = lost.groupBy(*feed.FILING, "statement", "nearest_income_end")
+    return counted.agg(F.expr("count(DISTINCT item_id) AS n_items")).selectExpr(
         "ticker",
         "fetch_id",
         "statement",
         "period_end",
         "n_items",
-        """IF(earlier IS NULL OR datediff(later, period_end) < datediff(period_end, earlier), later, earlier)
-           AS nearest_income_end""",
+        "nearest_income_end",
         "datediff(period_end, nearest_income_end) AS days_off",
     )
-    return feed.listed_items(materialize(skipped), companies)
 
 
 def change_log(batch: DataFrame, stored: Statements) -> DataFrame:
@@ -100,7 +104,9 @@ def change_log(batch: DataFrame, stored: Statements) -> DataFrame:
     verdicts = []
     for table, rows in zip(STATEMENT_TABLES, stored):
         amounts, old = table.value_columns, f"old_{table.name}"
-        batch = batch.join(rows.selectExpr(*COMPANY_YEAR, f"struct({', '.join(amounts)}) AS {old}"), COMPANY_YEAR, "left")
+        batch = batch.join(
+            rows.selectExpr(*COMPANY_YEAR, f"struct({', '.join(amounts)}) AS {old}"), COMPANY_YEAR, "left"
+        )
         differing = ", ".join(f"IF({old} IS NULL OR {old}.{name} <=> {name}, NULL, '{name}')" for name in amounts)
         zeroed = " + ".join(f"IF({old}.{name} != 0 AND {name} = 0, 1, 0)" for name in amounts)
         verdicts.append(
@@ -118,9 +124,16 @@ def change_log(batch: DataFrame, stored: Statements) -> DataFrame:
 
 def restatement_history(items: DataFrame, companies: DataFrame) -> DataFrame:
     """Every change of a reported number from one fetch to the next, numbered per cell."""
-    usable = feed.listed_items(items.where(feed.WELL_FORMED), companies)
+    # Most cells come with the same text every time. They are weeded out on hashes before anything is parsed or sorted.
+    cells = items.where(feed.WELL_FORMED).selectExpr("*", f"xxhash64({', '.join(_CELL)}) AS cell")
+    varying = cells.groupBy("ticker", "cell").agg(F.expr("min(xxhash64(value)) != max(xxhash64(value)) AS varies"))
+    candidates = materialize(listed(varying.where("varies").drop("varies"), companies))
+    usable = lookup_join(cells, candidates, ["ticker", "cell"], "left_semi")
+
     per_fetch = usable.selectExpr("*", f"{parse_number('value')} AS number").groupBy(*_CELL, "fetch_id")
-    readings = per_fetch.agg(*exprs("max_by(fetched_at, item_id) AS fetched_at", "max_by(number, item_id) AS new_value"))
+    readings = per_fetch.agg(
+        *exprs("max_by(fetched_at, item_id) AS fetched_at", "max_by(number, item_id) AS new_value")
+    )
     order = ["fetched_at", "fetch_id"]
     compared = with_previous(readings.where("new_value IS NOT NULL"), _CELL, order, "new_value", "old_value")
     changes = with_rank(materialize(compared.where("old_value != new_value")), _CELL, order, "revision")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from brinkwatch.operators.companies import with_sector
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
-_RATIOS = ["z_score", "x1", "x2", "x3", "x4", "x5", "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"]
+_RATIOS = [
+    "z_score", "x1", "x2", "x3", "x4", "x5", "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"
+]
 # A feature may use only the company's own rows up to that year. That rules out the composite score, whose scaling
 # looks at later years. asinh tames outliers without bounds that would have to be learned.
 FEATURES = {

@@ -41,11 +41,15 @@ def profile_clusters(scores: DataFrame, count: int = 5, seed: int = 42) -> DataF
         return scores.selectExpr(*shown, "1 AS cluster", "0D AS distance")
 
     points = scores.select(array_to_vector(F.array(*CATEGORIES)).alias("features"))
-    means = exprs("avg(composite_score) AS health", f"array({', '.join(f'avg({score})' for score in CATEGORIES)}) AS mean")
+    means = exprs(
+        "avg(composite_score) AS health", f"array({', '.join(f'avg({score})' for score in CATEGORIES)}) AS mean"
+    )
     # k-means can, rarely, starve a cluster. It is then started again from other centres.
     for start in range(_MAX_STARTS):
         centres = KMeans(k=count, seed=seed + start, maxIter=100, tol=0.01).fit(points).clusterCenters()
-        choices = ", ".join(f"struct({_distance_to(centre)} AS distance, {i} AS id)" for i, centre in enumerate(centres))
+        choices = ", ".join(
+            f"struct({_distance_to(centre)} AS distance, {i} AS id)" for i, centre in enumerate(centres)
+        )
         assigned = scores.selectExpr("*", f"array_min(array({choices})).id AS centre")
         clusters = sorted(assigned.groupBy("centre").agg(*means).collect(), key=lambda cluster: cluster.health)
         if len(clusters) == count:
@@ -55,4 +59,6 @@ def profile_clusters(scores: DataFrame, count: int = 5, seed: int = 42) -> DataF
 
     number = " ".join(f"WHEN {cluster.centre} THEN {place}" for place, cluster in enumerate(clusters, start=1))
     distance = " ".join(f"WHEN {cluster.centre} THEN {_distance_to(cluster.mean)}" for cluster in clusters)
-    return assigned.selectExpr(*shown, f"CASE centre {number} END AS cluster", f"CASE centre {distance} END AS distance")
+    return assigned.selectExpr(
+        *shown, f"CASE centre {number} END AS cluster", f"CASE centre {distance} END AS distance"
+    )

@@ -12,7 +12,9 @@ from brinkwatch.sources.scratch import materialize
 def zone_summary(panel: DataFrame, companies: DataFrame) -> DataFrame:
     """Zone counts, exact median Z and debt in distress per year and sector, plus a total row for each year."""
     groups = ["year", "sector", "is_total"]
-    rows = materialize(with_sector(panel, companies).selectExpr("year", "sector", "zone", "z_score", "total_liabilities"))
+    rows = materialize(
+        with_sector(panel, companies).selectExpr("year", "sector", "zone", "z_score", "total_liabilities")
+    )
     levels = "array(struct(sector, false AS is_total), struct('All' AS sector, true AS is_total))"
     at_both_levels = rows.selectExpr("* EXCEPT (sector)", f"inline({levels})")
     totals = at_both_levels.groupBy(*groups).agg(
@@ -41,5 +43,9 @@ def ratio_benchmarks(metrics: DataFrame, companies: DataFrame, accuracy: int = 1
     )
     groups = with_sector(metrics, companies).groupBy("sector", "year").agg(*exprs(f"array({summaries}) AS summaries"))
     return groups.selectExpr("sector", "year", "inline(summaries)").selectExpr(
-        "* EXCEPT (max_value, quartiles)", "quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75", "max_value"
+        "* EXCEPT (max_value, quartiles)",
+        "quartiles[0] AS p25",
+        "quartiles[1] AS p50",
+        "quartiles[2] AS p75",
+        "max_value",
     )

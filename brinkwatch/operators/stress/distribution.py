@@ -40,7 +40,9 @@ def _bin_counts_from_rows(stressed: DataFrame, bins: int) -> DataFrame:
         f"int(IF(high > low, least(exact, {bins - 1}), {bins // 2})) AS index",
     )
     counts = binned.groupBy(*PAIR, "low", "high", "index").count().groupBy(*PAIR, "low", "high")
-    by_index = counts.agg(*exprs("sum(count) AS n_shocks", "map_from_entries(collect_list(struct(index, count))) AS held"))
+    by_index = counts.agg(
+        *exprs("sum(count) AS n_shocks", "map_from_entries(collect_list(struct(index, count))) AS held")
+    )
     every_bin = f"transform(sequence(0, {bins - 1}), i -> double(coalesce(held[i], 0)))"
     return by_index.withColumn("summary", F.expr(f"concat(array(low, high), {every_bin})"))
 

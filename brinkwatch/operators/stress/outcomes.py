@@ -54,7 +54,9 @@ def stressed_quantiles(companies: DataFrame, shocks: Shocks, quantiles: Mapping[
 
 def stress_results(latest: DataFrame, shocks: Shocks, model: ZModel = ALTMAN) -> DataFrame:
     """The rows of the `stress_results` table: median and tail Z beside the baseline, and the median's zone."""
-    companies = with_terms(latest, model, "ticker", "year", "z_score AS baseline_z", "distress_probability AS baseline_prob")
+    companies = with_terms(
+        latest, model, "ticker", "year", "z_score AS baseline_z", "distress_probability AS baseline_prob"
+    )
     results = stressed_quantiles(companies, shocks, REPORTED_QUANTILES).selectExpr(
         "*", f"{zone('median_z', model)} AS zone", "median_z - baseline_z AS z_change"
     )
@@ -155,10 +157,15 @@ def distress_share_until_stable(
         estimates = _unpacked(draws.reduce(companies, reducer), "n_draws", "n_distress")
     else:
         steps = draws.stressed_rows(companies).selectExpr("*", f"shock_id DIV {step} AS step").groupBy(*PAIR, "step")
-        counts = steps.agg(*exprs("count(*) AS drawn", f"count_if(stressed_z <= {double(model.distress_limit)}) AS hits"))
+        counts = steps.agg(
+            *exprs("count(*) AS drawn", f"count_if(stressed_z <= {double(model.distress_limit)}) AS hits")
+        )
         so_far = "OVER (PARTITION BY ticker, scenario ORDER BY step)"
         running = counts.selectExpr(
-            *PAIR, f"sum(drawn) {so_far} AS n_draws", f"sum(hits) {so_far} AS n_distress", f"lead(step) {so_far} AS next"
+            *PAIR,
+            f"sum(drawn) {so_far} AS n_draws",
+            f"sum(hits) {so_far} AS n_distress",
+            f"lead(step) {so_far} AS next",
         )
         settled = f"(n_distress / n_draws) * (1 - n_distress / n_draws) / n_draws <= {double(variance)}"
         estimates = top(running.where(f"next IS NULL OR {settled}"), PAIR, "n_draws", 1, "stop")

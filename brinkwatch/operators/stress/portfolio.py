@@ -34,7 +34,9 @@ def _tolls_per_shock(batches: Iterator[pa.RecordBatch], shared: Broadcast, limit
             for tile in tiles(terms, len(ids)):
                 totals[scenario] += tile[:, 5:].T @ (stressed_z(tile, factors) <= limit).astype(float)
     for scenario, (ids, _) in shared.value.items():
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.repeat(scenario, len(ids)), *totals[scenario]], _SHOCK + _TOLLS)
+        yield pa.record_batch(
+            [pa.array(ids, pa.int64()), pa.repeat(scenario, len(ids)), *totals[scenario]], _SHOCK + _TOLLS
+        )
 
 
 def distress_distribution(latest: DataFrame, shocks: Shocks, model: ZModel = ALTMAN) -> DataFrame:
@@ -43,7 +45,9 @@ def distress_distribution(latest: DataFrame, shocks: Shocks, model: ZModel = ALT
     `exceedance` is the share of the scenario's shocks that put at least as many companies in Distress.
     """
     limit = double(model.distress_limit)
-    companies = with_terms(latest, model, "ticker", extra_terms=("1D", f"double(z_score > {limit})", "total_liabilities"))
+    companies = with_terms(
+        latest, model, "ticker", extra_terms=("1D", f"double(z_score > {limit})", "total_liabilities")
+    )
     if shocks.fit_in_a_task:
         schema = "shock_id long, scenario string, " + ", ".join(f"{name} double" for name in _TOLLS)
         per_task = partial(_tolls_per_shock, shared=shocks.shared, limit=model.distress_limit)
@@ -102,7 +106,8 @@ def sector_quantiles(
         )
         pooled = weighted_quantiles(summaries, pool, REPORTED_QUANTILES)
     else:
-        sketch = f"percentile_approx(stressed_z, array({', '.join(map(double, REPORTED_QUANTILES.values()))}), {accuracy})"
+        probabilities = ", ".join(map(double, REPORTED_QUANTILES.values()))
+        sketch = f"percentile_approx(stressed_z, array({probabilities}), {accuracy})"
         quantiles = (f"{sketch}[{i}] AS {name}" for i, name in enumerate(REPORTED_QUANTILES))
         pooled = shocks.stressed_rows(members).groupBy(*pool).agg(*exprs("count(*) AS n_values", *quantiles))
     sizes = members.groupBy("sector").agg(F.expr("count(*) AS n_companies"))

@@ -38,7 +38,10 @@ def z_change_effects(z_scores: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
         *COMPANY_YEAR,
         f"lag(year) {_YEARS} AS previous_year",
         f"z_score - lag(z_score) {_YEARS} AS z_change",
-        *(f"{double(weight)} * ({x} - lag({x}) {_YEARS}) AS effect_{x}" for weight, x in zip(model.coefficients, RATIOS)),
+        *(
+            f"{double(weight)} * ({x} - lag({x}) {_YEARS}) AS effect_{x}"
+            for weight, x in zip(model.coefficients, RATIOS)
+        ),
     )
     sizes = ", ".join(f"abs(effect_{x})" for x in RATIOS)
     largest = " ".join(f"WHEN abs(effect_{x}) THEN '{x}'" for x in RATIOS)

@@ -59,7 +59,8 @@ def refresh_stress_results(job: Job) -> DataFrame:
     shocks, settings = Shocks(job.shocks()), job.settings
 
     def score(statements: Statements) -> DataFrame:
-        latest = composite.latest_scores(composite.metric_panel(statements, settings.z_model), settings.composite_model)
+        metrics = composite.metric_panel(statements, settings.z_model)
+        latest = composite.latest_scores(metrics, *zscores.RATIOS, model=settings.composite_model)
         return outcomes.stress_results(latest, shocks, settings.z_model)
 
     return refresh(job, STRESS_RESULTS, score, "year", "previous_year")

@@ -5,7 +5,14 @@ from collections.abc import Mapping
 
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.stages import STAGES, Stage
-from brinkwatch.sources.schemas import COMPANIES, FETCH_LOG, SCENARIOS, STATEMENT_ITEMS, STATEMENT_TABLES, SUPPLIED_SHOCKS
+from brinkwatch.sources.schemas import (
+    COMPANIES,
+    FETCH_LOG,
+    SCENARIOS,
+    STATEMENT_ITEMS,
+    STATEMENT_TABLES,
+    SUPPLIED_SHOCKS,
+)
 from brinkwatch.sources.warehouse import Warehouse, table_name
 
 _RUN_INPUTS = (STATEMENT_ITEMS, FETCH_LOG, COMPANIES, SCENARIOS, SUPPLIED_SHOCKS, *STATEMENT_TABLES)

@@ -66,7 +66,7 @@ def composite_scores(job: Job) -> list[Change]:
 
 
 def stress_results(job: Job) -> list[Change]:
-    """Stress each company's newest stored scores. The result replaces the one for whichever year was stressed before."""
+    """Stress each company's newest stored scores. The result replaces that of any year stressed before."""
     results = outcomes.stress_results(_latest_stored_scores(job), Shocks(job.shocks()), job.settings.z_model)
     return [_upsert(job, STRESS_RESULTS, results)]
 

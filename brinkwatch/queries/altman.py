@@ -66,6 +66,12 @@ def point_in_time_z(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.point_in_time_z(*_panel_and(MARKET_QUOTES, spark, data_dir))
 
 
+def quote_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market quote so far that carried a company into another zone: the alert stream's result as a backfill."""
+    panel, quotes = _panel_and(MARKET_QUOTES, spark, data_dir)
+    return market.zone_crossings(quotes, panel)
+
+
 def trailing_quarter_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Z-score for every quarter, from the company's last four quarterly reports."""
     return quarterly.trailing_z(quarterly.reports_in_force(InputFolder(spark, data_dir).read(QUARTERLY_REPORTS)))

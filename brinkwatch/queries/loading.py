@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinkwatch.operators import coverage, feed, feed_audit, zscores
+from brinkwatch.operators import coverage, feed, feed_audit, reports, zscores
 from brinkwatch.plans.job import Job
 from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.schemas import COMPANIES, FETCH_LOG, INCOME_STATEMENT, REJECTED_ITEMS, STATEMENT_ITEMS
@@ -14,6 +14,11 @@ def _items_and_companies(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return inputs.read(STATEMENT_ITEMS), inputs.read(COMPANIES)
 
 
+def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered cell of the listed companies, with the number that its text stands for."""
+    return feed.clean_values(feed.listed_items(*_items_and_companies(spark, data_dir)))
+
+
 def feed_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row of statement amounts per listed company and year, from its newest fetch."""
     return feed.company_years(*_items_and_companies(spark, data_dir))
@@ -24,6 +29,11 @@ def fetched_market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.market_caps(InputFolder(spark, data_dir).read(FETCH_LOG))
 
 
+def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load would upsert: each company-year's amounts with the market cap of the same fetch."""
+    return feed.load_batch(*map(InputFolder(spark, data_dir).read, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES)))
+
+
 def rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of statement rows that cannot be loaded, each with its reason."""
     job = Job.trial(spark, data_dir)
@@ -49,9 +59,7 @@ def misaligned_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: what it would insert, change or leave alone in each statement table."""
-    inputs = InputFolder(spark, data_dir)
-    batch = feed.load_batch(*map(inputs.read, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES)))
-    return feed_audit.change_log(batch, inputs.statements())
+    return feed_audit.change_log(load_batch(spark, data_dir), InputFolder(spark, data_dir).statements())
 
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,11 @@ def statement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.statement_coverage(InputFolder(spark, data_dir).read(INCOME_STATEMENT))
 
 
+def revenue_billions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's revenue and net income in billions, newest year first, to check a load by eye."""
+    return reports.revenue_history(InputFolder(spark, data_dir).read(INCOME_STATEMENT))
+
+
 def unscored_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored company-year that drops out of scoring, and why."""
     return coverage.unscored_company_years(InputFolder(spark, data_dir).statements())

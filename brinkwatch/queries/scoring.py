@@ -28,6 +28,11 @@ def scaling_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return composite.scaling_bounds(_metrics(spark, data_dir))
 
 
+def scaled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven inputs of every company-year on their common 0-100 scale, to see what pulls a category down."""
+    return composite.scaled_inputs(_metrics(spark, data_dir))
+
+
 def composite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category scores, composite score and distress probability of all listed companies in list order."""
     return reports.composite_report(composite.composite_panel(_metrics(spark, data_dir)), _companies(spark, data_dir))
@@ -35,17 +40,26 @@ def composite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distress_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies ranked by the distress probability of their newest year, with a risk label."""
-    return reports.distress_ranking(composite.latest_scores(_metrics(spark, data_dir)))
+    return reports.distress_ranking(composite.latest_scores(_metrics(spark, data_dir), "zone"))
 
 
 def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's newest fully scored year with its amounts and scores: where every stress test starts."""
-    return composite.latest_scores(_metrics(spark, data_dir)).selectExpr(
-        *COMPANY_YEAR,
-        *("revenue", "ebit", "net_income", "total_assets", "total_liabilities", "working_capital"),
-        *("retained_earnings", "shareholders_equity", "current_assets", "current_liabilities", "market_cap"),
-        *("z_score", "zone", "composite_score", "distress_probability"),
-    )
+    amounts = [
+        "revenue",
+        "ebit",
+        "net_income",
+        "total_assets",
+        "total_liabilities",
+        "working_capital",
+        "retained_earnings",
+        "shareholders_equity",
+        "current_assets",
+        "current_liabilities",
+        "market_cap",
+    ]
+    latest = composite.latest_scores(_metrics(spark, data_dir), *amounts, "zone")
+    return latest.selectExpr(*COMPANY_YEAR, *amounts, "z_score", "zone", "composite_score", "distress_probability")
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +81,12 @@ def distress_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.warehouse.read("distress_heatmap")
 
 
+def distress_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap in wide form: one row per listed company and one probability column per year."""
+    scores = composite.composite_panel(_metrics(spark, data_dir))
+    return charts.heatmap_matrix(scores, _companies(spark, data_dir), charts.years_present(scores))
+
+
 def weight_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, ranks and risk labels under the 'coded' and the 'documented' weights, side by side."""
     return composite_variants.compare_models(_metrics(spark, data_dir))

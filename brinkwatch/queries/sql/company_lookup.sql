@@ -1,9 +1,8 @@
--- uses: z_score_job, composite_score_job
-SELECT
-    (row_number() OVER (ORDER BY year DESC))::INTEGER AS line_no,
-    ticker, year,
-    round((revenue / 1e9)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS revenue_billions,
-    round((net_income / 1e9)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS net_income_billions,
-    z_score, zone, distress_probability
-FROM income_statement LEFT JOIN z_score_job USING (ticker, year) LEFT JOIN composite_score_job USING (ticker, year)
-WHERE ticker = (SELECT ticker FROM companies JOIN income_statement USING (ticker) ORDER BY display_order, ticker LIMIT 1)
+-- uses: revenue_billions, z_score_job, composite_score_job
+SELECT money.*, z_score, zone, distress_probability
+FROM revenue_billions AS money
+LEFT JOIN z_score_job USING (ticker, year)
+LEFT JOIN composite_score_job USING (ticker, year)
+WHERE ticker = (
+    SELECT ticker FROM companies JOIN income_statement USING (ticker) ORDER BY display_order, ticker LIMIT 1
+)

@@ -1,7 +1,10 @@
 -- The area under the curve from the rank sum of the event-free rows (Mann and Whitney, 1947).
 -- uses: composite_score_job, z_score_job, event_labels
 WITH scores AS (
-    SELECT year, label, unnest(['z_score', 'composite_score']) AS score_name, unnest([z_score, composite_score]) AS score
+    SELECT
+        year, label,
+        unnest(['z_score', 'composite_score']) AS score_name,
+        unnest([z_score, composite_score]) AS score
     FROM composite_score_job JOIN z_score_job USING (ticker, year) JOIN event_labels USING (ticker, year)
 ), ranked AS (
     SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank

@@ -1,10 +1,7 @@
--- Statement items that a load can use. `number` is the value if it is a finite decimal number.
-SELECT DISTINCT
-    *,
-    CASE WHEN regexp_full_match(trim(value, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-          AND isfinite(try_cast(trim(value, ' ') AS DOUBLE))
-         THEN try_cast(trim(value, ' ') AS DOUBLE) END AS number
-FROM statement_items
+-- Statement items that a load can use, once each.
+-- uses: parsed_items
+SELECT DISTINCT *
+FROM parsed_items
 WHERE ticker IN (SELECT ticker FROM companies)
   AND statement IN ('income', 'balance', 'cashflow')
   AND line_item IS NOT NULL

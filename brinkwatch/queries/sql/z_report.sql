@@ -1,4 +1,4 @@
--- Going through text rounds the decimal that a double prints as, so 0.1235 gives 0.124.
+-- Going through text applies rounding to the decimal that a double prints as, so 0.1235 gives 0.124.
 -- uses: z_panel
 SELECT
     row_number() OVER (ORDER BY display_order, ticker, year DESC) AS line_no,

@@ -12,8 +12,8 @@ from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.schemas import BALANCE_SHEET, COMPANIES, INCOME_STATEMENT, SCENARIOS, SUPPLIED_SHOCKS
 
 
-def _latest(inputs: InputFolder) -> DataFrame:
-    return composite.latest_scores(composite.metric_panel(inputs.statements()))
+def _latest(inputs: InputFolder, *amounts: str) -> DataFrame:
+    return composite.latest_scores(composite.metric_panel(inputs.statements()), *zscores.RATIOS, *amounts)
 
 
 def _supplied(inputs: InputFolder) -> Shocks:
@@ -39,7 +39,8 @@ def shock_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_shock_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's stressed amounts and Z-score if a scenario hits at exactly its mean shocks."""
     inputs = InputFolder(spark, data_dir)
-    return what_if.shocked_financials(_latest(inputs), draws.mean_shocks(inputs.read(SCENARIOS)))
+    latest = _latest(inputs, *zscores.BOOK_AMOUNTS, "market_cap")
+    return what_if.shocked_financials(latest, draws.mean_shocks(inputs.read(SCENARIOS)))
 
 
 def reverse_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def reverse_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_shock_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue, cost and asset shocks that each sector really had each year."""
-    return what_if.historical_shocks(*map(InputFolder(spark, data_dir).read, (INCOME_STATEMENT, BALANCE_SHEET, COMPANIES)))
+    inputs = InputFolder(spark, data_dir)
+    return what_if.historical_shocks(*map(inputs.read, (INCOME_STATEMENT, BALANCE_SHEET, COMPANIES)))
 
 
 def correlated_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +83,13 @@ def overall_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
     return vulnerability.overall_vulnerability(_supplied_results(InputFolder(spark, data_dir)))
 
 
+def most_vulnerable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one company whose Z-score falls furthest on average."""
+    return vulnerability.most_vulnerable(
+        vulnerability.average_z_change(_supplied_results(InputFolder(spark, data_dir)))
+    )
+
+
 def stress_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed company's baseline Z beside its median stressed Z in every scenario."""
     inputs = InputFolder(spark, data_dir)
@@ -112,7 +121,7 @@ def stressed_distress_probability(spark: SparkSession, data_dir: str) -> DataFra
 def portfolio_distress_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many companies, and how much debt, are in distress when one shock hits all of them."""
     inputs = InputFolder(spark, data_dir)
-    return portfolio.distress_distribution(_latest(inputs), _supplied(inputs))
+    return portfolio.distress_distribution(_latest(inputs, "total_liabilities"), _supplied(inputs))
 
 
 def approx_sector_stress_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def pattern(self, name: str) -> str:
+        """The entry's path for readers, which would otherwise take brackets in the folder's name for a glob."""
+        return re.sub(r"[\[\]{}*?]", r"\\\g<0>", self.path) + f"/{name}"
+
     def uri(self, name: str) -> str:
         """The absolute address of an entry, with its scheme."""
         return self._fs.makeQualified(self._at(name)).toString()
@@ -35,7 +40,7 @@ class Folder:
 
     def last_match(self, pattern: str) -> str | None:
         """The base name of the entry that sorts last among those matching a glob pattern."""
-        matches = self._fs.globStatus(self._at(pattern))
+        matches = self._fs.globStatus(self._hadoop_path(self.pattern(pattern)))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def make(self, name: str) -> None:

@@ -39,7 +39,7 @@ class InputFolder:
             file_format = self.format_of(table)
             if file_format is None:
                 raise FileNotFoundError(f"{self.folder.path} has no {table.name} table ({', '.join(FORMATS)})")
-            path = self.folder / f"{table.name}.{file_format}"
+            path = self.folder.pattern(f"{table.name}.{file_format}")
             self._landed[table.name] = read_landed(self.spark, path, table, file_format)
         return self._landed[table.name]
 

@@ -175,7 +175,8 @@ class Warehouse:
         return {"schema": rows.schema.jsonValue(), "key": key, "folders": [part]}
 
     def _rows(self, entry: dict) -> DataFrame:
-        base = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(self.folder / entry["folders"][0])
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        base = reader.parquet(self.folder.pattern(entry["folders"][0]))
         if len(entry["folders"]) == 1:
             return base
         patched = upserted(base.selectExpr("*", f"boolean(NULL) AS {_REMOVED}"), self._patches(entry), entry["key"])
@@ -185,7 +186,7 @@ class Warehouse:
         """The last change of every patched key."""
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_REMOVED, "boolean"))
         patches = [
-            reader.parquet(self.folder / part).selectExpr("*", f"{number} AS _patch")
+            reader.parquet(self.folder.pattern(part)).selectExpr("*", f"{number} AS _patch")
             for number, part in enumerate(entry["folders"][1:])
         ]
         merged = reduce(DataFrame.union, patches)

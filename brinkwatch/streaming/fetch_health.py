@@ -32,7 +32,9 @@ def daily_health(fetch_log: DataFrame) -> DataFrame:
         "stack(2, fetch_id, error IS NOT NULL, NULL, NULL, false, ticker) AS (fetch, failed, company)",
     )
     days = marks.dropDuplicates().groupBy("fetch_date")
-    counts = days.agg(*exprs("count(fetch) AS n_fetches", "count_if(failed) AS n_failed", "count(company) AS n_tickers"))
+    counts = days.agg(
+        *exprs("count(fetch) AS n_fetches", "count_if(failed) AS n_failed", "count(company) AS n_tickers")
+    )
     return counts.selectExpr("*", "n_failed / n_fetches AS failure_share", "2 * n_failed >= n_fetches AS is_outage")
 
 

@@ -1,6 +1,6 @@
 """Reading landed files as streams, and committing each micro-batch to a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,18 @@ class Inbox:
             finally:
                 staging.discard()
 
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.folder / f"_streams/{name}")
+        writer = rows.writeStream.outputMode("update").option(
+            "checkpointLocation", warehouse.folder / f"_streams/{name}"
+        )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.foreachBatch(commit_batch).trigger(**trigger).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the streams of one job end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

@@ -105,7 +105,9 @@ def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
         parts = materialize(merged.selectExpr("* EXCEPT (filing)", "filing.*"))
         complete = with_z_score(parts.where("fetched_at IS NOT NULL AND period_end IS NOT NULL"), job.settings.z_model)
         scores = complete.selectExpr(
-            "* EXCEPT (z_score, zone)", f"IF({SCORABLE}, z_score, NULL) AS z_score", f"IF({SCORABLE}, zone, NULL) AS zone"
+            "* EXCEPT (z_score, zone)",
+            f"IF({SCORABLE}, z_score, NULL) AS z_score",
+            f"IF({SCORABLE}, zone, NULL) AS zone",
         )
         return [Patch(FETCH_PARTS, parts), Patch(FETCH_SCORES, scores)]
 

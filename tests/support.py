@@ -1,18 +1,51 @@
 """Helpers shared by the tests: the sample tables, DuckDB, and comparing results."""
 
+import io
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def keyed(rows: DataFrame, *key: str) -> dict:
+    """The rows by their key, which must be unique. A key of several columns is a tuple."""
+    collected = rows.collect()
+    by_key = {row[key[0]] if len(key) == 1 else tuple(row[column] for column in key): row for row in collected}
+    assert len(by_key) == len(collected), f"{key} is not unique"
+    return by_key
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with every Parquet table of the folder registered under its name."""
     with duckdb.connect() as connection:
