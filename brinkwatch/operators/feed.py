@@ -9,6 +9,7 @@ from brinkwatch.functions.numbers import NOT_A_NUMBER, parse_number, zero_filled
 from brinkwatch.operators.companies import listed
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.picks import newest
+from brinkwatch.session import concurrently
 from brinkwatch.sources.schemas import BALANCE_SHEET, CASH_FLOW, COMPANY_YEAR, INCOME_STATEMENT, REJECTED_ITEMS
 from brinkwatch.sources.scratch import materialize
 
@@ -113,8 +114,8 @@ def company_years(items: DataFrame, companies: DataFrame) -> DataFrame:
     return in_force.selectExpr(*COMPANY_YEAR, "fetch_id", "period_end", *AMOUNTS)
 
 
-def market_caps(fetch_log: DataFrame) -> DataFrame:
-    """The top-level `marketCap` of each fetch's JSON company record, or 0 with the reason in `cap_status`."""
+def logged_caps(fetch_log: DataFrame) -> DataFrame:
+    """Per log row, the top-level `marketCap` of its JSON record, or 0 with the reason. Works on a stream too."""
     # Spark's JSON functions ignore whatever follows the first value. So the record is parsed as the first element
     # of an array, and counts as one complete object only if the element placed after it comes through as well.
     wrapped = """concat('[', info, ',{"marketCap":"', end_mark, '"}]')"""
@@ -135,7 +136,12 @@ def market_caps(fetch_log: DataFrame) -> DataFrame:
         "fetched_at",
         "coalesce(IF(is_object, number, NULL), 0D) AS market_cap",
         f"{status} AS cap_status",
-    ).distinct()
+    )
+
+
+def market_caps(fetch_log: DataFrame) -> DataFrame:
+    """One row of `logged_caps` per fetch. Repeats go after parsing, so the long records are never shuffled."""
+    return logged_caps(fetch_log).distinct()
 
 
 def caps_by_fetch(fetch_log: DataFrame) -> DataFrame:
@@ -145,9 +151,13 @@ def caps_by_fetch(fetch_log: DataFrame) -> DataFrame:
 
 def with_market_cap(years: DataFrame, caps: DataFrame) -> DataFrame:
     """Give every year the market cap of the fetch that brought it, or 0 if that fetch was not logged."""
-    return lookup_join(years, caps, ["fetch_id"], "left").fillna({"market_cap": 0.0})
+    joined = lookup_join(years, caps, ["fetch_id"], "left")
+    return joined.selectExpr(*years.columns, "coalesce(market_cap, 0D) AS market_cap")
 
 
 def load_batch(items: DataFrame, fetch_log: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows that a load upserts, with the columns of all four statement tables."""
-    return with_market_cap(materialize(company_years(items, companies)), caps_by_fetch(fetch_log))
+    years, caps = concurrently(
+        items.sparkSession, [lambda: materialize(company_years(items, companies)), lambda: caps_by_fetch(fetch_log)]
+    )
+    return with_market_cap(years, caps)

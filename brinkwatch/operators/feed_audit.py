@@ -9,6 +9,8 @@ from brinkwatch.operators import feed
 from brinkwatch.operators.companies import listed
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.ordered import with_previous, with_rank
+from brinkwatch.operators.zscores import SCORABLE, with_z_score, z_scores
+from brinkwatch.parameters import ALTMAN, ZModel
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR, STATEMENT_TABLES
 from brinkwatch.sources.scratch import materialize
@@ -122,6 +124,18 @@ def change_log(batch: DataFrame, stored: Statements) -> DataFrame:
     )
 
 
+def load_impact(batch: DataFrame, stored: Statements, model: ZModel = ALTMAN) -> DataFrame:
+    """The scored company-years that upserting a load batch would move to another zone or leave without a score."""
+    before = z_scores(stored, model).selectExpr(*COMPANY_YEAR, "z_score AS stored_z", "zone AS stored_zone")
+    after = with_z_score(batch, model).selectExpr(
+        *COMPANY_YEAR,
+        "fetch_id",
+        f"IF({SCORABLE}, z_score, NULL) AS loaded_z",
+        f"IF({SCORABLE}, zone, 'Unscored') AS loaded_zone",
+    )
+    return before.join(after, COMPANY_YEAR).where("stored_zone != loaded_zone")
+
+
 def restatement_history(items: DataFrame, companies: DataFrame) -> DataFrame:
     """Every change of a reported number from one fetch to the next, numbered per cell."""
     # Most cells come with the same text every time. They are weeded out on hashes before anything is parsed or sorted.

@@ -47,3 +47,21 @@ def discrimination(labelled: DataFrame, scores: Sequence[str] = ("z_score", "com
             f"try_divide({ordered_pairs}, double(sum(events)) * sum(others)) AS auc",
         )
     )
+
+
+def warning_lead_times(z_scores: DataFrame, events: DataFrame) -> DataFrame:
+    """Per company and year with credit events, the score of the year before and how long Distress had lasted by then.
+
+    `years_warned` is 0 if that year was Safe or Grey. The scores are null if it was not scored at all.
+    """
+    dated = events.selectExpr("ticker", "year(event_date) AS event_year", "event_date").dropna()
+    troubled = dated.groupBy("ticker", "event_year").agg(*exprs("min(event_date) AS first_event"))
+    run = "year - row_number() OVER (PARTITION BY ticker, zone ORDER BY year) AS run"
+    foresight = z_scores.selectExpr("*", run).selectExpr(
+        "ticker",
+        "year + 1 AS event_year",
+        "z_score AS previous_z",
+        "zone AS previous_zone",
+        "IF(zone = 'Distress', row_number() OVER (PARTITION BY ticker, zone, run ORDER BY year), 0) AS years_warned",
+    )
+    return troubled.join(foresight, ["ticker", "event_year"], "left")

@@ -1,5 +1,7 @@
 """A trained model of next year's credit events."""
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -7,11 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from brinkwatch.operators.companies import with_sector
+from brinkwatch.operators.zscores import RATIOS
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
-_RATIOS = [
-    "z_score", "x1", "x2", "x3", "x4", "x5", "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"
-]
+_RATIOS = ["z_score", *RATIOS, "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"]
 # A feature may use only the company's own rows up to that year. That rules out the composite score, whose scaling
 # looks at later years. asinh tames outliers without bounds that would have to be learned.
 FEATURES = {
@@ -35,7 +36,9 @@ def prediction_features(metrics: DataFrame, companies: DataFrame) -> DataFrame:
 def train_event_model(labelled_features: DataFrame, penalty: float = 0.005) -> PipelineModel:
     """Fit a lightly regularized logistic regression, whose probabilities match the training event rate."""
     if labelled_features.isEmpty():
-        raise ValueError("there are no company-years to train on")
+        warnings.warn("there are no company-years to train on, so the model predicts even odds", stacklevel=2)
+        one_of_each_label = labelled_features.sparkSession.range(2).toDF("label")
+        labelled_features = one_of_each_label.selectExpr("*", "'' AS sector", *(f"0D AS {name}" for name in FEATURES))
     stages = [
         FeatureHasher(inputCols=["sector"], outputCol="sector_slot", numFeatures=_SECTOR_SLOTS),
         VectorAssembler(inputCols=[*FEATURES, "sector_slot"], outputCol="features"),

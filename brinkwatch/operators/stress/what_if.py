@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double
 from brinkwatch.operators.companies import with_sector
-from brinkwatch.operators.distributed.joins import under_each
+from brinkwatch.operators.distributed.joins import lookup_join, under_each
+from brinkwatch.operators.distributed.picks import top
 from brinkwatch.operators.stress.draws import SHOCKED, mean_shocks
 from brinkwatch.operators.stress.shocks import with_terms
 from brinkwatch.operators.zscores import BOOK_AMOUNTS, with_z_score
 from brinkwatch.parameters import ALTMAN, ZModel
 from brinkwatch.sources.schemas import COMPANY_YEAR
+from brinkwatch.sources.scratch import materialize
+
+_EXPOSURE = [*COMPANY_YEAR, "z_score AS baseline_z", *BOOK_AMOUNTS, "market_cap"]
 
 
 def shocked_financials(latest: DataFrame, shocks: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
@@ -18,9 +22,12 @@ def shocked_financials(latest: DataFrame, shocks: DataFrame, model: ZModel = ALT
 
     The shock table's other columns, such as `scenario` and `shock_id`, are kept to tell the rows apart.
     """
-    labels = [column for column in shocks.columns if column not in {f"{name}_shock" for name in SHOCKED}]
-    companies = latest.selectExpr(*COMPANY_YEAR, "z_score AS baseline_z", *BOOK_AMOUNTS, "market_cap")
-    stressed = under_each(companies, shocks).selectExpr(
+    return _apply_shock(under_each(latest.selectExpr(*_EXPOSURE), shocks), shocks.columns, model)
+
+
+def _apply_shock(paired: DataFrame, shock_columns: list[str], model: ZModel) -> DataFrame:
+    labels = [column for column in shock_columns if column not in {f"{name}_shock" for name in SHOCKED}]
+    stressed = paired.selectExpr(
         "* EXCEPT (revenue, ebit, total_assets, working_capital)",
         "revenue * (1 + revenue_shock) AS revenue",
         "ebit * (1 + revenue_shock) * (1 - cost_shock) AS ebit",
@@ -93,3 +100,15 @@ def historical_shocks(income: DataFrame, balance: DataFrame, companies: DataFram
     )
     moments = (f"{stat}({name}_shock) AS {name}_{stat}" for name in SHOCKED for stat in ("mean", "std"))
     return with_sector(shocks, companies).groupBy("sector", "year").agg(*exprs("count(*) AS n_pairs", *moments))
+
+
+def worst_years(sector_years: DataFrame, min_pairs: int = 3) -> DataFrame:
+    """From `historical_shocks`, each sector's year of the sharpest fall in revenue, as one shock per sector."""
+    worst = top(sector_years.where(f"n_pairs >= {min_pairs:d}"), ["sector"], "revenue_mean, year", 1, "place")
+    return worst.selectExpr("sector", "year AS replayed_year", *(f"{name}_mean AS {name}_shock" for name in SHOCKED))
+
+
+def replay_by_sector(latest: DataFrame, companies: DataFrame, shocks: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
+    """Like `shocked_financials`, but each company meets only the one shock of its own sector, if there is one."""
+    exposed = with_sector(latest.selectExpr(*_EXPOSURE), companies)
+    return _apply_shock(lookup_join(exposed, materialize(shocks), ["sector"]), shocks.columns, model)

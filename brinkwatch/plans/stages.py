@@ -26,7 +26,6 @@ from brinkwatch.sources.schemas import (
     STRESS_RESULTS,
     UNREADABLE_RECORDS,
     Z_SCORES,
-    Table,
 )
 from brinkwatch.sources.scratch import materialize
 from brinkwatch.sources.warehouse import Change, Replace, Upsert
@@ -40,7 +39,7 @@ def load(job: Job) -> list[Change]:
     batch = materialize(feed.load_batch(items.rows, fetch_log.rows, companies.rows))
     return [
         *(Upsert(table, batch, initial=job.opening_rows(table)) for table in STATEMENT_TABLES),
-        _upsert(job, REJECTED_ITEMS, feed.rejected_items(items.rows, companies.rows)),
+        Upsert(REJECTED_ITEMS, feed.rejected_items(items.rows, companies.rows)),
         Upsert(UNREADABLE_RECORDS, items.unreadable.union(fetch_log.unreadable).union(companies.unreadable)),
     ]
 
@@ -56,7 +55,7 @@ def load_report(job: Job) -> list[Change]:
 
 def z_scores(job: Job) -> list[Change]:
     """Upsert the Z-score of every company-year."""
-    return [_upsert(job, Z_SCORES, zscores.z_scores(job.statements(), job.settings.z_model))]
+    return [Upsert(Z_SCORES, zscores.z_scores(job.statements(), job.settings.z_model))]
 
 
 def composite_scores(job: Job) -> list[Change]:
@@ -68,7 +67,7 @@ def composite_scores(job: Job) -> list[Change]:
 def stress_results(job: Job) -> list[Change]:
     """Stress each company's newest stored scores. The result replaces that of any year stressed before."""
     results = outcomes.stress_results(_latest_stored_scores(job), Shocks(job.shocks()), job.settings.z_model)
-    return [_upsert(job, STRESS_RESULTS, results)]
+    return [Upsert(STRESS_RESULTS, results)]
 
 
 def score_reports(job: Job) -> list[Change]:
@@ -114,11 +113,6 @@ STAGES: dict[str, Stage] = {
 }
 
 
-def _upsert(job: Job, table: Table, rows: DataFrame) -> Upsert:
-    """Merging into an existing table reads the rows twice, so they are then computed once beforehand."""
-    return Upsert(table, materialize(rows) if job.warehouse.has(table) else rows)
-
-
 def _replace(job: Job, builders: Mapping[str, Callable[[], DataFrame]]) -> list[Change]:
     return list(map(Replace, builders, concurrently(job.spark, list(builders.values()))))
 

@@ -62,6 +62,11 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.change_log(load_batch(spark, data_dir), InputFolder(spark, data_dir).statements())
 
 
+def load_zone_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company-years whose zone the load would change, or whose score it would take away."""
+    return feed_audit.load_impact(load_batch(spark, data_dir), InputFolder(spark, data_dir).statements())
+
+
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a reported figure from one fetch to the next."""
     return feed_audit.restatement_history(*_items_and_companies(spark, data_dir))

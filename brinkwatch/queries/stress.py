@@ -55,6 +55,13 @@ def historical_shock_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.historical_shocks(*map(inputs.read, (INCOME_STATEMENT, BALANCE_SHEET, COMPANIES)))
 
 
+def worst_year_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's newest figures if its sector's worst year on record came again."""
+    inputs = InputFolder(spark, data_dir)
+    shocks = what_if.worst_years(historical_shock_estimates(spark, data_dir))
+    return what_if.replay_by_sector(latest_year(zscores.z_panel(inputs.statements())), inputs.read(COMPANIES), shocks)
+
+
 def correlated_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail Z-scores under correlated, fat-tailed shocks."""
     inputs = InputFolder(spark, data_dir)

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,9 +37,9 @@ class Create:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or replace whole rows by key, rewriting the table. `rows` must hold no key twice.
+    """Insert or replace whole rows by key. `rows` must hold no key twice. A new table starts from `initial`.
 
-    A table that does not exist yet starts from `initial`.
+    A change that is small beside the table is stored as a patch, which readers apply. A large one rewrites the table.
     """
 
     table: Table
@@ -48,7 +49,7 @@ class Upsert:
 
 @dataclass(frozen=True)
 class Patch:
-    """Like `Upsert`, but for frequent small changes: only the change is written, and readers apply it.
+    """Like `Upsert`, for frequent changes: whatever their size, several patches gather before any rewrite.
 
     `removed` lists keys to delete, none of which may be in `rows`.
     """
@@ -69,6 +70,14 @@ class Replace:
 Change = Create | Upsert | Patch | Replace
 
 
+class Entry(TypedDict):
+    """What a commit records about one table. `folders` are its base and then its patches, oldest first."""
+
+    schema: dict
+    key: list[str]
+    folders: list[str]
+
+
 class ConcurrentChangeError(RuntimeError):
     """Another writer changed a table between this commit's reading and publishing it."""
 
@@ -137,44 +146,48 @@ class Warehouse:
             return {"number": 0, "tables": {}, "note": None}
         return json.loads(self.folder.read_text(f"_commits/{name}"))
 
-    def _apply(self, change: Change, entry: dict | None) -> dict:
+    def _apply(self, change: Change, entry: Entry | None) -> Entry:
         """Write one change and describe the table that results."""
         match change:
             case Replace(name, rows):
                 return self._write(name, [], rows)
             case Create(table, initial):
                 return entry or self._write_table(table, empty(self.spark, table) if initial is None else initial)
-            case Upsert(table, rows, initial):
-                stored = self._rows(entry) if entry else initial
-                if stored is not None:
-                    rows = upserted(stored, _typed(rows, table), table.key)
+            case Upsert(table, rows) if entry:
+                return self._compacted(table, self._patched(table, entry, rows, None))
+            case Upsert(table, rows, initial) if initial is not None:
+                return self._write_table(table, upserted(initial, _typed(rows, table), table.key))
+            case Patch(table, rows, removed) if entry:
+                entry = self._patched(table, entry, rows, removed)
+                return self._compacted(table, entry) if len(entry["folders"]) - 1 > _MAX_PATCHES else entry
+            case Upsert(table, rows) | Patch(table, rows):
                 return self._write_table(table, rows)
-            case Patch(table, rows, removed):
-                return self._patch(table, entry, rows, removed) if entry else self._write_table(table, rows)
         raise TypeError(f"not a change: {change!r}")
 
-    def _patch(self, table: Table, entry: dict, rows: DataFrame, removed: DataFrame | None) -> dict:
+    def _patched(self, table: Table, entry: Entry, rows: DataFrame, removed: DataFrame | None) -> Entry:
         patch = _typed(rows, table)
         if removed is not None:
             patch = patch.unionByName(removed.selectExpr(*table.key, f"true AS {_REMOVED}"), allowMissingColumns=True)
-        entry = entry | {"folders": entry["folders"] + self._write(table.name, table.key, patch)["folders"]}
+        return entry | {"folders": entry["folders"] + self._write(table.name, table.key, patch)["folders"]}
+
+    def _compacted(self, table: Table, entry: Entry) -> Entry:
+        """Fold large patches into the table. Merge many small ones among themselves, which is far cheaper."""
         base, *patches = entry["folders"]
-        if len(patches) <= _MAX_PATCHES:
-            return entry
-        # Patches are merged among themselves for as long as that is much cheaper than rewriting the table.
-        if sum(map(self.folder.size, patches)) < _REWRITE_AT_SHARE * self.folder.size(base):
-            return entry | {"folders": [base, *self._write(table.name, table.key, self._patches(entry))["folders"]]}
-        return self._write_table(table, self._rows(entry))
-
-    def _write_table(self, table: Table, rows: DataFrame) -> dict:
+        if sum(map(self.folder.size, patches)) >= _REWRITE_AT_SHARE * self.folder.size(base):
+            return self._write_table(table, self._rows(entry))
+        if len(patches) > _MAX_PATCHES:
+            patches = self._write(table.name, table.key, self._patches(entry))["folders"]
+        return entry | {"folders": [base, *patches]}
+
+    def _write_table(self, table: Table, rows: DataFrame) -> Entry:
         return self._write(table.name, table.key, _typed(rows, table))
 
-    def _write(self, name: str, key: list[str], rows: DataFrame) -> dict:
+    def _write(self, name: str, key: list[str], rows: DataFrame) -> Entry:
         part = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / part)
         return {"schema": rows.schema.jsonValue(), "key": key, "folders": [part]}
 
-    def _rows(self, entry: dict) -> DataFrame:
+    def _rows(self, entry: Entry) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         base = reader.parquet(self.folder.pattern(entry["folders"][0]))
         if len(entry["folders"]) == 1:
@@ -182,7 +195,7 @@ class Warehouse:
         patched = upserted(base.selectExpr("*", f"boolean(NULL) AS {_REMOVED}"), self._patches(entry), entry["key"])
         return patched.where(f"{_REMOVED} IS NULL").selectExpr(*base.columns)
 
-    def _patches(self, entry: dict) -> DataFrame:
+    def _patches(self, entry: Entry) -> DataFrame:
         """The last change of every patched key."""
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_REMOVED, "boolean"))
         patches = [

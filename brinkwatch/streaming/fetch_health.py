@@ -1,5 +1,8 @@
 """A daily health table of the provider feed."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +24,11 @@ FETCH_HEALTH = declare(
 )
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def daily_health(fetch_log: DataFrame) -> DataFrame:
     """Per day, its distinct fetches, failures and tickers. A day on which at least half failed is an outage.
 
@@ -31,7 +39,8 @@ def daily_health(fetch_log: DataFrame) -> DataFrame:
         "date(fetched_at) AS fetch_date",
         "stack(2, fetch_id, error IS NOT NULL, NULL, NULL, false, ticker) AS (fetch, failed, company)",
     )
-    days = marks.dropDuplicates().groupBy("fetch_date")
+    # Streaming deduplication shuffles every row, so a hot ticker's repeated marks are first dropped where they lie.
+    days = marks.mapInArrow(_distinct_per_batch, marks.schema).dropDuplicates().groupBy("fetch_date")
     counts = days.agg(
         *exprs("count(fetch) AS n_fetches", "count_if(failed) AS n_failed", "count(company) AS n_tickers")
     )

@@ -92,7 +92,8 @@ def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
 
     def score(arrived: DataFrame) -> list[Change]:
         fresh = feed.listed_items(arrived, companies).selectExpr(*FETCH_PARTS.columns, "true AS is_fresh")
-        known = warehouse.read(FETCH_PARTS).join(arrived, FETCH_PARTS.key, "left_semi")
+        touched = arrived.select(*FETCH_PARTS.key).distinct()
+        known = warehouse.read(FETCH_PARTS).join(touched, FETCH_PARTS.key, "left_semi")
         amounts = f"struct(period_end, {', '.join(BOOK_AMOUNTS)})"
         merged = fresh.unionByName(known.selectExpr("*", "false AS is_fresh")).groupBy(*FETCH_PARTS.key)
         merged = merged.agg(
@@ -113,5 +114,5 @@ def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
 
     with_income = feed.filings(inbox.stream(job.spark, STATEMENT_ITEMS)).where("fetched_at IS NOT NULL")
     filings = feed.with_clean_amounts(with_income).selectExpr(*feed.FILING, *BOOK_AMOUNTS)
-    records = feed.market_caps(inbox.stream(job.spark, FETCH_LOG)).drop("cap_status")
+    records = feed.logged_caps(inbox.stream(job.spark, FETCH_LOG)).drop("cap_status")
     return [inbox.start("fetch_scoring", filings.unionByName(records, allowMissingColumns=True), warehouse, score)]

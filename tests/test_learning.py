@@ -184,6 +184,12 @@ def test_a_history_without_events_predicts_none(spark, tmp_path):
     assert [row.event_probability for row in predicted.collect()] == [0] * 5
 
 
+def test_no_history_at_all_predicts_even_odds_with_a_warning(spark, tmp_path):
+    with pytest.warns(UserWarning, match="no company-years"):
+        predicted = training.fit_event_model(job_on(spark, tmp_path, random_panel(5, [2020]), []))
+    assert [row.event_probability for row in predicted.collect()] == [0.5] * 5
+
+
 def cluster(spark, points: np.ndarray) -> list:
     rows = [(f"C{i:05d}", 2024, *point, point.mean(), 0.0) for i, point in enumerate(points)]
     return sorted(profiles.profile_clusters(frame(spark, COMPOSITE_SCORES, rows)).collect())

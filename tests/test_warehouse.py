@@ -39,6 +39,18 @@ def test_upsert_replaces_whole_rows_and_deletes_none(spark, warehouse):
         assert contents(warehouse) == {"a": 1, "b": None, "c": 3}
 
 
+def test_only_a_large_upsert_rewrites_the_table(spark, warehouse):
+    many = {f"n{i}": i / 7 for i in range(5_000)}
+    warehouse.commit([Upsert(PRICES, priced(spark, **many))])
+    (base,) = warehouse.tables()["prices"]
+    warehouse.commit([Upsert(PRICES, priced(spark, n1=-1, new=2))])
+    assert warehouse.tables()["prices"][0] == base
+    assert contents(warehouse) == many | {"n1": -1, "new": 2}
+    warehouse.commit([Upsert(PRICES, priced(spark, **many))])
+    assert len(warehouse.tables()["prices"]) == 1
+    assert contents(warehouse) == many | {"new": 2}
+
+
 def test_a_reader_keeps_its_version_and_can_feed_the_next(spark, warehouse):
     warehouse.commit([Replace("prices", priced(spark, a=1))])
     earlier = warehouse.read(PRICES)
