@@ -111,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     model.add_argument("--draws", type=int, default=DEFAULTS.simulation.draws, help="random shocks per scenario")
     model.add_argument("--seed", type=int, default=DEFAULTS.simulation.seed)
     model.add_argument("--histogram-scenario", default=DEFAULTS.histogram_scenario)
-    model.add_argument("--compare", nargs="+", default=DEFAULTS.compared_scenarios, help="scenarios of the bar chart")
+    model.add_argument("--compare", nargs="+", default=(), help="scenarios of the bar chart, if not all")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print")
     output.add_argument("--export", help="write all rows to this new folder instead of printing some")
     output.add_argument("--format", choices=FORMATS, default="parquet", help="file format of the export")

@@ -13,7 +13,7 @@ from brinkwatch.sources.schemas import COMPANY_YEAR
 # The radar chart's axes, in the order of the category scores.
 AXES = ("Altman Z-Score", "Profitability", "Liquidity", "Efficiency")
 _LEGEND = ["company_name", "display_order"]
-_MAX_YEARS = 10_000
+_MAX_AXIS_VALUES = 10_000
 
 
 def z_timeline(z_scores: DataFrame, companies: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def z_timeline(z_scores: DataFrame, companies: DataFrame) -> DataFrame:
     return listed(points, companies, *_LEGEND).selectExpr("ticker", *_LEGEND, "year", "z_score", "point_no", "is_last")
 
 
-def years_present(panel: DataFrame) -> list[int]:
-    """The distinct years of a panel, ascending. The calendar bounds their number, whatever the panel's size."""
-    years = sorted(row.year for row in panel.select("year").distinct().take(_MAX_YEARS + 1))
-    if len(years) > _MAX_YEARS:
-        raise ValueError(f"more than {_MAX_YEARS} distinct years: the year column does not hold calendar years")
-    return years
+def axis_values(rows: DataFrame, column: str) -> list:
+    """The distinct years or scenarios that span a chart, ascending. Their number does not grow with the companies."""
+    values = sorted(value for (value,) in rows.select(column).distinct().take(_MAX_AXIS_VALUES + 1))
+    if len(values) > _MAX_AXIS_VALUES:
+        raise ValueError(f"{column} has more than {_MAX_AXIS_VALUES} distinct values, too many for a chart's axis")
+    return values
 
 
 def _probabilities_by_year(composite_scores: DataFrame, companies: DataFrame) -> DataFrame:

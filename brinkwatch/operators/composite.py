@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double, ratio, scaled
 from brinkwatch.functions.scores import distress_probability, weighted_sum
-from brinkwatch.operators.zscores import SCORABLE, z_panel
+from brinkwatch.operators.zscores import RATIOS, SCORABLE, z_panel
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, CompositeModel, ZModel
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR
@@ -110,11 +110,11 @@ def widest_bounds(group_bounds: DataFrame) -> dict[str, float | None]:
 
 
 def latest_with_panel_bounds(metrics: DataFrame, *kept: str) -> DataFrame:
-    """The inputs and the `kept` columns of each company's newest row, with the bounds of the whole panel.
+    """The ratios, Z-score and `kept` columns of each company's newest row, with the bounds of the whole panel.
 
     One pass reduces each company to its newest row and its own extremes, so only a row per company is stored.
     """
-    columns = ["year", *INPUTS, *kept]
+    columns = ["year", *RATIOS, *INPUTS, *kept]
     newest = (f"max_by({column}, year) AS {column}" for column in columns)
     companies = materialize(metrics.groupBy("ticker").agg(*exprs(*newest, *BOUND_AGGREGATES)))
     return with_bounds(companies.selectExpr("ticker", *columns), widest_bounds(companies))

@@ -48,9 +48,8 @@ def nearest_neighbours(
     for cuts in levels:
         reached = f"sequence({_slab('point[axis] - radius')}, {_slab('point[axis] + radius')})"
         cells = f"IF(axis IS NULL, array(cell), transform({reached}, slab -> concat(cell, slab)))"
-        visitors = lookup_join(visitors, cuts, ["cell"], "left").selectExpr(
-            "point", "radius", f"explode({cells}) AS cell"
-        )
+        at_cuts = lookup_join(visitors, cuts, ["cell"], "left")
+        visitors = at_cuts.selectExpr("point", "radius", f"explode({cells}) AS cell")
 
     meetings = members.selectExpr("cell", "point", "name").unionByName(visitors, allowMissingColumns=True)
     found = meetings.groupBy("cell").applyInArrow(

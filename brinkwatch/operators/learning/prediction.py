@@ -1,10 +1,10 @@
-"""A trained model of next year's credit events."""
+"""A trained model of next year's credit events: the Z-score, corrected by whatever else the events support."""
 
 import warnings
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -12,18 +12,20 @@ from brinkwatch.operators.companies import with_sector
 from brinkwatch.operators.zscores import RATIOS
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
-_RATIOS = ["z_score", *RATIOS, "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"]
+_RATIOS = [*RATIOS, "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"]
 # A feature may use only the company's own rows up to that year. That rules out the composite score, whose scaling
 # looks at later years. asinh tames outliers without bounds that would have to be learned.
-FEATURES = {
+_CORRECTIONS = {
     **{f"{name}_level": f"asinh({name})" for name in _RATIOS},
-    "previous_z_level": "asinh(coalesce(lag(z_score) OVER (PARTITION BY ticker ORDER BY year), z_score))",
+    "z_step": "asinh(coalesce(z_score - lag(z_score) OVER (PARTITION BY ticker ORDER BY year), 0D))",
     "debt_level": "asinh(total_liabilities / total_assets)",
     "size": "log10(total_assets)",
     "has_negative_equity": "double(shareholders_equity < 0)",
     "lacks_market_cap": "double(x4 = 0)",
     "lacks_revenue": "double(revenue = 0)",
 }
+# On this large a scale Z needs only a tiny coefficient, which the penalty hardly touches.
+FEATURES = {"z_level": "100D * asinh(z_score)", **_CORRECTIONS}
 _SECTOR_SLOTS = 1024
 
 
@@ -33,16 +35,23 @@ def prediction_features(metrics: DataFrame, companies: DataFrame) -> DataFrame:
     return with_sector(features, companies)
 
 
-def train_event_model(labelled_features: DataFrame, penalty: float = 0.005) -> PipelineModel:
-    """Fit a lightly regularized logistic regression, whose probabilities match the training event rate."""
-    if labelled_features.isEmpty():
+def train_event_model(labelled_features: DataFrame, penalty: float = 200.0) -> PipelineModel:
+    """Fit a logistic regression, whose probabilities match the training event rate.
+
+    The corrections are standardized and pay a ridge `penalty` on the summed loss. With few rows the model therefore
+    stays close to the Z-score alone, and with many the penalty fades.
+    """
+    n_rows = labelled_features.count()
+    if n_rows == 0:
         warnings.warn("there are no company-years to train on, so the model predicts even odds", stacklevel=2)
         one_of_each_label = labelled_features.sparkSession.range(2).toDF("label")
         labelled_features = one_of_each_label.selectExpr("*", "'' AS sector", *(f"0D AS {name}" for name in FEATURES))
     stages = [
         FeatureHasher(inputCols=["sector"], outputCol="sector_slot", numFeatures=_SECTOR_SLOTS),
-        VectorAssembler(inputCols=[*FEATURES, "sector_slot"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-4),
+        VectorAssembler(inputCols=[*_CORRECTIONS, "sector_slot"], outputCol="raw_corrections"),
+        StandardScaler(inputCol="raw_corrections", outputCol="corrections"),
+        VectorAssembler(inputCols=["z_level", "corrections"], outputCol="features"),
+        LogisticRegression(family="binomial", regParam=penalty / max(n_rows, 1), standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(labelled_features)
 

@@ -1,8 +1,10 @@
 """Similarity by the four category scores: a company's closest peers, and the typical profiles in a panel."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
@@ -13,6 +15,8 @@ from brinkwatch.operators.distributed.neighbours import nearest_neighbours
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
 _MAX_STARTS = 10
+# The share of rows that must lie nearest to their own cluster's mean.
+_SETTLED_SHARE = 0.99
 
 
 def nearest_peers(latest: DataFrame, count: int = 5) -> DataFrame:
@@ -24,9 +28,35 @@ def nearest_peers(latest: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _distance_to(centre) -> str:
+def _distance_to(centre: Sequence[float]) -> str:
     gaps = (f"({score} - {double(coordinate)})" for score, coordinate in zip(CATEGORIES, centre))
-    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    return "sqrt(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+
+
+def _nearest_of(centres: Sequence[Sequence[float]]) -> str:
+    """The position, from 0, of the centre closest to a row."""
+    distances = f"array({', '.join(map(_distance_to, centres))})"
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
+
+
+def _settled_clusters(scores: DataFrame, count: int, seed: int) -> tuple[DataFrame, list[Row]]:
+    """The rows with their `centre`, and per centre the `mean` profile and the mean composite score as `health`.
+
+    k-means can starve a cluster, or stop too early where outliers have squeezed most scores together. Its result is
+    therefore checked, and if need be it starts again from other centres and with a finer tolerance.
+    """
+    points = scores.select(array_to_vector(F.array(*CATEGORIES)).alias("features"))
+    profile = ", ".join(f"avg({score})" for score in CATEGORIES)
+    for start in range(_MAX_STARTS):
+        centres = KMeans(k=count, seed=seed + start, maxIter=100, tol=0.05 / 100**start).fit(points).clusterCenters()
+        assigned = scores.selectExpr("*", f"{_nearest_of(centres)} AS centre")
+        means = assigned.groupBy("centre").agg(*exprs(f"array({profile}) AS mean", "avg(composite_score) AS health"))
+        clusters = sorted(means.collect())
+        if len(clusters) == count:
+            stays = f"centre = {_nearest_of([cluster.mean for cluster in clusters])}"
+            if assigned.selectExpr(f"avg(int({stays}))").first()[0] >= _SETTLED_SHARE:
+                return assigned, clusters
+    raise RuntimeError(f"k-means found no {count} stable, non-empty clusters in {_MAX_STARTS} starts")
 
 
 def profile_clusters(scores: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
@@ -40,25 +70,9 @@ def profile_clusters(scores: DataFrame, count: int = 5, seed: int = 42) -> DataF
     if count < 2:
         return scores.selectExpr(*shown, "1 AS cluster", "0D AS distance")
 
-    points = scores.select(array_to_vector(F.array(*CATEGORIES)).alias("features"))
-    means = exprs(
-        "avg(composite_score) AS health", f"array({', '.join(f'avg({score})' for score in CATEGORIES)}) AS mean"
-    )
-    # k-means can, rarely, starve a cluster. It is then started again from other centres.
-    for start in range(_MAX_STARTS):
-        centres = KMeans(k=count, seed=seed + start, maxIter=100, tol=0.01).fit(points).clusterCenters()
-        choices = ", ".join(
-            f"struct({_distance_to(centre)} AS distance, {i} AS id)" for i, centre in enumerate(centres)
-        )
-        assigned = scores.selectExpr("*", f"array_min(array({choices})).id AS centre")
-        clusters = sorted(assigned.groupBy("centre").agg(*means).collect(), key=lambda cluster: cluster.health)
-        if len(clusters) == count:
-            break
-    else:
-        raise RuntimeError(f"k-means found no {count} non-empty clusters in {_MAX_STARTS} starts")
-
-    number = " ".join(f"WHEN {cluster.centre} THEN {place}" for place, cluster in enumerate(clusters, start=1))
-    distance = " ".join(f"WHEN {cluster.centre} THEN {_distance_to(cluster.mean)}" for cluster in clusters)
+    assigned, clusters = _settled_clusters(scores, count, seed)
+    by_health = ", ".join(str(cluster.centre) for cluster in sorted(clusters, key=lambda cluster: cluster.health))
+    distances = ", ".join(_distance_to(cluster.mean) for cluster in clusters)
     return assigned.selectExpr(
-        *shown, f"CASE centre {number} END AS cluster", f"CASE centre {distance} END AS distance"
+        *shown, f"int(array_position(array({by_health}), centre)) AS cluster", f"array({distances})[centre] AS distance"
     )

@@ -66,8 +66,12 @@ def distress_distribution(latest: DataFrame, shocks: Shocks, model: ZModel = ALT
     )
     if shocks.fit_in_a_task:
         return tolls.selectExpr("*", "cume_dist() OVER (PARTITION BY scenario ORDER BY n_distress DESC) AS exceedance")
+    return _with_sliced_exceedance(materialize(tolls))
 
-    tolls, level = materialize(tolls), ["scenario", "n_distress"]
+
+def _with_sliced_exceedance(tolls: DataFrame) -> DataFrame:
+    """Exceedance for scenarios with too many shocks for one window."""
+    level = ["scenario", "n_distress"]
     levels = with_running_total(tolls.groupBy(*level).count(), ["scenario"], ["n_distress"], "count")
     exceedance = levels.selectExpr(*level, "(group_total - running_total + count) / group_total AS exceedance")
     return lookup_join(tolls, materialize(exceedance), level).selectExpr(*tolls.columns, "exceedance")

@@ -66,6 +66,7 @@ class Settings:
     """Everything besides the input tables that decides what a job stores.
 
     `shock_source` says whether shocks are drawn from the scenarios, as 'normal' or 'fat_tailed', or are 'supplied'.
+    Without `compared_scenarios`, the bar chart shows every scenario that has results.
     """
 
     z_model: ZModel = ALTMAN
@@ -73,7 +74,7 @@ class Settings:
     simulation: Simulation = STANDARD_SIMULATION
     shock_source: str = "normal"
     histogram_scenario: str = "Recession"
-    compared_scenarios: tuple[str, ...] = ("Recession", "Rate Shock", "Sector Crisis", "Port Closure")
+    compared_scenarios: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.shock_source not in SHOCK_SOURCES:

@@ -60,7 +60,7 @@ def refresh_stress_results(job: Job) -> DataFrame:
 
     def score(statements: Statements) -> DataFrame:
         metrics = composite.metric_panel(statements, settings.z_model)
-        latest = composite.latest_scores(metrics, *zscores.RATIOS, model=settings.composite_model)
+        latest = composite.latest_scores(metrics, model=settings.composite_model)
         return outcomes.stress_results(latest, shocks, settings.z_model)
 
     return refresh(job, STRESS_RESULTS, score, "year", "previous_year")

@@ -92,7 +92,8 @@ def chart_data(job: Job) -> list[Change]:
     """Store the data behind the five charts. Only the histogram's stressed values are computed anew."""
     z, scores, stress = map(job.warehouse.read, (Z_SCORES, COMPOSITE_SCORES, STRESS_RESULTS))
     companies, settings = job.companies(), job.settings
-    years = charts.years_present(scores)
+    years = charts.axis_values(scores, "year")
+    compared = settings.compared_scenarios or charts.axis_values(stress, "scenario")
     plotted = materialize(listed(latest_year(zscores.still_scorable(z, job.statements())), companies))
     shocks = Shocks(slice_of(job.shocks(), scenario=settings.histogram_scenario))
     datasets = {
@@ -100,7 +101,7 @@ def chart_data(job: Job) -> list[Change]:
         "distress_heatmap": charts.heatmap_cells(scores, companies, years),
         "distress_heatmap_wide": charts.heatmap_matrix(scores, companies, years),
         "category_profile": charts.category_profile(latest_year(scores)),
-        "stress_comparison": charts.stress_comparison(stress, companies, settings.compared_scenarios),
+        "stress_comparison": charts.stress_comparison(stress, companies, compared),
         "stress_histogram": distribution.histogram(plotted, shocks, model=settings.z_model).drop("scenario"),
         "stress_range_bands": distribution.range_bands(plotted, shocks, model=settings.z_model).drop("scenario"),
     }

@@ -71,7 +71,7 @@ def distress_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distress probability for every listed company and every year, stored in long and in wide form."""
     job = Job.trial(spark, data_dir)
     scores = composite.composite_panel(composite.metric_panel(job.statements()))
-    years = charts.years_present(scores)
+    years = charts.axis_values(scores, "year")
     job.warehouse.commit(
         [
             Replace("distress_heatmap", charts.heatmap_cells(scores, job.companies(), years)),
@@ -84,7 +84,7 @@ def distress_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def distress_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap in wide form: one row per listed company and one probability column per year."""
     scores = composite.composite_panel(_metrics(spark, data_dir))
-    return charts.heatmap_matrix(scores, _companies(spark, data_dir), charts.years_present(scores))
+    return charts.heatmap_matrix(scores, _companies(spark, data_dir), charts.axis_values(scores, "year"))
 
 
 def weight_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

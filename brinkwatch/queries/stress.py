@@ -11,9 +11,11 @@ from brinkwatch.parameters import DEFAULTS
 from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.schemas import BALANCE_SHEET, COMPANIES, INCOME_STATEMENT, SCENARIOS, SUPPLIED_SHOCKS
 
+_COMPARED_SCENARIOS = ("Recession", "Rate Shock", "Sector Crisis", "Port Closure")
+
 
 def _latest(inputs: InputFolder, *amounts: str) -> DataFrame:
-    return composite.latest_scores(composite.metric_panel(inputs.statements()), *zscores.RATIOS, *amounts)
+    return composite.latest_scores(composite.metric_panel(inputs.statements()), *amounts)
 
 
 def _supplied(inputs: InputFolder) -> Shocks:
@@ -92,15 +94,14 @@ def overall_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_vulnerable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one company whose Z-score falls furthest on average."""
-    return vulnerability.most_vulnerable(
-        vulnerability.average_z_change(_supplied_results(InputFolder(spark, data_dir)))
-    )
+    averages = vulnerability.average_z_change(_supplied_results(InputFolder(spark, data_dir)))
+    return vulnerability.most_vulnerable(averages)
 
 
 def stress_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed company's baseline Z beside its median stressed Z in every scenario."""
     inputs = InputFolder(spark, data_dir)
-    return charts.stress_comparison(_supplied_results(inputs), inputs.read(COMPANIES), DEFAULTS.compared_scenarios)
+    return charts.stress_comparison(_supplied_results(inputs), inputs.read(COMPANIES), _COMPARED_SCENARIOS)
 
 
 def stress_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

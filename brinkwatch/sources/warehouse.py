@@ -184,7 +184,8 @@ class Warehouse:
 
     def _write(self, name: str, key: list[str], rows: DataFrame) -> Entry:
         part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder / part)
+        # Files sorted by key let a lookup skip most pages by their minimum and maximum.
+        (rows.sortWithinPartitions(*key) if key else rows).write.parquet(self.folder / part)
         return {"schema": rows.schema.jsonValue(), "key": key, "folders": [part]}
 
     def _rows(self, entry: Entry) -> DataFrame:

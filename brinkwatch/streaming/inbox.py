@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from brinkwatch.sources.files import Folder
 from brinkwatch.sources.schemas import Table
 from brinkwatch.sources.scratch import scratch_folder
 from brinkwatch.sources.warehouse import Change, Warehouse
@@ -23,9 +24,12 @@ class Inbox:
     files_per_batch: int = 1_000
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
+        folder = Folder(spark, self.path)
+        folder.make(table.name)
         reader = spark.readStream.schema(table.ddl)
+        # By default Spark skips a file that is a week older than the newest, as a moved-in backfill may be.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.parquet(f"{self.path}/{table.name}")
+        return reader.parquet(folder / table.name)
 
     def start(
         self, name: str, rows: DataFrame, warehouse: Warehouse, changes_for: Callable[[DataFrame], list[Change]]
@@ -41,11 +45,9 @@ class Inbox:
             finally:
                 staging.discard()
 
-        writer = rows.writeStream.outputMode("update").option(
-            "checkpointLocation", warehouse.folder / f"_streams/{name}"
-        )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.foreachBatch(commit_batch).trigger(**trigger).start()
+        writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=warehouse.folder / f"_streams/{name}")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -73,9 +73,8 @@ def test_quantiles_are_exact(spark, any_size):
     wanted = {"least": 0.0, "p1": 0.01, "close_to_p1": 0.012, "middle": 0.5, "p99": 0.99, "most": 1.0}
     found = keyed(quantiles.exact_quantiles(frame(spark, "key string, x double", rows), ["key"], "x", wanted), "key")
     for key, values in groups.items():
-        assert [found[key][name] for name in wanted] == pytest.approx(
-            np.quantile(values, list(wanted.values())), rel=1e-12
-        )
+        expected = np.quantile(values, list(wanted.values()))
+        assert [found[key][name] for name in wanted] == pytest.approx(expected, rel=1e-12)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

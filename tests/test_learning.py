@@ -76,9 +76,8 @@ def test_the_logistic_fit_has_no_slope_left(spark):
     found = fit(spark, features, labels)
     exponent = found.coefficients[0] + features @ found.coefficients[1:]
     residuals = labels - np.exp(-np.logaddexp(0, exponent))
-    assert [residuals.mean(), *(residuals @ (features - features.mean(axis=0)) / 501)] == pytest.approx(
-        [0, 0, 0], abs=1e-8
-    )
+    gradient = [residuals.mean(), *(residuals @ (features - features.mean(axis=0)) / 501)]
+    assert gradient == pytest.approx([0, 0, 0], abs=1e-8)
     assert found.log_loss == pytest.approx(np.logaddexp(0, np.where(labels, exponent, -exponent)).mean(), rel=1e-10)
     assert found.unique
 
@@ -121,9 +120,8 @@ def test_scoring_with_the_stored_fits_gives_their_loss(spark, tmp_path):
     ]
     assert weights["intercept"].log_loss < curve.fitted_log_loss < curve.default_log_loss
     assert loss_of(CODED_WEIGHTS) == pytest.approx(curve.default_log_loss)
-    assert loss_of(training.model_with_stored_curve(job.warehouse, CODED_WEIGHTS)) == pytest.approx(
-        curve.fitted_log_loss
-    )
+    calibrated = training.model_with_stored_curve(job.warehouse, CODED_WEIGHTS)
+    assert loss_of(calibrated) == pytest.approx(curve.fitted_log_loss)
     learned = training.model_with_stored_weights(job.warehouse, CODED_WEIGHTS)
     assert loss_of(learned) == pytest.approx(weights["intercept"].log_loss)
 
@@ -195,9 +193,10 @@ def cluster(spark, points: np.ndarray) -> list:
     return sorted(profiles.profile_clusters(frame(spark, COMPOSITE_SCORES, rows)).collect())
 
 
-def test_clusters_are_stable_ordered_and_tighter_than_score_bands(spark):
+@pytest.mark.parametrize("scale", [1, 0.001], ids=["spread out", "squeezed together"])
+def test_clusters_are_stable_ordered_and_tighter_than_score_bands(spark, scale):
     random = np.random.default_rng(9)
-    points = np.vstack([random.normal(50, [20, 10, 10, 15], (2000, 4)), np.full((1000, 4), 30.0)])
+    points = scale * np.vstack([random.normal(50, [20, 10, 10, 15], (2000, 4)), np.full((1000, 4), 30.0)])
     rows = cluster(spark, points)
     numbers = np.array([row.cluster for row in rows])
     means = np.array([points[numbers == number].mean(axis=0) for number in range(1, 6)])

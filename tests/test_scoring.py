@@ -141,7 +141,7 @@ def test_each_exit_target_alone_reaches_the_next_zone(spark, panel):
 
 def test_the_heatmap_keeps_empty_cells_and_unscored_companies(spark, panel):
     scores = composite.composite_panel(composite.metric_panel(panel))
-    companies, years = frame(spark, COMPANIES, company_list("BBB", "EEE")), charts.years_present(scores)
+    companies, years = frame(spark, COMPANIES, company_list("BBB", "EEE")), charts.axis_values(scores, "year")
     matrix = keyed(charts.heatmap_matrix(scores, companies, years), "ticker")
     assert years == [2022, 2023, 2024]
     assert matrix["BBB"][3:] == pytest.approx((7.2148, None, 14.1348), abs=1e-4)
@@ -170,7 +170,6 @@ def test_benchmark_quartiles_are_within_a_percent_of_their_ranks(spark):
     for metric in composite.INPUTS:
         row, column, lone = benchmarks["Metals", metric], values[metric].to_numpy(), benchmarks["Unknown", metric]
         assert (row.n_values, row.min_value, row.max_value) == (2999, column.min(), column.max())
-        assert [(column <= q).mean() for q in (row.p25, row.p50, row.p75)] == pytest.approx(
-            [0.25, 0.5, 0.75], abs=0.005
-        )
+        ranks = [(column <= quartile).mean() for quartile in (row.p25, row.p50, row.p75)]
+        assert ranks == pytest.approx([0.25, 0.5, 0.75], abs=0.005)
         assert lone.n_values == 1 and lone.min_value == lone.p25 == lone.p75 == lone.max_value

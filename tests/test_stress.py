@@ -8,7 +8,7 @@ import pytest
 from brinkwatch.operators import composite
 from brinkwatch.operators.stress import distribution, draws, outcomes, portfolio, what_if
 from brinkwatch.operators.stress.shocks import Shocks
-from brinkwatch.operators.zscores import BOOK_AMOUNTS, RATIOS
+from brinkwatch.operators.zscores import BOOK_AMOUNTS
 from brinkwatch.parameters import Simulation
 from brinkwatch.sources.schemas import COMPANIES, SCENARIOS, SUPPLIED_SHOCKS
 from tests.builders import SMALL_PANEL, company_list, company_year, frame, random_panel, statements
@@ -39,9 +39,7 @@ def direct_z(company, shocks: np.ndarray) -> np.ndarray:
 
 
 def newest_scores(spark, rows):
-    return composite.latest_scores(
-        composite.metric_panel(statements(spark, rows)), *RATIOS, *BOOK_AMOUNTS, "market_cap"
-    )
+    return composite.latest_scores(composite.metric_panel(statements(spark, rows)), *BOOK_AMOUNTS, "market_cap")
 
 
 def as_matrix(shocks, scenario: str) -> np.ndarray:
@@ -153,9 +151,8 @@ def test_pooled_quantiles_are_within_their_rank_error(spark, shocks, any_size):
     scored = sorted(latest.collect())
     for sector, members in {"Unknown": scored[:3], "Metals": scored[3:]}.items():
         for scenario, values in SHOCKS.items():
-            row, pool = found[sector, scenario], np.sort(
-                np.concatenate([direct_z(company, values) for company in members])
-            )
+            row = found[sector, scenario]
+            pool = np.sort(np.concatenate([direct_z(company, values) for company in members]))
             assert (row.n_companies, row.n_values) == (len(members), len(pool))
             for name, p in outcomes.REPORTED_QUANTILES.items():
                 positions = [math.floor((p - 0.001) * len(pool)), math.ceil((p + 0.001) * len(pool) + 1)]
