@@ -79,12 +79,10 @@ def scored_quotes(quotes: DataFrame, panel: DataFrame, model: ZModel = ALTMAN) -
 
 
 def zone_steps(scored: DataFrame) -> DataFrame:
-    """Each scored quote with its zone as `to_zone` and that of the company's quote before it as `from_zone`."""
-    return with_previous(scored, ["ticker"], QUOTE_ORDER, "zone", "from_zone").selectExpr(
-        "quote_id", "ticker", "quoted_at", "statement_year", "z_score", "from_zone", "zone AS to_zone"
-    )
+    """Add to each scored quote its zone as `to_zone`, and that of the company's quote before it as `from_zone`."""
+    return with_previous(scored, ["ticker"], QUOTE_ORDER, "zone", "from_zone").selectExpr("*", "zone AS to_zone")
 
 
 def zone_crossings(quotes: DataFrame, panel: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
     """The quotes that carry a company into another zone."""
-    return zone_steps(scored_quotes(quotes, panel, model)).where("from_zone != to_zone")
+    return zone_steps(scored_quotes(quotes, panel, model)).where("from_zone != to_zone").drop("zone")

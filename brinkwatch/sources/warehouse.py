@@ -51,7 +51,7 @@ class Upsert:
 class Patch:
     """Like `Upsert`, for frequent changes: whatever their size, several patches gather before any rewrite.
 
-    `removed` lists keys to delete, none of which may be in `rows`.
+    `removed` lists keys to delete, none of which may be in `rows`. To a table without a key, the rows are appended.
     """
 
     table: Table
@@ -190,9 +190,10 @@ class Warehouse:
 
     def _rows(self, entry: Entry) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        base = reader.parquet(self.folder.pattern(entry["folders"][0]))
-        if len(entry["folders"]) == 1:
-            return base
+        folders = [self.folder.pattern(part) for part in entry["folders"]]
+        if len(folders) == 1 or not entry["key"]:
+            return reader.parquet(*folders)
+        base = reader.parquet(folders[0])
         patched = upserted(base.selectExpr("*", f"boolean(NULL) AS {_REMOVED}"), self._patches(entry), entry["key"])
         return patched.where(f"{_REMOVED} IS NULL").selectExpr(*base.columns)
 
@@ -204,7 +205,9 @@ class Warehouse:
             for number, part in enumerate(entry["folders"][1:])
         ]
         merged = reduce(DataFrame.union, patches)
-        return (newest(merged, entry["key"], ["_patch"]) if len(patches) > 1 else merged).drop("_patch")
+        if entry["key"] and len(patches) > 1:
+            merged = newest(merged, entry["key"], ["_patch"])
+        return merged.drop("_patch")
 
 
 def _typed(rows: DataFrame, table: Table) -> DataFrame:

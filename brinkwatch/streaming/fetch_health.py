@@ -51,4 +51,4 @@ def start_fetch_health(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     """Update the days that each batch of the fetch log touches."""
     job.warehouse.commit([Create(FETCH_HEALTH)])
     days = daily_health(inbox.stream(job.spark, FETCH_LOG))
-    return [inbox.start("fetch_health", days, job.warehouse, lambda changed: [Patch(FETCH_HEALTH, changed)])]
+    return [inbox.start_stateful("fetch_health", days, job.warehouse, lambda changed: [Patch(FETCH_HEALTH, changed)])]

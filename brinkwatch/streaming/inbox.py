@@ -11,6 +11,8 @@ from brinkwatch.sources.schemas import Table
 from brinkwatch.sources.scratch import scratch_folder
 from brinkwatch.sources.warehouse import Change, Warehouse
 
+Handler = Callable[[DataFrame], list[Change]]
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -31,13 +33,17 @@ class Inbox:
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
         return reader.parquet(folder / table.name)
 
-    def start(
-        self, name: str, rows: DataFrame, warehouse: Warehouse, changes_for: Callable[[DataFrame], list[Change]]
-    ) -> StreamingQuery:
-        """Commit `changes_for` the new or updated rows of every micro-batch, resuming where the stream last stopped."""
+    def start(self, name: str, rows: DataFrame, warehouse: Warehouse, changes_for: Handler) -> StreamingQuery:
+        """Commit `changes_for` every micro-batch of a stateless stream, resuming where the stream last stopped."""
+        return self._start(name, rows, warehouse, lambda batch, _: warehouse.commit(changes_for(batch)))
+
+    def start_stateful(self, name: str, rows: DataFrame, warehouse: Warehouse, changes_for: Handler) -> StreamingQuery:
+        """Like `start`, for the updated rows of a streaming aggregate.
+
+        Each batch is staged in scratch files first, so that the stateful operators run once however often it is read.
+        """
 
         def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-            # Staging runs the stateful operators exactly once, and tells the optimizer how large the batch is.
             staging = scratch_folder(warehouse.spark)
             try:
                 batch.write.parquet(staging / "batch")
@@ -45,6 +51,9 @@ class Inbox:
             finally:
                 staging.discard()
 
+        return self._start(name, rows, warehouse, commit_batch)
+
+    def _start(self, name: str, rows: DataFrame, warehouse: Warehouse, commit_batch: Callable) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
         return writer.start(checkpointLocation=warehouse.folder / f"_streams/{name}")

@@ -42,9 +42,8 @@ def start_watch_list(job: Job, inbox: Inbox) -> list[StreamingQuery]:
         filers = changed.select("ticker").distinct()
         quarters = upserted(warehouse.read(QUARTERS).join(filers, "ticker", "left_semi"), changed, QUARTERS.key)
         watched = materialize(deterioration_watch(trailing_z(quarters, model), model))
-        return [
-            Patch(QUARTERS, changed), Patch(WATCH_LIST, watched, removed=filers.join(watched, "ticker", "left_anti"))
-        ]
+        unscorable = filers.join(watched, "ticker", "left_anti")
+        return [Patch(QUARTERS, changed), Patch(WATCH_LIST, watched, removed=unscorable)]
 
     reports = reports_in_force(inbox.stream(job.spark, QUARTERLY_REPORTS))
-    return [inbox.start("watch_list", reports, warehouse, reassess)]
+    return [inbox.start_stateful("watch_list", reports, warehouse, reassess)]

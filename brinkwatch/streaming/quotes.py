@@ -32,7 +32,8 @@ _QUOTE = {
     "statement_year": "int",
     "z_score": "double",
 }
-SCORED_QUOTES = declare("scored_quotes", ["quote_id"], **_QUOTE, zone="string")
+# A log without a key, which is cheap to extend and to read. Each quote keeps the score it first got.
+SCORED_QUOTES = declare("scored_quotes", [], **_QUOTE, zone="string")
 ZONE_ALERTS = declare("zone_alerts", ["quote_id"], **_QUOTE, from_zone="string", to_zone="string")
 
 
@@ -48,7 +49,7 @@ def start_live_z(job: Job, inbox: Inbox) -> list[StreamingQuery]:
         return [Patch(LIVE_Z, market.live_z(baseline.join(quotes, "ticker"), model))]
 
     newest_quotes = market.newest_quotes(inbox.stream(job.spark, MARKET_QUOTES), ["ticker"])
-    return [inbox.start("live_z", newest_quotes, warehouse, rescore)]
+    return [inbox.start_stateful("live_z", newest_quotes, warehouse, rescore)]
 
 
 def start_zone_alerts(job: Job, inbox: Inbox) -> list[StreamingQuery]:
@@ -63,13 +64,16 @@ def start_zone_alerts(job: Job, inbox: Inbox) -> list[StreamingQuery]:
 
     def revise(quotes: DataFrame) -> list[Change]:
         arrived = materialize(market.scored_quotes(quotes, books, job.settings.z_model))
-        earliest = arrived.groupBy("ticker").agg(F.expr("min(quoted_at) AS since"))
+        earliest = materialize(arrived.groupBy("ticker").agg(F.expr("min(quoted_at) AS since")))
         history = lookup_join(warehouse.read(SCORED_QUOTES), earliest, ["ticker"])
         just_before = newest(history.where("quoted_at < since"), ["ticker"], market.QUOTE_ORDER)
-        affected = history.where("quoted_at >= since").union(just_before).drop("since")
-        steps = market.zone_steps(arrived.unionByName(affected).distinct())
-        withdrawn = warehouse.read(ZONE_ALERTS).join(steps.where("from_zone = to_zone"), "quote_id", "left_semi")
-        return [Patch(SCORED_QUOTES, arrived), Patch(ZONE_ALERTS, steps.where("from_zone != to_zone"), withdrawn)]
+        affected = history.where("quoted_at >= since").union(just_before).selectExpr("* EXCEPT (since)", "true AS seen")
+        once_each = newest(arrived.selectExpr("*", "false AS seen").unionByName(affected), ["quote_id"], ["seen"])
+        steps = market.zone_steps(once_each)
+        standing = warehouse.read(ZONE_ALERTS).selectExpr("quote_id", "true AS was_alert")
+        verdicts = materialize(steps.join(standing, "quote_id", "left").where("from_zone != to_zone OR was_alert"))
+        alerts, withdrawn = verdicts.where("from_zone != to_zone"), verdicts.where("from_zone = to_zone")
+        return [Patch(SCORED_QUOTES, steps.where("NOT seen")), Patch(ZONE_ALERTS, alerts, removed=withdrawn)]
 
     quotes = market.valid_quotes(inbox.stream(job.spark, MARKET_QUOTES))
     return [inbox.start("zone_alerts", quotes, warehouse, revise)]

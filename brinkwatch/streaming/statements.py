@@ -77,7 +77,7 @@ def start_load(job: Job, inbox: Inbox) -> list[StreamingQuery]:
 
     items = inbox.stream(job.spark, STATEMENT_ITEMS)
     return [
-        inbox.start("load", feed.filings(items), warehouse, load),
+        inbox.start_stateful("load", feed.filings(items), warehouse, load),
         inbox.start("quarantine", items, warehouse, quarantine),
     ]
 
@@ -115,4 +115,5 @@ def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     with_income = feed.filings(inbox.stream(job.spark, STATEMENT_ITEMS)).where("fetched_at IS NOT NULL")
     filings = feed.with_clean_amounts(with_income).selectExpr(*feed.FILING, *BOOK_AMOUNTS)
     records = feed.logged_caps(inbox.stream(job.spark, FETCH_LOG)).drop("cap_status")
-    return [inbox.start("fetch_scoring", filings.unionByName(records, allowMissingColumns=True), warehouse, score)]
+    both = filings.unionByName(records, allowMissingColumns=True)
+    return [inbox.start_stateful("fetch_scoring", both, warehouse, score)]

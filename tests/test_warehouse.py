@@ -96,6 +96,14 @@ def test_patches_apply_in_order_and_are_compacted(spark, warehouse, base_rows, b
     assert (base not in folders) == base_is_rewritten
 
 
+def test_a_table_without_a_key_keeps_every_row(spark, warehouse):
+    log = declare("log", [], name="string", price="double")
+    for step in range(11):
+        warehouse.commit([Patch(log, priced(spark, a=step // 2))])
+    assert sorted(row.price for row in warehouse.read(log).collect()) == [step // 2 for step in range(11)]
+    assert len(warehouse.tables()["log"]) <= 3
+
+
 def test_misuse_is_reported(spark, warehouse):
     with pytest.raises(LookupError, match="prices"):
         warehouse.read(PRICES)
