@@ -63,8 +63,8 @@ def rejected_items(items: DataFrame, companies: DataFrame) -> DataFrame:
                       WHEN ({_KNOWN_STATEMENT}) IS NOT TRUE THEN 'bad_statement'
                       WHEN line_item IS NULL THEN 'no_line_item'
                       WHEN period_end IS NULL THEN 'no_period_end' END"""
-    judged = marked.selectExpr("*", f"{reason} AS reason")
-    return judged.where("reason IS NOT NULL").selectExpr(*REJECTED_ITEMS.columns).distinct()
+    checked = marked.selectExpr("*", f"{reason} AS reason")
+    return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_ITEMS.columns).distinct()
 
 
 def filings(items: DataFrame) -> DataFrame:

@@ -8,16 +8,20 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double, ratio
 from brinkwatch.functions.scores import assessment, zone
+from brinkwatch.operators.distributed.joins import under_each
 from brinkwatch.operators.distributed.ordered import with_rank
 from brinkwatch.operators.distributed.picks import top
 from brinkwatch.operators.distributed.quantiles import exact_quantiles
-from brinkwatch.operators.stress.shocks import Shocks, stressed_z, with_terms
-from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, CompositeModel, ZModel
+from brinkwatch.operators.stress.draws import SHOCKED
+from brinkwatch.operators.stress.shocks import Shocks, factors_of, spread, stressed_z, with_terms
+from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, STANDARD_SIMULATION, CompositeModel, Simulation, ZModel
 from brinkwatch.sources.schemas import STRESS_RESULTS
 
 PAIR = ["ticker", "scenario"]
@@ -52,15 +56,42 @@ def stressed_quantiles(companies: DataFrame, shocks: Shocks, quantiles: Mapping[
     return companies.join(per_pair, "ticker").drop("terms", "n_values")
 
 
+def _with_baseline(latest: DataFrame, model: ZModel) -> DataFrame:
+    return with_terms(latest, model, "ticker", "year", "z_score AS baseline_z", "distress_probability AS baseline_prob")
+
+
+def _as_results(quantiles: DataFrame, model: ZModel) -> DataFrame:
+    compared = quantiles.selectExpr("*", f"{zone('median_z', model)} AS zone", "median_z - baseline_z AS z_change")
+    return compared.selectExpr(*STRESS_RESULTS.columns)
+
+
 def stress_results(latest: DataFrame, shocks: Shocks, model: ZModel = ALTMAN) -> DataFrame:
     """The rows of the `stress_results` table: median and tail Z beside the baseline, and the median's zone."""
-    companies = with_terms(
-        latest, model, "ticker", "year", "z_score AS baseline_z", "distress_probability AS baseline_prob"
-    )
-    results = stressed_quantiles(companies, shocks, REPORTED_QUANTILES).selectExpr(
-        "*", f"{zone('median_z', model)} AS zone", "median_z - baseline_z AS z_change"
-    )
-    return results.selectExpr(*STRESS_RESULTS.columns)
+    return _as_results(stressed_quantiles(_with_baseline(latest, model), shocks, REPORTED_QUANTILES), model)
+
+
+def independent_stress_results(
+    latest: DataFrame, scenarios: DataFrame, simulation: Simulation = STANDARD_SIMULATION, model: ZModel = ALTMAN
+) -> DataFrame:
+    """As `stress_results` under normal draws, but every company has its own, seeded by its ticker and the scenario.
+
+    Shared draws give all companies the same sampling error, which suits rankings. With these, errors cancel in sums.
+    """
+
+    def simulate(terms: np.ndarray, moments: np.ndarray, key: int) -> np.ndarray:
+        means, deviations = moments.reshape(2, 3, 1)
+        shocks = np.random.default_rng(key).normal(means, deviations, (3, simulation.draws))
+        return _quantiles(terms[None], factors_of(*shocks), list(REPORTED_QUANTILES.values()))[0]
+
+    @F.pandas_udf("array<double>")
+    def simulate_each(terms: pd.Series, moments: pd.Series, keys: pd.Series) -> pd.Series:
+        return pd.Series(list(map(simulate, terms, moments, keys)), dtype=object)
+
+    moments = ", ".join(f"{name}_{moment}" for moment in ("mean", "std") for name in SHOCKED)
+    key = f"shiftrightunsigned(xxhash64('{simulation.seed:d}', ticker, scenario), 1)"
+    pairs = under_each(spread(_with_baseline(latest, model)), scenarios)
+    simulated = pairs.withColumn("summary", simulate_each(*exprs("terms", f"array({moments})", key)))
+    return _as_results(_unpacked(simulated, *REPORTED_QUANTILES), model)
 
 
 def _tail(terms: np.ndarray, factors: np.ndarray, distress_limit: float, safe_limit: float, one_in: int) -> np.ndarray:

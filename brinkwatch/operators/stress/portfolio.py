@@ -102,9 +102,9 @@ def sector_quantiles(
     pool = ["sector", "scenario"]
     members = materialize(with_sector(with_terms(latest, model, "ticker"), companies))
     if shocks.fit_in_a_task:
-        # Ranges keep a small sector in one task and split a large one over many.
+        # Ranges keep a small sector in one task and split a large one. Sorting makes a retried task cut the same tiles.
         by_sector = members.repartitionByRange(cluster_width(latest.sparkSession), "sector", "ticker")
-        summaries = by_sector.sortWithinPartitions("sector").mapInArrow(
+        summaries = by_sector.sortWithinPartitions("sector", "ticker").mapInArrow(
             partial(_pool_summaries, shared=shocks.shared, points=accuracy // 2),
             "sector string, scenario string, value double, weight long",
         )

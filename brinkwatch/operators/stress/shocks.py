@@ -45,6 +45,13 @@ def with_terms(scored: DataFrame, model: ZModel, *columns: str, extra_terms: tup
     return scored.selectExpr(*columns, f"array({', '.join([*terms, *extra_terms])}) AS terms")
 
 
+def factors_of(revenue_shocks: np.ndarray, cost_shocks: np.ndarray, asset_shocks: np.ndarray) -> np.ndarray:
+    """The sales, earnings and assets factors of shocks that are drawn inside a task."""
+    assets = np.divide(1, 1 + asset_shocks, out=np.zeros_like(asset_shocks), where=asset_shocks != -1)
+    sales = (1 + revenue_shocks) * assets
+    return np.array([sales, sales * (1 - cost_shocks), assets])
+
+
 def stressed_z(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The companies-by-shocks matrix of stressed Z. Zero shocks give the unstressed score to the last bit."""
     sales, earnings, assets = factors

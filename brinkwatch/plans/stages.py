@@ -15,6 +15,7 @@ from brinkwatch.operators.stress import distribution, outcomes, vulnerability
 from brinkwatch.operators.stress.shocks import Shocks
 from brinkwatch.plans.job import Job
 from brinkwatch.session import concurrently
+from brinkwatch.sources.landing import all_unreadable
 from brinkwatch.sources.schemas import (
     COMPANIES,
     COMPANY_YEAR,
@@ -35,13 +36,14 @@ Stage = Callable[[Job], list[Change]]
 
 def load(job: Job) -> list[Change]:
     """Upsert the landed feed into the four statement tables, and quarantine what cannot be loaded."""
-    items, fetch_log, companies = map(job.inputs.landed, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
-    batch = materialize(feed.load_batch(items.rows, fetch_log.rows, companies.rows))
-    return [
-        *(Upsert(table, batch, initial=job.opening_rows(table)) for table in STATEMENT_TABLES),
-        Upsert(REJECTED_ITEMS, feed.rejected_items(items.rows, companies.rows)),
-        Upsert(UNREADABLE_RECORDS, items.unreadable.union(fetch_log.unreadable).union(companies.unreadable)),
-    ]
+    landed = [job.inputs.landed(table) for table in (STATEMENT_ITEMS, FETCH_LOG, COMPANIES)]
+    items, fetch_log, companies = (each.rows for each in landed)
+    batch = materialize(feed.load_batch(items, fetch_log, companies))
+    changes: list[Change] = [Upsert(table, batch, initial=job.opening_rows(table)) for table in STATEMENT_TABLES]
+    changes.append(Upsert(REJECTED_ITEMS, feed.rejected_items(items, companies)))
+    if (unreadable := all_unreadable(landed)) is not None:
+        changes.append(Upsert(UNREADABLE_RECORDS, unreadable))
+    return changes
 
 
 def load_report(job: Job) -> list[Change]:

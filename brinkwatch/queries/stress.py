@@ -70,6 +70,12 @@ def correlated_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.stress_results(_latest(inputs), Shocks(draws.fat_tailed_draws(inputs.read(SCENARIOS))))
 
 
+def independent_draw_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and tail Z-scores with 10,000 separate random shocks for every company and scenario."""
+    inputs = InputFolder(spark, data_dir)
+    return outcomes.independent_stress_results(_latest(inputs), inputs.read(SCENARIOS))
+
+
 def stress_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's chance of Distress per scenario, with more draws only where it is still uncertain."""
     inputs = InputFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 """A read-only folder of input tables."""
 
+import warnings
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,11 @@ class InputFolder:
         return self._landed[table.name]
 
     def read(self, table: Table) -> DataFrame:
-        return self.landed(table).rows
+        """The table's readable rows. Use `landed` to get at any others."""
+        rows, unreadable = self.landed(table)
+        if unreadable is not None and (skipped := unreadable.count()):
+            warnings.warn(f"skipping {skipped} unreadable record(s) of {table.name}", stacklevel=2)
+        return rows
 
     def statements(self) -> Statements:
         return Statements(*map(self.read, STATEMENT_TABLES))

@@ -1,6 +1,8 @@
 """Landed files: CSV, JSON lines and Parquet read with one schema, without losing or altering a value."""
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,10 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | _MICROSECONDS, "json": _M
 
 
 class Landed(NamedTuple):
-    """The records that fit the schema, and those that do not, as (source_file, raw_text)."""
+    """The records that fit the schema and, for text formats, those that do not, as (source_file, raw_text)."""
 
     rows: DataFrame
-    unreadable: DataFrame
+    unreadable: DataFrame | None = None
 
 
 def write_landed(rows: DataFrame, path: str, file_format: str) -> None:
@@ -37,8 +39,7 @@ def read_landed(spark: SparkSession, path: str, table: Table, file_format: str)
     """
     _check(file_format)
     if file_format == "parquet":
-        nothing = spark.sql("SELECT '' AS source_file, '' AS raw_text WHERE false")
-        return Landed(spark.read.schema(table.ddl).parquet(path), nothing)
+        return Landed(spark.read.schema(table.ddl).parquet(path))
 
     reader = spark.read.schema(f"{table.ddl}, raw_text string")
     reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
@@ -55,6 +56,12 @@ def read_landed(spark: SparkSession, path: str, table: Table, file_format: str)
     )
 
 
+def all_unreadable(landings: Iterable[Landed]) -> DataFrame | None:
+    """The unreadable records of several reads together, or None if none of them read text."""
+    records = [landed.unreadable for landed in landings if landed.unreadable is not None]
+    return reduce(DataFrame.union, records) if records else None
+
+
 def _check(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; choose one of {', '.join(FORMATS)}")

@@ -16,7 +16,6 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from brinkwatch.operators.distributed.picks import newest
 from brinkwatch.session import concurrently
 from brinkwatch.sources.files import Folder
 from brinkwatch.sources.schemas import Table
@@ -206,8 +205,9 @@ class Warehouse:
         ]
         merged = reduce(DataFrame.union, patches)
         if entry["key"] and len(patches) > 1:
-            merged = newest(merged, entry["key"], ["_patch"])
-        return merged.drop("_patch")
+            age = f"row_number() OVER (PARTITION BY {', '.join(entry['key'])} ORDER BY _patch DESC) AS _age"
+            merged = merged.selectExpr("*", age).where("_age = 1")
+        return merged.drop("_patch", "_age")
 
 
 def _typed(rows: DataFrame, table: Table) -> DataFrame:

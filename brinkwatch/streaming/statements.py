@@ -57,7 +57,8 @@ def start_load(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     """Keep the four statement tables and the quarantine current as statement items land.
 
     Streaming state assembles each filing from its cells, whichever batches they come in. A changed filing is loaded
-    unless a newer one already stands for its year. The company list and the fetch log come from the input folder.
+    unless a newer one already stands for its year. The company list and the fetch log are read from the input
+    folder at each start, so a fetch must be logged by then to bring its market cap.
     """
     warehouse, companies = job.warehouse, job.companies()
     opening = [Create(table, job.opening_rows(table)) for table in STATEMENT_TABLES]

@@ -6,6 +6,7 @@ import pytest
 
 from brinkwatch.operators import feed, feed_audit
 from brinkwatch.queries import loading
+from brinkwatch.queries.sql import statement
 from brinkwatch.sources.schemas import COMPANIES, FETCH_LOG, STATEMENT_ITEMS
 from tests.builders import cell, company_list, fetch, frame
 from tests.support import keyed, run_sql, sample_dir
@@ -152,15 +153,10 @@ def test_restatements_compare_numbers_and_skip_unreadable_fetches(spark, compani
 
 def test_feed_profile_estimates_are_close_to_exact_counts(spark):
     data_dir = sample_dir("sf0.1")
-    exact = run_sql(
-        """SELECT statement, line_item, count(*) AS n, count(DISTINCT ticker) AS tickers,
-                  count(DISTINCT (ticker, period_end)) AS cells, min(fetched_at) AS first, max(fetched_at) AS last
-           FROM statement_items WHERE COLUMNS('ticker|statement|line_item|period_end') IS NOT NULL GROUP BY ALL""",
-        data_dir,
-    ).to_pylist()
+    exact = run_sql(statement("exact_feed_profile"), data_dir).to_pylist()
     profile = keyed(loading.approx_feed_profile(spark, data_dir), "statement", "line_item")
     assert len(profile) == len(exact)
     for truth in exact:
         row = profile[truth["statement"], truth["line_item"]]
-        assert (row.n_rows, row.first_seen, row.last_seen) == (truth["n"], truth["first"], truth["last"])
+        assert all(row[column] == truth[column] for column in ("n_rows", "first_seen", "last_seen"))
         assert (row.approx_tickers, row.approx_cells) == pytest.approx((truth["tickers"], truth["cells"]), rel=0.04)

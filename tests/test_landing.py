@@ -27,7 +27,7 @@ def test_every_value_survives_landing(spark, tmp_path, file_format):
     write_landed(items, str(tmp_path / "landed"), file_format)
     landed = read_landed(spark, str(tmp_path / "landed"), STATEMENT_ITEMS, file_format)
     assert_same_rows(landed.rows, items)
-    assert landed.unreadable.isEmpty()
+    assert landed.unreadable is None if file_format == "parquet" else landed.unreadable.isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -48,6 +48,12 @@ def test_unreadable_records_are_set_aside_with_their_text(spark, tmp_path, file_
     assert all(row.source_file.endswith(f"companies.{file_format}") for row in set_aside)
 
 
+def test_a_plain_read_warns_of_the_records_it_skips(spark, tmp_path):
+    (tmp_path / "companies.json").write_text('{"ticker": "A"}\nbroken\n')
+    with pytest.warns(UserWarning, match="1 unreadable record"):
+        assert InputFolder(spark, str(tmp_path)).read(COMPANIES).count() == 1
+
+
 def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
     (tmp_path / "companies.csv").write_text("company_name,ticker,display_order,sector\nA Works,A,1,Metals\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|header"):

@@ -47,6 +47,13 @@ def as_matrix(shocks, scenario: str) -> np.ndarray:
     return np.column_stack([rows[column] for column in SHOCK_COLUMNS])
 
 
+def assert_quantiles_of(row, true_z: np.ndarray) -> None:
+    """The row's median and tails lie within the sampling error of 10,000 draws."""
+    assert 0.47 < (true_z <= row.median_z).mean() < 0.53
+    assert 0.037 < (true_z <= row.p5_z).mean() < 0.063
+    assert 0.004 < (true_z <= row.p1_z).mean() < 0.017
+
+
 @pytest.fixture(scope="module")
 def latest(spark):
     return newest_scores(spark, [*SMALL_PANEL, company_year("DORMANT", 2024, shareholders_equity=1000.0)])
@@ -197,10 +204,20 @@ def test_fat_tailed_results_match_an_independent_simulation(latest, scenarios):
 
     results = keyed(outcomes.stress_results(latest, Shocks(drawn)), "ticker", "scenario")
     for company in latest.where("ticker != 'DORMANT'").collect():
-        z, row = direct_z(company, means + student * deviations), results[company.ticker, "Sector Crisis"]
-        assert 0.47 < (z <= row.median_z).mean() < 0.53
-        assert 0.037 < (z <= row.p5_z).mean() < 0.063
-        assert 0.004 < (z <= row.p1_z).mean() < 0.017
+        assert_quantiles_of(results[company.ticker, "Sector Crisis"], direct_z(company, means + student * deviations))
+
+
+def test_separate_draws_differ_between_twins_and_match_an_independent_simulation(spark, scenarios):
+    latest = newest_scores(spark, [*SMALL_PANEL, SMALL_PANEL[0] | {"ticker": "AAA-B"}])
+    results = keyed(outcomes.independent_stress_results(latest, scenarios), "ticker", "scenario")
+    recession = np.random.default_rng(3).normal([-0.2, 0.1, -0.1], [0.05, 0.03, 0.03], (400_000, 3))
+    for company in latest.collect():
+        assert_quantiles_of(results[company.ticker, "Recession"], direct_z(company, recession))
+        fixed = results[company.ticker, "Fixed"]
+        assert fixed.p1_z == fixed.median_z == pytest.approx(direct_z(company, np.array([[-0.4, 0.2, 0.0]]))[0])
+    assert results["AAA", "Recession"].median_z != results["AAA-B", "Recession"].median_z
+    alone = outcomes.independent_stress_results(latest.where("ticker = 'BBB'"), scenarios).collect()
+    assert all(row == results["BBB", row.scenario] for row in alone)
 
 
 def test_results_depend_on_the_seed_but_not_on_the_partitioning(spark, latest, scenarios):
