@@ -1,4 +1,4 @@
-"""Which companies and years the statement tables hold, and which of them never get a score."""
+"""Which keys, companies and years the tables hold, and which of them never get a score."""
 
 from functools import reduce
 
@@ -6,7 +6,24 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions import exprs
 from brinkwatch.sources.inputs import Statements
-from brinkwatch.sources.schemas import COMPANY_YEAR
+from brinkwatch.sources.schemas import COMPANY_YEAR, Table
+
+
+def key_integrity(rows: DataFrame, table: Table) -> DataFrame:
+    """One row that says whether an input table keeps its declared key, on which all joins and upserts rely.
+
+    `n_repeats` counts the rows beyond the first of each key, and `n_conflicts` the keys whose rows differ.
+    """
+    contents = rows.selectExpr(*table.key, f"xxhash64(to_json(struct({', '.join(table.value_columns)}))) AS content")
+    keys = contents.groupBy(*table.key).agg(*exprs("count(*) AS copies", "min(content) != max(content) AS differ"))
+    has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
+    return keys.selectExpr(
+        f"'{table.name}' AS table_name",
+        "coalesce(sum(copies), 0) AS n_rows",
+        f"coalesce(sum(IF({has_key}, 0, copies)), 0) AS n_without_key",
+        f"coalesce(sum(IF({has_key}, copies - 1, 0)), 0) AS n_repeats",
+        f"count_if({has_key} AND differ) AS n_conflicts",
+    )
 
 
 def side_by_side(statements: Statements) -> DataFrame:

@@ -5,7 +5,7 @@ they cluster. The k-th distance inside a point's own cell bounds its true one. T
 within that distance, and the best of each cell are merged.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import INFINITY, double
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.picks import top
+from brinkwatch.session import cluster_width
 from brinkwatch.sources.scratch import materialize
 
 _FAN_OUT = 8
@@ -40,21 +41,11 @@ def nearest_neighbours(
         f"{key} AS name", f"array({', '.join(axes)}) AS point", "copy_no", "'' AS cell", f"{INFINITY} AS radius"
     )
     members, levels = _cut_into_cells(materialize(candidates), len(axes), cell_size)
-
-    visitors = members.groupBy("cell").applyInArrow(
-        lambda cell: _search_radii(cell, wanted), "point array<double>, radius double"
-    )
-    visitors = materialize(visitors.selectExpr("*", "'' AS cell"))
-    for cuts in levels:
-        reached = f"sequence({_slab('point[axis] - radius')}, {_slab('point[axis] + radius')})"
-        cells = f"IF(axis IS NULL, array(cell), transform({reached}, slab -> concat(cell, slab)))"
-        at_cuts = lookup_join(visitors, cuts, ["cell"], "left")
-        visitors = at_cuts.selectExpr("point", "radius", f"explode({cells}) AS cell")
+    searchers = _in_each_cell(members, lambda cell: _search_radii(cell, wanted), "radius double")
+    visitors = _sent_to_cells_in_reach(materialize(searchers), levels)
 
     meetings = members.selectExpr("cell", "point", "name").unionByName(visitors, allowMissingColumns=True)
-    found = meetings.groupBy("cell").applyInArrow(
-        lambda cell: _best_in_cell(cell, wanted), "point array<double>, neighbour string, distance double"
-    )
+    found = _in_each_cell(meetings, lambda cell: _best_in_cell(cell, wanted), "neighbour string, distance double")
     found = found.selectExpr(*(f"point[{i}] AS {axis}" for i, axis in enumerate(axes)), "distance", "neighbour")
     best = top(found, axes, "distance, neighbour", wanted, "place").groupBy(*axes)
     best = materialize(best.agg(F.expr("sort_array(collect_list(struct(distance, neighbour))) AS nearest")))
@@ -64,6 +55,22 @@ def nearest_neighbours(
     return listed.selectExpr(key, "place + 1 AS rank", "other.neighbour", "other.distance")
 
 
+def _in_each_cell(rows: DataFrame, search: Callable[[pa.Table], pa.Table], found_columns: str) -> DataFrame:
+    spread = rows.repartition(cluster_width(rows.sparkSession), "cell")
+    return spread.groupBy("cell").applyInArrow(search, f"point array<double>, {found_columns}")
+
+
+def _sent_to_cells_in_reach(searchers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """One row per searching point and cell within its radius, found by following the cuts down from the whole space."""
+    reached = f"sequence({_slab('point[axis] - radius')}, {_slab('point[axis] + radius')})"
+    cells = f"IF(axis IS NULL, array(cell), transform({reached}, slab -> concat(cell, slab)))"
+    visitors = searchers.selectExpr("*", "'' AS cell")
+    for cuts in levels:
+        at_cuts = lookup_join(visitors, cuts, ["cell"], "left")
+        visitors = at_cuts.selectExpr("point", "radius", f"explode({cells}) AS cell")
+    return visitors
+
+
 def _slab(coordinate: str) -> str:
     """Which part of a cut cell a coordinate falls in. A value that is several cuts at once gets a part to itself."""
     passed = f"{coordinate} > cut OR ({coordinate} = cut AND cut = cuts[i + 1])"
@@ -71,7 +78,11 @@ def _slab(coordinate: str) -> str:
 
 
 def _cut_into_cells(members: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Assign cells, and return each level's cuts. `radius` becomes the diameter of the last cell that was cut."""
+    """Cut crowded cells until none is left, and return the members with the cuts of each level.
+
+    A cell's name is its path: one digit per cut. A cell that is only a little crowded uses every `stride`-th quantile.
+    A member's `radius` becomes the diameter of the last cell that was cut, in case its own ends up nearly empty.
+    """
     shares = ", ".join(double(i / _FAN_OUT) for i in range(_FAN_OUT + 1))
     quantiles = ", ".join(f"percentile_approx(point[{i}], array({shares}), 200)" for i in range(dimensions))
     # The axis on which the bulk of a cell is widest, so that a few outliers do not pick it.

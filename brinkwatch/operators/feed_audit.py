@@ -103,19 +103,18 @@ def misaligned_periods(items: DataFrame, companies: DataFrame) -> DataFrame:
 
 def change_log(batch: DataFrame, stored: Statements) -> DataFrame:
     """What upserting a load batch would do to each statement table, one row per table and batch row."""
-    verdicts = []
+    comparisons = []
     for table, rows in zip(STATEMENT_TABLES, stored):
         amounts, old = table.value_columns, f"old_{table.name}"
-        batch = batch.join(
-            rows.selectExpr(*COMPANY_YEAR, f"struct({', '.join(amounts)}) AS {old}"), COMPANY_YEAR, "left"
-        )
+        stored_amounts = rows.selectExpr(*COMPANY_YEAR, f"struct({', '.join(amounts)}) AS {old}")
+        batch = batch.join(stored_amounts, COMPANY_YEAR, "left")
         differing = ", ".join(f"IF({old} IS NULL OR {old}.{name} <=> {name}, NULL, '{name}')" for name in amounts)
         zeroed = " + ".join(f"IF({old}.{name} != 0 AND {name} = 0, 1, 0)" for name in amounts)
-        verdicts.append(
+        comparisons.append(
             f"""struct('{table.name}' AS table_name, {old} IS NULL AS is_new,
                        concat_ws(',', {differing}) AS changed_columns, {zeroed} AS n_zeroed)"""
         )
-    return batch.selectExpr(*COMPANY_YEAR, f"inline(array({', '.join(verdicts)}))").selectExpr(
+    return batch.selectExpr(*COMPANY_YEAR, f"inline(array({', '.join(comparisons)}))").selectExpr(
         "table_name",
         *COMPANY_YEAR,
         "CASE WHEN is_new THEN 'insert' WHEN changed_columns != '' THEN 'update' ELSE 'unchanged' END AS action",

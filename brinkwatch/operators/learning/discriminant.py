@@ -41,22 +41,20 @@ def sector_discriminants(labelled: DataFrame, companies: DataFrame, min_rows: in
     means = ", ".join(f"avg({x})" for x in RATIOS)
     scatter = ", ".join(f"covar_pop({min(x, y)}, {max(x, y)}) * count(*)" for x, y in product(RATIOS, RATIOS))
     by_label = with_sector(labelled, companies).groupBy("sector", "label")
-    moments = by_label.agg(
-        *exprs("count(*) AS n", f"struct(array({means}) AS mean, array({scatter}) AS scatter) AS of")
-    )
-    sectors = moments.groupBy("sector").agg(
+    moments = f"struct(array({means}) AS mean, array({scatter}) AS scatter) AS moments"
+    by_sector = by_label.agg(*exprs("count(*) AS n", moments)).groupBy("sector")
+    sectors = by_sector.agg(
         *exprs(
             "sum(n) AS n_rows",
             "sum(n * label) AS n_events",
-            "max(IF(label = 0, of, NULL)) AS sound",
-            "max(IF(label = 1, of, NULL)) AS failed",
+            "max(IF(label = 0, moments, NULL)) AS sound",
+            "max(IF(label = 1, moments, NULL)) AS failed",
         )
     )
     pooled = "zip_with(sound.scatter, failed.scatter, (a, b) -> (a + b) / (n_rows - 2))"
-    system = exprs(
-        f"IF(n_rows >= {max(min_rows, 3)}, {pooled}, NULL)", "zip_with(sound.mean, failed.mean, (a, b) -> a - b)"
-    )
-    solved = sectors.withColumn("w", F.pandas_udf(_solve_each, "array<double>")(*system))
+    covariance = f"IF(n_rows >= {max(min_rows, 3)}, {pooled}, NULL)"
+    gap = "zip_with(sound.mean, failed.mean, (a, b) -> a - b)"
+    solved = sectors.withColumn("w", F.pandas_udf(_solve_each, "array<double>")(*exprs(covariance, gap)))
     positions = range(len(RATIOS))
     cutoff = " + ".join(f"w[{i}] * (sound.mean[{i}] + failed.mean[{i}]) / 2" for i in positions)
     return solved.selectExpr(

@@ -63,10 +63,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LogisticFit | None
         if np.abs(step).max() < _LAST_STEP:
             intercept, *slopes = point + step
             weights = slopes * scales
-            least_loss = loss + gradient @ step / 2
-            return LogisticFit(
-                [float(intercept - weights @ means), *weights.tolist()], float(least_loss), varying.all()
-            )
+            coefficients = np.array([intercept - weights @ means, *weights]).tolist()
+            return LogisticFit(coefficients, float(loss + gradient @ step / 2), bool(varying.all()))
         trial = _derivatives(design, point + damping * step)
         if trial[0] <= loss * (1 + _FLAT):
             point, (loss, gradient, hessian), damping = point + damping * step, trial, 1.0

@@ -28,11 +28,12 @@ def run_all(job: Job, stages: Mapping[str, Stage] = STAGES) -> list[str]:
     """Run every stage, or the remaining ones of a run that stopped, and return the names of those that ran.
 
     A stage's completion is recorded in the same commit as its tables. A stopped run is taken up only if inputs and
-    settings are unchanged and nothing else was committed since; otherwise the run starts from the beginning.
+    settings are unchanged and no other job has touched what it stored; otherwise it starts from the beginning.
     """
     identity = _identity(job)
-    progress = job.warehouse.note()
-    if not progress or progress.get("run") != identity or stages.keys() <= progress["finished"].keys():
+    progress, changed_since = job.warehouse.note()
+    is_intact = progress.get("run") == identity and changed_since.isdisjoint(attempts_by_table(job.warehouse))
+    if not is_intact or stages.keys() <= progress["finished"].keys():
         progress = {"run": identity, "attempt": 0, "finished": {}}
     progress["attempt"] += 1
     job.warehouse.commit([], progress)
@@ -48,7 +49,7 @@ def run_all(job: Job, stages: Mapping[str, Stage] = STAGES) -> list[str]:
 
 def attempts_by_table(warehouse: Warehouse) -> dict[str, int]:
     """For the latest run, the number of the start that wrote each table."""
-    finished = (warehouse.note() or {}).get("finished", {})
+    finished = warehouse.note().content.get("finished", {})
     return {table: stage["attempt"] for stage in finished.values() for table in stage["tables"]}
 
 

@@ -1,11 +1,20 @@
 """The raw feed, what a load makes of it, and what the statement tables hold."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.operators import coverage, feed, feed_audit, reports, zscores
 from brinkwatch.plans.job import Job
 from brinkwatch.sources.inputs import InputFolder
-from brinkwatch.sources.schemas import COMPANIES, FETCH_LOG, INCOME_STATEMENT, REJECTED_ITEMS, STATEMENT_ITEMS
+from brinkwatch.sources.schemas import (
+    COMPANIES,
+    FETCH_LOG,
+    INCOME_STATEMENT,
+    INPUT_TABLES,
+    REJECTED_ITEMS,
+    STATEMENT_ITEMS,
+)
 from brinkwatch.sources.warehouse import Upsert
 
 
@@ -14,6 +23,15 @@ def _items_and_companies(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return inputs.read(STATEMENT_ITEMS), inputs.read(COMPANIES)
 
 
+def input_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every table in the folder, its missing, repeated and conflicting keys."""
+    inputs = InputFolder(spark, data_dir)
+    checks = [coverage.key_integrity(inputs.read(table), table) for table in INPUT_TABLES if inputs.has(table)]
+    if not checks:
+        raise FileNotFoundError(f"{data_dir} holds none of the input tables")
+    return reduce(DataFrame.union, checks)
+
+
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered cell of the listed companies, with the number that its text stands for."""
     return feed.clean_values(feed.listed_items(*_items_and_companies(spark, data_dir)))

@@ -17,6 +17,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sorts where every partition has been measured to fit a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Enough for a stream not to compile its code again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams drop nothing for lateness, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -125,6 +125,17 @@ BALANCE_SHEET = _yearly(
 CASH_FLOW = _yearly("cash_flow", "operating_cash_flow", "capital_expenditure", "free_cash_flow")
 MARKET_DATA = _yearly("market_data", "market_cap")
 STATEMENT_TABLES = (INCOME_STATEMENT, BALANCE_SHEET, CASH_FLOW, MARKET_DATA)
+INPUT_TABLES = (
+    COMPANIES,
+    FETCH_LOG,
+    STATEMENT_ITEMS,
+    MARKET_QUOTES,
+    QUARTERLY_REPORTS,
+    DISTRESS_EVENTS,
+    SCENARIOS,
+    SUPPLIED_SHOCKS,
+    *STATEMENT_TABLES,
+)
 
 # Results.
 

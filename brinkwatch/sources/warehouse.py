@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import TypedDict
+from typing import NamedTuple, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,6 +77,11 @@ class Entry(TypedDict):
     folders: list[str]
 
 
+class Note(NamedTuple):
+    content: dict
+    changed_since: set[str]
+
+
 class ConcurrentChangeError(RuntimeError):
     """Another writer changed a table between this commit's reading and publishing it."""
 
@@ -103,7 +108,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
 
     def tables(self) -> dict[str, list[str]]:
-        """The folders now in use by each table. Any other folder of a table is history and safe to expire."""
+        """The folders now in use by each table. Any other is history, or a write that is not committed yet."""
         entries = self._newest_commit()["tables"]
         return {name: [self.folder / part for part in entry["folders"]] for name, entry in entries.items()}
 
@@ -117,9 +122,10 @@ class Warehouse:
             raise LookupError(f"{self.folder.path} has no table {table_name(table)}; run the job that stores it first")
         return self._rows(entry)
 
-    def note(self) -> dict | None:
-        """What the newest commit recorded about itself."""
-        return self._newest_commit()["note"]
+    def note(self) -> Note:
+        """The last note that a commit left, and the tables that later commits have changed."""
+        commit = self._newest_commit()
+        return Note(commit["note"], set(commit["changed_since_note"]))
 
     def commit(self, changes: Iterable[Change], note: dict | None = None) -> None:
         """Write the changes side by side, then make all of them visible at once."""
@@ -135,14 +141,18 @@ class Warehouse:
             current = self._newest_commit()
             if clashes := [name for name in names if current["tables"].get(name) != before.get(name)]:
                 raise ConcurrentChangeError(f"changed by another writer: {', '.join(clashes)}")
-            number = current["number"] + 1
-            record = {"number": number, "tables": current["tables"] | written, "note": note}
-            self.folder.publish_text(f"_commits/{number:012d}.json", json.dumps(record))
+            record = current | {"number": current["number"] + 1, "tables": current["tables"] | written}
+            if note is None:
+                changed = {name for name in names if written[name] != before.get(name)}
+                record["changed_since_note"] = sorted(changed.union(current["changed_since_note"]))
+            else:
+                record |= {"note": note, "changed_since_note": []}
+            self.folder.publish_text(f"_commits/{record['number']:012d}.json", json.dumps(record))
 
     def _newest_commit(self) -> dict:
         name = self.folder.last_match("_commits/*.json")
         if name is None:
-            return {"number": 0, "tables": {}, "note": None}
+            return {"number": 0, "tables": {}, "note": {}, "changed_since_note": []}
         return json.loads(self.folder.read_text(f"_commits/{name}"))
 
     def _apply(self, change: Change, entry: Entry | None) -> Entry:

@@ -71,8 +71,8 @@ def start_zone_alerts(job: Job, inbox: Inbox) -> list[StreamingQuery]:
         once_each = newest(arrived.selectExpr("*", "false AS seen").unionByName(affected), ["quote_id"], ["seen"])
         steps = market.zone_steps(once_each)
         standing = warehouse.read(ZONE_ALERTS).selectExpr("quote_id", "true AS was_alert")
-        verdicts = materialize(steps.join(standing, "quote_id", "left").where("from_zone != to_zone OR was_alert"))
-        alerts, withdrawn = verdicts.where("from_zone != to_zone"), verdicts.where("from_zone = to_zone")
+        revised = materialize(steps.join(standing, "quote_id", "left").where("from_zone != to_zone OR was_alert"))
+        alerts, withdrawn = revised.where("from_zone != to_zone"), revised.where("from_zone = to_zone")
         return [Patch(SCORED_QUOTES, steps.where("NOT seen")), Patch(ZONE_ALERTS, alerts, removed=withdrawn)]
 
     quotes = market.valid_quotes(inbox.stream(job.spark, MARKET_QUOTES))

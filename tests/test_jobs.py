@@ -24,6 +24,7 @@ from brinkwatch.sources.schemas import (
     STRESS_RESULTS,
     UNREADABLE_RECORDS,
 )
+from brinkwatch.sources.warehouse import Replace
 from tests.builders import SMALL_PANEL, cell, company_list, fetch, frame, write_folder
 from tests.support import assert_same_rows, keyed, plan_of
 
@@ -121,23 +122,26 @@ def test_a_run_that_fails_while_writing_resumes_to_the_same_result(job, first_re
     assert {name for name, row in inventory.items() if row.attempt == 2} == {"composite_scores", "stress_results"}
 
 
-@pytest.mark.parametrize("change", ["nothing", "settings", "input", "warehouse"])
-def test_a_stopped_run_starts_over_if_anything_changed(spark, tmp_path, change):
+@pytest.mark.parametrize(
+    ("change", "resumes"),
+    [("nothing", True), ("another table", True), ("its own table", False), ("settings", False), ("input", False)],
+)
+def test_a_stopped_run_starts_over_if_its_basis_changed(spark, tmp_path, change, resumes):
     job = Job.between(spark, write_folder(tmp_path / "input", FEED), str(tmp_path / "warehouse"))
 
     def stop(job: Job):
         raise InterruptedError
 
-    idle = {"first": lambda job: [], "second": lambda job: []}
+    steps = {"first": lambda job: [Replace("its own table", spark.range(1))], "second": lambda job: []}
     with pytest.raises(InterruptedError):
-        run_all(job, idle | {"second": stop})
+        run_all(job, steps | {"second": stop})
     if change == "settings":
         job = replace(job, settings=SETTINGS)
     elif change == "input":
         write_folder(tmp_path / "input", {STATEMENT_ITEMS: ITEMS[:2]})
-    elif change == "warehouse":
-        job.warehouse.commit([])
-    assert run_all(job, idle) == (["second"] if change == "nothing" else ["first", "second"])
+    elif change != "nothing":
+        job.warehouse.commit([Replace(change, spark.range(2))])
+    assert run_all(job, steps) == (["second"] if resumes else ["first", "second"])
 
 
 def test_stale_scores_stay_stored_but_are_not_stressed(job):

@@ -88,6 +88,14 @@ def test_a_year_without_its_own_cash_flow_is_passed_over(spark, panel):
     ]
 
 
+def test_key_integrity_tells_copies_from_conflicts(spark):
+    copies = [("A", 2024, 1.0, 2.0, 3.0)] * 3
+    conflict = [("B", 2024, 1.0, None, 3.0), ("B", 2024, None, 1.0, 3.0)]
+    keyless = [(None, 2024, 1.0, 2.0, 3.0), ("C", None, 1.0, 2.0, 3.0), ("C", None, 0.0, 0.0, 0.0)]
+    found = coverage.key_integrity(frame(spark, CASH_FLOW, copies + conflict + keyless), CASH_FLOW)
+    assert tuple(found.first()) == ("cash_flow", 8, 3, 3, 1)
+
+
 def test_a_lone_row_scores_in_the_middle_and_no_rows_give_none(spark):
     lone = composite.metric_panel(statements(spark, [company_year("A", 2024, market_cap=None, total_liabilities=5.0)]))
     (row,) = composite.composite_panel(lone).collect()
