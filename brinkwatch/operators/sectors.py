@@ -12,9 +12,8 @@ from brinkwatch.sources.scratch import materialize
 def zone_summary(panel: DataFrame, companies: DataFrame) -> DataFrame:
     """Zone counts, exact median Z and debt in distress per year and sector, plus a total row for each year."""
     groups = ["year", "sector", "is_total"]
-    rows = materialize(
-        with_sector(panel, companies).selectExpr("year", "sector", "zone", "z_score", "total_liabilities")
-    )
+    needed = ["year", "sector", "zone", "z_score", "total_liabilities"]
+    rows = materialize(with_sector(panel, companies).selectExpr(*needed))
     levels = "array(struct(sector, false AS is_total), struct('All' AS sector, true AS is_total))"
     at_both_levels = rows.selectExpr("* EXCEPT (sector)", f"inline({levels})")
     totals = at_both_levels.groupBy(*groups).agg(

@@ -20,7 +20,7 @@ from brinkwatch.operators.distributed.ordered import with_rank
 from brinkwatch.operators.distributed.picks import top
 from brinkwatch.operators.distributed.quantiles import exact_quantiles
 from brinkwatch.operators.stress.draws import SHOCKED
-from brinkwatch.operators.stress.shocks import Shocks, factors_of, spread, stressed_z, with_terms
+from brinkwatch.operators.stress.shocks import Shocks, extras_of, factors_of, spread, stressed_z, with_terms
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, STANDARD_SIMULATION, CompositeModel, Simulation, ZModel
 from brinkwatch.sources.schemas import STRESS_RESULTS
 
@@ -132,7 +132,7 @@ def tail_risk(latest: DataFrame, shocks: Shocks, worst_one_in: int = 20, model:
 
 
 def _probabilities(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    baseline_z, exponent, slope = terms[:, 5, None], terms[:, 6, None], terms[:, 7, None]
+    baseline_z, exponent, slope = extras_of(terms)[:, :, None]
     with np.errstate(over="ignore"):
         percent = 100 / (1 + np.exp(exponent + slope * (stressed_z(terms, factors) - baseline_z)))
     return np.column_stack([percent.mean(axis=1), percent.max(axis=1)])
@@ -147,14 +147,13 @@ def stressed_probability(
     """
     exponent = f"{double(model.steepness)} * (composite_score - {double(model.midpoint)})"
     slope = ratio(double(100 * model.steepness * model.weights[0]), "z_score_max - z_score_min")
-    companies = with_terms(
-        latest, z_model, "ticker", "distress_probability AS baseline_prob", extra_terms=("z_score", exponent, slope)
-    )
+    baseline = "distress_probability AS baseline_prob"
+    companies = with_terms(latest, z_model, "ticker", baseline, baseline_z="z_score", exponent=exponent, slope=slope)
     if shocks.fit_in_a_task:
         probabilities = _unpacked(shocks.reduce(companies, _probabilities), "mean_prob", "worst_prob")
     else:
-        percent = "100D / (1D + exp(curve[6] + curve[7] * (stressed_z - curve[5])))"
-        pairs = shocks.stressed_rows(companies.selectExpr("*", "terms AS curve")).groupBy(*PAIR, "baseline_prob")
+        percent = "100D / (1D + exp(exponent + slope * (stressed_z - baseline_z)))"
+        pairs = shocks.stressed_rows(companies).groupBy(*PAIR, "baseline_prob")
         probabilities = pairs.agg(*exprs(f"avg({percent}) AS mean_prob", f"max({percent}) AS worst_prob"))
     return probabilities.selectExpr(
         *PAIR, "baseline_prob", "mean_prob", "worst_prob", f"{assessment('mean_prob', model)} AS assessment"
@@ -175,6 +174,18 @@ def _until_stable(terms: np.ndarray, factors: np.ndarray, limit: float, step: in
     return np.column_stack([draws, hits])
 
 
+def _until_stable_from_rows(stressed: DataFrame, limit: float, step: int, variance: float) -> DataFrame:
+    """The same stopping points as `_until_stable`, picked from the counts of all steps."""
+    steps = stressed.selectExpr("*", f"shock_id DIV {step} AS step").groupBy(*PAIR, "step")
+    counts = steps.agg(*exprs("count(*) AS drawn", f"count_if(stressed_z <= {double(limit)}) AS hits"))
+    so_far = "OVER (PARTITION BY ticker, scenario ORDER BY step)"
+    running = counts.selectExpr(
+        *PAIR, f"sum(drawn) {so_far} AS n_draws", f"sum(hits) {so_far} AS n_distress", f"lead(step) {so_far} AS next"
+    )
+    settled = f"(n_distress / n_draws) * (1 - n_distress / n_draws) / n_draws <= {double(variance)}"
+    return top(running.where(f"next IS NULL OR {settled}"), PAIR, "n_draws", 1, "stop")
+
+
 def distress_share_until_stable(
     latest: DataFrame, draws: Shocks, step: int = 1_000, standard_error: float = 0.005, model: ZModel = ALTMAN
 ) -> DataFrame:
@@ -182,24 +193,12 @@ def distress_share_until_stable(
 
     The draws must be numbered from 0 within each scenario, as the `draws` module does.
     """
-    companies, variance = with_terms(latest, model, "ticker"), standard_error**2
+    companies = with_terms(latest, model, "ticker")
+    rule = {"limit": model.distress_limit, "step": step, "variance": standard_error**2}
     if draws.fit_in_a_task:
-        reducer = partial(_until_stable, limit=model.distress_limit, step=step, variance=variance)
-        estimates = _unpacked(draws.reduce(companies, reducer), "n_draws", "n_distress")
+        estimates = _unpacked(draws.reduce(companies, partial(_until_stable, **rule)), "n_draws", "n_distress")
     else:
-        steps = draws.stressed_rows(companies).selectExpr("*", f"shock_id DIV {step} AS step").groupBy(*PAIR, "step")
-        counts = steps.agg(
-            *exprs("count(*) AS drawn", f"count_if(stressed_z <= {double(model.distress_limit)}) AS hits")
-        )
-        so_far = "OVER (PARTITION BY ticker, scenario ORDER BY step)"
-        running = counts.selectExpr(
-            *PAIR,
-            f"sum(drawn) {so_far} AS n_draws",
-            f"sum(hits) {so_far} AS n_distress",
-            f"lead(step) {so_far} AS next",
-        )
-        settled = f"(n_distress / n_draws) * (1 - n_distress / n_draws) / n_draws <= {double(variance)}"
-        estimates = top(running.where(f"next IS NULL OR {settled}"), PAIR, "n_draws", 1, "stop")
+        estimates = _until_stable_from_rows(draws.stressed_rows(companies), **rule)
     return estimates.selectExpr(
         *PAIR, "int(n_draws) AS n_draws", "int(n_distress) AS n_distress", "n_distress / n_draws AS distress_share"
     )

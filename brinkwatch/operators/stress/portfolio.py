@@ -16,7 +16,7 @@ from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.ordered import with_running_total
 from brinkwatch.operators.distributed.quantiles import weighted_quantiles
 from brinkwatch.operators.stress.outcomes import REPORTED_QUANTILES
-from brinkwatch.operators.stress.shocks import Shocks, spread, stressed_z, terms_of, tiles, with_terms
+from brinkwatch.operators.stress.shocks import Shocks, extras_of, spread, stressed_z, terms_of, tiles, with_terms
 from brinkwatch.parameters import ALTMAN, ZModel
 from brinkwatch.session import cluster_width
 from brinkwatch.sources.scratch import materialize
@@ -27,12 +27,12 @@ _VALUES_PER_SUMMARY = 1 << 21
 
 
 def _tolls_per_shock(batches: Iterator[pa.RecordBatch], shared: Broadcast, limit: float) -> Iterator[pa.RecordBatch]:
-    """One task's share of the totals: over the companies in distress, the sums of their three extra terms."""
+    """One task's share of the totals: over the companies in distress, the sums of their three tolls."""
     totals = {scenario: np.zeros((len(_TOLLS), len(ids))) for scenario, (ids, _) in shared.value.items()}
     for terms in map(terms_of, batches):
         for scenario, (ids, factors) in shared.value.items():
             for tile in tiles(terms, len(ids)):
-                totals[scenario] += tile[:, 5:].T @ (stressed_z(tile, factors) <= limit).astype(float)
+                totals[scenario] += extras_of(tile) @ (stressed_z(tile, factors) <= limit).astype(float)
     for scenario, (ids, _) in shared.value.items():
         yield pa.record_batch(
             [pa.array(ids, pa.int64()), pa.repeat(scenario, len(ids)), *totals[scenario]], _SHOCK + _TOLLS
@@ -45,16 +45,14 @@ def distress_distribution(latest: DataFrame, shocks: Shocks, model: ZModel = ALT
     `exceedance` is the share of the scenario's shocks that put at least as many companies in Distress.
     """
     limit = double(model.distress_limit)
-    companies = with_terms(
-        latest, model, "ticker", extra_terms=("1D", f"double(z_score > {limit})", "total_liabilities")
-    )
+    toll_of_each = dict(zip(_TOLLS, ("1D", f"double(z_score > {limit})", "total_liabilities")))
+    companies = with_terms(latest, model, "ticker", **toll_of_each)
     if shocks.fit_in_a_task:
         schema = "shock_id long, scenario string, " + ", ".join(f"{name} double" for name in _TOLLS)
         per_task = partial(_tolls_per_shock, shared=shocks.shared, limit=model.distress_limit)
         parts = spread(companies).mapInArrow(per_task, schema)
     else:
-        with_tolls = companies.selectExpr("*", *(f"terms[{5 + i}] AS {name}" for i, name in enumerate(_TOLLS)))
-        parts = shocks.stressed_rows(with_tolls).where(f"stressed_z <= {limit}").selectExpr(*_SHOCK, *_TOLLS)
+        parts = shocks.stressed_rows(companies).where(f"stressed_z <= {limit}").selectExpr(*_SHOCK, *_TOLLS)
     every_shock = shocks.factors.selectExpr(*_SHOCK, *(f"0D AS {name}" for name in _TOLLS))
     per_shock = parts.unionByName(every_shock).groupBy(*_SHOCK)
     tolls = per_shock.agg(

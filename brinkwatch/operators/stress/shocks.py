@@ -39,10 +39,20 @@ _VALUES_PER_TILE = 1 << 16
 Reducer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def with_terms(scored: DataFrame, model: ZModel, *columns: str, extra_terms: tuple[str, ...] = ()) -> DataFrame:
-    """The chosen columns of rows that have `x1` to `x5`, plus the array `terms` that shocks act on."""
+def with_terms(scored: DataFrame, model: ZModel, *columns: str, **extras: str) -> DataFrame:
+    """The chosen columns of rows that have `x1` to `x5`, plus the array `terms` that shocks act on.
+
+    `extras` are further doubles that a summary needs. Each becomes a column, and also follows the five terms in the
+    array, from where `extras_of` takes it inside a task.
+    """
     terms = [f"{double(weight)} * {x}" for weight, x in zip(model.coefficients, RATIOS)]
-    return scored.selectExpr(*columns, f"array({', '.join([*terms, *extra_terms])}) AS terms")
+    named = (f"{formula} AS {name}" for name, formula in extras.items())
+    return scored.selectExpr(*columns, *named, f"array({', '.join([*terms, *extras.values()])}) AS terms")
+
+
+def extras_of(terms: np.ndarray) -> np.ndarray:
+    """One row per extra of `with_terms`, and one column per company."""
+    return terms[:, len(RATIOS) :].T
 
 
 def factors_of(revenue_shocks: np.ndarray, cost_shocks: np.ndarray, asset_shocks: np.ndarray) -> np.ndarray:

@@ -19,6 +19,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins skip their sorts where every partition has been measured to fit a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches per sector and year, or per label, number a few hundred. Past this count Spark sorts all rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Enough for a stream not to compile its code again in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -83,6 +83,19 @@ def start_load(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     ]
 
 
+def _merged_parts(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per fetch, its log entry from either side and its newest period, where a new arrival beats what was known."""
+    both = known.selectExpr("*", "false AS is_new").unionByName(arrived.selectExpr("*", "true AS is_new"))
+    merged = both.groupBy(*FETCH_PARTS.key).agg(
+        *exprs(
+            "max(fetched_at) AS fetched_at",
+            "max(market_cap) AS market_cap",
+            f"max_by(struct(period_end, {', '.join(BOOK_AMOUNTS)}), struct(period_end, is_new)) AS filing",
+        )
+    )
+    return merged.selectExpr("* EXCEPT (filing)", "filing.*")
+
+
 def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     """Score each fetch's newest period once both its statements and its log entry have landed, in either order.
 
@@ -92,19 +105,9 @@ def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     warehouse.commit([Create(FETCH_PARTS), Create(FETCH_SCORES)])
 
     def score(arrived: DataFrame) -> list[Change]:
-        fresh = feed.listed_items(arrived, companies).selectExpr(*FETCH_PARTS.columns, "true AS is_fresh")
         touched = arrived.select(*FETCH_PARTS.key).distinct()
         known = warehouse.read(FETCH_PARTS).join(touched, FETCH_PARTS.key, "left_semi")
-        amounts = f"struct(period_end, {', '.join(BOOK_AMOUNTS)})"
-        merged = fresh.unionByName(known.selectExpr("*", "false AS is_fresh")).groupBy(*FETCH_PARTS.key)
-        merged = merged.agg(
-            *exprs(
-                "max(fetched_at) AS fetched_at",
-                "max(market_cap) AS market_cap",
-                f"max_by({amounts}, struct(period_end, is_fresh)) AS filing",
-            )
-        )
-        parts = materialize(merged.selectExpr("* EXCEPT (filing)", "filing.*"))
+        parts = materialize(_merged_parts(known, feed.listed_items(arrived, companies)))
         complete = with_z_score(parts.where("fetched_at IS NOT NULL AND period_end IS NOT NULL"), job.settings.z_model)
         scores = complete.selectExpr(
             "* EXCEPT (z_score, zone)",

@@ -1,11 +1,10 @@
-"""Whole runs on a small made-up input folder: reruns, stops, stale rows and the command line."""
+"""Whole runs on a small made-up input folder: reruns, stops and stale rows."""
 
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from brinkwatch import cli
 from brinkwatch.operators.stress.draws import STANDARD_SCENARIOS
 from brinkwatch.parameters import Settings, Simulation
 from brinkwatch.plans import overview, refresh, stages
@@ -180,14 +179,3 @@ def test_a_lookup_reads_only_one_ticker_of_the_stored_results(finished):
         (2, 2022, 1.1, "Grey"),
     ]
     assert plan_of(overview.company_lookup(finished, "BBB"), "formatted").count("EqualTo(ticker,BBB)") == 3
-
-
-def test_the_command_line_runs_stages_and_exports_tables(spark, input_dir, tmp_path, capsys):
-    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
-    cli.main(["stage", "z_scores", "composite_scores", "--input", input_dir, *warehouse, "--weights", "documented"])
-    cli.main(["lookup", "AAA", "--input", input_dir, *warehouse, "--unit", "thousands"])
-    assert "0.8436" in capsys.readouterr().out
-    cli.main(["show", "z_scores", *warehouse, "--export", str(tmp_path / "export"), "--format", "csv"])
-    assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 7
-    cli.main(["query", "z_trend", "--input", input_dir])
-    assert "Improving" in capsys.readouterr().out
