@@ -50,8 +50,9 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """A partition count that occupies the cluster, for steps whose cost is not visible in their input size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """A partition count for steps whose cost is not visible in their input size: one to three tasks per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 3 * cores)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
