@@ -24,6 +24,14 @@ def other_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
     return [column for column in rows.columns if column.lower() not in taken]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def column_named(name: str) -> Column:
     """A column by its literal name, which may hold dots and spaces."""
     return F.col(f"`{name.replace('`', '``')}`")

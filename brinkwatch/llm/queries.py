@@ -3,10 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinkwatch.llm import license_catalog, licenses, sharding
+from brinkwatch.llm import (
+    contamination,
+    language_id,
+    language_model,
+    license_catalog,
+    licenses,
+    near_duplicates,
+    pieces,
+    sharding,
+    substrings,
+)
+from brinkwatch.llm.pages import extraction
 
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
+ENCODING_DIGESTS = [
+    "bigint(size(ids)) AS n_tokens",
+    "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +45,53 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.with_shards(records, SHARDS, F.col("size"), F.col("digest")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 13 words that an earlier one has, and a digest of the rest."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept_words = r"array_remove(split(coalesce(text, ''), r'[\x20\x09-\x0D]'), '')"
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2(array_join({kept_words}, ' '), 256) AS kept_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extraction.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named after its first document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def _with_held_out(docs: DataFrame, folds: int, fold: int) -> DataFrame:
+    return docs.withColumn("held_out", F.expr(f"crc32(CAST(doc_id AS STRING)) % {folds} <=> {fold}"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models learned from nine tenths of them."""
+    docs = _with_held_out(read_table(spark, data_dir, "documents").select("doc_id", "text"), folds=10, fold=0)
+    model = language_model.train(docs.where("NOT held_out"))
+    return language_model.score(docs, model).selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", f"{model.n_tokens}L AS train_tokens", "base_score", "score"
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of their decoding, and the source bytes that its pieces span."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    spanned = "bigint(coalesce(array_max(ends) - array_min(starts), 0)) AS n_spanned_bytes"
+    return pieces.round_trip(docs, pieces.read_model()).selectExpr("doc_id", *ENCODING_DIGESTS, spanned)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with that item."""
+    return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles learned from two thirds of them."""
+    docs = _with_held_out(read_table(spark, data_dir, "documents"), folds=3, fold=1)
+    profiles = language_id.learn_profiles(docs.where("NOT held_out"))
+    return language_id.with_language(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
