@@ -4,6 +4,8 @@
 every run, on every cluster size and in every retried task.
 """
 
+from collections.abc import Callable
+
 _WORDS_PER_DIGEST = 4
 
 
@@ -14,7 +16,12 @@ def uniform(key: str, index: int) -> str:
     return f"((double(conv(substr({digest}, {8 * word_no + 1}, 8), 16, 10)) + 0.5D) / 4294967296D)"
 
 
-def normal(key: str, index: int) -> str:
+def quick_uniform(key: str, index: int) -> str:
+    """Like `uniform` at a fraction of the cost, from a hash that auditors cannot replay outside Spark as easily."""
+    return f"((double(shiftrightunsigned(xxhash64({key}, {index}), 12)) + 0.5D) / {2**52}D)"
+
+
+def normal(key: str, index: int, uniform: Callable[[str, int], str] = uniform) -> str:
     """The key's `index`-th independent standard normal variate, by the transform of Box and Muller (1958)."""
     pair, side = divmod(index, 2)
     wave = "sin" if side else "cos"

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from brinkwatch.session import broadcast_bytes, cluster_width, task_rows
+from brinkwatch.session import broadcast_bytes, task_count, task_rows
 from brinkwatch.sources.scratch import materialize
 
-_MAX_SALTED_KEYS = 10_000
-
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for about the uncompressed size of a value."""
@@ -28,6 +26,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_bytes(rows.sparkSession)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a scan or stored result for broadcast if its measured size allows; otherwise leave it to a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _hashable(value: str, kind: DataType) -> str:
+    """Spark refuses to hash maps."""
+    return f"CAST({value} AS STRING)" if "map<" in kind.simpleString() else value
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join skewed `facts` to a `lookup` table that has one row per key.
 
@@ -43,14 +51,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     key_hash = f"xxhash64({', '.join(keys)}) AS _key"
     counts = facts.selectExpr(key_hash).groupBy("_key").count()
     ways = counts.selectExpr("_key", f"ceil(count / {task_rows(facts.sparkSession)}) AS _ways").where("_ways > 1")
-    hottest = F.broadcast(materialize(ways.orderBy(F.desc("_ways"), "_key").limit(_MAX_SALTED_KEYS)))
+    hot_keys = broadcast_if_small(materialize(ways))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.selectExpr("*", key_hash).join(hottest, "_key", "left")
+        marked = rows.selectExpr("*", key_hash).join(hot_keys, "_key", "left")
         return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
 
     # The partition number is part of the salt so that exact copies of one row spread too.
-    spread = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}, spark_partition_id()), coalesce(_ways, 1))")
+    content = ", ".join(_hashable(field.name, field.dataType) for field in facts.schema)
+    spread = salted(facts, f"pmod(xxhash64({content}, spark_partition_id()), coalesce(_ways, 1))")
     repeated = salted(lookup, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -66,8 +75,8 @@ def under_each(rows: DataFrame, cases: DataFrame) -> DataFrame:
         return rows.withColumn("_cases", all_cases).selectExpr(*rows.columns, "inline(_cases)")
 
     spark, tile = rows.sparkSession, ["_lane", "_block"]
-    width = cluster_width(spark)
-    blocks = math.ceil(cases.count() / task_rows(spark))
+    n_cases = cases.count()
+    width, blocks = task_count(spark, rows.count() * n_cases), math.ceil(n_cases / task_rows(spark))
     lanes = math.ceil(4 * width / blocks)
     by_lane = rows.selectExpr(
         "*", f"pmod(hash({', '.join(rows.columns)}), {lanes}) AS _lane", f"explode(sequence(0, {blocks - 1})) AS _block"

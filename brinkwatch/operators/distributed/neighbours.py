@@ -16,11 +16,13 @@ from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import INFINITY, double
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.picks import top
-from brinkwatch.session import cluster_width
-from brinkwatch.sources.scratch import materialize
+from brinkwatch.session import task_count
+from brinkwatch.sources.scratch import materialize, materialize_counted
 
 _FAN_OUT = 8
 _VISITORS_PER_TILE = 128
+# The search for one point costs about as much as this many ordinary rows.
+_ROWS_PER_SEARCH = 20
 # Widens a search radius past any rounding error in the distance behind it.
 _SLACK = 1 + 1e-9
 
@@ -40,12 +42,14 @@ def nearest_neighbours(
     candidates = top(points, axes, key, wanted, "copy_no").selectExpr(
         f"{key} AS name", f"array({', '.join(axes)}) AS point", "copy_no", "'' AS cell", f"{INFINITY} AS radius"
     )
-    members, levels = _cut_into_cells(materialize(candidates), len(axes), cell_size)
-    searchers = _in_each_cell(members, lambda cell: _search_radii(cell, wanted), "radius double")
+    candidates, n_candidates = materialize_counted(candidates)
+    tasks = task_count(points.sparkSession, n_candidates * _ROWS_PER_SEARCH)
+    members, levels = _cut_into_cells(candidates, len(axes), cell_size)
+    searchers = _in_each_cell(members, tasks, lambda cell: _search_radii(cell, wanted), "radius double")
     visitors = _sent_to_cells_in_reach(materialize(searchers), levels)
 
     meetings = members.selectExpr("cell", "point", "name").unionByName(visitors, allowMissingColumns=True)
-    found = _in_each_cell(meetings, lambda cell: _best_in_cell(cell, wanted), "neighbour string, distance double")
+    found = _in_each_cell(meetings, tasks, lambda cell: _best_in_cell(cell, wanted), "neighbour string, distance double")
     found = found.selectExpr(*(f"point[{i}] AS {axis}" for i, axis in enumerate(axes)), "distance", "neighbour")
     best = top(found, axes, "distance, neighbour", wanted, "place").groupBy(*axes)
     best = materialize(best.agg(F.expr("sort_array(collect_list(struct(distance, neighbour))) AS nearest")))
@@ -55,8 +59,8 @@ def nearest_neighbours(
     return listed.selectExpr(key, "place + 1 AS rank", "other.neighbour", "other.distance")
 
 
-def _in_each_cell(rows: DataFrame, search: Callable[[pa.Table], pa.Table], found_columns: str) -> DataFrame:
-    spread = rows.repartition(cluster_width(rows.sparkSession), "cell")
+def _in_each_cell(rows: DataFrame, tasks: int, search: Callable[[pa.Table], pa.Table], found_columns: str) -> DataFrame:
+    spread = rows.repartition(tasks, "cell")
     return spread.groupBy("cell").applyInArrow(search, f"point array<double>, {found_columns}")
 
 

@@ -4,15 +4,11 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import INFINITY, double
-from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.stress.outcomes import PAIR, stressed_quantiles
 from brinkwatch.operators.stress.shocks import Shocks, stressed_z, with_terms
 from brinkwatch.parameters import ALTMAN, ZModel
-from brinkwatch.sources.scratch import materialize
 
 
 def _bin_counts(terms: np.ndarray, factors: np.ndarray, bins: int) -> np.ndarray:
@@ -28,35 +24,12 @@ def _bin_counts(terms: np.ndarray, factors: np.ndarray, bins: int) -> np.ndarray
     return np.hstack([low, high, counts.reshape(-1, bins)])
 
 
-def _bin_counts_from_rows(stressed: DataFrame, bins: int) -> DataFrame:
-    """The same `summary` as `_bin_counts` gives, in two passes over the rows."""
-    extremes = exprs("min(stressed_z) AS low", "max(stressed_z) AS high")
-    ranged = lookup_join(stressed, materialize(stressed.groupBy(*PAIR).agg(*extremes)), PAIR)
-    binned = ranged.selectExpr(
-        "*",
-        f"IF(high > low, high - low, 1D) / {bins} AS width",
-        "floor((stressed_z - low) / width) AS about",
-        "about - int(stressed_z < low + about * width) + int(stressed_z >= low + (about + 1) * width) AS exact",
-        f"int(IF(high > low, least(exact, {bins - 1}), {bins // 2})) AS index",
-    )
-    counts = binned.groupBy(*PAIR, "low", "high", "index").count().groupBy(*PAIR, "low", "high")
-    by_index = counts.agg(
-        *exprs("sum(count) AS n_shocks", "map_from_entries(collect_list(struct(index, count))) AS held")
-    )
-    every_bin = f"transform(sequence(0, {bins - 1}), i -> double(coalesce(held[i], 0)))"
-    return by_index.withColumn("summary", F.expr(f"concat(array(low, high), {every_bin})"))
-
-
 def histogram(latest: DataFrame, shocks: Shocks, bins: int = 50, model: ZModel = ALTMAN) -> DataFrame:
     """Equal bins from each company's least to its greatest stressed Z, empty ones included, per scenario.
 
     The last bin also holds its upper edge. If all values are equal, the range extends 0.5 to either side.
     """
-    companies = with_terms(latest, model, "ticker")
-    if shocks.fit_in_a_task:
-        summaries = shocks.reduce(companies, partial(_bin_counts, bins=bins))
-    else:
-        summaries = _bin_counts_from_rows(shocks.stressed_rows(companies), bins)
+    summaries = shocks.reduce(with_terms(latest, model, "ticker"), partial(_bin_counts, bins=bins))
     ranges = summaries.selectExpr(
         "*",
         "summary[0] = summary[1] AS is_flat",

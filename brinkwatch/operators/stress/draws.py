@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.numbers import double
 from brinkwatch.functions.scores import weighted_sum
-from brinkwatch.functions.variates import chi_square, normal
+from brinkwatch.functions.variates import chi_square, normal, quick_uniform
 from brinkwatch.parameters import STANDARD_SIMULATION, Simulation
-from brinkwatch.session import cluster_width
+from brinkwatch.session import task_count
 from brinkwatch.sources.schemas import SCENARIOS
 
 SHOCKED = ("revenue", "cost", "asset")
@@ -81,16 +81,28 @@ def fat_tailed_draws(
     return _shocks(independent, [f"{weighted_sum(row, normals)} * turbulence" for row in mixing])
 
 
+def own_draws(pairs: DataFrame, simulation: Simulation = STANDARD_SIMULATION) -> DataFrame:
+    """Expand rows of a ticker and a scenario's columns by normal shocks that no other ticker shares."""
+    keyed = pairs.selectExpr("*", f"xxhash64({simulation.seed:d}L, ticker, scenario) AS pair_key")
+    numbered = keyed.selectExpr("*", f"explode(sequence(0, {simulation.draws - 1})) AS shock_id")
+    variates = [normal("xxhash64(pair_key, shock_id)", index, quick_uniform) for index in range(3)]
+    return numbered.selectExpr(*pairs.columns, "shock_id", *_scaled(variates))
+
+
 def _numbered(scenarios: DataFrame, simulation: Simulation) -> DataFrame:
     """One row per scenario and draw. Blocks of draws are spread over the cluster before they are expanded."""
     blocks = math.ceil(simulation.draws / _DRAWS_PER_BLOCK)
+    tasks = task_count(scenarios.sparkSession, 2 * scenarios.count() * simulation.draws)
     spread = scenarios.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-    spread = spread.repartition(cluster_width(scenarios.sparkSession), "scenario", "block")
+    spread = spread.repartition(tasks, "scenario", "block")
     last = f"least((block + 1) * {_DRAWS_PER_BLOCK}, {simulation.draws}) - 1"
     numbered = spread.selectExpr("*", f"explode(sequence(block * {_DRAWS_PER_BLOCK}, {last})) AS shock_id")
     return numbered.selectExpr("*", f"concat_ws('|', '{simulation.seed:d}', scenario, string(shock_id)) AS draw_key")
 
 
+def _scaled(standardized: list[str]) -> list[str]:
+    return [f"{name}_mean + {name}_std * ({variate}) AS {name}_shock" for name, variate in zip(SHOCKED, standardized)]
+
+
 def _shocks(numbered: DataFrame, standardized: list[str]) -> DataFrame:
-    shocks = (f"{name}_mean + {name}_std * ({variate}) AS {name}_shock" for name, variate in zip(SHOCKED, standardized))
-    return numbered.selectExpr("scenario", "shock_id", *shocks)
+    return numbered.selectExpr("scenario", "shock_id", *_scaled(standardized))

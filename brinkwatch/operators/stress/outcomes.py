@@ -8,21 +8,18 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double, ratio
 from brinkwatch.functions.scores import assessment, zone
 from brinkwatch.operators.distributed.joins import under_each
-from brinkwatch.operators.distributed.ordered import with_rank
-from brinkwatch.operators.distributed.picks import top
-from brinkwatch.operators.distributed.quantiles import exact_quantiles
-from brinkwatch.operators.stress.draws import SHOCKED
-from brinkwatch.operators.stress.shocks import Shocks, extras_of, factors_of, spread, stressed_z, with_terms
+from brinkwatch.operators.stress.draws import own_draws
+from brinkwatch.operators.stress.shocks import FACTORS, STRESSED_Z, Shocks, extras_of, stressed_z, with_terms
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, STANDARD_SIMULATION, CompositeModel, Simulation, ZModel
+from brinkwatch.session import task_count
 from brinkwatch.sources.schemas import STRESS_RESULTS
+from brinkwatch.sources.scratch import materialize_counted
 
 PAIR = ["ticker", "scenario"]
 REPORTED_QUANTILES = {"median_z": 0.5, "p5_z": 0.05, "p1_z": 0.01}
@@ -49,11 +46,8 @@ def _quantiles(terms: np.ndarray, factors: np.ndarray, probabilities: Sequence[f
 
 def stressed_quantiles(companies: DataFrame, shocks: Shocks, quantiles: Mapping[str, float]) -> DataFrame:
     """Add `scenario` and exact, linearly interpolated quantiles of stressed Z to rows of `with_terms`."""
-    if shocks.fit_in_a_task:
-        reducer = partial(_quantiles, probabilities=list(quantiles.values()))
-        return _unpacked(shocks.reduce(companies, reducer).drop("n_shocks"), *quantiles)
-    per_pair = exact_quantiles(shocks.stressed_rows(companies), PAIR, "stressed_z", quantiles)
-    return companies.join(per_pair, "ticker").drop("terms", "n_values")
+    reducer = partial(_quantiles, probabilities=list(quantiles.values()))
+    return _unpacked(shocks.reduce(companies, reducer).drop("n_shocks"), *quantiles)
 
 
 def _with_baseline(latest: DataFrame, model: ZModel) -> DataFrame:
@@ -76,22 +70,22 @@ def independent_stress_results(
     """As `stress_results` under normal draws, but every company has its own, seeded by its ticker and the scenario.
 
     Shared draws give all companies the same sampling error, which suits rankings. With these, errors cancel in sums.
+    Spark generates the draws as rows, in the task that then reduces them, so they are never shuffled.
     """
+    companies = _with_baseline(latest, model)
+    pairs, n_pairs = materialize_counted(under_each(companies.select("ticker", "terms"), scenarios))
+    spread = pairs.repartition(task_count(latest.sparkSession, n_pairs * simulation.draws), *PAIR)
+    factors = (f"{formula} AS {name}" for name, formula in FACTORS.items())
+    stressed = own_draws(spread, simulation).selectExpr(*PAIR, "terms", *factors)
+    ordered = stressed.groupBy(*PAIR).agg(F.expr(f"sort_array(collect_list({STRESSED_Z})) AS z"))
 
-    def simulate(terms: np.ndarray, moments: np.ndarray, key: int) -> np.ndarray:
-        means, deviations = moments.reshape(2, 3, 1)
-        shocks = np.random.default_rng(key).normal(means, deviations, (3, simulation.draws))
-        return _quantiles(terms[None], factors_of(*shocks), list(REPORTED_QUANTILES.values()))[0]
+    def interpolated(probability: float) -> str:
+        position = probability * (simulation.draws - 1)
+        below, above = f"z[{math.floor(position)}]", f"z[{math.ceil(position)}]"
+        return f"{below} + ({above} - {below}) * {double(position % 1)}"
 
-    @F.pandas_udf("array<double>")
-    def simulate_each(terms: pd.Series, moments: pd.Series, keys: pd.Series) -> pd.Series:
-        return pd.Series(list(map(simulate, terms, moments, keys)), dtype=object)
-
-    moments = ", ".join(f"{name}_{moment}" for moment in ("mean", "std") for name in SHOCKED)
-    key = f"shiftrightunsigned(xxhash64('{simulation.seed:d}', ticker, scenario), 1)"
-    pairs = under_each(spread(_with_baseline(latest, model)), scenarios)
-    simulated = pairs.withColumn("summary", simulate_each(*exprs("terms", f"array({moments})", key)))
-    return _as_results(_unpacked(simulated, *REPORTED_QUANTILES), model)
+    picked = (f"{interpolated(probability)} AS {name}" for name, probability in REPORTED_QUANTILES.items())
+    return _as_results(companies.join(ordered.selectExpr(*PAIR, *picked), "ticker"), model)
 
 
 def _tail(terms: np.ndarray, factors: np.ndarray, distress_limit: float, safe_limit: float, one_in: int) -> np.ndarray:
@@ -106,20 +100,8 @@ def _tail(terms: np.ndarray, factors: np.ndarray, distress_limit: float, safe_li
 def tail_risk(latest: DataFrame, shocks: Shocks, worst_one_in: int = 20, model: ZModel = ALTMAN) -> DataFrame:
     """The share of outcomes in each zone, the mean of the worst one in twenty (rounded up), and the very worst."""
     companies = with_terms(latest, model, "ticker")
-    if shocks.fit_in_a_task:
-        reducer = partial(_tail, distress_limit=model.distress_limit, safe_limit=model.safe_limit, one_in=worst_one_in)
-        tails = _unpacked(shocks.reduce(companies, reducer), "n_distress", "n_safe", "tail_mean", "worst_z")
-    else:
-        ranked = with_rank(shocks.stressed_rows(companies), PAIR, ["stressed_z", "shock_id"], "place", size="size")
-        tails = ranked.groupBy(*PAIR).agg(
-            *exprs(
-                "count(*) AS n_shocks",
-                f"count_if(stressed_z <= {double(model.distress_limit)}) AS n_distress",
-                f"count_if(stressed_z > {double(model.safe_limit)}) AS n_safe",
-                f"avg(IF(place <= ceil(size / {worst_one_in}), stressed_z, NULL)) AS tail_mean",
-                "min(stressed_z) AS worst_z",
-            )
-        )
+    reducer = partial(_tail, distress_limit=model.distress_limit, safe_limit=model.safe_limit, one_in=worst_one_in)
+    tails = _unpacked(shocks.reduce(companies, reducer), "n_distress", "n_safe", "tail_mean", "worst_z")
     return tails.selectExpr(
         *PAIR,
         "n_shocks",
@@ -131,30 +113,37 @@ def tail_risk(latest: DataFrame, shocks: Shocks, worst_one_in: int = 20, model:
     )
 
 
-def _probabilities(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    baseline_z, exponent, slope = extras_of(terms)[:, :, None]
+def probability_extras(model: CompositeModel) -> dict[str, str]:
+    """The first extras of `with_terms` that `stressed_percent` needs.
+
+    Scaling bounds and the other three categories stay as they are, so the curve's exponent is linear in Z.
+    """
+    return {
+        "baseline_z": "z_score",
+        "exponent": f"{double(model.steepness)} * (composite_score - {double(model.midpoint)})",
+        "slope": ratio(double(100 * model.steepness * model.weights[0]), "z_score_max - z_score_min"),
+    }
+
+
+def stressed_percent(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The companies-by-shocks matrix of distress probabilities when stressed Z replaces Z in the composite score."""
+    baseline_z, exponent, slope = extras_of(terms)[:3, :, None]
     with np.errstate(over="ignore"):
-        percent = 100 / (1 + np.exp(exponent + slope * (stressed_z(terms, factors) - baseline_z)))
+        return 100 / (1 + np.exp(exponent + slope * (stressed_z(terms, factors) - baseline_z)))
+
+
+def _probabilities(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    percent = stressed_percent(terms, factors)
     return np.column_stack([percent.mean(axis=1), percent.max(axis=1)])
 
 
 def stressed_probability(
     latest: DataFrame, shocks: Shocks, z_model: ZModel = ALTMAN, model: CompositeModel = CODED_WEIGHTS
 ) -> DataFrame:
-    """The mean and the worst distress probability when stressed Z replaces Z in the composite score.
-
-    Scaling bounds and the other three categories stay as they are, so the curve's exponent is linear in Z.
-    """
-    exponent = f"{double(model.steepness)} * (composite_score - {double(model.midpoint)})"
-    slope = ratio(double(100 * model.steepness * model.weights[0]), "z_score_max - z_score_min")
+    """The mean and the worst distress probability when stressed Z replaces Z in the composite score."""
     baseline = "distress_probability AS baseline_prob"
-    companies = with_terms(latest, z_model, "ticker", baseline, baseline_z="z_score", exponent=exponent, slope=slope)
-    if shocks.fit_in_a_task:
-        probabilities = _unpacked(shocks.reduce(companies, _probabilities), "mean_prob", "worst_prob")
-    else:
-        percent = "100D / (1D + exp(exponent + slope * (stressed_z - baseline_z)))"
-        pairs = shocks.stressed_rows(companies).groupBy(*PAIR, "baseline_prob")
-        probabilities = pairs.agg(*exprs(f"avg({percent}) AS mean_prob", f"max({percent}) AS worst_prob"))
+    companies = with_terms(latest, z_model, "ticker", baseline, **probability_extras(model))
+    probabilities = _unpacked(shocks.reduce(companies, _probabilities), "mean_prob", "worst_prob")
     return probabilities.selectExpr(
         *PAIR, "baseline_prob", "mean_prob", "worst_prob", f"{assessment('mean_prob', model)} AS assessment"
     )
@@ -174,31 +163,16 @@ def _until_stable(terms: np.ndarray, factors: np.ndarray, limit: float, step: in
     return np.column_stack([draws, hits])
 
 
-def _until_stable_from_rows(stressed: DataFrame, limit: float, step: int, variance: float) -> DataFrame:
-    """The same stopping points as `_until_stable`, picked from the counts of all steps."""
-    steps = stressed.selectExpr("*", f"shock_id DIV {step} AS step").groupBy(*PAIR, "step")
-    counts = steps.agg(*exprs("count(*) AS drawn", f"count_if(stressed_z <= {double(limit)}) AS hits"))
-    so_far = "OVER (PARTITION BY ticker, scenario ORDER BY step)"
-    running = counts.selectExpr(
-        *PAIR, f"sum(drawn) {so_far} AS n_draws", f"sum(hits) {so_far} AS n_distress", f"lead(step) {so_far} AS next"
-    )
-    settled = f"(n_distress / n_draws) * (1 - n_distress / n_draws) / n_draws <= {double(variance)}"
-    return top(running.where(f"next IS NULL OR {settled}"), PAIR, "n_draws", 1, "stop")
-
-
 def distress_share_until_stable(
     latest: DataFrame, draws: Shocks, step: int = 1_000, standard_error: float = 0.005, model: ZModel = ALTMAN
 ) -> DataFrame:
     """Estimate the chance of Distress, `step` draws at a time, until it is precise enough or the draws run out.
 
-    The draws must be numbered from 0 within each scenario, as the `draws` module does.
+    Draws are used in the order of their ids, and a company that has settled meets no further ones.
     """
     companies = with_terms(latest, model, "ticker")
-    rule = {"limit": model.distress_limit, "step": step, "variance": standard_error**2}
-    if draws.fit_in_a_task:
-        estimates = _unpacked(draws.reduce(companies, partial(_until_stable, **rule)), "n_draws", "n_distress")
-    else:
-        estimates = _until_stable_from_rows(draws.stressed_rows(companies), **rule)
+    reducer = partial(_until_stable, limit=model.distress_limit, step=step, variance=standard_error**2)
+    estimates = _unpacked(draws.reduce(companies, reducer), "n_draws", "n_distress")
     return estimates.selectExpr(
         *PAIR, "int(n_draws) AS n_draws", "int(n_distress) AS n_distress", "n_distress / n_draws AS distress_share"
     )

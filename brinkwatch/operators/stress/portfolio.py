@@ -1,116 +1,75 @@
 """Stress seen across companies: what each shock does to the whole portfolio, and each sector's pooled outcomes."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double
 from brinkwatch.operators.companies import with_sector
 from brinkwatch.operators.distributed.joins import lookup_join
-from brinkwatch.operators.distributed.ordered import with_running_total
 from brinkwatch.operators.distributed.quantiles import weighted_quantiles
 from brinkwatch.operators.stress.outcomes import REPORTED_QUANTILES
-from brinkwatch.operators.stress.shocks import Shocks, extras_of, spread, stressed_z, terms_of, tiles, with_terms
+from brinkwatch.operators.stress.shocks import Scenario, Shocks, extras_of, stressed_z, terms_of, with_terms
 from brinkwatch.parameters import ALTMAN, ZModel
-from brinkwatch.session import cluster_width
 from brinkwatch.sources.scratch import materialize
 
-_SHOCK = ["shock_id", "scenario"]
-_TOLLS = ["n_distress", "n_newly_distress", "distress_liabilities"]
 _VALUES_PER_SUMMARY = 1 << 21
 
 
-def _tolls_per_shock(batches: Iterator[pa.RecordBatch], shared: Broadcast, limit: float) -> Iterator[pa.RecordBatch]:
-    """One task's share of the totals: over the companies in distress, the sums of their three tolls."""
-    totals = {scenario: np.zeros((len(_TOLLS), len(ids))) for scenario, (ids, _) in shared.value.items()}
-    for terms in map(terms_of, batches):
-        for scenario, (ids, factors) in shared.value.items():
-            for tile in tiles(terms, len(ids)):
-                totals[scenario] += extras_of(tile) @ (stressed_z(tile, factors) <= limit).astype(float)
-    for scenario, (ids, _) in shared.value.items():
-        yield pa.record_batch(
-            [pa.array(ids, pa.int64()), pa.repeat(scenario, len(ids)), *totals[scenario]], _SHOCK + _TOLLS
-        )
-
-
 def distress_distribution(latest: DataFrame, shocks: Shocks, model: ZModel = ALTMAN) -> DataFrame:
     """Per shock, the companies and liabilities in Distress when it hits all of them at once.
 
     `exceedance` is the share of the scenario's shocks that put at least as many companies in Distress.
     """
-    limit = double(model.distress_limit)
-    toll_of_each = dict(zip(_TOLLS, ("1D", f"double(z_score > {limit})", "total_liabilities")))
-    companies = with_terms(latest, model, "ticker", **toll_of_each)
-    if shocks.fit_in_a_task:
-        schema = "shock_id long, scenario string, " + ", ".join(f"{name} double" for name in _TOLLS)
-        per_task = partial(_tolls_per_shock, shared=shocks.shared, limit=model.distress_limit)
-        parts = spread(companies).mapInArrow(per_task, schema)
-    else:
-        parts = shocks.stressed_rows(companies).where(f"stressed_z <= {limit}").selectExpr(*_SHOCK, *_TOLLS)
-    every_shock = shocks.factors.selectExpr(*_SHOCK, *(f"0D AS {name}" for name in _TOLLS))
-    per_shock = parts.unionByName(every_shock).groupBy(*_SHOCK)
-    tolls = per_shock.agg(
-        *exprs(
-            "bigint(sum(n_distress)) AS n_distress",
-            "bigint(sum(n_newly_distress)) AS n_newly_distress",
-            "sum(distress_liabilities) AS distress_liabilities",
-        )
-    )
-    if shocks.fit_in_a_task:
-        return tolls.selectExpr("*", "cume_dist() OVER (PARTITION BY scenario ORDER BY n_distress DESC) AS exceedance")
-    return _with_sliced_exceedance(materialize(tolls))
+    limit = model.distress_limit
+    tolls = {"n_distress": "1D", "n_newly": f"double(z_score > {double(limit)})", "liabilities": "total_liabilities"}
 
+    def in_distress(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        return extras_of(terms) @ (stressed_z(terms, factors) <= limit).astype(float)
 
-def _with_sliced_exceedance(tolls: DataFrame) -> DataFrame:
-    """Exceedance for scenarios with too many shocks for one window."""
-    level = ["scenario", "n_distress"]
-    levels = with_running_total(tolls.groupBy(*level).count(), ["scenario"], ["n_distress"], "count")
-    exceedance = levels.selectExpr(*level, "(group_total - running_total + count) / group_total AS exceedance")
-    return lookup_join(tolls, materialize(exceedance), level).selectExpr(*tolls.columns, "exceedance")
+    return shocks.totals(with_terms(latest, model, "ticker", **tolls), list(tolls), in_distress).selectExpr(
+        "shock_id",
+        "scenario",
+        "bigint(n_distress) AS n_distress",
+        "bigint(n_newly) AS n_newly_distress",
+        "liabilities AS distress_liabilities",
+        "cume_dist() OVER (PARTITION BY scenario ORDER BY n_distress DESC) AS exceedance",
+    )
 
 
-def _pool_summaries(batches: Iterator[pa.RecordBatch], shared: Broadcast, points: int) -> Iterator[pa.RecordBatch]:
-    """Sort each tile of a sector's values, and stand in for every run of them by its middle value and its length."""
-    for batch in batches:
-        terms, sectors = terms_of(batch), batch["sector"].dictionary_encode()
-        for code, sector in enumerate(sectors.dictionary):
-            in_sector = terms[sectors.indices.to_numpy() == code]
-            for scenario, (ids, factors) in shared.value.items():
-                for tile in tiles(in_sector, len(ids), _VALUES_PER_SUMMARY):
-                    values = stressed_z(tile, factors).ravel()
-                    values.sort()
-                    starts = np.arange(0, values.size, max(1, values.size // points))
-                    lengths = np.diff(starts, append=values.size)
-                    names = [pa.repeat(sector, len(starts)), pa.repeat(scenario, len(starts))]
-                    yield pa.record_batch(
-                        [*names, values[starts + lengths // 2], lengths], ["sector", "scenario", "value", "weight"]
-                    )
+def _condensed(values: np.ndarray, points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the values, and stand in for every run of them by its middle value and its length."""
+    values = np.sort(values, axis=None)
+    starts = np.arange(0, values.size, max(1, values.size // points))
+    lengths = np.diff(starts, append=values.size)
+    return values[starts + lengths // 2], lengths
 
 
 def sector_quantiles(
     latest: DataFrame, companies: DataFrame, shocks: Shocks, accuracy: int = 2_000, model: ZModel = ALTMAN
 ) -> DataFrame:
-    """Median and tail of all stressed Z values of a sector, off by at most one part in `accuracy` of the ranks."""
-    pool = ["sector", "scenario"]
+    """Median and tail of all stressed Z values of a sector, off by at most one part in `accuracy` of the ranks.
+
+    Each sector is summarized in parts that depend on the data alone, so every cluster gives the same estimates.
+    """
+
+    def summarize(lane: pa.Table, scenario: Scenario) -> list:
+        numbered = lane.append_column("row", pa.array(np.arange(lane.num_rows)))
+        parts, terms = numbered.group_by(["sector", "part"], use_threads=False).aggregate([("row", "list")]), terms_of(lane)
+        stressed = (stressed_z(terms[rows], scenario.factors) for rows in parts["row_list"].to_numpy())
+        values, weights = zip(*(_condensed(z, accuracy // 2) for z in stressed))
+        sectors = parts["sector"].take(np.repeat(np.arange(parts.num_rows), list(map(len, values))))
+        return [sectors, pa.repeat(scenario.name, len(sectors)), np.concatenate(values), np.concatenate(weights)]
+
     members = materialize(with_sector(with_terms(latest, model, "ticker"), companies))
-    if shocks.fit_in_a_task:
-        # Ranges keep a small sector in one task and split a large one. Sorting makes a retried task cut the same tiles.
-        by_sector = members.repartitionByRange(cluster_width(latest.sparkSession), "sector", "ticker")
-        summaries = by_sector.sortWithinPartitions("sector", "ticker").mapInArrow(
-            partial(_pool_summaries, shared=shocks.shared, points=accuracy // 2),
-            "sector string, scenario string, value double, weight long",
-        )
-        pooled = weighted_quantiles(summaries, pool, REPORTED_QUANTILES)
-    else:
-        probabilities = ", ".join(map(double, REPORTED_QUANTILES.values()))
-        sketch = f"percentile_approx(stressed_z, array({probabilities}), {accuracy})"
-        quantiles = (f"{sketch}[{i}] AS {name}" for i, name in enumerate(REPORTED_QUANTILES))
-        pooled = shocks.stressed_rows(members).groupBy(*pool).agg(*exprs("count(*) AS n_values", *quantiles))
-    sizes = members.groupBy("sector").agg(F.expr("count(*) AS n_companies"))
+    sizes = materialize(members.groupBy("sector").agg(F.expr("count(*) AS n_companies")))
+    per_part = max(_VALUES_PER_SUMMARY // max(shocks.largest_scenario, 100), 1)
+    parted = lookup_join(members, sizes, ["sector"]).selectExpr(
+        "sector", f"pmod(xxhash64(ticker), ceil(n_companies / {per_part})) AS part", "terms"
+    )
+    schema = StructType.fromDDL("sector string, scenario string, value double, weight long")
+    pool = ["sector", "scenario"]
+    pooled = weighted_quantiles(shocks.meet(parted, summarize, schema, "sector, part"), pool, REPORTED_QUANTILES)
     return pooled.join(sizes, "sector").selectExpr(*pool, "n_companies", "n_values", *REPORTED_QUANTILES)

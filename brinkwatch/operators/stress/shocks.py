@@ -1,44 +1,57 @@
 """Applying every shock of a table to every company.
 
 Stressed Z is a sum of five company terms (coefficient times ratio), each times a factor that depends on the shock
-alone. That leaves two ways to do the same arithmetic, chosen by measuring the shock table:
-
-* Within the broadcast limit, Spark spreads the companies and each task reduces its companies' stressed scores in
-  NumPy, a cache-sized tile at a time. The company-by-shock values never become rows and are never shuffled.
-* Beyond it, `stressed_rows` yields them as rows for Spark's own aggregates, and no task needs all the shocks.
+alone. Spark deals the companies into lanes and the scenarios into bundles, and brings each lane together with each
+bundle in a task of its own. There the stressed scores are reduced in NumPy, a cache-sized tile at a time. So nothing is
+broadcast, the company-by-shock values never become rows, and the number of tasks follows the number of values.
 """
 
-from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from brinkwatch.functions.numbers import double, ratio
-from brinkwatch.operators.distributed.joins import fits_broadcast, under_each
 from brinkwatch.operators.zscores import RATIOS
 from brinkwatch.parameters import ZModel
-from brinkwatch.session import cluster_width
+from brinkwatch.session import concurrently, task_count, task_rows
+from brinkwatch.sources.scratch import materialize, materialize_counted
 
-_FACTORS = {
+FACTORS = {
     "sales_factor": ratio("1 + revenue_shock", "1 + asset_shock"),
     "earnings_factor": ratio("(1 + revenue_shock) * (1 - cost_shock)", "1 + asset_shock"),
     "assets_factor": ratio("1D", "1 + asset_shock"),
 }
-_STRESSED_Z = (
+STRESSED_Z = (
     "terms[0] * sales_factor + terms[1] * assets_factor + terms[2] * earnings_factor"
     " + terms[3] + terms[4] * sales_factor"
 )
+MAX_SCENARIO_SHOCKS = 10_000_000
+_SHOCKS_PER_PACK = 5_000
+# A task gets this many stressed values in place of each row that it would otherwise be given.
+_VALUES_PER_ROW = 500
 _VALUES_PER_TILE = 1 << 16
 
 # From the terms of some companies and the factors of one scenario to a row of numbers per company.
 Reducer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+class Scenario(NamedTuple):
+    """A scenario inside a task: its ascending shock ids and their 3-by-N factors."""
+
+    name: str
+    ids: np.ndarray
+    factors: np.ndarray
+
+
 def with_terms(scored: DataFrame, model: ZModel, *columns: str, **extras: str) -> DataFrame:
     """The chosen columns of rows that have `x1` to `x5`, plus the array `terms` that shocks act on.
 
@@ -55,13 +68,6 @@ def extras_of(terms: np.ndarray) -> np.ndarray:
     return terms[:, len(RATIOS) :].T
 
 
-def factors_of(revenue_shocks: np.ndarray, cost_shocks: np.ndarray, asset_shocks: np.ndarray) -> np.ndarray:
-    """The sales, earnings and assets factors of shocks that are drawn inside a task."""
-    assets = np.divide(1, 1 + asset_shocks, out=np.zeros_like(asset_shocks), where=asset_shocks != -1)
-    sales = (1 + revenue_shocks) * assets
-    return np.array([sales, sales * (1 - cost_shocks), assets])
-
-
 def stressed_z(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The companies-by-shocks matrix of stressed Z. Zero shocks give the unstressed score to the last bit."""
     sales, earnings, assets = factors
@@ -73,8 +79,8 @@ def stressed_z(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return z
 
 
-def terms_of(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["terms"].flatten().to_numpy().reshape(batch.num_rows, -1)
+def terms_of(companies: pa.Table) -> np.ndarray:
+    return pc.list_flatten(companies["terms"]).to_numpy().reshape(companies.num_rows, -1)
 
 
 def tiles(terms: np.ndarray, n_shocks: int, values_per_tile: int = _VALUES_PER_TILE) -> Iterator[np.ndarray]:
@@ -83,56 +89,106 @@ def tiles(terms: np.ndarray, n_shocks: int, values_per_tile: int = _VALUES_PER_T
     return (terms[start : start + step] for start in range(0, len(terms), step))
 
 
-def _reduce_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast, reducer: Reducer) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms, kept = terms_of(batch), batch.drop_columns("terms")
-        for scenario, (ids, factors) in shared.value.items():
-            summary = np.concatenate([reducer(tile, factors) for tile in tiles(terms, len(ids))], dtype=float)
-            offsets = np.arange(0, summary.size + 1, summary.shape[1], dtype=np.int32)
-            yield (
-                kept.append_column("scenario", pa.repeat(scenario, batch.num_rows))
-                .append_column("n_shocks", pa.repeat(len(ids), batch.num_rows))
-                .append_column("summary", pa.ListArray.from_arrays(offsets, summary.ravel()))
-            )
+def _scenarios(packs: pa.Table) -> Iterator[Scenario]:
+    packs, start = packs.sort_by("scenario"), 0
+    for run in pc.value_counts(packs["scenario"]).to_pylist():
+        shocks = pc.list_flatten(packs["shocks"].slice(start, run["counts"]))
+        ids, *factors = (column.to_numpy() for column in shocks.flatten())
+        order = np.argsort(ids, kind="stable")
+        yield Scenario(run["values"], ids[order], np.array([factor[order] for factor in factors]))
+        start += run["counts"]
+
+
+class _Stored(NamedTuple):
+    packs: DataFrame
+    n_scenarios: int
+    n_shocks: int
+    largest: int
 
 
 class Shocks:
-    """Equally likely shocks: rows of `scenario`, `shock_id`, `revenue_shock`, `cost_shock` and `asset_shock`."""
+    """Equally likely shocks: rows of `scenario`, `shock_id`, `revenue_shock`, `cost_shock` and `asset_shock`.
 
-    def __init__(self, rows: DataFrame):
-        factors = (f"{formula} AS {name}" for name, formula in _FACTORS.items())
-        self.factors = rows.selectExpr("scenario", "shock_id", *factors)
+    There may be any number of scenarios. A task holds a whole one, at about 150 bytes a shock, so a scenario with more
+    than `max_per_scenario` shocks is refused.
+    """
 
-    @cached_property
-    def fit_in_a_task(self) -> bool:
-        return fits_broadcast(self.factors)
+    def __init__(self, rows: DataFrame, max_per_scenario: int = MAX_SCENARIO_SHOCKS):
+        self.rows, self.max_per_scenario = rows, max_per_scenario
 
     @cached_property
-    def shared(self) -> Broadcast:
-        """Per scenario, its ascending shock ids and their 3-by-N factors. Only for shocks that fit in a task."""
-        if not self.fit_in_a_task:
-            raise ValueError("these shocks exceed the broadcast limit; use stressed_rows")
-        table = self.factors.toArrow().sort_by([("scenario", "ascending"), ("shock_id", "ascending")])
-        by_scenario, start = {}, 0
-        for run in pc.value_counts(table["scenario"]).to_pylist():
-            rows = table.slice(start, run["counts"])
-            by_scenario[run["values"]] = rows["shock_id"].to_numpy(), np.array([rows[name] for name in _FACTORS])
-            start += run["counts"]
-        return self.factors.sparkSession.sparkContext.broadcast(by_scenario)
+    def _stored(self) -> _Stored:
+        factors = ", ".join(f"{formula} AS {name}" for name, formula in FACTORS.items())
+        by_pack = self.rows.groupBy("scenario", F.expr(f"shock_id DIV {_SHOCKS_PER_PACK} AS pack"))
+        packs = materialize(by_pack.agg(F.expr(f"collect_list(struct(bigint(shock_id) AS id, {factors})) AS shocks")))
+        sizes = packs.groupBy("scenario").agg(F.expr("sum(size(shocks)) AS n"))
+        stored = _Stored(packs, *sizes.selectExpr("count(*)", "coalesce(sum(n), 0)", "coalesce(max(n), 0)").first())
+        if stored.largest > self.max_per_scenario:
+            raise ValueError(f"a scenario has {stored.largest} shocks; max_per_scenario is {self.max_per_scenario}")
+        return stored
+
+    @property
+    def largest_scenario(self) -> int:
+        return self._stored.largest
+
+    def meet(
+        self,
+        companies: DataFrame,
+        summarize: Callable[[pa.Table, Scenario], Sequence],
+        schema: StructType,
+        together: str = "ticker",
+    ) -> DataFrame:
+        """The columns that `summarize` returns for each lane of rows of `with_terms` under each scenario.
+
+        Companies that agree in the columns listed in `together` share a lane.
+        """
+        spark, result_schema = companies.sparkSession, to_arrow_schema(schema)
+        (companies, n_companies), stored = concurrently(
+            spark, [lambda: materialize_counted(companies), lambda: self._stored]
+        )
+        per_task = task_rows(spark)
+        bundles = max(min(stored.n_scenarios, math.ceil(10 * stored.n_shocks / per_task)), 1)
+        lane_shocks = max(stored.largest, stored.n_shocks / bundles)
+        lane_work = lane_shocks / _VALUES_PER_ROW + 10 * stored.n_scenarios / bundles
+        lanes = max(min(math.ceil(task_count(spark, n_companies * lane_work * bundles) / bundles), n_companies), 1)
+
+        def dealt(rows: DataFrame, lane: str, bundle: str) -> DataFrame:
+            placed = rows.selectExpr("*", f"{lane} AS _lane", f"{bundle} AS _bundle")
+            cells = placed.selectExpr(*rows.columns, f"_bundle * {lanes} + _lane AS _cell")
+            return cells.repartitionById(lanes * bundles, "_cell").groupBy("_cell")
+
+        def in_cell(lane: pa.Table, packs: pa.Table) -> pa.Table:
+            lane = lane.drop_columns("_cell").combine_chunks()
+            results = (summarize(lane, scenario) for scenario in _scenarios(packs) if lane.num_rows)
+            tables = [pa.table(list(columns), result_schema.names).cast(result_schema) for columns in results]
+            return pa.concat_tables(tables) if tables else result_schema.empty_table()
+
+        by_lane = dealt(companies, f"pmod(hash({together}), {lanes})", f"explode(sequence(0, {bundles - 1}))")
+        by_bundle = dealt(stored.packs, f"explode(sequence(0, {lanes - 1}))", f"pmod(hash(scenario), {bundles})")
+        return by_lane.cogroup(by_bundle).applyInArrow(in_cell, schema)
 
     def reduce(self, companies: DataFrame, reducer: Reducer) -> DataFrame:
         """Per row of `with_terms` and scenario: its columns, `n_shocks`, and the reducer's numbers as `summary`."""
+
+        def summarize(lane: pa.Table, scenario: Scenario) -> list:
+            parts = [reducer(tile, scenario.factors) for tile in tiles(terms_of(lane), len(scenario.ids))]
+            summary = np.concatenate(parts, dtype=float)
+            offsets = np.arange(0, summary.size + 1, summary.shape[1], dtype=np.int32)
+            labels = [pa.repeat(value, lane.num_rows) for value in (scenario.name, len(scenario.ids))]
+            return [*lane.drop_columns("terms").columns, *labels, pa.ListArray.from_arrays(offsets, summary.ravel())]
+
         schema = StructType([field for field in companies.schema if field.name != "terms"])
         schema = schema.add("scenario", "string").add("n_shocks", "long").add("summary", ArrayType(DoubleType()))
-        return spread(companies).mapInArrow(partial(_reduce_batches, shared=self.shared, reducer=reducer), schema)
+        return self.meet(companies, summarize, schema)
 
-    def stressed_rows(self, companies: DataFrame) -> DataFrame:
-        """Per row of `with_terms` and shock: its columns, `scenario`, `shock_id` and `stressed_z`."""
-        kept = [column for column in companies.columns if column != "terms"]
-        paired = under_each(spread(companies), self.factors)
-        return paired.selectExpr(*kept, "scenario", "shock_id", f"{_STRESSED_Z} AS stressed_z")
+    def totals(self, companies: DataFrame, names: Sequence[str], add_up: Reducer) -> DataFrame:
+        """Per shock, sums over all companies. For a tile of them, `add_up` gives a row per name and a column per shock."""
 
+        def summarize(lane: pa.Table, scenario: Scenario) -> list:
+            sums = sum(add_up(tile, scenario.factors) for tile in tiles(terms_of(lane), len(scenario.ids)))
+            return [scenario.ids, pa.repeat(scenario.name, len(scenario.ids)), *sums]
 
-def spread(companies: DataFrame) -> DataFrame:
-    """Use the whole cluster. Company rows are small, so by size alone Spark would pack them into few tasks."""
-    return companies.repartition(cluster_width(companies.sparkSession), "ticker")
+        schema = StructType.fromDDL(", ".join(["shock_id long, scenario string", *(f"{name} double" for name in names)]))
+        parts = self.meet(companies, summarize, schema)
+        nothing = self._stored.packs.selectExpr("explode(shocks.id)", "scenario", *(f"0D AS {name}" for name in names))
+        return parts.union(nothing).groupBy("shock_id", "scenario").agg(*(F.sum(name).alias(name) for name in names))

@@ -1,6 +1,7 @@
 """Stress without randomness: given shocks, the shock that breaks a company, and the shocks that really happened."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double
@@ -102,13 +103,22 @@ def historical_shocks(income: DataFrame, balance: DataFrame, companies: DataFram
     return with_sector(shocks, companies).groupBy("sector", "year").agg(*exprs("count(*) AS n_pairs", *moments))
 
 
-def worst_years(sector_years: DataFrame, min_pairs: int = 3) -> DataFrame:
-    """From `historical_shocks`, each sector's year of the sharpest fall in revenue, as one shock per sector."""
-    worst = top(sector_years.where(f"n_pairs >= {min_pairs:d}"), ["sector"], "revenue_mean, year", 1, "place")
-    return worst.selectExpr("sector", "year AS replayed_year", *(f"{name}_mean AS {name}_shock" for name in SHOCKED))
+def worst_years(sector_years: DataFrame) -> DataFrame:
+    """From `historical_shocks`, each sector's year of the sharpest fall in revenue, as one shock per sector.
+
+    Every year on record counts, and of equal ones the earliest. `n_pairs` tells how many companies the shock rests on.
+    """
+    worst = top(sector_years, ["sector"], "revenue_mean, year", 1, "place")
+    shocks = (f"{name}_mean AS {name}_shock" for name in SHOCKED)
+    return worst.selectExpr("sector", "year AS replayed_year", "n_pairs", *shocks)
 
 
 def replay_by_sector(latest: DataFrame, companies: DataFrame, shocks: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
-    """Like `shocked_financials`, but each company meets only the one shock of its own sector, if there is one."""
+    """Like `shocked_financials`, but each company meets only the one shock of its own sector.
+
+    A company whose sector has no shock keeps its row, with nulls for everything stressed.
+    """
     exposed = with_sector(latest.selectExpr(*_EXPOSURE), companies)
-    return _apply_shock(lookup_join(exposed, materialize(shocks), ["sector"]), shocks.columns, model)
+    replayed = _apply_shock(lookup_join(exposed, materialize(shocks), ["sector"], "left"), shocks.columns, model)
+    scores = ("stressed_z", "stressed_zone")
+    return replayed.withColumns({name: F.expr(f"IF(stressed_assets IS NULL, NULL, {name})") for name in scores})

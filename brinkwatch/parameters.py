@@ -59,6 +59,8 @@ DOCUMENTED_WEIGHTS = CompositeModel(weights=(0.40, 0.25, 0.20, 0.15), leverage_w
 WEIGHT_PRESETS = {"coded": CODED_WEIGHTS, "documented": DOCUMENTED_WEIGHTS}
 STANDARD_SIMULATION = Simulation()
 SHOCK_SOURCES = ("normal", "fat_tailed", "supplied")
+COMPARED_SCENARIOS = ("Recession", "Rate Shock", "Sector Crisis", "Port Closure")
+RECOVERY_RATE = 0.4
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ class Settings:
     """Everything besides the input tables that decides what a job stores.
 
     `shock_source` says whether shocks are drawn from the scenarios, as 'normal' or 'fat_tailed', or are 'supplied'.
-    Without `compared_scenarios`, the bar chart shows every scenario that has results.
+    The bar chart shows the `compared_scenarios`, or if there are none, every scenario that has results. Creditors get
+    back `recovery_rate` of what a failed company owes.
     """
 
     z_model: ZModel = ALTMAN
@@ -74,11 +77,14 @@ class Settings:
     simulation: Simulation = STANDARD_SIMULATION
     shock_source: str = "normal"
     histogram_scenario: str = "Recession"
-    compared_scenarios: tuple[str, ...] = ()
+    compared_scenarios: tuple[str, ...] = COMPARED_SCENARIOS
+    recovery_rate: float = RECOVERY_RATE
 
     def __post_init__(self) -> None:
         if self.shock_source not in SHOCK_SOURCES:
             raise ValueError(f"unknown shock source {self.shock_source!r}; choose one of {', '.join(SHOCK_SOURCES)}")
+        if not 0 <= self.recovery_rate <= 1:
+            raise ValueError("the recovery rate must lie between 0 and 1")
 
 
 DEFAULTS = Settings()

@@ -1,5 +1,6 @@
 """The Spark session the command line uses, and the size limits that operators read from any session."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -49,10 +50,13 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
-def cluster_width(spark: SparkSession) -> int:
-    """A partition count for steps whose cost is not visible in their input size: one to three tasks per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 3 * cores)
+def task_count(spark: SparkSession, rows: float) -> int:
+    """The partitions for a step that costs as much as this many rows, where its input's size does not show that.
+
+    The count grows with the work without limit. Small jobs still use all cores, unless tasks would be tiny.
+    """
+    full_tasks = rows / task_rows(spark)
+    return max(math.ceil(full_tasks), min(spark.sparkContext.defaultParallelism, math.ceil(100 * full_tasks)), 1)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

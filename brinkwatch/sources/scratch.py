@@ -31,3 +31,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows and their number."""
+    stored = materialize(rows)
+    return stored, stored.count()

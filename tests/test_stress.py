@@ -1,4 +1,4 @@
-"""Stress results against a direct computation on the stressed amounts, with shocks in tasks and as rows."""
+"""Stress results against a direct computation on the stressed amounts, in few large tasks and in many small ones."""
 
 import math
 
@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from brinkwatch.operators import composite
-from brinkwatch.operators.stress import distribution, draws, outcomes, portfolio, what_if
+from brinkwatch.operators.stress import distribution, draws, losses, outcomes, portfolio, what_if
 from brinkwatch.operators.stress.shocks import Shocks
 from brinkwatch.operators.zscores import BOOK_AMOUNTS
 from brinkwatch.parameters import Simulation
+from brinkwatch.session import BROADCAST_BYTES, TASK_ROWS
 from brinkwatch.sources.schemas import COMPANIES, SCENARIOS, SUPPLIED_SHOCKS
 from tests.builders import SMALL_PANEL, company_list, company_year, frame, random_panel, statements
 from tests.support import configured, keyed
@@ -108,6 +109,44 @@ def test_stressed_probability(latest, shocks, stressed, any_size):
         assert (results[pair].mean_prob, results[pair].worst_prob) == pytest.approx((percent.mean(), percent.max()))
 
 
+def test_credit_losses_follow_the_portfolios_worst_shocks(latest, shocks, stressed, any_size):
+    def loss(company, z):
+        score = company.composite_score + 40 * (z - company.z_score) / (5.415 + 0.065)
+        return company.total_liabilities * 0.75 / (1 + np.exp(0.1 * (score - 50)))
+
+    table = losses.credit_losses(latest, shocks, recovery_rate=0.25)
+    results = by_pair(table, stressed)
+    for (ticker, scenario), (company, z) in stressed.items():
+        portfolio_loss = sum(loss(*pair) for (_, name), pair in stressed.items() if name == scenario)
+        worst_first = loss(company, z)[np.argsort(-portfolio_loss, kind="stable")]
+        means = [worst_first[: math.ceil(len(z) / one_in)].mean() for one_in in (1, 20, 100)]
+        expected = (company.total_liabilities, loss(company, company.z_score), *means)
+        assert results[ticker, scenario][2:] == pytest.approx(expected)
+    totals = keyed(losses.portfolio_losses(table), "scenario")
+    assert totals["Wide"].expected_loss < totals["Wide"].tail5_loss < totals["Wide"].tail1_loss
+    assert totals["Calm"].tail1_loss == pytest.approx(totals["Calm"].baseline_loss)
+
+
+def test_tasks_follow_the_work_and_an_oversized_scenario_is_refused(spark, scenarios):
+    def tasks(n_companies: int, n_draws: int) -> int:
+        shocks = Shocks(draws.normal_draws(scenarios, Simulation(n_draws)))
+        results = outcomes.stress_results(newest_scores(spark, random_panel(n_companies, [2024])), shocks)
+        return results.rdd.getNumPartitions()
+
+    with configured(spark, {TASK_ROWS: "1000"}):
+        assert tasks(400, 20_000) == 2 * tasks(200, 20_000) > 4 * tasks(200, 1_000) > 4
+    with pytest.raises(ValueError, match="max_per_scenario"):
+        Shocks(draws.normal_draws(scenarios, Simulation(11)), max_per_scenario=10).largest_scenario
+
+
+def test_pooled_quantiles_do_not_depend_on_the_size_of_tasks(spark, scenarios):
+    latest, companies = newest_scores(spark, random_panel(500, [2024])), frame(spark, COMPANIES, company_list("C0001"))
+    shocks = Shocks(draws.normal_draws(scenarios))
+    estimates = sorted(portfolio.sector_quantiles(latest, companies, shocks).collect())
+    with configured(spark, {TASK_ROWS: "2000", BROADCAST_BYTES: "0"}):
+        assert sorted(portfolio.sector_quantiles(latest, companies, shocks).collect()) == estimates
+
+
 def test_histogram(latest, shocks, stressed, any_size):
     bins = keyed(distribution.histogram(latest, shocks), "ticker", "scenario", "bin")
     assert len(bins) == 50 * len(stressed)
