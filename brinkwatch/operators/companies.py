@@ -1,10 +1,14 @@
 """The company list: membership, display details and sectors, for tables with few rows per ticker."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brinkwatch.functions import exprs
+from brinkwatch.sources.schemas import COMPANY_YEAR
+
 UNKNOWN_SECTOR = "Unknown"
 
 
@@ -24,3 +28,14 @@ def slice_of(rows: DataFrame, **wanted: str | Iterable[str]) -> DataFrame:
     for column, values in wanted.items():
         rows = rows.where(F.col(column).isin([values] if isinstance(values, str) else list(values)))
     return rows
+
+
+def common_years(*tables: DataFrame) -> DataFrame:
+    """The inner join of tables of amounts that have one row per company and year, partitioned by ticker.
+
+    A join would partition by ticker and year, and whatever then looks at a company's history would shuffle again.
+    """
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    amounts = [f"max({column}) AS {column}" for column in stacked.columns if column not in COMPANY_YEAR]
+    merged = stacked.repartition("ticker").groupBy(*COMPANY_YEAR).agg(*exprs("count(*) AS _tables", *amounts))
+    return merged.where(f"_tables = {len(tables)}").drop("_tables")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double, ratio, scaled
 from brinkwatch.functions.scores import distress_probability, weighted_sum
-from brinkwatch.operators.zscores import RATIOS, SCORABLE, z_panel
+from brinkwatch.operators.zscores import RATIOS, SCORABLE, with_z_score, z_inputs
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, CompositeModel, ZModel
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR
@@ -31,23 +31,27 @@ CATEGORIES = ["altman_score", "profitability_score", "liquidity_score", "efficie
 # The columns that hold each input's scaling bounds, with the aggregate and the input that give them.
 BOUNDS = {f"{name}_{end}": (end, name) for name in INPUTS for end in ("min", "max")}
 BOUND_AGGREGATES = [f"{end}({name}) AS {bound}" for bound, (end, name) in BOUNDS.items()]
+WIDEST_BOUNDS = [f"{end}({bound}) AS {bound}" for bound, (end, _) in BOUNDS.items()]
 
 
-def with_metrics(z_amounts: DataFrame, cash_flow: DataFrame) -> DataFrame:
-    """Add the six ratios to those Z-scored company-years that have a cash-flow statement of their own."""
-    joined = z_amounts.join(cash_flow.selectExpr(*COMPANY_YEAR, "free_cash_flow"), COMPANY_YEAR)
-    return joined.selectExpr("*", *(f"{ratio(*parts)} AS {name}" for name, parts in METRICS.items()))
+def with_metrics(amounts: DataFrame) -> DataFrame:
+    """Add the six ratios to rows with the amounts of all statements."""
+    return amounts.selectExpr("*", *(f"{ratio(*parts)} AS {name}" for name, parts in METRICS.items()))
+
+
+def _free_cash_flow(statements: Statements) -> DataFrame:
+    return statements.cash_flow.selectExpr(*COMPANY_YEAR, "free_cash_flow")
 
 
 def metric_panel(statements: Statements, model: ZModel = ALTMAN) -> DataFrame:
-    """Every fully scorable company-year with its amounts, Z-score and six ratios."""
-    return with_metrics(z_panel(statements, model), statements.cash_flow)
+    """Every Z-scored company-year that has a cash-flow statement of its own, with its amounts and six ratios."""
+    return with_metrics(with_z_score(z_inputs(statements, _free_cash_flow(statements)), model))
 
 
 def stored_metric_panel(statements: Statements, z_scores: DataFrame) -> DataFrame:
     """As `metric_panel`, with Z-scores that were stored earlier."""
     amounts = statements.income.join(statements.balance.where(SCORABLE), COMPANY_YEAR)
-    return with_metrics(amounts.join(z_scores, COMPANY_YEAR), statements.cash_flow)
+    return with_metrics(amounts.join(z_scores, COMPANY_YEAR).join(_free_cash_flow(statements), COMPANY_YEAR))
 
 
 def long_inputs(metrics: DataFrame, *kept: str) -> DataFrame:
@@ -87,9 +91,14 @@ def scoring_inputs(metrics: DataFrame, *kept: str) -> DataFrame:
     return materialize(metrics.selectExpr(*COMPANY_YEAR, *INPUTS, *kept))
 
 
+def panel_bounds(inputs: DataFrame) -> dict[str, float | None]:
+    """The least and greatest value of each input over all rows."""
+    return inputs.selectExpr(*BOUND_AGGREGATES).first().asDict()
+
+
 def with_panel_bounds(inputs: DataFrame) -> DataFrame:
-    """Attach the least and greatest value of each input over all rows."""
-    return with_bounds(inputs, inputs.selectExpr(*BOUND_AGGREGATES).first().asDict())
+    """Attach the rows' own `panel_bounds`."""
+    return with_bounds(inputs, panel_bounds(inputs))
 
 
 def scaled_inputs(metrics: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def composite_panel(metrics: DataFrame, model: CompositeModel = CODED_WEIGHTS) -
 
 def widest_bounds(group_bounds: DataFrame) -> dict[str, float | None]:
     """The bounds of a whole panel, from those of the groups that make it up."""
-    return group_bounds.selectExpr(*(f"{end}({name}) AS {name}" for name, (end, _) in BOUNDS.items())).first().asDict()
+    return group_bounds.selectExpr(*WIDEST_BOUNDS).first().asDict()
 
 
 def latest_with_panel_bounds(metrics: DataFrame, *kept: str) -> DataFrame:

@@ -3,18 +3,27 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructType
 
 from brinkwatch.functions import exprs
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR, Table
 
 
+def _with_null_flags(value: str, kind: DataType) -> list[str]:
+    """A hash skips nulls, so a value counts together with whether it is there, as does every field of a struct."""
+    if not isinstance(kind, StructType):
+        return [f"{value} IS NULL", value]
+    return [f"{value} IS NULL", *(part for f in kind for part in _with_null_flags(f"{value}.{f.name}", f.dataType))]
+
+
 def key_integrity(rows: DataFrame, table: Table) -> DataFrame:
     """One row that says whether an input table keeps its declared key, on which all joins and upserts rely.
 
     `n_repeats` counts the rows beyond the first of each key, and `n_conflicts` the keys whose rows differ.
     """
-    contents = rows.selectExpr(*table.key, f"xxhash64(to_json(struct({', '.join(table.value_columns)}))) AS content")
+    parts = (part for name in table.value_columns for part in _with_null_flags(name, rows.schema[name].dataType))
+    contents = rows.selectExpr(*table.key, f"xxhash64({', '.join(parts)}) AS content")
     keys = contents.groupBy(*table.key).agg(*exprs("count(*) AS copies", "min(content) != max(content) AS differ"))
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
     return keys.selectExpr(

@@ -3,13 +3,13 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import NOT_A_NUMBER, parse_number, zero_filled
 from brinkwatch.operators.companies import listed
-from brinkwatch.operators.distributed.joins import lookup_join
+from brinkwatch.operators.distributed.joins import fits_broadcast, lookup_join
 from brinkwatch.operators.distributed.picks import newest
-from brinkwatch.session import concurrently
 from brinkwatch.sources.schemas import BALANCE_SHEET, CASH_FLOW, COMPANY_YEAR, INCOME_STATEMENT, REJECTED_ITEMS
 from brinkwatch.sources.scratch import materialize
 
@@ -44,9 +44,23 @@ _KNOWN_STATEMENT = "statement IN ('income', 'balance', 'cashflow')"
 WELL_FORMED = f"ticker IS NOT NULL AND {_KNOWN_STATEMENT} AND line_item IS NOT NULL AND period_end IS NOT NULL"
 
 
+def _with_listing(items: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add `is_listed` without shuffling the feed, in which one ticker may hold any share of the rows.
+
+    Where the list is too long to broadcast, the feed's unlisted tickers are looked up instead, since they are few.
+    """
+    tickers = companies.selectExpr("ticker", "true AS is_listed")
+    if fits_broadcast(tickers):
+        marked = items.join(F.broadcast(tickers), "ticker", "left")
+        return marked.selectExpr(*items.columns, "is_listed IS NOT NULL AS is_listed")
+    strangers = items.select("ticker").distinct().join(tickers, "ticker", "left_anti")
+    marked = lookup_join(items, materialize(strangers.selectExpr("ticker", "true AS is_stranger")), ["ticker"], "left")
+    return marked.selectExpr(*items.columns, "ticker IS NOT NULL AND is_stranger IS NULL AS is_listed")
+
+
 def listed_items(items: DataFrame, companies: DataFrame) -> DataFrame:
-    """Keep the rows of listed companies in a feed where one ticker may hold any share of the rows."""
-    return lookup_join(items, companies.select("ticker"), ["ticker"]).selectExpr(*items.columns)
+    """Keep the rows of listed companies."""
+    return _with_listing(items, companies).where("is_listed").drop("is_listed")
 
 
 def clean_values(items: DataFrame) -> DataFrame:
@@ -57,37 +71,41 @@ def clean_values(items: DataFrame) -> DataFrame:
 
 def rejected_items(items: DataFrame, companies: DataFrame) -> DataFrame:
     """The items that cannot be loaded, once each, with the first check they fail."""
-    marked = lookup_join(items, companies.selectExpr("ticker", "true AS is_listed"), ["ticker"], "left")
     reason = f"""CASE WHEN ticker IS NULL THEN 'no_ticker'
-                      WHEN is_listed IS NULL THEN 'unlisted_ticker'
+                      WHEN NOT is_listed THEN 'unlisted_ticker'
                       WHEN ({_KNOWN_STATEMENT}) IS NOT TRUE THEN 'bad_statement'
                       WHEN line_item IS NULL THEN 'no_line_item'
                       WHEN period_end IS NULL THEN 'no_period_end' END"""
-    checked = marked.selectExpr("*", f"{reason} AS reason")
+    checked = _with_listing(items, companies).selectExpr("*", f"{reason} AS reason")
     return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_ITEMS.columns).distinct()
 
 
-def filings(items: DataFrame) -> DataFrame:
-    """Pivot cells into one row per filing with the twelve labelled amounts. Works on a stream too.
-
-    An amount is null where its item is absent and NaN where it is unreadable; of several items the greatest
-    `item_id` wins. `fetched_at` is null until the filing has an income row, since income periods drive the load.
-    The aggregate has numeric buffers only, so each task collapses its cells in a hash table before the shuffle.
-    """
+def labelled_cells(items: DataFrame, *kept: str) -> DataFrame:
+    """The cells that a load reads, with the `slot` of their label, their `number`, and `income_at` for income rows."""
     slots = " ".join(
         f"WHEN line_item = '{label.line_item}' AND statement = '{label.statement}' THEN {slot}"
         for slot, label in enumerate(LABELS.values())
     )
     line_items = ", ".join(f"'{label.line_item}'" for label in LABELS.values())
-    cells = items.where(f"{WELL_FORMED} AND (statement = 'income' OR line_item IN ({line_items}))").selectExpr(
+    return items.where(f"{WELL_FORMED} AND (statement = 'income' OR line_item IN ({line_items}))").selectExpr(
         *FILING,
+        *kept,
         "item_id",
         "IF(statement = 'income', fetched_at, NULL) AS income_at",
         f"CASE {slots} END AS slot",
         f"IF(slot IS NULL, NULL, coalesce({parse_number('value')}, {NOT_A_NUMBER})) AS number",
     )
+
+
+def filings(items: DataFrame) -> DataFrame:
+    """Pivot cells into one row per filing with the twelve labelled amounts. Works on a stream too.
+
+    An amount is null where its item is absent and NaN where it is unreadable; of several items the greatest
+    `item_id` wins. `fetched_at` is null until the filing has an income row, since income periods drive the load.
+    The aggregate has numeric buffers only, so each task collapses its cells in a hash table before the shuffle.
+    """
     amounts = (f"max_by(number, IF(slot = {slot}, item_id, NULL)) AS {amount}" for slot, amount in enumerate(LABELS))
-    return cells.groupBy(*FILING).agg(*exprs("max(income_at) AS fetched_at", *amounts))
+    return labelled_cells(items).groupBy(*FILING).agg(*exprs("max(income_at) AS fetched_at", *amounts))
 
 
 def filings_in_force(all_filings: DataFrame, companies: DataFrame) -> DataFrame:
@@ -150,14 +168,14 @@ def caps_by_fetch(fetch_log: DataFrame) -> DataFrame:
 
 
 def with_market_cap(years: DataFrame, caps: DataFrame) -> DataFrame:
-    """Give every year the market cap of the fetch that brought it, or 0 if that fetch was not logged."""
-    joined = lookup_join(years, caps, ["fetch_id"], "left")
+    """Give every year the market cap of the fetch that brought it, or 0 if that fetch was not logged.
+
+    Both sides are shuffled for this join alone, so adaptive execution can split a fetch that brought very many years.
+    """
+    joined = years.join(caps.select("fetch_id", "market_cap"), "fetch_id", "left")
     return joined.selectExpr(*years.columns, "coalesce(market_cap, 0D) AS market_cap")
 
 
 def load_batch(items: DataFrame, fetch_log: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows that a load upserts, with the columns of all four statement tables."""
-    years, caps = concurrently(
-        items.sparkSession, [lambda: materialize(company_years(items, companies)), lambda: caps_by_fetch(fetch_log)]
-    )
-    return with_market_cap(years, caps)
+    return with_market_cap(company_years(items, companies), market_caps(fetch_log))

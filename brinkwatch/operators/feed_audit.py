@@ -36,7 +36,22 @@ def delivery_summary(items: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def ingest_status(items: DataFrame, fetch_log: DataFrame, companies: DataFrame) -> DataFrame:
+    """The `load_status` that loading the feed would give, from one scan of its key columns."""
+    outcomes = items.where("ticker IS NOT NULL").selectExpr(
+        "ticker",
+        f"IF({feed.WELL_FORMED} AND statement = 'income', year(period_end), NULL) AS year",
+        f"IF({feed.WELL_FORMED}, NULL, item_id) AS item_id",
+    )
+    return _status(outcomes.distinct(), fetch_log, companies)
+
+
+def load_status(batch: DataFrame, rejected: DataFrame, fetch_log: DataFrame, companies: DataFrame) -> DataFrame:
     """Per listed company: its fetches, the error of the newest one, and the years and rejects they brought."""
+    outcomes = batch.select(*COMPANY_YEAR).unionByName(rejected.select("ticker", "item_id"), allowMissingColumns=True)
+    return _status(outcomes, fetch_log, companies)
+
+
+def _status(outcomes: DataFrame, fetch_log: DataFrame, companies: DataFrame) -> DataFrame:
     fetches = fetch_log.selectExpr("fetch_id", "ticker", "fetched_at", "error").distinct()
     calls = fetches.groupBy("ticker").agg(
         *exprs(
@@ -45,13 +60,7 @@ def ingest_status(items: DataFrame, fetch_log: DataFrame, companies: DataFrame)
             "max_by(error, struct(fetched_at, fetch_id)) AS last_error",
         )
     )
-    outcomes = items.where("ticker IS NOT NULL").selectExpr(
-        "ticker",
-        f"IF({feed.WELL_FORMED} AND statement = 'income', year(period_end), NULL) AS loaded_year",
-        f"IF({feed.WELL_FORMED}, NULL, item_id) AS rejected_item",
-    )
-    loads = outcomes.distinct().groupBy("ticker")
-    loads = loads.agg(*exprs("count(loaded_year) AS n_years", "count(rejected_item) AS n_rejected"))
+    loads = outcomes.groupBy("ticker").agg(*exprs("count(year) AS n_years", "count(item_id) AS n_rejected"))
     status = """CASE WHEN last_error IS NOT NULL THEN 'failed' WHEN n_years > 0 THEN 'loaded'
                      WHEN n_fetches > 0 THEN 'empty' ELSE 'not_fetched' END"""
     joined = companies.select("ticker").join(calls, "ticker", "left").join(loads, "ticker", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions.numbers import double, ratio, zero_filled
 from brinkwatch.functions.scores import weighted_sum, zone
+from brinkwatch.operators.companies import common_years
 from brinkwatch.operators.distributed.picks import latest_year
 from brinkwatch.parameters import ALTMAN, ZModel
 from brinkwatch.sources.inputs import Statements
@@ -22,10 +23,13 @@ BOOK_AMOUNTS = ["working_capital", "retained_earnings", "ebit", "revenue", "tota
 SCORABLE = "total_assets > 0"
 
 
-def z_inputs(statements: Statements) -> DataFrame:
-    """Company-years with an income statement, positive assets and a market row. A null market cap counts as 0."""
+def z_inputs(statements: Statements, *further: DataFrame) -> DataFrame:
+    """Company-years with an income statement, positive assets, a market row and a row in each `further` table.
+
+    A null market cap counts as 0.
+    """
     market = statements.market.selectExpr(*COMPANY_YEAR, f"{zero_filled('market_cap')} AS market_cap")
-    return statements.income.join(statements.balance.where(SCORABLE), COMPANY_YEAR).join(market, COMPANY_YEAR)
+    return common_years(statements.income, statements.balance.where(SCORABLE), market, *further)
 
 
 def with_z_score(amounts: DataFrame, model: ZModel = ALTMAN) -> DataFrame:

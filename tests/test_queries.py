@@ -6,7 +6,8 @@ import pytest
 
 from brinkwatch.queries.catalog import all_queries
 from brinkwatch.queries.sql import plain_sql
-from tests.support import assert_same_rows, plan_of, run_sql, sample_dir
+from brinkwatch.session import BROADCAST_BYTES
+from tests.support import assert_same_rows, configured, plan_of, run_sql, sample_dir
 
 QUERIES = all_queries()
 UNSCALABLE = {
@@ -60,4 +61,24 @@ def test_the_feed_is_reduced_before_each_shuffle(spark):
 
 def test_stressed_values_are_never_shuffled(spark):
     plan = plan_of(QUERIES["supplied_shock_stress"](spark, sample_dir("sf0.001")))
-    assert "Exchange" not in plan[: plan.index("MapInArrow")]
+    assert "Exchange" not in plan[: plan.index("FlatMapCoGroupsInArrow")]
+    assert plan.count("Exchange") == 2
+
+
+def test_the_panel_is_shuffled_once_for_its_joins_and_windows(spark, as_if_large, checkpointed_plans):
+    QUERIES["distress_ranking"](spark, sample_dir("sf0.001"))
+    assert checkpointed_plans[0].count("Exchange") == 1
+    of_panel_and_company_list = re.findall(r"Exchange \w+\((\w+)#\d+, \d", plan_of(QUERIES["z_trend"](spark, sample_dir("sf0.001"))))
+    assert of_panel_and_company_list == ["ticker", "ticker"]
+
+
+def test_a_long_company_list_does_not_make_the_load_shuffle_the_feed(spark, checkpointed_plans):
+    data_dir = sample_dir("sf0.01")
+    with configured(spark, {BROADCAST_BYTES: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES["ingest_job"](spark, data_dir), run_sql(plain_sql(QUERIES["ingest_job"]), data_dir))
+        plans = "\n".join(checkpointed_plans)
+        rejected = QUERIES["rejected_items"](spark, data_dir)
+        assert "LeftAnti" in plans and len(re.findall(r"FileScan parquet \[[^\]]*value#", plans)) == 2
+        assert re.search(r"Exchange hash.*Filter.*BroadcastHashJoin", plan_of(rejected), re.S)
+        assert plan_of(rejected).count("Exchange hash") == 1
+        assert_same_rows(rejected, run_sql(plain_sql(QUERIES["rejected_items"]), data_dir))
