@@ -1,0 +1,116 @@
+"""The records of CSV files, found in parallel although values may hold line breaks and quotes may be left open.
+
+Spark splits the files at line ends, and each task joins its lines into records. A quote that does not close into a
+record with the right number of fields spoils only its own line, and reading resumes on the next. The few lines at the
+edge of a split that may belong to a record from the neighbouring split are marked, and settled in a second step.
+"""
+
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+RECORD, BROKEN, AT_EDGE = "record", "broken", "at_edge"
+# A quoted value that runs on for more lines than this is taken for an open quote.
+MAX_RECORD_LINES = 10_000
+
+_SCHEMA = pa.schema({"source_file": pa.string(), "place": pa.int64(), "kind": pa.string(), "text": pa.string()})
+_DDL = "source_file string, place long, kind string, text string"
+_INSIDE = r'[^"]*(?:""[^"]*)*'
+_FIELD = rf'(?:"{_INSIDE}"|[^",\n][^,\n]*|)'
+_OPENS = re.compile(rf'(?:{_FIELD},)*"{_INSIDE}')
+
+Line = tuple[str, str]
+
+
+def _opens(line: str) -> bool:
+    """Whether a line that starts a record ends inside quotes."""
+    return '"' in line and bool(_OPENS.fullmatch(line))
+
+
+def _stays_open(line: str) -> bool:
+    """Whether a line that starts inside quotes also ends inside quotes."""
+    return '"' not in line or _opens(f'"{line}')
+
+
+def assemble(lines: Iterable[str], n_fields: int, ends_file: bool = True) -> Iterator[Line]:
+    """The kind and text of each record in lines that start outside quotes."""
+    whole = re.compile(rf"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}")
+    lines, again, pending = iter(lines), deque(), []
+    while (line := again.popleft() if again else next(lines, None)) is not None or pending and ends_file:
+        if not pending:
+            if _opens(line):
+                pending = [line]
+            elif text := line.removesuffix("\r"):
+                yield RECORD, text
+            continue
+        if line is not None:
+            pending.append(line)
+            if _stays_open(line) and len(pending) < MAX_RECORD_LINES:
+                continue
+        if whole.fullmatch(text := "\n".join(pending).removesuffix("\r")):
+            yield RECORD, text
+        else:
+            yield BROKEN, pending[0].removesuffix("\r")
+            again.extendleft(reversed(pending[1:]))
+        pending = []
+    yield from ((AT_EDGE, line) for line in pending)
+
+
+def assemble_split(lines: Iterator[str], n_fields: int, starts_file: bool, ends_file: bool) -> Iterator[Line]:
+    """Like `assemble`, but first pass on the lines up to one after which no quote can be open, whatever came before."""
+    if not starts_file:
+        since_opening = 0
+        for line in lines:
+            yield AT_EDGE, line
+            since_opening = 0 if _opens(line) else since_opening + 1
+            if since_opening >= MAX_RECORD_LINES or since_opening and not _stays_open(line):
+                break
+    yield from assemble(lines, n_fields, ends_file)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 2_000)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_SCHEMA)
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of source_file, place, kind and text. Every file must start with a header of exactly these columns."""
+
+    def of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (file, start, ends_file), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+            lines = map(itemgetter(3), rows)
+            if start == 0:
+                header = next((line for line in lines if line.strip()), ",".join(columns))
+                if header.rstrip("\r").replace('"', "").lower().split(",") != list(columns):
+                    raise ValueError(f"the header of {file} is not {','.join(columns)}")
+            for number, found in enumerate(assemble_split(lines, len(columns), start == 0, ends_file)):
+                yield file, start + number, *found
+
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "_metadata.file_block_start + _metadata.file_block_length >= _metadata.file_size AS ends_file",
+        "make_valid_utf8(value) AS line",
+    )
+    return lines.mapInArrow(lambda batches: _batches(of_splits(batches)), _DDL)
+
+
+def settle_edges(edges: DataFrame, n_fields: int) -> DataFrame:
+    """The records in the lines that `read_records` marked. In file order, each split's last ones meet the next's first."""
+
+    def of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for file, rows in groupby(_rows(batches), itemgetter(0)):
+            yield from ((file, None, *found) for found in assemble(map(itemgetter(1), rows), n_fields))
+
+    ordered = edges.repartition("source_file").sortWithinPartitions("source_file", "place")
+    return ordered.select("source_file", "text").mapInArrow(lambda batches: _batches(of_files(batches)), _DDL)

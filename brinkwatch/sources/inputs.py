@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.sources.files import Folder
-from brinkwatch.sources.landing import FORMATS, Landed, read_landed
+from brinkwatch.sources.landing import FORMATS, Landed, all_unreadable, read_landed
 from brinkwatch.sources.schemas import STATEMENT_TABLES, Table
 
 
@@ -45,12 +45,16 @@ class InputFolder:
         return self._landed[table.name]
 
     def read(self, table: Table) -> DataFrame:
-        """The table's readable rows. Use `landed` to get at any others."""
+        """The table's readable rows. Jobs quarantine any others, which `unreadable` gives."""
         rows, unreadable = self.landed(table)
         if unreadable is not None and (skipped := unreadable.count()):
             warnings.warn(f"skipping {skipped} unreadable record(s) of {table.name}", stacklevel=2)
         return rows
 
+    def unreadable(self) -> DataFrame | None:
+        """The unreadable records of all tables read so far, or None if none of them was text."""
+        return all_unreadable(self._landed.values())
+
     def statements(self) -> Statements:
         return Statements(*map(self.read, STATEMENT_TABLES))
 

@@ -6,7 +6,9 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brinkwatch.sources.csv_records import AT_EDGE, RECORD, read_records, settle_edges
 from brinkwatch.sources.schemas import Table
 from brinkwatch.sources.scratch import scratch_folder
 
@@ -14,8 +16,9 @@ FORMATS = ("parquet", "csv", "json")
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # RFC 4180 quoting. Spaces belong to the value.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"parquet": {}, "csv": {"header": True} | _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
+_KEEP_UNREADABLE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text"}
 
 
 class Landed(NamedTuple):
@@ -41,21 +44,44 @@ def read_landed(spark: SparkSession, path: str, table: Table, file_format: str)
     if file_format == "parquet":
         return Landed(spark.read.schema(table.ddl).parquet(path))
 
-    reader = spark.read.schema(f"{table.ddl}, raw_text string")
-    reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
-    if file_format == "csv":
-        # With a null marker that no value equals, only an unquoted empty field is null and "" stays empty text.
-        reader = reader.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-    records = reader.load(path, file_format).selectExpr("*", "_metadata.file_path AS source_file")
-    parsed_path = scratch_folder(spark) / "parsed"
-    records.write.parquet(parsed_path)
-    parsed = spark.read.schema(records.schema).parquet(parsed_path)
+    parsed = _parsed_csv(spark, path, table) if file_format == "csv" else _parsed_json(spark, path, table)
     return Landed(
-        parsed.where("raw_text IS NULL").drop("raw_text", "source_file"),
+        parsed.where("raw_text IS NULL").select(*table.columns),
         parsed.where("raw_text IS NOT NULL").select("source_file", "raw_text").distinct(),
     )
 
 
+def _stored(records: DataFrame) -> DataFrame:
+    folder = scratch_folder(records.sparkSession)
+    records.write.parquet(folder / "parsed")
+    return records.sparkSession.read.schema(records.schema).parquet(folder.pattern("parsed"))
+
+
+def _parsed_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    reader = spark.read.schema(f"{table.ddl}, raw_text string").options(**_KEEP_UNREADABLE)
+    return _stored(reader.json(path).selectExpr("*", "_metadata.file_path AS source_file"))
+
+
+def _parsed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    # With a null marker that no value equals, only an unquoted empty field is null and "" stays empty text.
+    options = _CSV_DIALECT | _KEEP_UNREADABLE | {"nullValue": uuid.uuid4().hex}
+
+    def with_fields(records: DataFrame) -> DataFrame:
+        fields = F.from_csv(F.expr(f"IF(kind = '{RECORD}', text, NULL)"), f"{table.ddl}, raw_text string", options)
+        return records.withColumn("fields", fields).selectExpr(
+            *(f"fields.{column}" for column in table.columns),
+            "IF(fields IS NULL OR fields.raw_text IS NOT NULL, text, NULL) AS raw_text",
+            "source_file",
+            f"IF(kind = '{AT_EDGE}', place, NULL) AS place",
+        )
+
+    parsed = _stored(with_fields(read_records(spark, path, table.columns)))
+    edges = parsed.where("place IS NOT NULL").selectExpr("source_file", "place", "raw_text AS text")
+    if edges.isEmpty():
+        return parsed
+    return parsed.where("place IS NULL").union(_stored(with_fields(settle_edges(edges, len(table.columns)))))
+
+
 def all_unreadable(landings: Iterable[Landed]) -> DataFrame | None:
     """The unreadable records of several reads together, or None if none of them read text."""
     records = [landed.unreadable for landed in landings if landed.unreadable is not None]

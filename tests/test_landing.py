@@ -3,12 +3,15 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from brinkwatch.sources.csv_records import AT_EDGE, assemble, assemble_split, read_records
 from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.landing import FORMATS, read_landed, write_landed
 from brinkwatch.sources.schemas import COMPANIES, STATEMENT_ITEMS
 from tests.builders import cell, frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 AWKWARD_VALUES = [
     *(None, "", " ", "  padded  ", "\ttabbed\t", "null", "NULL", "\\N", "NaN", "#comment"),
@@ -63,3 +66,30 @@ def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="companies"):
         InputFolder(spark, str(tmp_path)).read(COMPANIES)
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "1k"])
+@pytest.mark.parametrize("later_quotes", [False, True])
+def test_an_open_quote_spoils_only_its_own_line(spark, tmp_path, split_bytes, later_quotes):
+    names = [f"two\nlines, {n}\n" if later_quotes and n % 50 == 49 else f"name {n}" for n in range(500)]
+    good = [f"T{n}," + (f'"{name}"' if "," in name else name) + f",{n},Metals\n" for n, name in enumerate(names)]
+    path = tmp_path / "companies.csv"
+    path.write_text("".join(["ticker,company_name,display_order,sector\n", 'BAD,"open,1,Metals\n', *good]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        landed = read_landed(spark, str(path), COMPANIES, "csv")
+        tasks = read_records(spark, str(path), COMPANIES.columns).selectExpr("spark_partition_id()").distinct().count()
+    assert sorted((row.display_order, row.company_name) for row in landed.rows.collect()) == list(enumerate(names))
+    assert [row.raw_text for row in landed.unreadable.collect()] == ['BAD,"open,1,Metals']
+    assert tasks > 10 if split_bytes == "1k" else tasks == 1
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.lists(st.text('a,"', max_size=5), max_size=4), min_size=1, max_size=4))
+def test_records_do_not_depend_on_where_a_file_is_split(splits):
+    found = [
+        entry
+        for number, lines in enumerate(splits)
+        for entry in assemble_split(iter(lines), 2, number == 0, number == len(splits) - 1)
+    ]
+    settled = [*(entry for entry in found if entry[0] != AT_EDGE), *assemble((t for k, t in found if k == AT_EDGE), 2)]
+    assert sorted(settled) == sorted(assemble((line for lines in splits for line in lines), 2))
