@@ -1,5 +1,11 @@
-"""Z-score models refitted per sector by Fisher's linear discriminant, the method behind the original Z-score."""
+"""Z-score models refitted per sector by Fisher's linear discriminant, the method behind the original Z-score.
 
+One huge row makes the ratios almost proportional, and rounding then wipes out what the other rows add to their
+covariance. So a first pass only finds each sector's principal axes. A second measures the covariance along those axes,
+where large and small spreads no longer mix, and only that one decides whether the matrix is singular.
+"""
+
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
@@ -9,40 +15,49 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.operators.companies import with_sector
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.zscores import RATIOS
+from brinkwatch.sources.scratch import materialize
 
-_SINGULAR_BELOW = 1e-12
+_SIZE = len(RATIOS)
+# A spread below this share of the values behind it is their rounding error.
+_ROUNDING = 100 * np.finfo(float).eps
 
 
-def _solve(covariance: np.ndarray | None, gap: np.ndarray) -> np.ndarray | None:
-    """The weights w with covariance * w = gap. Working on correlations makes 'singular' independent of units."""
-    if covariance is None:
-        return None
-    covariance = covariance.reshape(len(gap), len(gap))
-    spread = np.sqrt(np.diag(covariance))
-    if not (np.isfinite(covariance).all() and spread.all()):
-        return None
-    correlation = covariance / np.outer(spread, spread)
-    if np.linalg.eigvalsh(correlation).min() < _SINGULAR_BELOW:
-        return None
-    return np.linalg.solve(correlation, gap / spread) / spread
+def _stacked(lists: pd.Series, *shape: int) -> np.ndarray:
+    return np.array(lists.tolist(), float).reshape(-1, *shape)
 
 
-def _solve_each(covariances: pd.Series, gaps: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_solve, covariances, gaps)), dtype=object)
+def _principal_axes(covariances: pd.Series) -> pd.Series:
+    """For each sector, the eigenvectors of its correlations as rows of weights on the ratios."""
+    covariance = np.nan_to_num(_stacked(covariances, _SIZE, _SIZE), posinf=0, neginf=0)
+    spread = np.sqrt(np.einsum("sii->si", covariance))
+    spread[spread == 0] = 1
+    _, vectors = np.linalg.eigh(covariance / spread[:, :, None] / spread[:, None, :])
+    return pd.Series(list((vectors.transpose(0, 2, 1) / spread[:, None, :]).reshape(-1, _SIZE**2)), dtype=object)
 
 
-def sector_discriminants(labelled: DataFrame, companies: DataFrame, min_rows: int = 30) -> DataFrame:
-    """Per sector, weights `w1` to `w5` under which higher scores are healthier, and the cut-off between the labels.
+def _weights(covariances: pd.Series, gaps: pd.Series, axes: pd.Series, magnitudes: pd.Series) -> pd.Series:
+    """Solve covariance * w = gap along the axes and turn w back into weights on the ratios. Null if singular."""
+    covariance, axis = _stacked(covariances, _SIZE, _SIZE), _stacked(axes, _SIZE, _SIZE)
+    noise = _ROUNDING * np.einsum("sai,si->sa", np.abs(axis), _stacked(magnitudes, _SIZE))
+    spread = np.sqrt(np.einsum("sii->si", covariance))
+    regular = np.isfinite(covariance).all(axis=(1, 2)) & (spread > noise).all(axis=1)
+    covariance[~regular], spread[~regular], noise[~regular] = np.eye(_SIZE), 1, 0
+    correlation = covariance / spread[:, :, None] / spread[:, None, :]
+    beyond_noise = correlation - np.eye(_SIZE) * (noise / spread)[:, None, :] ** 2
+    regular &= np.linalg.eigvalsh(beyond_noise)[:, 0] > _ROUNDING
+    correlation[~regular] = np.eye(_SIZE)
+    along = np.linalg.solve(correlation, (_stacked(gaps, _SIZE) / spread)[:, :, None])[:, :, 0] / spread
+    return pd.Series(list(np.einsum("sa,sai->si", along, axis)), dtype=object).where(regular, None)
 
-    They are null for a sector with too few rows, a single label or a singular covariance matrix. Spark reduces the
-    rows to means and covariances, so only one five-by-five system per sector reaches Python.
-    """
-    means = ", ".join(f"avg({x})" for x in RATIOS)
-    scatter = ", ".join(f"covar_pop({min(x, y)}, {max(x, y)}) * count(*)" for x, y in product(RATIOS, RATIOS))
-    by_label = with_sector(labelled, companies).groupBy("sector", "label")
+
+def _moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per sector: counts, each label's means as `sound` and `failed`, and the pooled `covariance`, row by row."""
+    means = ", ".join(f"avg({x})" for x in columns)
+    scatter = ", ".join(f"covar_pop({min(x, y)}, {max(x, y)}) * count(*)" for x, y in product(columns, columns))
     moments = f"struct(array({means}) AS mean, array({scatter}) AS scatter) AS moments"
-    by_sector = by_label.agg(*exprs("count(*) AS n", moments)).groupBy("sector")
+    by_sector = rows.groupBy("sector", "label").agg(*exprs("count(*) AS n", moments)).groupBy("sector")
     sectors = by_sector.agg(
         *exprs(
             "sum(n) AS n_rows",
@@ -51,12 +66,33 @@ def sector_discriminants(labelled: DataFrame, companies: DataFrame, min_rows: in
             "max(IF(label = 1, moments, NULL)) AS failed",
         )
     )
-    pooled = "zip_with(sound.scatter, failed.scatter, (a, b) -> (a + b) / (n_rows - 2))"
-    covariance = f"IF(n_rows >= {max(min_rows, 3)}, {pooled}, NULL)"
-    gap = "zip_with(sound.mean, failed.mean, (a, b) -> a - b)"
-    solved = sectors.withColumn("w", F.pandas_udf(_solve_each, "array<double>")(*exprs(covariance, gap)))
-    positions = range(len(RATIOS))
-    cutoff = " + ".join(f"w[{i}] * (sound.mean[{i}] + failed.mean[{i}]) / 2" for i in positions)
-    return solved.selectExpr(
+    pooled = "zip_with(sound.scatter, failed.scatter, (a, b) -> (a + b) / greatest(n_rows - 2, 1)) AS covariance"
+    return sectors.selectExpr("sector", "n_rows", "n_events", pooled, "sound.mean AS sound", "failed.mean AS failed")
+
+
+def sector_discriminants(labelled: DataFrame, companies: DataFrame, min_rows: int = 30) -> DataFrame:
+    """Per sector, weights `w1` to `w5` under which higher scores are healthier, and the cut-off between the labels.
+
+    They are null for a sector with too few rows, a single label or a singular covariance matrix. Spark reduces the
+    rows to means and covariances, so only five-by-five systems, one per sector, reach Python.
+    """
+    rows = materialize(with_sector(labelled, companies).select("sector", "label", *RATIOS))
+    sectors, positions = materialize(_moments(rows, list(RATIOS))), range(_SIZE)
+    magnitudes = (f"sqrt(covariance[{i * (_SIZE + 1)}]) + least(abs(sound[{i}]), abs(failed[{i}]))" for i in positions)
+    frames = materialize(
+        sectors.where(f"n_rows >= {max(min_rows, 3)} AND covariance IS NOT NULL").select(
+            "sector",
+            F.pandas_udf(_principal_axes, "array<double>")("covariance").alias("axes"),
+            F.expr(f"array({', '.join(magnitudes)}) AS magnitudes"),
+        )
+    )
+    turned = {f"y{a}": " + ".join(f"axes[{a * _SIZE + i}] * {x}" for i, x in enumerate(RATIOS)) for a in positions}
+    along = lookup_join(rows, frames, ["sector"]).withColumns(dict(zip(turned, exprs(*turned.values()))))
+    inputs = exprs("covariance", "zip_with(sound, failed, (a, b) -> a - b)", "axes", "magnitudes")
+    measured = _moments(along, list(turned)).join(frames, "sector")
+    solved = measured.select("sector", F.pandas_udf(_weights, "array<double>")(*inputs).alias("w"))
+
+    cutoff = " + ".join(f"w[{i}] * (sound[{i}] + failed[{i}]) / 2" for i in positions)
+    return sectors.join(solved, "sector", "left").selectExpr(
         "sector", "n_rows", "n_events", *(f"w[{i}] AS w{i + 1}" for i in positions), f"{cutoff} AS cutoff"
     )

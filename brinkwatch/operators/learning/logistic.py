@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions.numbers import double
 from brinkwatch.functions.scores import weighted_sum
 
-_MAX_PASSES = 200
 # Convergence is quadratic, so the error after a step this small is of the order of its square.
 _LAST_STEP = 1e-5
 _FLAT = 1e-12
@@ -34,7 +33,7 @@ def log_loss(score: str) -> str:
     return f"(greatest(IF(label = 1, {score}, -({score})), 0D) + log1p(exp(-abs({score}))))"
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LogisticFit | None:
+def fit_logistic(rows: DataFrame, features: Sequence[str], max_passes: int = 200) -> LogisticFit | None:
     """Minimize the mean log loss over materialized rows. None if the features separate the labels."""
     moments = (f"struct(avg({feature}), stddev_pop({feature}))" for feature in features)
     n_rows, n_events, *spreads = rows.selectExpr("count(*)", "count_if(label = 1)", *moments).first()
@@ -54,7 +53,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LogisticFit | None
     basis = directions[:, varying] / np.sqrt(curvatures[varying])
 
     damping = 1.0
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         curvature = basis.T @ hessian @ basis
         every_row_is_right = loss * n_rows < math.log(2)
         if every_row_is_right or np.linalg.eigvalsh(curvature).min() < _FLAT:
@@ -70,7 +69,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LogisticFit | None
             point, (loss, gradient, hessian), damping = point + damping * step, trial, 1.0
         else:
             damping /= 2
-    raise RuntimeError(f"the logistic fit did not settle within {_MAX_PASSES} passes")
+    raise RuntimeError(f"the logistic fit did not settle within {max_passes} passes")
 
 
 def _derivatives(design: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

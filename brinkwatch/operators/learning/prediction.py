@@ -1,15 +1,15 @@
 """A trained model of next year's credit events: the Z-score, corrected by whatever else the events support."""
 
-import warnings
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from brinkwatch.functions.numbers import double
 from brinkwatch.operators.companies import with_sector
 from brinkwatch.operators.zscores import RATIOS
+from brinkwatch.parameters import ALTMAN, ZModel
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
 _RATIOS = [*RATIOS, "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"]
@@ -35,23 +35,21 @@ def prediction_features(metrics: DataFrame, companies: DataFrame) -> DataFrame:
     return with_sector(features, companies)
 
 
-def train_event_model(labelled_features: DataFrame, penalty: float = 200.0) -> PipelineModel:
-    """Fit a logistic regression, whose probabilities match the training event rate.
+def train_event_model(labelled_features: DataFrame, penalty: float = 200.0) -> PipelineModel | None:
+    """Fit a logistic regression, whose probabilities match the training event rate. None if there are no rows.
 
     The corrections are standardized and pay a ridge `penalty` on the summed loss. With few rows the model therefore
     stays close to the Z-score alone, and with many the penalty fades.
     """
     n_rows = labelled_features.count()
     if n_rows == 0:
-        warnings.warn("there are no company-years to train on, so the model predicts even odds", stacklevel=2)
-        one_of_each_label = labelled_features.sparkSession.range(2).toDF("label")
-        labelled_features = one_of_each_label.selectExpr("*", "'' AS sector", *(f"0D AS {name}" for name in FEATURES))
+        return None
     stages = [
         FeatureHasher(inputCols=["sector"], outputCol="sector_slot", numFeatures=_SECTOR_SLOTS),
         VectorAssembler(inputCols=[*_CORRECTIONS, "sector_slot"], outputCol="raw_corrections"),
         StandardScaler(inputCol="raw_corrections", outputCol="corrections"),
         VectorAssembler(inputCols=["z_level", "corrections"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=penalty / max(n_rows, 1), standardization=False, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=penalty / n_rows, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(labelled_features)
 
@@ -60,3 +58,9 @@ def with_event_probability(features: DataFrame, model: PipelineModel) -> DataFra
     """Add `event_probability`, from 0 to 1, to rows of `prediction_features`."""
     scored = model.transform(features).withColumn("event_probability", vector_to_array("probability")[1])
     return scored.selectExpr(*features.columns, "event_probability")
+
+
+def with_untrained_probability(features: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
+    """What can be said without any history: 1 / (1 + e^(Z - limit)), which gives even odds at the distress limit."""
+    odds_against = f"exp(sinh(z_level / 100D) - {double(model.distress_limit)})"
+    return features.selectExpr("*", f"1D / (1D + {odds_against}) AS event_probability")

@@ -1,9 +1,8 @@
 """Similarity by the four category scores: a company's closest peers, and the typical profiles in a panel."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,11 +11,18 @@ from brinkwatch.functions.numbers import double
 from brinkwatch.operators.composite import CATEGORIES
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.neighbours import nearest_neighbours
+from brinkwatch.operators.distributed.ordered import with_position
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
-_MAX_STARTS = 10
 # The share of rows that must lie nearest to their own cluster's mean.
 _SETTLED_SHARE = 0.99
+_MEAN = f"array({', '.join(f'avg({score})' for score in CATEGORIES)}) AS mean"
+
+
+class _Pass(NamedTuple):
+    centres: list[list[float]]
+    assigned: DataFrame
+    clusters: list[Row]
 
 
 def nearest_peers(latest: DataFrame, count: int = 5) -> DataFrame:
@@ -39,38 +45,53 @@ def _nearest_of(centres: Sequence[Sequence[float]]) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _settled_clusters(scores: DataFrame, count: int, seed: int) -> tuple[DataFrame, list[Row]]:
+def _band_means(scores: DataFrame, count: int) -> list[list[float]]:
+    """The mean profiles of equally large groups, cut in the order of the composite score."""
+    placed = with_position(scores, ["composite_score", *COMPANY_YEAR], "place")
+    size, larger = divmod(placed.count(), count)
+    band = F.expr(f"greatest((place - 1) DIV {size + 1}, (place - 1 - {larger}) DIV {size})")
+    return [mean for _, mean in sorted(placed.groupBy(band).agg(F.expr(_MEAN)).collect())]
+
+
+def _settled_clusters(scores: DataFrame, count: int, max_passes: int) -> tuple[DataFrame, list[Row]]:
     """The rows with their `centre`, and per centre the `mean` profile and the mean composite score as `health`.
 
-    k-means can starve a cluster, or stop too early where outliers have squeezed most scores together. Its result is
-    therefore checked, and if need be it starts again from other centres and with a finer tolerance.
+    Lloyd's algorithm, one aggregate per pass. It starts from the score bands, and no pass can raise the sum of squared
+    distances. A centre that attracts no row moves to the row that is furthest from its own.
     """
-    points = scores.select(array_to_vector(F.array(*CATEGORIES)).alias("features"))
-    profile = ", ".join(f"avg({score})" for score in CATEGORIES)
-    for start in range(_MAX_STARTS):
-        centres = KMeans(k=count, seed=seed + start, maxIter=100, tol=0.05 / 100**start).fit(points).clusterCenters()
+    centres, earlier = _band_means(scores, count), None
+    for _ in range(max_passes):
         assigned = scores.selectExpr("*", f"{_nearest_of(centres)} AS centre")
-        means = assigned.groupBy("centre").agg(*exprs(f"array({profile}) AS mean", "avg(composite_score) AS health"))
-        clusters = sorted(means.collect())
-        if len(clusters) == count:
-            stays = f"centre = {_nearest_of([cluster.mean for cluster in clusters])}"
-            if assigned.selectExpr(f"avg(int({stays}))").first()[0] >= _SETTLED_SHARE:
-                return assigned, clusters
-    raise RuntimeError(f"k-means found no {count} stable, non-empty clusters in {_MAX_STARTS} starts")
-
-
-def profile_clusters(scores: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
+        distance = f"array_min(array({', '.join(map(_distance_to, centres))}))"
+        summary = exprs(
+            _MEAN,
+            "avg(composite_score) AS health",
+            "count(*) AS n_rows",
+            f"count_if(centre = {_nearest_of(earlier.centres) if earlier else -1}) AS n_stayed",
+            f"max(struct({distance} AS distance, array({', '.join(CATEGORIES)}) AS point)) AS furthest",
+        )
+        clusters = sorted(assigned.groupBy("centre").agg(*summary).collect())
+        if sum(cluster.n_stayed for cluster in clusters) >= _SETTLED_SHARE * sum(c.n_rows for c in clusters):
+            return earlier.assigned, earlier.clusters
+        earlier = _Pass(centres, assigned, clusters) if len(clusters) == count else None
+        centres = [cluster.mean for cluster in clusters]
+        if len(centres) < count:
+            centres.append(max(cluster.furthest for cluster in clusters).point)
+    raise RuntimeError(f"k-means found no {count} stable, non-empty clusters in {max_passes} passes")
+
+
+def profile_clusters(scores: DataFrame, count: int = 5, max_passes: int = 300) -> DataFrame:
     """Group company-years by k-means into `count` non-empty clusters, or one per distinct profile if fewer.
 
     Clusters are numbered from 1 by rising mean composite score, and `distance` is measured to the cluster's mean.
-    The scores are read several times.
+    They are never looser than equally large bands of the composite score. The scores are read once for every pass.
     """
     shown = [*COMPANY_YEAR, "composite_score"]
     count = scores.select(*CATEGORIES).distinct().limit(count).count()
     if count < 2:
         return scores.selectExpr(*shown, "1 AS cluster", "0D AS distance")
 
-    assigned, clusters = _settled_clusters(scores, count, seed)
+    assigned, clusters = _settled_clusters(scores, count, max_passes)
     by_health = ", ".join(str(cluster.centre) for cluster in sorted(clusters, key=lambda cluster: cluster.health))
     distances = ", ".join(_distance_to(cluster.mean) for cluster in clusters)
     return assigned.selectExpr(

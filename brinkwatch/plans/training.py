@@ -1,6 +1,7 @@
 """Fitting models to observed credit events, and keeping them in the warehouse for later scoring."""
 
 import uuid
+import warnings
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -54,15 +55,22 @@ def model_with_stored_weights(warehouse: Warehouse, model: CompositeModel) -> Co
 
 
 def fit_event_model(job: Job, last_training_year: int = 2019) -> DataFrame:
-    """Train on the years up to the given one, save the model, and store its predictions for all later years."""
+    """Train on the years up to the given one, save the model, and store its predictions for all later years.
+
+    If there are no such years, no model is saved and the predictions follow a fixed curve of the Z-score.
+    """
     features = prediction.prediction_features(_metrics(job), job.companies())
     labelled = materialize(with_label(features, job.inputs.read(DISTRESS_EVENTS)))
+    later = labelled.where(f"year > {last_training_year:d}")
     model = prediction.train_event_model(labelled.where(f"year <= {last_training_year:d}"))
-    folder = f"_models/{uuid.uuid4().hex}"
-    model.save(job.warehouse.folder / folder)
-
-    predicted = prediction.with_event_probability(labelled.where(f"year > {last_training_year:d}"), model)
-    card = job.spark.sql(f"SELECT '{folder}' AS folder, {last_training_year:d} AS last_training_year")
+    if model is None:
+        warnings.warn("there are no company-years to train on, so predictions rest on Z alone", stacklevel=2)
+        folder, predicted = None, prediction.with_untrained_probability(later, job.settings.z_model)
+    else:
+        folder, predicted = f"_models/{uuid.uuid4().hex}", prediction.with_event_probability(later, model)
+        model.save(job.warehouse.folder / folder)
+
+    card = job.spark.sql("SELECT string(?) AS folder, ? AS last_training_year", args=[folder, last_training_year])
     job.warehouse.commit(
         [
             Replace(EVENT_MODEL, card),
@@ -74,4 +82,7 @@ def fit_event_model(job: Job, last_training_year: int = 2019) -> DataFrame:
 
 def stored_event_model(warehouse: Warehouse) -> PipelineModel:
     """The model that `fit_event_model` saved last."""
-    return PipelineModel.load(warehouse.folder / warehouse.read(EVENT_MODEL).first().folder)
+    folder = warehouse.read(EVENT_MODEL).first().folder
+    if folder is None:
+        raise LookupError("the last fit had nothing to train on and saved no model")
+    return PipelineModel.load(warehouse.folder / folder)

@@ -1,6 +1,7 @@
 """Fitted models against direct computations and held-out accuracy."""
 
 from datetime import date, datetime
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from brinkwatch.plans.job import Job
 from brinkwatch.queries import learning
 from brinkwatch.queries.sql import statement
 from brinkwatch.sources.schemas import COMPANIES, COMPOSITE_SCORES, DISTRESS_EVENTS, STATEMENT_TABLES
-from tests.builders import company_list, frame, random_panel, statements, write_folder
+from tests.builders import company_list, frame, random_panel, statements, write_folder, year_with_z
 from tests.support import assert_same_rows, keyed, run_sql, sample_dir
 
 
@@ -153,6 +154,26 @@ def test_discriminants_match_a_direct_solution_and_are_null_where_none_exists(sp
             assert found[name][1:] == (len(values), failed.sum(), *[None] * 6)
 
 
+def test_one_huge_row_does_not_make_a_sector_singular(spark):
+    labels = np.arange(60) % 5 == 0
+    ratios = np.random.default_rng(4).normal(1, 0.3, (60, 5)) - 0.2 * labels[:, None]
+    # Total assets given in billions.
+    ratios[7] *= [1e9, 1e9, 1e9, 1, 1e9]
+    rows = [("A", *values, int(label)) for values, label in zip(ratios, labels)]
+    labelled = frame(spark, "ticker string, x1 double, x2 double, x3 double, x4 double, x5 double, label int", rows)
+    (found,) = discriminant.sector_discriminants(labelled, frame(spark, COMPANIES, [])).collect()
+
+    exact = np.vectorize(Fraction)(ratios)
+    sound, failed = exact[~labels].mean(axis=0), exact[labels].mean(axis=0)
+    centred = exact - np.where(labels[:, None], failed, sound)
+    system = np.column_stack([centred.T @ centred / 58, sound - failed])
+    for pivot in range(5):
+        row = system[pivot] / system[pivot, pivot]
+        system -= np.outer(system[:, pivot], row)
+        system[pivot] = row
+    assert found[3:8] == pytest.approx(system[:, 5].astype(float).tolist(), rel=1e-5)
+
+
 def test_predictions_rank_held_out_years_as_well_as_z_and_are_calibrated(spark):
     data_dir = sample_dir("sf0.1")
     predicted = learning.predict_next_year_distress(spark, data_dir).toArrow().to_pandas()
@@ -182,10 +203,13 @@ def test_a_history_without_events_predicts_none(spark, tmp_path):
     assert [row.event_probability for row in predicted.collect()] == [0] * 5
 
 
-def test_no_history_at_all_predicts_even_odds_with_a_warning(spark, tmp_path):
+def test_no_history_at_all_saves_no_model_and_predicts_from_z(spark, tmp_path):
+    job = job_on(spark, tmp_path, [year_with_z("A", 2020, 1.81), year_with_z("B", 2020, 1.81 + np.log(3))], [])
     with pytest.warns(UserWarning, match="no company-years"):
-        predicted = training.fit_event_model(job_on(spark, tmp_path, random_panel(5, [2020]), []))
-    assert [row.event_probability for row in predicted.collect()] == [0.5] * 5
+        predicted = training.fit_event_model(job)
+    assert [row.event_probability for row in sorted(predicted.collect())] == pytest.approx([0.5, 0.25])
+    with pytest.raises(LookupError):
+        training.stored_event_model(job.warehouse)
 
 
 def cluster(spark, points: np.ndarray) -> list:
@@ -209,6 +233,18 @@ def test_clusters_are_stable_ordered_and_tighter_than_score_bands(spark, scale):
     assert sum(row.distance**2 for row in rows) < sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
 
 
+def test_clusters_beat_score_bands_even_where_the_bands_are_nearly_the_best(spark):
+    steps = np.repeat([0.0, 1.0, 2.0, 3.0, 1e4], 40)
+    points = steps[:, None] + np.random.default_rng(5).normal(0, 0.01, (200, 4))
+    band_cost = sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.split(points, 5))
+    assert sum(row.distance**2 for row in cluster(spark, points)) <= band_cost * (1 + 1e-9)
+
+
+def test_a_dominant_profile_leaves_no_cluster_empty(spark):
+    points = np.vstack([np.full((500, 4), 0.1), np.arange(20.0).reshape(5, 4)])
+    assert {row.cluster for row in cluster(spark, points)} == {1, 2, 3, 4, 5}
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 3])
 def test_few_distinct_profiles_get_a_cluster_each(spark, distinct):
     rows = cluster(spark, np.repeat(np.arange(distinct * 4.0).reshape(-1, 4), 7, axis=0))
@@ -248,3 +284,13 @@ def test_planted_errors_are_flagged_and_nothing_else(spark):
         ("C0004", 2021): "change_of_scale",
     }
     assert flagged["C0001", 2018].worst_metric == "asset_turnover"
+    assert flagged["C0001", 2018].n_years == 8
+
+
+def test_short_histories_are_judged_by_the_same_rule(spark):
+    rows = random_panel(60, range(2015, 2023))
+    odd = rows[0] | {"current_liabilities": rows[0]["current_assets"] / 25}
+    histories = {"ONCE": [odd], "ALWAYS": [odd, odd], "SLIP": [rows[0], odd]}
+    rows += [row | {"ticker": ticker, "year": 2000 + n} for ticker, own in histories.items() for n, row in enumerate(own)]
+    flagged = anomalies.statement_anomalies(composite.metric_panel(statements(spark, rows)), frame(spark, COMPANIES, []))
+    assert sorted((row.ticker, row.year, row.n_years) for row in flagged.collect()) == [("ONCE", 2000, 1), ("SLIP", 2001, 2)]
