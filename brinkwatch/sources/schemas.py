@@ -6,11 +6,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, the columns that identify a row, and the SQL type of each column."""
+    """A table's name, the columns that identify a row, and the SQL type of each column.
+
+    Stored files are sorted by the key, unless readers mostly filter by the columns `sorted_by`.
+    """
 
     name: str
     key: list[str]
     types: Mapping[str, str]
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -159,6 +163,26 @@ STRESS_RESULTS = declare(
     zone="string",
     z_change="double",
 )
+CREDIT_LOSSES = declare(
+    "credit_losses",
+    ["ticker", "scenario"],
+    ticker="string",
+    scenario="string",
+    **doubles("exposure", "baseline_loss", "expected_loss", "tail5_loss", "tail1_loss"),
+)
+RANKING_HISTORY = declare(
+    "ranking_history",
+    ["month_end", "ticker"],
+    month_end="date",
+    risk_rank="bigint",
+    ticker="string",
+    year="int",
+    zone="string",
+    **doubles("composite_score", "distress_probability"),
+    assessment="string",
+    previous_rank="bigint",
+    previous_assessment="string",
+)
 
 # Quarantine.
 

@@ -106,6 +106,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._last_seen = 0
 
     def tables(self) -> dict[str, list[str]]:
         """The folders now in use by each table. Any other is history, or a write that is not committed yet."""
@@ -147,19 +148,26 @@ class Warehouse:
                 record["changed_since_note"] = sorted(changed.union(current["changed_since_note"]))
             else:
                 record |= {"note": note, "changed_since_note": []}
-            self.folder.publish_text(f"_commits/{record['number']:012d}.json", json.dumps(record))
+            self.folder.publish_text(_commit_file(record["number"]), json.dumps(record))
 
     def _newest_commit(self) -> dict:
-        name = self.folder.last_match("_commits/*.json")
-        if name is None:
-            return {"number": 0, "tables": {}, "note": {}, "changed_since_note": []}
-        return json.loads(self.folder.read_text(f"_commits/{name}"))
+        """Commits are listed only once. From then on it is enough to look for the successors of the last one seen."""
+        number = self._last_seen
+        if not self.folder.exists(_commit_file(number)):
+            name = self.folder.last_match("_commits/*.json")
+            if name is None:
+                return {"number": 0, "tables": {}, "note": {}, "changed_since_note": []}
+            number = int(name.removesuffix(".json"))
+        while self.folder.exists(_commit_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return json.loads(self.folder.read_text(_commit_file(number)))
 
     def _apply(self, change: Change, entry: Entry | None) -> Entry:
         """Write one change and describe the table that results."""
         match change:
             case Replace(name, rows):
-                return self._write(name, [], rows)
+                return self._write(Table(name, [], {}), rows)
             case Create(table, initial):
                 return entry or self._write_table(table, empty(self.spark, table) if initial is None else initial)
             case Upsert(table, rows) if entry:
@@ -177,7 +185,7 @@ class Warehouse:
         patch = _typed(rows, table)
         if removed is not None:
             patch = patch.unionByName(removed.selectExpr(*table.key, f"true AS {_REMOVED}"), allowMissingColumns=True)
-        return entry | {"folders": entry["folders"] + self._write(table.name, table.key, patch)["folders"]}
+        return entry | {"folders": entry["folders"] + self._write(table, patch)["folders"]}
 
     def _compacted(self, table: Table, entry: Entry) -> Entry:
         """Fold large patches into the table. Merge many small ones among themselves, which is far cheaper."""
@@ -185,17 +193,17 @@ class Warehouse:
         if sum(map(self.folder.size, patches)) >= _REWRITE_AT_SHARE * self.folder.size(base):
             return self._write_table(table, self._rows(entry))
         if len(patches) > _MAX_PATCHES:
-            patches = self._write(table.name, table.key, self._patches(entry))["folders"]
+            patches = self._write(table, self._patches(entry))["folders"]
         return entry | {"folders": [base, *patches]}
 
     def _write_table(self, table: Table, rows: DataFrame) -> Entry:
-        return self._write(table.name, table.key, _typed(rows, table))
+        return self._write(table, _typed(rows, table))
 
-    def _write(self, name: str, key: list[str], rows: DataFrame) -> Entry:
-        part = f"{name}/{uuid.uuid4().hex}"
-        # Files sorted by key let a lookup skip most pages by their minimum and maximum.
-        (rows.sortWithinPartitions(*key) if key else rows).write.parquet(self.folder / part)
-        return {"schema": rows.schema.jsonValue(), "key": key, "folders": [part]}
+    def _write(self, table: Table, rows: DataFrame) -> Entry:
+        part, order = f"{table.name}/{uuid.uuid4().hex}", table.sorted_by or table.key
+        # Sorted files let a lookup skip most pages by their minimum and maximum.
+        (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self.folder / part)
+        return {"schema": rows.schema.jsonValue(), "key": table.key, "folders": [part]}
 
     def _rows(self, entry: Entry) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
@@ -220,5 +228,9 @@ class Warehouse:
         return merged.drop("_patch", "_age")
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"
+
+
 def _typed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))

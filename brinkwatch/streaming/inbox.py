@@ -59,6 +59,18 @@ class Inbox:
         return writer.start(checkpointLocation=warehouse.folder / f"_streams/{name}")
 
 
+def touched_rows(stored: DataFrame, batch: DataFrame, column: str, max_listed: int = 1_000) -> DataFrame:
+    """The stored rows whose value of the table's leading key column occurs in a batch.
+
+    The values of a small batch become a filter, which lets the scan skip the pages of all other keys.
+    """
+    keys = batch.select(column).dropna().distinct()
+    values = [value for (value,) in keys.take(max_listed + 1)]
+    if len(values) > max_listed:
+        return stored.join(keys, column, "left_semi")
+    return stored.where(stored[column].isin(values))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the streams of one job end. If one fails, stop the others and raise its error."""
     try:

@@ -8,7 +8,7 @@ from brinkwatch.plans.job import Job
 from brinkwatch.sources.schemas import QUARTERLY_REPORTS, declare, doubles
 from brinkwatch.sources.scratch import materialize
 from brinkwatch.sources.warehouse import Change, Create, Patch, upserted
-from brinkwatch.streaming.inbox import Inbox
+from brinkwatch.streaming.inbox import Inbox, touched_rows
 
 QUARTERS = declare(
     "quarters",
@@ -40,7 +40,7 @@ def start_watch_list(job: Job, inbox: Inbox) -> list[StreamingQuery]:
 
     def reassess(changed: DataFrame) -> list[Change]:
         filers = changed.select("ticker").distinct()
-        quarters = upserted(warehouse.read(QUARTERS).join(filers, "ticker", "left_semi"), changed, QUARTERS.key)
+        quarters = upserted(touched_rows(warehouse.read(QUARTERS), changed, "ticker"), changed, QUARTERS.key)
         watched = materialize(deterioration_watch(trailing_z(quarters, model), model))
         unscorable = filers.join(watched, "ticker", "left_anti")
         return [Patch(QUARTERS, changed), Patch(WATCH_LIST, watched, removed=unscorable)]

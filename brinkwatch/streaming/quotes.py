@@ -1,17 +1,19 @@
 """Streams over market quotes: a live Z-score per company, and alerts when a quote moves it into another zone."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brinkwatch.functions import exprs
 from brinkwatch.operators import market
-from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.picks import latest_year, newest
 from brinkwatch.operators.zscores import BOOK_AMOUNTS, z_inputs, z_panel
 from brinkwatch.plans.job import Job
-from brinkwatch.sources.schemas import COMPANY_YEAR, MARKET_QUOTES, declare
+from brinkwatch.sources.schemas import COMPANY_YEAR, MARKET_QUOTES, Table, declare
 from brinkwatch.sources.scratch import materialize
-from brinkwatch.sources.warehouse import Change, Create, Patch, Upsert, empty
+from brinkwatch.sources.warehouse import Change, Create, Patch, Upsert, Warehouse, empty
 from brinkwatch.streaming.inbox import Inbox
 
 LIVE_Z = declare(
@@ -32,9 +34,15 @@ _QUOTE = {
     "statement_year": "int",
     "z_score": "double",
 }
-# A log without a key, which is cheap to extend and to read. Each quote keeps the score it first got.
-SCORED_QUOTES = declare("scored_quotes", [], **_QUOTE, zone="string")
-ZONE_ALERTS = declare("zone_alerts", ["quote_id"], **_QUOTE, from_zone="string", to_zone="string")
+# The log has no key, which makes it cheap to extend. Each quote keeps the score it first got. Log and alerts are stored
+# in time order, so that a batch can skip everything before its own quotes.
+SCORED_QUOTES = replace(declare("scored_quotes", [], **_QUOTE, zone="string"), sorted_by=("quoted_at",))
+ZONE_ALERTS = replace(
+    declare("zone_alerts", ["quote_id"], **_QUOTE, from_zone="string", to_zone="string"), sorted_by=("quoted_at",)
+)
+QUOTE_SPANS = declare(
+    "quote_spans", ["ticker"], ticker="string", first_at="timestamp_ntz", last_at="timestamp_ntz", last_zone="string"
+)
 
 
 def start_live_z(job: Job, inbox: Inbox) -> list[StreamingQuery]:
@@ -52,28 +60,54 @@ def start_live_z(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     return [inbox.start_stateful("live_z", newest_quotes, warehouse, rescore)]
 
 
+def _spans(quotes: DataFrame) -> DataFrame:
+    last_zone = f"max_by(zone, struct({', '.join(market.QUOTE_ORDER)})) AS last_zone"
+    return quotes.groupBy("ticker").agg(*exprs("min(quoted_at) AS first_at", "max(quoted_at) AS last_at", last_zone))
+
+
+def revise_alerts(warehouse: Warehouse, arrived: DataFrame) -> list[Change]:
+    """The changes that a materialized batch of scored quotes calls for.
+
+    Each company is re-examined only `since` its earliest new quote. The zone that it was in just before is the one its
+    first later alert left, or failing that its last zone. So nothing older than the batch's late quotes is read, and
+    for a batch without late quotes no history at all.
+    """
+    earliest = arrived.groupBy("ticker").agg(F.expr("min(quoted_at) AS since"))
+    touched = materialize(earliest.join(warehouse.read(QUOTE_SPANS), "ticker", "left"))
+    late = touched.where("since <= last_at").select("ticker", "since")
+    horizon = F.lit(late.selectExpr("string(min(since))").first()[0]).cast("timestamp_ntz")
+
+    def overtaken(table: Table) -> DataFrame:
+        recent = warehouse.read(table).where(F.col("quoted_at") >= horizon)
+        return recent.join(late, "ticker").where("quoted_at >= since").drop("since")
+
+    standing = overtaken(ZONE_ALERTS)
+    left = standing.groupBy("ticker").agg(F.expr(f"min_by(from_zone, struct({', '.join(market.QUOTE_ORDER)})) AS left_zone"))
+    openings = touched.join(left, "ticker", "left").where("first_at < since")
+    lead_ins = openings.selectExpr("ticker", "first_at AS quoted_at", "coalesce(left_zone, last_zone) AS zone")
+    quotes = arrived.selectExpr("*", "false AS seen").unionByName(overtaken(SCORED_QUOTES).selectExpr("*", "true AS seen"))
+    steps = materialize(market.zone_steps(newest(quotes, ["quote_id"], ["seen"]).unionByName(lead_ins, True)))
+
+    withdrawn = steps.where("from_zone = to_zone").join(standing, "quote_id", "left_semi")
+    return [
+        Patch(SCORED_QUOTES, steps.where("NOT seen")),
+        Patch(ZONE_ALERTS, steps.where("from_zone != to_zone"), removed=withdrawn),
+        Patch(QUOTE_SPANS, _spans(steps)),
+    ]
+
+
 def start_zone_alerts(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     """Keep a table of the quotes that changed a company's zone. A late quote can add alerts and withdraw them.
 
     Scored quotes are kept in a table and not in per-company state, which one much-quoted company would overflow.
-    A batch re-examines each company only from its earliest new quote on, starting from the quote just before.
     """
     warehouse = job.warehouse
-    warehouse.commit([Create(SCORED_QUOTES), Create(ZONE_ALERTS)])
     books = materialize(z_inputs(job.statements()).selectExpr(*COMPANY_YEAR, *BOOK_AMOUNTS))
+    spans = _spans(warehouse.read(SCORED_QUOTES)) if warehouse.has(SCORED_QUOTES) else None
+    warehouse.commit([Create(SCORED_QUOTES), Create(ZONE_ALERTS), Create(QUOTE_SPANS, spans)])
 
     def revise(quotes: DataFrame) -> list[Change]:
-        arrived = materialize(market.scored_quotes(quotes, books, job.settings.z_model))
-        earliest = materialize(arrived.groupBy("ticker").agg(F.expr("min(quoted_at) AS since")))
-        history = lookup_join(warehouse.read(SCORED_QUOTES), earliest, ["ticker"])
-        just_before = newest(history.where("quoted_at < since"), ["ticker"], market.QUOTE_ORDER)
-        affected = history.where("quoted_at >= since").union(just_before).selectExpr("* EXCEPT (since)", "true AS seen")
-        once_each = newest(arrived.selectExpr("*", "false AS seen").unionByName(affected), ["quote_id"], ["seen"])
-        steps = market.zone_steps(once_each)
-        standing = warehouse.read(ZONE_ALERTS).selectExpr("quote_id", "true AS was_alert")
-        revised = materialize(steps.join(standing, "quote_id", "left").where("from_zone != to_zone OR was_alert"))
-        alerts, withdrawn = revised.where("from_zone != to_zone"), revised.where("from_zone = to_zone")
-        return [Patch(SCORED_QUOTES, steps.where("NOT seen")), Patch(ZONE_ALERTS, alerts, removed=withdrawn)]
+        return revise_alerts(warehouse, materialize(market.scored_quotes(quotes, books, job.settings.z_model)))
 
     quotes = market.valid_quotes(inbox.stream(job.spark, MARKET_QUOTES))
     return [inbox.start("zone_alerts", quotes, warehouse, revise)]

@@ -18,7 +18,7 @@ from brinkwatch.sources.schemas import (
 )
 from brinkwatch.sources.scratch import materialize
 from brinkwatch.sources.warehouse import Change, Create, Patch
-from brinkwatch.streaming.inbox import Inbox
+from brinkwatch.streaming.inbox import Inbox, touched_rows
 
 # Which filing each company-year was last loaded from.
 LOADED_FILINGS = declare(
@@ -62,12 +62,13 @@ def start_load(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     """
     warehouse, companies = job.warehouse, job.companies()
     opening = [Create(table, job.opening_rows(table)) for table in STATEMENT_TABLES]
-    warehouse.commit([*opening, Create(LOADED_FILINGS), Create(REJECTED_ITEMS)])
     caps = feed.caps_by_fetch(job.inputs.read(FETCH_LOG))
+    warehouse.commit([*opening, Create(LOADED_FILINGS), Create(REJECTED_ITEMS), *job.quarantine()])
     recency = f"struct({', '.join(feed.FILING_ORDER)})"
 
     def load(changed_filings: DataFrame) -> list[Change]:
-        loaded = warehouse.read(LOADED_FILINGS).selectExpr(*COMPANY_YEAR, f"{recency} AS loaded")
+        loaded = touched_rows(warehouse.read(LOADED_FILINGS), changed_filings, "ticker")
+        loaded = loaded.selectExpr(*COMPANY_YEAR, f"{recency} AS loaded")
         offered = feed.filings_in_force(changed_filings, companies).join(loaded, COMPANY_YEAR, "left")
         accepted = feed.with_clean_amounts(offered.where(f"loaded IS NULL OR {recency} >= loaded").drop("loaded"))
         batch = materialize(feed.with_market_cap(accepted, caps))
@@ -105,8 +106,7 @@ def start_fetch_scoring(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     warehouse.commit([Create(FETCH_PARTS), Create(FETCH_SCORES)])
 
     def score(arrived: DataFrame) -> list[Change]:
-        touched = arrived.select(*FETCH_PARTS.key).distinct()
-        known = warehouse.read(FETCH_PARTS).join(touched, FETCH_PARTS.key, "left_semi")
+        known = touched_rows(warehouse.read(FETCH_PARTS), arrived, "fetch_id")
         parts = materialize(_merged_parts(known, feed.listed_items(arrived, companies)))
         complete = with_z_score(parts.where("fetched_at IS NOT NULL AND period_end IS NOT NULL"), job.settings.z_model)
         scores = complete.selectExpr(
