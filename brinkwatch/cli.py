@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.operators.reports import MONEY_UNITS
 from brinkwatch.parameters import DEFAULTS, SHOCK_SOURCES, WEIGHT_PRESETS, Settings, Simulation
-from brinkwatch.plans import overview, refresh, training
+from brinkwatch.plans import overview, publishing, refresh, saved_model, training
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import run_all, run_stages
-from brinkwatch.plans.stages import STAGES
+from brinkwatch.plans.stages import OPTIONAL_STAGES, STAGES
 from brinkwatch.queries.catalog import all_queries
 from brinkwatch.session import build_session
 from brinkwatch.sources.landing import FORMATS, write_landed
@@ -33,7 +33,13 @@ REFRESHES = {
     "composite_scores": refresh.refresh_composite_scores,
     "stress_results": refresh.refresh_stress_results,
 }
-FITS = {"curve": training.fit_curve, "weights": training.fit_weights, "event_model": training.fit_event_model}
+SINGLE_STAGES = STAGES | OPTIONAL_STAGES
+FITS = {
+    "curve": training.fit_curve,
+    "weights": training.fit_weights,
+    "event_model": training.fit_event_model,
+    "scoring_model": saved_model.save_model,
+}
 STORED_FITS = {"curve": training.model_with_stored_curve, "weights": training.model_with_stored_weights}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -46,6 +52,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> Job:
         shock_source=args.shocks,
         histogram_scenario=args.histogram_scenario,
         compared_scenarios=tuple(args.compare),
+        recovery_rate=args.recovery_rate,
     )
     job = Job.between(spark, args.input, args.warehouse, settings)
     if args.use_fitted:
@@ -63,7 +70,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run single stages on what the warehouse already holds."""
-    run_stages(_job(spark, args), *(STAGES[name] for name in args.names))
+    run_stages(_job(spark, args), *(SINGLE_STAGES[name] for name in args.names))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the current statements, results and chart data as plain Parquet folders."""
+    publishing.publish_results(_job(spark, args), args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,7 +123,10 @@ def build_parser() -> argparse.ArgumentParser:
     model.add_argument("--draws", type=int, default=DEFAULTS.simulation.draws, help="random shocks per scenario")
     model.add_argument("--seed", type=int, default=DEFAULTS.simulation.seed)
     model.add_argument("--histogram-scenario", default=DEFAULTS.histogram_scenario)
-    model.add_argument("--compare", nargs="+", default=(), help="scenarios of the bar chart, if not all")
+    model.add_argument(
+        "--compare", nargs="*", default=DEFAULTS.compared_scenarios, help="scenarios of the bar chart; none for all"
+    )
+    model.add_argument("--recovery-rate", type=float, default=DEFAULTS.recovery_rate, help="for credit losses, 0 to 1")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print")
     output.add_argument("--export", help="write all rows to this new folder instead of printing some")
     output.add_argument("--format", choices=FORMATS, default="parquet", help="file format of the export")
@@ -127,7 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     job = (source, store, model)
     add(_run, *job, output)
-    add(_stage, *job).add_argument("names", nargs="+", choices=STAGES)
+    add(_stage, *job).add_argument("names", nargs="+", choices=SINGLE_STAGES)
+    add(_publish, *job).add_argument("--output", required=True, help="folder of the datasets; created if absent")
     add(_refresh, *job, output).add_argument("table", choices=REFRESHES)
     add(_fit, *job, output).add_argument("model", choices=FITS)
     lookup = add(_lookup, *job, output)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from brinkwatch.sources.schemas import COMPANY_YEAR
 # The radar chart's axes, in the order of the category scores.
 AXES = ("Altman Z-Score", "Profitability", "Liquidity", "Efficiency")
 _LEGEND = ["company_name", "display_order"]
-_MAX_AXIS_VALUES = 10_000
 
 
 def z_timeline(z_scores: DataFrame, companies: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def z_timeline(z_scores: DataFrame, companies: DataFrame) -> DataFrame:
     return listed(points, companies, *_LEGEND).selectExpr("ticker", *_LEGEND, "year", "z_score", "point_no", "is_last")
 
 
-def axis_values(rows: DataFrame, column: str) -> list:
-    """The distinct years or scenarios that span a chart, ascending. Their number does not grow with the companies."""
-    values = sorted(value for (value,) in rows.select(column).distinct().take(_MAX_AXIS_VALUES + 1))
-    if len(values) > _MAX_AXIS_VALUES:
-        raise ValueError(f"{column} has more than {_MAX_AXIS_VALUES} distinct values, too many for a chart's axis")
+def axis_values(rows: DataFrame, column: str, limit: int = 10_000) -> list:
+    """The distinct years or scenarios that span a chart, ascending. More than `limit` of them are refused."""
+    values = sorted(value for (value,) in rows.select(column).distinct().take(limit + 1))
+    if len(values) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values, too many for a chart's axis")
     return values
 
 
@@ -60,11 +60,19 @@ def category_profile(latest: DataFrame) -> DataFrame:
     return latest.selectExpr(*COMPANY_YEAR, f"inline(array({axes}))")
 
 
+def _median_columns(scenarios: Sequence[str]) -> dict[str, str]:
+    """A column name for each scenario: 'Rate Shock' gives `rate_shock_z`, or `rate_shock_2_z` if that is taken."""
+    columns: dict[str, str] = {}
+    for scenario in dict.fromkeys(scenarios):
+        stem = re.sub(r"\W+", "_", scenario.lower())
+        names = (f"{stem}_z" if number == 1 else f"{stem}_{number}_z" for number in count(1))
+        columns[next(name for name in names if name not in columns and name != "baseline_z")] = scenario
+    return columns
+
+
 def stress_comparison(stress_results: DataFrame, companies: DataFrame, scenarios: Sequence[str]) -> DataFrame:
-    """Each listed company's baseline Z beside its median Z per scenario: 'Rate Shock' gives `rate_shock_z`."""
-    columns = {re.sub(r"\W+", "_", scenario.lower()) + "_z": scenario for scenario in scenarios}
-    if len(columns) < len(scenarios) or "baseline_z" in columns:
-        raise ValueError(f"these scenario names do not give distinct column names: {list(scenarios)}")
+    """Each listed company's baseline Z beside its median Z per scenario, null for a scenario without results."""
+    columns = _median_columns(scenarios)
     medians = [
         F.max(F.when(F.col("scenario") == scenario, F.col("median_z"))).alias(column)
         for column, scenario in columns.items()

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from brinkwatch.operators.stress import draws
 from brinkwatch.parameters import DEFAULTS, Settings
 from brinkwatch.sources.inputs import InputFolder, Statements
-from brinkwatch.sources.schemas import COMPANIES, SCENARIOS, STATEMENT_TABLES, SUPPLIED_SHOCKS, Table
+from brinkwatch.sources.publication import Publication
+from brinkwatch.sources.schemas import COMPANIES, SCENARIOS, STATEMENT_TABLES, SUPPLIED_SHOCKS, UNREADABLE_RECORDS, Table
 from brinkwatch.sources.scratch import scratch_folder
-from brinkwatch.sources.warehouse import Warehouse
+from brinkwatch.sources.warehouse import Change, Upsert, Warehouse, empty
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class Job:
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
+    @property
+    def charts(self) -> Publication:
+        """Where the chart datasets are published."""
+        return Publication(self.spark, self.warehouse.folder / "charts")
+
     def companies(self) -> DataFrame:
         return self.inputs.read(COMPANIES)
 
@@ -45,6 +51,21 @@ class Job:
         """The rows that a new warehouse table starts from: those of the input folder, if it has the table."""
         return self.inputs.read(table) if self.inputs.has(table) else None
 
+    def opening_statements(self) -> Statements:
+        """The statement tables as they were before any load."""
+        read, has = self.inputs.read, self.inputs.has
+        return Statements(*(read(table) if has(table) else empty(self.spark, table) for table in STATEMENT_TABLES))
+
+    def quarantine(self) -> list[Change]:
+        """The change that keeps the unreadable records of every input that this job has read so far."""
+        unreadable = self.inputs.unreadable()
+        return [] if unreadable is None else [Upsert(UNREADABLE_RECORDS, unreadable)]
+
+    def scenario_names(self) -> DataFrame:
+        """The scenarios that `shocks` covers. Any other in the warehouse has been retired."""
+        source = self.inputs.read(SUPPLIED_SHOCKS) if self.settings.shock_source == "supplied" else self.scenarios()
+        return source.select("scenario").distinct()
+
     def scenarios(self) -> DataFrame:
         return self.inputs.read(SCENARIOS) if self.inputs.has(SCENARIOS) else draws.standard_scenarios(self.spark)
 

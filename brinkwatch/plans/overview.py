@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from brinkwatch.operators import reports
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import attempts_by_table
+from brinkwatch.sources.publication import Publication
 from brinkwatch.sources.schemas import COMPANY_YEAR, COMPOSITE_SCORES, STATEMENT_TABLES, STRESS_RESULTS, Z_SCORES
 from brinkwatch.sources.warehouse import Warehouse
 
@@ -23,7 +24,8 @@ _CHART_TOTALS = {
 def risk_overview(warehouse: Warehouse) -> DataFrame:
     """Each company's newest scores, label and rank beside its stress results, one row per scenario."""
     stress = warehouse.read(STRESS_RESULTS).withColumnRenamed("zone", "stressed_zone")
-    return stress.join(warehouse.read("distress_ranking"), COMPANY_YEAR).selectExpr(
+    reported = stress.join(warehouse.read("scenario_vulnerability"), STRESS_RESULTS.key, "left_semi")
+    return reported.join(warehouse.read("distress_ranking"), COMPANY_YEAR).selectExpr(
         "ticker",
         "scenario",
         "year",
@@ -50,10 +52,10 @@ def company_lookup(job: Job, ticker: str | None = None, unit: str = "billions")
     return reports.company_history(income, z, scores, [] if ticker is None else [ticker], unit)
 
 
-def chart_inventory(warehouse: Warehouse) -> DataFrame:
+def chart_inventory(charts: Publication) -> DataFrame:
     """Rows, tickers and a control sum for each of the five chart datasets."""
     counted = (
-        warehouse.read(name).selectExpr(
+        charts.read(name).selectExpr(
             f"'{name}' AS dataset",
             "count(*) AS n_rows",
             "count(DISTINCT ticker) AS n_tickers",

@@ -21,7 +21,7 @@ _RUN_INPUTS = (STATEMENT_ITEMS, FETCH_LOG, COMPANIES, SCENARIOS, SUPPLIED_SHOCKS
 def run_stages(job: Job, *stages: Stage) -> None:
     """Run the given stages in order, committing after each."""
     for stage in stages:
-        job.warehouse.commit(stage(job))
+        job.warehouse.commit([*stage(job), *job.quarantine()])
 
 
 def run_all(job: Job, stages: Mapping[str, Stage] = STAGES) -> list[str]:
@@ -43,7 +43,7 @@ def run_all(job: Job, stages: Mapping[str, Stage] = STAGES) -> list[str]:
         changes = stages[name](job)
         tables = [table_name(change.table) for change in changes]
         progress["finished"][name] = {"attempt": progress["attempt"], "tables": tables}
-        job.warehouse.commit(changes, progress)
+        job.warehouse.commit([*changes, *job.quarantine()], progress)
     return remaining
 
 

@@ -7,25 +7,25 @@ any stage can run alone, run again, or be stopped at any moment.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from brinkwatch.operators import charts, composite, coverage, feed, feed_audit, reports, z_history, zscores
-from brinkwatch.operators.companies import listed, slice_of
-from brinkwatch.operators.distributed.picks import latest_year
-from brinkwatch.operators.stress import distribution, outcomes, vulnerability
+from brinkwatch.operators import backfill, composite, coverage, feed, feed_audit, reports, z_history, zscores
+from brinkwatch.operators.stress import losses, outcomes, vulnerability
 from brinkwatch.operators.stress.shocks import Shocks
+from brinkwatch.plans.current import chart_datasets, current_results, latest_scores
 from brinkwatch.plans.job import Job
+from brinkwatch.plans.saved_model import saved_model_scores
 from brinkwatch.session import concurrently
-from brinkwatch.sources.landing import all_unreadable
 from brinkwatch.sources.schemas import (
     COMPANIES,
-    COMPANY_YEAR,
     COMPOSITE_SCORES,
+    CREDIT_LOSSES,
     FETCH_LOG,
+    RANKING_HISTORY,
     REJECTED_ITEMS,
     STATEMENT_ITEMS,
     STATEMENT_TABLES,
     STRESS_RESULTS,
-    UNREADABLE_RECORDS,
     Z_SCORES,
 )
 from brinkwatch.sources.scratch import materialize
@@ -35,24 +35,25 @@ Stage = Callable[[Job], list[Change]]
 
 
 def load(job: Job) -> list[Change]:
-    """Upsert the landed feed into the four statement tables, and quarantine what cannot be loaded."""
-    landed = [job.inputs.landed(table) for table in (STATEMENT_ITEMS, FETCH_LOG, COMPANIES)]
-    items, fetch_log, companies = (each.rows for each in landed)
-    batch = materialize(feed.load_batch(items, fetch_log, companies))
-    changes: list[Change] = [Upsert(table, batch, initial=job.opening_rows(table)) for table in STATEMENT_TABLES]
-    changes.append(Upsert(REJECTED_ITEMS, feed.rejected_items(items, companies)))
-    if (unreadable := all_unreadable(landed)) is not None:
-        changes.append(Upsert(UNREADABLE_RECORDS, unreadable))
-    return changes
+    """Upsert the landed feed into the four statement tables, quarantine the rest, and note each company's status."""
+    items, fetch_log, companies = map(job.inputs.read, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
+    batch, rejected = concurrently(
+        job.spark,
+        [
+            lambda: materialize(feed.load_batch(items, fetch_log, companies)),
+            lambda: materialize(feed.rejected_items(items, companies)),
+        ],
+    )
+    return [
+        *(Upsert(table, batch, initial=job.opening_rows(table)) for table in STATEMENT_TABLES),
+        Upsert(REJECTED_ITEMS, rejected),
+        Replace("ingest_status", feed_audit.load_status(batch, rejected, fetch_log, companies)),
+    ]
 
 
 def load_report(job: Job) -> list[Change]:
-    """Report each company's load status and the years now stored for it."""
-    items, fetch_log = job.inputs.read(STATEMENT_ITEMS), job.inputs.read(FETCH_LOG)
-    return [
-        Replace("ingest_status", feed_audit.ingest_status(items, fetch_log, job.companies())),
-        Replace("statement_coverage", coverage.statement_coverage(job.statements().income)),
-    ]
+    """Report the years now stored for each company."""
+    return [Replace("statement_coverage", coverage.statement_coverage(job.statements().income))]
 
 
 def z_scores(job: Job) -> list[Change]:
@@ -68,13 +69,13 @@ def composite_scores(job: Job) -> list[Change]:
 
 def stress_results(job: Job) -> list[Change]:
     """Stress each company's newest stored scores. The result replaces that of any year stressed before."""
-    results = outcomes.stress_results(_latest_stored_scores(job), Shocks(job.shocks()), job.settings.z_model)
+    results = outcomes.stress_results(latest_scores(job), Shocks(job.shocks()), job.settings.z_model)
     return [Upsert(STRESS_RESULTS, results)]
 
 
 def score_reports(job: Job) -> list[Change]:
-    """Store the listings, trends and rankings."""
-    z, scores, stress = map(job.warehouse.read, (Z_SCORES, COMPOSITE_SCORES, STRESS_RESULTS))
+    """Store the listings, trends and rankings of the results that still hold."""
+    z, scores, stress, latest = current_results(job)
     companies, income, scenarios, settings = job.companies(), job.statements().income, job.scenarios(), job.settings
     return _replace(
         job,
@@ -83,7 +84,7 @@ def score_reports(job: Job) -> list[Change]:
             "z_report": lambda: reports.z_report(z, companies),
             "missing_companies": lambda: coverage.missing_companies(companies, z, income),
             "composite_report": lambda: reports.composite_report(scores, companies),
-            "distress_ranking": lambda: reports.distress_ranking(_latest_stored_scores(job), settings.composite_model),
+            "distress_ranking": lambda: reports.distress_ranking(latest, settings.composite_model),
             "scenario_vulnerability": lambda: vulnerability.scenario_vulnerability(stress, scenarios),
             "overall_vulnerability": lambda: vulnerability.overall_vulnerability(stress),
         },
@@ -91,35 +92,38 @@ def score_reports(job: Job) -> list[Change]:
 
 
 def chart_data(job: Job) -> list[Change]:
-    """Store the data behind the five charts. Only the histogram's stressed values are computed anew."""
-    z, scores, stress = map(job.warehouse.read, (Z_SCORES, COMPOSITE_SCORES, STRESS_RESULTS))
-    companies, settings = job.companies(), job.settings
-    years = charts.axis_values(scores, "year")
-    compared = settings.compared_scenarios or charts.axis_values(stress, "scenario")
-    plotted = materialize(listed(latest_year(zscores.still_scorable(z, job.statements())), companies))
-    shocks = Shocks(slice_of(job.shocks(), scenario=settings.histogram_scenario))
-    datasets = {
-        "z_timeline": charts.z_timeline(z, companies),
-        "distress_heatmap": charts.heatmap_cells(scores, companies, years),
-        "distress_heatmap_wide": charts.heatmap_matrix(scores, companies, years),
-        "category_profile": charts.category_profile(latest_year(scores)),
-        "stress_comparison": charts.stress_comparison(stress, companies, compared),
-        "stress_histogram": distribution.histogram(plotted, shocks, model=settings.z_model).drop("scenario"),
-        "stress_range_bands": distribution.range_bands(plotted, shocks, model=settings.z_model).drop("scenario"),
-    }
-    return [Replace(name, rows) for name, rows in datasets.items()]
+    """Publish the data behind the five charts as plain Parquet folders, in place of the earlier ones."""
+    job.charts.replace(chart_datasets(job, current_results(job)))
+    return []
+
 
+def credit_losses(job: Job) -> list[Change]:
+    """Store what creditors stand to lose on each company under each scenario, and on all of them together."""
+    z_model, model = job.settings.z_model, job.settings.composite_model
+    latest = composite.latest_scores(composite.metric_panel(job.statements(), z_model), "total_liabilities", model=model)
+    each = materialize(losses.credit_losses(latest, Shocks(job.shocks()), job.settings.recovery_rate, z_model, model))
+    return [Replace(CREDIT_LOSSES.name, each), Replace("portfolio_losses", losses.portfolio_losses(each))]
 
+
+def ranking_history(job: Job) -> list[Change]:
+    """Rebuild the ranking of every month that the feed covers. Other months and all current tables stay as they are."""
+    items, fetch_log, companies = map(job.inputs.read, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
+    months, models = backfill.fetch_months(items), (job.settings.z_model, job.settings.composite_model)
+    history = backfill.ranking_history(job.opening_statements(), items, fetch_log, companies, months, *models)
+    if job.warehouse.has(RANKING_HISTORY):
+        history = history.unionByName(job.warehouse.read(RANKING_HISTORY).where(~F.col("month_end").isin(months)))
+    return [Replace(RANKING_HISTORY.name, history.sortWithinPartitions(*RANKING_HISTORY.key))]
+
+
+# The stages of a full run, in order, and those that run only when asked for.
 STAGES: dict[str, Stage] = {
     stage.__name__: stage
     for stage in (load, load_report, z_scores, composite_scores, stress_results, score_reports, chart_data)
 }
+OPTIONAL_STAGES: dict[str, Stage] = {
+    stage.__name__: stage for stage in (credit_losses, ranking_history, saved_model_scores)
+}
 
 
 def _replace(job: Job, builders: Mapping[str, Callable[[], DataFrame]]) -> list[Change]:
     return list(map(Replace, builders, concurrently(job.spark, list(builders.values()))))
-
-
-def _latest_stored_scores(job: Job) -> DataFrame:
-    scores = job.warehouse.read(Z_SCORES).join(job.warehouse.read(COMPOSITE_SCORES), COMPANY_YEAR)
-    return latest_year(zscores.still_scorable(scores, job.statements()))

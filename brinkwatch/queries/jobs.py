@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.operators.coverage import side_by_side
 from brinkwatch.parameters import Settings
-from brinkwatch.plans import overview, refresh, stages
+from brinkwatch.plans import overview, publishing, refresh, saved_model, stages
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import run_all, run_stages
-from brinkwatch.sources.schemas import COMPOSITE_SCORES, STRESS_RESULTS, Z_SCORES
+from brinkwatch.sources.schemas import COMPOSITE_SCORES, CREDIT_LOSSES, RANKING_HISTORY, STRESS_RESULTS, Z_SCORES
 
 _SCORING = (stages.z_scores, stages.composite_scores)
+_SUPPLIED = Settings(shock_source="supplied")
 
 
 def _after(spark: SparkSession, data_dir: str, *chosen: stages.Stage) -> Job:
@@ -41,7 +42,7 @@ def stress_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the data behind the five charts from stored results, and count what was published."""
     job = _after(spark, data_dir, *_SCORING, stages.stress_results, stages.chart_data)
-    return overview.chart_inventory(job.warehouse)
+    return overview.chart_inventory(job.charts)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +69,33 @@ def refresh_composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_stress_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress results under the supplied shocks after a new load, marked as added, current or stale."""
-    return refresh.refresh_stress_results(Job.trial(spark, data_dir, Settings(shock_source="supplied")))
+    return refresh.refresh_stress_results(Job.trial(spark, data_dir, _SUPPLIED))
+
+
+def publish_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish statements, scores and chart data as plain datasets before and after a load, and sum up what is there."""
+    job = Job.trial(spark, data_dir, _SUPPLIED)
+    for loading in ([], [stages.load]):
+        run_stages(job, *loading, *_SCORING, stages.stress_results)
+        publication = publishing.publish_results(job, job.warehouse.folder / "published")
+    return publishing.published_contents(publication)
+
+
+def ranking_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the distress ranking as it stood at the end of every month in which statements were fetched."""
+    return _after(spark, data_dir, stages.ranking_history).warehouse.read(RANKING_HISTORY)
+
+
+def saved_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a calibrated model, load the feed, and store scores from that model, which new filings cannot shift."""
+    job = Job.trial(spark, data_dir)
+    saved_model.save_model(job)
+    run_stages(job, stages.load, saved_model.saved_model_scores)
+    return job.warehouse.read(saved_model.MODEL_SCORES)
+
+
+def credit_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store creditors' expected loss on each company per scenario, and its share in the portfolio's worst outcomes."""
+    job = Job.trial(spark, data_dir, _SUPPLIED)
+    run_stages(job, stages.credit_losses)
+    return job.warehouse.read(CREDIT_LOSSES)

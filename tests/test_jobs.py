@@ -63,13 +63,21 @@ def finished(spark, input_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def first_results(finished):
-    return {name: finished.warehouse.read(name).toArrow() for name in finished.warehouse.tables()}
+    return {name: rows.toArrow() for name, rows in outputs_of(finished).items()}
+
+
+def outputs_of(job: Job) -> dict:
+    """The stored tables, and the chart datasets as a plain Parquet reader finds them."""
+    charts = [folder for folder in Path(job.charts.folder.path).glob("[a-z]*") if folder.is_dir()]
+    stored = {name: job.warehouse.read(name) for name in job.warehouse.tables()}
+    return stored | {folder.name: job.spark.read.parquet(str(folder)) for folder in charts}
 
 
 def assert_holds(job: Job, expected: dict) -> None:
-    assert job.warehouse.tables().keys() == expected.keys()
+    outputs = outputs_of(job)
+    assert outputs.keys() == expected.keys() > {"z_timeline", "stress_range_bands"}
     for name, rows in expected.items():
-        assert_same_rows(job.warehouse.read(name), rows)
+        assert_same_rows(outputs[name], rows)
 
 
 def test_a_run_scores_and_stresses_the_loaded_statements(finished):
@@ -85,7 +93,7 @@ def test_a_run_scores_and_stresses_the_loaded_statements(finished):
 
 
 def test_chart_datasets_cover_the_listed_companies(finished):
-    inventory = keyed(overview.chart_inventory(finished.warehouse), "dataset")
+    inventory = keyed(overview.chart_inventory(finished.charts), "dataset")
     assert {name: (row.n_rows, row.n_tickers) for name, row in inventory.items()} == {
         "z_timeline": (6, 4),
         "distress_heatmap": (15, 5),
@@ -158,6 +166,37 @@ def test_stale_scores_stay_stored_but_are_not_stressed(job):
     assert {row.year for row in job.warehouse.read(STRESS_RESULTS).where("ticker = 'BBB'").collect()} == {2022}
 
 
+def test_after_a_second_load_all_reports_agree_on_years_and_scenarios(spark, tmp_path):
+    names = ["Recession", "Rate Shock", "Rate-Shock", "Baseline", "Retired"]
+    scenarios = [(name, -0.1 * number, *[0.0] * 5, "") for number, name in enumerate(names, 1)]
+    tables, settings = FEED | dict.fromkeys(STATEMENT_TABLES, SMALL_PANEL), replace(SETTINGS, compared_scenarios=())
+    for delivery in ({STATEMENT_ITEMS: [], SCENARIOS: scenarios}, {SCENARIOS: scenarios[:-1]}):
+        job = Job.between(spark, write_folder(tmp_path / "input", tables | delivery), str(tmp_path / "out"), settings)
+        run_all(job)
+
+    of_bbb = {name: rows.where("ticker = 'BBB'").collect() for name, rows in outputs_of(job).items()}
+    assert {row.year for row in of_bbb["z_scores"]} == {2022, 2024} and len(of_bbb["stress_results"]) == 5
+    for name in ("z_trend", "z_report", "composite_report", "distress_ranking", "z_timeline", "category_profile"):
+        assert {row.year for row in of_bbb[name]} == {2022}, name
+    assert [row.year for row in of_bbb["distress_heatmap"] if row.distress_probability is not None] == [2022]
+    assert of_bbb["overall_vulnerability"][0].n_scenarios == 4
+    assert {row.scenario for row in overview.risk_overview(job.warehouse).collect()} == set(names[:-1])
+    (bars,) = of_bbb["stress_comparison"]
+    assert pytest.approx(2.336) == bars.baseline_z > bars.recession_z > bars.rate_shock_z > bars.rate_shock_2_z
+    assert bars.rate_shock_2_z > bars.baseline_2_z
+
+
+@pytest.mark.filterwarnings("ignore:skipping 1 unreadable")
+def test_unreadable_opening_rows_are_quarantined(spark, tmp_path):
+    folder = write_folder(tmp_path / "input", FEED)
+    # The second record is garbled for the test.
+    Path(folder, "market_data.csv").write_text("ticker,year,market_cap\nAAA,2020,5\nAAA,last,6\n")
+    job = Job.between(spark, folder, str(tmp_path / "warehouse"))
+    run_stages(job, stages.load)
+    assert job.statements().market.where("ticker = 'AAA'").count() == 1
+    assert [row.raw_text for row in job.warehouse.read(UNREADABLE_RECORDS).collect()] == ["AAA,last,6"]
+
+
 def test_a_first_load_from_text_files_needs_no_earlier_tables(spark, tmp_path):
     folder = write_folder(tmp_path / "input", {FETCH_LOG: FEED[FETCH_LOG], COMPANIES: FEED[COMPANIES]})
     write_landed(frame(spark, STATEMENT_ITEMS, ITEMS), f"{folder}/statement_items.json", "json")
