@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.llm.frames import broadcast_if_small, ids_and_texts, slices
+from brinkwatch.llm.frames import ids_and_texts, slices
 from brinkwatch.llm.words import bounds_of, lower_case, ranges, run_bounds, shingles, split_words, without_punctuation
+from brinkwatch.operators.distributed.joins import broadcast_if_small
 from brinkwatch.sources.scratch import materialize
 
 _SIZE_PARTITIONS = 32

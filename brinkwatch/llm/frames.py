@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from brinkwatch.operators.distributed.joins import fits_broadcast
-
 Item = TypeVar("Item")
 
 SLICE_BYTES = 1 << 20
@@ -41,11 +39,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into pieces of about `limit` bytes, or list elements, of one column.
 
@@ -79,22 +72,27 @@ def with_computed(
     added: str,
     compute: Callable[[pa.RecordBatch], Sequence],
     *,
-    sized_by: str = "text",
+    reads: Sequence[str] = ("text",),
     limit: int = SLICE_BYTES,
     drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns of the DDL text `added`; `compute` returns one array for each from a slice of the rows."""
+    """Add the columns of the DDL text `added`.
+
+    `compute` returns one array for each from a slice of the columns `reads`, of which the first sets the slice's size.
+    """
     fields = StructType.fromDDL(added).fields
     kinds = [to_arrow_type(field.dataType) for field in fields]
     kept = other_columns(rows, [*drop, *(field.name for field in fields)])
+    sent = list(dict.fromkeys([*kept, *reads]))
     schema = StructType([*(rows.schema[name] for name in kept), *fields])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, sized_by, limit):
+        for batch in slices((batch.rename_columns(sent) for batch in batches), reads[0], limit):
             computed = [
                 values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
                 for values, kind in zip(compute(batch), kinds, strict=True)
             ]
             yield pa.record_batch([*(batch[name] for name in kept), *computed], names=schema.names)
 
-    return rows.mapInArrow(extend, schema)
+    # mapInArrow cannot take columns with dots in their names.
+    return rows.select(*(column_named(name).alias(f"c{n}") for n, name in enumerate(sent))).mapInArrow(extend, schema)

@@ -7,7 +7,7 @@ and equivalent spellings make no difference, and every other word does.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.llm.frames import broadcast_if_small
+from brinkwatch.operators.distributed.joins import broadcast_if_small
 from brinkwatch.sources.scratch import materialize
 
 # Spellings that mean the same in a licence, each with the form that stands for it.

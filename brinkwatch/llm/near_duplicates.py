@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.llm.components import connected_components
-from brinkwatch.llm.frames import broadcast_if_small, ids_and_texts, with_computed
+from brinkwatch.llm.frames import ids_and_texts, with_computed
 from brinkwatch.llm.probminhash import WeightedSets, band_keys, probability_jaccard, weighted_sets
 from brinkwatch.llm.words import bounds_of, lower_case, ranges, shingles, split_words
+from brinkwatch.operators.distributed.joins import broadcast_if_small
 from brinkwatch.sources.scratch import materialize
 
 _ROUNDING = 1e-9

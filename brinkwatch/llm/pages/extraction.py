@@ -90,4 +90,4 @@ def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) ->
     known = materialize(infer_wrappers(pages) if host_wrappers is None else host_wrappers.select("host", "wrapper"))
     joined = lookup_join(pages.selectExpr("struct(*) AS page", f"{_HOST} AS host"), known, ["host"], "left")
     wrapped = joined.select("page.*", F.col("wrapper").alias(column))
-    return with_computed(wrapped, "text string", extract, sized_by="html", drop=["html", column])
+    return with_computed(wrapped, "text string", extract, reads=["html", column], drop=["html", column])

@@ -68,8 +68,11 @@ class CharacterMap:
             targets[walking[has_leaf]] = self._units[nodes[has_leaf]] & 0x7FFFFFFF
         return lengths, targets
 
-    def apply(self, data: np.ndarray, starts: np.ndarray, protected: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Rewrite from left to right by the longest rule; `protected` strings, shortest first, go before any rule."""
+    def apply(self, data: np.ndarray, starts: np.ndarray, protected: Sequence[bytes]) -> tuple:
+        """Rewrite from left to right by the longest rule; `protected` strings, shortest first, go before any rule.
+
+        Returns the new bytes, the source offset of each, and the source offsets of the characters that rules erase.
+        """
         lengths, targets = self._longest_rules(data, starts)
         widths, ruled = np.diff(starts, append=len(data)), lengths > 0
         consumed, origins = np.where(ruled, lengths, widths), np.where(ruled, len(data) + targets, starts)
@@ -77,12 +80,12 @@ class CharacterMap:
         for symbol in protected:
             found = np.searchsorted(starts, _occurrences(data, symbol))
             consumed[found], produced[found], origins[found] = len(symbol), len(symbol), starts[found]
-        resume = 0
+        erased, resume = starts[produced == 0], 0
         for character in np.flatnonzero(consumed > widths):
             if character >= resume:
                 resume = np.searchsorted(starts, starts[character] + consumed[character])
                 produced[character + 1 : resume] = 0
-        return np.concatenate([data, self._pool])[ranges(origins, produced)], np.repeat(starts, produced)
+        return np.concatenate([data, self._pool])[ranges(origins, produced)], np.repeat(starts, produced), erased
 
 
 class Normalizer:
@@ -101,8 +104,9 @@ class Normalizer:
         data = np.frombuffer(text, np.uint8)
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         if self._map:
-            data, sources = self._map.apply(data, starts, self._protected)
+            data, sources, erased = self._map.apply(data, starts, self._protected)
         else:
+            erased = starts[:0]
             sources = starts if len(starts) == len(data) else np.repeat(starts, np.diff(starts, append=len(data)))
 
         if self._squeezes:
@@ -124,4 +128,5 @@ class Normalizer:
         space = np.full(1, _SPACE, np.uint8)
         if self._space_as_suffix:
             return np.concatenate([data, space]), np.concatenate([sources, sources[-1:]])
-        return np.concatenate([space, data]), np.concatenate([sources[:1], sources])
+        opening = np.int32(erased.min(initial=sources[0]))
+        return np.concatenate([space, data]), np.append(opening, sources)

@@ -105,7 +105,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add `decoded`, the text of `ids`. A null list gives an empty text, and null ids are skipped. Every row stays."""
     codec = PieceCodec(model)
-    return with_computed(encoded, "decoded string", lambda batch: [codec.decode(batch["ids"])], sized_by="ids")
+    return with_computed(encoded, "decoded string", lambda batch: [codec.decode(batch["ids"])], reads=["ids"])
 
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
