@@ -15,7 +15,9 @@ MIN_CONSTANT_PAGES = 3
 MAX_LINK_SHARE = 0.6
 MAX_BYLINE_CHARS = 40
 DOMINANT_SHARE = 0.6
+# Prose counts more near a headline or in an article element, and less where it is cut up into repeated boxes.
 LANDMARK_WEIGHT = 4
+RECORD_WEIGHT = 0.25
 _LANDMARKS = frozenset(["article", "h1", "main"])
 
 
@@ -56,10 +58,13 @@ class _Reader:
         has_landmark = any(inner.tag in ("h1", "main") for inner in _walk(node))
         return has_landmark and node.tag in CONTAINERS and 2 * _plain_chars(node) > _plain_chars(self.page)
 
-    def _is_comment(self, node: Node, parent: Node) -> bool:
-        if node.tag not in ("article", "div", "li") or len({child.key for child in node.children}) < 2:
+    def _is_record(self, node: Node, parent: Node) -> bool:
+        if node.tag not in ("article", "div", "li"):
             return False
-        if not any(group.repeated and node.key in group.members for group in self.terms[parent].groups):
+        return any(group.repeated and node.key in group.members for group in self.terms[parent].groups)
+
+    def _opens_with_byline(self, node: Node) -> bool:
+        if len({child.key for child in node.children}) < 2:
             return False
         inner = list(_walk(node))
         opening = next((self.terms[text] for text in inner if text.key == TEXT), None)
@@ -73,13 +78,15 @@ class _Reader:
             if parent.tag != "h1" and (template or term.link_chars > MAX_LINK_SHARE * term.chars):
                 return None
             return _Prose(node, [], 0 if template else (term.chars - term.link_chars) / term.count, False)
-        if node.furniture and not self._frames_page(node) or parent and self._is_comment(node, parent):
+        is_record = self._is_record(node, parent)
+        if node.furniture and not self._frames_page(node) or is_record and self._opens_with_byline(node):
             return None
         parts = [part for child in node.children if (part := self.prose(child, node))]
         if not parts:
             return None
         chars = sum(part.chars for part in parts)
-        return _Prose(node, parts, chars, chars > 0 and node.tag in _LANDMARKS or any(part.landmark for part in parts))
+        landmark = chars > 0 and node.tag in _LANDMARKS and not is_record or any(part.landmark for part in parts)
+        return _Prose(node, parts, 0 if node.tag == "h1" else chars * (RECORD_WEIGHT if is_record else 1), landmark)
 
     def headline(self, body: Node) -> list[Node]:
         """The texts of a first-level heading in the body's own header, or of a varying one before the body."""
@@ -99,10 +106,10 @@ def _body(prose: _Prose) -> _Prose:
     """Descend while one container holds most of the prose and no part of the article stands beside it."""
     while prose.node.tag != "article":
         containers = [part for part in prose.parts if part.node.tag in CONTAINERS]
-        best = max(containers, key=lambda part: (part.node.tag == "article", part.weight), default=None)
+        best = max(containers, key=lambda part: part.weight, default=None)
         if best is None or sum(part.node.key == best.node.key for part in containers) > 1:
             break
-        beside = any(part.node.tag in ("h1", "p") and part.chars for part in prose.parts)
+        beside = any(part.node.tag in ("h1", "p") and (part.chars or part.landmark) for part in prose.parts)
         dominant = best.weight >= DOMINANT_SHARE * sum(part.weight for part in prose.parts)
         if beside and not best.landmark or not dominant:
             break

@@ -5,6 +5,7 @@ from html import unescape
 
 TEXT = "#text"
 MAX_DEPTH = 100
+_OPENING_DEPTH = 3
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -131,10 +132,11 @@ def _name_bare_containers(node: Node) -> None:
     """Tell containers without a class or id apart by what they open with."""
     for child in node.children:
         if child.children:
+            _name_bare_containers(child)
             if child.key in CONTAINERS:
                 first = child.children[0]
-                child.key += ">#link" if 2 * first.link_chars > len(first.text) else f">{first.key}"
-            _name_bare_containers(child)
+                opening = "#link" if 2 * first.link_chars > len(first.text) else first.key
+                child.key = ">".join([child.key, *opening.split(">")[:_OPENING_DEPTH]])
 
 
 def tokenize(html: str) -> Node:
