@@ -44,6 +44,23 @@ def _greedy_cuts(axis: list[_Stretch], capacity: int, shards: int) -> list[int]:
     return cuts
 
 
+def _even_cuts(bounds: list[int], capacity: int, shards: int) -> list[int]:
+    """Cuts within the capacity that share out the slack, which greedy filling would leave all to the last shard."""
+    total, earliest = bounds[-1], [len(bounds) - 1]
+    for _ in range(shards - 1):
+        earliest.append(max(min(bisect_left(bounds, bounds[earliest[-1]] - capacity), earliest[-1] - 1), 0))
+    cuts, last = [], 0
+    for later_shards in range(shards - 1, 0, -1):
+        fair = bounds[last] + (total - bounds[last]) / (later_shards + 1)
+        above = bisect_left(bounds, fair)
+        nearest = above - (fair - bounds[above - 1] < bounds[above] - fair)
+        last = max(min(nearest, bisect_right(bounds, bounds[last] + capacity) - 1), earliest[later_shards], last + 1)
+        if bounds[last] == total:
+            break
+        cuts.append(bounds[last])
+    return cuts
+
+
 def _divided(groups: DataFrame, stretches: list[_Stretch], budget: int) -> list[_Stretch]:
     """The same part of the axis in about `budget` shorter stretches."""
     parts = max(2, budget // len(stretches))
@@ -66,7 +83,7 @@ def _minimax_cuts(groups: DataFrame, shards: int, budget: int) -> list[int]:
         starts = [cut for cut in _greedy_cuts(axis, capacity, shards) if cut < whole.end]
         consulted = {_stretch_at(axis, offset) for start in starts for offset in (start, start + capacity)}
         if not any(axis[n].divisible for n in consulted):
-            return starts[1:]
+            return _even_cuts([*(stretch.start for stretch in axis), whole.end], capacity, shards)
         # Finer knowledge moves the cuts a little, so the stretches next to them are divided in the same pass.
         unsure = {stretch for n in consulted for stretch in axis[max(n - 2, 0) : n + 3] if stretch.divisible}
         axis = sorted([*(set(axis) - unsure), *_divided(groups, sorted(unsure), budget)])
@@ -77,8 +94,8 @@ def with_shards(
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's gapless place in its shard, from 0.
 
-    Rows with equal `group`, nulls included, share a shard. Groups follow each other by their least `order`, nulls
-    first, then by key. No such split has a smaller largest shard. A group above the capacity gets a shard of its own,
+    Rows with equal `group`, nulls included, share a shard. Groups follow each other by their least non-null
+    `order`, then by key. No such split has a smaller largest shard. A group above the capacity gets a shard of its own,
     so that the others stay even; with few groups the last shards stay empty. A null or negative `size` counts as 0.
     Repeated rows each count and each get a slot. A pass of the search collects about `summary_rows` rows.
     """
