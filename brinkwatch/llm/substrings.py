@@ -12,19 +12,21 @@ passage in a third of all documents overloads no task. The texts are shuffled on
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from brinkwatch.llm.frames import gathered, ids_and_texts, slices, unused_name, with_computed
+from brinkwatch.llm.frames import column_named, gathered, ids_and_texts, other_columns, slices, unused_name
 from brinkwatch.llm.recompression import core_symbols
-from brinkwatch.llm.words import ranges, run_bounds, scramble, sequence_names, split_words, utf8_bytes
+from brinkwatch.llm.words import ranges, run_bounds, sequence_names, split_words, utf8_bytes
 
 WINDOW = 13
 PARTITION_TEXT_BYTES = 16 << 20
@@ -33,13 +35,18 @@ _COMBINED_RECORDS = 1 << 19
 # `span` holds the first of a run of windows with one core in its high half, and their number in its low half.
 _CORE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("span", "i8"), ("settled", "?")])
 _CONTENT = np.dtype([("key", "u8"), ("check", "u4"), ("doc_id", "i8"), ("settled", "?")])
+_FINDING = np.dtype([("doc_id", "i8"), ("value", "i8")])
+_PACKS = "target int, pack binary"
+_NO_PACKS = pa.schema({"target": pa.int32(), "pack": pa.binary()}).empty_table()
+# Spark and the tasks both route ids by this multiplicative hash.
+_PRIME, _MULTIPLIER = 2**31 - 1, 742_938_285
 _SPACED_WORD = re.compile(rb"\S+\s*")
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def _records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    records = np.zeros(len(fields["key"]), kind)
+    records = np.zeros(len(fields["doc_id"]), kind)
     for name, values in fields.items():
         records[name] = values
     return records
@@ -54,7 +61,8 @@ def _cores(batch: pa.RecordBatch, window: int) -> np.ndarray:
     runs = run_bounds(cores, owners)
     firsts = runs[:-1]
     spans = (starts[firsts] - words.bounds[owners[firsts]]) << 32 | np.diff(runs)
-    return _records(_CORE, key=cores[firsts], doc_id=batch["doc_id"].to_numpy()[owners[firsts]], span=spans)
+    # Cores only nominate windows, so part of their name is enough.
+    return _records(_CORE, key=cores[firsts] >> 16, doc_id=batch["doc_id"].to_numpy()[owners[firsts]], span=spans)
 
 
 def _combine_cores(records: np.ndarray) -> np.ndarray:
@@ -65,17 +73,25 @@ def _combine_cores(records: np.ndarray) -> np.ndarray:
     return records
 
 
-def _shared_spans(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shared_spans(records: np.ndarray) -> np.ndarray:
     records = records.take(np.argsort(records["key"]))
     sizes = np.diff(run_bounds(records["key"]))
     shared = records["settled"] | np.repeat(sizes > 1, sizes)
-    return records["doc_id"][shared], records["span"][shared]
+    return _records(_FINDING, doc_id=records["doc_id"][shared], value=records["span"][shared])
 
 
-def _contents(batch: pa.RecordBatch, window: int, column: str) -> np.ndarray:
-    batch = batch.filter(batch[column].is_valid())
-    words = split_words(batch["text"])
-    spans, owners = batch[column].flatten().to_numpy(), pc.list_parent_indices(batch[column]).to_numpy()
+def _own_findings(batch: pa.RecordBatch, findings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's findings start among those sorted by doc_id, and how many it has."""
+    ids, has_id = batch["doc_id"].fill_null(0).to_numpy(), batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    owners = np.ascontiguousarray(findings["doc_id"])
+    firsts = np.searchsorted(owners, ids)
+    return firsts, (np.searchsorted(owners, ids, "right") - firsts) * has_id
+
+
+def _contents(batch: pa.RecordBatch, shared: np.ndarray, window: int) -> np.ndarray:
+    batch = batch.filter(batch["doc_id"].is_valid())
+    words, (places, sizes) = split_words(batch["text"]), _own_findings(batch, shared)
+    spans, owners = shared["value"][ranges(places, sizes)], np.repeat(np.arange(batch.num_rows), sizes)
     firsts = words.bounds[owners] + (spans >> 32)
     # Where two texts share an id, each also receives the other's spans, which may overshoot it.
     counts = np.clip(words.bounds[owners + 1] - window + 1 - firsts, 0, spans & 0xFFFFFFFF)
@@ -99,65 +115,70 @@ def _combine_contents(records: np.ndarray) -> np.ndarray:
     return np.concatenate([earliest, later, settled])
 
 
-def _repeated_windows(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_windows(records: np.ndarray) -> np.ndarray:
     records = _combine_contents(records)
-    return records["doc_id"][records["settled"]], records["key"][records["settled"]].view(np.int64)
+    records = records.compress(records["settled"])
+    return _records(_FINDING, doc_id=records["doc_id"], value=records["key"].view(np.int64))
 
 
-def _exchange(
-    rows: DataFrame,
-    partitions: int,
-    kind: np.dtype,
-    produce: Callable[[pa.RecordBatch], np.ndarray],
-    combine: Callable[[np.ndarray], np.ndarray],
-    decide: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-) -> DataFrame:
-    """Bring records of equal key together; return per doc_id the values that `decide` finds for it, as `found`.
+def _route(values, partitions: int):
+    """The partition of each of an array of longs, or of a column of them."""
+    return (values % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % partitions
 
-    There are several records for every ten words, so they travel in packs, laid out byte by byte to compress well.
-    """
 
-    def send(batches: Batches) -> Batches:
-        for parts in gathered(map(produce, slices(batches, "text")), _COMBINED_RECORDS):
-            records = combine(np.concatenate(parts))
-            route = np.where(records["settled"], records["doc_id"].astype(np.uint64), records["key"])
-            targets = (scramble(route) % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
-            order = np.argsort(targets, kind="stable")
-            runs = run_bounds(targets[order])
-            table = records.take(order).view(np.uint8).reshape(-1, kind.itemsize)
-            packs = [table[first:end].T.tobytes() for first, end in zip(runs, runs[1:])]
-            columns = [pa.array(targets[order[runs[:-1]]], pa.int32()), pa.array(packs, pa.binary())]
-            yield pa.record_batch(columns, names=["target", "pack"])
-
-    def receive(batches: Batches) -> Batches:
-        packs = (pack for batch in batches for pack in utf8_bytes(batch["pack"]))
-        tables = [np.frombuffer(pack, np.uint8).reshape(kind.itemsize, -1).T.ravel() for pack in packs]
-        if tables:
-            doc_ids, values = decide(np.concatenate(tables).view(kind))
-            order = np.argsort(doc_ids)
-            runs = run_bounds(doc_ids[order])
-            found = pa.ListArray.from_arrays(runs, values[order])
-            yield pa.record_batch([doc_ids[order[runs[:-1]]], found], names=["doc_id", "found"])
-
-    packed = rows.mapInArrow(send, "target int, pack binary").repartitionById(partitions, "target")
-    findings = packed.mapInArrow(receive, "doc_id long, found array<long>").repartition(partitions, "doc_id")
-    return findings.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
-
-
-def _cut(batch: pa.RecordBatch, window: int, column: str) -> tuple:
-    words = split_words(batch["text"])
+def _packed(records: np.ndarray, by: np.ndarray, partitions: int) -> pa.RecordBatch:
+    """Records number several for every ten words, so they travel in one pack per partition, laid out byte by byte."""
+    targets = _route(by, partitions).astype(np.min_scalar_type(partitions))
+    order = np.argsort(targets, kind="stable")
+    runs, compressor = run_bounds(targets[order]), zstandard.ZstdCompressor(level=1)
+    table = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
+    packs = [compressor.compress(table[first:end].T.tobytes()) for first, end in zip(runs, runs[1:])]
+    return pa.record_batch([targets[order[runs[:-1]]].astype(np.int32), packs], schema=_NO_PACKS.schema)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
+    packs = map(zstandard.ZstdDecompressor().decompress, (pack for b in batches for pack in utf8_bytes(b["pack"])))
+    tables = [np.frombuffer(pack, np.uint8).reshape(kind.itemsize, -1).T.ravel() for pack in packs]
+    return np.concatenate(tables).view(kind) if tables else np.zeros(0, kind)
+
+
+def _sent_by_key(parts: Iterable[np.ndarray], combine: Callable, partitions: int) -> Batches:
+    for some in gathered(parts, _COMBINED_RECORDS):
+        records = combine(np.concatenate(some))
+        yield _packed(
+            records, np.where(records["settled"], records["doc_id"], records["key"].view(np.int64)), partitions
+        )
+
+
+def _decided(packs: DataFrame, kind: np.dtype, decide: Callable, partitions: int) -> DataFrame:
+    """Bring records of equal key together, and send what `decide` finds to the partitions of the documents."""
+
+    def answer(batches: Batches) -> Batches:
+        findings = decide(_unpacked(batches, kind))
+        findings = findings.take(np.argsort(findings["doc_id"]))
+        yield _packed(findings, findings["doc_id"], partitions)
+
+    return packs.repartitionById(partitions, "target").mapInArrow(answer, _PACKS).repartitionById(partitions, "target")
+
+
+def _received(packs: pa.Table) -> np.ndarray:
+    findings = _unpacked(packs.to_batches(), _FINDING)
+    return findings.take(np.argsort(findings["doc_id"]))
+
+
+def _cut(batch: pa.RecordBatch, repeats: np.ndarray, window: int) -> list:
+    words, (firsts, counts) = split_words(batch["text"]), _own_findings(batch, repeats)
     names, sizes = sequence_names(words.names(), window).view(np.int64), np.diff(words.bounds)
     texts, removed = utf8_bytes(batch["text"]), np.zeros_like(sizes)
-    for row in np.flatnonzero(batch[column].is_valid().to_numpy(zero_copy_only=False) & (sizes >= window)):
+    for row in np.flatnonzero((counts > 0) & (sizes >= window)):
         own = names[words.bounds[row] : words.bounds[row + 1] - window + 1]
-        found = np.sort(batch[column][row].values.to_numpy())
-        repeated = found.take(np.searchsorted(found, own), mode="clip") == own
-        kept = np.convolve(repeated, np.ones(window)) == 0
+        found = np.sort(repeats["value"][firsts[row] : firsts[row] + counts[row]])
+        kept = np.convolve(found.take(np.searchsorted(found, own), mode="clip") == own, np.ones(window)) == 0
         removed[row] = len(kept) - kept.sum()
         if removed[row]:
             texts[row] = b"".join(compress(_SPACED_WORD.findall(texts[row]), kept.tolist())).rstrip()
     missing = batch["text"].is_null().to_numpy(zero_copy_only=False)
-    return pa.array(texts, pa.binary(), mask=missing).view(pa.string()), sizes, removed
+    return [pa.array(texts, pa.binary(), mask=missing).view(pa.string()).cast(batch["text"].type), sizes, removed]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int = PARTITION_TEXT_BYTES) -> DataFrame:
@@ -172,14 +193,30 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
         raise ValueError("a window has at least one word")
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
     total = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / partition_bytes))
-    by_id, column = docs.repartition(partitions, F.col("doc_id").cast("long")), unused_name(docs, "found")
-
-    def beside_texts(findings: DataFrame) -> DataFrame:
-        return by_id.join(findings.withColumnRenamed("found", column).hint("shuffle_hash"), "doc_id", "left")
-
-    cores, contents = partial(_cores, window=window), partial(_contents, window=window, column=column)
-    revealed = _exchange(texts, partitions, _CORE, cores, _combine_cores, _shared_spans)
-    verified = _exchange(beside_texts(revealed), partitions, _CONTENT, contents, _combine_contents, _repeated_windows)
-    cut = partial(_cut, window=window, column=column)
-    return with_computed(beside_texts(verified), "text string, n_words long, n_removed long", cut, drop=[column])
+    partitions = max(
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / partition_bytes)
+    )
+    home, kept = unused_name(docs, "home"), other_columns(docs, ["text", "n_words", "n_removed"])
+    homes = _route(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), partitions).cast("int")
+    by_document = docs.select("doc_id", "text", F.struct(homes.alias(home), *map(column_named, kept)).alias("row"))
+    by_document = by_document.withColumn("home", F.col("row")[home]).repartitionById(partitions, "home")
+
+    def send_cores(batches: Batches) -> Batches:
+        return _sent_by_key((_cores(batch, window) for batch in slices(batches, "text")), _combine_cores, partitions)
+
+    def send_contents(rows: pa.Table, packs: pa.Table) -> pa.Table:
+        contents = map(partial(_contents, shared=_received(packs), window=window), slices(rows.to_batches(), "text"))
+        return pa.Table.from_batches(_sent_by_key(contents, _combine_contents, partitions), _NO_PACKS.schema)
+
+    def cut(rows: pa.Table, packs: pa.Table) -> pa.Table:
+        repeats, parts = _received(packs), slices(rows.to_batches(), "text")
+        results = [pa.table([part["row"], *_cut(part, repeats, window)], result.names) for part in parts]
+        return pa.concat_tables(results) if results else pa.table({})
+
+    def beside_texts(findings: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+        return by_document.groupBy("home").cogroup(findings.groupBy("target")).applyInArrow(function, schema)
+
+    result = StructType([by_document.schema["row"], *StructType.fromDDL("text string, n_words long, n_removed long")])
+    revealed = _decided(texts.mapInArrow(send_cores, _PACKS), _CORE, _shared_spans, partitions)
+    verified = _decided(beside_texts(revealed, send_contents, _PACKS), _CONTENT, _repeated_windows, partitions)
+    return beside_texts(verified, cut, result).select("row.*", "text", "n_words", "n_removed").drop(home)
