@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.sources.scratch import materialize
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+    return materialize(links.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return lookup_join(links, above, ["parent"], "left").selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    return links.join(_least_parents(links), "node").selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
+    joined = lookup_join(links, _least_parents(links), ["node"])
+    return joined.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -28,10 +30,10 @@ def _all_stars(links: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """From links of `node` and `parent`, every node but the least of each component, with that least as `parent`.
 
-    A node's neighbours are only ever reduced by partial minima, so a component may be of any size.
+    A node's neighbours are reduced by partial minima and joined with salt, so a component may be of any size.
     """
     ordered = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
     stars = materialize(ordered.where("node > parent").distinct())
     while not _all_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)).distinct())
+        stars = materialize(_small_star(materialize(_large_star(stars))).distinct())
     return stars

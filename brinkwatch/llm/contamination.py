@@ -29,7 +29,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class Containment:
-    """A document leaks an item if it has `threshold` of the item's shingles; at most `miss_rate` of such pairs are missed.
+    """A document leaks an item if it has `threshold` of its shingles; at most `miss_rate` of such pairs are missed.
 
     The benchmark is searched in blocks of about `block_bytes` of text, each broadcast for one scan of the documents.
     """
@@ -131,7 +131,7 @@ def _block_leaks(texts: DataFrame, items: DataFrame, containment: Containment) -
         for batch in slices(batches, "text"):
             if leaks := list(_search(_Index(*index), batch["text"], containment)):
                 rows, found, common, sizes = np.array(leaks, np.int64).T
-                columns = [batch["doc_id"].take(rows), batch["text_hash"].take(rows), item_ids.take(found), common, sizes]
+                columns = [*batch.drop_columns("text").take(rows).columns, item_ids.take(found), common, sizes]
                 yield pa.record_batch(columns, names=["doc_id", "text_hash", "item_id", "n_common", "n_item_shingles"])
 
     leaks = materialize(texts.mapInArrow(search, schema))

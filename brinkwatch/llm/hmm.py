@@ -15,7 +15,7 @@ class Hmm(NamedTuple):
 
 
 def _forward(hmm: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-    """For each step: the symbols, scaled forward probabilities and scales of the sequences, longest first, still running."""
+    """Per step, the symbols, scaled forward probabilities and scales of the running sequences, longest first."""
     ones = np.ones(len(hmm.start))
     prior = np.broadcast_to(hmm.start, (len(starts), len(ones)))
     for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):

@@ -142,7 +142,8 @@ def _baum_welch(texts: DataFrame, alphabet: Alphabet, masses: np.ndarray, traini
         return [pa.ListArray.from_arrays(bounds, alphabet.look_up(vocabulary)[0][codes])]
 
     kind = "smallint" if alphabet.size <= 1 << 15 else "int"
-    sequences = materialize(with_computed(texts, f"symbols array<{kind}>", symbols_of, limit=_SLICE_BYTES, drop=["text"]))
+    encoded = with_computed(texts, f"symbols array<{kind}>", symbols_of, limit=_SLICE_BYTES, drop=["text"])
+    sequences = materialize(encoded)
     states, shares = training.states, (masses / masses.sum())[:, None]
     # States start out reluctant to change, so that within a few iterations they stand for languages and registers.
     noise = np.random.default_rng(training.seed).lognormal(sigma=0.5, size=(alphabet.size, states))
@@ -165,13 +166,15 @@ def _baum_welch(texts: DataFrame, alphabet: Alphabet, masses: np.ndarray, traini
 def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the `text` of all rows. A null text counts as empty, and repeated rows count each time."""
     texts = docs.select("text")
-    counts = materialize(texts.mapInArrow(_count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n")))
+    partial_counts = texts.mapInArrow(_count_tokens, "token string, n long")
+    counts = materialize(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     alphabet = _alphabet(counts, training)
     own = np.arange(alphabet.token_symbols)
     symbols_only = alphabet._replace(tokens=alphabet.tokens.take(own), counts=alphabet.counts[own])
     masses = _symbol_masses(counts, symbols_only)
-    return LanguageModel(counts, n_tokens, n_distinct, alphabet, masses, _baum_welch(texts, symbols_only, masses, training))
+    hmm = _baum_welch(texts, symbols_only, masses, training)
+    return LanguageModel(counts, n_tokens, n_distinct, alphabet, masses, hmm)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -42,7 +42,8 @@ def _titles() -> Iterator[tuple[str, str]]:
             for version in versions:
                 for number in sorted({version, version.removesuffix(".0")}):
                     yield f"{stem}-{version}", f"{name} {number} {noun}"
-                    yield from ((f"{stem}-{version}", f"{name} {noun} {mark}{number}") for mark in ("", "v", "version "))
+                    for mark in ("", "v", "version "):
+                        yield f"{stem}-{version}", f"{name} {noun} {mark}{number}"
 
 
 def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
@@ -53,7 +54,7 @@ def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, with and without a title, and the usual notices of twenty families."""
+    """The short permissive licences in full, with and without a title, and the usual notices of common licences."""
     titles = sorted(set(_titles()))
     texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved")]
     texts += [(name, f"SPDX-License-Identifier: {name}") for name in dict(titles)]

@@ -23,7 +23,7 @@ from brinkwatch.llm.components import connected_components
 from brinkwatch.llm.frames import ids_and_texts, with_computed
 from brinkwatch.llm.probminhash import WeightedSets, band_keys, probability_jaccard, weighted_sets
 from brinkwatch.llm.words import bounds_of, lower_case, ranges, shingles, split_words
-from brinkwatch.operators.distributed.joins import broadcast_if_small
+from brinkwatch.operators.distributed.joins import broadcast_if_small, lookup_join
 from brinkwatch.sources.scratch import materialize
 
 _ROUNDING = 1e-9
@@ -103,44 +103,48 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
 
 def _homes(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each candidate's `block`: its least partner, and a part number that keeps blocks small."""
-    anchored = members.groupBy("doc_id").agg(*exprs("min(leader) AS anchor", "max(load) AS load"))
+    anchored = materialize(members.groupBy("doc_id").agg(*exprs("min(leader) AS anchor", "max(load) AS load")))
     parts = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum(load) / {block_bytes}) AS parts"))
-    return anchored.join(parts, "anchor").selectExpr(
+    return lookup_join(anchored, materialize(parts), ["anchor"]).selectExpr(
         "doc_id", "load", "struct(anchor, pmod(xxhash64(doc_id), parts) AS part) AS block"
     )
 
 
 def _visits(located: DataFrame, block_bytes: int) -> DataFrame:
     """Seats that bring together every two members of a bucket that differ in both block and class."""
-    classes = located.groupBy("band", "class_id").agg(*exprs("count(*) AS n", "min(block) AS low", "max(block) AS high"))
+    classes = located.groupBy("band", "class_id").agg(
+        *exprs("count(*) AS n", "min(block) AS low", "max(block) AS high")
+    )
     unsettled = classes.groupBy("band").agg(
         *exprs("min_by(class_id, (-n, class_id)) AS main", "count(*) > 1 AND min(low) != max(high) AS open")
     )
-    involved = materialize(located.join(unsettled.where("open"), "band"))
+    involved = materialize(lookup_join(located, materialize(unsettled.where("open")), ["band"]))
     targets = involved.groupBy("band", F.col("block").alias("target")).agg(F.expr("any(class_id = main) AS has_main"))
     # Of two members outside the largest class, only one has to travel.
-    trips = involved.where("class_id != main").join(targets, "band").where("target < block OR has_main AND target > block")
+    trips = involved.where("class_id != main").join(materialize(targets), "band")
+    trips = trips.where("target < block OR has_main AND target > block")
     guests = materialize(trips.selectExpr("target AS block", "doc_id", "class_id", "load").distinct())
 
-    lanes = guests.groupBy("block").agg(F.expr(f"ceil(sum(load) / {block_bytes}) AS lanes"))
+    lanes = materialize(guests.groupBy("block").agg(F.expr(f"ceil(sum(load) / {block_bytes}) AS lanes")))
     seat = ["block", "doc_id", "class_id"]
     hosts = involved.select(*seat).distinct().join(lanes, "block")
     return hosts.selectExpr(*seat, "explode(sequence(0L, lanes - 1)) AS lane").unionByName(
-        guests.join(lanes, "block").selectExpr(*seat, "pmod(xxhash64(doc_id, block), lanes) AS lane")
+        lookup_join(guests, lanes, ["block"]).selectExpr(*seat, "pmod(xxhash64(doc_id, block), lanes) AS lane")
     )
 
 
 def _linked_representatives(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = distinct.selectExpr("doc_id", "load", "explode(bands) AS band")
     buckets = entries.groupBy("band").agg(*exprs("min(doc_id) AS leader", "count(*) AS n")).where("n > 1")
-    members = materialize(entries.join(broadcast_if_small(materialize(buckets.drop("n"))), "band"))
+    members = materialize(lookup_join(entries, materialize(buckets.drop("n")), ["band"]))
     homes = materialize(_homes(members, similarity.block_bytes))
     wanted = materialize(texts.join(broadcast_if_small(homes.select("doc_id")), "doc_id", "left_semi").distinct())
 
     at_home = homes.selectExpr("block", "0L AS lane", "explode(array(doc_id, block.anchor)) AS doc_id").distinct()
     stars = connected_components(_verified_links(at_home.withColumn("class_id", F.col("doc_id")), wanted, similarity))
     classed = homes.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    located = members.select("band", "doc_id").join(classed, "doc_id").withColumn("class_id", F.coalesce("parent", "doc_id"))
+    classed = classed.selectExpr(*homes.columns, "coalesce(parent, doc_id) AS class_id")
+    located = members.select("band", "doc_id").join(classed, "doc_id")
     further = _verified_links(_visits(materialize(located), similarity.block_bytes), wanted, similarity)
     return connected_components(stars.unionByName(further))
 

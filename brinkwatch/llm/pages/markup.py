@@ -10,9 +10,9 @@ _OPENING_DEPTH = 3
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BLOCKS = HEADINGS | CONTAINERS | _FURNITURE_TAGS | frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre summary tfoot th thead ul".split()
-)
+_LISTS = frozenset("dd dl dt li ol ul".split())
+_PASSAGES = frozenset("address blockquote details fieldset figcaption figure hgroup p pre summary".split())
+_BLOCKS = HEADINGS | CONTAINERS | _FURNITURE_TAGS | _LISTS | _PASSAGES | {"caption", "tfoot", "th", "thead"}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 _FRAME = frozenset("body head html".split())

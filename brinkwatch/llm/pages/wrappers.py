@@ -136,7 +136,7 @@ def _prune(term: Term, least_count: int) -> None:
 
 
 def bounded(wrapper: Term, max_terms: int) -> Term:
-    """Forget the rarest terms of an overgrown wrapper. A page that has them is aligned with it again when it is read."""
+    """Forget the rarest terms of an overgrown wrapper. A page that has them is aligned again when it is read."""
     least_count = 2
     while _size(wrapper) > max(max_terms, 1):
         _prune(wrapper, least_count)
@@ -168,7 +168,9 @@ def to_json(wrapper: Term) -> str:
 
 def from_json(text: str) -> Term:
     def term(plain: list) -> Term:
-        groups = [Group({m[0]: term(m) for m in members}, optional, repeated) for optional, repeated, *members in plain[5:]]
+        groups = [
+            Group({m[0]: term(m) for m in members}, optional, repeated) for optional, repeated, *members in plain[5:]
+        ]
         return Term(plain[0], groups, *plain[1:5])
 
     return term(json.loads(text))

@@ -48,7 +48,8 @@ class PieceCodec:
             bool(trainer.get(_WHITESPACE_AS_SUFFIX)),
         )
         spelled = [piece[_PIECE_TEXT].replace(SPACE_MARK.encode(), b" ") for piece in pieces]
-        self._widths = np.array([1 if p.get(_PIECE_TYPE) == _BYTE else len(s) for p, s in zip(pieces, spelled)], np.int32)
+        is_byte = [piece.get(_PIECE_TYPE) == _BYTE for piece in pieces]
+        self._widths = np.where(is_byte, 1, list(map(len, spelled))).astype(np.int32)
         # Merges cannot reach across the start of a word unless some piece does.
         spanning = any(b" " in piece.lstrip(b" ") for piece in spelled)
         self._by_word = trainer.get(_MODEL_TYPE) == _BPE and b" " in spelled and not spanning

@@ -59,7 +59,7 @@ def band_keys(sets: WeightedSets, bands: int, rows: int) -> np.ndarray:
 
 
 def probability_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """The exact similarity (Moulton and Jiang 2018) of two sets, from the weights that each gives their common elements."""
+    """The exact similarity (Moulton and Jiang 2018) of two sets, from their weights of the common elements."""
     order = np.argsort(ours / theirs)
     ours, theirs = ours[order], theirs[order]
     ours_onwards = 1 - (ours.cumsum() - ours)

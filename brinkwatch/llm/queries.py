@@ -1,4 +1,4 @@
-"""Ready-made reports: each applies one text operator, with its usual parameters, to a whole table of an input folder."""
+"""Ready-made reports: each applies one text operator, with its usual parameters, to a whole input table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +79,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of every document's SentencePiece ids and of their decoding, and the source bytes that its pieces span."""
+    """Digests of every document's SentencePiece ids and of their decoding, and the bytes that its pieces span."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     spanned = "bigint(coalesce(array_max(ends) - array_min(starts), 0)) AS n_spanned_bytes"
     return pieces.round_trip(docs, pieces.read_model()).selectExpr("doc_id", *ENCODING_DIGESTS, spanned)

@@ -1,4 +1,4 @@
-"""SimHash fingerprints (Charikar 2002) and Hamming search in permuted block tables (Manku et al. 2007), in Spark SQL."""
+"""SimHash fingerprints (Charikar 2002) and Hamming search in permuted block tables (Manku et al. 2007)."""
 
 from itertools import combinations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.llm.frames import column_named, other_columns
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.sources.scratch import materialize
 
 BITS = 64
@@ -31,9 +32,7 @@ def simhash(text: str) -> Column:
     words = rf"array_distinct(split(lower(coalesce({text}, '')), r'[^\p{{L}}\p{{N}}]+'))"
     terms = f"transform({words}, w -> struct(xxhash64(w) AS hash, bigint(least(length(w), {MAX_WEIGHT})) AS weight))"
     lanes = f"aggregate(chunk, 0L, (votes, t) -> votes + (shiftrightunsigned(t.hash, k) & {_LANES}L) * t.weight)"
-    tally = _let(
-        "chunk", f"slice(terms, first, {_CHUNK_TERMS})", f"transform(sequence(0, 15), k -> {lanes})"
-    )
+    tally = _let("chunk", f"slice(terms, first, {_CHUNK_TERMS})", f"transform(sequence(0, 15), k -> {lanes})")
     tallies = f"transform(sequence(1, size(terms), {_CHUNK_TERMS}), first -> {tally})"
     ayes = "aggregate(tallies, 0L, (votes, t) -> votes + (shiftrightunsigned(t[b % 16], b - b % 16) & 65535))"
     bits = f"aggregate(sequence(0, {BITS - 1}), 0L, (bits, b) -> bits | IF(2 * {ayes} > total, shiftleft(1L, b), 0L))"
@@ -74,7 +73,7 @@ def _neighbour_lists(counted: DataFrame, radius: int, blocks: int, tile: int) ->
     bucket = ["permutation", "prefix"]
     tables = counted.selectExpr("fingerprint", "copies", f"posexplode(array({keys})) AS (permutation, prefix)")
     shared = tables.groupBy(*bucket).count().where("count > 1")
-    members = materialize(tables.join(shared, bucket))
+    members = materialize(lookup_join(tables, materialize(shared), bucket))
     tiles = members.groupBy(*bucket, F.expr(f"pmod(xxhash64(fingerprint), ceil(count / {tile})) AS tile")).agg(
         F.expr("collect_list(struct(fingerprint, copies)) AS others")
     )

@@ -44,7 +44,9 @@ def test_longer_documents_and_shorter_items_get_longer_signatures():
 def test_odd_rows_case_and_punctuation(spark, any_size):
     item = "What is the capital of the old kingdom, and why?"
     leak = prose(1, 250_000) + '\n"WHAT is the capital — of the old kingdom and why"'
-    docs = with_clashes(corpus(spark, [*ODD_TEXTS, (20, leak), (20, leak), (None, item), (None, "clean")]), "id", "text_hash")
+    docs = with_clashes(
+        corpus(spark, [*ODD_TEXTS, (20, leak), (20, leak), (None, item), (None, "clean")]), "id", "text_hash"
+    )
     benchmark = with_clashes(benchmark_of(spark, [None, "", "???", "capital", (7, item), (7, item)]), "doc_id")
     assert {tuple(row) for row in find_leaks(docs, benchmark).collect()} == {(20, 7, 6, 6, 1.0), (None, 7, 6, 6, 1.0)}
     kept = drop_leaks(docs, benchmark)

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import sentencepiece
 
 import corpus_pipeline
@@ -19,7 +20,9 @@ def babble(seed: int, length: int) -> str:
 def write_inputs(spark, folder, rows, items) -> str:
     docs = spark.createDataFrame([(n, text, lang, None, text and len(text) or 0) for n, text, lang in rows], SCHEMA)
     with_clashes(docs, "score", "row", "n_words", "found", "ids").write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return str(folder)
 
 
@@ -51,7 +54,18 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {n: (t, len(t)) for n, t in kept.items()}
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces.read_model())
     encoded = keyed(corpus_pipeline.run(spark, folder), "doc_id")
-    assert {n: (row.ids, row.lossless) for n, row in encoded.items()} == {n: (library.encode(t), True) for n, t in kept.items()}
+    assert {n: (row.ids, row.lossless) for n, row in encoded.items()} == {
+        n: (library.encode(t), True) for n, t in kept.items()
+    }
+
+
+@pytest.mark.parametrize(("stage", "n_kept"), [(0, 5), (1, 6), (2, 8), (3, 8), (4, 8)])
+def test_each_stage_has_a_result_for_odd_rows(spark, tmp_path, stage, n_kept):
+    rows = [(1, None, None), (2, "", "xx"), (3, " ", None), (4, babble(1, 100_000), "xx")]
+    rows += [(5, babble(2, 20), None), (None, babble(2, 20), "xx")] * 2
+    folder = write_inputs(spark, tmp_path, rows, [None, ""])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert len(corpus_pipeline.STAGES[stage][1](spark, docs, folder).collect()) == n_kept
 
 
 def test_empty_tables(spark, tmp_path):

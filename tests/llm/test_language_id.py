@@ -52,7 +52,8 @@ def test_odd_rows_and_ties(spark):
     texts = [None, "", "12 !? 😀", "漢字", "same words " * 200_000, (None, "same"), (None, "same")]
     rows = with_language(with_clashes(corpus(spark, texts), "score", "lang"), profiles).collect()
     assert Counter((row.doc_id, row.lang_pred, row.score > 0) for row in rows) == Counter(
-        [(0, "und", False), (1, "und", False), (2, "und", False), (3, "a", False), (4, "a", True), *[(None, "a", True)] * 2]
+        [(0, "und", False), (1, "und", False), (2, "und", False), (3, "a", False), (4, "a", True)]
+        + [(None, "a", True)] * 2
     )
 
 

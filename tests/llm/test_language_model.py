@@ -25,7 +25,9 @@ def test_recursions_equal_the_sum_over_all_paths():
     expected, likelihoods = hmm.Hmm(*map(np.zeros_like, model)), []
     for sequence in sequences:
         weights = {
-            path: model.start[path[0]] * model.transition[path[:-1], path[1:]].prod() * model.emission[sequence, path].prod()
+            path: model.start[path[0]] * model.transition[path[:-1], path[1:]].prod() * model.emission[
+                sequence, path
+            ].prod()
             for path in product(range(3), repeat=len(sequence))
         }
         likelihoods.append(sum(weights.values()))
@@ -72,7 +74,9 @@ def test_training_does_not_depend_on_partitions(spark):
 
 def test_states_explain_held_out_documents_better_than_unigrams(spark):
     held_out = queries.document_likelihoods(spark, sample_dir("sf0.01")).where("held_out")
-    gain, improved = held_out.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))").first()
+    gain, improved = held_out.selectExpr(
+        "sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"
+    ).first()
     assert gain > 0.25 and improved > 0.95
 
 

@@ -35,7 +35,9 @@ def brute_force(texts: list[str]) -> dict:
 
     sets = list(map(weights, texts))
     pairs = combinations(range(len(texts)), 2)
-    return least_connected(range(len(texts)), [(a, b) for a, b in pairs if by_definition(sets[a], sets[b]) > 0.8 - 1e-9])
+    return least_connected(
+        range(len(texts)), [(a, b) for a, b in pairs if by_definition(sets[a], sets[b]) > 0.8 - 1e-9]
+    )
 
 
 def classes_of(docs, similarity=Similarity()) -> dict:

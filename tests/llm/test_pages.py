@@ -19,8 +19,9 @@ SCHEMA = "page_id long, url string, html string"
 # Made-up sites: a page template and the markup of one reader comment.
 SITES = {
     "semantic": (
-        "<header><h1>Daily Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1><p>By {name}</header>"
-        "{first}<aside>{advert}</aside>{rest}<footer>Tags</footer></article><section id=comments>{comments}</section></main>"
+        "<header><h1>Daily Site</h1><nav>{menu}</nav></header><main>"
+        "<article><header><h1>{title}</h1><p>By {name}</header>{first}<aside>{advert}</aside>{rest}"
+        "<footer>Tags</footer></article><section id=comments>{comments}</section></main>"
         "<form><label>Mail</label><input></form><footer>{advert}</footer>",
         "<article><h4>{name}</h4><p>{text}</p></article>",
     ),
@@ -31,9 +32,11 @@ SITES = {
         "<div class=comment><b>{name}</b><p>{text}</p></div>",
     ),
     "obscure": (
-        "<div class=k1>{menu}</div><div class=k2><p>We store small files on your device, for our own good reasons.</div>"
-        "<div class=k3><div class=k4><h1>{title}</h1>{first}<p class=k5>Support us today!</p>{rest}<div class=k6>{menu}</div>"
-        "</div><div class=k7><h3>Voices</h3>{comments}</div></div><div class=k8>{advert}</div>",
+        "<div class=k1>{menu}</div>"
+        "<div class=k2><p>We store small files on your device, for our own good reasons.</div>"
+        "<div class=k3><div class=k4><h1>{title}</h1>{first}<p class=k5>Support us today!</p>{rest}"
+        "<div class=k6>{menu}</div></div><div class=k7><h3>Voices</h3>{comments}</div></div>"
+        "<div class=k8>{advert}</div>",
         "<div class=k9><span>{name}</span><p>{text}</p></div>",
     ),
     "bare": (
@@ -51,7 +54,9 @@ SITES = {
 def made_page(site: str, number: int) -> tuple[str, str]:
     rng = random.Random(number)
     template, comment = SITES[site]
-    title, *paragraphs = (prose(rng.random(), size) for size in [6, *(rng.randrange(3, 80) for _ in range(rng.randrange(1, 7)))])
+    title, *paragraphs = (
+        prose(rng.random(), size) for size in [6, *(rng.randrange(3, 80) for _ in range(rng.randrange(1, 7)))]
+    )
     forms = ["<p>{}</p>", "<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
     page = template.format(
         number=number,
@@ -60,8 +65,12 @@ def made_page(site: str, number: int) -> tuple[str, str]:
         first=f"<p>{paragraphs[0]}</p>",
         rest="".join(rng.choice(forms).format(text) for text in paragraphs[1:]),
         advert=prose(rng.random(), 12),
-        menu="<ul>" + "".join(f"<li><a href='/{n}'>{prose(rng.random(), 2)}</a>" for n in range(rng.randrange(2, 6))) + "</ul>",
-        comments="".join(comment.format(name=prose(n, 2), text=prose(rng.random(), 90)) for n in range(rng.randrange(5))),
+        menu="<ul>" + "".join(
+            f"<li><a href='/{n}'>{prose(rng.random(), 2)}</a>" for n in range(rng.randrange(2, 6))
+        ) + "</ul>",
+        comments="".join(
+            comment.format(name=prose(n, 2), text=prose(rng.random(), 90)) for n in range(rng.randrange(5))
+        ),
     )
     return f"<!doctype html><html><head><title>{title}</title></head><body>{page}", "\n\n".join([title, *paragraphs])
 
@@ -81,11 +90,12 @@ def test_mismatches_become_slots_options_and_repeats():
         "<h1>B</h1><p>Lead</p><dl><dt>c<dd>d<dt>e<dd>f</dl><footer>Same</footer>",
     ]
     assert wrappers.pattern(wrapper_of(pages)) == (
-        "<html><h1>#slot</h1>(<p>#constant</p>)?<dl>((<dt>#slot</dt>)?(<dd>#slot</dd>)?)+</dl><footer>#constant</footer></html>"
+        "<html><h1>#slot</h1>(<p>#constant</p>)?"
+        "<dl>((<dt>#slot</dt>)?(<dd>#slot</dd>)?)+</dl><footer>#constant</footer></html>"
     )
 
 
-SOUP = ["<div>", "</div>", "<p>", "</p>", "<ul>", "<li>", "</ul>", "<h1>", "</h1>", "<nav>", "<a href=x>", "a", "b", "<", "<!--", "<svg>"]
+SOUP = "<div>|</div>|<p>|</p>|<ul>|<li>|</ul>|<h1>|</h1>|<nav>|<a href=x>|a|b|<|<!--|<svg>".split("|")
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -101,7 +111,7 @@ def test_merged_wrappers_accept_all_their_pages(pages):
     [
         ("plain <b>bo</b>ld &amp;amp; &#x263A;&nbsp;1 < 2", "plain bold &amp; ☺ 1 < 2"),
         ("<p title='a>b'>one<br>\n two<script>'</p>'</script> three<!-- <p> --><P>four", "one two three\n\nfour"),
-        ("<p>see <button>Go</button><svg><text>x</text></svg><a href=x>it</a> right now<p hidden>no", "see it right now"),
+        ("<p>see <button>Go</button><svg><g>x</g></svg><a href=x>it</a> right now<p hidden>no", "see it right now"),
         ("<nav>menu</nav><style>p {}", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
     ],
@@ -113,7 +123,9 @@ def test_single_pages(markup, text):
 
 def test_articles_of_different_templates_are_exact(spark, any_size):
     made = [(site, *made_page(site, number)) for site in SITES for number in range(25)]
-    pages = spark.createDataFrame([(n, f"https://{site}.example/{n}", page) for n, (site, page, _) in enumerate(made)], SCHEMA)
+    pages = spark.createDataFrame(
+        [(n, f"https://{site}.example/{n}", page) for n, (site, page, _) in enumerate(made)], SCHEMA
+    )
     found = keyed(with_main_text(pages.repartition(5)), "page_id")
     assert {made[n][0] for n, row in found.items() if row.text != made[n][2]} == set()
 
@@ -126,7 +138,8 @@ def test_pages_that_a_stored_wrapper_does_not_accept_are_still_read(spark):
 
 def test_odd_rows_and_empty_table(spark):
     long = [prose(n, 10) for n in range(20_000)]
-    rows = [(1, None, "<p>no host"), (2, "junk", None), (3, "http://a.example", ""), *[(None, "http://b.example", "<p>copy")] * 4]
+    rows = [(1, None, "<p>no host"), (2, "junk", None), (3, "http://a.example", "")]
+    rows += [(None, "http://b.example", "<p>copy")] * 4
     rows.append((4, "http://a.example", "<p>" + "<p>".join(long)))
     pages = with_clashes(spark.createDataFrame(rows, SCHEMA), "text", "host", "wrapper", "page")
     found = with_main_text(pages).collect()

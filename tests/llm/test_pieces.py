@@ -11,7 +11,9 @@ from brinkwatch.llm import pieces, queries
 from tests.llm.texts import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import keyed, sample_dir
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "▁", "the", "Ａ", "ﬁ", "㍿", "é", "ｶﾞ", " ", "¨", "\x01", "<s>", "😀", "\U0010ffff", "한"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "▁", "the", "Ａ", "ﬁ", "㍿", "é", "ｶﾞ", " ", "¨", "\x01", "<s>", "😀", "\U0010ffff", "한"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join)
 
 

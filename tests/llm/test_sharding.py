@@ -30,7 +30,9 @@ def loads_of(rows, size: str) -> Counter:
     return loads
 
 
-@pytest.mark.parametrize(("shards", "summary_rows", "spread"), [(1, 8192, 1), (7, 8192, 1), (7, 40, 1), (5, 40, 3), (24, 300, 2)])
+@pytest.mark.parametrize(
+    ("shards", "summary_rows", "spread"), [(1, 8192, 1), (7, 8192, 1), (7, 40, 1), (5, 40, 3), (24, 300, 2)]
+)
 def test_the_largest_shard_is_the_least_possible(spark, shards, summary_rows, spread):
     rng = random.Random(shards)
     sizes = [1 + int(100 * rng.lognormvariate(0, spread)) for _ in range(250)]
@@ -57,7 +59,9 @@ def test_odd_rows_and_empty_table(spark):
 
 def test_report_keeps_equal_texts_together(spark):
     folder = sample_dir("sf0.01")
-    rows = queries.document_shards(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect()
+    rows = queries.document_shards(spark, folder).join(
+        queries.read_table(spark, folder, "documents"), "doc_id"
+    ).collect()
     loads = loads_of(rows, "size")
     assert all(row["size"] == len(row.text.encode()) + 8 for row in rows)
     assert len({(row.text, row.shard) for row in rows}) == len({row.text for row in rows})

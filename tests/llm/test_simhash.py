@@ -19,7 +19,8 @@ def distance(left: int, right: int) -> int:
 
 
 def brute_force(text: str | None) -> int:
-    terms = [(xxhash.xxh64_intdigest(w.encode(), 42), min(len(w), 15)) for w in set(re.findall(r"[^\W_]+", (text or "").lower()))]
+    words = set(re.findall(r"[^\W_]+", (text or "").lower()))
+    terms = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word), 15)) for word in words]
     votes = [sum(weight if bits >> bit & 1 else -weight for bits, weight in terms) for bit in range(64)]
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
 
@@ -46,7 +47,9 @@ def test_likeness_follows_the_size_of_an_edit(spark):
 def test_hamming_search_equals_brute_force(spark, radius, blocks, tile):
     rng = random.Random(radius)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
-    values = [signed(c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5)))) for c in centres for _ in range(40)]
+    values = [
+        signed(c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5)))) for c in centres for _ in range(40)
+    ]
     rows = with_clashes(spark.createDataFrame([(v,) for v in [*values, None]], "fingerprint long"), "n_near", "copies")
     expected = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2) if distance(a, b) <= radius]
     assert sorted(simhash.hamming_pairs(rows, radius, blocks, tile).collect()) == expected
