@@ -21,16 +21,20 @@ from brinkwatch.sources.scratch import scratch_folder
 MIN_LANGUAGE_SCORE = 0.25
 
 
-def _beside_row(docs: DataFrame) -> DataFrame:
-    """The operators' input with the whole row set aside, so that no column of it is taken for one of their results."""
-    return docs.selectExpr("struct(*) AS row", "doc_id", "text")
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id and text beside the rest of the row, so that no other column is taken for an operator's result."""
+    return docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text")
+
+
+def _restored(results: DataFrame) -> DataFrame:
+    return results.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every language that the rows with a `lang` teach."""
-    identified = language_id.with_language(_beside_row(docs), language_id.learn_profiles(docs))
+    identified = language_id.with_language(_set_aside(docs), language_id.learn_profiles(docs))
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(known).select("row.*")
+    return _restored(identified.where(known))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +44,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents that lose every word. Other rows are unchanged."""
-    cut = substrings.remove_repeats(_beside_row(docs)).where("n_removed = 0 OR n_removed < n_words")
-    row = F.col("row").withField("text", F.col("text"))
+    cut = substrings.remove_repeats(_set_aside(docs)).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars")))
-    return cut.select(row.alias("row")).select("row.*")
+        length = F.expr("IF(n_removed > 0, length(text), row.n_chars)").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("row", F.col("row").withField("n_chars", length))
+    return _restored(cut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
