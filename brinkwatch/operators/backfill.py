@@ -29,14 +29,12 @@ def fetch_months(items: DataFrame) -> list:
 
 
 def _loaded_versions(items: DataFrame, fetch_log: DataFrame, companies: DataFrame) -> DataFrame:
-    """For each company-year and month `since` which the feed says more about it, the row that a load would then store."""
+    """Per company-year and month `since` which the feed says more about it, the row that a load would then store."""
     cells = feed.labelled_cells(items, f"{_MONTH_END} AS since")
-    # An amount and its item's id are aggregated apart, since buffers of numbers let tasks collapse cells in a hash table.
+    # Amounts and item ids are aggregated apart, since buffers of numbers let tasks collapse cells in a hash table.
     ids = {amount: f"IF(slot = {slot}, item_id, NULL)" for slot, amount in enumerate(feed.LABELS)}
-    monthly = cells.groupBy(*feed.FILING, "since").agg(
-        *exprs("max(income_at) AS income_at"),
-        *exprs(*(f"struct(max({item}) AS item, max_by(number, {item}) AS number) AS {name}" for name, item in ids.items())),
-    )
+    amounts = (f"struct(max({item}) AS item, max_by(number, {item}) AS number) AS {name}" for name, item in ids.items())
+    monthly = cells.groupBy(*feed.FILING, "since").agg(*exprs("max(income_at) AS income_at", *amounts))
     so_far = f"OVER (PARTITION BY {', '.join(feed.FILING)} ORDER BY since)"
     filings = monthly.selectExpr(
         *feed.FILING,
@@ -76,7 +74,8 @@ def ranking_history(
 
     def by_month(rows: DataFrame) -> DataFrame:
         in_force = "(since <= month_end) IS NOT FALSE AND (month_end < until) IS NOT FALSE"
-        return rows.select("*", F.posexplode(F.lit(months).cast("array<date>")).alias("month_no", "month_end")).where(in_force)
+        every_month = F.posexplode(F.lit(months).cast("array<date>")).alias("month_no", "month_end")
+        return rows.select("*", every_month).where(in_force)
 
     spans = versions.groupBy("since", "until").agg(*exprs(*composite.BOUND_AGGREGATES))
     bounds = materialize(by_month(spans).groupBy("month_no").agg(*exprs(*composite.WIDEST_BOUNDS)))

@@ -49,7 +49,9 @@ def nearest_neighbours(
     visitors = _sent_to_cells_in_reach(materialize(searchers), levels)
 
     meetings = members.selectExpr("cell", "point", "name").unionByName(visitors, allowMissingColumns=True)
-    found = _in_each_cell(meetings, tasks, lambda cell: _best_in_cell(cell, wanted), "neighbour string, distance double")
+    found = _in_each_cell(
+        meetings, tasks, lambda cell: _best_in_cell(cell, wanted), "neighbour string, distance double"
+    )
     found = found.selectExpr(*(f"point[{i}] AS {axis}" for i, axis in enumerate(axes)), "distance", "neighbour")
     best = top(found, axes, "distance, neighbour", wanted, "place").groupBy(*axes)
     best = materialize(best.agg(F.expr("sort_array(collect_list(struct(distance, neighbour))) AS nearest")))

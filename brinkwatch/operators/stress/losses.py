@@ -40,8 +40,8 @@ def credit_losses(
     """Per company and scenario: exposure, and the loss without stress, on average, and in the portfolio's tails.
 
     Exposure is the company's liabilities, if positive. The loss under a shock is the unrecovered part of it times the
-    stressed distress probability. A first pass ranks the shocks by the loss of all companies together, ties by id, and a
-    second averages each company's loss over the worst of them. The companies' figures thus add up to the portfolio's.
+    stressed distress probability. A first pass ranks the shocks by the loss of all companies together, ties by id.
+    A second averages each company's loss over the worst of them, so the companies' figures add up to the portfolio's.
     """
     exposure = "greatest(total_liabilities, 0D)"
     per_percent = f"{exposure} * {double(1 - recovery_rate)} / 100D"
@@ -50,7 +50,7 @@ def credit_losses(
 
     rank = "row_number() OVER (PARTITION BY scenario ORDER BY loss DESC, shock_id) AS severity"
     ranks = materialize(shocks.totals(companies, ["loss"], _portfolio_losses).selectExpr("scenario", "shock_id", rank))
-    ranked = shocks.rows.join(ranks, ["scenario", "shock_id"]).drop("shock_id").withColumnRenamed("severity", "shock_id")
+    ranked = shocks.rows.join(ranks, ["scenario", "shock_id"]).withColumn("shock_id", ranks["severity"])
     means = (f"summary[{n}] AS {name}" for n, name in enumerate(MEAN_LOSSES))
     worst_first = Shocks(ranked, shocks.max_per_scenario)
     return worst_first.reduce(companies, _leading_means).selectExpr(*PAIR, "exposure", "baseline_loss", *means)

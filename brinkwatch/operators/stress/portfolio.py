@@ -57,7 +57,8 @@ def sector_quantiles(
 
     def summarize(lane: pa.Table, scenario: Scenario) -> list:
         numbered = lane.append_column("row", pa.array(np.arange(lane.num_rows)))
-        parts, terms = numbered.group_by(["sector", "part"], use_threads=False).aggregate([("row", "list")]), terms_of(lane)
+        parts = numbered.group_by(["sector", "part"], use_threads=False).aggregate([("row", "list")])
+        terms = terms_of(lane)
         stressed = (stressed_z(terms[rows], scenario.factors) for rows in parts["row_list"].to_numpy())
         values, weights = zip(*(_condensed(z, accuracy // 2) for z in stressed))
         sectors = parts["sector"].take(np.repeat(np.arange(parts.num_rows), list(map(len, values))))

@@ -182,13 +182,13 @@ class Shocks:
         return self.meet(companies, summarize, schema)
 
     def totals(self, companies: DataFrame, names: Sequence[str], add_up: Reducer) -> DataFrame:
-        """Per shock, sums over all companies. For a tile of them, `add_up` gives a row per name and a column per shock."""
+        """Per shock, sums over all companies. `add_up` gives those of one tile, as a row for each name."""
 
         def summarize(lane: pa.Table, scenario: Scenario) -> list:
             sums = sum(add_up(tile, scenario.factors) for tile in tiles(terms_of(lane), len(scenario.ids)))
             return [scenario.ids, pa.repeat(scenario.name, len(scenario.ids)), *sums]
 
-        schema = StructType.fromDDL(", ".join(["shock_id long, scenario string", *(f"{name} double" for name in names)]))
-        parts = self.meet(companies, summarize, schema)
+        amounts = ", ".join(f"{name} double" for name in names)
+        parts = self.meet(companies, summarize, StructType.fromDDL(f"shock_id long, scenario string, {amounts}"))
         nothing = self._stored.packs.selectExpr("explode(shocks.id)", "scenario", *(f"0D AS {name}" for name in names))
         return parts.union(nothing).groupBy("shock_id", "scenario").agg(*(F.sum(name).alias(name) for name in names))

@@ -38,7 +38,8 @@ def latest_scores(job: Job) -> DataFrame:
 def current_results(job: Job) -> Results:
     """Filter the stored results, without recomputing any."""
     scores = [zscores.still_scorable(job.warehouse.read(t), job.statements()) for t in (Z_SCORES, COMPOSITE_SCORES)]
-    z, composite, latest = concurrently(job.spark, [partial(materialize, rows) for rows in (*scores, latest_scores(job))])
+    steps = [partial(materialize, rows) for rows in (*scores, latest_scores(job))]
+    z, composite, latest = concurrently(job.spark, steps)
     stress = job.warehouse.read(STRESS_RESULTS).join(job.scenario_names(), "scenario", "left_semi")
     stress = materialize(stress.join(latest, COMPANY_YEAR, "left_semi").select(*STRESS_RESULTS.columns))
     return Results(z, composite, stress, latest)

@@ -8,7 +8,14 @@ from brinkwatch.operators.stress import draws
 from brinkwatch.parameters import DEFAULTS, Settings
 from brinkwatch.sources.inputs import InputFolder, Statements
 from brinkwatch.sources.publication import Publication
-from brinkwatch.sources.schemas import COMPANIES, SCENARIOS, STATEMENT_TABLES, SUPPLIED_SHOCKS, UNREADABLE_RECORDS, Table
+from brinkwatch.sources.schemas import (
+    COMPANIES,
+    SCENARIOS,
+    STATEMENT_TABLES,
+    SUPPLIED_SHOCKS,
+    UNREADABLE_RECORDS,
+    Table,
+)
 from brinkwatch.sources.scratch import scratch_folder
 from brinkwatch.sources.warehouse import Change, Upsert, Warehouse, empty
 

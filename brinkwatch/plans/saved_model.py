@@ -33,7 +33,7 @@ class SavedModel(NamedTuple):
 
 
 def save_model(job: Job) -> DataFrame:
-    """Store the panel's bounds, the job's weights and a curve fitted to the credit events, or else the job's own curve."""
+    """Store the panel's bounds, the job's weights and a curve fitted to the credit events, or else its own."""
     z_model, model = job.settings.z_model, job.settings.composite_model
     inputs = composite.scoring_inputs(composite.metric_panel(job.statements(), z_model))
     bounds = {name: value for name, value in composite.panel_bounds(inputs).items() if value is not None}
@@ -62,7 +62,9 @@ def saved_model_scores(job: Job) -> list[Change]:
     z_model, model, bounds = stored_model(job.warehouse)
     metrics = composite.with_bounds(composite.metric_panel(job.statements(), z_model), bounds)
     scores = composite.with_composite(metrics.where("z_score_min IS NOT NULL"), model)
-    outside = (f"int({x}_min - {x} > {_RANGE_TOLERANCE} OR {x} - {x}_max > {_RANGE_TOLERANCE})" for x in composite.INPUTS)
+    outside = (
+        f"int({x}_min - {x} > {_RANGE_TOLERANCE} OR {x} - {x}_max > {_RANGE_TOLERANCE})" for x in composite.INPUTS
+    )
     known = job.warehouse.read(MODEL_PANEL).selectExpr(*COMPANY_YEAR, "true AS is_known")
     rows = scores.join(known, COMPANY_YEAR, "left").selectExpr(
         *COMPANY_YEAR,

@@ -36,7 +36,7 @@ Stage = Callable[[Job], list[Change]]
 
 def load(job: Job) -> list[Change]:
     """Upsert the landed feed into the four statement tables, quarantine the rest, and note each company's status."""
-    items, fetch_log, companies = map(job.inputs.read, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
+    items, fetch_log, companies = (job.inputs.landed(table).rows for table in (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
     batch, rejected = concurrently(
         job.spark,
         [
@@ -100,7 +100,9 @@ def chart_data(job: Job) -> list[Change]:
 def credit_losses(job: Job) -> list[Change]:
     """Store what creditors stand to lose on each company under each scenario, and on all of them together."""
     z_model, model = job.settings.z_model, job.settings.composite_model
-    latest = composite.latest_scores(composite.metric_panel(job.statements(), z_model), "total_liabilities", model=model)
+    latest = composite.latest_scores(
+        composite.metric_panel(job.statements(), z_model), "total_liabilities", model=model
+    )
     each = materialize(losses.credit_losses(latest, Shocks(job.shocks()), job.settings.recovery_rate, z_model, model))
     return [Replace(CREDIT_LOSSES.name, each), Replace("portfolio_losses", losses.portfolio_losses(each))]
 

@@ -106,7 +106,7 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
 
 
 def settle_edges(edges: DataFrame, n_fields: int) -> DataFrame:
-    """The records in the lines that `read_records` marked. In file order, each split's last ones meet the next's first."""
+    """The records in the lines that `read_records` marked, where each split's last meet the next one's first."""
 
     def of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for file, rows in groupby(_rows(batches), itemgetter(0)):

@@ -31,11 +31,12 @@ _QUOTE = {
     "quote_id": "bigint",
     "ticker": "string",
     "quoted_at": "timestamp_ntz",
+    "quote_date": "date",
     "statement_year": "int",
     "z_score": "double",
 }
 # The log has no key, which makes it cheap to extend. Each quote keeps the score it first got. Log and alerts are stored
-# in time order, so that a batch can skip everything before its own quotes.
+# in time order, so that a batch can skip the days before its own quotes; Parquet scans cannot skip by zoneless times.
 SCORED_QUOTES = replace(declare("scored_quotes", [], **_QUOTE, zone="string"), sorted_by=("quoted_at",))
 ZONE_ALERTS = replace(
     declare("zone_alerts", ["quote_id"], **_QUOTE, from_zone="string", to_zone="string"), sorted_by=("quoted_at",)
@@ -43,6 +44,7 @@ ZONE_ALERTS = replace(
 QUOTE_SPANS = declare(
     "quote_spans", ["ticker"], ticker="string", first_at="timestamp_ntz", last_at="timestamp_ntz", last_zone="string"
 )
+_IN_ORDER = f"struct({', '.join(market.QUOTE_ORDER)})"
 
 
 def start_live_z(job: Job, inbox: Inbox) -> list[StreamingQuery]:
@@ -61,7 +63,7 @@ def start_live_z(job: Job, inbox: Inbox) -> list[StreamingQuery]:
 
 
 def _spans(quotes: DataFrame) -> DataFrame:
-    last_zone = f"max_by(zone, struct({', '.join(market.QUOTE_ORDER)})) AS last_zone"
+    last_zone = f"max_by(zone, {_IN_ORDER}) AS last_zone"
     return quotes.groupBy("ticker").agg(*exprs("min(quoted_at) AS first_at", "max(quoted_at) AS last_at", last_zone))
 
 
@@ -75,17 +77,18 @@ def revise_alerts(warehouse: Warehouse, arrived: DataFrame) -> list[Change]:
     earliest = arrived.groupBy("ticker").agg(F.expr("min(quoted_at) AS since"))
     touched = materialize(earliest.join(warehouse.read(QUOTE_SPANS), "ticker", "left"))
     late = touched.where("since <= last_at").select("ticker", "since")
-    horizon = F.lit(late.selectExpr("string(min(since))").first()[0]).cast("timestamp_ntz")
+    horizon = late.selectExpr("date(min(since))").first()[0]
 
     def overtaken(table: Table) -> DataFrame:
-        recent = warehouse.read(table).where(F.col("quoted_at") >= horizon)
+        recent = warehouse.read(table).where(F.col("quote_date") >= F.lit(horizon))
         return recent.join(late, "ticker").where("quoted_at >= since").drop("since")
 
     standing = overtaken(ZONE_ALERTS)
-    left = standing.groupBy("ticker").agg(F.expr(f"min_by(from_zone, struct({', '.join(market.QUOTE_ORDER)})) AS left_zone"))
+    left = standing.groupBy("ticker").agg(F.expr(f"min_by(from_zone, {_IN_ORDER}) AS left_zone"))
     openings = touched.join(left, "ticker", "left").where("first_at < since")
     lead_ins = openings.selectExpr("ticker", "first_at AS quoted_at", "coalesce(left_zone, last_zone) AS zone")
-    quotes = arrived.selectExpr("*", "false AS seen").unionByName(overtaken(SCORED_QUOTES).selectExpr("*", "true AS seen"))
+    quotes = arrived.selectExpr("*", "date(quoted_at) AS quote_date", "false AS seen")
+    quotes = quotes.unionByName(overtaken(SCORED_QUOTES).selectExpr("*", "true AS seen"))
     steps = materialize(market.zone_steps(newest(quotes, ["quote_id"], ["seen"]).unionByName(lead_ins, True)))
 
     withdrawn = steps.where("from_zone = to_zone").join(standing, "quote_id", "left_semi")
@@ -103,8 +106,7 @@ def start_zone_alerts(job: Job, inbox: Inbox) -> list[StreamingQuery]:
     """
     warehouse = job.warehouse
     books = materialize(z_inputs(job.statements()).selectExpr(*COMPANY_YEAR, *BOOK_AMOUNTS))
-    spans = _spans(warehouse.read(SCORED_QUOTES)) if warehouse.has(SCORED_QUOTES) else None
-    warehouse.commit([Create(SCORED_QUOTES), Create(ZONE_ALERTS), Create(QUOTE_SPANS, spans)])
+    warehouse.commit([Create(SCORED_QUOTES), Create(ZONE_ALERTS), Create(QUOTE_SPANS)])
 
     def revise(quotes: DataFrame) -> list[Change]:
         return revise_alerts(warehouse, materialize(market.scored_quotes(quotes, books, job.settings.z_model)))

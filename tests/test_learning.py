@@ -291,6 +291,12 @@ def test_short_histories_are_judged_by_the_same_rule(spark):
     rows = random_panel(60, range(2015, 2023))
     odd = rows[0] | {"current_liabilities": rows[0]["current_assets"] / 25}
     histories = {"ONCE": [odd], "ALWAYS": [odd, odd], "SLIP": [rows[0], odd]}
-    rows += [row | {"ticker": ticker, "year": 2000 + n} for ticker, own in histories.items() for n, row in enumerate(own)]
-    flagged = anomalies.statement_anomalies(composite.metric_panel(statements(spark, rows)), frame(spark, COMPANIES, []))
-    assert sorted((row.ticker, row.year, row.n_years) for row in flagged.collect()) == [("ONCE", 2000, 1), ("SLIP", 2001, 2)]
+    rows += [
+        row | {"ticker": ticker, "year": 2000 + n} for ticker, own in histories.items() for n, row in enumerate(own)
+    ]
+    flagged = anomalies.statement_anomalies(
+        composite.metric_panel(statements(spark, rows)), frame(spark, COMPANIES, [])
+    )
+    assert sorted((row.ticker, row.year, row.n_years) for row in flagged.collect()) == [
+        ("ONCE", 2000, 1), ("SLIP", 2001, 2)
+    ]

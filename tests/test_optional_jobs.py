@@ -28,7 +28,9 @@ from tests.support import assert_same_rows, keyed, sample_dir
 
 
 def in_month(month: int, ticker: str | None, amount: str, value: str, fetch_id: int, year: int = 2024) -> dict:
-    return cell(ticker, amount, value, fetch_id, fetched_at=datetime(2025, month, fetch_id), period_end=date(year, 12, 31))
+    return cell(
+        ticker, amount, value, fetch_id, fetched_at=datetime(2025, month, fetch_id), period_end=date(year, 12, 31)
+    )
 
 
 # A's new year arrives in pieces over two months. B loses its only score in February and gets it back in May.
@@ -41,7 +43,9 @@ FEED = [
     in_month(5, "B", "revenue", "0.5", 4, 2022),
     in_month(5, "B", "total_assets", "1", 4, 2022),
 ]
-PANEL = [year_with_z("A", 2023, 1.0), year_with_z("B", 2023, 2.0), year_with_z("C", 2023, 6.0), year_with_z("C2", 2023, 6.0)]
+PANEL = [
+    year_with_z("A", 2023, 1.0), year_with_z("B", 2023, 2.0), year_with_z("C", 2023, 6.0), year_with_z("C2", 2023, 6.0)
+]
 TABLES = dict.fromkeys(STATEMENT_TABLES, PANEL) | {
     STATEMENT_ITEMS: FEED * 2,
     FETCH_LOG: [fetch("A", 1, '{"marketCap": 10}')],
@@ -72,7 +76,9 @@ def test_a_second_publication_equals_a_first_one_of_the_same_tables(spark, tmp_p
     once = publishing.publish_results(fresh, str(tmp_path / "fresh/public"))
     with duckdb.connect() as client:
         client.execute(twice.folder.read_text("duckdb_views.sql"))
-        for name, statement in zip(publishing.PUBLISHED, twice.folder.read_text("spark_views.sql").splitlines(), strict=True):
+        for name, statement in zip(
+            publishing.PUBLISHED, twice.folder.read_text("spark_views.sql").splitlines(), strict=True
+        ):
             spark.sql(statement)
             assert_same_rows(spark.table(name), once.read(name))
             assert client.sql(f"SELECT count(*) FROM {name}").fetchall() == [(once.read(name).count(),)]
@@ -87,7 +93,9 @@ def test_a_second_publication_equals_a_first_one_of_the_same_tables(spark, tmp_p
 def test_a_failed_publication_leaves_the_earlier_one_whole(spark, tmp_path, monkeypatch, failing):
     publication = Publication(spark, str(tmp_path))
     publication.replace({"first": spark.range(1), "second": spark.range(2)})
-    datasets, move = {"first": spark.range(5), "third": spark.range(5), "second": spark.range(5)}, publication.folder.move
+    datasets, move = {
+        "first": spark.range(5), "third": spark.range(5), "second": spark.range(5)
+    }, publication.folder.move
 
     def move_unless_second(name: str, new_name: str) -> None:
         if name.startswith("_staging") and new_name == "second":
@@ -118,7 +126,9 @@ def test_each_month_of_the_backfill_equals_a_load_of_the_feed_so_far(spark, tmp_
 
     ranks = {(row.ticker, row.month_end): (row.risk_rank, row.previous_rank) for row in history.collect()}
     assert len(ranks) == history.count() == 4 + 3 + 3 + 4
-    assert [ranks["A", date(2025, *day)] for day in [(1, 31), (2, 28), (4, 30), (5, 31)]] == [(1, None), (3, 1), (3, 3), (4, 3)]
+    assert [ranks["A", date(2025, *day)] for day in [(1, 31), (2, 28), (4, 30), (5, 31)]] == [
+        (1, None), (3, 1), (3, 3), (4, 3)
+    ]
     assert ranks["B", date(2025, 5, 31)] == (1, None)
 
 
@@ -131,7 +141,9 @@ def test_a_backfill_keeps_the_months_that_its_feed_does_not_cover(spark, tmp_pat
 
 def test_a_saved_model_scores_new_filings_without_moving_other_scores(spark, tmp_path):
     saved_model.save_model(job_in(spark, tmp_path))
-    without_events = write_folder(tmp_path / "later", {t: rows for t, rows in TABLES.items() if t is not DISTRESS_EVENTS})
+    without_events = write_folder(
+        tmp_path / "later", {t: rows for t, rows in TABLES.items() if t is not DISTRESS_EVENTS}
+    )
     job = Job.between(spark, without_events, str(tmp_path / "warehouse"))
     run_stages(job, stages.load, saved_model.saved_model_scores, saved_model.saved_model_scores)
     rows = keyed(job.warehouse.read(saved_model.MODEL_SCORES), "ticker", "year")

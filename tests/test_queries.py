@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from brinkwatch.operators import feed
 from brinkwatch.queries.catalog import all_queries
 from brinkwatch.queries.sql import plain_sql
 from brinkwatch.session import BROADCAST_BYTES
+from brinkwatch.sources.inputs import InputFolder
+from brinkwatch.sources.schemas import COMPANIES, STATEMENT_ITEMS
 from tests.support import assert_same_rows, configured, plan_of, run_sql, sample_dir
 
 QUERIES = all_queries()
@@ -68,7 +71,9 @@ def test_stressed_values_are_never_shuffled(spark):
 def test_the_panel_is_shuffled_once_for_its_joins_and_windows(spark, as_if_large, checkpointed_plans):
     QUERIES["distress_ranking"](spark, sample_dir("sf0.001"))
     assert checkpointed_plans[0].count("Exchange") == 1
-    of_panel_and_company_list = re.findall(r"Exchange \w+\((\w+)#\d+, \d", plan_of(QUERIES["z_trend"](spark, sample_dir("sf0.001"))))
+    of_panel_and_company_list = re.findall(
+        r"Exchange \w+\((\w+)#\d+, \d", plan_of(QUERIES["z_trend"](spark, sample_dir("sf0.001")))
+    )
     assert of_panel_and_company_list == ["ticker", "ticker"]
 
 
@@ -77,7 +82,7 @@ def test_a_long_company_list_does_not_make_the_load_shuffle_the_feed(spark, chec
     with configured(spark, {BROADCAST_BYTES: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(QUERIES["ingest_job"](spark, data_dir), run_sql(plain_sql(QUERIES["ingest_job"]), data_dir))
         plans = "\n".join(checkpointed_plans)
-        rejected = QUERIES["rejected_items"](spark, data_dir)
+        rejected = feed.rejected_items(*map(InputFolder(spark, data_dir).read, (STATEMENT_ITEMS, COMPANIES)))
         assert "LeftAnti" in plans and len(re.findall(r"FileScan parquet \[[^\]]*value#", plans)) == 2
         assert re.search(r"Exchange hash.*Filter.*BroadcastHashJoin", plan_of(rejected), re.S)
         assert plan_of(rejected).count("Exchange hash") == 1

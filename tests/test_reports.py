@@ -28,7 +28,9 @@ Z = {("A", 2020): 1.0, ("A", 2021): 1.5, ("A", 2023): 5.0, ("B", 2022): 3.0, ("B
 Z["unlisted", 2023] = 6.0
 PANEL = [*(year_with_z(*key, z) for key, z in Z.items()), company_year("D", 2023, total_assets=0.0)]
 NOTED = datetime(2026, 1, 1)
-EVENTS = [("A", date(2022, 5, 1)), ("A", date(2022, 2, 1)), ("B", date(2024, 1, 1)), ("C", date(2020, 1, 1)), ("C", None)]
+EVENTS = [
+    ("A", date(2022, 5, 1)), ("A", date(2022, 2, 1)), ("B", date(2024, 1, 1)), ("C", date(2020, 1, 1)), ("C", None)
+]
 # The feed lifts the greatest Z to 11, adds NEW, and restates the 2023 of B and C without a balance sheet.
 FEED = [
     *(cell(ticker, amount, "1") for ticker in ("A", "NEW") for amount in ("total_assets", "total_liabilities")),
@@ -37,7 +39,9 @@ FEED = [
     *(cell(ticker, "revenue", "2", period_end=date(2023, 12, 31)) for ticker in "BC"),
 ]
 TABLES = dict.fromkeys(STATEMENT_TABLES, PANEL) | {
-    COMPANIES: [("B", "B Works", 1, "Metals"), ("A", None, 5, "Metals"), ("C", "C Works", 5, None), ("NEW", None, 9, None)],
+    COMPANIES: [
+        ("B", "B Works", 1, "Metals"), ("A", None, 5, "Metals"), ("C", "C Works", 5, None), ("NEW", None, 9, None)
+    ],
     STATEMENT_ITEMS: FEED,
     FETCH_LOG: [],
     DISTRESS_EVENTS: [(number, *event, None, NOTED) for number, event in enumerate(EVENTS * 2)],
@@ -193,7 +197,9 @@ def test_the_worst_year_is_replayed_for_every_company(spark, report):
 
 
 # The twins differ only in market cap, so their Z falls alike but for rounding. Upper case sorts first.
-TWINS = [year_with_z("a", 2023, 0.7) | {"market_cap": 1234.567}, year_with_z("Z", 2023, 0.7), year_with_z("M", 2023, 0.1)]
+TWINS = [
+    year_with_z("a", 2023, 0.7) | {"market_cap": 1234.567}, year_with_z("Z", 2023, 0.7), year_with_z("M", 2023, 0.1)
+]
 
 
 def test_scenario_ranks_break_ties_by_ticker_and_include_gains(report):
