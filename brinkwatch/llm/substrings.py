@@ -67,7 +67,7 @@ def _cores(batch: pa.RecordBatch, window: int) -> np.ndarray:
 
 def _combine_cores(records: np.ndarray) -> np.ndarray:
     """Two occurrences prove a core shared, so any more are settled here."""
-    records = records.take(np.argsort(records["key"]))
+    records = records.take(np.argsort(records["key"], kind="stable"))
     records["settled"][2:] = records["key"][2:] == records["key"][:-2]
     records["key"][records["settled"]] = 0
     return records
@@ -187,7 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
     Words are separated by ASCII white space and compared as they are, always on the input. Adds `n_words` (before) and
     `n_removed`. Kept words keep the white space after them, and a text that loses nothing is unchanged, as are null
     texts. Every row stays. Repeats within one doc_id, as between repeated rows, do not count, and rows with a null
-    doc_id neither lose words nor make others lose any. The input is read three times and must not change meanwhile.
+    doc_id neither lose words nor make others lose any. The input is read three times, so pass a stored table.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -205,6 +205,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
         return _sent_by_key((_cores(batch, window) for batch in slices(batches, "text")), _combine_cores, partitions)
 
     def send_contents(rows: pa.Table, packs: pa.Table) -> pa.Table:
+        # What is combined with what decides where a record goes, so a retried task must see the same order.
+        rows = rows.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         contents = map(partial(_contents, shared=_received(packs), window=window), slices(rows.to_batches(), "text"))
         return pa.Table.from_batches(_sent_by_key(contents, _combine_contents, partitions), _NO_PACKS.schema)
 
