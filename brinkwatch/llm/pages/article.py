@@ -5,6 +5,7 @@ are menus, and repeated records that open with a short byline are reader comment
 `<nav>` or `class="ad"`, is believed as well. The article is the container in which the remaining prose gathers.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -54,9 +55,10 @@ class _Reader:
         self._constant_from = max(MIN_CONSTANT_PAGES, terms[page].count / 2) if varied else float("inf")
 
     def _frames_page(self, node: Node) -> bool:
-        """A layout element may be called "with-sidebar", or be a form, and still hold the whole article."""
-        has_landmark = any(inner.tag in ("h1", "main") for inner in _walk(node))
-        return has_landmark and node.tag in CONTAINERS and 2 * _plain_chars(node) > _plain_chars(self.page)
+        """A layout element may be called "sidebar-left", be a form or be left open, and still hold the whole article."""
+        tags = {inner.tag for inner in _walk(node)}
+        has_landmark = "main" in tags or "h1" in tags and (node.tag in CONTAINERS or "article" in tags)
+        return has_landmark and 2 * _plain_chars(node) > _plain_chars(self.page)
 
     def _is_record(self, node: Node, parent: Node) -> bool:
         if node.tag not in ("article", "div", "li"):
@@ -64,7 +66,7 @@ class _Reader:
         return any(group.repeated and node.key in group.members for group in self.terms[parent].groups)
 
     def _opens_with_byline(self, node: Node) -> bool:
-        if len({child.key for child in node.children}) < 2:
+        if len({child.key for child in node.children if child.tag not in ("ol", "ul")}) < 2:
             return False
         inner = list(_walk(node))
         opening = next((self.terms[text] for text in inner if text.key == TEXT), None)
@@ -84,7 +86,9 @@ class _Reader:
         parts = [part for child in node.children if (part := self.prose(child, node))]
         if not parts:
             return None
-        chars = sum(part.chars for part in parts)
+        # A short article is still found where the host's long ones are.
+        here = Counter(part.node.key for part in parts)
+        chars = sum(p.chars * max(1, self.terms[p.node].count / term.count / here[p.node.key]) for p in parts)
         landmark = chars > 0 and node.tag in _LANDMARKS and not is_record or any(part.landmark for part in parts)
         return _Prose(node, parts, 0 if node.tag == "h1" else chars * (RECORD_WEIGHT if is_record else 1), landmark)
 

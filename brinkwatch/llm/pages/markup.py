@@ -65,7 +65,8 @@ def _element(tag: str, attributes: str) -> Node:
     names = f"{values.get('class', '')} {values.get('role', '')}".split()
     if tag not in HEADINGS and tag != "p" and values.get("id"):
         names.append(values["id"])
-    hinted = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(" ".join(names)))
+    roles = " ".join(name for name in names if not name.startswith(("has-", "no-", "with-")))
+    hinted = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(roles))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     furniture = bool(hinted or hidden or tag in _FURNITURE_TAGS)
     key = ".".join([tag, *sorted({_SERIAL.sub("", name) for name in names})])

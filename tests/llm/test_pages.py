@@ -26,7 +26,7 @@ SITES = {
         "<article><h4>{name}</h4><p>{text}</p></article>",
     ),
     "named": (
-        "<div class='page has-sidebar'><div class=cookieBar>We use cookies.</div><div id=top-menu>{menu}</div>"
+        "<div class='page sidebar-left'><div class=cookieBar>We use cookies.</div><div id=top-menu>{menu}</div>"
         "<div class='post post-{number}'><div class=title><h1>{title}</h1></div><div class=entry>{first}"
         "<div class=ad-slot>{advert}</div>{rest}</div></div><div class=sidebar><p>{advert}</div>{comments}</div>",
         "<div class=comment><b>{name}</b><p>{text}</p></div>",
@@ -112,10 +112,12 @@ def test_merged_wrappers_accept_all_their_pages(pages):
         ("plain <b>bo</b>ld &amp;amp; &#x263A;&nbsp;1 < 2", "plain bold &amp; ☺ 1 < 2"),
         ("<p title='a>b'>one<br>\n two<script>'</p>'</script> three<!-- <p> --><P>four", "one two three\n\nfour"),
         ("<p>see <button>Go</button><svg><g>x</g></svg><a href=x>it</a> right now<p hidden>no", "see it right now"),
+        ("<nav><a href=/>Home</a><article><h1>Title</h1><p>Text</article>", "Title\n\nText"),
+        ("<div class=has-sidebar><ul><li>a<ul><li>b</ul><li>c</ul></div>", "a\n\nb\n\nc"),
         ("<nav>menu</nav><style>p {}", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
     ],
-    ids=["references", "blocks", "controls", "nothing", "deep"],
+    ids=["references", "blocks", "controls", "open menu", "nested list", "nothing", "deep"],
 )
 def test_single_pages(markup, text):
     assert alone(markup) == text
