@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brinkwatch.operators.reports import MONEY_UNITS
 from brinkwatch.parameters import DEFAULTS, SHOCK_SOURCES, WEIGHT_PRESETS, Settings, Simulation
 from brinkwatch.plans import overview, publishing, refresh, saved_model, training
-from brinkwatch.plans.job import Job
+from brinkwatch.plans.job import Job, published_charts
 from brinkwatch.plans.runner import run_all, run_stages
 from brinkwatch.plans.stages import OPTIONAL_STAGES, STAGES
 from brinkwatch.queries.catalog import all_queries
@@ -99,10 +99,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Show or export a stored table, or list the tables and their folders."""
+    """Show or export a stored table or chart dataset, or list the tables and their folders."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.table:
-        return warehouse.read(args.table)
+        charts = published_charts(warehouse)
+        return (charts if charts.has(args.table) else warehouse).read(args.table)
     for name, folders in sorted(warehouse.tables().items()):
         print(name, *folders)
     return None

@@ -20,6 +20,11 @@ from brinkwatch.sources.scratch import scratch_folder
 from brinkwatch.sources.warehouse import Change, Upsert, Warehouse, empty
 
 
+def published_charts(warehouse: Warehouse) -> Publication:
+    """Where a warehouse's chart datasets are published."""
+    return Publication(warehouse.spark, warehouse.folder / "charts")
+
+
 @dataclass(frozen=True)
 class Job:
     """A folder to read, a warehouse to write, and the model settings. The input folder is never modified."""
@@ -43,8 +48,7 @@ class Job:
 
     @property
     def charts(self) -> Publication:
-        """Where the chart datasets are published."""
-        return Publication(self.spark, self.warehouse.folder / "charts")
+        return published_charts(self.warehouse)
 
     def companies(self) -> DataFrame:
         return self.inputs.read(COMPANIES)
