@@ -55,7 +55,7 @@ class _Reader:
         self._constant_from = max(MIN_CONSTANT_PAGES, terms[page].count / 2) if varied else float("inf")
 
     def _frames_page(self, node: Node) -> bool:
-        """A layout element may be called "sidebar-left", be a form or be left open, and still hold the whole article."""
+        """A layout element may be called "sidebar-left", be a form or be left open, and still hold the article."""
         tags = {inner.tag for inner in _walk(node)}
         has_landmark = "main" in tags or "h1" in tags and (node.tag in CONTAINERS or "article" in tags)
         return has_landmark and 2 * _plain_chars(node) > _plain_chars(self.page)

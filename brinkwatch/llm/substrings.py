@@ -30,6 +30,7 @@ from brinkwatch.llm.words import ranges, run_bounds, sequence_names, split_words
 
 WINDOW = 13
 PARTITION_TEXT_BYTES = 16 << 20
+_LEAST_PARTITION_BYTES = 1 << 18
 _COMBINED_RECORDS = 1 << 19
 
 # `span` holds the first of a run of windows with one core in its high half, and their number in its low half.
@@ -181,6 +182,13 @@ def _cut(batch: pa.RecordBatch, repeats: np.ndarray, window: int) -> list:
     return [pa.array(texts, pa.binary(), mask=missing).view(pa.string()).cast(batch["text"].type), sizes, removed]
 
 
+def _partition_count(texts: DataFrame, partition_bytes: int) -> int:
+    """Enough for a task to hold a partition, and otherwise the session's usual number unless tasks would be tiny."""
+    total = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(total / partition_bytes), min(usual, total // _LEAST_PARTITION_BYTES + 2))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int = PARTITION_TEXT_BYTES) -> DataFrame:
     """Cut from `text` every word in a run of `window` words that a document with a smaller doc_id also has.
 
@@ -192,10 +200,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    total = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    partitions = max(
-        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / partition_bytes)
-    )
+    partitions = _partition_count(texts, partition_bytes)
     home, kept = unused_name(docs, "home"), other_columns(docs, ["text", "n_words", "n_removed"])
     homes = _route(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), partitions).cast("int")
     by_document = docs.select("doc_id", "text", F.struct(homes.alias(home), *map(column_named, kept)).alias("row"))
