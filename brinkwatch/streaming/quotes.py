@@ -38,9 +38,8 @@ _QUOTE = {
 # The log has no key, which makes it cheap to extend. Each quote keeps the score it first got. Log and alerts are stored
 # in time order, so that a batch can skip the days before its own quotes; Parquet scans cannot skip by zoneless times.
 SCORED_QUOTES = replace(declare("scored_quotes", [], **_QUOTE, zone="string"), sorted_by=("quoted_at",))
-ZONE_ALERTS = replace(
-    declare("zone_alerts", ["quote_id"], **_QUOTE, from_zone="string", to_zone="string"), sorted_by=("quoted_at",)
-)
+# With the date in the key, a filter on it also reaches the table's patches.
+ZONE_ALERTS = declare("zone_alerts", ["quote_date", "quote_id"], **_QUOTE, from_zone="string", to_zone="string")
 QUOTE_SPANS = declare(
     "quote_spans", ["ticker"], ticker="string", first_at="timestamp_ntz", last_at="timestamp_ntz", last_zone="string"
 )
@@ -83,7 +82,7 @@ def revise_alerts(warehouse: Warehouse, arrived: DataFrame) -> list[Change]:
         recent = warehouse.read(table).where(F.col("quote_date") >= F.lit(horizon))
         return recent.join(late, "ticker").where("quoted_at >= since").drop("since")
 
-    standing = overtaken(ZONE_ALERTS)
+    standing = materialize(overtaken(ZONE_ALERTS).select("ticker", *market.QUOTE_ORDER, "from_zone"))
     left = standing.groupBy("ticker").agg(F.expr(f"min_by(from_zone, {_IN_ORDER}) AS left_zone"))
     openings = touched.join(left, "ticker", "left").where("first_at < since")
     lead_ins = openings.selectExpr("ticker", "first_at AS quoted_at", "coalesce(left_zone, last_zone) AS zone")

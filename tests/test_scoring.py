@@ -165,8 +165,8 @@ def test_any_scenario_names_can_be_compared(spark):
     companies = frame(spark, COMPANIES, company_list("A"))
     (row,) = charts.stress_comparison(results, companies, ["It's Bad", "Calm"]).collect()
     assert (row.baseline_z, row.it_s_bad_z, row.calm_z) == (2.0, 1.5, None)
-    with pytest.raises(ValueError, match="distinct"):
-        charts.stress_comparison(results, companies, ["Calm", "calm"])
+    (row,) = charts.stress_comparison(results, companies, ["it-s bad", "It's Bad", "Baseline"]).collect()
+    assert (row.baseline_z, row.it_s_bad_z, row.it_s_bad_2_z, row.baseline_2_z) == (2.0, None, 1.5, None)
 
 
 def test_benchmark_quartiles_are_within_a_percent_of_their_ranks(spark):
