@@ -1,20 +1,23 @@
 """Remove passages that an earlier document already has.
 
+The rows are shuffled once, to homes of even size, and all three steps read them there.
+
 1. Recompression gives every window of words a core symbol. A shuffle of the cores reveals those that occur more than
    once in the corpus; no other window can be a repeat.
 2. The windows around shared cores are verified: a second shuffle compares 96-bit names of their whole content and finds
    each one's first document.
 3. Every later document cuts them out.
 
-Tasks combine equal keys before each shuffle and send what is already settled by document instead of by key, so a
-passage in a third of all documents overloads no task. The texts are shuffled once, for both later steps.
+Tasks combine equal keys before each shuffle and send what is already settled straight back home. A passage, an id or a
+repeated row that makes up a third of the corpus therefore overloads no task.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import compress
+from itertools import compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,46 +27,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinkwatch.llm.frames import column_named, gathered, ids_and_texts, other_columns, slices, unused_name
+from brinkwatch.functions import exprs
+from brinkwatch.llm.frames import column_named, gathered, other_columns, slices
 from brinkwatch.llm.recompression import core_symbols
 from brinkwatch.llm.words import ranges, run_bounds, sequence_names, split_words, utf8_bytes
+from brinkwatch.operators.distributed.joins import lookup_join
+from brinkwatch.sources.scratch import materialize
 
 WINDOW = 13
 PARTITION_TEXT_BYTES = 16 << 20
 _LEAST_PARTITION_BYTES = 1 << 18
+_LEAST_ROW_BYTES = 64
 _COMBINED_RECORDS = 1 << 19
 
 # `span` holds the first of a run of windows with one core in its high half, and their number in its low half.
-_CORE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("span", "i8"), ("settled", "?")])
-_CONTENT = np.dtype([("key", "u8"), ("check", "u4"), ("doc_id", "i8"), ("settled", "?")])
-_FINDING = np.dtype([("doc_id", "i8"), ("value", "i8")])
+_CORE = np.dtype([("key", "u8"), ("home", "i4"), ("seat", "i4"), ("span", "i8"), ("settled", "?")])
+_CONTENT = np.dtype([("key", "u8"), ("check", "u4"), ("home", "i4"), ("doc_id", "i8"), ("settled", "?")])
+_FINDING = np.dtype([("owner", "i8"), ("value", "i8"), ("home", "i4")])
 _PACKS = "target int, pack binary"
-_NO_PACKS = pa.schema({"target": pa.int32(), "pack": pa.binary()}).empty_table()
-# Spark and the tasks both route ids by this multiplicative hash.
-_PRIME, _MULTIPLIER = 2**31 - 1, 742_938_285
+_PACK_SCHEMA = pa.schema({"target": pa.int32(), "pack": pa.binary()})
 _SPACED_WORD = re.compile(rb"\S+\s*")
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Findings(NamedTuple):
+    """What a shuffle has found out about the rows of one home, sorted by owner and then by value."""
+
+    owners: np.ndarray
+    values: np.ndarray
+
+    def of(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each owner's values start, and how many it has."""
+        firsts = np.searchsorted(self.owners, owners)
+        return firsts, np.searchsorted(self.owners, owners, "right") - firsts
+
+
 def _records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    records = np.zeros(len(fields["doc_id"]), kind)
+    records = np.zeros(len(fields["home"]), kind)
     for name, values in fields.items():
         records[name] = values
     return records
 
 
+def _seated(rows: pa.Table) -> Batches:
+    """Slices of a home's rows that have an id, each with a `seat` that is the same in every step and every retry."""
+    rows = rows.select(["home", "doc_id", "text"])
+    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")])
+    seats = np.arange(rows.num_rows - rows["doc_id"].null_count)
+    return slices(rows.take(order[: len(seats)]).append_column("seat", [seats]).to_batches(), "text")
+
+
 def _cores(batch: pa.RecordBatch, window: int) -> np.ndarray:
     words = split_words(batch["text"])
     weights = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
     counts = np.maximum(np.diff(words.bounds) - window + 1, 0)
-    starts, owners = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    starts, rows = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
     cores = core_symbols(words.names(), weights, window)[starts]
-    runs = run_bounds(cores, owners)
+    runs = run_bounds(cores, rows)
     firsts = runs[:-1]
-    spans = (starts[firsts] - words.bounds[owners[firsts]]) << 32 | np.diff(runs)
+    spans = (starts[firsts] - words.bounds[rows[firsts]]) << 32 | np.diff(runs)
+    home, seat = (batch[name].to_numpy()[rows[firsts]] for name in ("home", "seat"))
     # Cores only nominate windows, so part of their name is enough.
-    return _records(_CORE, key=cores[firsts] >> 16, doc_id=batch["doc_id"].to_numpy()[owners[firsts]], span=spans)
+    return _records(_CORE, key=cores[firsts] >> 16, home=home, seat=seat, span=spans)
 
 
 def _combine_cores(records: np.ndarray) -> np.ndarray:
@@ -77,28 +103,18 @@ def _combine_cores(records: np.ndarray) -> np.ndarray:
 def _shared_spans(records: np.ndarray) -> np.ndarray:
     records = records.take(np.argsort(records["key"]))
     sizes = np.diff(run_bounds(records["key"]))
-    shared = records["settled"] | np.repeat(sizes > 1, sizes)
-    return _records(_FINDING, doc_id=records["doc_id"][shared], value=records["span"][shared])
-
-
-def _own_findings(batch: pa.RecordBatch, findings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each row's findings start among those sorted by doc_id, and how many it has."""
-    ids, has_id = batch["doc_id"].fill_null(0).to_numpy(), batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-    owners = np.ascontiguousarray(findings["doc_id"])
-    firsts = np.searchsorted(owners, ids)
-    return firsts, (np.searchsorted(owners, ids, "right") - firsts) * has_id
-
-
-def _contents(batch: pa.RecordBatch, shared: np.ndarray, window: int) -> np.ndarray:
-    batch = batch.filter(batch["doc_id"].is_valid())
-    words, (places, sizes) = split_words(batch["text"]), _own_findings(batch, shared)
-    spans, owners = shared["value"][ranges(places, sizes)], np.repeat(np.arange(batch.num_rows), sizes)
-    firsts = words.bounds[owners] + (spans >> 32)
-    # Where two texts share an id, each also receives the other's spans, which may overshoot it.
-    counts = np.clip(words.bounds[owners + 1] - window + 1 - firsts, 0, spans & 0xFFFFFFFF)
-    starts = ranges(firsts, counts)
+    shared = records.compress(records["settled"] | np.repeat(sizes > 1, sizes))
+    return _records(_FINDING, home=shared["home"], owner=shared["seat"], value=shared["span"])
+
+
+def _contents(batch: pa.RecordBatch, shared: _Findings, window: int) -> np.ndarray:
+    words, (places, sizes) = split_words(batch["text"]), shared.of(batch["seat"].to_numpy())
+    spans, rows = shared.values[ranges(places, sizes)], np.repeat(np.arange(batch.num_rows), sizes)
+    counts = spans & 0xFFFFFFFF
+    starts = ranges(words.bounds[rows] + (spans >> 32), counts)
     key, check = (sequence_names(words.names(seed), window)[starts] for seed in (0, 1))
-    return _records(_CONTENT, key=key, check=check >> 32, doc_id=np.repeat(batch["doc_id"].to_numpy()[owners], counts))
+    home, doc_id = (np.repeat(batch[name].to_numpy()[rows], counts) for name in ("home", "doc_id"))
+    return _records(_CONTENT, key=key, check=check >> 32, home=home, doc_id=doc_id)
 
 
 def _combine_contents(records: np.ndarray) -> np.ndarray:
@@ -119,22 +135,17 @@ def _combine_contents(records: np.ndarray) -> np.ndarray:
 def _repeated_windows(records: np.ndarray) -> np.ndarray:
     records = _combine_contents(records)
     records = records.compress(records["settled"])
-    return _records(_FINDING, doc_id=records["doc_id"], value=records["key"].view(np.int64))
-
-
-def _route(values, partitions: int):
-    """The partition of each of an array of longs, or of a column of them."""
-    return (values % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % partitions
+    return _records(_FINDING, home=records["home"], owner=records["doc_id"], value=records["key"].view(np.int64))
 
 
-def _packed(records: np.ndarray, by: np.ndarray, partitions: int) -> pa.RecordBatch:
+def _packed(records: np.ndarray, targets: np.ndarray, partitions: int) -> pa.RecordBatch:
     """Records number several for every ten words, so they travel in one pack per partition, laid out byte by byte."""
-    targets = _route(by, partitions).astype(np.min_scalar_type(partitions))
+    targets = targets.astype(np.min_scalar_type(partitions))
     order = np.argsort(targets, kind="stable")
     runs, compressor = run_bounds(targets[order]), zstandard.ZstdCompressor(level=1)
     table = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
-    packs = [compressor.compress(table[first:end].T.tobytes()) for first, end in zip(runs, runs[1:])]
-    return pa.record_batch([targets[order[runs[:-1]]].astype(np.int32), packs], schema=_NO_PACKS.schema)
+    packs = [compressor.compress(table[first:end].T.tobytes()) for first, end in pairwise(runs)]
+    return pa.record_batch([targets[order[runs[:-1]]].astype(np.int32), packs], schema=_PACK_SCHEMA)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
@@ -143,50 +154,67 @@ def _unpacked(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
     return np.concatenate(tables).view(kind) if tables else np.zeros(0, kind)
 
 
-def _sent_by_key(parts: Iterable[np.ndarray], combine: Callable, partitions: int) -> Batches:
-    for some in gathered(parts, _COMBINED_RECORDS):
+def _sent_by_key(parts: Iterable[np.ndarray], combine: Callable, partitions: int) -> pa.Table:
+    def send(some: list[np.ndarray]) -> pa.RecordBatch:
         records = combine(np.concatenate(some))
-        yield _packed(
-            records, np.where(records["settled"], records["doc_id"], records["key"].view(np.int64)), partitions
-        )
+        by_key = (records["key"] % partitions).astype(np.int32)
+        return _packed(records, np.where(records["settled"], records["home"], by_key), partitions)
+
+    return pa.Table.from_batches(map(send, gathered(parts, _COMBINED_RECORDS)), _PACK_SCHEMA)
 
 
 def _decided(packs: DataFrame, kind: np.dtype, decide: Callable, partitions: int) -> DataFrame:
-    """Bring records of equal key together, and send what `decide` finds to the partitions of the documents."""
+    """Bring records of equal key together, and send what `decide` finds to the homes that they came from."""
 
     def answer(batches: Batches) -> Batches:
         findings = decide(_unpacked(batches, kind))
-        findings = findings.take(np.argsort(findings["doc_id"]))
-        yield _packed(findings, findings["doc_id"], partitions)
+        findings = findings.take(np.argsort(findings["owner"]))
+        yield _packed(findings, findings["home"], partitions)
 
     return packs.repartitionById(partitions, "target").mapInArrow(answer, _PACKS).repartitionById(partitions, "target")
 
 
-def _received(packs: pa.Table) -> np.ndarray:
+def _received(packs: pa.Table) -> _Findings:
     findings = _unpacked(packs.to_batches(), _FINDING)
-    return findings.take(np.argsort(findings["doc_id"]))
+    order = np.argsort(findings["owner"])
+    owners, values = findings["owner"][order], findings["value"][order]
+    for first, end in pairwise(run_bounds(owners)):
+        values[first:end].sort()
+    return _Findings(owners, values)
 
 
-def _cut(batch: pa.RecordBatch, repeats: np.ndarray, window: int) -> list:
-    words, (firsts, counts) = split_words(batch["text"]), _own_findings(batch, repeats)
+def _cut(batch: pa.RecordBatch, repeats: _Findings, window: int) -> list:
+    words, (firsts, counts) = split_words(batch["text"]), repeats.of(batch["doc_id"].fill_null(0).to_numpy())
     names, sizes = sequence_names(words.names(), window).view(np.int64), np.diff(words.bounds)
     texts, removed = utf8_bytes(batch["text"]), np.zeros_like(sizes)
-    for row in np.flatnonzero((counts > 0) & (sizes >= window)):
+    no_id, no_text = (batch[name].is_null().to_numpy(zero_copy_only=False) for name in ("doc_id", "text"))
+    for row in np.flatnonzero((counts > 0) & (sizes >= window) & ~no_id):
         own = names[words.bounds[row] : words.bounds[row + 1] - window + 1]
-        found = np.sort(repeats["value"][firsts[row] : firsts[row] + counts[row]])
+        found = repeats.values[firsts[row] : firsts[row] + counts[row]]
         kept = np.convolve(found.take(np.searchsorted(found, own), mode="clip") == own, np.ones(window)) == 0
         removed[row] = len(kept) - kept.sum()
         if removed[row]:
             texts[row] = b"".join(compress(_SPACED_WORD.findall(texts[row]), kept.tolist())).rstrip()
-    missing = batch["text"].is_null().to_numpy(zero_copy_only=False)
-    return [pa.array(texts, pa.binary(), mask=missing).view(pa.string()).cast(batch["text"].type), sizes, removed]
+    return [pa.array(texts, pa.binary(), mask=no_text).view(pa.string()).cast(batch["text"].type), sizes, removed]
+
 
+def deal_to_homes(rows: DataFrame, partition_bytes: int) -> tuple[DataFrame, int]:
+    """Rows of doc_id, text and others with plain names, partitioned by an added `home`, and the number of homes.
 
-def _partition_count(texts: DataFrame, partition_bytes: int) -> int:
-    """Enough for a task to hold a partition, and otherwise the session's usual number unless tasks would be tiny."""
-    total = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(total / partition_bytes), min(usual, total // _LEAST_PARTITION_BYTES + 2))
+    There are enough for a task to hold one, and otherwise the session's usual number unless tasks would be tiny. Id and
+    text choose the home. Only copies of one row that would crowd it are dealt out by their place in the input.
+    """
+    marked = rows.withColumn("lot", F.xxhash64("doc_id", "text"))
+    size = f"sum(greatest(octet_length(text), {_LEAST_ROW_BYTES}))"
+    measures = exprs(f"{size} AS size", f"count(*) > 1 AND {size} > {partition_bytes // 16} AS crowded")
+    lots = materialize(marked.groupBy("lot").agg(*measures))
+    total, any_crowded = lots.selectExpr("coalesce(sum(size), 0)", "any(crowded)").first()
+    if any_crowded:
+        marked = lookup_join(marked, lots.where("crowded").select("lot", "crowded"), ["lot"], "left")
+        marked = marked.withColumn("lot", F.expr("IF(crowded, xxhash64(monotonically_increasing_id()), lot)"))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    homes = max(math.ceil(total / partition_bytes), min(usual, total // _LEAST_PARTITION_BYTES + 2))
+    return marked.selectExpr(*rows.columns, f"int(pmod(lot, {homes})) AS home").repartitionById(homes, "home"), homes
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int = PARTITION_TEXT_BYTES) -> DataFrame:
@@ -195,25 +223,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
     Words are separated by ASCII white space and compared as they are, always on the input. Adds `n_words` (before) and
     `n_removed`. Kept words keep the white space after them, and a text that loses nothing is unchanged, as are null
     texts. Every row stays. Repeats within one doc_id, as between repeated rows, do not count, and rows with a null
-    doc_id neither lose words nor make others lose any. The input is read three times, so pass a stored table.
+    doc_id neither lose words nor make others lose any. The input is read more than once, so pass a stored table.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    partitions = _partition_count(texts, partition_bytes)
-    home, kept = unused_name(docs, "home"), other_columns(docs, ["text", "n_words", "n_removed"])
-    homes = _route(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), partitions).cast("int")
-    by_document = docs.select("doc_id", "text", F.struct(homes.alias(home), *map(column_named, kept)).alias("row"))
-    by_document = by_document.withColumn("home", F.col("row")[home]).repartitionById(partitions, "home")
+    carried = F.struct(*map(column_named, other_columns(docs, ["text", "n_words", "n_removed"]))).alias("row")
+    at_home, partitions = deal_to_homes(
+        docs.select(*exprs("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text"), carried),
+        partition_bytes,
+    )
 
-    def send_cores(batches: Batches) -> Batches:
-        return _sent_by_key((_cores(batch, window) for batch in slices(batches, "text")), _combine_cores, partitions)
+    def send_cores(rows: pa.Table) -> pa.Table:
+        return _sent_by_key(map(partial(_cores, window=window), _seated(rows)), _combine_cores, partitions)
 
     def send_contents(rows: pa.Table, packs: pa.Table) -> pa.Table:
-        # What is combined with what decides where a record goes, so a retried task must see the same order.
-        rows = rows.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        contents = map(partial(_contents, shared=_received(packs), window=window), slices(rows.to_batches(), "text"))
-        return pa.Table.from_batches(_sent_by_key(contents, _combine_contents, partitions), _NO_PACKS.schema)
+        contents = map(partial(_contents, shared=_received(packs), window=window), _seated(rows))
+        return _sent_by_key(contents, _combine_contents, partitions)
 
     def cut(rows: pa.Table, packs: pa.Table) -> pa.Table:
         repeats, parts = _received(packs), slices(rows.to_batches(), "text")
@@ -221,9 +246,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
         return pa.concat_tables(results) if results else pa.table({})
 
     def beside_texts(findings: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-        return by_document.groupBy("home").cogroup(findings.groupBy("target")).applyInArrow(function, schema)
+        return at_home.groupBy("home").cogroup(findings.groupBy("target")).applyInArrow(function, schema)
 
-    result = StructType([by_document.schema["row"], *StructType.fromDDL("text string, n_words long, n_removed long")])
-    revealed = _decided(texts.mapInArrow(send_cores, _PACKS), _CORE, _shared_spans, partitions)
+    result = StructType([at_home.schema["row"], *StructType.fromDDL("text string, n_words long, n_removed long")])
+    revealed = _decided(at_home.groupBy("home").applyInArrow(send_cores, _PACKS), _CORE, _shared_spans, partitions)
     verified = _decided(beside_texts(revealed, send_contents, _PACKS), _CONTENT, _repeated_windows, partitions)
-    return beside_texts(verified, cut, result).select("row.*", "text", "n_words", "n_removed").drop(home)
+    return beside_texts(verified, cut, result).select("row.*", "text", "n_words", "n_removed")
