@@ -17,7 +17,7 @@ from brinkwatch.functions.numbers import INFINITY, double
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.picks import top
 from brinkwatch.session import task_count
-from brinkwatch.sources.scratch import materialize, materialize_counted
+from brinkwatch.sources.scratch import Relay, materialize, materialize_counted
 
 _FAN_OUT = 8
 _VISITORS_PER_TILE = 128
@@ -93,7 +93,7 @@ def _cut_into_cells(members: DataFrame, dimensions: int, cell_size: int) -> tupl
     quantiles = ", ".join(f"percentile_approx(point[{i}], array({shares}), 200)" for i in range(dimensions))
     # The axis on which the bulk of a cell is widest, so that a few outliers do not pick it.
     spreads = f"struct(q[{_FAN_OUT - 1}] - q[1] AS bulk, q[{_FAN_OUT}] - q[0] AS whole, i AS axis)"
-    levels = []
+    levels, relay = [], Relay()
     while True:
         cells = members.groupBy("cell").agg(*exprs("count(*) AS size", f"array({quantiles}) AS quantiles"))
         crowded = cells.where(f"size > {cell_size}").selectExpr(
@@ -107,7 +107,7 @@ def _cut_into_cells(members: DataFrame, dimensions: int, cell_size: int) -> tupl
         if cuts.isEmpty():
             return members, levels
         levels.append(cuts)
-        members = materialize(
+        members = relay.hand_on(
             lookup_join(members, cuts, ["cell"], "left").selectExpr(
                 "name",
                 "point",

@@ -37,3 +37,24 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """The materialized rows and their number."""
     stored = materialize(rows)
     return stored, stored.count()
+
+
+class Relay:
+    """Hands a table from one step of a loop to the next as Parquet on shared storage, keeping only the newest.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies. Where a loop joins a table to its
+    own aggregates, the digits of that number double with each join until planning never ends. A written table has its
+    true size.
+    """
+
+    def __init__(self):
+        self._folder: ScratchFolder | None = None
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back. The table handed on before them can no longer be read."""
+        folder = scratch_folder(rows.sparkSession)
+        rows.write.parquet(folder / "rows")
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern("rows"))

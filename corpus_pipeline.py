@@ -15,7 +15,7 @@ from brinkwatch.llm import contamination, language_id, near_duplicates, pieces,
 from brinkwatch.llm.frames import column_named
 from brinkwatch.llm.queries import ENCODING_DIGESTS, read_table
 from brinkwatch.session import build_session
-from brinkwatch.sources.scratch import scratch_folder
+from brinkwatch.sources.scratch import Relay
 
 # Prose in a learned language scores above 0.5, and text in another script near 0.
 MIN_LANGUAGE_SCORE = 0.25
@@ -73,13 +73,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each reads its predecessor's result as Parquet from shared scratch storage."""
-    docs, earlier = read_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        folder = scratch_folder(spark)
-        stage(spark, docs, sf_dir).write.parquet(folder / name)
-        if earlier:
-            earlier.discard()
-        docs, earlier = spark.read.parquet(folder.pattern(name)), folder
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay()
+    for _, stage in STAGES:
+        docs = relay.hand_on(stage(spark, docs, sf_dir))
     return docs
 
 
