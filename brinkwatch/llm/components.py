@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.operators.distributed.joins import lookup_join
-from brinkwatch.sources.scratch import materialize
+from brinkwatch.sources.scratch import Relay, materialize
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node's neighbours are reduced by partial minima and joined with salt, so a component may be of any size.
     """
-    ordered = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-    stars = materialize(ordered.where("node > parent").distinct())
+    ordered, relay = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent"), Relay()
+    stars = relay.hand_on(ordered.where("node > parent").distinct())
     while not _all_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))).distinct())
+        stars = relay.hand_on(_small_star(materialize(_large_star(stars))).distinct())
     return stars
