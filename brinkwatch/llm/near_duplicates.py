@@ -8,9 +8,13 @@ pairs and returns only links that join two classes.
    together with that partner unites even a huge group of near copies in linear work.
 2. Where a band's bucket still spans several classes and blocks, its members outside the largest class visit the
    bucket's other blocks. After that every candidate pair has been compared or is connected anyway.
+3. Boilerplate can fill a bucket with documents that are alike but not near, whose visits would grow with the square of
+   their number. They are regrouped by their rarest shingles instead, which parts no similar pair, and both steps are
+   repeated on those buckets.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from brinkwatch.functions import exprs
 from brinkwatch.llm.components import connected_components
 from brinkwatch.llm.frames import ids_and_texts, with_computed
+from brinkwatch.llm.prefix_filter import prefix_buckets
 from brinkwatch.llm.probminhash import WeightedSets, band_keys, probability_jaccard, weighted_sets
 from brinkwatch.llm.words import bounds_of, lower_case, ranges, shingles, split_words
 from brinkwatch.operators.distributed.joins import broadcast_if_small, lookup_join
@@ -101,27 +106,44 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
     return seats.join(texts, "doc_id").groupBy("block", "lane").applyInArrow(verify, "node long, parent long")
 
 
-def _homes(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Each candidate's `block`: its least partner, and a part number that keeps blocks small."""
-    anchored = materialize(members.groupBy("doc_id").agg(*exprs("min(leader) AS anchor", "max(load) AS load")))
+def _homes(members: DataFrame, anchor: str, block_bytes: int) -> DataFrame:
+    """Each candidate's `block`: the partner that the aggregate `anchor` picks, and a part that keeps blocks small."""
+    anchored = materialize(members.groupBy("doc_id").agg(*exprs(f"{anchor} AS anchor", "max(load) AS load")))
     parts = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum(load) / {block_bytes}) AS parts"))
-    return lookup_join(anchored, materialize(parts), ["anchor"]).selectExpr(
-        "doc_id", "load", "struct(anchor, pmod(xxhash64(doc_id), parts) AS part) AS block"
+    return materialize(
+        lookup_join(anchored, materialize(parts), ["anchor"]).selectExpr(
+            "doc_id", "load", "struct(anchor, pmod(xxhash64(doc_id), parts) AS part) AS block"
+        )
     )
 
 
-def _visits(located: DataFrame, block_bytes: int) -> DataFrame:
-    """Seats that bring together every two members of a bucket that differ in both block and class."""
-    classes = located.groupBy("band", "class_id").agg(
+def _home_seats(homes: DataFrame) -> DataFrame:
+    """Seats that bring together each block and its anchor."""
+    seats = homes.selectExpr("block", "0L AS lane", "explode(array(doc_id, block.anchor)) AS doc_id").distinct()
+    return seats.withColumn("class_id", F.col("doc_id"))
+
+
+def _unsettled(members: DataFrame, homes: DataFrame, stars: DataFrame) -> DataFrame:
+    """Members of buckets that span several classes and blocks, with the `main` class and the `strays` outside it."""
+    classed = homes.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    classed = classed.selectExpr(*homes.columns, "coalesce(parent, doc_id) AS class_id")
+    located = materialize(members.select("bucket", "doc_id").join(classed, "doc_id"))
+    classes = located.groupBy("bucket", "class_id").agg(
         *exprs("count(*) AS n", "min(block) AS low", "max(block) AS high")
     )
-    unsettled = classes.groupBy("band").agg(
-        *exprs("min_by(class_id, (-n, class_id)) AS main", "count(*) > 1 AND min(low) != max(high) AS open")
+    buckets = classes.groupBy("bucket").agg(
+        F.expr("min_by(class_id, (-n, class_id)) AS main"),
+        F.expr("sum(n) - max(n) AS strays"),
+        F.expr("count(*) > 1 AND min(low) != max(high) AS open"),
     )
-    involved = materialize(lookup_join(located, materialize(unsettled.where("open")), ["band"]))
-    targets = involved.groupBy("band", F.col("block").alias("target")).agg(F.expr("any(class_id = main) AS has_main"))
+    return materialize(lookup_join(located, materialize(buckets.where("open").drop("open")), ["bucket"]))
+
+
+def _visits(involved: DataFrame, block_bytes: int) -> DataFrame:
+    """Seats that bring together every two members of a bucket that differ in both block and class."""
+    targets = involved.groupBy("bucket", F.col("block").alias("target")).agg(F.expr("any(class_id = main) AS has_main"))
     # Of two members outside the largest class, only one has to travel.
-    trips = involved.where("class_id != main").join(materialize(targets), "band")
+    trips = involved.where("class_id != main").join(materialize(targets), "bucket")
     trips = trips.where("target < block OR has_main AND target > block")
     guests = materialize(trips.selectExpr("target AS block", "doc_id", "class_id", "load").distinct())
 
@@ -133,20 +155,40 @@ def _visits(located: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def _rows_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(chosen.select("doc_id")), "doc_id", "left_semi")
+
+
+def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded buckets in the buckets of their rarest shingles, without those that hold one class."""
+    docs = materialize(crowd.select("doc_id", "load", "class_id").distinct())
+    finer = prefix_buckets(materialize(_rows_of(docs, texts)), similarity.sets, similarity.threshold - _ROUNDING)
+    classed = lookup_join(finer, docs, ["doc_id"])
+    mixed = classed.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS mixed")).where("mixed")
+    return materialize(lookup_join(classed, materialize(mixed.select("bucket")), ["bucket"]))
+
+
 def _linked_representatives(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    entries = distinct.selectExpr("doc_id", "load", "explode(bands) AS band")
-    buckets = entries.groupBy("band").agg(*exprs("min(doc_id) AS leader", "count(*) AS n")).where("n > 1")
-    members = materialize(lookup_join(entries, materialize(buckets.drop("n")), ["band"]))
-    homes = materialize(_homes(members, similarity.block_bytes))
-    wanted = materialize(texts.join(broadcast_if_small(homes.select("doc_id")), "doc_id", "left_semi").distinct())
-
-    at_home = homes.selectExpr("block", "0L AS lane", "explode(array(doc_id, block.anchor)) AS doc_id").distinct()
-    stars = connected_components(_verified_links(at_home.withColumn("class_id", F.col("doc_id")), wanted, similarity))
-    classed = homes.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    classed = classed.selectExpr(*homes.columns, "coalesce(parent, doc_id) AS class_id")
-    located = members.select("band", "doc_id").join(classed, "doc_id")
-    further = _verified_links(_visits(materialize(located), similarity.block_bytes), wanted, similarity)
-    return connected_components(stars.unionByName(further))
+    block_bytes = similarity.block_bytes
+    entries = distinct.selectExpr("doc_id", "load", "explode(bands) AS bucket")
+    buckets = entries.groupBy("bucket").agg(*exprs("min(doc_id) AS leader", "count(*) AS n")).where("n > 1")
+    members = materialize(lookup_join(entries, materialize(buckets.drop("n")), ["bucket"]))
+    homes = _homes(members, "min(leader)", block_bytes)
+    wanted = materialize(_rows_of(homes, texts).distinct())
+    verified = partial(_verified_links, texts=wanted, similarity=similarity)
+
+    stars = connected_components(verified(_home_seats(homes)))
+    involved = _unsettled(members, homes, stars)
+    crowded, links = F.col("strays") > similarity.block_docs, []
+    if not involved.where(~crowded).isEmpty():
+        links.append(verified(_visits(involved.where(~crowded), block_bytes)))
+    if not involved.where(crowded).isEmpty():
+        members = _regrouped(involved.where(crowded), wanted, similarity)
+        if not members.isEmpty():
+            homes = _homes(members, "min_by(leader, (-bound, leader))", block_bytes)
+            stars = connected_components(stars.unionByName(verified(_home_seats(homes))))
+            links.append(verified(_visits(_unsettled(members, homes, stars), block_bytes)))
+    return connected_components(reduce(DataFrame.unionByName, links, stars)) if links else stars
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -154,7 +196,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Similarity is the probability Jaccard of weighted, lower-case word shingles. A text shorter than a shingle matches
     only its copies, all wordless texts are copies of each other, and a null text is alone in its class. Rows that share
-    a doc_id are one document, counted in `n_rows`; rows without one are left out. Other columns are ignored.
+    a doc_id are one document, counted in `n_rows`, with the least class of their texts; rows without one are left out.
+    Other columns are ignored.
     """
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, similarity))
@@ -172,10 +215,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of the first document of each class, with all its columns. Rows with a null doc_id all stay."""
+    """Keep the first document of each class, with all its columns.
+
+    Of several rows with that doc_id, one with the text that sorts last stays. Rows with a null doc_id all stay.
+    """
     surplus = materialize(near_duplicate_classes(docs, similarity).where("class_id != doc_id OR n_rows > 1"))
     kept = docs.join(broadcast_if_small(surplus.select("doc_id")), "doc_id", "left_anti")
     repeated = surplus.where("class_id = doc_id").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    versions = _rows_of(repeated, docs).select("doc_id", "text", F.struct("*").alias("row"))
+    chosen = versions.groupBy("doc_id").agg(F.expr("max_by(row, struct(text)) AS row"))
+    return kept.unionByName(chosen.select("row.*"))

@@ -1,6 +1,6 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +8,7 @@ import pytest
 
 from brinkwatch.llm.components import connected_components
 from brinkwatch.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from brinkwatch.llm.prefix_filter import prefix_buckets
 from brinkwatch.llm.probminhash import WeightedSets, probability_jaccard, signatures
 from brinkwatch.llm.words import scramble
 from tests.llm.texts import corpus, edited, prose, with_clashes
@@ -27,17 +28,25 @@ def least_connected(nodes, links) -> dict:
     return least
 
 
-def brute_force(texts: list[str]) -> dict:
+def similar_pairs(texts: list[str]) -> list[tuple]:
     def weights(text: str) -> dict:
         words = text.lower().split()
         counts = Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
         return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
 
     sets = list(map(weights, texts))
-    pairs = combinations(range(len(texts)), 2)
-    return least_connected(
-        range(len(texts)), [(a, b) for a, b in pairs if by_definition(sets[a], sets[b]) > 0.8 - 1e-9]
-    )
+    return [(a, b) for a, b in combinations(range(len(texts)), 2) if by_definition(sets[a], sets[b]) > 0.8 - 1e-9]
+
+
+def brute_force(texts: list[str]) -> dict:
+    return least_connected(range(len(texts)), similar_pairs(texts))
+
+
+def prefix_buckets_of(spark, texts: list[str]) -> dict:
+    buckets = defaultdict(set)
+    for row in prefix_buckets(corpus(spark, texts), Similarity().sets, 0.8 - 1e-9).collect():
+        buckets[row.doc_id].add(row.bucket)
+    return buckets
 
 
 def classes_of(docs, similarity=Similarity()) -> dict:
@@ -76,6 +85,29 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert Counter(classes_of(corpus(spark, texts), Similarity(block_docs=100)).values()) == {0: 1700, 1700: 1}
 
 
+def test_boilerplate_forms_no_bucket(spark):
+    boilerplate = prose(0, 104)
+    texts = [f"{boilerplate} {prose(n, 15 + n % 30)}" for n in range(1, 2000)]
+    buckets = prefix_buckets_of(spark, [*texts, f"{texts[20]} more"])
+    assert buckets.keys() == {20, 1999} and buckets[20] == buckets[1999]
+
+
+def test_documents_that_share_boilerplate_lose_no_link(spark):
+    rng, boilerplate = random.Random(2), prose(0, 84) + " over and over and over" * 3
+    texts = [f"{boilerplate} {prose(n, rng.randrange(4, 40))}" for n in range(1, 90)]
+    texts += [edited(text, rng.randrange(1, 4), rng.random()) for text in texts[:40]]
+    pairs, buckets = similar_pairs(texts), prefix_buckets_of(spark, texts)
+    assert all(buckets[a] & buckets[b] for a, b in pairs)
+    expected = least_connected(range(len(texts)), pairs)
+    assert 20 < len(set(expected.values())) < 100
+    assert classes_of(corpus(spark, texts), Similarity(block_docs=4)) == expected
+
+
+def test_a_repeated_id_keeps_the_text_that_sorts_last(spark):
+    rows = [(1, None), (1, "second wording"), (1, "first wording"), (2, "zebra"), (2, "aardvark")]
+    assert sorted(map(tuple, drop_near_duplicates(corpus(spark, rows)).collect())) == [rows[1], rows[3]]
+
+
 def test_odd_rows(spark):
     long = prose(1, 250_000)
     texts = [None, None, "", " \n", "Tiny text", "tiny  TEXT", "tiny", long, edited(long, 100, 1)]
@@ -96,3 +128,8 @@ def test_components_of_chains_and_stars(spark):
     found = dict(connected_components(spark.createDataFrame(links, "node long, parent long")).collect())
     expected = least_connected({node for link in links for node in link}, links)
     assert found == {node: least for node, least in expected.items() if node != least}
+
+
+def test_a_chain_that_takes_many_rounds_is_one_component(spark):
+    chain = spark.range(1, 20_000).selectExpr("id AS node", "id - 1 AS parent")
+    assert connected_components(chain).groupBy("parent").count().collect() == [(0, 19_999)]
