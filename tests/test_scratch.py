@@ -5,14 +5,18 @@ from brinkwatch.sources.scratch import Relay
 from tests.support import plan_of
 
 
+def files_of(rows) -> list[Path]:
+    return [Path(urlparse(name).path) for name in rows.inputFiles()]
+
+
 def test_a_relay_keeps_only_the_newest_table_and_its_true_size(spark):
     relay = Relay()
-    rows = relay.hand_on(spark.range(100))
-    first_files = [Path(urlparse(name).path) for name in rows.inputFiles()]
+    rows = relay.hand_on(spark.range(10))
+    first_files = files_of(rows)
     for _ in range(4):
         rows = relay.hand_on(rows.join(rows.groupBy("id").count(), "id").selectExpr("id + count AS id"))
-    assert sorted(row.id for row in rows.collect()) == list(range(4, 104))
-    assert " KiB)" in plan_of(rows, "cost")
+    assert sorted(row.id for row in rows.collect()) == list(range(4, 14))
+    assert f"sizeInBytes={sum(path.stat().st_size for path in files_of(rows))}.0 B" in plan_of(rows, "cost")
     assert first_files and not any(path.exists() for path in first_files)
 
 
