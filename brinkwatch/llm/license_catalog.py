@@ -1,4 +1,4 @@
-"""Known licence texts and one-line notices, as tables of `license` (an SPDX identifier) and `text`."""
+"""Known licences and notices, as tables of `license` (an SPDX identifier) with a `text` or its `canonical_sha256`."""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -29,6 +29,28 @@ _FAMILIES = [
     ("MPL", ["MPL", "Mozilla Public"], ["1.1", "2.0"]),
     ("Unlicense", ["Unlicense"], []),
 ]
+# `licenses.canonical_digest` of the published texts of long licences. A second digest is that of the text without the
+# appendix that follows the end of its terms.
+_LONG_LICENSES = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("CC0-1.0", "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572"),
+    ("GFDL-1.2", "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552"),
+    ("GFDL-1.3", "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff"),
+    ("GPL-1.0", "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644"),
+    ("GPL-1.0", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0", "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"),
+    ("MPL-2.0", "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"),
+]
 _SUBJECTS = ["", "This work is", "This file is", "This project is", "This software is"]
 _VERBS = ["licensed", "released", "distributed", "available"]
 
@@ -46,15 +68,15 @@ def _titles() -> Iterator[tuple[str, str]]:
                         yield f"{stem}-{version}", f"{name} {noun} {mark}{number}"
 
 
-def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
+def _table(spark: SparkSession, rows: list[tuple[str, str]], column: str = "text") -> DataFrame:
     """Rows as a constant of the plan, which executors read without starting Python."""
     packed = "\x1e".join(map("\x1f".join, rows))
     fields = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(packed), "\x1e")).alias("row"))
-    return fields.select(*(F.split("row", "\x1f")[n].alias(name) for n, name in enumerate(["license", "text"])))
+    return fields.select(*(F.split("row", "\x1f")[n].alias(name) for n, name in enumerate(["license", column])))
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, with and without a title, and the usual notices of common licences."""
+    """Short licences in full, with and without a title, long ones by digest, and the usual one-line notices."""
     titles = sorted(set(_titles()))
     texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved")]
     texts += [(name, f"SPDX-License-Identifier: {name}") for name in dict(titles)]
@@ -66,7 +88,9 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
 
     openings = [f"{subject} {verb} under {the}" for subject, verb, the in product(_SUBJECTS, _VERBS, ["", "the"])]
     notices = _table(spark, titles).select("*", F.explode(F.lit([*openings, "License:"])).alias("opening"))
-    return _table(spark, texts).unionByName(notices.selectExpr("license", "concat_ws(' ', opening, text) AS text"))
+    notices = notices.selectExpr("license", "concat_ws(' ', opening, text) AS text")
+    digests = _table(spark, _LONG_LICENSES, "canonical_sha256")
+    return _table(spark, texts).unionByName(notices).unionByName(digests, allowMissingColumns=True)
 
 
 def read_license_folder(spark: SparkSession, path: str) -> DataFrame:

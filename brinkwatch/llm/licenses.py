@@ -31,6 +31,8 @@ EQUIVALENT_SPELLINGS = {
     "labour": "labor",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "licencing": "licensing",
     "offence": "offense",
@@ -79,13 +81,18 @@ def canonical_digest(text: Column) -> Column:
 
 
 def license_digests(known: DataFrame) -> DataFrame:
-    """One row per digest of a table of `license` and `text`. Wordless texts go; of equal ones the first name stays."""
-    digests = known.where("license IS NOT NULL").select("license", canonical_digest(F.col("text")).alias("digest"))
+    """One row per digest of a table of `license` and `text`. Wordless texts go; of equal ones the first name stays.
+
+    A row may give a `canonical_sha256`, such as a scan has returned, in place of its text.
+    """
+    given = ["canonical_sha256"] if "canonical_sha256" in known.columns else []
+    digest = F.coalesce(*given, canonical_digest(F.col("text")))
+    digests = known.where("license IS NOT NULL").select("license", digest.alias("digest"))
     return digests.where("digest != sha2('', 256)").groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Look up every entire text, and each of its lines, among the `known` texts (columns `license` and `text`).
+    """Look up every entire text, and each of its lines, among the `known` licences (see `license_digests`).
 
     Returns doc_id, `canonical_sha256`, `text_license` (the licence that the entire text is, else null) and `licenses`
     (that one and those whose notice fills a line, sorted). Null and empty texts match nothing. Rows that agree in

@@ -1,11 +1,16 @@
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from brinkwatch.llm.license_catalog import read_license_folder, standard_licenses
 from brinkwatch.llm.licenses import scan_licenses
 from tests.llm.texts import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import keyed, plan_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def full_text(name: str) -> str:
     return files("brinkwatch.llm").joinpath("license_texts", f"{name}.txt").read_text()
@@ -28,6 +33,18 @@ def test_entire_texts_match_despite_form_but_not_despite_wording(spark, any_size
     assert [found[n].text_license for n in range(len(cases))] == list(cases.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_long_licences_match_by_digest_with_or_without_their_appendix(spark):
+    cases = {}
+    for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split():
+        text, identifier = (SYSTEM_LICENSES / name).read_text(), name if "." in name else f"{name}.0"
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases |= dict.fromkeys([text, textwrap.indent(terms.replace("License", "Licence"), "# ")], identifier)
+        cases[text.replace(" not ", " ", 1)] = None
+    found = keyed(scan_licenses(corpus(spark, list(cases)), standard_licenses(spark)), "doc_id")
+    assert [found[n].text_license for n in range(len(cases))] == list(cases.values())
+
+
 def test_notices_count_only_as_whole_lines(spark):
     texts = [
         "Intro\nLicensed under CC BY-NC 4.0.\nmore\n// SPDX-License-Identifier: MPL-2.0",
