@@ -51,16 +51,25 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     key_hash = f"xxhash64({', '.join(keys)}) AS _key"
     counts = facts.selectExpr(key_hash).groupBy("_key").count()
     ways = counts.selectExpr("_key", f"ceil(count / {task_rows(facts.sparkSession)}) AS _ways").where("_ways > 1")
-    hot_keys = broadcast_if_small(materialize(ways))
+    hot_keys = materialize(ways)
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.selectExpr("*", key_hash).join(hot_keys, "_key", "left")
-        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
-
-    # The partition number is part of the salt so that exact copies of one row spread too.
+    # The partition number is part of the draw so that exact copies of one row spread too.
     content = ", ".join(_hashable(field.name, field.dataType) for field in facts.schema)
-    spread = salted(facts, f"pmod(xxhash64({content}, spark_partition_id()), coalesce(_ways, 1))")
-    repeated = salted(lookup, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
+    drawn = facts.selectExpr("*", key_hash, f"xxhash64({content}, spark_partition_id()) AS _draw")
+    if fits_broadcast(hot_keys):
+        hot_keys = F.broadcast(hot_keys)
+        marked = drawn.join(hot_keys, "_key", "left")
+    else:
+        # Joined by key alone, a hot key's facts would meet in one task before they had their salt.
+        lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_each_lane = hot_keys.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS _lane")
+        marked = drawn.selectExpr("*", f"pmod(_draw, {lanes}) AS _lane").join(in_each_lane, ["_key", "_lane"], "left")
+    spread = marked.selectExpr(*facts.columns, "pmod(_draw, coalesce(_ways, 1)) AS _salt")
+    repeated = (
+        lookup.selectExpr("*", key_hash)
+        .join(hot_keys, "_key", "left")
+        .selectExpr(*lookup.columns, "explode(sequence(0L, coalesce(_ways, 1) - 1)) AS _salt")
+    )
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

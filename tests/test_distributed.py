@@ -90,6 +90,15 @@ def test_a_salted_lookup_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(per_task.values()) < GROUP_SIZES["hot"] / 2
 
 
+@pytest.mark.parametrize("limit", ["0", "100"], ids=["hot keys shuffled", "hot keys broadcast"])
+def test_a_salted_lookup_join_spreads_exact_copies_of_one_row(spark, as_if_large, limit):
+    copies = spark.range(0, 3200, 1, 32).selectExpr("7L AS id")
+    with configured(spark, {BROADCAST_BYTES: limit}):
+        joined = joins.lookup_join(copies, spark.range(100), ["id"])
+    per_task = Counter(row.task for row in joined.selectExpr("spark_partition_id() AS task").collect())
+    assert per_task.total() == 3200 and max(per_task.values()) < 1200
+
+
 def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
     with configured(spark, {BROADCAST_BYTES: "1000"}):
         assert joins.fits_broadcast(frame(spark, "name string", [("short",)] * 20))
