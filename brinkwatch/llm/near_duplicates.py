@@ -204,13 +204,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     distinct = materialize(
         sketches.where("has_text")
         .groupBy("digest")
-        .agg(*exprs("min(doc_id) AS doc_id", "max(load) AS load", "first(bands) AS bands"))
+        .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS copies", "max(load) AS load", "first(bands) AS bands"))
     )
     stars = _linked_representatives(distinct, texts.where("text IS NOT NULL"), similarity)
-    by_digest = distinct.join(stars, F.col("doc_id") == F.col("node"), "left").selectExpr(
-        "digest", "true AS has_text", "coalesce(parent, doc_id) AS class_id"
-    )
-    classed = sketches.select("doc_id", "digest", "has_text").join(by_digest, ["digest", "has_text"], "left")
+    shared = distinct.join(stars, F.col("doc_id") == F.col("node"), "left").where("copies > 1 OR parent IS NOT NULL")
+    by_digest = materialize(shared.selectExpr("digest", "true AS has_text", "coalesce(parent, doc_id) AS class_id"))
+    classed = lookup_join(sketches.select("doc_id", "digest", "has_text"), by_digest, ["digest", "has_text"], "left")
     return classed.groupBy("doc_id").agg(*exprs("min(coalesce(class_id, doc_id)) AS class_id", "count(*) AS n_rows"))
 
 

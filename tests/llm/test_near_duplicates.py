@@ -12,6 +12,7 @@ from brinkwatch.llm.prefix_filter import prefix_buckets
 from brinkwatch.llm.probminhash import WeightedSets, probability_jaccard, signatures
 from brinkwatch.llm.words import scramble
 from tests.llm.texts import corpus, edited, prose, with_clashes
+from tests.support import plan_of
 
 
 def by_definition(ours: dict, theirs: dict) -> float:
@@ -85,6 +86,13 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert Counter(classes_of(corpus(spark, texts), Similarity(block_docs=100)).values()) == {0: 1700, 1700: 1}
 
 
+def test_a_large_group_of_exact_copies_gets_its_class_in_a_salted_join(spark, as_if_large):
+    classes = near_duplicate_classes(corpus(spark, [prose(n if n % 3 else 0, 30) for n in range(300)] + [None, ""]))
+    assert "_salt" in plan_of(classes)
+    expected = {n: n if n % 3 or n >= 300 else 0 for n in range(302)}
+    assert {row.doc_id: row.class_id for row in classes.collect()} == expected
+
+
 def test_boilerplate_forms_no_bucket(spark):
     boilerplate = prose(0, 104)
     texts = [f"{boilerplate} {prose(n, 15 + n % 30)}" for n in range(1, 2000)]
