@@ -111,6 +111,7 @@ def with_neighbour_count(rows: DataFrame, radius: int = 3, blocks: int = 6, tile
         "fingerprint", "aggregate(neighbours, 0L, (n, other) -> n + other.copies) AS n_near"
     )
     twins = counted.selectExpr("fingerprint", "copies - 1 AS n_near")
-    totals = others.unionByName(twins).groupBy("fingerprint").agg(F.sum("n_near").alias("n_near"))
-    kept = [column_named(name) for name in other_columns(rows, ["n_near"])]
-    return rows.select(*kept).join(materialize(totals), "fingerprint", "left").select(*kept, "n_near")
+    totals = others.unionByName(twins).groupBy("fingerprint").agg(F.sum("n_near").alias("n_near")).where("n_near > 0")
+    carried = F.struct(*map(column_named, other_columns(rows, ["n_near"]))).alias("row")
+    joined = lookup_join(rows.select(carried, "fingerprint"), materialize(totals), ["fingerprint"], "left")
+    return joined.selectExpr("row.*", "nvl2(fingerprint, coalesce(n_near, 0), NULL) AS n_near")

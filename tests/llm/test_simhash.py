@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from brinkwatch.llm import simhash
 from tests.llm.texts import corpus, edited, prose, with_clashes
@@ -59,5 +60,14 @@ def test_hamming_search_equals_brute_force(spark, radius, blocks, tile):
     assert all(row.n_near == near.get(row.fingerprint) for row in counted)
 
 
+def test_the_rows_of_one_fingerprint_are_spread_over_tasks(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, IF(id = 1, NULL, xxhash64(id))) AS fingerprint")
+    counted = simhash.with_neighbour_count(with_clashes(rows, "row", "_salt"))
+    tallies = counted.groupBy("n_near", F.spark_partition_id()).count().collect()
+    hot = [n for n_near, _, n in tallies if n_near == 999]
+    assert {row.n_near for row in tallies} == {None, 0, 999}
+    assert sum(hot) == 1000 and max(hot) < 400
+
+
 def test_empty_table(spark):
     assert simhash.with_neighbour_count(simhash.with_fingerprint(corpus(spark, []))).collect() == []
