@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.llm.frames import column_named, other_columns
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.ordered import with_rank, with_running_total
 from brinkwatch.sources.scratch import materialize
 
@@ -118,7 +119,6 @@ def with_shards(
     )
     cuts = F.lit(_minimax_cuts(groups.where("end > start"), shards, summary_rows)).cast("array<bigint>")
     shard = F.size(F.filter(cuts, lambda cut: cut <= F.col("start")))
-    # Both sides are stored, so adaptive execution is free to split the partition of a huge group.
-    placed = items.join(groups.select("key", "first_place", shard.alias("shard")), "key")
+    placed = lookup_join(items, groups.select("key", "first_place", shard.alias("shard")), ["key"])
     ranked = with_rank(placed, ["shard"], ["first_place", "key", "place"], "rank")
     return ranked.select("row.*", "shard", (F.col("rank") - 1).alias("slot"))

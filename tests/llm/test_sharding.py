@@ -49,7 +49,7 @@ def test_a_huge_group_stays_whole_and_leaves_the_rest_even(spark, as_if_large):
     assert loads_of(rows, "bytes") == {0: 3000, **dict.fromkeys(range(1, 7), 1000)}
 
 
-def test_odd_rows_and_empty_table(spark):
+def test_odd_rows_and_empty_table(spark, any_size):
     odd = [(None, 5, None), (1, None, "a"), (2, -4, "b"), (3, 9, "c"), (3, 9, "c"), (4, 5, None)]
     table = with_clashes(spark.createDataFrame(odd, SCHEMA), "shard", "key", "row", "size")
     rows = with_shards(table, 5, F.col("bytes"), F.col("family")).collect()
