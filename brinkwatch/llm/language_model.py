@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from brinkwatch.sources.scratch import materialize
 END = "\n"
 SMOOTHING = 0.1
 SCORE_COLUMNS = ["n_tokens", "n_known", "base_score", "score"]
-_MAX_FREQUENT_BYTES = 64
+_MAX_SPELLED_BYTES = 64
 _SLICE_BYTES = 4 << 20
 _SLICE_TOKENS = 1 << 18
 
@@ -74,7 +75,10 @@ class Alphabet(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """`counts` has a row of token and n for each distinct token; `masses` has each symbol's smoothed count."""
+    """`counts` has a row of token and n for each distinct token; `masses` has each symbol's smoothed count.
+
+    A very long token is listed by its ends and a digest.
+    """
 
     counts: DataFrame
     n_tokens: int
@@ -84,9 +88,17 @@ class LanguageModel(NamedTuple):
     hmm: Hmm
 
 
+def _abridged(words: pa.Array) -> pa.Array:
+    """Give long words a short name, so that any frequent token can be sent to the tasks. No word has its space."""
+    is_long = pc.greater(pc.binary_length(words), _MAX_SPELLED_BYTES)
+    long_words = words.filter(is_long).to_pylist()
+    names = [f"{word[:2]} {xxhash.xxh3_128_hexdigest(word.encode())}{word[-2:]}" for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(names, words.type)) if names else words
+
+
 def _tokens(texts: pa.Array) -> Words:
     vocabulary, codes, bounds = split_words(pc.ascii_lower(texts))
-    ended = pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)])
+    ended = pa.concat_arrays([_abridged(vocabulary), pa.array([END], vocabulary.type)])
     return Words(ended, np.insert(codes, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds)))
 
 
@@ -99,12 +111,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _alphabet(counts: DataFrame, training: Training) -> Alphabet:
-    short = counts.where(f"octet_length(token) <= {_MAX_FREQUENT_BYTES}")
     # N tokens have fewer than sqrt(2 N) different counts.
-    histogram = sorted(short.groupBy("n").count().collect(), reverse=True)
+    histogram = sorted(counts.groupBy("n").count().collect(), reverse=True)
     totals = accumulate(tokens for _, tokens in histogram)
     excluded = next((n for (n, _), total in zip(histogram, totals) if total > training.frequent_tokens), 0)
-    frequent = short.where(f"n > {excluded}").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    frequent = counts.where(f"n > {excluded}").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
     own = min(training.token_symbols, frequent.num_rows)
     return Alphabet(frequent["token"].combine_chunks(), frequent["n"].to_numpy(), own, training.spelling_symbols)
 

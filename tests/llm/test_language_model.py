@@ -45,6 +45,7 @@ def test_recursions_equal_the_sum_over_all_paths():
 
 def test_scores_equal_brute_force_also_on_odd_rows(spark):
     lessons = [prose(n, 60, 30) + " " + prose(n, 10, 500) for n in range(20)] + ODD_TEXTS + ["ONE One É"]
+    lessons += ["é" * 32, "é" * 33, f"{'😀' * 20}a{'😀' * 20} {'😀' * 20}b{'😀' * 20} {'é' * 33}"]
     model = language_model.train(corpus(spark, lessons), SMALL)
     counts = Counter(token for text in lessons for token in tokens_of(text))
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
@@ -65,6 +66,13 @@ def test_scores_equal_brute_force_also_on_odd_rows(spark):
         assert row.score == pytest.approx(np.logaddexp.reduce(log_alpha) / math.log(10), rel=1e-9)
 
 
+def test_a_long_token_in_every_text_is_looked_up_in_the_tasks(spark):
+    link = "https://example.org/" + "path/" * 1000
+    model = language_model.train(corpus(spark, [f"{link} w{n} {link}" for n in range(50)]), SMALL)
+    assert model.alphabet.counts.tolist() == [100, 50]
+    assert max(map(len, model.alphabet.tokens.to_pylist())) <= 64
+
+
 def test_training_does_not_depend_on_partitions(spark):
     texts = [prose(n, 50, 40) for n in range(30)]
     one, many = (language_model.train(corpus(spark, texts, partitions), SMALL).hmm for partitions in (1, 7))
