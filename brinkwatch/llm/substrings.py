@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from brinkwatch.functions import exprs
 from brinkwatch.llm.frames import column_named, gathered, other_columns, slices
 from brinkwatch.llm.recompression import core_symbols
-from brinkwatch.llm.words import ranges, run_bounds, sequence_names, split_words, utf8_bytes
+from brinkwatch.llm.words import bounds_of, ranges, run_bounds, sequence_names, split_words, utf8_bytes
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.sources.scratch import materialize
 
@@ -46,6 +46,7 @@ _CONTENT = np.dtype([("key", "u8"), ("check", "u4"), ("home", "i4"), ("doc_id",
 _FINDING = np.dtype([("owner", "i8"), ("value", "i8"), ("home", "i4")])
 _PACKS = "target int, pack binary"
 _PACK_SCHEMA = pa.schema({"target": pa.int32(), "pack": pa.binary()})
+_RESULTS = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _SPACED_WORD = re.compile(rb"\S+\s*")
 
 Batches = Iterator[pa.RecordBatch]
@@ -187,6 +188,7 @@ def _cut(batch: pa.RecordBatch, repeats: _Findings, window: int) -> list:
     words, (firsts, counts) = split_words(batch["text"]), repeats.of(batch["doc_id"].fill_null(0).to_numpy())
     names, sizes = sequence_names(words.names(), window).view(np.int64), np.diff(words.bounds)
     texts, removed = utf8_bytes(batch["text"]), np.zeros_like(sizes)
+    spans, n_spans = [np.zeros((0, 2), np.int64)], np.zeros_like(sizes)
     no_id, no_text = (batch[name].is_null().to_numpy(zero_copy_only=False) for name in ("doc_id", "text"))
     for row in np.flatnonzero((counts > 0) & (sizes >= window) & ~no_id):
         own = names[words.bounds[row] : words.bounds[row + 1] - window + 1]
@@ -195,7 +197,11 @@ def _cut(batch: pa.RecordBatch, repeats: _Findings, window: int) -> list:
         removed[row] = len(kept) - kept.sum()
         if removed[row]:
             texts[row] = b"".join(compress(_SPACED_WORD.findall(texts[row]), kept.tolist())).rstrip()
-    return [pa.array(texts, pa.binary(), mask=no_text).view(pa.string()).cast(batch["text"].type), sizes, removed]
+            spans.append(np.flatnonzero(np.diff(kept, prepend=True, append=True)).reshape(-1, 2))
+            n_spans[row] = len(spans[-1])
+    left = pa.array(texts, pa.binary(), mask=no_text).view(pa.string()).cast(batch["text"].type)
+    all_spans = pa.StructArray.from_arrays(list(np.concatenate(spans).T), ["start", "end"])
+    return [left, sizes, removed, pa.ListArray.from_arrays(bounds_of(n_spans), all_spans)]
 
 
 def deal_to_homes(rows: DataFrame, partition_bytes: int) -> tuple[DataFrame, int]:
@@ -210,8 +216,10 @@ def deal_to_homes(rows: DataFrame, partition_bytes: int) -> tuple[DataFrame, int
     lots = materialize(marked.groupBy("lot").agg(*measures))
     total, any_crowded = lots.selectExpr("coalesce(sum(size), 0)", "any(crowded)").first()
     if any_crowded:
-        marked = lookup_join(marked, lots.where("crowded").select("lot", "crowded"), ["lot"], "left")
-        marked = marked.withColumn("lot", F.expr("IF(crowded, xxhash64(monotonically_increasing_id()), lot)"))
+        # Places are taken before the join, whose order may differ in a retry.
+        placed = marked.withColumn("place", F.monotonically_increasing_id())
+        marked = lookup_join(placed, lots.where("crowded").select("lot", "crowded"), ["lot"], "left")
+        marked = marked.withColumn("lot", F.expr("IF(crowded, xxhash64(place), lot)"))
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     homes = max(math.ceil(total / partition_bytes), min(usual, total // _LEAST_PARTITION_BYTES + 2))
     return marked.selectExpr(*rows.columns, f"int(pmod(lot, {homes})) AS home").repartitionById(homes, "home"), homes
@@ -220,14 +228,16 @@ def deal_to_homes(rows: DataFrame, partition_bytes: int) -> tuple[DataFrame, int
 def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int = PARTITION_TEXT_BYTES) -> DataFrame:
     """Cut from `text` every word in a run of `window` words that a document with a smaller doc_id also has.
 
-    Words are separated by ASCII white space and compared as they are, always on the input. Adds `n_words` (before) and
-    `n_removed`. Kept words keep the white space after them, and a text that loses nothing is unchanged, as are null
-    texts. Every row stays. Repeats within one doc_id, as between repeated rows, do not count, and rows with a null
-    doc_id neither lose words nor make others lose any. The input is read more than once, so pass a stored table.
+    Words are separated by ASCII white space and compared as they are, always on the input. Adds `n_words` (before),
+    `n_removed` and `removed_spans`, the cut passages from word `start` up to word `end`, counted from 0 in the input.
+    Kept words keep the white space after them, and a text that loses nothing is unchanged, as are null texts. Every
+    row stays. Repeats within one doc_id, as between repeated rows, do not count, and rows with a null doc_id neither
+    lose words nor make others lose any. The input is read more than once, so pass a stored table.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    carried = F.struct(*map(column_named, other_columns(docs, ["text", "n_words", "n_removed"]))).alias("row")
+    added = StructType.fromDDL(_RESULTS)
+    carried = F.struct(*map(column_named, other_columns(docs, added.names))).alias("row")
     at_home, partitions = deal_to_homes(
         docs.select(*exprs("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text"), carried),
         partition_bytes,
@@ -248,7 +258,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
     def beside_texts(findings: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
         return at_home.groupBy("home").cogroup(findings.groupBy("target")).applyInArrow(function, schema)
 
-    result = StructType([at_home.schema["row"], *StructType.fromDDL("text string, n_words long, n_removed long")])
+    result = StructType([at_home.schema["row"], *added])
     revealed = _decided(at_home.groupBy("home").applyInArrow(send_cores, _PACKS), _CORE, _shared_spans, partitions)
     verified = _decided(beside_texts(revealed, send_contents, _PACKS), _CONTENT, _repeated_windows, partitions)
-    return beside_texts(verified, cut, result).select("row.*", "text", "n_words", "n_removed")
+    return beside_texts(verified, cut, result).select("row.*", *added.names)
