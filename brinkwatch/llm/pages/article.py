@@ -47,13 +47,22 @@ def _plain_chars(node: Node) -> int:
     return sum(len(inner.text) - inner.link_chars for inner in _walk(node))
 
 
+def _is_menu(text: Term) -> bool:
+    return text.link_chars > MAX_LINK_SHARE * text.chars
+
+
 class _Reader:
     def __init__(self, page: Node, terms: dict[Node, Term]):
         self.page, self.terms = page, terms
-        # If all pages of a host are copies, that their texts are constant says nothing.
-        varied = any(node.key == TEXT and term.constant is None for node, term in terms.items())
+        # If all pages of a host carry the same article, that their texts are constant says nothing.
+        varied = self._has_prose_slot(page)
         self._constant_from = max(MIN_CONSTANT_PAGES, terms[page].count / 2) if varied else float("inf")
 
+    def _has_prose_slot(self, node: Node) -> bool:
+        if node.key == TEXT:
+            return self.terms[node].constant is None and not _is_menu(self.terms[node])
+        return (not node.furniture or self._frames_page(node)) and any(map(self._has_prose_slot, node.children))
+
     def _frames_page(self, node: Node) -> bool:
         """A layout element may be called "sidebar-left", be a form or be left open, and still hold the article."""
         tags = {inner.tag for inner in _walk(node)}
@@ -77,7 +86,7 @@ class _Reader:
         term = self.terms[node]
         if node.key == TEXT:
             template = term.constant is not None and term.count >= self._constant_from
-            if parent.tag != "h1" and (template or term.link_chars > MAX_LINK_SHARE * term.chars):
+            if parent.tag != "h1" and (template or _is_menu(term)):
                 return None
             return _Prose(node, [], 0 if template else (term.chars - term.link_chars) / term.count, False)
         is_record = self._is_record(node, parent)

@@ -123,6 +123,13 @@ def test_single_pages(markup, text):
     assert alone(markup) == text
 
 
+def test_copies_of_one_article_between_changing_menus_and_adverts_keep_their_text():
+    template = "<div><a href=/>Day {0}</a></div><div class=ad>Offer {0}</div><article><h1>Title</h1><p>Text</article>"
+    pages = [template.format(n) for n in range(5)]
+    page = tokenize(pages[0])
+    assert article_text(page, wrappers.match(wrapper_of(pages), page)) == "Title\n\nText"
+
+
 def test_articles_of_different_templates_are_exact(spark, any_size):
     made = [(site, *made_page(site, number)) for site in SITES for number in range(25)]
     pages = spark.createDataFrame(
