@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
-from brinkwatch.llm.frames import column_named, other_columns
+from brinkwatch.llm.frames import column_named, other_columns, unused_name
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.ordered import with_rank, with_running_total
+from brinkwatch.sources.files import Folder
 from brinkwatch.sources.scratch import materialize
 
 
@@ -122,3 +123,19 @@ def with_shards(
     placed = lookup_join(items, groups.select("key", "first_place", shard.alias("shard")), ["key"])
     ranked = with_rank(placed, ["shard"], ["first_place", "key", "place"], "rank")
     return ranked.select("row.*", "shard", (F.col("rank") - 1).alias("slot"))
+
+
+def write_shards(rows: DataFrame, folder: str, file_slots: int = 100_000) -> DataFrame:
+    """Write rows that have a `shard` and a `slot` to a new folder as Parquet, and return the list of its files.
+
+    The one file in `shard=s/part=p` holds, in order, the `file_slots` slots from p * `file_slots` on, so that many
+    tasks write one shard and a reader can seek to any slot. The list has shard, first_slot, n_rows and file, and is
+    empty if there are no rows. A folder that exists already is an error.
+    """
+    part = unused_name(rows, "part")
+    in_parts = rows.withColumn(part, F.expr(f"slot DIV {file_slots}")).repartition("shard", part)
+    in_parts.sortWithinPartitions("shard", part, "slot").write.partitionBy("shard", part).parquet(folder)
+    written = rows.sparkSession.read.schema(in_parts.schema).parquet(Folder(rows.sparkSession, folder).pattern(""))
+    files = written.select("shard", "slot", F.input_file_name().alias("file")).groupBy("shard", "file")
+    listed = files.agg(*exprs("min(slot) AS first_slot", "count(*) AS n_rows"))
+    return listed.select("shard", "first_slot", "n_rows", "file")

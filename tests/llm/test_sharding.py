@@ -2,11 +2,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from brinkwatch.llm import queries
-from brinkwatch.llm.sharding import with_shards
+from brinkwatch.llm.sharding import with_shards, write_shards
 from tests.llm.texts import with_clashes
 from tests.support import sample_dir
 
@@ -57,6 +59,18 @@ def test_odd_rows_and_empty_table(spark, any_size):
     assert with_shards(table.limit(0), 5, F.col("bytes"), F.col("family")).collect() == []
 
 
+def test_written_files_hold_consecutive_slots_in_order(spark, tmp_path):
+    placed = spark.range(50).selectExpr("id", "int(id DIV 25) AS shard", "id % 25 AS slot").orderBy(F.xxhash64("id"))
+    rows = with_clashes(placed, "part", "file")
+    files = sorted(write_shards(rows, str(tmp_path / "shards"), file_slots=10).collect())
+    assert [row[:3] for row in files] == [(shard, *part) for shard in (0, 1) for part in [(0, 10), (10, 10), (20, 5)]]
+    read = [row for listed in files for row in pq.ParquetFile(listed.file).read().to_pylist()]
+    assert [(row["id"], row["part"]) for row in read] == [(n, "own") for n in range(50)]
+    assert write_shards(rows.limit(0), str(tmp_path / "none")).collect() == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(rows, str(tmp_path / "shards"))
+
+
 def test_report_keeps_equal_texts_together(spark):
     folder = sample_dir("sf0.01")
     rows = queries.document_shards(spark, folder).join(
