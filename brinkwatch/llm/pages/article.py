@@ -69,10 +69,8 @@ class _Reader:
         has_landmark = "main" in tags or "h1" in tags and (node.tag in CONTAINERS or "article" in tags)
         return has_landmark and 2 * _plain_chars(node) > _plain_chars(self.page)
 
-    def _is_record(self, node: Node, parent: Node) -> bool:
-        if node.tag not in ("article", "div", "li"):
-            return False
-        return any(group.repeated and node.key in group.members for group in self.terms[parent].groups)
+    def _is_record(self, node: Node) -> bool:
+        return node.tag in ("article", "div", "li") and self.terms[node].recurs
 
     def _opens_with_byline(self, node: Node) -> bool:
         if len({child.key for child in node.children if child.tag not in ("ol", "ul")}) < 2:
@@ -89,7 +87,7 @@ class _Reader:
             if parent.tag != "h1" and (template or _is_menu(term)):
                 return None
             return _Prose(node, [], 0 if template else (term.chars - term.link_chars) / term.count, False)
-        is_record = self._is_record(node, parent)
+        is_record = self._is_record(node)
         if node.furniture and not self._frames_page(node) or is_record and self._opens_with_byline(node):
             return None
         parts = [part for child in node.children if (part := self.prose(child, node))]

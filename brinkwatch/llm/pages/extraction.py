@@ -1,17 +1,23 @@
-"""Infer each host's wrapper from all its pages, then read every page through it. No page is shuffled by host."""
+"""Infer each host's wrapper from all its pages, then read every page through it. No page is shuffled by host.
 
-from collections.abc import Iterable, Iterator
+A wrapper that is too large to travel with each page is kept as one row per term, and a page gets the rows it needs.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from brinkwatch.llm.frames import gathered, slices, unused_name, with_computed
 from brinkwatch.llm.pages import wrappers
 from brinkwatch.llm.pages.article import article_text
-from brinkwatch.llm.pages.markup import tokenize
+from brinkwatch.llm.pages.markup import Node, tokenize
 from brinkwatch.llm.words import utf8_bytes
 from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.sources.scratch import materialize
@@ -20,66 +26,102 @@ MAX_TERMS = 2000
 MERGE_LANES = 64
 _HOST = r"nullif(lower(regexp_extract(url, r'^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)', 1)), '')"
 _SCHEMA = "host string, wrapper string"
+_TERM_SCHEMA = "host string, path string, count long, chars long, link_chars long, constant long, recurs boolean"
+_TOTALS = ("count", "chars", "link_chars", "constant", "recurs")
 _SLICE_BYTES = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _merged_by_host(samples: Iterable[tuple[str, wrappers.Term]], max_terms: int) -> Batches:
+def _page(html: bytes) -> Node:
+    return tokenize(html.decode(errors="replace"))
+
+
+def _own_wrapper(html: bytes) -> wrappers.Term:
+    return wrappers.describe(_page(html))
+
+
+def _hosts_and_pages(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    return zip(batch["host"].to_pylist(), utf8_bytes(batch["html"]))
+
+
+def _merged(samples: Iterator[wrappers.Term | None], max_terms: int) -> str | None:
+    """The samples as one wrapper, or None as soon as it is known to have more than `max_terms` terms."""
+    wrapper = None
+    for number, sample in enumerate(samples, 1):
+        if sample is None:
+            return None
+        wrapper = wrappers.align(wrapper, sample) if wrapper else sample
+        if number % 64 == 0 and wrappers.size(wrapper) > max_terms:
+            return None
+    return wrappers.to_json(wrapper) if wrappers.size(wrapper) <= max_terms else None
+
+
+def _merged_by_host(rows: Iterable[tuple], parse: Callable, max_terms: int) -> Batches:
     """Align each run of samples of one host into one wrapper, holding no more than that wrapper and one sample."""
+    merged = (
+        (host, _merged((parse(sample) for _, sample in run), max_terms)) for host, run in groupby(rows, itemgetter(0))
+    )
+    for some in gathered(merged, _SLICE_BYTES, lambda row: len(row[1] or row[0])):
+        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], names=["host", "wrapper"])
+
 
-    def merged() -> Iterator[tuple[str, str]]:
-        for host, run in groupby(samples, itemgetter(0)):
-            _, wrapper = next(run)
-            for number, (_, sample) in enumerate(run, 1):
-                wrappers.align(wrapper, sample)
-                if number % 64 == 0:
-                    wrappers.bounded(wrapper, max_terms)
-            yield host, wrappers.to_json(wrappers.bounded(wrapper, max_terms))
+def _term_rows(samples: DataFrame) -> DataFrame:
+    """Each term's totals over all the pages, given as host and html."""
+    schema = to_arrow_schema(StructType.fromDDL(_TERM_SCHEMA))
 
-    for rows in gathered(merged(), _SLICE_BYTES, lambda row: len(row[1])):
-        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*rows)], names=["host", "wrapper"])
+    def of_pages(batches: Batches) -> Batches:
+        for batch in slices(batches, "html"):
+            rows = [
+                (host, path, *term.totals)
+                for host, html in _hosts_and_pages(batch)
+                for path, term in wrappers.by_path(_own_wrapper(html), host).items()
+            ]
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+    constant = "IF(count(constant) = count(*) AND min(constant) = max(constant), min(constant), NULL) AS constant"
+    sums = (F.sum(name).alias(name) for name in ("count", "chars", "link_chars"))
+    terms = samples.select("host", "html").mapInArrow(of_pages, _TERM_SCHEMA)
+    return terms.groupBy("host", "path").agg(*sums, F.expr(constant), F.bool_or("recurs").alias("recurs"))
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """One row per host of `url`, with its `wrapper` as JSON. Pages without a host or without `html` teach nothing.
 
+    A host with more than `max_terms` terms instead has one row for each, with a null `wrapper`, the term's `path` and
+    its totals. Both forms give these pages the same texts.
+
     Each task aligns the pages it has read. The partial wrappers of a host are merged in lanes first, so the largest
     host costs one task no more than `MERGE_LANES` alignments.
     """
 
     def from_pages(batches: Batches) -> Batches:
         for batch in slices(batches, "html", _SLICE_BYTES):
-            rows = sorted(zip(batch["host"].to_pylist(), utf8_bytes(batch["html"])), key=itemgetter(0))
-            samples = ((host, wrappers.describe(tokenize(html.decode(errors="replace")))) for host, html in rows)
-            yield from _merged_by_host(samples, max_terms)
+            yield from _merged_by_host(sorted(_hosts_and_pages(batch), key=itemgetter(0)), _own_wrapper, max_terms)
 
     def from_wrappers(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()))
-        return _merged_by_host(((host, wrappers.from_json(text)) for host, text in rows), max_terms)
+        return _merged_by_host(rows, lambda text: text and wrappers.from_json(text), max_terms)
 
-    partial = pages.selectExpr(f"{_HOST} AS host", "html").where("host IS NOT NULL AND html != ''")
-    partial = partial.mapInArrow(from_pages, _SCHEMA)
+    samples = pages.selectExpr(f"{_HOST} AS host", "html").where("host IS NOT NULL AND html != ''")
+    partial = samples.mapInArrow(from_pages, _SCHEMA)
     for keys in (["host", F.expr(f"pmod(xxhash64(wrapper), {MERGE_LANES})")], ["host"]):
         partial = partial.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(from_wrappers, _SCHEMA)
-    return partial
-
+    merged = materialize(partial)
+    large_hosts = merged.where("wrapper IS NULL").select("host")
+    if large_hosts.isEmpty():
+        terms = _term_rows(samples).limit(0)
+    else:
+        terms = materialize(_term_rows(lookup_join(samples, large_hosts, ["host"], "left_semi")))
+    return merged.where("wrapper IS NOT NULL").unionByName(terms, allowMissingColumns=True)
 
-def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
-    """Replace `html` by `text`: the article's blocks, with references decoded and white space squeezed.
-
-    Wrappers are inferred from the pages themselves unless stored ones are given. A page that its wrapper does not
-    accept is aligned with it first, and a page with a null or unknown host is its own wrapper. Null or empty html, or
-    a page without prose, gives an empty text. Every row stays, and repeated rows get equal texts.
-    """
-    column = unused_name(pages, "wrapper")
 
+def _read_through_wrappers(hosted: DataFrame, known: DataFrame, column: str) -> DataFrame:
     def extract(batch: pa.RecordBatch) -> list[list[str]]:
         stored = batch[column].to_pylist()
         parsed = {text: wrappers.from_json(text) for text in set(stored) if text}
         texts = []
-        for html, text in zip(utf8_bytes(batch["html"]), stored):
-            page = tokenize(html.decode(errors="replace"))
+        for page, text in zip(map(_page, utf8_bytes(batch["html"])), stored):
             terms = wrappers.match(parsed[text], page) if text else None
             if terms is None:
                 own = wrappers.describe(page)
@@ -87,7 +129,46 @@ def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) ->
             texts.append(article_text(page, terms))
         return [texts]
 
-    known = materialize(infer_wrappers(pages) if host_wrappers is None else host_wrappers.select("host", "wrapper"))
-    joined = lookup_join(pages.selectExpr("struct(*) AS page", f"{_HOST} AS host"), known, ["host"], "left")
-    wrapped = joined.select("page.*", F.col("wrapper").alias(column))
+    wrapped = lookup_join(hosted, known, ["host"], "left").select("page.*", F.col("wrapper").alias(column))
+    return with_computed(wrapped, "text string", extract, reads=["html", column], drop=["html", column])
+
+
+def _read_through_terms(hosted: DataFrame, terms: DataFrame, column: str) -> DataFrame:
+    def paths(batch: pa.RecordBatch) -> list[list[list[str]]]:
+        return [[list(wrappers.by_path(_own_wrapper(html), host)) for host, html in _hosts_and_pages(batch)]]
+
+    def extract(batch: pa.RecordBatch) -> list[list[str]]:
+        texts = []
+        for page, found in zip(map(_page, utf8_bytes(batch["html"])), batch[column].to_pylist()):
+            known = {term["path"]: tuple(map(term.get, _TOTALS)) for term in json.loads(found["totals"] or "[]")}
+            wrapper = wrappers.with_totals(wrappers.describe(page), found["host"], known)
+            texts.append(article_text(page, wrappers.match(wrapper, page)))
+        return [texts]
+
+    named = hosted.withColumn("digest", F.expr("unhex(sha2(concat_ws('/', host, page.html), 256))"))
+    listed = with_computed(
+        named.select("digest", "host", "page.html"), "paths array<string>", paths, reads=["html"], drop=["html"]
+    )
+    needed = materialize(listed.dropDuplicates(["digest"])).selectExpr("digest", "explode(paths) AS path")
+    by_page = lookup_join(needed, terms.select("path", *_TOTALS), ["path"]).groupBy("digest")
+    totals = materialize(by_page.agg(F.to_json(F.collect_list(F.struct("path", *_TOTALS))).alias("totals")))
+    wrapped = lookup_join(named, totals, ["digest"], "left").select("page.*", F.struct("host", "totals").alias(column))
     return with_computed(wrapped, "text string", extract, reads=["html", column], drop=["html", column])
+
+
+def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
+    """Replace `html` by `text`: the article's blocks, with references decoded and white space squeezed.
+
+    Wrappers are inferred from the pages themselves unless stored ones are given. A page that its wrapper does not
+    accept is aligned with it first, and a page with a null or unknown host is its own wrapper. Null or empty html, or
+    a page without prose, gives an empty text. Every row stays, and repeated rows get equal texts.
+    """
+    column = unused_name(pages, "wrapper")
+    known = infer_wrappers(pages) if host_wrappers is None else materialize(host_wrappers)
+    whole, terms = known.where("wrapper IS NOT NULL").select("host", "wrapper"), known.where("wrapper IS NULL")
+    hosted = pages.selectExpr("struct(*) AS page", f"{_HOST} AS host")
+    if terms.isEmpty():
+        return _read_through_wrappers(hosted, whole, column)
+    large_hosts = materialize(terms.select("host").distinct())
+    of_small, of_large = (lookup_join(hosted, large_hosts, ["host"], how) for how in ("left_anti", "left_semi"))
+    return _read_through_wrappers(of_small, whole, column).union(_read_through_terms(of_large, terms, column))

@@ -4,6 +4,8 @@ A wrapper starts as one page and is generalised by every further one. Texts that
 one side has become optional, and a tag that recurs folds the stretch it spans into a repeated group. A key thus occurs
 once among its siblings, so a wrapper stays as small as its template and parses a page without backtracking. Two
 wrappers align just as a wrapper and a page do, which lets tasks infer them apart and merge them.
+
+The keys from the root down name a term, and its totals add up over pages, so they can also be kept apart from the tree.
 """
 
 import json
@@ -15,12 +17,15 @@ import xxhash
 
 from brinkwatch.llm.pages.markup import TEXT, Node
 
+Totals = tuple[int, int, int, int | None, bool]
+
 
 @dataclass(eq=False)
 class Term:
     """An element around a sequence of groups, or a text, with totals over its `count` occurrences.
 
     `constant` is the hash of a text that has been the same every time, and None for a slot or an element.
+    `recurs` says that some page has the term in a repeated group, whatever the order in which pages were aligned.
     """
 
     key: str
@@ -29,6 +34,11 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     constant: int | None = None
+    recurs: bool = False
+
+    @property
+    def totals(self) -> Totals:
+        return self.count, self.chars, self.link_chars, self.constant, self.recurs
 
 
 @dataclass(eq=False)
@@ -82,6 +92,7 @@ def _aligned_groups(ours: deque[Group], theirs: deque[Group]) -> Iterator[Group]
 def align(wrapper: Term, sample: Term) -> Term:
     """Generalise `wrapper`, in place, to accept all that either of the two does. The sample is used up."""
     wrapper.count += sample.count
+    wrapper.recurs |= sample.recurs
     if wrapper.key == TEXT:
         wrapper.chars += sample.chars
         wrapper.link_chars += sample.link_chars
@@ -92,11 +103,23 @@ def align(wrapper: Term, sample: Term) -> Term:
     return wrapper
 
 
-def describe(node: Node) -> Term:
-    """The wrapper of a single page."""
+def _described(node: Node) -> Term:
     if node.key == TEXT:
-        return Term(TEXT, [], 1, len(node.text), node.link_chars, xxhash.xxh3_64_intdigest(node.text.encode()))
-    return Term(node.key, _folded([Group({child.key: describe(child)}) for child in node.children]))
+        signed_hash = xxhash.xxh3_64_intdigest(node.text.encode()) - (1 << 63)
+        return Term(TEXT, [], 1, len(node.text), node.link_chars, signed_hash)
+    return Term(node.key, _folded([Group({child.key: _described(child)}) for child in node.children]))
+
+
+def describe(page: Node) -> Term:
+    """The wrapper of a single page."""
+    wrapper = _described(page)
+    pending = list(wrapper.groups)
+    while pending:
+        group = pending.pop()
+        for member in group.members.values():
+            member.recurs = group.repeated
+            pending += member.groups
+    return wrapper
 
 
 def _binds(term: Term, node: Node, terms: dict[Node, Term]) -> bool:
@@ -123,24 +146,31 @@ def _members(term: Term) -> Iterable[Term]:
     return (member for group in term.groups for member in group.members.values())
 
 
-def _size(term: Term) -> int:
-    return 1 + sum(map(_size, _members(term)))
+def size(term: Term) -> int:
+    return 1 + sum(map(size, _members(term)))
 
 
-def _prune(term: Term, least_count: int) -> None:
-    for group in term.groups:
-        group.members = {key: member for key, member in group.members.items() if member.count >= least_count}
-    term.groups = [group for group in term.groups if group.members]
-    for member in _members(term):
-        _prune(member, least_count)
-
-
-def bounded(wrapper: Term, max_terms: int) -> Term:
-    """Forget the rarest terms of an overgrown wrapper. A page that has them is aligned again when it is read."""
-    least_count = 2
-    while _size(wrapper) > max(max_terms, 1):
-        _prune(wrapper, least_count)
-        least_count *= 2
+def by_path(wrapper: Term, host: str) -> dict[str, Term]:
+    """Every term under a 128-bit digest of the host and the keys that lead to it."""
+    terms, pending = {}, [(host, wrapper)]
+    while pending:
+        above, term = pending.pop()
+        path = xxhash.xxh3_128_hexdigest(f"{above}/{term.key}".encode())
+        terms[path] = term
+        pending += [(path, member) for member in _members(term)]
+    return terms
+
+
+def with_totals(wrapper: Term, host: str, known: dict[str, Totals]) -> Term:
+    """Give a page's wrapper, in place, its host's totals. A page with an unknown term is new, and is added to them."""
+    terms = by_path(wrapper, host)
+    is_new = not terms.keys() <= known.keys()
+    for path in terms.keys() & known.keys():
+        term = terms[path]
+        whole = Term(term.key, [], *known[path])
+        if is_new:
+            align(whole, Term(term.key, [], *term.totals))
+        term.count, term.chars, term.link_chars, term.constant, term.recurs = whole.totals
     return wrapper
 
 
@@ -161,7 +191,7 @@ def pattern(term: Term) -> str:
 def to_json(wrapper: Term) -> str:
     def plain(term: Term) -> list:
         groups = [[group.optional, group.repeated, *map(plain, group.members.values())] for group in term.groups]
-        return [term.key, term.count, term.chars, term.link_chars, term.constant, *groups]
+        return [term.key, *term.totals, *groups]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
@@ -169,8 +199,8 @@ def to_json(wrapper: Term) -> str:
 def from_json(text: str) -> Term:
     def term(plain: list) -> Term:
         groups = [
-            Group({m[0]: term(m) for m in members}, optional, repeated) for optional, repeated, *members in plain[5:]
+            Group({m[0]: term(m) for m in members}, optional, repeated) for optional, repeated, *members in plain[6:]
         ]
-        return Term(plain[0], groups, *plain[1:5])
+        return Term(plain[0], groups, *plain[1:6])
 
     return term(json.loads(text))

@@ -106,6 +106,15 @@ def test_merged_wrappers_accept_all_their_pages(pages):
         assert isinstance(article_text(page, wrappers.match(merged, page)), str)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=25).map("".join), min_size=2, max_size=6))
+def test_totals_give_the_texts_of_a_wrapper_aligned_in_any_order(pages):
+    known = {path: term.totals for path, term in wrappers.by_path(wrapper_of(pages[::-1]), "host").items()}
+    for page in map(tokenize, pages):
+        own, whole = wrappers.with_totals(wrappers.describe(page), "host", known), wrapper_of(pages)
+        assert article_text(page, wrappers.match(own, page)) == article_text(page, wrappers.match(whole, page))
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -145,6 +154,24 @@ def test_pages_that_a_stored_wrapper_does_not_accept_are_still_read(spark):
     assert with_main_text(pages, infer_wrappers(pages, max_terms=3)).first().text == text
 
 
+def test_texts_do_not_depend_on_how_many_terms_a_wrapper_may_hold(spark, any_size):
+    made = [(site, *made_page(site, number)) for site in SITES for number in range(25)]
+    made += [made[30], ("named", None, ""), ("named", "", ""), ("tiny", "<p>alone", "alone")]
+    rows = [(n, f"https://{site}.example/{n}", page) for n, (site, page, _) in enumerate(made)]
+    pages = with_clashes(spark.createDataFrame(rows, SCHEMA).repartition(5), "host", "digest", "totals", "wrapper")
+    found = with_main_text(pages, infer_wrappers(pages, max_terms=3)).collect()
+    assert sorted((row.page_id, row.text) for row in found) == [(n, text) for n, (_, _, text) in enumerate(made)]
+
+
+def test_a_host_with_many_layouts_keeps_its_headlines_also_on_new_pages(spark):
+    made = [made_page("named", number) for number in range(1000)]
+    rows = [(n, "http://a.example", f"<section class=s{n % 200}x>{page}") for n, (page, _) in enumerate(made)]
+    rows[-1] = (*rows[-1][:2], rows[-1][2] + "<footer>New</footer>")
+    pages = spark.createDataFrame(rows, SCHEMA)
+    found = keyed(with_main_text(pages, infer_wrappers(pages.where("page_id < 800"))), "page_id")
+    assert sum(found[n].text != text for n, (_, text) in enumerate(made)) == 0
+
+
 def test_odd_rows_and_empty_table(spark):
     long = [prose(n, 10) for n in range(20_000)]
     rows = [(1, None, "<p>no host"), (2, "junk", None), (3, "http://a.example", "")]
