@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from brinkwatch.llm.pages.markup import CONTAINERS, HEADINGS, TEXT, Node
+from brinkwatch.llm.pages.markup import CONTAINERS, HEADINGS, LANDMARKS, TEXT, Node, holds_landmark, walk
 from brinkwatch.llm.pages.wrappers import Term
 
 MIN_CONSTANT_PAGES = 3
@@ -19,7 +19,6 @@ DOMINANT_SHARE = 0.6
 # Prose counts more near a headline or in an article element, and less where it is cut up into repeated boxes.
 LANDMARK_WEIGHT = 4
 RECORD_WEIGHT = 0.25
-_LANDMARKS = frozenset(["article", "h1", "main"])
 
 
 class _Prose(NamedTuple):
@@ -35,16 +34,8 @@ class _Prose(NamedTuple):
         return self.chars * (LANDMARK_WEIGHT if self.landmark else 1)
 
 
-def _walk(node: Node) -> Iterator[Node]:
-    pending = [node]
-    while pending:
-        node = pending.pop()
-        yield node
-        pending.extend(reversed(node.children))
-
-
 def _plain_chars(node: Node) -> int:
-    return sum(len(inner.text) - inner.link_chars for inner in _walk(node))
+    return sum(len(inner.text) - inner.link_chars for inner in walk(node))
 
 
 def _is_menu(text: Term) -> bool:
@@ -65,9 +56,8 @@ class _Reader:
 
     def _frames_page(self, node: Node) -> bool:
         """A layout element may be called "sidebar-left", be a form or be left open, and still hold the article."""
-        tags = {inner.tag for inner in _walk(node)}
-        has_landmark = "main" in tags or "h1" in tags and (node.tag in CONTAINERS or "article" in tags)
-        return has_landmark and 2 * _plain_chars(node) > _plain_chars(self.page)
+        tags = {inner.tag for inner in walk(node)}
+        return holds_landmark(node, tags) and 2 * _plain_chars(node) > _plain_chars(self.page)
 
     def _is_record(self, node: Node) -> bool:
         return node.tag in ("article", "div", "li") and self.terms[node].recurs
@@ -75,7 +65,7 @@ class _Reader:
     def _opens_with_byline(self, node: Node) -> bool:
         if len({child.key for child in node.children if child.tag not in ("ol", "ul")}) < 2:
             return False
-        inner = list(_walk(node))
+        inner = list(walk(node))
         opening = next((self.terms[text] for text in inner if text.key == TEXT), None)
         headed = any(block.tag in HEADINGS for block in inner)
         return not headed and opening is not None and opening.chars <= MAX_BYLINE_CHARS * opening.count
@@ -96,20 +86,20 @@ class _Reader:
         # A short article is still found where the host's long ones are.
         here = Counter(part.node.key for part in parts)
         chars = sum(p.chars * max(1, self.terms[p.node].count / term.count / here[p.node.key]) for p in parts)
-        landmark = chars > 0 and node.tag in _LANDMARKS and not is_record or any(part.landmark for part in parts)
+        landmark = chars > 0 and node.tag in LANDMARKS and not is_record or any(part.landmark for part in parts)
         return _Prose(node, parts, 0 if node.tag == "h1" else chars * (RECORD_WEIGHT if is_record else 1), landmark)
 
     def headline(self, body: Node) -> list[Node]:
         """The texts of a first-level heading in the body's own header, or of a varying one before the body."""
-        inside = next((node for node in _walk(body) if node.tag == "h1"), None)
+        inside = next((node for node in walk(body) if node.tag == "h1"), None)
         if inside:
-            return [node for node in _walk(inside) if node.key == TEXT]
+            return [node for node in walk(inside) if node.key == TEXT]
         found: list[Node] = []
-        for node in _walk(self.page):
+        for node in walk(self.page):
             if node is body:
                 break
             if node.tag == "h1":
-                found = [n for n in _walk(node) if n.key == TEXT and self.terms[n].constant is None] or found
+                found = [n for n in walk(node) if n.key == TEXT and self.terms[n].constant is None] or found
         return found
 
 
@@ -144,5 +134,5 @@ def article_text(page: Node, terms: dict[Node, Term]) -> str:
     nodes = list(_nodes(body))
     if not any(node.tag == "h1" for node in nodes):
         chosen = {*nodes, *reader.headline(body.node)}
-        nodes = [node for node in _walk(page) if node in chosen]
+        nodes = [node for node in walk(page) if node in chosen]
     return "\n\n".join(node.text for node in nodes if node.key == TEXT)

@@ -1,14 +1,18 @@
 """A page as a balanced stream of block tags and texts. Inline markup, scripts, styles and controls leave no token."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
 
 TEXT = "#text"
 MAX_DEPTH = 100
+_INTACT_HEIGHT = 32
 _OPENING_DEPTH = 3
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+LANDMARKS = frozenset(["article", "h1", "main"])
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _LISTS = frozenset("dd dl dt li ol ul".split())
 _PASSAGES = frozenset("address blockquote details fieldset figcaption figure hgroup p pre summary".split())
@@ -57,6 +61,19 @@ class Node:
         self.children: list[Node] = []
 
 
+def walk(node: Node) -> Iterator[Node]:
+    pending = [node]
+    while pending:
+        node = pending.pop()
+        yield node
+        pending.extend(reversed(node.children))
+
+
+def holds_landmark(node: Node, tags: set[str]) -> bool:
+    """Whether the tags in an element show that it may hold the article, whatever it is called."""
+    return "main" in tags or "h1" in tags and (node.tag in CONTAINERS or "article" in tags)
+
+
 def _element(tag: str, attributes: str) -> Node:
     if not _MAY_HINT.search(attributes):
         return Node(tag, tag, tag in _FURNITURE_TAGS)
@@ -82,6 +99,18 @@ class _Balancer:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self.too_deep = False
+
+    def _push(self, tag: str, node: Node | None) -> None:
+        self.too_deep |= len(self._open) > MAX_DEPTH
+        self._open.append((tag, node))
+        self._open_tags[tag] += 1
+
+    def _pop(self) -> str:
+        tag, _ = self._open.pop()
+        self._open_tags[tag] -= 1
+        return tag
 
     def add_text(self, raw: str) -> None:
         if self._open[-1][1] is not None:
@@ -100,19 +129,19 @@ class _Balancer:
         if tag in _BLOCKS or tag == "hr":
             self.end_text()
             while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
-                self._open.pop()
+                self._pop()
                 self._in_link = False
         parent = self._open[-1][1]
         if tag == "br":
             self.add_text(" ")
-        elif tag in _VOID or tag in _FRAME or len(self._open) > MAX_DEPTH:
+        elif tag in _VOID or tag in _FRAME:
             pass
         elif parent is not None and tag in _BLOCKS:
             parent.children.append(_element(tag, attributes))
-            self._open.append((tag, parent.children[-1]))
+            self._push(tag, parent.children[-1])
         elif parent is None or tag in _CONTROLS or attributes and _element(tag, attributes).furniture:
             if not attributes.endswith("/"):
-                self._open.append((tag, None))
+                self._push(tag, None)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
@@ -123,10 +152,38 @@ class _Balancer:
             self.end_text()
         elif self._open[-1][1] is not None:
             return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag or tag in HEADINGS and self._open[depth][0] in HEADINGS:
-                del self._open[depth:]
-                return
+        ended = HEADINGS if tag in HEADINGS else (tag,)
+        if any(map(self._open_tags.get, ended)):
+            while self._pop() not in ended:
+                pass
+
+
+def _flatten_deep_nesting(root: Node) -> None:
+    """Below `MAX_DEPTH`, replace elements by their content, except furniture and the innermost levels."""
+    heights, chars, tags = {}, {}, {}
+    for node in reversed(list(walk(root))):
+        heights[node] = 1 + max(map(heights.get, node.children), default=0)
+        chars[node] = len(node.text) - node.link_chars + sum(map(chars.get, node.children))
+        tags[node] = ({node.tag} & LANDMARKS).union(*map(tags.get, node.children))
+
+    def flatten(parent: Node, left_out: bool) -> Node:
+        pending, parent.children = parent.children[::-1], []
+        while pending:
+            node = pending.pop()
+            frames_page = holds_landmark(node, tags[node]) and 2 * chars[node] > chars[root]
+            if heights[node] <= _INTACT_HEIGHT:
+                parent.children.append(node)
+            elif node.furniture and not frames_page and not left_out:
+                parent.children.append(flatten(node, True))
+            else:
+                pending.extend(reversed(node.children))
+        return parent
+
+    level = [root]
+    for _ in range(MAX_DEPTH):
+        level = [child for node in level for child in node.children]
+    for node in level:
+        flatten(node, False)
 
 
 def _name_bare_containers(node: Node) -> None:
@@ -141,7 +198,7 @@ def _name_bare_containers(node: Node) -> None:
 
 
 def tokenize(html: str) -> Node:
-    """Any text gives a tree. Tags nested deeper than `MAX_DEPTH` still separate blocks, so no text is lost."""
+    """Any text gives a tree of bounded depth, in which no block is lost and furniture stays furniture."""
     page, place = _Balancer(), 0
     while found := _MARKUP.search(html, place):
         if found.start() > place:
@@ -160,5 +217,7 @@ def tokenize(html: str) -> Node:
             place = end.end() if end else len(html)
     page.add_text(html[place:])
     page.end_text()
+    if page.too_deep:
+        _flatten_deep_nesting(page.root)
     _name_bare_containers(page.root)
     return page.root

@@ -132,6 +132,16 @@ def test_single_pages(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize("depth", [98, 100, 5000])
+@pytest.mark.parametrize("unclosed", ["<div>", "<div class=sidebar-left>"])
+def test_furniture_is_left_out_at_any_depth(unclosed, depth):
+    text = prose(1, 50)
+    advert = f"<div class=ad>{'<div>' * depth}Buy{'</div>' * depth} now</div>"
+    article = f"<h1>Title</h1><p>{text}<button>Go</button></p>{advert}<p>End</p>"
+    page = f"{unclosed * depth}<nav>Menu</nav>{article}<form>Mail</form>{'<footer>Ours' * 40}"
+    assert alone(page) == f"Title\n\n{text}\n\nEnd"
+
+
 def test_copies_of_one_article_between_changing_menus_and_adverts_keep_their_text():
     template = "<div><a href=/>Day {0}</a></div><div class=ad>Offer {0}</div><article><h1>Title</h1><p>Text</article>"
     pages = [template.format(n) for n in range(5)]
