@@ -4,13 +4,14 @@ An item that a document contains has only a small Jaccard similarity to it, and
 As in LSH Ensemble (Zhu et al. 2016), items and documents are therefore partitioned by their number of shingles, here
 in powers of two, and each pair of partitions gets the signature length that its least possible similarity calls for.
 Signatures are one-permutation MinHashes, the least hash in each of equally wide bins, so one sort gives them at every
-length. One agreeing bin makes a candidate.
+length. One agreeing bin makes a candidate. Short items have shorter shingles, and each shingle length has its index.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.llm.frames import ids_and_texts, slices
-from brinkwatch.llm.words import bounds_of, lower_case, ranges, run_bounds, shingles, split_words, without_punctuation
+from brinkwatch.llm.words import (
+    bounds_of,
+    lower_case,
+    ranges,
+    run_bounds,
+    sequence_names,
+    split_words,
+    without_punctuation,
+)
 from brinkwatch.operators.distributed.joins import broadcast_if_small
 from brinkwatch.sources.scratch import materialize
 
@@ -39,10 +48,17 @@ class Containment:
     miss_rate: float = 1e-6
     block_bytes: int = 16 << 20
 
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingle hashes, in ascending order."""
-        bags = map(np.sort, shingles(without_punctuation(lower_case(split_words(texts))), self.shingle_words))
-        return [bag[run_bounds(bag)[:-1]] for bag in bags]
+    def shingle_lengths(self, n_words: np.ndarray) -> np.ndarray:
+        """For each item, the longest shingles up to `shingle_words` that keep it a leak when one word is changed.
+
+        Single words would match wherever they are scattered. An item too short even for pairs gets shingles as long
+        as it allows.
+        """
+        lengths = np.minimum(n_words, self.shingle_words)
+        for length in range(2, self.shingle_words + 1):
+            n_shingles = n_words - length + 1
+            lengths[n_shingles - length >= self.threshold * n_shingles - _ROUNDING] = length
+        return lengths
 
     def bin_widths(self) -> np.ndarray:
         """The width of a signature's bins, by the document's and the item's partition.
@@ -65,6 +81,21 @@ class _Index(NamedTuple):
     minima: np.ndarray
     owners: np.ndarray
     separations: np.ndarray
+    items: np.ndarray
+    length: int
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and the bounds of each text among them."""
+    words = without_punctuation(lower_case(split_words(texts)))
+    return words.names(), words.bounds
+
+
+def _sets(names: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, in ascending order."""
+    runs = sequence_names(names, length)
+    bags = (np.sort(runs[start : max(start, end - length + 1)]) for start, end in pairwise(bounds.tolist()))
+    return [bag[run_bounds(bag)[:-1]] for bag in bags]
 
 
 def _partition(sizes):
@@ -76,14 +107,23 @@ def _separations(hashes: np.ndarray) -> np.ndarray:
     return np.append(~np.uint64(0), hashes[1:] ^ hashes[:-1])[: len(hashes)]
 
 
-def _build_index(texts: pa.Array, containment: Containment) -> _Index:
-    sets = containment.sets(texts)
+def _build_index(sets: list[np.ndarray], items: np.ndarray, length: int, containment: Containment) -> _Index:
     sizes = np.array([len(hashes) for hashes in sets])
     hashes, separations = np.concatenate(sets), np.concatenate([_separations(hashes) for hashes in sets])
     owners, partitions = np.repeat(np.arange(len(sets), dtype=np.int32), sizes), _partition(sizes)
     used = np.flatnonzero(separations >= containment.bin_widths()[-1][partitions[owners]])
     used = used[np.argsort(hashes[used])]
-    return _Index(hashes, bounds_of(sizes), partitions, hashes[used], owners[used], separations[used])
+    return _Index(hashes, bounds_of(sizes), partitions, hashes[used], owners[used], separations[used], items, length)
+
+
+def _build_indexes(texts: pa.Array, containment: Containment) -> Iterator[_Index]:
+    names, bounds = _words(texts)
+    sizes = np.diff(bounds)
+    lengths = containment.shingle_lengths(sizes)
+    for length in np.unique(lengths[sizes > 0]).tolist():
+        items = np.flatnonzero(lengths == length)
+        sets = _sets(names[ranges(bounds[items], sizes[items])], bounds_of(sizes[items]), length)
+        yield _build_index(sets, items, length, containment)
 
 
 def _candidates(index: _Index, hashes: np.ndarray, widths: np.ndarray, narrowest: np.uint64) -> np.ndarray:
@@ -101,11 +141,11 @@ def _candidates(index: _Index, hashes: np.ndarray, widths: np.ndarray, narrowest
     return np.unique(owners[in_both >= widths[index.partitions[owners]]])
 
 
-def _search(index: _Index, texts: pa.Array, containment: Containment) -> Iterator[tuple[int, int, int, int]]:
+def _search(index: _Index, sets: list[np.ndarray], containment: Containment) -> Iterator[tuple[int, int, int, int]]:
     """Row, item, common shingles and the item's shingles of every verified leak."""
     widths = containment.bin_widths()
     narrowest = widths[:, np.unique(index.partitions)].min(axis=1)
-    for row, hashes in enumerate(containment.sets(texts)):
+    for row, hashes in enumerate(sets):
         partition = _partition(len(hashes))
         items = _candidates(index, hashes, widths[partition], narrowest[partition])
         if len(items):
@@ -114,7 +154,7 @@ def _search(index: _Index, texts: pa.Array, containment: Containment) -> Iterato
             present = hashes.take(np.searchsorted(hashes, wanted), mode="clip") == wanted
             common = np.add.reduceat(present, bounds_of(sizes)[:-1], dtype=np.int64)
             for n in np.flatnonzero(common >= containment.threshold * sizes - _ROUNDING):
-                yield row, items[n], common[n], sizes[n]
+                yield row, index.items[items[n]], common[n], sizes[n]
 
 
 def _block_leaks(texts: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
@@ -123,13 +163,16 @@ def _block_leaks(texts: DataFrame, items: DataFrame, containment: Containment) -
     block = items.toArrow()
     if not block.num_rows:
         return texts.sparkSession.createDataFrame([], schema)
-    built = _build_index(block["text"].combine_chunks(), containment)
-    shipped = texts.sparkSession.sparkContext.broadcast((block["item_id"].combine_chunks(), tuple(built)))
+    built = list(map(tuple, _build_indexes(block["text"].combine_chunks(), containment)))
+    shipped = texts.sparkSession.sparkContext.broadcast((block["item_id"].combine_chunks(), built))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, index = shipped.value
+        item_ids, indexes = shipped.value
         for batch in slices(batches, "text"):
-            if leaks := list(_search(_Index(*index), batch["text"], containment)):
+            words, leaks = _words(batch["text"]), []
+            for index in map(_Index._make, indexes):
+                leaks += _search(index, _sets(*words, index.length), containment)
+            if leaks:
                 rows, found, common, sizes = np.array(leaks, np.int64).T
                 columns = [*batch.drop_columns("text").take(rows).columns, item_ids.take(found), common, sizes]
                 yield pa.record_batch(columns, names=["doc_id", "text_hash", "item_id", "n_common", "n_item_shingles"])
@@ -151,9 +194,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment) -> D
 def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """One row per document and benchmark item in it: doc_id, item_id, n_common, n_item_shingles and containment.
 
-    `benchmark` has item_id and text. Case and punctuation are ignored. An item shorter than a shingle matches only a
-    document of just its words, and null or wordless texts match nothing. Null ids are reported as they are, repeated
-    rows count once, and other columns are ignored.
+    `benchmark` has item_id and text. Case and punctuation are ignored. Shingles are counted at the length that the item
+    calls for, and even an item of one word is searched. Null or wordless texts match nothing. Null ids are
+    reported as they are, repeated rows count once, and other columns are ignored.
     """
     pairs = _leaks(docs, benchmark, containment).drop("text_hash").distinct()
     return pairs.withColumn("containment", F.expr("n_common / n_item_shingles"))

@@ -10,9 +10,9 @@ def benchmark_of(spark, texts):
     return corpus(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
-def shingle_set(text: str) -> set:
+def shingle_set(text: str, length: int) -> set:
     words = text.split()
-    return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
+    return {tuple(words[n : n + length]) for n in range(len(words) - length + 1)}
 
 
 @pytest.mark.parametrize("containment", [Containment(), Containment(threshold=0.5, block_bytes=8000)])
@@ -24,18 +24,30 @@ def test_leaks_equal_brute_force_at_all_sizes(spark, containment):
         for item in items
         for length in (0, 10, 300, 5000)
     ]
-    wanted = list(map(shingle_set, items))
+    shorter = {0.8: {14: 2, 25: 4}, 0.5: {5: 2, 6: 2, 9: 3}}[containment.threshold]
+    lengths = [shorter.get(len(item.split()), 5) for item in items]
+    wanted = list(map(shingle_set, items, lengths))
     expected = {
-        (doc_id, item_id, len(item & own), len(item))
-        for doc_id, own in enumerate(map(shingle_set, texts))
-        for item_id, item in enumerate(wanted)
-        if len(item & own) >= containment.threshold * len(item) - 1e-9
+        (doc_id, item_id, len(item & own[length]), len(item))
+        for doc_id, own in enumerate({length: shingle_set(text, length) for length in set(lengths)} for text in texts)
+        for item_id, (item, length) in enumerate(zip(wanted, lengths))
+        if len(item & own[length]) >= containment.threshold * len(item) - 1e-9
     }
     found = find_leaks(corpus(spark, texts), benchmark_of(spark, items), containment).collect()
     assert 40 < len(expected) < len(texts)
     assert sorted(row[:4] for row in found) == sorted(expected)
 
 
+def test_short_items_are_found_inside_documents_but_not_as_scattered_words(spark):
+    items = [" ".join(f"i{size}w{n}" for n in range(size)) for size in range(1, 31)]
+    changed = [item.replace(item.split()[len(item.split()) // 2], "other") for item in items]
+    scattered = [item.replace(" ", " and ") for item in items]
+    texts = [f"{prose(1, 300)} {part} {prose(2, 300)}" for part in items + changed + scattered]
+    found = find_leaks(corpus(spark, texts), benchmark_of(spark, items)).collect()
+    expected = [(n, n) for n in range(30)] + [(30 + n, n) for n in range(10, 30)] + [(60, 0)]
+    assert sorted(row[:2] for row in found) == expected
+
+
 def test_longer_documents_and_shorter_items_get_longer_signatures():
     widths = Containment().bin_widths()
     assert widths[14, 5] < widths[8, 5] < widths[8, 7]
@@ -48,7 +60,8 @@ def test_odd_rows_case_and_punctuation(spark, any_size):
         corpus(spark, [*ODD_TEXTS, (20, leak), (20, leak), (None, item), (None, "clean")]), "id", "text_hash"
     )
     benchmark = with_clashes(benchmark_of(spark, [None, "", "???", "capital", (7, item), (7, item)]), "doc_id")
-    assert {tuple(row) for row in find_leaks(docs, benchmark).collect()} == {(20, 7, 6, 6, 1.0), (None, 7, 6, 6, 1.0)}
+    expected = {(20, 7, 6, 6, 1.0), (None, 7, 6, 6, 1.0), (20, 3, 1, 1, 1.0), (None, 3, 1, 1, 1.0)}
+    assert {tuple(row) for row in find_leaks(docs, benchmark).collect()} == expected
     kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns
     assert {row.text for row in kept.collect()} == {*ODD_TEXTS, "clean"}
