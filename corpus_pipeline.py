@@ -17,8 +17,8 @@ from brinkwatch.llm.queries import ENCODING_DIGESTS, read_table
 from brinkwatch.session import build_session
 from brinkwatch.sources.scratch import Relay
 
-# Prose in a learned language scores above 0.5, and text in another script near 0.
-MIN_LANGUAGE_SCORE = 0.25
+# Held-out prose in a learned language scores from 0.58 up, and other languages in the same script 0.28 to 0.47.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

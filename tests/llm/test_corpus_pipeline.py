@@ -6,7 +6,7 @@ import sentencepiece
 import corpus_pipeline
 from brinkwatch.llm import pieces
 from tests.llm.texts import edited, with_clashes
-from tests.support import keyed
+from tests.support import keyed, sample_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -68,5 +68,24 @@ def test_each_stage_has_a_result_for_odd_rows(spark, tmp_path, stage, n_kept):
     assert len(corpus_pipeline.STAGES[stage][1](spark, docs, folder).collect()) == n_kept
 
 
+def test_unlearned_languages_in_the_same_script_and_random_letters_are_dropped(spark):
+    rng, folder = random.Random(1), sample_dir("sf0.01")
+    # Made up for this test: Finnish, Italian, Dutch and random letters.
+    texts = [
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski hitaasti metsän taakse. "
+        "Kylän lapset leikkivät pihalla myöhään yöhön.",
+        "Ieri sera abbiamo camminato lungo il lago e abbiamo guardato il sole che scendeva lentamente dietro il bosco. "
+        "I bambini del paese giocavano nel cortile fino a tardi.",
+        "Gisteravond liepen we langs het meer en keken hoe de zon langzaam achter het bos verdween. "
+        "De kinderen van het dorp speelden tot laat op het plein.",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100)),
+    ]
+    learned = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    others = spark.createDataFrame([(-n, text, None) for n, text in enumerate(texts, 1)], learned.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, learned.union(others), folder).select("doc_id").collect()
+    assert [row.doc_id for row in kept if row.doc_id < 0] == []
+    assert len(kept) == learned.count()
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []
