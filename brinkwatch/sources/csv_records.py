@@ -1,8 +1,9 @@
 """The records of CSV files, found in parallel although values may hold line breaks and quotes may be left open.
 
 Spark splits the files at line ends, and each task joins its lines into records. A quote that does not close into a
-record with the right number of fields spoils only its own line, and reading resumes on the next. The few lines at the
-edge of a split that may belong to a record from the neighbouring split are marked, and settled in a second step.
+record with the right number of fields spoils only its own line, and reading resumes on the next. The lines at the
+edge of a split that may belong to a record from the neighbouring split are marked, and settled in a second step. There
+the edges of two splits meet only if a quote may be open between them.
 """
 
 import re
@@ -13,16 +14,19 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECORD, BROKEN, AT_EDGE = "record", "broken", "at_edge"
 # A quoted value that runs on for more lines than this is taken for an open quote.
 MAX_RECORD_LINES = 10_000
 
-_SCHEMA = pa.schema({"source_file": pa.string(), "place": pa.int64(), "kind": pa.string(), "text": pa.string()})
-_DDL = "source_file string, place long, kind string, text string"
+_EDGE = pa.struct({"run": pa.int64(), "line": pa.int64(), "open": pa.bool_(), "fresh": pa.bool_()})
+_SCHEMA = pa.schema({"source_file": pa.string(), "edge": _EDGE, "kind": pa.string(), "text": pa.string()})
+_DDL = "source_file string, edge struct<run: long, line: long, open: boolean, fresh: boolean>, kind string, text string"
 _INSIDE = r'[^"]*(?:""[^"]*)*'
 _FIELD = rf'(?:"{_INSIDE}"|[^",\n][^,\n]*|)'
 _OPENS = re.compile(rf'(?:{_FIELD},)*"{_INSIDE}')
+_FIELDS = re.compile(rf"{_FIELD}(?:,{_FIELD})*")
 
 Line = tuple[str, str]
 
@@ -37,6 +41,11 @@ def _stays_open(line: str) -> bool:
     return '"' not in line or _opens(f'"{line}')
 
 
+def _may_continue(line: str) -> bool:
+    """Whether a line can be part of a well-formed record if it starts inside quotes."""
+    return _stays_open(line) or bool(_FIELDS.fullmatch('"' + line.removesuffix("\r")))
+
+
 def assemble(lines: Iterable[str], n_fields: int, ends_file: bool = True) -> Iterator[Line]:
     """The kind and text of each record in lines that start outside quotes."""
     whole = re.compile(rf"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}")
@@ -73,6 +82,27 @@ def assemble_split(lines: Iterator[str], n_fields: int, starts_file: bool, ends_
     yield from assemble(lines, n_fields, ends_file)
 
 
+def _with_edges(found: Iterator[Line], start: int) -> Iterator[tuple]:
+    """Give each edge line its run, its number in it, and whether it opens quotes, closes them or (None) does neither.
+
+    A run is named by its place in the file, and ends at a record or with a line that closes quotes. An opening line
+    that can only be the first of its record starts a run, and is marked as fresh.
+    """
+    run = start
+    for place, (kind, text) in enumerate(found, start):
+        if kind != AT_EDGE:
+            edge, run = None, place + 1
+        elif _opens(text):
+            fresh = not _may_continue(text)
+            run = place if fresh else run
+            edge = run, place - run, True, fresh
+        elif _stays_open(text):
+            edge = run, place - run, None, False
+        else:
+            edge, run = (run, place - run, False, False), place + 1
+        yield edge, kind, text
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
@@ -84,7 +114,7 @@ def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of source_file, place, kind and text. Every file must start with a header of exactly these columns."""
+    """Rows of source_file, edge, kind and text. Every file must start with a header of exactly these columns."""
 
     def of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (file, start, ends_file), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
@@ -93,8 +123,8 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
                 header = next((line for line in lines if line.strip()), ",".join(columns))
                 if header.rstrip("\r").replace('"', "").lower().split(",") != list(columns):
                     raise ValueError(f"the header of {file} is not {','.join(columns)}")
-            for number, found in enumerate(assemble_split(lines, len(columns), start == 0, ends_file)):
-                yield file, start + number, *found
+            for found in _with_edges(assemble_split(lines, len(columns), start == 0, ends_file), start):
+                yield file, *found
 
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path",
@@ -105,12 +135,32 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return lines.mapInArrow(lambda batches: _batches(of_splits(batches)), _DDL)
 
 
+def _chains(edges: DataFrame) -> DataFrame:
+    """Each run's `chain`: the last run up to it before which no quote can be open. The window sees one row per run."""
+    runs = edges.groupBy("source_file", "run").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("max(IF(open, line, NULL)) AS opening"),
+        F.expr("any(NOT open) AS closes"),
+        F.expr("any(fresh) AS fresh"),
+    )
+    in_order = "PARTITION BY source_file ORDER BY run"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reach = f"IF(closes, 0, n_before + opening + {MAX_RECORD_LINES})"
+    return (
+        runs.selectExpr("*", f"sum(n_lines) OVER ({in_order}) - n_lines AS n_before")
+        .selectExpr("*", f"last({reach}, true) OVER ({earlier}) > n_before AS continues")
+        .selectExpr("source_file", "run", f"max(IF(continues AND NOT fresh, NULL, run)) OVER ({in_order}) AS chain")
+    )
+
+
 def settle_edges(edges: DataFrame, n_fields: int) -> DataFrame:
     """The records in the lines that `read_records` marked, where each split's last meet the next one's first."""
 
-    def of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for file, rows in groupby(_rows(batches), itemgetter(0)):
-            yield from ((file, None, *found) for found in assemble(map(itemgetter(1), rows), n_fields))
+    def of_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (file, _), rows in groupby(_rows(batches), itemgetter(0, 1)):
+            yield from ((file, None, *found) for found in assemble(map(itemgetter(2), rows), n_fields))
 
-    ordered = edges.repartition("source_file").sortWithinPartitions("source_file", "place")
-    return ordered.select("source_file", "text").mapInArrow(lambda batches: _batches(of_files(batches)), _DDL)
+    lines = edges.select("source_file", "edge.*", "text")
+    chained = lines.join(_chains(lines), ["source_file", "run"]).repartition("source_file", "chain")
+    ordered = chained.sortWithinPartitions("source_file", "run", "line").select("source_file", "chain", "text")
+    return ordered.mapInArrow(lambda batches: _batches(of_chains(batches)), _DDL)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinkwatch.sources.csv_records import AT_EDGE, RECORD, read_records, settle_edges
+from brinkwatch.sources.csv_records import RECORD, read_records, settle_edges
 from brinkwatch.sources.schemas import Table
 from brinkwatch.sources.scratch import scratch_folder
 
@@ -72,14 +72,14 @@ def _parsed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
             *(f"fields.{column}" for column in table.columns),
             "IF(fields IS NULL OR fields.raw_text IS NOT NULL, text, NULL) AS raw_text",
             "source_file",
-            f"IF(kind = '{AT_EDGE}', place, NULL) AS place",
+            "edge",
         )
 
     parsed = _stored(with_fields(read_records(spark, path, table.columns)))
-    edges = parsed.where("place IS NOT NULL").selectExpr("source_file", "place", "raw_text AS text")
+    edges = parsed.where("edge IS NOT NULL").selectExpr("source_file", "edge", "raw_text AS text")
     if edges.isEmpty():
         return parsed
-    return parsed.where("place IS NULL").union(_stored(with_fields(settle_edges(edges, len(table.columns)))))
+    return parsed.where("edge IS NULL").union(_stored(with_fields(settle_edges(edges, len(table.columns)))))
 
 
 def all_unreadable(landings: Iterable[Landed]) -> DataFrame | None:

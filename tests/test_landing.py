@@ -1,12 +1,14 @@
 """Reading landed files. The awkward values and broken records are made up for these tests."""
 
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from brinkwatch.sources.csv_records import AT_EDGE, assemble, assemble_split, read_records
+from brinkwatch.sources.csv_records import AT_EDGE, assemble, assemble_split, read_records, settle_edges
 from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.landing import FORMATS, read_landed, write_landed
 from brinkwatch.sources.schemas import COMPANIES, STATEMENT_ITEMS
@@ -83,6 +85,30 @@ def test_an_open_quote_spoils_only_its_own_line(spark, tmp_path, split_bytes, la
     assert tasks > 10 if split_bytes == "1k" else tasks == 1
 
 
+@pytest.mark.parametrize("value", ["plain", '"two\nlines"', '"' + "long\n" * 600 + '"'], ids=["plain", "two", "long"])
+def test_the_edges_of_one_file_are_settled_by_many_tasks(spark, tmp_path, as_if_large, value):
+    records = [f"{n},{value if n % 100 == 0 else 'some plain text'}" for n in range(2000)]
+    path = tmp_path / "values.csv"
+    path.write_text("\n".join(["number,value", *records]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        found = read_records(spark, str(path), ["number", "value"]).coalesce(4).localCheckpoint()
+    edges = found.where(found.kind == AT_EDGE)
+    settled = settle_edges(edges, 2).selectExpr("text", "spark_partition_id() AS task").collect()
+    assert sorted(row.text for row in settled + found.where(found.kind != AT_EDGE).collect()) == sorted(records)
+    assert max(Counter(row.task for row in settled).values()) < len(settled) / 2
+
+
+def test_edges_settled_apart_give_the_records_of_one_pass(spark, tmp_path):
+    rng = random.Random(1)
+    lines = ["".join(rng.choices('aa,"', k=rng.randrange(6))) + rng.choice(["", "\r"]) for _ in range(1000)]
+    path = tmp_path / "values.csv"
+    path.write_bytes("\n".join(["a,b", *lines]).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "12"}):
+        found = read_records(spark, str(path), ["a", "b"]).coalesce(4).localCheckpoint()
+    records = found.where(found.kind != AT_EDGE).union(settle_edges(found.where(found.kind == AT_EDGE), 2))
+    assert sorted((row.kind, row.text) for row in records.collect()) == sorted(assemble(lines, 2))
+
+
 @settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a,"', max_size=5), max_size=4), min_size=1, max_size=4))
 def test_records_do_not_depend_on_where_a_file_is_split(splits):
