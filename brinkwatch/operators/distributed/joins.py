@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from brinkwatch.session import broadcast_bytes, task_count, task_rows
 from brinkwatch.sources.scratch import materialize
 
+# What a row takes in a broadcast hash table besides its values: headers, a second copy of the key, and its slot.
+_ROW_OVERHEAD = 64
+
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for about the uncompressed size of a value."""
@@ -22,7 +25,7 @@ def _bytes_of(value: str, kind: DataType) -> str:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table against the session's broadcast limit. Columns of fixed width are counted without being read."""
     row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    size = rows.selectExpr(f"coalesce(sum({_ROW_OVERHEAD} + {row_bytes}), 0)").first()[0]
     return size <= broadcast_bytes(rows.sparkSession)
 
 
