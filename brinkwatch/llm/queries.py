@@ -12,6 +12,7 @@ from brinkwatch.llm import (
     near_duplicates,
     pieces,
     sharding,
+    simhash_dedup,
     substrings,
 )
 from brinkwatch.llm.pages import extraction
@@ -95,3 +96,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _with_held_out(read_table(spark, data_dir, "documents"), folds=3, fold=1)
     profiles = language_id.learn_profiles(docs.where("NOT held_out"))
     return language_id.with_language(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and the first document that links of three bits lead to."""
+    components = simhash_dedup.simhash_components(read_table(spark, data_dir, "documents"))
+    return components.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
