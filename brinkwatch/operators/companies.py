@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
+from brinkwatch.sources.panels import bucket_count
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
 UNKNOWN_SECTOR = "Unknown"
@@ -30,12 +32,37 @@ def slice_of(rows: DataFrame, **wanted: str | Iterable[str]) -> DataFrame:
     return rows
 
 
-def common_years(*tables: DataFrame) -> DataFrame:
-    """The inner join of tables of amounts that have one row per company and year, partitioned by ticker.
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
-    A join would partition by ticker and year, and whatever then looks at a company's history would shuffle again.
+
+def aligned_years(*tables: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The full outer join of company-year tables of numbers, partitioned by ticker. Bit n of `_tables` marks table n.
+
+    It is a union and an aggregate, because Spark would shuffle even bucketed tables for a join on ticker and year, and
+    again for whatever then looks at a company's history. Stored panels stay where they are. All other tables go
+    through one shuffle together, into the panels' buckets or else into the given number.
+
+    A repeated row counts once. Rows of one key that disagree raise an error that names it.
     """
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    amounts = [f"max({column}) AS {column}" for column in stacked.columns if column not in COMPANY_YEAR]
-    merged = stacked.repartition("ticker").groupBy(*COMPANY_YEAR).agg(*exprs("count(*) AS _tables", *amounts))
-    return merged.where(f"_tables = {len(tables)}").drop("_tables")
+    marked = [table.selectExpr("*", f"{1 << number} AS _tables") for number, table in enumerate(tables)]
+    counts = list(map(bucket_count, tables))
+    parts, buckets = list(compress(marked, counts)), next(filter(None, counts), buckets)
+    if loose := [table for table, count in zip(marked, counts) if not count]:
+        parts.append(_stacked(loose).repartition(*([buckets] if buckets else []), "ticker"))
+    stacked = _stacked(parts)
+    conflict = "raise_error(concat('conflicting rows for ', ticker, ' in ', year))"
+    amounts = (
+        f"IF(min({column}) < max({column}), {conflict}, max({column})) AS {column}"
+        for column in stacked.columns
+        if column not in (*COMPANY_YEAR, "_tables")
+    )
+    keyed = stacked.where("ticker IS NOT NULL AND year IS NOT NULL")
+    return keyed.groupBy(*COMPANY_YEAR).agg(*exprs("bit_or(_tables) AS _tables", *amounts))
+
+
+def common_years(*tables: DataFrame, without: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
+    """The `aligned_years` that all the tables have, and that `without` has not."""
+    excluded = [] if without is None else [without.selectExpr(*COMPANY_YEAR)]
+    aligned = aligned_years(*tables, *excluded, buckets=buckets)
+    return aligned.where(f"_tables = {(1 << len(tables)) - 1}").drop("_tables")

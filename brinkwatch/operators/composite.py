@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double, ratio, scaled
 from brinkwatch.functions.scores import distress_probability, weighted_sum
-from brinkwatch.operators.zscores import RATIOS, SCORABLE, with_z_score, z_inputs
+from brinkwatch.operators.zscores import RATIOS, SCORABLE, beside_stored, with_z_score, z_inputs
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, CompositeModel, ZModel
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR
@@ -48,10 +48,10 @@ def metric_panel(statements: Statements, model: ZModel = ALTMAN) -> DataFrame:
     return with_metrics(with_z_score(z_inputs(statements, _free_cash_flow(statements)), model))
 
 
-def stored_metric_panel(statements: Statements, z_scores: DataFrame) -> DataFrame:
-    """As `metric_panel`, with Z-scores that were stored earlier."""
-    amounts = statements.income.join(statements.balance.where(SCORABLE), COMPANY_YEAR)
-    return with_metrics(amounts.join(z_scores, COMPANY_YEAR).join(_free_cash_flow(statements), COMPANY_YEAR))
+def stored_metric_panel(statements: Statements, z_scores: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """As `metric_panel`, with Z-scores that were stored earlier, and not for the company-years in `without`."""
+    amounts = (statements.income, statements.balance.where(SCORABLE), _free_cash_flow(statements))
+    return with_metrics(beside_stored(z_scores, *amounts, without=without))
 
 
 def long_inputs(metrics: DataFrame, *kept: str) -> DataFrame:

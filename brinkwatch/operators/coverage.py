@@ -1,11 +1,10 @@
 """Which keys, companies and years the tables hold, and which of them never get a score."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from brinkwatch.functions import exprs
+from brinkwatch.operators.companies import aligned_years
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR, Table
 
@@ -37,10 +36,7 @@ def key_integrity(rows: DataFrame, table: Table) -> DataFrame:
 
 def side_by_side(statements: Statements) -> DataFrame:
     """One row per company-year of any of the four tables, with nulls for a table that lacks it."""
-    # Chained full outer joins would shuffle the growing row three times; a union and an aggregate shuffle once.
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), statements)
-    values = (f"max({column}) AS {column}" for column in stacked.columns if column not in COMPANY_YEAR)
-    return stacked.groupBy(*COMPANY_YEAR).agg(*exprs(*values))
+    return aligned_years(*statements).drop("_tables")
 
 
 def statement_coverage(income: DataFrame) -> DataFrame:

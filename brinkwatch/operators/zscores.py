@@ -1,6 +1,7 @@
 """The Altman Z-score: five balance-sheet ratios, their weighted sum and its zone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brinkwatch.functions.numbers import double, ratio, zero_filled
 from brinkwatch.functions.scores import weighted_sum, zone
@@ -21,15 +22,16 @@ RATIOS = {
 # What the ratios need besides a market cap.
 BOOK_AMOUNTS = ["working_capital", "retained_earnings", "ebit", "revenue", "total_assets", "total_liabilities"]
 SCORABLE = "total_assets > 0"
+_ZONES = "array('Distress', 'Grey', 'Safe')"
 
 
-def z_inputs(statements: Statements, *further: DataFrame) -> DataFrame:
+def z_inputs(statements: Statements, *further: DataFrame, buckets: int | None = None) -> DataFrame:
     """Company-years with an income statement, positive assets, a market row and a row in each `further` table.
 
     A null market cap counts as 0.
     """
     market = statements.market.selectExpr(*COMPANY_YEAR, f"{zero_filled('market_cap')} AS market_cap")
-    return common_years(statements.income, statements.balance.where(SCORABLE), market, *further)
+    return common_years(statements.income, statements.balance.where(SCORABLE), market, *further, buckets=buckets)
 
 
 def with_z_score(amounts: DataFrame, model: ZModel = ALTMAN) -> DataFrame:
@@ -47,14 +49,22 @@ def z_panel(statements: Statements, model: ZModel = ALTMAN) -> DataFrame:
     return with_z_score(z_inputs(statements), model)
 
 
-def z_scores(statements: Statements, model: ZModel = ALTMAN) -> DataFrame:
-    """The rows of the `z_scores` table."""
-    return z_panel(statements, model).selectExpr(*Z_SCORES.columns)
+def z_scores(statements: Statements, model: ZModel = ALTMAN, buckets: int | None = None) -> DataFrame:
+    """The rows of the `z_scores` table. Statements that need a shuffle go straight into that many `buckets`."""
+    return with_z_score(z_inputs(statements, buckets=buckets), model).selectExpr(*Z_SCORES.columns)
 
 
-def still_scorable(stored_scores: DataFrame, statements: Statements) -> DataFrame:
+def beside_stored(scores: DataFrame, *tables: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """The `common_years` of stored scores and other tables. A zone travels as a number, which Spark can hash-aggregate."""
+    if "zone" not in scores.columns:
+        return common_years(scores, *tables, without=without)
+    numbered = scores.withColumn("zone", F.expr(f"int(array_position({_ZONES}, zone))"))
+    return common_years(numbered, *tables, without=without).withColumn("zone", F.expr(f"get({_ZONES}, zone - 1)"))
+
+
+def still_scorable(stored_scores: DataFrame, statements: Statements, *further: DataFrame) -> DataFrame:
     """Drop stored scores whose year has since lost its positive assets. Upserts leave such rows behind."""
-    return stored_scores.join(statements.balance.where(SCORABLE), COMPANY_YEAR, "left_semi")
+    return beside_stored(stored_scores, *further, statements.balance.where(SCORABLE).selectExpr(*COMPANY_YEAR))
 
 
 def zone_exit_targets(panel: DataFrame, model: ZModel = ALTMAN) -> DataFrame:

@@ -31,8 +31,8 @@ class Results(NamedTuple):
 
 def latest_scores(job: Job) -> DataFrame:
     """Each company's newest stored scores whose statements still qualify."""
-    scores = job.warehouse.read(Z_SCORES).join(job.warehouse.read(COMPOSITE_SCORES), COMPANY_YEAR)
-    return latest_year(zscores.still_scorable(scores, job.statements()))
+    z, scores = map(job.warehouse.read, (Z_SCORES, COMPOSITE_SCORES))
+    return latest_year(zscores.still_scorable(z, job.statements(), scores))
 
 
 def current_results(job: Job) -> Results:

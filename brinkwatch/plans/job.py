@@ -35,7 +35,8 @@ class Job:
 
     @classmethod
     def between(cls, spark: SparkSession, input_path: str, output_path: str, settings: Settings = DEFAULTS) -> "Job":
-        return cls(InputFolder(spark, input_path), Warehouse(spark, output_path), settings)
+        inputs = InputFolder(spark, input_path)
+        return cls(inputs, Warehouse(spark, output_path, inputs.statement_bytes), settings)
 
     @classmethod
     def trial(cls, spark: SparkSession, input_path: str, settings: Settings = DEFAULTS) -> "Job":

@@ -27,7 +27,7 @@ def refresh(job: Job, table: Table, score: Callable[[Statements], DataFrame], tr
     before = job.warehouse.read(table).selectExpr(*table.key, f"{tracked} AS {previous}", "true AS was_stored")
     run_stages(job, stages.load)
     rescored = materialize(score(job.statements()).selectExpr(*table.columns))
-    job.warehouse.commit([Upsert(table, rescored)])
+    job.warehouse.commit([Upsert(table, rescored, is_complete=True)])
 
     renewed = rescored.selectExpr(*table.key, "true AS is_renewed")
     state = "CASE WHEN was_stored IS NULL THEN 'added' WHEN is_renewed THEN 'current' ELSE 'stale' END AS state"

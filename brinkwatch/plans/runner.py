@@ -1,58 +1,62 @@
-"""Running stages, alone or as one run that can be stopped and resumed."""
+"""Running stages, alone or as one run that redoes only what a stop left undone or a change made out of date."""
 
-import hashlib
 from collections.abc import Mapping
 
+from brinkwatch.plans.dependencies import made_from, needs_of
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.stages import STAGES, Stage
-from brinkwatch.sources.schemas import (
-    COMPANIES,
-    FETCH_LOG,
-    SCENARIOS,
-    STATEMENT_ITEMS,
-    STATEMENT_TABLES,
-    SUPPLIED_SHOCKS,
-)
-from brinkwatch.sources.warehouse import Warehouse, table_name
+from brinkwatch.sources.warehouse import Note, Warehouse, table_name
 
-_RUN_INPUTS = (STATEMENT_ITEMS, FETCH_LOG, COMPANIES, SCENARIOS, SUPPLIED_SHOCKS, *STATEMENT_TABLES)
+_NOTE_PREFIX = "stage "
 
 
 def run_stages(job: Job, *stages: Stage) -> None:
-    """Run the given stages in order, committing after each."""
+    """Run the given stages in order, committing after each. A later full run does them again."""
     for stage in stages:
-        job.warehouse.commit([*stage(job), *job.quarantine()])
+        job.warehouse.commit([*stage(job), *job.quarantine()], {_NOTE_PREFIX + stage.__name__: None})
 
 
-def run_all(job: Job, stages: Mapping[str, Stage] = STAGES) -> list[str]:
-    """Run every stage, or the remaining ones of a run that stopped, and return the names of those that ran.
+def run_all(job: Job, stages: Mapping[str, Stage] = STAGES, force: bool = False) -> list[str]:
+    """Run the stages that are out of date, or with `force` all of them, and return the names of those that ran.
 
-    A stage's completion is recorded in the same commit as its tables. A stopped run is taken up only if inputs and
-    settings are unchanged and no other job has touched what it stored; otherwise it starts from the beginning.
+    What a stage was made from is recorded in the same commit as its tables. Each stage is judged when its turn comes,
+    so one that ran again without changing a row does not bring on those after it.
     """
-    identity = _identity(job)
-    progress, changed_since = job.warehouse.note()
-    is_intact = progress.get("run") == identity and changed_since.isdisjoint(attempts_by_table(job.warehouse))
-    if not is_intact or stages.keys() <= progress["finished"].keys():
-        progress = {"run": identity, "attempt": 0, "finished": {}}
-    progress["attempt"] += 1
-    job.warehouse.commit([], progress)
-
-    remaining = [name for name in stages if name not in progress["finished"]]
-    for name in remaining:
-        changes = stages[name](job)
-        tables = [table_name(change.table) for change in changes]
-        progress["finished"][name] = {"attempt": progress["attempt"], "tables": tables}
-        job.warehouse.commit([*changes, *job.quarantine()], progress)
-    return remaining
+    sources = made_from(job, list(stages))
+    attempt = 1 + max((record.content["attempt"] for record in _records(job.warehouse).values()), default=0)
+    ran = []
+    for name, stage in stages.items():
+        if force or _reasons(job, name, sources[name]):
+            changes = stage(job)
+            tables = [table_name(change.table) for change in changes]
+            record = {"made_from": sources[name], "tables": tables, "attempt": attempt}
+            job.warehouse.commit([*changes, *job.quarantine()], {_NOTE_PREFIX + name: record})
+            ran.append(name)
+    return ran
+
+
+def outdated_stages(job: Job, stages: Mapping[str, Stage] = STAGES) -> dict[str, list[str]]:
+    """The stages that are out of date now, each with what has changed. Running them may outdate later ones."""
+    reasons = {name: _reasons(job, name, sources) for name, sources in made_from(job, list(stages)).items()}
+    return {name: changed for name, changed in reasons.items() if changed}
 
 
 def attempts_by_table(warehouse: Warehouse) -> dict[str, int]:
-    """For the latest run, the number of the start that wrote each table."""
-    finished = warehouse.note().content.get("finished", {})
-    return {table: stage["attempt"] for stage in finished.values() for table in stage["tables"]}
+    """The number of the start that last stored each table of a full run."""
+    records = (record.content for record in _records(warehouse).values())
+    return {table: record["attempt"] for record in records for table in record["tables"]}
+
+
+def _records(warehouse: Warehouse) -> dict[str, Note]:
+    notes = warehouse.notes().items()
+    return {name.removeprefix(_NOTE_PREFIX): n for name, n in notes if name.startswith(_NOTE_PREFIX) and n.content}
 
 
-def _identity(job: Job) -> str:
-    parts = [repr(job.settings), *map(job.inputs.fingerprint, _RUN_INPUTS)]
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+def _reasons(job: Job, stage: str, sources: Mapping[str, str]) -> list[str]:
+    """The inputs, settings and stored tables, the stage's own included, that have changed since it ran."""
+    record = _records(job.warehouse).get(stage)
+    if record is None:
+        return ["no record"]
+    before = record.content["made_from"]
+    watched = {*record.content["tables"], *map(table_name, needs_of(stage, job.settings).stored)}
+    return sorted({name for name in sources if sources[name] != before.get(name)} | watched & record.changed_since)

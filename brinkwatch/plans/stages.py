@@ -58,19 +58,21 @@ def load_report(job: Job) -> list[Change]:
 
 def z_scores(job: Job) -> list[Change]:
     """Upsert the Z-score of every company-year."""
-    return [Upsert(Z_SCORES, zscores.z_scores(job.statements(), job.settings.z_model))]
+    scores = zscores.z_scores(job.statements(), job.settings.z_model, job.warehouse.buckets)
+    return [Upsert(Z_SCORES, scores, is_complete=True)]
 
 
 def composite_scores(job: Job) -> list[Change]:
     """Rescore the whole panel from the stored Z-scores, since any new extreme moves every composite score."""
     metrics = composite.stored_metric_panel(job.statements(), job.warehouse.read(Z_SCORES))
-    return [Upsert(COMPOSITE_SCORES, composite.composite_panel(metrics, job.settings.composite_model))]
+    scores = composite.with_composite(composite.with_panel_bounds(metrics), job.settings.composite_model)
+    return [Upsert(COMPOSITE_SCORES, scores, is_complete=True)]
 
 
 def stress_results(job: Job) -> list[Change]:
     """Stress each company's newest stored scores. The result replaces that of any year stressed before."""
     results = outcomes.stress_results(latest_scores(job), Shocks(job.shocks()), job.settings.z_model)
-    return [Upsert(STRESS_RESULTS, results)]
+    return [Upsert(STRESS_RESULTS, results, is_complete=True)]
 
 
 def score_reports(job: Job) -> list[Change]:

@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = "spark.brinkwatch.broadcastBytes"
 TASK_ROWS = "spark.brinkwatch.taskRows"
+BUCKETS = "spark.brinkwatch.buckets"
 
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",

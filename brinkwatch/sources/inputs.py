@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.sources.files import Folder
 from brinkwatch.sources.landing import FORMATS, Landed, all_unreadable, read_landed
-from brinkwatch.sources.schemas import STATEMENT_TABLES, Table
+from brinkwatch.sources.schemas import STATEMENT_ITEMS, STATEMENT_TABLES, Table
 
 
 class Statements(NamedTuple):
@@ -58,9 +58,22 @@ class InputFolder:
     def statements(self) -> Statements:
         return Statements(*map(self.read, STATEMENT_TABLES))
 
-    def fingerprint(self, table: Table) -> str:
-        """Text that changes when the table's files are replaced or added to."""
+    def statement_bytes(self) -> int:
+        """The size of the files of the statement tables and the feed."""
+        formats = {table.name: self.format_of(table) for table in (*STATEMENT_TABLES, STATEMENT_ITEMS)}
+        return sum(self.folder.size(f"{name}.{suffix}") for name, suffix in formats.items() if suffix)
+
+    def fingerprint(self, table: Table, by_content: bool = False) -> str:
+        """Text that changes with the table: with its rows, or else with the name, size or time of any of its files.
+
+        Judged by its files, a table is not read at all. Judged by content, it may be written again in any order.
+        """
         if not self.has(table):
             return "absent"
-        name = f"{table.name}.{self.format_of(table)}"
-        return f"{self.folder.uri(name)} {self.folder.size(name)} {self.folder.modified_at(name)}"
+        if by_content:
+            rows = self.landed(table).rows
+        else:
+            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            rows = listing.load(self.folder.pattern(f"{table.name}.{self.format_of(table)}")).drop("content")
+        row_hash = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')))"
+        return " ".join(map(str, rows.selectExpr("count(*)", f"sum(CAST({row_hash} AS DECIMAL(20)))").first()))

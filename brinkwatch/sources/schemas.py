@@ -8,13 +8,15 @@ from dataclasses import dataclass
 class Table:
     """A table's name, the columns that identify a row, and the SQL type of each column.
 
-    Stored files are sorted by the key, unless readers mostly filter by the columns `sorted_by`.
+    Stored files are sorted by the key, unless readers mostly filter by the columns `sorted_by`. A panel is
+    keyed by ticker and year, and stored in buckets of tickers and partitions of years.
     """
 
     name: str
     key: list[str]
     types: Mapping[str, str]
     sorted_by: tuple[str, ...] = ()
+    is_panel: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -43,7 +45,7 @@ def doubles(*columns: str) -> dict[str, str]:
 
 
 def _yearly(name: str, *amounts: str, **others: str) -> Table:
-    return declare(name, COMPANY_YEAR, ticker="string", year="int", **doubles(*amounts), **others)
+    return Table(name, COMPANY_YEAR, {"ticker": "string", "year": "int"} | doubles(*amounts) | others, is_panel=True)
 
 
 # Inputs. In the four feeds (fetches, items, quotes, reports) a key may repeat, but only as a copy of the whole row.

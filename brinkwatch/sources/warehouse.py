@@ -3,20 +3,24 @@
 Spark writes every change to a new folder, `<root>/<table>/<id>`. A numbered JSON file under `<root>/_commits` then
 names the folders that make up each table. Readers follow the newest such file, so a job that stops midway leaves
 the old tables in force, and a job can read the table it is replacing. Nothing is ever overwritten or deleted.
+
+The company-year tables are laid out as `panels` describes, and refuse a null or repeated key.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple, TypedDict
+from functools import cache, partial, reduce
+from typing import Any, NamedTuple, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brinkwatch.session import concurrently
+from brinkwatch.sources import constraints, panels
 from brinkwatch.sources.files import Folder
 from brinkwatch.sources.schemas import Table
 
@@ -38,12 +42,16 @@ class Create:
 class Upsert:
     """Insert or replace whole rows by key. `rows` must hold no key twice. A new table starts from `initial`.
 
-    A change that is small beside the table is stored as a patch, which readers apply. A large one rewrites the table.
+    A panel rewrites the years in which a row changes. Finding them computes `rows` again, unless they are given as
+    `changed_years`. Any other table stores a small change as a patch, which readers apply, and is rewritten for a large
+    one. `is_complete` says that the rows are a recomputation of the whole table, so that no patch is tried.
     """
 
     table: Table
     rows: DataFrame
     initial: DataFrame | None = None
+    is_complete: bool = False
+    changed_years: Sequence[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -66,19 +74,33 @@ class Replace:
     rows: DataFrame
 
 
-Change = Create | Upsert | Patch | Replace
+@dataclass(frozen=True)
+class Rebucket:
+    """Rewrite a panel in another number of buckets."""
+
+    table: Table
+    buckets: int
+
+
+Change = Create | Upsert | Patch | Replace | Rebucket
 
 
-class Entry(TypedDict):
-    """What a commit records about one table. `folders` are its base and then its patches, oldest first."""
+class Entry(TypedDict, total=False):
+    """What a commit records about one table. `folders` are its base and then its patches, oldest first.
+
+    A panel also has `buckets`, and in `years` the folder of each. `commit` is the one that last changed the table.
+    """
 
     schema: dict
     key: list[str]
     folders: list[str]
+    buckets: int
+    years: dict[str, str]
+    commit: int
 
 
 class Note(NamedTuple):
-    content: dict
+    content: Any
     changed_since: set[str]
 
 
@@ -101,17 +123,29 @@ def table_name(table: Table | str) -> str:
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. `expected_bytes` measures the input by which a new one chooses its buckets."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, expected_bytes: Callable[[], int] = int):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._first_buckets = cache(lambda: panels.buckets_for(spark, expected_bytes()))
+        self._panels: dict[str, DataFrame] = {}
         self._last_seen = 0
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets that all panels share."""
+        entries = self._newest_commit()["tables"].values()
+        return next((entry["buckets"] for entry in entries if "buckets" in entry), None) or self._first_buckets()
+
     def tables(self) -> dict[str, list[str]]:
         """The folders now in use by each table. Any other is history, or a write that is not committed yet."""
+
+        def in_use(entry: Entry) -> list[str]:
+            return [*entry["years"].values(), *entry["folders"][1:]] if "years" in entry else entry["folders"]
+
         entries = self._newest_commit()["tables"]
-        return {name: [self.folder / part for part in entry["folders"]] for name, entry in entries.items()}
+        return {name: [self.folder / part for part in in_use(entry)] for name, entry in entries.items()}
 
     def has(self, table: Table | str) -> bool:
         return table_name(table) in self.tables()
@@ -123,13 +157,16 @@ class Warehouse:
             raise LookupError(f"{self.folder.path} has no table {table_name(table)}; run the job that stores it first")
         return self._rows(entry)
 
-    def note(self) -> Note:
-        """The last note that a commit left, and the tables that later commits have changed."""
+    def notes(self) -> dict[str, Note]:
+        """What commits have last noted under each name, with the tables that later commits have changed."""
         commit = self._newest_commit()
-        return Note(commit["note"], set(commit["changed_since_note"]))
+        return {
+            name: Note(content, {table for table, entry in commit["tables"].items() if entry.get("commit", 0) > number})
+            for name, (number, content) in commit.get("notes", {}).items()
+        }
 
-    def commit(self, changes: Iterable[Change], note: dict | None = None) -> None:
-        """Write the changes side by side, then make all of them visible at once."""
+    def commit(self, changes: Iterable[Change], notes: Mapping[str, Any] | None = None) -> None:
+        """Write the changes side by side, then make all of them visible at once, together with the notes."""
         changes = list(changes)
         names = [table_name(change.table) for change in changes]
         if len(set(names)) < len(names):
@@ -142,13 +179,16 @@ class Warehouse:
             current = self._newest_commit()
             if clashes := [name for name in names if current["tables"].get(name) != before.get(name)]:
                 raise ConcurrentChangeError(f"changed by another writer: {', '.join(clashes)}")
-            record = current | {"number": current["number"] + 1, "tables": current["tables"] | written}
-            if note is None:
-                changed = {name for name in names if written[name] != before.get(name)}
-                record["changed_since_note"] = sorted(changed.union(current["changed_since_note"]))
-            else:
-                record |= {"note": note, "changed_since_note": []}
-            self.folder.publish_text(_commit_file(record["number"]), json.dumps(record))
+            number = current["number"] + 1
+            changed = {name: entry | {"commit": number} for name, entry in written.items() if entry != before.get(name)}
+            noted = {name: [number, content] for name, content in (notes or {}).items()}
+            record = {"number": number, "tables": current["tables"] | changed, "notes": current.get("notes", {}) | noted}
+            self.folder.publish_text(_commit_file(number), json.dumps(record))
+
+    def rebucket(self, buckets: int) -> None:
+        """Give all panels another number of buckets at once, for a warehouse that has outgrown its first."""
+        entries = self._newest_commit()["tables"].values()
+        self.commit(Rebucket(_panel_of(entry), buckets) for entry in entries if "years" in entry)
 
     def _newest_commit(self) -> dict:
         """Commits are listed only once. From then on it is enough to look for the successors of the last one seen."""
@@ -156,7 +196,7 @@ class Warehouse:
         if not self.folder.exists(_commit_file(number)):
             name = self.folder.last_match("_commits/*.json")
             if name is None:
-                return {"number": 0, "tables": {}, "note": {}, "changed_since_note": []}
+                return {"number": 0, "tables": {}}
             number = int(name.removesuffix(".json"))
         while self.folder.exists(_commit_file(number + 1)):
             number += 1
@@ -170,6 +210,14 @@ class Warehouse:
                 return self._write(Table(name, [], {}), rows)
             case Create(table, initial):
                 return entry or self._write_table(table, empty(self.spark, table) if initial is None else initial)
+            case Rebucket(table, buckets):
+                return self._write_panel(table, self._rows(entry), buckets=buckets)
+            case Upsert(table, rows, initial) if table.is_panel:
+                if entry and "years" in entry:
+                    return self._upsert_years(change, self._folded(table, entry))
+                return self._write_panel(table, rows, self._rows(entry) if entry else initial)
+            case Upsert(table, rows, is_complete=True) if entry:
+                return self._write_table(table, constraints.merged(table, _typed(rows, table), self._rows(entry)))
             case Upsert(table, rows) if entry:
                 return self._compacted(table, self._patched(table, entry, rows, None))
             case Upsert(table, rows, initial) if initial is not None:
@@ -190,14 +238,46 @@ class Warehouse:
     def _compacted(self, table: Table, entry: Entry) -> Entry:
         """Fold large patches into the table. Merge many small ones among themselves, which is far cheaper."""
         base, *patches = entry["folders"]
-        if sum(map(self.folder.size, patches)) >= _REWRITE_AT_SHARE * self.folder.size(base):
-            return self._write_table(table, self._rows(entry))
+        base_size = sum(map(self.folder.size, entry["years"].values() if "years" in entry else [base]))
+        if sum(map(self.folder.size, patches)) >= _REWRITE_AT_SHARE * base_size:
+            return self._folded(table, entry)
         if len(patches) > _MAX_PATCHES:
             patches = self._write(table, self._patches(entry))["folders"]
         return entry | {"folders": [base, *patches]}
 
+    def _folded(self, table: Table, entry: Entry) -> Entry:
+        """The table with its patches, if any, written into it. A panel keeps the years that they do not touch."""
+        if len(entry["folders"]) == 1:
+            return entry
+        if "years" not in entry:
+            return self._write_table(table, self._rows(entry))
+        years = _years_of(self._patches(entry))
+        return _with_other_years(self._write_panel(table, _in_years(self._rows(entry), years)), entry, years)
+
+    def _upsert_years(self, change: Upsert, entry: Entry) -> Entry:
+        table, stored, years = change.table, self._rows(entry), change.changed_years
+        rows = _typed(change.rows, table)
+        if years is None:
+            touched = stored if change.is_complete else _in_years(stored, _years_of(rows))
+            years = _years_of(constraints.differing(table, panels.in_buckets(rows, entry["buckets"]), touched))
+        if not years:
+            return entry
+        written = self._write_panel(table, _in_years(rows, years), _in_years(stored, years), entry["buckets"])
+        return _with_other_years(written, entry, years)
+
+    def _write_panel(
+        self, table: Table, rows: DataFrame, stored: DataFrame | None = None, buckets: int | None = None
+    ) -> Entry:
+        part, buckets = f"{table.name}/{uuid.uuid4().hex}", buckets or self.buckets
+        typed = [_typed(side, table) for side in (rows, stored) if side is not None]
+        merged = constraints.merged(table, *(panels.in_buckets(side, buckets) for side in typed))
+        self.folder.make(part)
+        years = panels.write_version(merged, table, buckets, self.folder.uri(part))
+        layout = {"buckets": buckets, "years": {year: f"{part}/year={year}" for year in years}}
+        return {"schema": typed[0].schema.jsonValue(), "key": table.key, "folders": [part]} | layout
+
     def _write_table(self, table: Table, rows: DataFrame) -> Entry:
-        return self._write(table, _typed(rows, table))
+        return self._write_panel(table, rows) if table.is_panel else self._write(table, _typed(rows, table))
 
     def _write(self, table: Table, rows: DataFrame) -> Entry:
         part, order = f"{table.name}/{uuid.uuid4().hex}", table.sorted_by or table.key
@@ -205,12 +285,23 @@ class Warehouse:
         (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self.folder / part)
         return {"schema": rows.schema.jsonValue(), "key": table.key, "folders": [part]}
 
+    def _base(self, entry: Entry) -> DataFrame:
+        """The table before its patches. Those of a table without a key only add rows, and are read with it."""
+        if "years" not in entry:
+            folders = entry["folders"][:1] if entry["key"] else entry["folders"]
+            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+            return reader.parquet(*map(self.folder.pattern, folders))
+        part = entry["folders"][0]
+        if part not in self._panels:
+            location = self.folder.uri(part)
+            years = {year: location.removesuffix(part) + folder for year, folder in entry["years"].items()}
+            self._panels[part] = panels.read_version(self.spark, _panel_of(entry), entry["buckets"], location, years)
+        return self._panels[part]
+
     def _rows(self, entry: Entry) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        folders = [self.folder.pattern(part) for part in entry["folders"]]
-        if len(folders) == 1 or not entry["key"]:
-            return reader.parquet(*folders)
-        base = reader.parquet(folders[0])
+        base = self._base(entry)
+        if len(entry["folders"]) == 1 or not entry["key"]:
+            return base
         patched = upserted(base.selectExpr("*", f"boolean(NULL) AS {_REMOVED}"), self._patches(entry), entry["key"])
         return patched.where(f"{_REMOVED} IS NULL").selectExpr(*base.columns)
 
@@ -232,5 +323,24 @@ def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
 
+def _panel_of(entry: Entry) -> Table:
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
+    return Table(entry["folders"][0].partition("/")[0], entry["key"], types, is_panel=True)
+
+
+def _years_of(rows: DataFrame) -> list[int]:
+    return [row.year for row in rows.select("year").distinct().collect()]
+
+
+def _in_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Rows without a year stay, for the key check to refuse."""
+    return rows.where(F.col("year").isin(list(years)) | F.isnull("year"))
+
+
+def _with_other_years(written: Entry, before: Entry, rewritten: Sequence[int]) -> Entry:
+    kept = {year: folder for year, folder in before["years"].items() if int(year) not in rewritten}
+    return written | {"years": kept | written["years"]}
+
+
 def _typed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))

@@ -1,15 +1,16 @@
 """Whole runs on a small made-up input folder: reruns, stops and stale rows."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from brinkwatch.operators.stress.draws import STANDARD_SCENARIOS
-from brinkwatch.parameters import Settings, Simulation
+from brinkwatch.parameters import DOCUMENTED_WEIGHTS, Settings, Simulation
 from brinkwatch.plans import overview, refresh, stages
 from brinkwatch.plans.job import Job
-from brinkwatch.plans.runner import run_all, run_stages
+from brinkwatch.plans.runner import outdated_stages, run_all, run_stages
 from brinkwatch.sources.landing import write_landed
 from brinkwatch.sources.schemas import (
     COMPANIES,
@@ -107,7 +108,8 @@ def test_chart_datasets_cover_the_listed_companies(finished):
 
 def test_a_second_run_changes_no_rows_and_no_input(finished, first_results, input_dir):
     files = {path: path.read_bytes() for path in Path(input_dir).iterdir()}
-    assert run_all(finished) == list(stages.STAGES)
+    assert run_all(finished) == []
+    assert run_all(finished, force=True) == list(stages.STAGES)
     assert_holds(finished, first_results)
     assert {path: path.read_bytes() for path in Path(input_dir).iterdir()} == files
 
@@ -151,6 +153,36 @@ def test_a_stopped_run_starts_over_if_its_basis_changed(spark, tmp_path, change,
     assert run_all(job, steps) == (["second"] if resumes else ["first", "second"])
 
 
+def test_a_rerun_redoes_only_the_stages_behind_a_change(spark, tmp_path, first_results):
+    milder = [(name, revenue / 2, *rest) for name, revenue, *rest in STANDARD_SCENARIOS]
+    folder = write_folder(tmp_path / "input", FEED | dict.fromkeys(STATEMENT_TABLES, SMALL_PANEL) | {SCENARIOS: milder})
+    documented = replace(SETTINGS, composite_model=DOCUMENTED_WEIGHTS)
+
+    def job_with(settings: Settings) -> Job:
+        return Job.between(spark, folder, str(tmp_path / "warehouse"), settings)
+
+    run_all(job_with(documented))
+    # The feed keeps its size and time but is made unreadable, so any stage that opened it would fail.
+    feed = Path(folder, "statement_items.parquet")
+    status = feed.stat()
+    feed.write_bytes(bytes(status.st_size))
+    os.utime(feed, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    write_folder(Path(folder), {SCENARIOS: milder[::-1], COMPANIES: FEED[COMPANIES]})
+    assert run_all(job_with(replace(documented, recovery_rate=0.9))) == []
+    write_folder(Path(folder), {SCENARIOS: STANDARD_SCENARIOS})
+    after_scoring = ["stress_results", "score_reports", "chart_data"]
+    assert outdated_stages(job_with(documented)) == dict.fromkeys(after_scoring, ["scenarios"])
+    assert run_all(job_with(documented)) == after_scoring
+    assert run_all(job_with(SETTINGS)) == ["composite_scores", *after_scoring]
+    assert_holds(job_with(SETTINGS), first_results)
+
+    other_chart = replace(SETTINGS, histogram_scenario="Rate Shock")
+    assert outdated_stages(job_with(other_chart)) == {"chart_data": ["histogram_scenario"]}
+    write_folder(Path(folder), {STATEMENT_ITEMS: ITEMS * 2})
+    assert run_all(job_with(SETTINGS)) == ["load"]
+
+
 def test_stale_scores_stay_stored_but_are_not_stressed(job):
     run_stages(job, stages.z_scores, stages.composite_scores)
     states = keyed(refresh.refresh_z_scores(job).where("year = 2024"), "ticker")

@@ -122,8 +122,8 @@ def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spa
 def test_commits_are_listed_only_once_and_those_of_other_writers_are_seen(spark, tmp_path, monkeypatch):
     ours, theirs = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     theirs.commit([], {"step": 1})
-    assert ours.note().content == {"step": 1}
+    assert ours.notes()["step"].content == 1
     monkeypatch.setattr(ours.folder, "last_match", None)
     for step in (2, 3):
         theirs.commit([], {"step": step})
-    assert ours.note().content == {"step": 3}
+    assert ours.notes()["step"].content == 3
