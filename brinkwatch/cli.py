@@ -4,15 +4,17 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brinkwatch.operators.reports import MONEY_UNITS
 from brinkwatch.parameters import DEFAULTS, SHOCK_SOURCES, WEIGHT_PRESETS, Settings, Simulation
-from brinkwatch.plans import overview, publishing, refresh, saved_model, training
+from brinkwatch.plans import incremental, overview, publishing, refresh, saved_model, training
 from brinkwatch.plans.job import Job, published_charts
-from brinkwatch.plans.runner import run_all, run_stages
-from brinkwatch.plans.stages import OPTIONAL_STAGES, STAGES
+from brinkwatch.plans.runner import outdated_stages, run_all, run_stages
+from brinkwatch.plans.stages import IMPORTING, OPTIONAL_STAGES, STAGES
 from brinkwatch.queries.catalog import all_queries
 from brinkwatch.session import build_session
 from brinkwatch.sources.landing import FORMATS, write_landed
@@ -54,7 +56,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> Job:
         compared_scenarios=tuple(args.compare),
         recovery_rate=args.recovery_rate,
     )
-    job = Job.between(spark, args.input, args.warehouse, settings)
+    job = Job.between(spark, args.input, args.warehouse, settings, args.overrides)
     if args.use_fitted:
         model = STORED_FITS[args.use_fitted](job.warehouse, settings.composite_model)
         return replace(job, settings=replace(settings, composite_model=model))
@@ -62,12 +64,36 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> Job:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run all stages, or resume a run that stopped."""
+    """Run the stages that a stop left undone, or that a change of inputs or settings made out of date."""
     job = _job(spark, args)
-    print("ran:", ", ".join(run_all(job)))
+    print("ran:", ", ".join(run_all(job, force=args.force)) or "nothing")
     return overview.risk_overview(job.warehouse).orderBy("risk_rank", "scenario")
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Say which stages are out of date and why, without running any."""
+    for stage, reasons in outdated_stages(_job(spark, args)).items():
+        print(f"{stage}: {', '.join(reasons)}")
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Import the input folder's company-year files, quarantine null and repeated keys, and score what is stored."""
+    job = _job(spark, args)
+    run_stages(job, *IMPORTING)
+    return overview.import_summary(job.warehouse).groupBy("table_name", "status").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the feed and update only the scores that it changes, as one load or quarter by quarter."""
+    job = _job(spark, args)
+    return incremental.apply_load(job, args.load_end) if args.load_end else incremental.apply_quarters(job)
+
+
+def _rebucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the company-year tables in another number of buckets, which is the number of tasks that score them."""
+    Warehouse(spark, args.warehouse).rebucket(args.buckets)
+
+
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run single stages on what the warehouse already holds."""
     run_stages(_job(spark, args), *(SINGLE_STAGES[name] for name in args.names))
@@ -118,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     source, store, model, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--input", required=True, help="folder of input tables")
     store.add_argument("--warehouse", required=True, help="folder of stored tables; created if absent")
+    model.add_argument("--overrides", help="folder of tables to read in place of those in the input folder")
     model.add_argument("--weights", choices=WEIGHT_PRESETS, default="coded", help="preset of composite weights")
     model.add_argument("--use-fitted", choices=STORED_FITS, help="apply what `fit` stored to the preset")
     model.add_argument("--shocks", choices=SHOCK_SOURCES, default=DEFAULTS.shock_source, help="where shocks come from")
@@ -142,7 +169,13 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     job = (source, store, model)
-    add(_run, *job, output)
+    add(_run, *job, output).add_argument("--force", action="store_true", help="redo the stages that are up to date too")
+    add(_status, *job)
+    add(_import, *job, output)
+    add(_rescore, *job, output).add_argument(
+        "--load-end", type=date.fromisoformat, help="apply the whole feed as one load, logged under this day"
+    )
+    add(_rebucket, store).add_argument("buckets", type=int)
     add(_stage, *job).add_argument("names", nargs="+", choices=SINGLE_STAGES)
     add(_publish, *job).add_argument("--output", required=True, help="folder of the datasets; created if absent")
     add(_refresh, *job, output).add_argument("table", choices=REFRESHES)

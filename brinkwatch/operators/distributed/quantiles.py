@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size. The built-in `percentile` would hold a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +37,15 @@ def weighted_quantiles(counts: DataFrame, groups: Sequence[str], quantiles: Mapp
     return cumulative.groupBy(*groups).agg(*exprs("sum(weight) AS n_values", *picked))
 
 
-def exact_quantiles(rows: DataFrame, groups: list[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Exact, interpolated quantiles of the non-null values per group. The rows are read twice.
+def _narrowed(rows: DataFrame, groups: list[str], value: str, probabilities: Iterable[float]) -> DataFrame:
+    """Rows of `value` and `weight` with the same quantiles at these probabilities, and few distinct values.
 
     A sketch first brackets each quantile. Values outside the brackets matter only by their number, so they are
     moved to the nearest bracket's edge below them, where they collapse before the shuffle. About one value in a
-    hundred is left to sort.
+    hundred is left to sort for each quantile.
     """
     values = rows.selectExpr(*groups, f"{value} AS value").where("value IS NOT NULL")
-    wanted = sorted(quantiles.values(), reverse=True)
+    wanted = sorted(probabilities, reverse=True)
     ends = [end for p in wanted for end in (p - _MARGIN, p + _MARGIN)]
     probes = ", ".join(double(min(max(end, 0.0), 1.0)) for end in ends)
     sketches = values.groupBy(*groups).agg(
@@ -59,7 +59,20 @@ def exact_quantiles(rows: DataFrame, groups: list[str], value: str, quantiles: M
 
     brackets = materialize(sketches.selectExpr(*groups, *map(bracket_end, range(len(ends)))))
     steps = " ".join(f"WHEN value >= _end{low} THEN least(value, _end{low + 1})" for low in range(0, len(ends), 2))
-    narrowed = lookup_join(values, brackets, groups).selectExpr(
+    return lookup_join(values, brackets, groups).selectExpr(
         *groups, f"CASE {steps} ELSE -{INFINITY} END AS value", "1L AS weight"
     )
-    return weighted_quantiles(narrowed, groups, quantiles)
+
+
+def exact_quantiles(rows: DataFrame, groups: list[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact, interpolated quantiles of the non-null values per group. The rows are read twice."""
+    return weighted_quantiles(_narrowed(rows, groups, value, quantiles.values()), groups, quantiles)
+
+
+def equal_count_cuts(rows: DataFrame, groups: list[str], value: str, parts: int) -> DataFrame:
+    """Per group of N non-null values, as `cuts`, those at positions N * j / parts from 1, rounded up, for 0 < j < parts."""
+    narrowed = _narrowed(rows, groups, value, [j / parts for j in range(1, parts)])
+    distinct = narrowed.groupBy(*groups, "value").agg(F.expr("sum(weight) AS weight"))
+    cuts = (f"min(IF(running_total * {parts} >= group_total * {j}, value, NULL))" for j in range(1, parts))
+    cumulative = with_running_total(distinct, groups, ["value"], "weight")
+    return cumulative.groupBy(*groups).agg(F.expr(f"array({', '.join(cuts)}) AS cuts"))

@@ -34,6 +34,13 @@ LABELS = {
     "operating_cash_flow": Label("cashflow", "Operating Cash Flow"),
     "capital_expenditure": Label("cashflow", "Capital Expenditure"),
 }
+# The number of an item's label in that list, or null.
+SLOT = "CASE {} END".format(
+    " ".join(
+        f"WHEN line_item = '{label.line_item}' AND statement = '{label.statement}' THEN {slot}"
+        for slot, label in enumerate(LABELS.values())
+    )
+)
 AMOUNTS = [*INCOME_STATEMENT.value_columns, *BALANCE_SHEET.value_columns, *CASH_FLOW.value_columns]
 
 # A filing is what one fetch says about one fiscal year of one company. The greatest in this order is in force.
@@ -69,30 +76,35 @@ def clean_values(items: DataFrame) -> DataFrame:
     return parsed.selectExpr(*items.columns, "coalesce(number, 0D) AS amount", "number IS NOT NULL AS is_readable")
 
 
-def rejected_items(items: DataFrame, companies: DataFrame) -> DataFrame:
-    """The items that cannot be loaded, once each, with the first check they fail."""
+def checked_items(items: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add `reason`, the first check that an item fails, or null if it can be loaded."""
     reason = f"""CASE WHEN ticker IS NULL THEN 'no_ticker'
                       WHEN NOT is_listed THEN 'unlisted_ticker'
                       WHEN ({_KNOWN_STATEMENT}) IS NOT TRUE THEN 'bad_statement'
                       WHEN line_item IS NULL THEN 'no_line_item'
                       WHEN period_end IS NULL THEN 'no_period_end' END"""
-    checked = _with_listing(items, companies).selectExpr("*", f"{reason} AS reason")
-    return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_ITEMS.columns).distinct()
+    return _with_listing(items, companies).selectExpr(*items.columns, f"{reason} AS reason")
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """The rows of `checked_items` that have a reason, repeats included, with the quarantine's columns."""
+    return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_ITEMS.columns)
+
+
+def rejected_items(items: DataFrame, companies: DataFrame) -> DataFrame:
+    """The items that cannot be loaded, once each, with the first check they fail."""
+    return rejects_of(checked_items(items, companies)).distinct()
 
 
 def labelled_cells(items: DataFrame, *kept: str) -> DataFrame:
     """The cells that a load reads, with the `slot` of their label, their `number`, and `income_at` for income rows."""
-    slots = " ".join(
-        f"WHEN line_item = '{label.line_item}' AND statement = '{label.statement}' THEN {slot}"
-        for slot, label in enumerate(LABELS.values())
-    )
     line_items = ", ".join(f"'{label.line_item}'" for label in LABELS.values())
     return items.where(f"{WELL_FORMED} AND (statement = 'income' OR line_item IN ({line_items}))").selectExpr(
         *FILING,
         *kept,
         "item_id",
         "IF(statement = 'income', fetched_at, NULL) AS income_at",
-        f"CASE {slots} END AS slot",
+        f"{SLOT} AS slot",
         f"IF(slot IS NULL, NULL, coalesce({parse_number('value')}, {NOT_A_NUMBER})) AS number",
     )
 

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions.numbers import INFINITY, double
 from brinkwatch.operators.stress.outcomes import PAIR, stressed_quantiles
-from brinkwatch.operators.stress.shocks import Shocks, stressed_z, with_terms
+from brinkwatch.operators.stress.shocks import Scenario, Shocks, extras_of, stressed_z, with_terms
 from brinkwatch.parameters import ALTMAN, ZModel
 
 
-def _bin_counts(terms: np.ndarray, factors: np.ndarray, bins: int) -> np.ndarray:
-    z = stressed_z(terms, factors)
-    low, high = z.min(axis=1, keepdims=True), z.max(axis=1, keepdims=True)
+def _range(z: np.ndarray) -> np.ndarray:
+    return np.array([z.min(axis=1), z.max(axis=1)])
+
+
+def _bin_counts(terms: np.ndarray, scenario: Scenario, bins: int) -> np.ndarray:
+    """The range and the counts of its bins. A block is given the whole scenario's range as extras."""
+    z = stressed_z(terms, scenario.factors)
+    low, high = (extras_of(terms) if len(extras_of(terms)) else _range(z))[:, :, None]
     width = np.where(high > low, high - low, 1.0) / bins
     index = np.floor((z - low) / width)
     # Division can misplace a value that lies on an edge. The edges as they are reported decide.
@@ -29,7 +34,12 @@ def histogram(latest: DataFrame, shocks: Shocks, bins: int = 50, model: ZModel =
 
     The last bin also holds its upper edge. If all values are equal, the range extends 0.5 to either side.
     """
-    summaries = shocks.reduce(with_terms(latest, model, "ticker"), partial(_bin_counts, bins=bins))
+    companies = with_terms(latest, model, "ticker")
+    if shocks.is_split:
+        kept = companies.selectExpr("*", "terms AS own_terms")
+        spans = shocks.reduce(kept, lambda terms, block: _range(stressed_z(terms, block.factors)).T, ["min", "max"])
+        companies = spans.selectExpr(*PAIR, "concat(own_terms, summary) AS terms")
+    summaries = shocks.reduce(companies, partial(_bin_counts, bins=bins), ["min", "max", *["sum"] * bins])
     ranges = summaries.selectExpr(
         "*",
         "summary[0] = summary[1] AS is_flat",

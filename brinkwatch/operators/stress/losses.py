@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double
+from brinkwatch.operators.distributed.ordered import with_rank
 from brinkwatch.operators.stress.outcomes import PAIR, probability_extras, stressed_percent
-from brinkwatch.operators.stress.shocks import Shocks, extras_of, with_terms
+from brinkwatch.operators.stress.shocks import Scenario, Shocks, extras_of, with_terms
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, RECOVERY_RATE, CompositeModel, ZModel
 from brinkwatch.sources.scratch import materialize
 
@@ -16,18 +18,20 @@ from brinkwatch.sources.scratch import materialize
 MEAN_LOSSES = {"expected_loss": 1, "tail5_loss": 20, "tail1_loss": 100}
 
 
-def _losses(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return stressed_percent(terms, factors) * extras_of(terms)[-1][:, None]
+def _losses(terms: np.ndarray, scenario: Scenario) -> np.ndarray:
+    return stressed_percent(terms, scenario.factors) * extras_of(terms)[-1][:, None]
 
 
-def _portfolio_losses(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return _losses(terms, factors).sum(axis=0, keepdims=True)
+def _portfolio_losses(terms: np.ndarray, scenario: Scenario) -> np.ndarray:
+    return _losses(terms, scenario).sum(axis=0, keepdims=True)
 
 
-def _leading_means(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    losses = _losses(terms, factors)
-    counts = (math.ceil(losses.shape[1] / one_in) for one_in in MEAN_LOSSES.values())
-    return np.column_stack([losses[:, :count].mean(axis=1) for count in counts])
+def _leading_means(terms: np.ndarray, scenario: Scenario) -> np.ndarray:
+    """What these shocks, whose ids rank them from 1, add to each of the mean losses."""
+    losses = _losses(terms, scenario)
+    counts = [math.ceil(scenario.size / one_in) for one_in in MEAN_LOSSES.values()]
+    ends = np.searchsorted(scenario.ids, counts, "right")
+    return np.column_stack([losses[:, :end].sum(axis=1) / count for end, count in zip(ends, counts)])
 
 
 def credit_losses(
@@ -48,12 +52,12 @@ def credit_losses(
     shown = ["ticker", f"{exposure} AS exposure", f"{per_percent} * distress_probability AS baseline_loss"]
     companies = with_terms(latest, z_model, *shown, **probability_extras(model), loss_per_percent=per_percent)
 
-    rank = "row_number() OVER (PARTITION BY scenario ORDER BY loss DESC, shock_id) AS severity"
-    ranks = materialize(shocks.totals(companies, ["loss"], _portfolio_losses).selectExpr("scenario", "shock_id", rank))
-    ranked = shocks.rows.join(ranks, ["scenario", "shock_id"]).withColumn("shock_id", ranks["severity"])
+    totals = materialize(shocks.totals(companies, ["loss"], _portfolio_losses))
+    ranks = with_rank(totals, ["scenario"], [F.desc("loss"), "shock_id"], "severity")
+    ranked = shocks.rows.join(ranks, ["scenario", "shock_id"]).withColumn("shock_id", F.col("severity"))
+    summed = Shocks(ranked, shocks.block_shocks).reduce(companies, _leading_means, ["sum"] * len(MEAN_LOSSES))
     means = (f"summary[{n}] AS {name}" for n, name in enumerate(MEAN_LOSSES))
-    worst_first = Shocks(ranked, shocks.max_per_scenario)
-    return worst_first.reduce(companies, _leading_means).selectExpr(*PAIR, "exposure", "baseline_loss", *means)
+    return summed.selectExpr(*PAIR, "exposure", "baseline_loss", *means)
 
 
 def portfolio_losses(losses: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.numbers import double, ratio
 from brinkwatch.functions.scores import assessment, zone
 from brinkwatch.operators.distributed.joins import under_each
+from brinkwatch.operators.distributed.ordered import with_rank
 from brinkwatch.operators.stress.draws import own_draws
-from brinkwatch.operators.stress.shocks import FACTORS, STRESSED_Z, Shocks, extras_of, stressed_z, with_terms
+from brinkwatch.operators.stress.selection import order_statistics
+from brinkwatch.operators.stress.shocks import FACTORS, STRESSED_Z, Scenario, Shocks, extras_of, stressed_z, with_terms
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, STANDARD_SIMULATION, CompositeModel, Simulation, ZModel
 from brinkwatch.session import task_count
 from brinkwatch.sources.schemas import STRESS_RESULTS
@@ -23,15 +25,16 @@ from brinkwatch.sources.scratch import materialize_counted
 
 PAIR = ["ticker", "scenario"]
 REPORTED_QUANTILES = {"median_z": 0.5, "p5_z": 0.05, "p1_z": 0.01}
+EXTREME_QUANTILES = {"one_in_200_z": 0.005, "one_in_1000_z": 0.001}
 
 
 def _unpacked(summaries: DataFrame, *names: str) -> DataFrame:
     return summaries.selectExpr("* EXCEPT (summary)", *(f"summary[{i}] AS {name}" for i, name in enumerate(names)))
 
 
-def _quantiles(terms: np.ndarray, factors: np.ndarray, probabilities: Sequence[float]) -> np.ndarray:
+def _quantiles(terms: np.ndarray, scenario: Scenario, probabilities: Sequence[float]) -> np.ndarray:
     # Selecting from the highest quantile down, each within the values below the last, is faster than one sort.
-    candidates = stressed_z(terms, factors)
+    candidates = stressed_z(terms, scenario.factors)
     last_position, found = candidates.shape[1] - 1, {}
     for probability in sorted(probabilities, reverse=True):
         position = probability * last_position
@@ -46,8 +49,17 @@ def _quantiles(terms: np.ndarray, factors: np.ndarray, probabilities: Sequence[f
 
 def stressed_quantiles(companies: DataFrame, shocks: Shocks, quantiles: Mapping[str, float]) -> DataFrame:
     """Add `scenario` and exact, linearly interpolated quantiles of stressed Z to rows of `with_terms`."""
-    reducer = partial(_quantiles, probabilities=list(quantiles.values()))
-    return _unpacked(shocks.reduce(companies, reducer).drop("n_shocks"), *quantiles)
+    if not shocks.is_split:
+        reducer = partial(_quantiles, probabilities=list(quantiles.values()))
+        return _unpacked(shocks.reduce(companies, reducer).drop("n_shocks"), *quantiles)
+    positions = {name: f"({double(probability)} * (n_shocks - 1))" for name, probability in quantiles.items()}
+    ranks = {f"_{end}_{name}": f"{end}{position}" for name, position in positions.items() for end in ("floor", "ceil")}
+    interpolated = (
+        f"_floor_{name} + (_ceil_{name} - _floor_{name}) * ({position} - floor{position}) AS {name}"
+        for name, position in positions.items()
+    )
+    selected = order_statistics(companies, shocks, ranks)
+    return selected.selectExpr(*companies.drop("terms").columns, "scenario", *interpolated)
 
 
 def _with_baseline(latest: DataFrame, model: ZModel) -> DataFrame:
@@ -64,6 +76,12 @@ def stress_results(latest: DataFrame, shocks: Shocks, model: ZModel = ALTMAN) ->
     return _as_results(stressed_quantiles(_with_baseline(latest, model), shocks, REPORTED_QUANTILES), model)
 
 
+def extreme_tails(latest: DataFrame, shocks: Shocks, model: ZModel = ALTMAN) -> DataFrame:
+    """The stressed Z that one outcome in 200, and one in 1,000, falls below, and the zone of the latter."""
+    tails = stressed_quantiles(with_terms(latest, model, "ticker"), shocks, EXTREME_QUANTILES)
+    return tails.selectExpr(*PAIR, *EXTREME_QUANTILES, f"{zone('one_in_1000_z', model)} AS zone")
+
+
 def independent_stress_results(
     latest: DataFrame, scenarios: DataFrame, simulation: Simulation = STANDARD_SIMULATION, model: ZModel = ALTMAN
 ) -> DataFrame:
@@ -88,27 +106,38 @@ def independent_stress_results(
     return _as_results(companies.join(ordered.selectExpr(*PAIR, *picked), "ticker"), model)
 
 
-def _tail(terms: np.ndarray, factors: np.ndarray, distress_limit: float, safe_limit: float, one_in: int) -> np.ndarray:
-    z = stressed_z(terms, factors)
-    tail_size = math.ceil(z.shape[1] / one_in)
-    z.partition(tail_size - 1, axis=1)
-    tail = z[:, :tail_size]
-    in_distress, safe = np.count_nonzero(z <= distress_limit, axis=1), np.count_nonzero(z > safe_limit, axis=1)
-    return np.column_stack([in_distress, safe, tail.mean(axis=1), tail.min(axis=1)])
+def _tail(terms: np.ndarray, scenario: Scenario, limits: tuple[float, float], one_in: int) -> np.ndarray:
+    """Counts in the outer zones, the tail's best value, its mean shortfall from that, and the worst value.
+
+    A block cannot tell the tail's best value from its own shocks, and is given it as the only extra.
+    """
+    z, tail_size = stressed_z(terms, scenario.factors), math.ceil(scenario.size / one_in)
+    in_distress, safe = np.count_nonzero(z <= limits[0], axis=1), np.count_nonzero(z > limits[1], axis=1)
+    if len(extras_of(terms)):
+        (edge,) = extras_of(terms)
+    else:
+        z.partition(tail_size - 1, axis=1)
+        z, edge = z[:, :tail_size], z[:, tail_size - 1]
+    shortfall = np.maximum(edge[:, None] - z, 0).sum(axis=1) / tail_size
+    return np.column_stack([in_distress, safe, edge, shortfall, z.min(axis=1)])
 
 
 def tail_risk(latest: DataFrame, shocks: Shocks, worst_one_in: int = 20, model: ZModel = ALTMAN) -> DataFrame:
     """The share of outcomes in each zone, the mean of the worst one in twenty (rounded up), and the very worst."""
     companies = with_terms(latest, model, "ticker")
-    reducer = partial(_tail, distress_limit=model.distress_limit, safe_limit=model.safe_limit, one_in=worst_one_in)
-    tails = _unpacked(shocks.reduce(companies, reducer), "n_distress", "n_safe", "tail_mean", "worst_z")
+    if shocks.is_split:
+        edges = order_statistics(companies, shocks, {"edge": f"ceil(n_shocks / {worst_one_in}) - 1"})
+        companies = edges.selectExpr(*PAIR, "array_append(terms, edge) AS terms")
+    reducer = partial(_tail, limits=(model.distress_limit, model.safe_limit), one_in=worst_one_in)
+    merges = {"n_distress": "sum", "n_safe": "sum", "edge": "min", "shortfall": "sum", "worst_z": "min"}
+    tails = _unpacked(shocks.reduce(companies, reducer, list(merges.values())), *merges)
     return tails.selectExpr(
         *PAIR,
         "n_shocks",
         "n_distress / n_shocks AS distress_share",
         "(n_shocks - n_distress - n_safe) / n_shocks AS grey_share",
         "n_safe / n_shocks AS safe_share",
-        "greatest(tail_mean, worst_z) AS tail_mean_z",
+        "greatest(edge - shortfall, worst_z) AS tail_mean_z",
         "worst_z",
     )
 
@@ -132,9 +161,9 @@ def stressed_percent(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
         return 100 / (1 + np.exp(exponent + slope * (stressed_z(terms, factors) - baseline_z)))
 
 
-def _probabilities(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    percent = stressed_percent(terms, factors)
-    return np.column_stack([percent.mean(axis=1), percent.max(axis=1)])
+def _probabilities(terms: np.ndarray, scenario: Scenario) -> np.ndarray:
+    percent = stressed_percent(terms, scenario.factors)
+    return np.column_stack([percent.sum(axis=1) / scenario.size, percent.max(axis=1)])
 
 
 def stressed_probability(
@@ -143,15 +172,15 @@ def stressed_probability(
     """The mean and the worst distress probability when stressed Z replaces Z in the composite score."""
     baseline = "distress_probability AS baseline_prob"
     companies = with_terms(latest, z_model, "ticker", baseline, **probability_extras(model))
-    probabilities = _unpacked(shocks.reduce(companies, _probabilities), "mean_prob", "worst_prob")
+    probabilities = _unpacked(shocks.reduce(companies, _probabilities, ["sum", "max"]), "mean_prob", "worst_prob")
     return probabilities.selectExpr(
         *PAIR, "baseline_prob", "mean_prob", "worst_prob", f"{assessment('mean_prob', model)} AS assessment"
     )
 
 
-def _until_stable(terms: np.ndarray, factors: np.ndarray, limit: float, step: int, variance: float) -> np.ndarray:
+def _until_stable(terms: np.ndarray, scenario: Scenario, limit: float, step: int, variance: float) -> np.ndarray:
     draws, hits = np.zeros(len(terms)), np.zeros(len(terms))
-    uncertain = np.arange(len(terms))
+    uncertain, factors = np.arange(len(terms)), scenario.factors
     for start in range(0, factors.shape[1], step):
         z = stressed_z(terms[uncertain], factors[:, start : start + step])
         draws[uncertain] += z.shape[1]
@@ -170,6 +199,11 @@ def distress_share_until_stable(
 
     Draws are used in the order of their ids, and a company that has settled meets no further ones.
     """
+    if draws.is_split:
+        # Even a chance of one half has settled after this many draws, so no later one is ever used.
+        enough = step * (math.floor(0.25 / standard_error**2 / step) + 2)
+        used = with_rank(draws.rows, ["scenario"], ["shock_id"], "_draw").where(f"_draw <= {enough}")
+        draws = Shocks(used, block_shocks=enough)
     companies = with_terms(latest, model, "ticker")
     reducer = partial(_until_stable, limit=model.distress_limit, step=step, variance=standard_error**2)
     estimates = _unpacked(draws.reduce(companies, reducer), "n_draws", "n_distress")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from brinkwatch.functions.numbers import double
 from brinkwatch.operators.companies import with_sector
 from brinkwatch.operators.distributed.joins import lookup_join
+from brinkwatch.operators.distributed.ordered import with_running_total
 from brinkwatch.operators.distributed.quantiles import weighted_quantiles
 from brinkwatch.operators.stress.outcomes import REPORTED_QUANTILES
 from brinkwatch.operators.stress.shocks import Scenario, Shocks, extras_of, stressed_z, terms_of, with_terms
@@ -26,16 +27,20 @@ def distress_distribution(latest: DataFrame, shocks: Shocks, model: ZModel = ALT
     limit = model.distress_limit
     tolls = {"n_distress": "1D", "n_newly": f"double(z_score > {double(limit)})", "liabilities": "total_liabilities"}
 
-    def in_distress(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        return extras_of(terms) @ (stressed_z(terms, factors) <= limit).astype(float)
+    def in_distress(terms: np.ndarray, scenario: Scenario) -> np.ndarray:
+        return extras_of(terms) @ (stressed_z(terms, scenario.factors) <= limit).astype(float)
 
-    return shocks.totals(with_terms(latest, model, "ticker", **tolls), list(tolls), in_distress).selectExpr(
+    totals = materialize(shocks.totals(with_terms(latest, model, "ticker", **tolls), list(tolls), in_distress))
+    level = ["scenario", "n_distress"]
+    levels = with_running_total(totals.groupBy(*level).count(), ["scenario"], ["n_distress"], "count")
+    shares = materialize(levels.selectExpr(*level, "(group_total - running_total + count) / group_total AS exceedance"))
+    return lookup_join(totals, shares, level).selectExpr(
         "shock_id",
         "scenario",
         "bigint(n_distress) AS n_distress",
         "bigint(n_newly) AS n_newly_distress",
         "liabilities AS distress_liabilities",
-        "cume_dist() OVER (PARTITION BY scenario ORDER BY n_distress DESC) AS exceedance",
+        "exceedance",
     )
 
 
@@ -66,7 +71,7 @@ def sector_quantiles(
 
     members = materialize(with_sector(with_terms(latest, model, "ticker"), companies))
     sizes = materialize(members.groupBy("sector").agg(F.expr("count(*) AS n_companies")))
-    per_part = max(_VALUES_PER_SUMMARY // max(shocks.largest_scenario, 100), 1)
+    per_part = max(_VALUES_PER_SUMMARY // max(shocks.largest_block, 100), 1)
     parted = lookup_join(members, sizes, ["sector"]).selectExpr(
         "sector", f"pmod(xxhash64(ticker), ceil(n_companies / {per_part})) AS part", "terms"
     )

@@ -4,6 +4,9 @@ Stressed Z is a sum of five company terms (coefficient times ratio), each times
 alone. Spark deals the companies into lanes and the scenarios into bundles, and brings each lane together with each
 bundle in a task of its own. There the stressed scores are reduced in NumPy, a cache-sized tile at a time. So nothing is
 broadcast, the company-by-shock values never become rows, and the number of tasks follows the number of values.
+
+A scenario too large for one task is cut into blocks of shocks. Each block then gives a partial state per company, which
+Spark merges. Quantiles have no such state; `selection` finds them.
 """
 
 import math
@@ -20,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from brinkwatch.functions.numbers import double, ratio
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.zscores import RATIOS
 from brinkwatch.parameters import ZModel
 from brinkwatch.session import concurrently, task_count, task_rows
@@ -34,22 +38,24 @@ STRESSED_Z = (
     "terms[0] * sales_factor + terms[1] * assets_factor + terms[2] * earnings_factor"
     " + terms[3] + terms[4] * sales_factor"
 )
-MAX_SCENARIO_SHOCKS = 10_000_000
+BLOCK_SHOCKS = 2_000_000
 _SHOCKS_PER_PACK = 5_000
 # A task gets this many stressed values in place of each row that it would otherwise be given.
 _VALUES_PER_ROW = 500
 _VALUES_PER_TILE = 1 << 16
 
-# From the terms of some companies and the factors of one scenario to a row of numbers per company.
-Reducer = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 class Scenario(NamedTuple):
-    """A scenario inside a task: its ascending shock ids and their 3-by-N factors."""
+    """A scenario of `size` shocks inside a task, or one block of it: ascending shock ids and their 3-by-N factors."""
 
     name: str
     ids: np.ndarray
     factors: np.ndarray
+    size: int
+
+
+# From the terms of some companies and one scenario to a row of numbers per company.
+Reducer = Callable[[np.ndarray, Scenario], np.ndarray]
 
 
 def with_terms(scored: DataFrame, model: ZModel, *columns: str, **extras: str) -> DataFrame:
@@ -90,18 +96,26 @@ def tiles(terms: np.ndarray, n_shocks: int, values_per_tile: int = _VALUES_PER_T
 
 
 def _scenarios(packs: pa.Table) -> Iterator[Scenario]:
-    packs, start = packs.sort_by("scenario"), 0
-    for run in pc.value_counts(packs["scenario"]).to_pylist():
-        shocks = pc.list_flatten(packs["shocks"].slice(start, run["counts"]))
+    numbered = packs.select(["scenario", "block", "size"]).append_column("row", pa.array(np.arange(packs.num_rows)))
+    for block in numbered.group_by(["scenario", "block", "size"]).aggregate([("row", "list")]).to_pylist():
+        shocks = pc.list_flatten(packs["shocks"].take(block["row_list"]))
         ids, *factors = (column.to_numpy() for column in shocks.flatten())
         order = np.argsort(ids, kind="stable")
-        yield Scenario(run["values"], ids[order], np.array([factor[order] for factor in factors]))
-        start += run["counts"]
+        yield Scenario(block["scenario"], ids[order], np.array(factors)[:, order].copy(), block["size"] or len(ids))
+
+
+def _exposed(lane: pa.Table, scenario: Scenario) -> pa.Table:
+    if "scenario" not in lane.column_names:
+        return lane
+    return lane.filter(pc.equal(lane["scenario"], scenario.name)).drop_columns("scenario")
 
 
 class _Stored(NamedTuple):
+    """Packs of shocks with their `block`, and with their scenario's `size` if any scenario has several blocks."""
+
     packs: DataFrame
-    n_scenarios: int
+    sizes: DataFrame
+    n_blocks: int
     n_shocks: int
     largest: int
 
@@ -109,27 +123,43 @@ class _Stored(NamedTuple):
 class Shocks:
     """Equally likely shocks: rows of `scenario`, `shock_id`, `revenue_shock`, `cost_shock` and `asset_shock`.
 
-    There may be any number of scenarios. A task holds a whole one, at about 150 bytes a shock, so a scenario with more
-    than `max_per_scenario` shocks is refused.
+    There may be any number of scenarios, of any size. A task holds about `block_shocks` shocks at most, at 150 bytes
+    each. That number shapes the plan, and no result but the pooled estimates.
     """
 
-    def __init__(self, rows: DataFrame, max_per_scenario: int = MAX_SCENARIO_SHOCKS):
-        self.rows, self.max_per_scenario = rows, max_per_scenario
+    def __init__(self, rows: DataFrame, block_shocks: int = BLOCK_SHOCKS):
+        self.rows, self.block_shocks = rows, block_shocks
 
     @cached_property
     def _stored(self) -> _Stored:
         factors = ", ".join(f"{formula} AS {name}" for name, formula in FACTORS.items())
-        by_pack = self.rows.groupBy("scenario", F.expr(f"shock_id DIV {_SHOCKS_PER_PACK} AS pack"))
+        pack = f"shock_id DIV {min(_SHOCKS_PER_PACK, math.ceil(self.block_shocks / 100))} AS pack"
+        by_pack = self.rows.groupBy("scenario", F.expr(pack))
         packs = materialize(by_pack.agg(F.expr(f"collect_list(struct(bigint(shock_id) AS id, {factors})) AS shocks")))
-        sizes = packs.groupBy("scenario").agg(F.expr("sum(size(shocks)) AS n"))
-        stored = _Stored(packs, *sizes.selectExpr("count(*)", "coalesce(sum(n), 0)", "coalesce(max(n), 0)").first())
-        if stored.largest > self.max_per_scenario:
-            raise ValueError(f"a scenario has {stored.largest} shocks; max_per_scenario is {self.max_per_scenario}")
-        return stored
+        sizes = packs.groupBy("scenario").agg(F.expr("sum(size(shocks)) AS n_shocks"))
+        blocks = f"ceil(n_shocks / {self.block_shocks})"
+        counts = [n or 0 for n in sizes.selectExpr(f"sum({blocks})", "sum(n_shocks)", "max(n_shocks)").first()]
+        if counts[-1] <= self.block_shocks:
+            return _Stored(packs.selectExpr("scenario", "shocks", "0 AS block", "0L AS size"), sizes, *counts)
+        sizes = materialize(sizes)
+        in_blocks = lookup_join(packs, sizes, ["scenario"]).selectExpr(
+            "scenario", "shocks", f"int(pmod(xxhash64(pack), {blocks})) AS block", "n_shocks AS size"
+        )
+        return _Stored(in_blocks, sizes, *counts)
+
+    @property
+    def sizes(self) -> DataFrame:
+        """Each `scenario` with its `n_shocks`."""
+        return self._stored.sizes
 
     @property
-    def largest_scenario(self) -> int:
-        return self._stored.largest
+    def is_split(self) -> bool:
+        """Whether some scenario spans several blocks."""
+        return self._stored.largest > self.block_shocks
+
+    @property
+    def largest_block(self) -> int:
+        return min(self._stored.largest, self.block_shocks)
 
     def meet(
         self,
@@ -138,18 +168,19 @@ class Shocks:
         schema: StructType,
         together: str = "ticker",
     ) -> DataFrame:
-        """The columns that `summarize` returns for each lane of rows of `with_terms` under each scenario.
+        """The columns that `summarize` returns for each lane of rows of `with_terms` under each scenario or block.
 
-        Companies that agree in the columns listed in `together` share a lane.
+        Companies that agree in the columns listed in `together` share a lane. Rows that have a `scenario` column meet
+        only that scenario.
         """
         spark, result_schema = companies.sparkSession, to_arrow_schema(schema)
         (companies, n_companies), stored = concurrently(
             spark, [lambda: materialize_counted(companies), lambda: self._stored]
         )
         per_task = task_rows(spark)
-        bundles = max(min(stored.n_scenarios, math.ceil(10 * stored.n_shocks / per_task)), 1)
-        lane_shocks = max(stored.largest, stored.n_shocks / bundles)
-        lane_work = lane_shocks / _VALUES_PER_ROW + 10 * stored.n_scenarios / bundles
+        bundles = max(min(stored.n_blocks, math.ceil(10 * stored.n_shocks / per_task)), 1)
+        lane_shocks = max(self.largest_block, stored.n_shocks / bundles)
+        lane_work = lane_shocks / _VALUES_PER_ROW + 10 * stored.n_blocks / bundles
         lanes = max(min(math.ceil(task_count(spark, n_companies * lane_work * bundles) / bundles), n_companies), 1)
 
         def dealt(rows: DataFrame, lane: str, bundle: str) -> DataFrame:
@@ -159,33 +190,45 @@ class Shocks:
 
         def in_cell(lane: pa.Table, packs: pa.Table) -> pa.Table:
             lane = lane.drop_columns("_cell").combine_chunks()
-            results = (summarize(lane, scenario) for scenario in _scenarios(packs) if lane.num_rows)
+            meetings = ((_exposed(lane, scenario), scenario) for scenario in _scenarios(packs.combine_chunks()))
+            results = (summarize(exposed, scenario) for exposed, scenario in meetings if exposed.num_rows)
             tables = [pa.table(list(columns), result_schema.names).cast(result_schema) for columns in results]
             return pa.concat_tables(tables) if tables else result_schema.empty_table()
 
         by_lane = dealt(companies, f"pmod(hash({together}), {lanes})", f"explode(sequence(0, {bundles - 1}))")
-        by_bundle = dealt(stored.packs, f"explode(sequence(0, {lanes - 1}))", f"pmod(hash(scenario), {bundles})")
+        bundle = f"int(pmod(bigint(hash(scenario)) + block, {bundles}))"
+        by_bundle = dealt(stored.packs, f"explode(sequence(0, {lanes - 1}))", bundle)
         return by_lane.cogroup(by_bundle).applyInArrow(in_cell, schema)
 
-    def reduce(self, companies: DataFrame, reducer: Reducer) -> DataFrame:
-        """Per row of `with_terms` and scenario: its columns, `n_shocks`, and the reducer's numbers as `summary`."""
+    def reduce(self, companies: DataFrame, reducer: Reducer, merges: Sequence[str] = ()) -> DataFrame:
+        """Per distinct row of `with_terms` and scenario: its columns, `n_shocks`, and the reducer's numbers as `summary`.
+
+        `merges` names for each number the SQL aggregate that combines the blocks of a split scenario.
+        """
 
         def summarize(lane: pa.Table, scenario: Scenario) -> list:
-            parts = [reducer(tile, scenario.factors) for tile in tiles(terms_of(lane), len(scenario.ids))]
+            parts = [reducer(tile, scenario) for tile in tiles(terms_of(lane), len(scenario.ids))]
             summary = np.concatenate(parts, dtype=float)
             offsets = np.arange(0, summary.size + 1, summary.shape[1], dtype=np.int32)
             labels = [pa.repeat(value, lane.num_rows) for value in (scenario.name, len(scenario.ids))]
             return [*lane.drop_columns("terms").columns, *labels, pa.ListArray.from_arrays(offsets, summary.ravel())]
 
-        schema = StructType([field for field in companies.schema if field.name != "terms"])
+        schema = StructType([field for field in companies.schema if field.name not in ("terms", "scenario")])
         schema = schema.add("scenario", "string").add("n_shocks", "long").add("summary", ArrayType(DoubleType()))
-        return self.meet(companies, summarize, schema)
+        parts = self.meet(companies, summarize, schema)
+        if not self.is_split:
+            return parts
+        if not merges:
+            raise ValueError("a scenario spans several blocks, so the reducer's numbers need a way to merge")
+        merged = ", ".join(f"{merge}(summary[{number}])" for number, merge in enumerate(merges))
+        by_pair = parts.groupBy(*schema.names[:-2])
+        return by_pair.agg(F.expr("sum(n_shocks) AS n_shocks"), F.expr(f"array({merged}) AS summary"))
 
     def totals(self, companies: DataFrame, names: Sequence[str], add_up: Reducer) -> DataFrame:
         """Per shock, sums over all companies. `add_up` gives those of one tile, as a row for each name."""
 
         def summarize(lane: pa.Table, scenario: Scenario) -> list:
-            sums = sum(add_up(tile, scenario.factors) for tile in tiles(terms_of(lane), len(scenario.ids)))
+            sums = sum(add_up(tile, scenario) for tile in tiles(terms_of(lane), len(scenario.ids)))
             return [scenario.ids, pa.repeat(scenario.name, len(scenario.ids)), *sums]
 
         amounts = ", ".join(f"{name} double" for name in names)

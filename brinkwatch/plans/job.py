@@ -34,8 +34,15 @@ class Job:
     settings: Settings = DEFAULTS
 
     @classmethod
-    def between(cls, spark: SparkSession, input_path: str, output_path: str, settings: Settings = DEFAULTS) -> "Job":
-        inputs = InputFolder(spark, input_path)
+    def between(
+        cls,
+        spark: SparkSession,
+        input_path: str,
+        output_path: str,
+        settings: Settings = DEFAULTS,
+        overrides: str | None = None,
+    ) -> "Job":
+        inputs = InputFolder(spark, input_path, overrides)
         return cls(inputs, Warehouse(spark, output_path, inputs.statement_bytes), settings)
 
     @classmethod

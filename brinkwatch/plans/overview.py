@@ -4,11 +4,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from brinkwatch.functions import exprs
 from brinkwatch.operators import reports
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import attempts_by_table
 from brinkwatch.sources.publication import Publication
-from brinkwatch.sources.schemas import COMPANY_YEAR, COMPOSITE_SCORES, STATEMENT_TABLES, STRESS_RESULTS, Z_SCORES
+from brinkwatch.sources.schemas import (
+    COMPANY_YEAR,
+    COMPOSITE_SCORES,
+    QUARANTINED_ROWS,
+    STATEMENT_TABLES,
+    STRESS_RESULTS,
+    Z_SCORES,
+)
 from brinkwatch.sources.warehouse import Warehouse
 
 # The column whose total serves as each chart dataset's control sum.
@@ -81,3 +89,19 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
         for table in (*STATEMENT_TABLES, Z_SCORES, COMPOSITE_SCORES, STRESS_RESULTS)
     )
     return reduce(DataFrame.union, counted)
+
+
+def import_summary(warehouse: Warehouse) -> DataFrame:
+    """Rows and a control sum per table, status and ticker, over the stored panels and the quarantine.
+
+    The sum is that of a statement's first amount, or of the score. A null ticker shows as the empty one.
+    """
+    summed = {table.name: table.value_columns[0] for table in STATEMENT_TABLES}
+    first_amount = "CASE table_name " + " ".join(f"WHEN '{name}' THEN '{column}'" for name, column in summed.items())
+    entries = warehouse.read(QUARANTINED_ROWS).selectExpr(
+        "table_name", "status", "coalesce(ticker, '') AS ticker", "n_rows", f"amounts[{first_amount} END] AS amount"
+    )
+    for name, column in (summed | {Z_SCORES.name: "z_score", COMPOSITE_SCORES.name: "composite_score"}).items():
+        entries = entries.union(warehouse.read(name).selectExpr(f"'{name}'", "'stored'", "ticker", "1L", column))
+    by_ticker = entries.groupBy("table_name", "status", "ticker")
+    return by_ticker.agg(*exprs("sum(n_rows) AS n_rows", "coalesce(sum(n_rows * amount), 0D) AS total"))

@@ -5,14 +5,16 @@ any stage can run alone, run again, or be stopped at any moment.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.operators import backfill, composite, coverage, feed, feed_audit, reports, z_history, zscores
+from brinkwatch.operators import backfill, composite, coverage, keys, reports, z_history, zscores
 from brinkwatch.operators.stress import losses, outcomes, vulnerability
 from brinkwatch.operators.stress.shocks import Shocks
 from brinkwatch.plans.current import chart_datasets, current_results, latest_scores
+from brinkwatch.plans.delivery import Delivery
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.saved_model import saved_model_scores
 from brinkwatch.session import concurrently
@@ -21,33 +23,42 @@ from brinkwatch.sources.schemas import (
     COMPOSITE_SCORES,
     CREDIT_LOSSES,
     FETCH_LOG,
+    QUARANTINED_ROWS,
     RANKING_HISTORY,
-    REJECTED_ITEMS,
     STATEMENT_ITEMS,
     STATEMENT_TABLES,
     STRESS_RESULTS,
     Z_SCORES,
 )
 from brinkwatch.sources.scratch import materialize
-from brinkwatch.sources.warehouse import Change, Replace, Upsert
+from brinkwatch.sources.warehouse import Change, Create, Patch, Replace, Upsert
 
 Stage = Callable[[Job], list[Change]]
 
 
 def load(job: Job) -> list[Change]:
     """Upsert the landed feed into the four statement tables, quarantine the rest, and note each company's status."""
-    items, fetch_log, companies = (job.inputs.landed(table).rows for table in (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
-    batch, rejected = concurrently(
-        job.spark,
-        [
-            lambda: materialize(feed.load_batch(items, fetch_log, companies)),
-            lambda: materialize(feed.rejected_items(items, companies)),
-        ],
-    )
+    delivery = Delivery.read(job)
+    return [*delivery.statement_changes(), *delivery.records()]
+
+
+def load_with_ledger(job: Job) -> list[Change]:
+    """As `load`, and store with it what became of every delivered row, fetch by fetch."""
+    delivery = Delivery.read(job)
+    return [*delivery.statement_changes(), *delivery.records(), *delivery.ledger()]
+
+
+def import_tables(job: Job) -> list[Change]:
+    """Upsert the input folder's own company-year files. The last row of each key is stored and the rest quarantined."""
+    delivered = [table for table in STATEMENT_TABLES if job.inputs.has(table)]
+    if not delivered:
+        raise FileNotFoundError(f"{job.inputs.folder.path} has none of the statement tables")
+    settlers = [partial(keys.settle_keys, job.inputs.in_order(table), table) for table in delivered]
+    kept, set_aside = zip(*concurrently(job.spark, settlers))
     return [
-        *(Upsert(table, batch, initial=job.opening_rows(table)) for table in STATEMENT_TABLES),
-        Upsert(REJECTED_ITEMS, rejected),
-        Replace("ingest_status", feed_audit.load_status(batch, rejected, fetch_log, companies)),
+        *map(Upsert, delivered, kept),
+        *(Create(table) for table in STATEMENT_TABLES if table not in delivered),
+        Patch(QUARANTINED_ROWS, reduce(DataFrame.union, set_aside)),
     ]
 
 
@@ -125,8 +136,10 @@ STAGES: dict[str, Stage] = {
     for stage in (load, load_report, z_scores, composite_scores, stress_results, score_reports, chart_data)
 }
 OPTIONAL_STAGES: dict[str, Stage] = {
-    stage.__name__: stage for stage in (credit_losses, ranking_history, saved_model_scores)
+    stage.__name__: stage
+    for stage in (load_with_ledger, import_tables, credit_losses, ranking_history, saved_model_scores)
 }
+IMPORTING = (import_tables, z_scores, composite_scores)
 
 
 def _replace(job: Job, builders: Mapping[str, Callable[[], DataFrame]]) -> list[Change]:

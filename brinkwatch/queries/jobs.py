@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brinkwatch.operators.composite import metric_panel
 from brinkwatch.operators.coverage import side_by_side
+from brinkwatch.operators.learning.drift import input_drift
 from brinkwatch.parameters import Settings
-from brinkwatch.plans import overview, publishing, refresh, saved_model, stages
+from brinkwatch.plans import incremental, overview, publishing, refresh, saved_model, stages
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import run_all, run_stages
-from brinkwatch.sources.schemas import COMPOSITE_SCORES, CREDIT_LOSSES, RANKING_HISTORY, STRESS_RESULTS, Z_SCORES
+from brinkwatch.sources.schemas import (
+    COMPOSITE_SCORES,
+    CREDIT_LOSSES,
+    LOAD_LEDGER,
+    LOAD_TOTALS,
+    RANKING_HISTORY,
+    STRESS_RESULTS,
+    Z_SCORES,
+)
 
 _SCORING = (stages.z_scores, stages.composite_scores)
 _SUPPLIED = Settings(shock_source="supplied")
@@ -99,3 +109,24 @@ def credit_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job.trial(spark, data_dir, _SUPPLIED)
     run_stages(job, stages.credit_losses)
     return job.warehouse.read(CREDIT_LOSSES)
+
+
+def incremental_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed quarter by quarter, rescoring only what each load changes, and show every change with its cause."""
+    return incremental.apply_quarters(Job.trial(spark, data_dir))
+
+
+def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, and show the rows that the load counted on its way as read, usable and rejected."""
+    return _after(spark, data_dir, stages.load).warehouse.read(LOAD_TOTALS).drop("load_id")
+
+
+def load_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, and show for each fetch how many of its rows were loaded, repeated, rejected or passed over."""
+    return _after(spark, data_dir, stages.load_with_ledger).warehouse.read(LOAD_LEDGER).drop("load_id")
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, and show how far each year's scoring inputs lie from those of the panel before the load."""
+    job = _after(spark, data_dir, stages.load)
+    return input_drift(metric_panel(job.opening_statements()), metric_panel(job.statements()))

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from brinkwatch.operators import charts, composite, zscores
 from brinkwatch.operators.companies import listed, slice_of
 from brinkwatch.operators.distributed.picks import latest_year
-from brinkwatch.operators.stress import distribution, draws, outcomes, portfolio, vulnerability, what_if
+from brinkwatch.operators.stress import backtest, distribution, draws, outcomes, portfolio, vulnerability, what_if
 from brinkwatch.operators.stress.shocks import Shocks
-from brinkwatch.parameters import DEFAULTS
+from brinkwatch.parameters import DEFAULTS, Simulation
 from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.schemas import BALANCE_SHEET, COMPANIES, INCOME_STATEMENT, SCENARIOS, SUPPLIED_SHOCKS
 
+_DEEP_SIMULATION = Simulation(draws=50_000)
+_DEEP_BLOCK_SHOCKS = 25_000
+
 
 def _latest(inputs: InputFolder, *amounts: str) -> DataFrame:
     return composite.latest_scores(composite.metric_panel(inputs.statements()), *amounts)
@@ -140,3 +143,16 @@ def approx_sector_stress_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     """Approximate median and tail of stressed Z per sector and scenario, pooled over companies and shocks."""
     inputs = InputFolder(spark, data_dir)
     return portfolio.sector_quantiles(_latest(inputs), inputs.read(COMPANIES), _supplied(inputs))
+
+
+def stress_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, per scenario and year, real Z-scores a year later fell below the stressed median and tails."""
+    inputs = InputFolder(spark, data_dir)
+    return backtest.stress_backtest(zscores.z_scores(inputs.statements()), _supplied(inputs))
+
+
+def extreme_tail_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's exact Z-score at odds of 1 in 200 and 1 in 1,000, from 50,000 draws shared out among tasks."""
+    inputs = InputFolder(spark, data_dir)
+    shocks = Shocks(draws.normal_draws(inputs.read(SCENARIOS), _DEEP_SIMULATION), _DEEP_BLOCK_SHOCKS)
+    return outcomes.extreme_tails(_latest(inputs), shocks)

@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.brinkwatch.broadcastBytes"
 TASK_ROWS = "spark.brinkwatch.taskRows"
 BUCKETS = "spark.brinkwatch.buckets"
+CSV_BY_LINES = "spark.brinkwatch.csvByLines"
 
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",

@@ -19,31 +19,55 @@ class Statements(NamedTuple):
     market: DataFrame
 
 
+class Source(NamedTuple):
+    """The folder that holds a table, and the table's file or subfolder in it."""
+
+    folder: Folder
+    name: str
+    file_format: str
+
+    @property
+    def pattern(self) -> str:
+        return self.folder.pattern(self.name)
+
+
 class InputFolder:
-    """Tables stored as `<name>.parquet`, `<name>.csv` or `<name>.json`, each a file or a folder of files."""
+    """Tables stored as `<name>.parquet`, `<name>.csv` or `<name>.json`, each a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A table in the folder `overrides` is read in place of this folder's, for trying out other scenarios or lists.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, overrides: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._searched = [self.folder] if overrides is None else [Folder(spark, overrides), self.folder]
         self._landed: dict[str, Landed] = {}
 
-    def format_of(self, table: Table) -> str | None:
-        """The format in which the folder holds the table, if it does."""
-        return next((suffix for suffix in FORMATS if self.folder.exists(f"{table.name}.{suffix}")), None)
+    def source_of(self, table: Table) -> Source | None:
+        places = (Source(folder, f"{table.name}.{suffix}", suffix) for folder in self._searched for suffix in FORMATS)
+        return next((source for source in places if source.folder.exists(source.name)), None)
 
     def has(self, table: Table) -> bool:
-        return self.format_of(table) is not None
+        return self.source_of(table) is not None
+
+    def _read(self, table: Table, in_order: bool = False) -> Landed:
+        source = self.source_of(table)
+        if source is None:
+            raise FileNotFoundError(f"{self.folder.path} has no {table.name} table ({', '.join(FORMATS)})")
+        return read_landed(self.spark, source.pattern, table, source.file_format, in_order)
 
     def landed(self, table: Table) -> Landed:
         """The table's readable rows together with its unreadable records."""
         if table.name not in self._landed:
-            file_format = self.format_of(table)
-            if file_format is None:
-                raise FileNotFoundError(f"{self.folder.path} has no {table.name} table ({', '.join(FORMATS)})")
-            path = self.folder.pattern(f"{table.name}.{file_format}")
-            self._landed[table.name] = read_landed(self.spark, path, table, file_format)
+            self._landed[table.name] = self._read(table)
         return self._landed[table.name]
 
+    def in_order(self, table: Table) -> DataFrame:
+        """The table's readable rows, each with its `source_file` and its `position` there."""
+        rows, unreadable = self._read(table, in_order=True)
+        self._landed[table.name] = Landed(rows.select(*table.columns), unreadable)
+        return rows
+
     def read(self, table: Table) -> DataFrame:
         """The table's readable rows. Jobs quarantine any others, which `unreadable` gives."""
         rows, unreadable = self.landed(table)
@@ -60,8 +84,8 @@ class InputFolder:
 
     def statement_bytes(self) -> int:
         """The size of the files of the statement tables and the feed."""
-        formats = {table.name: self.format_of(table) for table in (*STATEMENT_TABLES, STATEMENT_ITEMS)}
-        return sum(self.folder.size(f"{name}.{suffix}") for name, suffix in formats.items() if suffix)
+        sources = map(self.source_of, (*STATEMENT_TABLES, STATEMENT_ITEMS))
+        return sum(source.folder.size(source.name) for source in sources if source)
 
     def fingerprint(self, table: Table, by_content: bool = False) -> str:
         """Text that changes with the table: with its rows, or else with the name, size or time of any of its files.
@@ -74,6 +98,6 @@ class InputFolder:
             rows = self.landed(table).rows
         else:
             listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            rows = listing.load(self.folder.pattern(f"{table.name}.{self.format_of(table)}")).drop("content")
+            rows = listing.load(self.source_of(table).pattern).drop("content")
         row_hash = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')))"
         return " ".join(map(str, rows.selectExpr("count(*)", f"sum(CAST({row_hash} AS DECIMAL(20)))").first()))

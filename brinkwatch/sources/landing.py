@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinkwatch.sources.csv_records import RECORD, read_records, settle_edges
+from brinkwatch.session import CSV_BY_LINES
 from brinkwatch.sources.schemas import Table
 from brinkwatch.sources.scratch import scratch_folder
 
@@ -17,8 +17,12 @@ FORMATS = ("parquet", "csv", "json")
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # RFC 4180 quoting. Spaces belong to the value.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"parquet": {}, "csv": {"header": True} | _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
+# A CSV file whose values may hold line breaks is read by one task, so none is written very large.
+_CSV_FILES = {"header": True, "maxRecordsPerFile": 1_000_000}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_FILES | _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
 _KEEP_UNREADABLE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 class Landed(NamedTuple):
@@ -34,19 +38,23 @@ def write_landed(rows: DataFrame, path: str, file_format: str) -> None:
     rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_landed(spark: SparkSession, path: str, table: Table, file_format: str) -> Landed:
+def read_landed(spark: SparkSession, path: str, table: Table, file_format: str, in_order: bool = False) -> Landed:
     """Read a file or folder with the table's schema, setting aside the records that cannot be parsed.
 
+    With `in_order`, rows also have their `source_file` and a `position` that ascends within it.
+
     Text is parsed once, in full, into scratch Parquet. Later reads are columnar, and whether a record counts as
     readable does not depend on which columns a query happens to select.
     """
     _check(file_format)
     if file_format == "parquet":
-        return Landed(spark.read.schema(table.ddl).parquet(path))
+        rows = spark.read.schema(table.ddl).parquet(path)
+        place = ["_metadata.file_path AS source_file", "_metadata.row_index AS position"]
+        return Landed(rows.selectExpr(*table.columns, *place) if in_order else rows)
 
-    parsed = _parsed_csv(spark, path, table) if file_format == "csv" else _parsed_json(spark, path, table)
+    parsed = _stored((_parsed_csv if file_format == "csv" else _parsed_json)(spark, path, table))
     return Landed(
-        parsed.where("raw_text IS NULL").select(*table.columns),
+        parsed.where("raw_text IS NULL").select(*table.columns, *(["source_file", "position"] if in_order else [])),
         parsed.where("raw_text IS NOT NULL").select("source_file", "raw_text").distinct(),
     )
 
@@ -57,29 +65,34 @@ def _stored(records: DataFrame) -> DataFrame:
     return records.sparkSession.read.schema(records.schema).parquet(folder.pattern("parsed"))
 
 
+def _placed(records: DataFrame) -> DataFrame:
+    position = "array(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+    return records.selectExpr("*", "_metadata.file_path AS source_file", position)
+
+
 def _parsed_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    reader = spark.read.schema(f"{table.ddl}, raw_text string").options(**_KEEP_UNREADABLE)
-    return _stored(reader.json(path).selectExpr("*", "_metadata.file_path AS source_file"))
+    return _placed(spark.read.schema(f"{table.ddl}, raw_text string").options(**_KEEP_UNREADABLE).json(path))
 
 
 def _parsed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Each file is read by one task, or by many where the session declares that no value holds a line break.
+
+    A quote that is left open swallows the lines after it into one unreadable record. Those lines are parsed again one
+    by one, so that only the open one, and any that belong to a longer record, are set aside.
+    """
     # With a null marker that no value equals, only an unquoted empty field is null and "" stays empty text.
-    options = _CSV_DIALECT | _KEEP_UNREADABLE | {"nullValue": uuid.uuid4().hex}
-
-    def with_fields(records: DataFrame) -> DataFrame:
-        fields = F.from_csv(F.expr(f"IF(kind = '{RECORD}', text, NULL)"), f"{table.ddl}, raw_text string", options)
-        return records.withColumn("fields", fields).selectExpr(
-            *(f"fields.{column}" for column in table.columns),
-            "IF(fields IS NULL OR fields.raw_text IS NOT NULL, text, NULL) AS raw_text",
-            "source_file",
-            "edge",
-        )
-
-    parsed = _stored(with_fields(read_records(spark, path, table.columns)))
-    edges = parsed.where("edge IS NOT NULL").selectExpr("source_file", "edge", "raw_text AS text")
-    if edges.isEmpty():
-        return parsed
-    return parsed.where("edge IS NULL").union(_stored(with_fields(settle_edges(edges, len(table.columns)))))
+    schema, options = f"{table.ddl}, raw_text string", _CSV_DIALECT | _KEEP_UNREADABLE | {"nullValue": uuid.uuid4().hex}
+    by_lines = spark.conf.get(CSV_BY_LINES, "false").lower() == "true"
+    reader = spark.read.schema(schema).options(**options, header=True, enforceSchema=False, multiLine=not by_lines)
+    swallowed = f"IF(raw_text RLIKE r'{_WELL_QUOTED}', NULL, array_remove(split(raw_text, r'\\r?\\n'), ''))"
+    lines = _placed(reader.csv(path)).selectExpr("*", f"posexplode_outer({swallowed}) AS (line_no, line)")
+    parsed = lines.withColumn("alone", F.from_csv(F.expr(f"IF(line RLIKE r'{_WELL_QUOTED}', line, NULL)"), schema, options))
+    return parsed.selectExpr(
+        *(f"IF(line IS NULL, {column}, alone.{column}) AS {column}" for column in table.columns),
+        "CASE WHEN line IS NULL THEN raw_text WHEN alone IS NULL OR alone.raw_text IS NOT NULL THEN line END AS raw_text",
+        "source_file",
+        "array_append(position, bigint(coalesce(line_no, 0))) AS position",
+    )
 
 
 def all_unreadable(landings: Iterable[Landed]) -> DataFrame | None:

@@ -185,6 +185,27 @@ RANKING_HISTORY = declare(
     previous_rank="bigint",
     previous_assessment="string",
 )
+SCORE_CHANGES = declare(
+    "score_changes",
+    ["load_end", *COMPANY_YEAR],
+    load_end="date",
+    ticker="string",
+    year="int",
+    cause="string",
+    **doubles("z_score", "composite_score", "distress_probability"),
+)
+
+# Accounts of the loads.
+
+LOAD_TOTALS = declare(
+    "load_totals", ["load_id"], load_id="string", n_read="bigint", n_usable="bigint", n_rejected="bigint"
+)
+LEDGER_COUNTS = dict.fromkeys(
+    ["n_read", "n_repeated", "n_rejected", "n_other_label", "n_passed_over", "n_corrected", "n_unreadable", "n_loaded"],
+    "bigint",
+)
+LOAD_LEDGER = declare("load_ledger", ["load_id", "fetch_id"], load_id="string", fetch_id="bigint", **LEDGER_COUNTS)
+LEDGER_TOTALS = declare("load_ledger_totals", ["load_id"], load_id="string", **LEDGER_COUNTS)
 
 # Quarantine.
 
@@ -201,3 +222,15 @@ REJECTED_ITEMS = declare(
     reason="string",
 )
 UNREADABLE_RECORDS = declare("unreadable_records", ["source_file", "raw_text"], source_file="string", raw_text="string")
+QUARANTINED_ROWS = declare(
+    "quarantined_rows",
+    ["row_id"],
+    row_id="string",
+    table_name="string",
+    status="string",
+    source_file="string",
+    ticker="string",
+    year="int",
+    amounts="map<string, double>",
+    n_rows="bigint",
+)

@@ -1,25 +1,22 @@
 """Reading landed files. The awkward values and broken records are made up for these tests."""
 
-import random
-from collections import Counter
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from brinkwatch.sources.csv_records import AT_EDGE, assemble, assemble_split, read_records, settle_edges
+from brinkwatch.session import CSV_BY_LINES
+from brinkwatch.sources import landing
 from brinkwatch.sources.inputs import InputFolder
 from brinkwatch.sources.landing import FORMATS, read_landed, write_landed
 from brinkwatch.sources.schemas import COMPANIES, STATEMENT_ITEMS
 from tests.builders import cell, frame
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, plan_of
 
 AWKWARD_VALUES = [
     *(None, "", " ", "  padded  ", "\ttabbed\t", "null", "NULL", "\\N", "NaN", "#comment"),
     *("1,250", '"', '""', 'say "no"', '","', "back\\slash", "ends with \\", '\\"'),
     *("two\nlines", "\n", "windows\r\nlines", "old mac\rline", "ends with\r", "blank\n\nline"),
-    *("—", "Þalñevnix 株式会社 🏭", "nul\x00inside", "﻿marked", "long " * 20_000),
+    *("—", "Þalñevnix 株式会社 🏭", "nul\x00inside", "﻿marked", "long " * 20_000, "line\n" * 10_001),
 ]
 
 
@@ -70,52 +67,35 @@ def test_a_missing_table_is_named(spark, tmp_path):
         InputFolder(spark, str(tmp_path)).read(COMPANIES)
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "1k"])
-@pytest.mark.parametrize("later_quotes", [False, True])
-def test_an_open_quote_spoils_only_its_own_line(spark, tmp_path, split_bytes, later_quotes):
-    names = [f"two\nlines, {n}\n" if later_quotes and n % 50 == 49 else f"name {n}" for n in range(500)]
-    good = [f"T{n}," + (f'"{name}"' if "," in name else name) + f",{n},Metals\n" for n, name in enumerate(names)]
+def companies_csv(tmp_path, *records: str, newline: str = "\n") -> str:
     path = tmp_path / "companies.csv"
-    path.write_text("".join(["ticker,company_name,display_order,sector\n", 'BAD,"open,1,Metals\n', *good]))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        landed = read_landed(spark, str(path), COMPANIES, "csv")
-        tasks = read_records(spark, str(path), COMPANIES.columns).selectExpr("spark_partition_id()").distinct().count()
-    assert sorted((row.display_order, row.company_name) for row in landed.rows.collect()) == list(enumerate(names))
+    path.write_bytes(newline.join(["ticker,company_name,display_order,sector", *records, ""]).encode())
+    return str(path)
+
+
+@pytest.mark.parametrize(("by_lines", "newline"), [("false", "\n"), ("false", "\r\n"), ("true", "\n")])
+@pytest.mark.parametrize("later_quotes", [False, True])
+def test_an_open_quote_spoils_only_its_own_line(spark, tmp_path, by_lines, newline, later_quotes):
+    names = [f"Works, {n}" if later_quotes and n % 50 == 49 else f"name {n}" for n in range(500)]
+    good = [f"T{n}," + (f'"{name}"' if "," in name else name) + f",{n},Metals" for n, name in enumerate(names)]
+    path = companies_csv(tmp_path, 'BAD,"open,1,Metals', *good, newline=newline)
+    with configured(spark, {CSV_BY_LINES: by_lines, "spark.sql.files.maxPartitionBytes": "1k"}):
+        landed = read_landed(spark, path, COMPANIES, "csv", in_order=True)
+        parsing = landing._parsed_csv(spark, path, COMPANIES)
+        assert (parsing.rdd.getNumPartitions() > 10) == (by_lines == "true")
+    assert [row.company_name for row in landed.rows.orderBy("position").collect()] == names
     assert [row.raw_text for row in landed.unreadable.collect()] == ['BAD,"open,1,Metals']
-    assert tasks > 10 if split_bytes == "1k" else tasks == 1
-
-
-@pytest.mark.parametrize("value", ["plain", '"two\nlines"', '"' + "long\n" * 600 + '"'], ids=["plain", "two", "long"])
-def test_the_edges_of_one_file_are_settled_by_many_tasks(spark, tmp_path, as_if_large, value):
-    records = [f"{n},{value if n % 100 == 0 else 'some plain text'}" for n in range(2000)]
-    path = tmp_path / "values.csv"
-    path.write_text("\n".join(["number,value", *records]))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        found = read_records(spark, str(path), ["number", "value"]).coalesce(4).localCheckpoint()
-    edges = found.where(found.kind == AT_EDGE)
-    settled = settle_edges(edges, 2).selectExpr("text", "spark_partition_id() AS task").collect()
-    assert sorted(row.text for row in settled + found.where(found.kind != AT_EDGE).collect()) == sorted(records)
-    assert max(Counter(row.task for row in settled).values()) < len(settled) / 2
-
-
-def test_edges_settled_apart_give_the_records_of_one_pass(spark, tmp_path):
-    rng = random.Random(1)
-    lines = ["".join(rng.choices('aa,"', k=rng.randrange(6))) + rng.choice(["", "\r"]) for _ in range(1000)]
-    path = tmp_path / "values.csv"
-    path.write_bytes("\n".join(["a,b", *lines]).encode())
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "12"}):
-        found = read_records(spark, str(path), ["a", "b"]).coalesce(4).localCheckpoint()
-    records = found.where(found.kind != AT_EDGE).union(settle_edges(found.where(found.kind == AT_EDGE), 2))
-    assert sorted((row.kind, row.text) for row in records.collect()) == sorted(assemble(lines, 2))
-
-
-@settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.lists(st.text('a,"', max_size=5), max_size=4), min_size=1, max_size=4))
-def test_records_do_not_depend_on_where_a_file_is_split(splits):
-    found = [
-        entry
-        for number, lines in enumerate(splits)
-        for entry in assemble_split(iter(lines), 2, number == 0, number == len(splits) - 1)
-    ]
-    settled = [*(entry for entry in found if entry[0] != AT_EDGE), *assemble((t for k, t in found if k == AT_EDGE), 2)]
-    assert sorted(settled) == sorted(assemble((line for lines in splits for line in lines), 2))
+    assert not any(step in plan_of(parsing) for step in ("Python", "Arrow", "Exchange"))
+
+
+def test_a_record_of_two_lines_behind_an_open_quote_is_set_aside_and_not_lost(spark, tmp_path):
+    path = companies_csv(tmp_path, 'BAD,"open,1,Metals', "A,a,2,Metals", 'B,"two\nlines",3,Metals', 'C,"c\nd",4,Metals')
+    landed = read_landed(spark, path, COMPANIES, "csv")
+    assert {row.ticker: row.company_name for row in landed.rows.collect()} == {"A": "a", "C": "c\nd"}
+    assert {row.raw_text for row in landed.unreadable.collect()} == {'BAD,"open,1,Metals', 'B,"two', 'lines",3,Metals'}
+
+
+def test_lines_inside_a_well_quoted_value_never_become_rows(spark, tmp_path):
+    record = 'A,"first\nB,inside,2,Metals\nlast",not a number,Metals'
+    landed = read_landed(spark, companies_csv(tmp_path, record), COMPANIES, "csv")
+    assert landed.rows.isEmpty() and [row.raw_text for row in landed.unreadable.collect()] == [record]

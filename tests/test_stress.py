@@ -1,19 +1,22 @@
 """Stress results against a direct computation on the stressed amounts, in few large tasks and in many small ones."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brinkwatch.operators import composite
-from brinkwatch.operators.stress import distribution, draws, losses, outcomes, portfolio, what_if
-from brinkwatch.operators.stress.shocks import Shocks
-from brinkwatch.operators.zscores import BOOK_AMOUNTS
-from brinkwatch.parameters import Simulation
+from brinkwatch.operators.stress import backtest, distribution, draws, losses, outcomes, portfolio, selection, what_if
+from brinkwatch.operators.stress.shocks import Shocks, with_terms
+from brinkwatch.operators.zscores import BOOK_AMOUNTS, z_scores
+from brinkwatch.parameters import ALTMAN, Simulation
 from brinkwatch.session import BROADCAST_BYTES, TASK_ROWS
 from brinkwatch.sources.schemas import COMPANIES, SCENARIOS, SUPPLIED_SHOCKS
-from tests.builders import SMALL_PANEL, company_list, company_year, frame, random_panel, statements
-from tests.support import configured, keyed
+from tests.builders import SMALL_PANEL, company_list, company_year, frame, random_panel, statements, year_with_z
+from tests.support import assert_same_rows, configured, keyed
 
 SHOCK_COLUMNS = ["revenue_shock", "cost_shock", "asset_shock"]
 _RANDOM = np.random.default_rng(11)
@@ -127,7 +130,7 @@ def test_credit_losses_follow_the_portfolios_worst_shocks(latest, shocks, stress
     assert totals["Calm"].tail1_loss == pytest.approx(totals["Calm"].baseline_loss)
 
 
-def test_tasks_follow_the_work_and_an_oversized_scenario_is_refused(spark, scenarios):
+def test_tasks_follow_the_work(spark, scenarios):
     def tasks(n_companies: int, n_draws: int) -> int:
         shocks = Shocks(draws.normal_draws(scenarios, Simulation(n_draws)))
         results = outcomes.stress_results(newest_scores(spark, random_panel(n_companies, [2024])), shocks)
@@ -135,8 +138,55 @@ def test_tasks_follow_the_work_and_an_oversized_scenario_is_refused(spark, scena
 
     with configured(spark, {TASK_ROWS: "1000"}):
         assert tasks(400, 20_000) == 2 * tasks(200, 20_000) > 4 * tasks(200, 1_000) > 4
-    with pytest.raises(ValueError, match="max_per_scenario"):
-        Shocks(draws.normal_draws(scenarios, Simulation(11)), max_per_scenario=10).largest_scenario
+
+
+@pytest.mark.parametrize(
+    "summarize",
+    [
+        outcomes.stress_results,
+        outcomes.tail_risk,
+        outcomes.stressed_probability,
+        partial(outcomes.distress_share_until_stable, step=5, standard_error=0.1),
+        distribution.histogram,
+        distribution.range_bands,
+        losses.credit_losses,
+        portfolio.distress_distribution,
+    ],
+)
+def test_a_scenario_in_many_blocks_gives_the_results_of_one_task(latest, shocks, summarize):
+    in_blocks = Shocks(shocks.rows, block_shocks=12)
+    assert in_blocks.is_split and not shocks.is_split
+    assert_same_rows(summarize(latest, in_blocks), summarize(latest, shocks))
+
+
+def test_no_task_holds_a_whole_large_scenario_and_its_quantiles_are_exact(spark, latest, scenarios):
+    drawn = draws.fat_tailed_draws(scenarios, Simulation(20_000))
+    in_blocks = Shocks(drawn, block_shocks=5_000)
+    with configured(spark, {TASK_ROWS: "50000"}):
+        companies, schema = with_terms(latest, ALTMAN, "ticker"), StructType.fromDDL("scenario string, n long")
+        held = in_blocks.meet(companies, lambda lane, block: [[block.name], [len(block.ids)]], schema)
+        assert max(row[2] for row in held.groupBy("scenario", F.spark_partition_id()).sum("n").collect()) < 7_000
+    results = keyed(outcomes.stress_results(latest, in_blocks), "ticker", "scenario")
+    for scenario in ("Sector Crisis", "Fixed"):
+        values = as_matrix(drawn, scenario)
+        for company in latest.collect():
+            row, z = results[company.ticker, scenario], direct_z(company, values)
+            assert [row.median_z, row.p5_z, row.p1_z] == pytest.approx(np.percentile(z, [50, 5, 1]), abs=1e-12)
+
+
+def test_sort_keys_order_all_doubles():
+    values = np.array([-np.inf, -1e300, -1.0, -5e-324, -0.0, 0.0, 5e-324, 1.0, np.nextafter(1, 2), np.inf])
+    keys = selection.sort_keys(values)
+    assert (keys[:-1] < keys[1:]).all() and (selection.sort_keys(keys).view(float) == values).all()
+
+
+def test_the_backtest_counts_breaches_of_consecutive_years(spark):
+    history = {"FALLS": {2020: 4.0, 2021: 1.0}, "SLIPS": {2020: 2.0, 2021: 1.5, 2022: 1.2}, "GAP": {2019: 3.0, 2021: 0.1}}
+    rows = [year_with_z(ticker, year, z) for ticker, years in history.items() for year, z in years.items()]
+    # Z is all revenue, so these shocks leave 50%, 80% and 100% of it: a median of 80% and tails of 53% and 50.6%.
+    shocks = Shocks(frame(spark, SUPPLIED_SHOCKS, [(n, "Slump", r, 0.0, 0.0) for n, r in enumerate([-0.5, -0.2, 0.0])]))
+    found = backtest.stress_backtest(z_scores(statements(spark, rows)), shocks)
+    assert sorted(map(tuple, found.collect())) == [("Slump", 2020, 2, 2, 1, 1, 2, 1), ("Slump", 2021, 1, 0, 0, 0, 0, 0)]
 
 
 def test_pooled_quantiles_do_not_depend_on_the_size_of_tasks(spark, scenarios):
