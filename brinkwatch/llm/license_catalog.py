@@ -37,18 +37,18 @@ _LONG_LICENSES = [
     ("CC0-1.0", "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572"),
     ("GFDL-1.2", "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552"),
     ("GFDL-1.3", "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff"),
-    ("GPL-1.0", "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644"),
+    ("GPL-1.0", "d1495eb073d4eff50caabc109d9a975343323e25072147f779ceb093736538cf"),
     ("GPL-1.0", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
-    ("GPL-2.0", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-2.0", "a5f77fc3fca1e8949c299d029ebf7ff26b6de6aadca993cb49a50a1b839f9d22"),
     ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
-    ("GPL-3.0", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("GPL-3.0", "c92a94459392db9c9c4a25fea9ef14c9734631cf426bdd7660605d6cd683bdc2"),
     ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
     ("LGPL-2.0", "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af"),
     ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
     ("LGPL-2.1", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
     ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
     ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
-    ("MPL-1.1", "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"),
+    ("MPL-1.1", "22c78dc979160b953caa2c3d4909d90cb7b93b025773a2193047e9bb8f673686"),
     ("MPL-2.0", "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"),
 ]
 _SUBJECTS = ["", "This work is", "This file is", "This project is", "This software is"]
@@ -79,7 +79,9 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
     """Short licences in full, with and without a title, long ones by digest, and the usual one-line notices."""
     titles = sorted(set(_titles()))
     texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved")]
-    texts += [(name, f"SPDX-License-Identifier: {name}") for name in dict(titles)]
+    identifiers = [*dict(titles)]
+    identifiers += [f"{name}-{scope}" for name in identifiers if "GPL-" in name for scope in ("only", "or-later")]
+    texts += [(name, f"SPDX-License-Identifier: {name}") for name in identifiers]
     for path in files(__package__).joinpath("license_texts").iterdir():
         name, body = path.name.removesuffix(".txt"), path.read_text("utf-8")
         own = [title for identifier, title in titles if identifier == name]

@@ -1,7 +1,7 @@
 """Recognise licences by the digest of their canonical text, in Spark SQL.
 
-The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list numbers, copyright lines
-and equivalent spellings make no difference, and every other word does.
+The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list numbers, copyright
+statements and equivalent spellings make no difference. Every other word does, also on the line of such a statement.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -48,19 +48,31 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A wrapped sentence may also begin with "copyright", so a sign, a year or a placeholder has to follow.
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}©(]*+(copyright[\s:]*+(\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*+\d{4})"
+# Words that belong to terms of use and not to a holder's name. A copyright statement ends before the first of them.
+_TERMS_WORDS = r"""all\s+rights are be commercial confidential distributed everyone forbidden is licen[cs]ed? may must no
+    non noncommercial not only permission permitted prohibited proprietary redistribution released shall spdx this use
+    you"""
+# What follows "copyright" in a licence's own sentences, which wrapping may bring to the start of a line.
+_PROSE_WORDS = r"""and as disclaimer doctrines for holders? in interest laws? licen[cs]es? line notices? of on or owners?
+    protection resulting statements? the\s+library the\s+software to treaty"""
+_TERM, _PROSE = (rf"\b(?:{'|'.join(words.split())})\b(?![@>])" for words in (_TERMS_WORDS, _PROSE_WORDS))
+_NAME = rf"(?:(?!{_TERM}|[.;!]\s).)*+"
+_MARKED = r"copyright[\s:]*+(?=\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*+\d{4}"
+_UNMARKED = rf"^[^\p{{L}}\p{{N}}]*+copyright:?\s++(?!{_TERM}|{_PROSE})(?=\p{{L}})"
+# After an initial or an abbreviation, one more word can complete the name. A longer sentence stands for itself.
+_AFTER_DOT = rf"(?<=[\s.]\p{{L}}|inc|ltd|corp|\sco|\s[dj]r)\.\s++(?!{_TERM})\p{{L}}*+(?=\s*+(?:\P{{L}}|and\b|$))"
+_COPYRIGHT_STATEMENT = rf"(?:{_MARKED}|{_UNMARKED}){_NAME}(?:{_AFTER_DOT}{_NAME})*+"
 _LIST_NUMBER = r"^[^\p{L}\p{N}]*+(\d{1,2}|[a-z]|[ivx]{1,4})[.)]\s+(?=\S)"
 _RESERVATION = "allrightsreserved"
 
 
 def _canonical_line(line: Column) -> Column:
     spelling = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))
-    unnumbered = F.substr(line, F.length(F.regexp_extract(line, _LIST_NUMBER, 0)) + 1)
-    words = F.split(unnumbered, r"[^\p{L}\p{N}]+")
+    may_state = line.contains("copyright") | line.contains("©") | line.contains("(c)")
+    rest = F.when(may_state, F.regexp_replace(line, _COPYRIGHT_STATEMENT, "")).otherwise(line)
+    words = F.split(F.substr(rest, F.length(F.regexp_extract(rest, _LIST_NUMBER, 0)) + 1), r"[^\p{L}\p{N}]+")
     usual = F.transform(words, lambda word: F.when(word.isin(*EQUIVALENT_SPELLINGS), spelling[word]).otherwise(word))
-    reservation = F.when(line.contains("all rights reserved"), _RESERVATION).otherwise("")
-    return F.when(line.rlike(_COPYRIGHT_LINE), reservation).otherwise(F.array_join(usual, ""))
+    return F.array_join(usual, "")
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -70,9 +82,9 @@ def _canonical_lines(text: Column) -> Column:
 
 def _whole_digest(lines: Column) -> Column:
     """Above a licence, a reservation of rights belongs to the copyright line and is left out with it."""
-    bare = F.when(F.array_contains(lines, _RESERVATION), _RESERVATION).otherwise("")
-    has_terms = F.exists(lines, lambda line: ~line.isin("", _RESERVATION))
-    return F.sha2(F.when(has_terms, F.array_join(F.array_remove(lines, _RESERVATION), "")).otherwise(bare), 256)
+    whole = F.array_join(lines, "")
+    terms = F.replace(whole, F.lit(_RESERVATION))
+    return F.sha2(F.when(terms != "", terms).otherwise(F.substring(whole, 1, len(_RESERVATION))), 256)
 
 
 def canonical_digest(text: Column) -> Column:
@@ -96,7 +108,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     Returns doc_id, `canonical_sha256`, `text_license` (the licence that the entire text is, else null) and `licenses`
     (that one and those whose notice fills a line, sorted). Null and empty texts match nothing. Rows that agree in
-    doc_id, null included, and in canonical text give one row. Other columns are ignored, and no text is shuffled.
+    doc_id, null included, and in canonical text give one row. Texts of any length are read whole and not shuffled.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     lines = docs.select("doc_id", F.explode(F.array(_canonical_lines(F.col("text")))).alias("lines"))
     digests = lines.withColumn("canonical_sha256", _whole_digest(F.col("lines"))).selectExpr(

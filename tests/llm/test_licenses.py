@@ -1,13 +1,15 @@
 import textwrap
 from importlib.resources import files
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from brinkwatch.llm import queries
 from brinkwatch.llm.license_catalog import read_license_folder, standard_licenses
 from brinkwatch.llm.licenses import scan_licenses
 from tests.llm.texts import ODD_TEXTS, corpus, prose, with_clashes
-from tests.support import keyed, plan_of
+from tests.support import keyed, plan_of, sample_dir
 
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
@@ -33,6 +35,47 @@ def test_entire_texts_match_despite_form_but_not_despite_wording(spark, any_size
     assert [found[n].text_license for n in range(len(cases))] == list(cases.values())
 
 
+def test_a_copyright_statement_goes_and_the_rest_of_its_line_counts(spark):
+    mit = full_text("MIT")
+    # The copyright holders are made up.
+    statements = [
+        "Copyright The Example Authors",
+        "Copyright Example Inc. 2019",
+        "Copyright (c) 2018-2020 Jo Q. Example <jo@example.no>",
+        "copyright 2020 jdoe and contributors.",
+        "© 2021 Example & Co. All rights reserved.",
+    ]
+    one_line, cases = " ".join(mit.split()), {}
+    for statement, form in product(statements, (str, str.upper)):
+        cases |= dict.fromkeys(map(form, [f"{statement}\n\n{mit}", f"{statement} {one_line}", f"{mit}\n{statement}"]), "MIT")
+    cases[f"MIT License Copyright (c) 2020 Some One {one_line}"] = "MIT"
+    for addition in (". Commercial use is forbidden.", ". Military applications excluded.", ", not for resale"):
+        cases[f"{mit}\nCopyright 2020 A B{addition}"] = None
+    cases |= {f"// SPDX-License-Identifier: {name}": name for name in ("GPL-3.0-or-later", "GPL-2.0-only")}
+    found = keyed(scan_licenses(corpus(spark, list(cases)), standard_licenses(spark)), "doc_id")
+    assert {text[:50] + text[-50:] for n, text in enumerate(cases) if found[n].text_license != cases[text]} == set()
+
+
+def test_the_report_finds_the_notices_of_the_sample(spark):
+    notices = {
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the MIT License.": "MIT",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    }
+
+    def letters(text: str) -> str:
+        return "".join(filter(str.isalnum, text.lower()))
+
+    folder, known = sample_dir("sf0.01"), {letters(notice): name for notice, name in notices.items()}
+    found = keyed(queries.document_licenses(spark, folder), "doc_id")
+    for doc in queries.read_table(spark, folder, "documents").collect():
+        lines = set(map(letters, doc.text.splitlines()))
+        assert found[doc.doc_id].licenses == sorted(known[line] for line in lines & known.keys())
+    assert any(row.licenses for row in found.values())
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian installs")
 def test_long_licences_match_by_digest_with_or_without_their_appendix(spark):
     cases = {}
