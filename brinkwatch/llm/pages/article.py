@@ -1,16 +1,18 @@
 """Which slots of a matched page hold its article.
 
-The wrapper knows what the host's pages have in each place. Constant texts are template, slots that are mostly links
-are menus, and repeated records that open with a short byline are reader comments. Markup that names its part, such as
-`<nav>` or `class="ad"`, is believed as well. The article is the container in which the remaining prose gathers.
+The wrapper knows what the host's pages have in each place. Constant texts are template, unless they are the heading or
+label of varying prose. Slots that are mostly links are menus, and repeated records that follow an article and open with
+a byline are reader comments. Markup that names its part, such as `<nav>` or `class="ad"`, is believed as well. The
+article is the container in which the remaining prose gathers.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from brinkwatch.llm.pages.markup import CONTAINERS, HEADINGS, LANDMARKS, TEXT, Node, holds_landmark, walk
-from brinkwatch.llm.pages.wrappers import Term
+from brinkwatch.llm.pages.wrappers import Term, text_hash
 
 MIN_CONSTANT_PAGES = 3
 MAX_LINK_SHARE = 0.6
@@ -19,6 +21,9 @@ DOMINANT_SHARE = 0.6
 # Prose counts more near a headline or in an article element, and less where it is cut up into repeated boxes.
 LANDMARK_WEIGHT = 4
 RECORD_WEIGHT = 0.25
+_LABEL_TAGS = HEADINGS | {"caption", "dt", "summary", "th"}
+# A question, or a number such as that of a step, where a comment would have its author.
+_NO_BYLINE = re.compile(r"\?$|^(?:\w+ )?\d{1,3}\b[.:)]?(?:$|(?<=[.:)]) )")
 
 
 class _Prose(NamedTuple):
@@ -38,6 +43,10 @@ def _plain_chars(node: Node) -> int:
     return sum(len(inner.text) - inner.link_chars for inner in walk(node))
 
 
+def _opening(node: Node) -> Node | None:
+    return next((inner for inner in walk(node) if inner.key == TEXT), None)
+
+
 def _is_menu(text: Term) -> bool:
     return text.link_chars > MAX_LINK_SHARE * text.chars
 
@@ -45,19 +54,44 @@ def _is_menu(text: Term) -> bool:
 class _Reader:
     def __init__(self, page: Node, terms: dict[Node, Term]):
         self.page, self.terms = page, terms
-        # If all pages of a host carry the same article, that their texts are constant says nothing.
-        varied = self._has_prose_slot(page)
+        self._constants = {term: set(term.constants) for term in set(terms.values())}
+        self._labels: set[Node] = set()
+        self._record_openings = {_opening(node) for node in walk(page) if self._is_record(node)}
+        varied = self._articles_differ()
         self._constant_from = max(MIN_CONSTANT_PAGES, terms[page].count / 2) if varied else float("inf")
 
-    def _has_prose_slot(self, node: Node) -> bool:
-        if node.key == TEXT:
-            return self.terms[node].constant is None and not _is_menu(self.terms[node])
-        return (not node.furniture or self._frames_page(node)) and any(map(self._has_prose_slot, node.children))
+    def _is_constant(self, text: Node) -> bool:
+        constants = self._constants[self.terms[text]]
+        return bool(constants) and text_hash(text) in constants
+
+    def _texts(self, node: Node) -> Iterator[tuple[Node, Node]]:
+        """The texts outside furniture and menus, each with its parent."""
+        for child in node.children:
+            if child.key != TEXT:
+                yield from self._texts(child) if not child.furniture or self._frames_page(child) else ()
+            elif not _is_menu(self.terms[child]):
+                yield child, node
+
+    def _articles_differ(self) -> bool:
+        """Whether the host has several articles. If its pages are copies of one, constant texts say nothing.
+
+        A changing date or counter makes no new article: the headline varies, or more text than any one constant has.
+        """
+        articles = (node for node in walk(self.page) if node.tag == "article" and not self._is_record(node))
+        texts = [pair for article in articles for pair in self._texts(article)] or list(self._texts(self.page))
+        constant = {text for text, _ in texts if self._is_constant(text)}
+        if any(parent.tag == "h1" and text not in constant for text, parent in texts):
+            return True
+        slots = {self.terms[text] for text, _ in texts if text not in constant}
+        usual = sum(slot.chars / slot.pages for slot in slots)
+        varying = usual - sum(len(text.text) for text in constant if self.terms[text] in slots)
+        return varying > max((len(text.text) for text in constant), default=0)
 
     def _frames_page(self, node: Node) -> bool:
         """A layout element may be called "sidebar-left", be a form or be left open, and still hold the article."""
         tags = {inner.tag for inner in walk(node)}
-        return holds_landmark(node, tags) and 2 * _plain_chars(node) > _plain_chars(self.page)
+        may_frame = holds_landmark(node, tags) or node.tag == "form" and not tags.isdisjoint(("article", "p"))
+        return may_frame and 2 * _plain_chars(node) > _plain_chars(self.page)
 
     def _is_record(self, node: Node) -> bool:
         return node.tag in ("article", "div", "li") and self.terms[node].recurs
@@ -65,22 +99,45 @@ class _Reader:
     def _opens_with_byline(self, node: Node) -> bool:
         if len({child.key for child in node.children if child.tag not in ("ol", "ul")}) < 2:
             return False
-        inner = list(walk(node))
-        opening = next((self.terms[text] for text in inner if text.key == TEXT), None)
-        headed = any(block.tag in HEADINGS for block in inner)
-        return not headed and opening is not None and opening.chars <= MAX_BYLINE_CHARS * opening.count
+        opening = _opening(node)
+        if opening is None or _NO_BYLINE.search(opening.text) or any(block.tag in HEADINGS for block in walk(node)):
+            return False
+        return self.terms[opening].chars <= MAX_BYLINE_CHARS * self.terms[opening].count
+
+    def _before_comments(self, node: Node, in_article: bool) -> list[Node]:
+        """The children without reader comments: records with a byline that no paragraph or heading follows.
 
-    def prose(self, node: Node, parent: Node | None = None) -> _Prose | None:
+        Inside an article element, boxes are the article's own, and only a nested article can be a comment.
+        """
+        children = node.children
+        own = max((n + 1 for n, child in enumerate(children) if self._is_own_prose(child)), default=0)
+
+        def is_comment(child: Node) -> bool:
+            may_be = self._is_record(child) and (child.tag == "article" or not in_article)
+            return may_be and self._opens_with_byline(child)
+
+        return children[:own] + [child for child in children[own:] if not is_comment(child)]
+
+    def _is_own_prose(self, node: Node) -> bool:
+        is_passage = (node.tag == "p" or node.tag in HEADINGS) and not node.furniture
+        return is_passage and any(not self._is_constant(text) for text, _ in self._texts(node))
+
+    def prose(self, node: Node, parent: Node | None = None, in_article: bool = False) -> _Prose | None:
         term = self.terms[node]
         if node.key == TEXT:
-            template = term.constant is not None and term.count >= self._constant_from
-            if parent.tag != "h1" and (template or _is_menu(term)):
-                return None
+            template = term.pages >= self._constant_from and self._is_constant(node)
+            if parent.tag != "h1":
+                may_label = parent.tag in _LABEL_TAGS or node in self._record_openings
+                if _is_menu(term) or template and not may_label:
+                    return None
+                if template:
+                    self._labels.add(node)
             return _Prose(node, [], 0 if template else (term.chars - term.link_chars) / term.count, False)
-        is_record = self._is_record(node)
-        if node.furniture and not self._frames_page(node) or is_record and self._opens_with_byline(node):
+        if node.furniture and not self._frames_page(node):
             return None
-        parts = [part for child in node.children if (part := self.prose(child, node))]
+        is_record, in_article = self._is_record(node), in_article or node.tag == "article"
+        children = self._before_comments(node, in_article)
+        parts = [part for child in children if (part := self.prose(child, node, in_article))]
         if not parts:
             return None
         # A short article is still found where the host's long ones are.
@@ -99,9 +156,17 @@ class _Reader:
             if node is body:
                 break
             if node.tag == "h1":
-                found = [n for n in walk(node) if n.key == TEXT and self.terms[n].constant is None] or found
+                found = [n for n in walk(node) if n.key == TEXT and not self._is_constant(n)] or found
         return found
 
+    def without_stray_labels(self, chosen: set[Node]) -> list[Node]:
+        """The chosen texts in page order. A constant label stays only if the text after it does."""
+        kept, next_stays = [], False
+        for text in reversed([node for node in walk(self.page) if node.key == TEXT]):
+            if next_stays := text in chosen and (next_stays or text not in self._labels):
+                kept.append(text)
+        return kept[::-1]
+
 
 def _body(prose: _Prose) -> _Prose:
     """Descend while one container holds most of the prose and no part of the article stands beside it."""
@@ -131,8 +196,7 @@ def article_text(page: Node, terms: dict[Node, Term]) -> str:
     if prose is None:
         return ""
     body = _body(prose)
-    nodes = list(_nodes(body))
-    if not any(node.tag == "h1" for node in nodes):
-        chosen = {*nodes, *reader.headline(body.node)}
-        nodes = [node for node in walk(page) if node in chosen]
-    return "\n\n".join(node.text for node in nodes if node.key == TEXT)
+    chosen = set(_nodes(body))
+    if not any(node.tag == "h1" for node in chosen):
+        chosen.update(reader.headline(body.node))
+    return "\n\n".join(text.text for text in reader.without_stray_labels(chosen))

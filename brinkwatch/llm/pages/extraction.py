@@ -26,8 +26,9 @@ MAX_TERMS = 2000
 MERGE_LANES = 64
 _HOST = r"nullif(lower(regexp_extract(url, r'^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)', 1)), '')"
 _SCHEMA = "host string, wrapper string"
-_TERM_SCHEMA = "host string, path string, count long, chars long, link_chars long, constant long, recurs boolean"
-_TOTALS = ("count", "chars", "link_chars", "constant", "recurs")
+_SUMS = ("count", "pages", "chars", "link_chars")
+_TOTALS = (*_SUMS, "constants", "recurs")
+_TERM_SCHEMA = f"host string, path string, {' long, '.join(_SUMS)} long, constants array<long>, recurs boolean"
 _SLICE_BYTES = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -79,10 +80,13 @@ def _term_rows(samples: DataFrame) -> DataFrame:
             ]
             yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
-    constant = "IF(count(constant) = count(*) AND min(constant) = max(constant), min(constant), NULL) AS constant"
-    sums = (F.sum(name).alias(name) for name in ("count", "chars", "link_chars"))
-    terms = samples.select("host", "html").mapInArrow(of_pages, _TERM_SCHEMA)
-    return terms.groupBy("host", "path").agg(*sums, F.expr(constant), F.bool_or("recurs").alias("recurs"))
+    terms = materialize(samples.select("host", "html").mapInArrow(of_pages, _TERM_SCHEMA))
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    totals = materialize(terms.groupBy("host", "path").agg(*sums, F.bool_or("recurs").alias("recurs")))
+    texts = terms.selectExpr("path", "explode(constants) AS text").groupBy("path", "text").agg(F.count("*").alias("pages"))
+    on_every_page = lookup_join(texts, totals.select("path", "pages"), ["path", "pages"], "left_semi")
+    constants = on_every_page.groupBy("path").agg(F.collect_list("text").alias("constants"))
+    return totals.join(constants, "path", "left").withColumn("constants", F.expr("coalesce(constants, array())"))
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -110,7 +114,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     merged = materialize(partial)
     large_hosts = merged.where("wrapper IS NULL").select("host")
     if large_hosts.isEmpty():
-        terms = _term_rows(samples).limit(0)
+        terms = pages.sparkSession.createDataFrame([], _TERM_SCHEMA).limit(0)
     else:
         terms = materialize(_term_rows(lookup_join(samples, large_hosts, ["host"], "left_semi")))
     return merged.where("wrapper IS NOT NULL").unionByName(terms, allowMissingColumns=True)
@@ -161,7 +165,8 @@ def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) ->
 
     Wrappers are inferred from the pages themselves unless stored ones are given. A page that its wrapper does not
     accept is aligned with it first, and a page with a null or unknown host is its own wrapper. Null or empty html, or
-    a page without prose, gives an empty text. Every row stays, and repeated rows get equal texts.
+    a page without prose, gives an empty text. Every row stays, and repeated rows get equal texts. A page of any length
+    is read whole, a column named `text` is replaced, and an empty table stays empty.
     """
     column = unused_name(pages, "wrapper")
     known = infer_wrappers(pages) if host_wrappers is None else materialize(host_wrappers)

@@ -35,11 +35,23 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts breadcrumb breadcrumbs comment comments complementary
+    contentinfo disqus footer masthead nav navbar newsletter pager pagination popup promo sidebar signup sponsored
+    subscribe toolbar topbar""".split()
 )
+# Words that do so too, but that also name an article's own parts, as in "related-work" or "share-price".
+_AMBIGUOUS_WORDS = frozenset(
+    """alert banner consent cookie cookies copyright dialog foot gdpr header menu modal navigation notice related replies
+    reply search share sharing side social sponsor widget""".split()
+)
+# Words for a place or a shape, which say nothing about the content.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box btn button buttons container content form icon icons inline inner item
+    left link links list main media page panel post posts right section site slot stories this tools top wrap
+    wrapper""".split()
+)
+# Names with these beginnings describe a state or a topic, and not the element's part in the page.
+_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "topic-", "with-")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?][^>]*>?)""", re.S
@@ -74,7 +86,15 @@ def holds_landmark(node: Node, tags: set[str]) -> bool:
     return "main" in tags or "h1" in tags and (node.tag in CONTAINERS or "article" in tags)
 
 
-def _element(tag: str, attributes: str) -> Node:
+def _marks_furniture(name: str, telling: frozenset[str]) -> bool:
+    """Whether a name has one of the `telling` words, or has nothing but words for furniture and its layout."""
+    words = {word.lower() for word in _NAME_WORD.findall(name) if not word.isdigit()} - _LAYOUT_WORDS
+    is_plain = bool(words) and words - _FURNITURE_WORDS <= _AMBIGUOUS_WORDS
+    return not name.startswith(_DESCRIPTIVE) and (is_plain or not telling.isdisjoint(words))
+
+
+def _element(tag: str, attributes: str, in_prose: bool) -> Node:
+    """`in_prose` says that the element is an article, or lies inside one or inside a sentence."""
     if not _MAY_HINT.search(attributes):
         return Node(tag, tag, tag in _FURNITURE_TAGS)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -82,8 +102,8 @@ def _element(tag: str, attributes: str) -> Node:
     names = f"{values.get('class', '')} {values.get('role', '')}".split()
     if tag not in HEADINGS and tag != "p" and values.get("id"):
         names.append(values["id"])
-    roles = " ".join(name for name in names if not name.startswith(("has-", "no-", "with-")))
-    hinted = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(roles))
+    telling = _FURNITURE_WORDS if in_prose or tag == "section" else _FURNITURE_WORDS | _AMBIGUOUS_WORDS
+    hinted = any(_marks_furniture(name, telling) for name in names)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     furniture = bool(hinted or hidden or tag in _FURNITURE_TAGS)
     key = ".".join([tag, *sorted({_SERIAL.sub("", name) for name in names})])
@@ -137,13 +157,14 @@ class _Balancer:
         elif tag in _VOID or tag in _FRAME:
             pass
         elif parent is not None and tag in _BLOCKS:
-            parent.children.append(_element(tag, attributes))
+            parent.children.append(_element(tag, attributes, tag == "article" or self._open_tags["article"] > 0))
             self._push(tag, parent.children[-1])
-        elif parent is None or tag in _CONTROLS or attributes and _element(tag, attributes).furniture:
+        elif parent is None or tag in _CONTROLS or attributes and _element(tag, attributes, True).furniture:
             if not attributes.endswith("/"):
                 self._push(tag, None)
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            is_own_anchor = "#" in attributes and self._open[-1][0] in HEADINGS
+            self._in_link = "href" in attributes.lower() and not is_own_anchor
 
     def end(self, tag: str) -> None:
         if tag == "a" or tag in ("p", "li", "td"):

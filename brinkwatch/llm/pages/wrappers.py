@@ -10,35 +10,37 @@ The keys from the root down name a term, and its totals add up over pages, so th
 
 import json
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import xxhash
 
 from brinkwatch.llm.pages.markup import TEXT, Node
 
-Totals = tuple[int, int, int, int | None, bool]
+Totals = tuple[int, int, int, int, Collection[int], bool]
 
 
 @dataclass(eq=False)
 class Term:
-    """An element around a sequence of groups, or a text, with totals over its `count` occurrences.
+    """An element around a sequence of groups, or a text, with totals over its `count` occurrences on `pages` pages.
 
-    `constant` is the hash of a text that has been the same every time, and None for a slot or an element.
+    `constants` are the hashes of the texts that every one of those pages has here. A repeated text can have some beside
+    varying ones, as when a notice stands among an article's paragraphs.
     `recurs` says that some page has the term in a repeated group, whatever the order in which pages were aligned.
     """
 
     key: str
     groups: list["Group"] = field(default_factory=list)
     count: int = 1
+    pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    constant: int | None = None
+    constants: Collection[int] = ()
     recurs: bool = False
 
     @property
     def totals(self) -> Totals:
-        return self.count, self.chars, self.link_chars, self.constant, self.recurs
+        return self.count, self.pages, self.chars, self.link_chars, sorted(self.constants), self.recurs
 
 
 @dataclass(eq=False)
@@ -92,21 +94,24 @@ def _aligned_groups(ours: deque[Group], theirs: deque[Group]) -> Iterator[Group]
 def align(wrapper: Term, sample: Term) -> Term:
     """Generalise `wrapper`, in place, to accept all that either of the two does. The sample is used up."""
     wrapper.count += sample.count
+    wrapper.pages += sample.pages
     wrapper.recurs |= sample.recurs
     if wrapper.key == TEXT:
         wrapper.chars += sample.chars
         wrapper.link_chars += sample.link_chars
-        if wrapper.constant != sample.constant:
-            wrapper.constant = None
+        wrapper.constants = wrapper.constants and set(wrapper.constants).intersection(sample.constants)
     else:
         wrapper.groups = _folded(list(_aligned_groups(deque(wrapper.groups), deque(sample.groups))))
     return wrapper
 
 
+def text_hash(text: Node) -> int:
+    return xxhash.xxh3_64_intdigest(text.text.encode()) - (1 << 63)
+
+
 def _described(node: Node) -> Term:
     if node.key == TEXT:
-        signed_hash = xxhash.xxh3_64_intdigest(node.text.encode()) - (1 << 63)
-        return Term(TEXT, [], 1, len(node.text), node.link_chars, signed_hash)
+        return Term(TEXT, chars=len(node.text), link_chars=node.link_chars)
     return Term(node.key, _folded([Group({child.key: _described(child)}) for child in node.children]))
 
 
@@ -117,8 +122,11 @@ def describe(page: Node) -> Term:
     while pending:
         group = pending.pop()
         for member in group.members.values():
-            member.recurs = group.repeated
+            member.recurs, member.pages, member.constants = group.repeated, 1, set()
             pending += member.groups
+    for node, term in match(wrapper, page).items():
+        if node.key == TEXT:
+            term.constants.add(text_hash(node))
     return wrapper
 
 
@@ -170,14 +178,14 @@ def with_totals(wrapper: Term, host: str, known: dict[str, Totals]) -> Term:
         whole = Term(term.key, [], *known[path])
         if is_new:
             align(whole, Term(term.key, [], *term.totals))
-        term.count, term.chars, term.link_chars, term.constant, term.recurs = whole.totals
+        term.count, term.pages, term.chars, term.link_chars, term.constants, term.recurs = whole.totals
     return wrapper
 
 
 def pattern(term: Term) -> str:
     """The wrapper for human readers, such as `<ul>(<li>#slot</li>)+</ul>(<p>#constant</p>)?`."""
     if term.key == TEXT:
-        return "#slot" if term.constant is None else "#constant"
+        return "#constant" if term.constants and term.count == term.pages else "#slot"
     parts = []
     for group in term.groups:
         members = [pattern(member) for member in group.members.values()]
@@ -199,8 +207,8 @@ def to_json(wrapper: Term) -> str:
 def from_json(text: str) -> Term:
     def term(plain: list) -> Term:
         groups = [
-            Group({m[0]: term(m) for m in members}, optional, repeated) for optional, repeated, *members in plain[6:]
+            Group({m[0]: term(m) for m in members}, optional, repeated) for optional, repeated, *members in plain[7:]
         ]
-        return Term(plain[0], groups, *plain[1:6])
+        return Term(plain[0], groups, *plain[1:7])
 
     return term(json.loads(text))

@@ -149,6 +149,64 @@ def test_copies_of_one_article_between_changing_menus_and_adverts_keep_their_tex
     assert article_text(page, wrappers.match(wrapper_of(pages), page)) == "Title\n\nText"
 
 
+# Made-up articles, each with the blocks that must come out. {a}, {b} and {c} differ from page to page.
+ARTICLES = {
+    "constant headings": (
+        "<article><h1>{a}</h1><h2>Ingredients</h2><p>{b}</p><h2>Method</h2><p>{c}</p></article>",
+        "{a}|Ingredients|{b}|Method|{c}",
+    ),
+    "table head": ("<h1>{a}</h1><p>{b}<table><tr><th>Size<tr><td>{c}</table>", "{a}|{b}|Size|{c}"),
+    "heading of a menu": ("<h1>{a}</h1><p>{b}<h3>Read on</h3><ul><li><a href=/x>{c}</a></ul><p>{c}", "{a}|{b}|{c}"),
+    "copies beside a date": (
+        "<div><p>One short story that every page of this host tells in the same words.</p></div><div>Day {n}</div>",
+        "One short story that every page of this host tells in the same words.",
+    ),
+    "steps": (
+        "<article><h1>{a}</h1><ol><li><b>Mix</b><p>{b}</p></li><li><b>Bake</b><p>{c}</p></li></ol></article>",
+        "{a}|Mix|{b}|Bake|{c}",
+    ),
+    "numbered steps": (
+        "<h1>{a}</h1><div><b>Step 1</b><p>{b}</p></div><div><b>Step 2</b><p>{c}</p></div>",
+        "{a}|Step 1|{b}|Step 2|{c}",
+    ),
+    "questions": (
+        "<h1>{a}</h1><div class=q><b>Why {n}?</b><p>{b}</p></div><div class=q><b>How?</b><p>{c}</p></div>",
+        "{a}|Why {n}?|{b}|How?|{c}",
+    ),
+    "topic classes": ("<article class='post tag-search tag-ads'><h2>{a}</h2><p>{b}</p></article>", "{a}|{b}"),
+    "section id": ("<h1>{a}</h1><p>{b}</p><section id=related-work><p>{c}</p></section>", "{a}|{b}|{c}"),
+    "furniture inside": ("<article><p>{b}<div class=related-posts>{c}</div><p class=ad-leader>{a}</article>", "{b}"),
+    "inline class": ("<p>{b} <span class=share-price>12.50</span> <span class=share>Send</span>{c}", "{b} 12.50 {c}"),
+    "layout form": ("<form><div><h2>{a}</h2><p>{b}</p><p>{c}</p></div></form>", "{a}|{b}|{c}"),
+    "own anchor": ("<h1>{a}</h1><p>{b}<h2><a href=#more>More on {n}</a></h2><p>{c}", "{a}|{b}|More on {n}|{c}"),
+    "notice": ("<article><h1>{a}</h1><p>{b}<p>Subscribe to our newsletter today<p>{c}</article>", "{a}|{b}|{c}"),
+}
+
+
+def article_pages(name: str, n_pages: int) -> list[tuple[str, list[str]]]:
+    markup, blocks = ARTICLES[name]
+    fills = [{"n": n, "a": prose(n, 5), "b": prose(n + 100, 40), "c": prose(n + 200, 30)} for n in range(n_pages)]
+    return [(f"<nav><a href=/>Home</a></nav>{markup.format(**fill)}", blocks.format(**fill).split("|")) for fill in fills]
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 25])
+@pytest.mark.parametrize("name", ARTICLES)
+def test_no_article_text_is_lost_and_from_three_pages_none_is_added(name, n_pages):
+    made = article_pages(name, n_pages)
+    wrapper = wrapper_of([markup for markup, _ in made])
+    for markup, blocks in made:
+        page = tokenize(markup)
+        found = article_text(page, wrappers.match(wrapper, page)).split("\n\n")
+        assert found == blocks if n_pages >= 3 else set(blocks) <= set(found)
+
+
+def test_constants_among_paragraphs_are_known_also_from_term_rows(spark):
+    made = [(name, *page) for name in ARTICLES for page in article_pages(name, 4)]
+    pages = spark.createDataFrame([(n, f"//{name}", page) for n, (name, page, _) in enumerate(made)], SCHEMA)
+    found = sorted(with_main_text(pages, infer_wrappers(pages, max_terms=3)).collect())
+    assert [row.text.split("\n\n") for row in found] == [blocks for *_, blocks in made]
+
+
 def test_articles_of_different_templates_are_exact(spark, any_size):
     made = [(site, *made_page(site, number)) for site in SITES for number in range(25)]
     pages = spark.createDataFrame(
