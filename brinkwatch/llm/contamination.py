@@ -8,6 +8,7 @@ length. One agreeing bin makes a candidate. Short items have shorter shingles, a
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.llm.frames import ids_and_texts, slices
+from brinkwatch.llm.frames import ids_and_texts, slices, with_computed
 from brinkwatch.llm.words import (
     bounds_of,
     lower_case,
@@ -34,6 +35,9 @@ from brinkwatch.sources.scratch import materialize
 
 _SIZE_PARTITIONS = 32
 _ROUNDING = 1e-9
+# The customary number of words from which a match is no accident, whatever the words.
+SPECIFIC_WORDS = 13
+CHANCE_MATCHES = 0.01
 
 
 @dataclass(frozen=True)
@@ -196,14 +200,47 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment =
 
     `benchmark` has item_id and text. Case and punctuation are ignored. Shingles are counted at the length that the item
     calls for, and even an item of one word is searched. Null or wordless texts match nothing. Null ids are
-    reported as they are, repeated rows count once, and other columns are ignored.
+    reported as they are, repeated rows count once, and texts of any length are searched whole. Other columns are
+    ignored, whatever their names, and an empty table on either side gives an empty result.
     """
     pairs = _leaks(docs, benchmark, containment).drop("text_hash").distinct()
     return pairs.withColumn("containment", F.expr("n_common / n_item_shingles"))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        names, counts = np.unique(_words(batch["text"])[0], return_counts=True)
+        yield pa.record_batch([names.view(np.int64), counts], names=["word", "n"])
+
+
+def _word_lists(batch: pa.RecordBatch) -> list[pa.Array]:
+    names, bounds = _words(batch["text"])
+    return [pa.ListArray.from_arrays(bounds, names.view(np.int64))]
+
+
+def commonplace_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The short items that this corpus could hold by chance, such as "A." or "all of them", so that a match says nothing.
+
+    Returns each such `text` with the `expected` number of times it would occur if the corpus's words were shuffled.
+    """
+    items = with_computed(benchmark.select("text").distinct(), "words array<long>", _word_lists)
+    short = materialize(items.where(f"size(words) BETWEEN 1 AND {SPECIFIC_WORDS - 1}"))
+    if short.isEmpty():
+        return short.selectExpr("text", "0D AS expected")
+    counted = ids_and_texts(docs).mapInArrow(_count_words, "word long, n long")
+    counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.selectExpr("coalesce(sum(n), 1)").first()[0]
+    shares = short.selectExpr("text", "explode(words) AS word").join(counts, "word", "left").fillna({"n": 0})
+    chances = shares.groupBy("text").agg((total * F.product(F.col("n") / total)).alias("expected"))
+    return materialize(chances.where(F.col("expected") >= CHANCE_MATCHES))
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment = Containment()) -> DataFrame:
-    """The rows in whose text `find_leaks` finds nothing, with all their columns."""
+    """The rows in whose text `find_leaks` finds nothing but `commonplace_items`, with all their columns."""
+    commonplace = commonplace_items(docs, benchmark)
+    if ignored := commonplace.count():
+        warnings.warn(f"{ignored} benchmark item(s) are too commonplace to show a leak", stacklevel=2)
+        benchmark = benchmark.join(commonplace, "text", "left_anti")
     leaking = broadcast_if_small(_leaks(docs, benchmark, containment).selectExpr("doc_id AS id", "text_hash"))
     same = docs["doc_id"].eqNullSafe(leaking["id"]) & (F.xxhash64(docs["text"]) == leaking["text_hash"])
     return docs.join(leaking, same, "left_anti")

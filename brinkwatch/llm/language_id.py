@@ -1,5 +1,6 @@
 """Language identification by rank-order n-gram profiles and the out-of-place distance (Cavnar and Trenkle 1994)."""
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,6 +17,8 @@ from brinkwatch.sources.scratch import materialize
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
+# Quantiles of a language's own scores, each with the share of it that a text may fall to and still belong.
+SCORE_MARGINS = {0.5: 0.6, 0.01: 0.8}
 # An n-gram of up to three characters is one integer, with 21 bits for each, that sorts as the n-gram does.
 _SHIFTS = np.array([42, 21, 0])
 
@@ -63,7 +66,8 @@ def with_language(docs: DataFrame, profiles: DataFrame, size: int = DOCUMENT_PRO
     An n-gram is out of place by the difference of its two ranks, or by the length of the longest profile if the
     language lacks it. The score is 1 for no distance and 0 for the greatest possible. Of equally near languages the
     alphabetically first wins. A text that is null or has no letter gets `und` and 0, as do all if there is no profile.
-    Every row stays, and only its text is looked at.
+    Every row stays, repeated or not, and only its text is looked at, whole however long. Columns with the names of the
+    added ones are replaced, and an empty table stays empty.
     """
     profiles = materialize(profiles.select("lang", "ngram", "rank"))
     if not fits_broadcast(profiles):
@@ -91,3 +95,31 @@ def with_language(docs: DataFrame, profiles: DataFrame, size: int = DOCUMENT_PRO
         return tuple(zip(*map(nearest, utf8_bytes(batch["text"]))))
 
     return with_computed(docs, "lang_pred string, score double", predict)
+
+
+def least_scores(labelled: DataFrame, profiles: DataFrame) -> dict[str, float]:
+    """Per language, the score below which a text is unlike all that is known of it.
+
+    Usual scores differ widely between scripts, so each language is measured on all of its own rightly identified
+    texts. More than 99% of those pass.
+    """
+    identified = with_language(labelled.selectExpr("CAST(lang AS STRING) AS lang", "text").dropna(), profiles)
+    steps = identified.where("lang = lang_pred").groupBy("lang", F.expr("floor(score * 1000) / 1000D AS score")).count()
+    share = "sum(count) OVER (PARTITION BY lang ORDER BY score) / sum(count) OVER (PARTITION BY lang) AS share"
+    limits = ", ".join(f"{margin}D * min(IF(share >= {q}D, score, NULL))" for q, margin in SCORE_MARGINS.items())
+    return dict(steps.selectExpr("*", share).groupBy("lang").agg(F.expr(f"least({limits})")).collect())
+
+
+def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rows of `with_language` that reach the `least_scores` of a language that `labelled` teaches.
+
+    Texts that are null or have no letter go. If no language is taught, all others stay, with a warning.
+    """
+    profiles = materialize(learn_profiles(labelled))
+    identified = with_language(docs, profiles)
+    if profiles.isEmpty():
+        warnings.warn("no text has a language label, so none is rejected for its language", stacklevel=2)
+        return identified.where(F.col("text").rlike(r"\p{L}"))
+    limits = F.create_map(*(F.lit(part) for pair in least_scores(labelled, profiles).items() for part in pair))
+    least = F.coalesce(limits.cast("map<string, double>")[F.col("lang_pred")], F.lit(0.0))
+    return identified.where((F.col("score") > 0) & (F.col("score") >= least))

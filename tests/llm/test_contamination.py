@@ -62,7 +62,8 @@ def test_odd_rows_case_and_punctuation(spark, any_size):
     benchmark = with_clashes(benchmark_of(spark, [None, "", "???", "capital", (7, item), (7, item)]), "doc_id")
     expected = {(20, 7, 6, 6, 1.0), (None, 7, 6, 6, 1.0), (20, 3, 1, 1, 1.0), (None, 3, 1, 1, 1.0)}
     assert {tuple(row) for row in find_leaks(docs, benchmark).collect()} == expected
-    kept = drop_leaks(docs, benchmark)
+    with pytest.warns(UserWarning, match="1 benchmark item"):
+        kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns
     assert {row.text for row in kept.collect()} == {*ODD_TEXTS, "clean"}
 

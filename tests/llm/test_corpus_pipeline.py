@@ -87,5 +87,33 @@ def test_unlearned_languages_in_the_same_script_and_random_letters_are_dropped(s
     assert len(kept) == learned.count()
 
 
-def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []
+def test_a_learned_language_of_three_thousand_letters_stays(spark):
+    # A made-up script, of which only every other text is labelled.
+    rng, letters = random.Random(1), [chr(0x4E00 + n) for n in range(3000)]
+    rows = [(n, "".join(rng.choices(letters, k=rng.randint(200, 900))), [None, "zz"][n % 2]) for n in range(400)]
+    docs = spark.createDataFrame([*rows, (400, babble(1, 500), "xx")], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() >= 0.99 * 401
+
+
+def test_a_corpus_without_labels_keeps_its_texts_and_warns(spark):
+    rows = [(1, babble(1, 20), None), (2, "123", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    with pytest.warns(UserWarning, match="no text has a language label"):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_a_commonplace_item_removes_nothing_and_a_short_specific_one_does(spark, tmp_path):
+    rare = babble(99, 4)
+    rows = [(n, f"A {babble(n, 40)} all of them {rare * (n == 7)}", "xx") for n in range(50)]
+    folder = write_inputs(spark, tmp_path, rows, ["A.", "All of them!", rare])
+    with pytest.warns(UserWarning, match="2 benchmark item"):
+        kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {row.doc_id for row in kept.collect()} == set(range(50)) - {7}
+
+
+@pytest.mark.filterwarnings("ignore:no text has a language label")
+def test_empty_tables_and_the_report_of_each_stage(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "corpus_pipeline"):
+        assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []
+    assert caplog.messages == [f"{name} dropped 0 of 0 rows" for name, _ in corpus_pipeline.STAGES]
