@@ -3,10 +3,12 @@
 Usage: spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 The input folder holds `documents.parquet` (doc_id, text, lang and any other columns) and `benchmark.parquet`. Every
-stage takes (spark, docs, sf_dir), and all but the last return the columns they were given. An empty table stays empty.
+stage takes (spark, docs, sf_dir), and all but the last return the columns they were given. An empty table stays empty,
+and texts of any length are treated whole.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,7 @@ from brinkwatch.llm.queries import ENCODING_DIGESTS, read_table
 from brinkwatch.session import build_session
 from brinkwatch.sources.scratch import Relay
 
-# Held-out prose in a learned language scores from 0.58 up, and other languages in the same script 0.28 to 0.47.
-MIN_LANGUAGE_SCORE = 0.5
+log = logging.getLogger("corpus_pipeline")
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -31,10 +32,11 @@ def _restored(results: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are far from every language that the rows with a `lang` teach."""
-    identified = language_id.with_language(_set_aside(docs), language_id.learn_profiles(docs))
-    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _restored(identified.where(known))
+    """Drop texts that are null, have no letter, or are far from every language that the rows with a `lang` teach.
+
+    How far is measured by each language's own texts. Without any label, every text with a letter stays.
+    """
+    return _restored(language_id.in_known_languages(_set_aside(docs), docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text contains a benchmark item. Null and empty texts contain none."""
+    """Drop the rows whose text contains a benchmark item that chance does not explain. Null and empty texts stay."""
     return contamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -74,8 +76,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each reads its predecessor's result as Parquet from shared scratch storage."""
     docs, relay = read_table(spark, sf_dir, "documents"), Relay()
-    for _, stage in STAGES:
+    n_rows = docs.count()
+    for name, stage in STAGES:
         docs = relay.hand_on(stage(spark, docs, sf_dir))
+        n_before, n_rows = n_rows, docs.count()
+        log.info("%s dropped %d of %d rows", name, n_before - n_rows, n_before)
     return docs
 
 
@@ -84,4 +89,6 @@ if __name__ == "__main__":
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids")
     arguments = parser.parse_args()
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
     run(build_session(), arguments.input).write.parquet(arguments.output)
