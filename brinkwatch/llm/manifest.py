@@ -25,30 +25,38 @@ FAN_OUT = 3
 _LEVELS = 256
 _FIRST_TOP_LEVEL = 128
 # All leaves climb through the root, so a node is repeated for each lane of this many leaves below it.
-_LANE_LEAVES = 64
+_LANE_LEAVES = 256
 _NODE_COLUMNS = ["node", "parent", "slot", "digest", "children", "first_leaf", "last_leaf"]
 
-# Every step adds one row, with its own siblings, to the leaf's trail. Spark stores each step's rows, so a proof that
-# grew inside them would be written once per level.
-_CLIMB = """
-WITH RECURSIVE trail (place, step, parent, slot, folded, siblings, subroot) MAX RECURSION LEVEL {levels} AS (
-    SELECT place, 0, parent, slot, claimed, X'', CAST(NULL AS BINARY) FROM {claims}
+
+def _folded(digest: str, slot: str) -> str:
+    """SQL for the digest of a node whose child in this slot has this digest."""
+    return f"unhex(sha2(lower(hex(overlay(children PLACING {digest} FROM 32 * {slot} + 1))), 256))"
+
+
+def _siblings(slot: str) -> str:
+    return f"overlay(children PLACING X'' FROM 32 * {slot} + 1 FOR 32)"
+
+
+# Spark stores the rows of every step, so they are kept narrow. The leaves of one run have the same way ahead of them
+# and share a row, each with its own folded digest. A step's row holds only that step's siblings.
+_CLIMB = f"""
+WITH RECURSIVE trail (run, lane, step, parent, slot, folded, siblings, subroot) MAX RECURSION LEVEL {_LEVELS} AS (
+    SELECT run, lane, 0, parent, slot, folded, X'', CAST(NULL AS BINARY) FROM {{runs}}
     UNION ALL
-    SELECT /*+ SHUFFLE_HASH(above) */ place, step + 1, above.parent, above.slot,
-           unhex(sha2(lower(hex(overlay(children PLACING folded FROM 32 * trail.slot + 1))), 256)),
-           overlay(children PLACING X'' FROM 32 * trail.slot + 1 FOR 32),
-           above.subroot
-    FROM trail JOIN {nodes} AS above ON above.node = trail.parent AND above.lane = place DIV {lane_leaves}
+    SELECT /*+ SHUFFLE_HASH(above) */ run, trail.lane, step + 1, above.parent, above.slot,
+           transform(folded, digest -> {_folded("digest", "trail.slot")}), {_siblings("trail.slot")}, above.subroot
+    FROM trail JOIN {{nodes}} AS above ON above.node = trail.parent AND above.lane = trail.lane
 )
-SELECT place,
-       listagg(siblings) WITHIN GROUP (ORDER BY step) AS proof,
-       first(subroot, true) AS subroot,
-       first(folded_root, true) AS folded_root
+SELECT run,
+       listagg(siblings) WITHIN GROUP (ORDER BY step) AS upper_siblings,
+       first(subroot, true) AS upper_subroot,
+       first(folded_roots, true) AS folded_roots
 FROM (
-    SELECT /*+ REPARTITION(place) */ place, step, siblings, subroot, IF(parent IS NULL, folded, NULL) AS folded_root
+    SELECT /*+ REPARTITION(run) */ run, step, siblings, subroot, IF(parent IS NULL, folded, NULL) AS folded_roots
     FROM (SELECT * FROM trail LIMIT ALL)
 )
-GROUP BY place
+GROUP BY run
 """
 
 
@@ -180,15 +188,34 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
 
 
 def _claims(manifest: Manifest, docs: DataFrame) -> DataFrame:
-    """Each leaf's link to its parent, with the digest of the row that now stands for it as `claimed`."""
+    """Each leaf, with the digest of the row that now stands for it as `claimed`."""
     then = manifest.leaves.selectExpr("array(doc_id) AS id", "digest", "true AS is_leaf")
     now = _row_digests(docs, manifest.fields).selectExpr("array(doc_id)", "digest", "false")
-    sides = then.union(now).groupBy("id", "digest").agg(*exprs("every(is_leaf) AS is_lost", "NOT any(is_leaf) AS is_new"))
+    by_row = then.union(now).groupBy("id", "digest")
+    sides = by_row.agg(*exprs("every(is_leaf) AS is_lost", "NOT any(is_leaf) AS is_new"))
     differing = _stored(sides.where("is_lost OR is_new"))
     stand_ins = _stored(differing.where("is_new").groupBy("id").agg(F.min("digest").alias("stand_in")))
     lost = _stored(lookup_join(differing.where("is_lost"), stand_ins, ["id"], "left").drop("id", "is_new"))
-    claims = lookup_join(manifest.leaves.select("place", "parent", "slot", "digest"), lost, ["digest"], "left")
-    return claims.selectExpr("place", "parent", "slot", "IF(is_lost, stand_in, digest) AS claimed")
+    claims = lookup_join(manifest.leaves, lost, ["digest"], "left")
+    return claims.selectExpr(*manifest.leaves.columns, "IF(is_lost, stand_in, digest) AS claimed")
+
+
+def _first_steps(manifest: Manifest, claims: DataFrame) -> DataFrame:
+    """Each leaf's claim folded into the node of its `run`, with that node's link. A corpus of one row has no node."""
+    leaves = claims.withColumnsRenamed({"parent": "node", "slot": "member", "digest": "leaf"})
+    return leaves.join(manifest.nodes.hint("shuffle_hash"), "node", "left").selectExpr(
+        "doc_id",
+        "source",
+        "leaf",
+        "coalesce(node, -1) AS run",
+        "coalesce(member, 0) AS member",
+        f"first_leaf DIV {_LANE_LEAVES} AS lane",
+        "parent",
+        "slot",
+        f"IF(node IS NULL, claimed, {_folded('claimed', 'member')}) AS folded",
+        f"coalesce({_siblings('member')}, X'') AS siblings",
+        "IF(is_subroot, digest, NULL) AS subroot",
+    )
 
 
 def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
@@ -205,17 +232,19 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     nodes = manifest.nodes.selectExpr(
         "node", lanes, "parent", "slot", "children", "IF(is_subroot, digest, NULL) AS subroot"
     )
-    climbed = docs.sparkSession.sql(
-        _CLIMB, claims=_claims(manifest, docs), nodes=nodes, levels=_LEVELS, lane_leaves=_LANE_LEAVES
+    started = _stored(_first_steps(manifest, _claims(manifest, docs)))
+    by_run = started.groupBy("run", "lane", "parent", "slot")
+    runs = by_run.agg(F.expr("map_from_entries(collect_list(struct(member, folded))) AS members")).selectExpr(
+        "*", "transform(sequence(0, array_max(map_keys(members))), member -> members[member]) AS folded"
     )
-    proven = climbed.join(manifest.leaves.hint("shuffle_hash"), "place")
+    proven = docs.sparkSession.sql(_CLIMB, runs=runs, nodes=nodes).join(started.hint("shuffle_hash"), "run")
     return proven.withColumn("root", F.lit(manifest.root).cast("string")).selectExpr(
         "doc_id",
         "source",
-        "lower(hex(digest)) AS leaf",
-        "lower(hex(coalesce(subroot, digest))) AS subroot",
+        "lower(hex(leaf)) AS leaf",
+        "lower(hex(coalesce(upper_subroot, subroot, leaf))) AS subroot",
         "root",
-        "lower(hex(proof)) AS proof",
-        "lower(hex(folded_root)) AS folded_root",
-        "folded_root <=> unhex(root) AS verified",
+        "lower(hex(concat(siblings, upper_siblings))) AS proof",
+        "lower(hex(folded_roots[member])) AS folded_root",
+        "folded_roots[member] <=> unhex(root) AS verified",
     )
