@@ -219,7 +219,7 @@ def _word_lists(batch: pa.RecordBatch) -> list[pa.Array]:
 
 
 def commonplace_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The short items that this corpus could hold by chance, such as "A." or "all of them", so that a match says nothing.
+    """The short items, such as "A." or "all of them", that this corpus could hold by chance.
 
     Returns each such `text` with the `expected` number of times it would occur if the corpus's words were shuffled.
     """

@@ -93,7 +93,8 @@ def _neighbours_in_cell(cell: pa.Table) -> pa.Table:
             np.minimum.at(nearest, pairs.ravel(), pairs[::-1].ravel())
     found = np.flatnonzero(n_near)
     best = cell.select(["word", "n"]).take(nearest[found])
-    return pa.table([cell["word"].take(found), n_near[found], *best.columns], ["word", "n_near", "nearest", "nearest_n"])
+    columns = [cell["word"].take(found), n_near[found], *best.columns]
+    return pa.table(columns, ["word", "n_near", "nearest", "nearest_n"])
 
 
 def bounded_blocks(vocabulary: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

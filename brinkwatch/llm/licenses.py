@@ -49,12 +49,12 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # Words that belong to terms of use and not to a holder's name. A copyright statement ends before the first of them.
-_TERMS_WORDS = r"""all\s+rights are be commercial confidential distributed everyone forbidden is licen[cs]ed? may must no
-    non noncommercial not only permission permitted prohibited proprietary redistribution released shall spdx this use
-    you"""
+_TERMS_WORDS = r"""all\s+rights are be commercial confidential distributed everyone forbidden is licen[cs]ed? may must
+    no non noncommercial not only permission permitted prohibited proprietary redistribution released shall spdx this
+    use you"""
 # What follows "copyright" in a licence's own sentences, which wrapping may bring to the start of a line.
-_PROSE_WORDS = r"""and as disclaimer doctrines for holders? in interest laws? licen[cs]es? line notices? of on or owners?
-    protection resulting statements? the\s+library the\s+software to treaty"""
+_PROSE_WORDS = r"""and as disclaimer doctrines for holders? in interest laws? licen[cs]es? line notices? of on or
+    owners? protection resulting statements? the\s+library the\s+software to treaty"""
 _TERM, _PROSE = (rf"\b(?:{'|'.join(words.split())})\b(?![@>])" for words in (_TERMS_WORDS, _PROSE_WORDS))
 _NAME = rf"(?:(?!{_TERM}|[.;!]\s).)*+"
 _MARKED = r"copyright[\s:]*+(?=\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*+\d{4}"

@@ -70,6 +70,7 @@ def links_within(fingerprints: DataFrame, radius: int = RADIUS, bucket_rows: int
         if not n_crowded:
             found.append(_matches(probes, entries, radius))
             break
-        found.append(_matches(*(lookup_join(rows, crowded, _BUCKET, "left_anti") for rows in (probes, entries)), radius))
+        uncrowded = (lookup_join(rows, crowded, _BUCKET, "left_anti") for rows in (probes, entries))
+        found.append(_matches(*uncrowded, radius))
         pending = materialize(lookup_join(probes, crowded.where("has_entries"), _BUCKET, "left_semi"))
     return reduce(DataFrame.union, found)

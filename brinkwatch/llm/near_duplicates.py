@@ -197,7 +197,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Similarity is the probability Jaccard of weighted, lower-case word shingles. A text shorter than a shingle matches
     only its copies, all wordless texts are copies of each other, and a null text is alone in its class. Rows that share
     a doc_id are one document, counted in `n_rows`, with the least class of their texts; rows without one are left out.
-    Other columns are ignored.
+    Texts of any length are compared whole. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, similarity))

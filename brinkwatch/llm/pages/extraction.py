@@ -83,8 +83,9 @@ def _term_rows(samples: DataFrame) -> DataFrame:
     terms = materialize(samples.select("host", "html").mapInArrow(of_pages, _TERM_SCHEMA))
     sums = (F.sum(name).alias(name) for name in _SUMS)
     totals = materialize(terms.groupBy("host", "path").agg(*sums, F.bool_or("recurs").alias("recurs")))
-    texts = terms.selectExpr("path", "explode(constants) AS text").groupBy("path", "text").agg(F.count("*").alias("pages"))
-    on_every_page = lookup_join(texts, totals.select("path", "pages"), ["path", "pages"], "left_semi")
+    texts = terms.selectExpr("path", "explode(constants) AS text")
+    counted = texts.groupBy("path", "text").agg(F.count("*").alias("pages"))
+    on_every_page = lookup_join(counted, totals.select("path", "pages"), ["path", "pages"], "left_semi")
     constants = on_every_page.groupBy("path").agg(F.collect_list("text").alias("constants"))
     return totals.join(constants, "path", "left").withColumn("constants", F.expr("coalesce(constants, array())"))
 

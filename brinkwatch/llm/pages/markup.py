@@ -41,8 +41,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that do so too, but that also name an article's own parts, as in "related-work" or "share-price".
 _AMBIGUOUS_WORDS = frozenset(
-    """alert banner consent cookie cookies copyright dialog foot gdpr header menu modal navigation notice related replies
-    reply search share sharing side social sponsor widget""".split()
+    """alert banner consent cookie cookies copyright dialog foot gdpr header menu modal navigation notice related
+    replies reply search share sharing side social sponsor widget""".split()
 )
 # Words for a place or a shape, which say nothing about the content.
 _LAYOUT_WORDS = frozenset(

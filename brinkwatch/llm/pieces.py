@@ -98,6 +98,9 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     Spans count UTF-8 bytes of the original text. The added leading space has an empty span, and a character spelled as
     several byte pieces belongs to the last of them. A null or empty text has no pieces. Every row stays.
+
+    Texts of any length are encoded whole, and repeated rows alike. Columns with the names of the added ones are
+    replaced, and an empty table stays empty.
     """
     codec = PieceCodec(model)
     return with_computed(docs, _ENCODED, lambda batch: codec.encode(batch["text"]), limit=_SLICE_BYTES)

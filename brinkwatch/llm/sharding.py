@@ -100,6 +100,9 @@ def with_shards(
     `order`, then by key. No such split has a smaller largest shard. A group above the capacity gets a shard of its own,
     so that the others stay even; with few groups the last shards stay empty. A null or negative `size` counts as 0.
     Repeated rows each count and each get a slot. A pass of the search collects about `summary_rows` rows.
+
+    Only the size of a text matters, however long it is. Columns with the names of the added ones are replaced, and an
+    empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -46,7 +46,11 @@ def likeness(left: str, right: str) -> Column:
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add each row's `simhash`, without a shuffle. Repeated rows stay, with equal fingerprints."""
+    """Add each row's `simhash`, without a shuffle. Repeated rows stay, with equal fingerprints.
+
+    Texts of any length count whole, and a null text counts as empty. A column named `simhash` is replaced, and an empty
+    table stays empty.
+    """
     return docs.withColumn(name, simhash(text))
 
 

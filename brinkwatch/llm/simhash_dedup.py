@@ -76,7 +76,9 @@ def fingerprint_components(prints: DataFrame, radius: int = RADIUS, bucket_rows:
     stars = connected_components(links)
     linked = stars.union(stars.selectExpr("parent", "parent").distinct()).toDF("fingerprint", "component")
     grouped = distinct.join(linked, "fingerprint", "left").where("is_shared OR component IS NOT NULL")
-    members = materialize(grouped.selectExpr("fingerprint", "first_id", "coalesce(component, fingerprint) AS component"))
+    members = materialize(
+        grouped.selectExpr("fingerprint", "first_id", "coalesce(component, fingerprint) AS component")
+    )
     names = materialize(members.groupBy("component").agg(*exprs("min(first_id) AS component_id")))
     named = materialize(lookup_join(members, names, ["component"]).select("fingerprint", "component_id"))
     return lookup_join(prints, named, ["fingerprint"], "left").selectExpr(

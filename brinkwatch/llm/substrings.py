@@ -233,6 +233,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, partition_bytes: int =
     Kept words keep the white space after them, and a text that loses nothing is unchanged, as are null texts. Every
     row stays. Repeats within one doc_id, as between repeated rows, do not count, and rows with a null doc_id neither
     lose words nor make others lose any. The input is read more than once, so pass a stored table.
+
+    Texts of any length are searched whole. Columns with the names of the added ones are replaced, and an empty table
+    stays empty.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

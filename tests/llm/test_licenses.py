@@ -47,7 +47,8 @@ def test_a_copyright_statement_goes_and_the_rest_of_its_line_counts(spark):
     ]
     one_line, cases = " ".join(mit.split()), {}
     for statement, form in product(statements, (str, str.upper)):
-        cases |= dict.fromkeys(map(form, [f"{statement}\n\n{mit}", f"{statement} {one_line}", f"{mit}\n{statement}"]), "MIT")
+        placed = [f"{statement}\n\n{mit}", f"{statement} {one_line}", f"{mit}\n{statement}"]
+        cases |= dict.fromkeys(map(form, placed), "MIT")
     cases[f"MIT License Copyright (c) 2020 Some One {one_line}"] = "MIT"
     for addition in (". Commercial use is forbidden.", ". Military applications excluded.", ", not for resale"):
         cases[f"{mit}\nCopyright 2020 A B{addition}"] = None

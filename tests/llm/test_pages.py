@@ -186,7 +186,8 @@ ARTICLES = {
 def article_pages(name: str, n_pages: int) -> list[tuple[str, list[str]]]:
     markup, blocks = ARTICLES[name]
     fills = [{"n": n, "a": prose(n, 5), "b": prose(n + 100, 40), "c": prose(n + 200, 30)} for n in range(n_pages)]
-    return [(f"<nav><a href=/>Home</a></nav>{markup.format(**fill)}", blocks.format(**fill).split("|")) for fill in fills]
+    menu = "<nav><a href=/>Home</a></nav>"
+    return [(menu + markup.format(**fill), blocks.format(**fill).split("|")) for fill in fills]
 
 
 @pytest.mark.parametrize("n_pages", [1, 2, 3, 25])
