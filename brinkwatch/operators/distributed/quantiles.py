@@ -70,7 +70,7 @@ def exact_quantiles(rows: DataFrame, groups: list[str], value: str, quantiles: M
 
 
 def equal_count_cuts(rows: DataFrame, groups: list[str], value: str, parts: int) -> DataFrame:
-    """Per group of N non-null values, as `cuts`, those at positions N * j / parts from 1, rounded up, for 0 < j < parts."""
+    """Per group of N non-null values, the inner `cuts`: the values at positions ceil(N * j / parts), from 1."""
     narrowed = _narrowed(rows, groups, value, [j / parts for j in range(1, parts)])
     distinct = narrowed.groupBy(*groups, "value").agg(F.expr("sum(weight) AS weight"))
     cuts = (f"min(IF(running_total * {parts} >= group_total * {j}, value, NULL))" for j in range(1, parts))

@@ -23,7 +23,8 @@ def stress_backtest(z_scores: DataFrame, shocks: Shocks, model: ZModel = ALTMAN)
         "*", f"IF(lead(year) {following} = year + 1L, lead(z_score) {following}, NULL) AS real_z"
     ).where("real_z IS NOT NULL")
     limit = double(model.distress_limit)
-    companies = with_terms(pairs, model, "ticker", "year", "real_z", f"real_z <= {limit} AND z_score > {limit} AS falls")
+    falls = f"real_z <= {limit} AND z_score > {limit} AS falls"
+    companies = with_terms(pairs, model, "ticker", "year", "real_z", falls)
     breaches = (
         f"count_if({quantile} - real_z > {double(_TOLERANCE)}) AS n_below_{quantile.removesuffix('_z')}"
         for quantile in REPORTED_QUANTILES

@@ -201,7 +201,7 @@ class Shocks:
         return by_lane.cogroup(by_bundle).applyInArrow(in_cell, schema)
 
     def reduce(self, companies: DataFrame, reducer: Reducer, merges: Sequence[str] = ()) -> DataFrame:
-        """Per distinct row of `with_terms` and scenario: its columns, `n_shocks`, and the reducer's numbers as `summary`.
+        """Per distinct row of `with_terms` and scenario: its columns, `n_shocks`, and the reducer's `summary`.
 
         `merges` names for each number the SQL aggregate that combines the blocks of a split scenario.
         """

@@ -55,7 +55,7 @@ def z_scores(statements: Statements, model: ZModel = ALTMAN, buckets: int | None
 
 
 def beside_stored(scores: DataFrame, *tables: DataFrame, without: DataFrame | None = None) -> DataFrame:
-    """The `common_years` of stored scores and other tables. A zone travels as a number, which Spark can hash-aggregate."""
+    """The `common_years` of stored scores and other tables. A zone travels as a number, to spare Spark a sort."""
     if "zone" not in scores.columns:
         return common_years(scores, *tables, without=without)
     numbered = scores.withColumn("zone", F.expr(f"int(array_position({_ZONES}, zone))"))

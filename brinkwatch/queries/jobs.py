@@ -112,7 +112,7 @@ def credit_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed quarter by quarter, rescoring only what each load changes, and show every change with its cause."""
+    """Apply the feed quarter by quarter, rescoring only what each load changes, and show each change's cause."""
     return incremental.apply_quarters(Job.trial(spark, data_dir))
 
 

@@ -15,7 +15,8 @@ WITH versions AS (
         step, ticker, year,
         list_value(*COLUMNS(* EXCLUDE (step, ticker, year))) AS amounts,
         1.2e0 * (working_capital / total_assets) + 1.4e0 * (retained_earnings / total_assets)
-            + 3.3e0 * (ebit / total_assets) + 0.6e0 * if(total_liabilities = 0, 0, market_cap / total_liabilities)
+            + 3.3e0 * (ebit / total_assets)
+            + 0.6e0 * if(total_liabilities = 0, 0, coalesce(market_cap, 0) / total_liabilities)
             + revenue / total_assets AS z,
         if(revenue = 0, 0, net_income / revenue) AS margin,
         net_income / total_assets AS roa,
@@ -47,7 +48,8 @@ WITH versions AS (
              WHEN earlier.bounds <> later.bounds THEN 'rescaled' END AS cause,
         coalesce(later.z_score, earlier.z_score) AS z_score,
         coalesce(later.composite_score, earlier.composite_score) AS composite_score
-    FROM scores AS later FULL JOIN (SELECT * REPLACE (step + 1 AS step) FROM scores) AS earlier USING (step, ticker, year)
+    FROM scores AS later
+    FULL JOIN (SELECT * REPLACE (step + 1 AS step) FROM scores) AS earlier USING (step, ticker, year)
 )
 SELECT
     load_end, ticker, year, cause, z_score, composite_score,

@@ -10,9 +10,11 @@ WITH loaded_values AS (
     SELECT year, metric, len([cut FOR cut IN cuts IF cut < value]) AS bin
     FROM (SELECT year, metric, value FROM loaded_values UNION ALL SELECT NULL, metric, value FROM metric_values)
     JOIN deciles USING (metric)
+), totals AS (
+    SELECT year, metric, count(*) AS n_rows FROM binned GROUP BY ALL
 ), shares AS (
     SELECT year, metric, bin, n_rows, (coalesce(n, 0) + 0.5e0) / (n_rows + 5) AS share
-    FROM (SELECT *, unnest(range(10)) AS bin FROM (SELECT year, metric, count(*) AS n_rows FROM binned GROUP BY ALL)) AS bins
+    FROM (SELECT *, unnest(range(10)) AS bin FROM totals)
     LEFT JOIN (SELECT year AS of_year, metric AS of_metric, bin AS of_bin, count(*) AS n FROM binned GROUP BY ALL)
         ON of_year IS NOT DISTINCT FROM year AND of_metric = metric AND of_bin = bin
 )

@@ -18,7 +18,8 @@ def _versions(table: Table, rows: DataFrame, stored: DataFrame | None) -> DataFr
     )
 
     def violation(kind: str) -> str:
-        return f"raise_error(concat('{table.name} cannot hold the {kind} key ', string(struct({', '.join(table.key)}))))"
+        key = f"string(struct({', '.join(table.key)}))"
+        return f"raise_error(concat('{table.name} cannot hold the {kind} key ', {key}))"
 
     lacks_key = " OR ".join(f"{column} IS NULL" for column in table.key)
     return paired.where(

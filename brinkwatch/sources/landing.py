@@ -86,10 +86,10 @@ def _parsed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     reader = spark.read.schema(schema).options(**options, header=True, enforceSchema=False, multiLine=not by_lines)
     swallowed = f"IF(raw_text RLIKE r'{_WELL_QUOTED}', NULL, array_remove(split(raw_text, r'\\r?\\n'), ''))"
     lines = _placed(reader.csv(path)).selectExpr("*", f"posexplode_outer({swallowed}) AS (line_no, line)")
-    parsed = lines.withColumn("alone", F.from_csv(F.expr(f"IF(line RLIKE r'{_WELL_QUOTED}', line, NULL)"), schema, options))
-    return parsed.selectExpr(
+    alone = F.from_csv(F.expr(f"IF(line RLIKE r'{_WELL_QUOTED}', line, NULL)"), schema, options)
+    return lines.withColumn("alone", alone).selectExpr(
         *(f"IF(line IS NULL, {column}, alone.{column}) AS {column}" for column in table.columns),
-        "CASE WHEN line IS NULL THEN raw_text WHEN alone IS NULL OR alone.raw_text IS NOT NULL THEN line END AS raw_text",
+        "IF(alone IS NULL, coalesce(line, raw_text), alone.raw_text) AS raw_text",
         "source_file",
         "array_append(position, bigint(coalesce(line_no, 0))) AS position",
     )

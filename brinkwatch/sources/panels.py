@@ -29,7 +29,7 @@ _LOOKUP_OPTIONS = {
 
 
 def buckets_for(spark: SparkSession, n_bytes: int) -> int:
-    """The buckets of a new warehouse for this much input, unless the session sets them. Small ones still use all cores."""
+    """The buckets of a new warehouse for this much input, unless the session sets them."""
     spread = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _LEAST_BYTES_PER_BUCKET))
     by_size = min(max(math.ceil(n_bytes / _BYTES_PER_BUCKET), spread, 2), _MOST_BUCKETS)
     return int(spark.conf.get(BUCKETS, str(by_size)))

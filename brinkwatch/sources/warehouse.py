@@ -181,8 +181,8 @@ class Warehouse:
                 raise ConcurrentChangeError(f"changed by another writer: {', '.join(clashes)}")
             number = current["number"] + 1
             changed = {name: entry | {"commit": number} for name, entry in written.items() if entry != before.get(name)}
-            noted = {name: [number, content] for name, content in (notes or {}).items()}
-            record = {"number": number, "tables": current["tables"] | changed, "notes": current.get("notes", {}) | noted}
+            noted = current.get("notes", {}) | {name: [number, content] for name, content in (notes or {}).items()}
+            record = {"number": number, "tables": current["tables"] | changed, "notes": noted}
             self.folder.publish_text(_commit_file(number), json.dumps(record))
 
     def rebucket(self, buckets: int) -> None:

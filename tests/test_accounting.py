@@ -57,7 +57,8 @@ def test_text_files_count_in_name_order_and_absent_tables_start_empty(spark, tmp
     job = Job.between(spark, str(files.parent), str(tmp_path / "warehouse"))
     run_stages(job, stages.import_tables)
     assert {row.ticker: row.market_cap for row in job.statements().market.collect()} == {"A": 2, "B": None}
-    set_aside = {(row.ticker, row.amounts["market_cap"], row.status) for row in job.warehouse.read(QUARANTINED_ROWS).collect()}
+    quarantine = job.warehouse.read(QUARANTINED_ROWS).collect()
+    set_aside = {(row.ticker, row.amounts["market_cap"], row.status) for row in quarantine}
     assert set_aside == {("A", 9, "replaced"), ("A", 3, "replaced"), ("B", 4, "replaced"), ("B", None, "repeated")}
     assert [row.raw_text for row in job.warehouse.read(UNREADABLE_RECORDS).collect()] == ["C,last,1"]
     assert job.statements().income.isEmpty()
@@ -73,7 +74,8 @@ def test_one_key_may_fill_most_of_a_delivery(spark, as_if_large):
     )
     kept, set_aside = keys.settle_keys(delivered, MARKET_DATA)
     assert kept.count() == 101 and keyed(kept, "ticker")["HOT"].market_cap == 2
-    assert sorted((row.status, row.n_rows) for row in set_aside.collect()) == [("repeated", 299), *[("replaced", 300)] * 2]
+    counts = sorted((row.status, row.n_rows) for row in set_aside.collect())
+    assert counts == [("repeated", 299), ("replaced", 300), ("replaced", 300)]
 
 
 def feed_job(spark, tmp_path, items) -> Job:

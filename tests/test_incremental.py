@@ -65,7 +65,8 @@ def load(job: Job, *rows: dict) -> tuple[dict, set]:
     items = frame(job.spark, STATEMENT_ITEMS, [item for row in rows for item in filing(row)])
     log = keyed(incremental.apply_load(job, date(2025, 1, next(_DAYS)), items), "ticker", "year")
     assert_equals_full_rescoring(job)
-    new = ((name, folder) for name, used in job.warehouse.tables().items() for folder in {*used} - {*before.get(name, ())})
+    after = job.warehouse.tables()
+    new = ((name, folder) for name, used in after.items() for folder in {*used} - {*before.get(name, ())})
     return log, {(name, int(folder.rpartition("=")[2])) for name, folder in new if "/year=" in folder}
 
 
@@ -83,7 +84,8 @@ def test_a_load_that_moves_no_bound_touches_only_its_own_rows_and_years(spark, t
 
     log, written = load(job, YEARS["BBB", 2022] | {"gross_profit": 5.0}, *OTHERS)
     assert causes(log) == {("BBB", 2022): "restated", ("NOCAP", 2024): "restated", ("NOCASH", 2024): "added"}
-    assert written == {("income_statement", 2022), ("market_data", 2024), ("cash_flow", 2024), ("composite_scores", 2024)}
+    in_2024 = {(name, 2024) for name in ("market_data", "cash_flow", "composite_scores")}
+    assert written == {("income_statement", 2022), *in_2024}
     assert load(job, *OTHERS) == ({}, set())
 
 
@@ -119,7 +121,8 @@ def test_a_stop_changes_nothing_and_a_restart_takes_up_the_quarters(spark, tmp_p
     assert job.warehouse.tables() == before
 
     log = sorted(incremental.apply_quarters(job).collect())
-    assert [(row.load_end, row.cause) for row in log] == [(date(2025, 3, 31), "restated"), (date(2025, 6, 30), "restated")]
+    assert [row.load_end for row in log] == [date(2025, 3, 31), date(2025, 6, 30)]
+    assert {row.cause for row in log} == {"restated"}
     finished = job.warehouse.tables()
     assert sorted(incremental.apply_quarters(job).collect()) == log
     assert all(job.warehouse.tables()[t.name] == finished[t.name] for t in (*STATEMENT_TABLES, Z_SCORES, SCORE_CHANGES))

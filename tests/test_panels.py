@@ -64,7 +64,8 @@ def test_scoring_stored_statements_shuffles_nothing(spark, tmp_path, as_if_large
     written_plans.clear()
     run_stages(job, stages.z_scores, stages.composite_scores)
 
-    latest, still_valid = current.latest_scores(job), zscores.still_scorable(job.warehouse.read(Z_SCORES), job.statements())
+    latest = current.latest_scores(job)
+    still_valid = zscores.still_scorable(job.warehouse.read(Z_SCORES), job.statements())
     assert [name for name, _ in written_plans] == ["z_scores", "composite_scores"]
     for plan in [*(plan for _, plan in written_plans), plan_of(latest), plan_of(still_valid)]:
         assert "Exchange" not in plan and "SortAggregate" not in plan
@@ -78,7 +79,8 @@ def test_scoring_stored_statements_shuffles_nothing(spark, tmp_path, as_if_large
 def test_scoring_an_input_folder_shuffles_once_and_a_rerun_writes_nothing(spark, tmp_path, as_if_large, written_plans):
     job = scoring_job(spark, tmp_path)
     run_stages(job, *[stages.z_scores, stages.composite_scores] * 2)
-    assert [(name, plan.count("Exchange")) for name, plan in written_plans] == [("z_scores", 1), ("composite_scores", 1)]
+    shuffles = [(name, plan.count("Exchange")) for name, plan in written_plans]
+    assert shuffles == [("z_scores", 1), ("composite_scores", 1)]
     assert plan_of(current.latest_scores(job)).count("Exchange") == 1
 
 
@@ -93,7 +95,8 @@ def test_an_upsert_reads_and_rewrites_only_the_years_that_change(spark, warehous
     assert re.search(r"PartitionFilters: \[\(year#\d+ IN \(202[24],202[24]\)", written_plans[-1][1])
     assert written_plans[-1][1].count("Exchange") == 1
     assert contents(warehouse) == CAPS | change and earlier.count() == len(CAPS)
-    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2023", plan_of(warehouse.read(MARKET_DATA).where("year = 2023")))
+    one_year = warehouse.read(MARKET_DATA).where("year = 2023")
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2023", plan_of(one_year))
 
 
 def test_a_session_that_has_never_seen_the_table_can_read_it(spark, warehouse):
@@ -156,7 +159,7 @@ def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
 
     def lookup_cost(companies: int) -> int:
         warehouse = Warehouse(spark, str(tmp_path / str(companies)))
-        rows = spark.range(companies).selectExpr("hex(hash(id)) || id AS ticker", "2024 AS year", "sin(id) AS market_cap")
+        rows = spark.range(companies).selectExpr("hex(hash(id)) || id", "2024", "sin(id)").toDF(*MARKET_DATA.columns)
         warehouse.commit([Create(MARKET_DATA, rows)])
         wanted, table = rows.first(), warehouse.read(MARKET_DATA)
         before = bytes_read()

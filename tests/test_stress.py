@@ -181,7 +181,8 @@ def test_sort_keys_order_all_doubles():
 
 
 def test_the_backtest_counts_breaches_of_consecutive_years(spark):
-    history = {"FALLS": {2020: 4.0, 2021: 1.0}, "SLIPS": {2020: 2.0, 2021: 1.5, 2022: 1.2}, "GAP": {2019: 3.0, 2021: 0.1}}
+    history = {"FALLS": {2020: 4.0, 2021: 1.0}, "SLIPS": {2020: 2.0, 2021: 1.5, 2022: 1.2}}
+    history["GAP"] = {2019: 3.0, 2021: 0.1}
     rows = [year_with_z(ticker, year, z) for ticker, years in history.items() for year, z in years.items()]
     # Z is all revenue, so these shocks leave 50%, 80% and 100% of it: a median of 80% and tails of 53% and 50.6%.
     shocks = Shocks(frame(spark, SUPPLIED_SHOCKS, [(n, "Slump", r, 0.0, 0.0) for n, r in enumerate([-0.5, -0.2, 0.0])]))
