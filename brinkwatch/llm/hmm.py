@@ -5,6 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from brinkwatch.llm.words import ranges
+
+SEGMENT = 256
+_RESCALE_EVERY = 8
+
 
 class Hmm(NamedTuple):
     """Probabilities, or expected counts: by state, by state and next state, and by symbol and state."""
@@ -14,11 +19,16 @@ class Hmm(NamedTuple):
     emission: np.ndarray
 
 
+def _running(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each step with the number of sequences, longest first, that have not ended before it."""
+    return enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))))
+
+
 def _forward(hmm: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
     """Per step, the symbols, scaled forward probabilities and scales of the running sequences, longest first."""
-    ones = np.ones(len(hmm.start))
+    ones = np.ones(len(hmm.transition))
     prior = np.broadcast_to(hmm.start, (len(starts), len(ones)))
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+    for step, running in _running(lengths):
         seen = symbols[starts[:running] + step]
         alpha = prior[:running] * hmm.emission.take(seen, axis=0)
         scale = alpha @ ones
@@ -37,22 +47,62 @@ def log10_likelihoods(hmm: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.n
     return totals[np.argsort(order)]
 
 
-def expected_counts(hmm: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
-    """The expectation step of Baum-Welch. Counts of different sequences add up."""
-    lengths = np.diff(bounds)
+def _passages(hmm: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per segment, up to a factor, the probability of its symbols and of the state after it, given its first state."""
+    states, order = len(hmm.start), np.argsort(-lengths)
+    products, starts = np.repeat(np.eye(states)[:, None], len(order), axis=1), starts[order]
+    buffer = np.empty_like(products)
+    for step, running in _running(lengths[order]):
+        emissions = hmm.emission.take(symbols[starts[:running] + step], axis=0)
+        emitted = np.multiply(products[:, :running], emissions, out=buffer[:, :running])
+        if step % _RESCALE_EVERY == 0:
+            emitted /= emitted.sum(axis=0) @ np.ones((states, states))
+        np.matmul(emitted, hmm.transition, out=products[:, :running])
+    return products.transpose(1, 0, 2)[np.argsort(order)]
+
+
+def _carried(hmm: Hmm, passages: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For segments in order, each with its place in its sequence: the vectors that enter them from either side."""
+    priors, onward = np.tile(hmm.start, (len(places), 1)), np.ones((len(places), len(hmm.start)))
+    by_place = np.split(np.argsort(places), np.cumsum(np.bincount(places)))[1:-1]
+    for later in by_place:
+        moved = np.einsum("ni,nij->nj", priors[later - 1], passages[later - 1])
+        priors[later] = moved / moved.sum(axis=1, keepdims=True)
+    for later in reversed(by_place):
+        rest = np.einsum("nij,nj->ni", passages[later], onward[later])
+        onward[later - 1] = rest / (priors[later] * rest).sum(axis=1, keepdims=True)
+    return priors, onward
+
+
+def expected_counts(hmm: Hmm, symbols: np.ndarray, bounds: np.ndarray, segment: int = SEGMENT) -> Hmm:
+    """The expectation step of Baum-Welch over whole sequences, none of them empty. Counts of different ones add up.
+
+    Long sequences are cut into segments that advance in step. The forward and backward vectors at the cuts come from
+    the products of the segments' matrices, so the counts are those of uncut sequences.
+    """
+    n_segments = -(-np.diff(bounds) // segment)
+    places, ends = ranges(np.zeros_like(n_segments), n_segments), np.repeat(bounds[1:], n_segments)
+    starts = np.repeat(bounds[:-1], n_segments) + places * segment
+    lengths, is_cut = np.minimum(ends - starts, segment), np.repeat(n_segments > 1, n_segments)
+    priors, onward = np.tile(hmm.start, (len(starts), 1)), np.ones((len(starts), len(hmm.start)))
+    passages = _passages(hmm, symbols, starts[is_cut], lengths[is_cut])
+    priors[is_cut], onward[is_cut] = _carried(hmm, passages, places[is_cut])
+
     order = np.argsort(-lengths)
-    steps = list(_forward(hmm, symbols, bounds[order], lengths[order]))
-    moves, onward = np.zeros_like(hmm.transition), np.empty((0, len(hmm.start)))
+    steps = list(_forward(hmm._replace(start=priors[order]), symbols, starts[order], lengths[order]))
+    is_last = (starts + lengths == ends)[order, None]
+    moves, onward, ended = np.zeros_like(hmm.transition), onward[order] * ~is_last, 0
     for seen, alpha, scale in reversed(steps):
-        beta = np.ones_like(alpha)
-        beta[: len(onward)] = onward @ hmm.transition.T
-        moves += alpha[: len(onward)].T @ onward
-        onward = hmm.emission.take(seen, axis=0) * beta / scale[:, None]
+        running = len(seen)
+        beta = onward[:running] @ hmm.transition.T
+        beta[ended:] += is_last[ended:running]
+        moves += alpha.T @ onward[:running]
+        onward[:running], ended = hmm.emission.take(seen, axis=0) * beta / scale[:, None], running
         alpha *= beta
     seen = np.concatenate([step[0] for step in steps]).astype(np.intp)
     posteriors = np.concatenate([step[1].T for step in steps], axis=1)
     emitted = [np.bincount(seen, posterior, len(hmm.emission)) for posterior in posteriors]
-    return Hmm(steps[0][1].sum(axis=0), moves * hmm.transition, np.column_stack(emitted))
+    return Hmm(steps[0][1][places[order] == 0].sum(axis=0), moves * hmm.transition, np.column_stack(emitted))
 
 
 def normalized(counts: Hmm) -> Hmm:

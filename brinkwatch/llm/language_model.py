@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import double
 from brinkwatch.llm.frames import column_named, gathered, other_columns, slices, with_computed
-from brinkwatch.llm.hmm import Hmm, expected_counts, log10_likelihoods, normalized
-from brinkwatch.llm.words import Words, ranges, scramble, split_words
+from brinkwatch.llm.hmm import SEGMENT, Hmm, expected_counts, log10_likelihoods, normalized
+from brinkwatch.llm.words import Words, scramble, split_words
+from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.sources.scratch import materialize
 
 END = "\n"
@@ -36,7 +37,7 @@ _SLICE_TOKENS = 1 << 18
 
 @dataclass(frozen=True)
 class Training:
-    """Every iteration reads all tokens, in segments of `segment_tokens` that bound the backward recursion's memory.
+    """Every iteration reads all texts whole. `segment_tokens` says how they are cut for speed, and changes no count.
 
     Up to `frequent_tokens` counts are sent to the tasks, which keeps hot tokens out of the join for all the others.
     """
@@ -45,7 +46,7 @@ class Training:
     iterations: int = 6
     token_symbols: int = 4096
     spelling_symbols: int = 4096
-    segment_tokens: int = 256
+    segment_tokens: int = SEGMENT
     frequent_tokens: int = 1 << 18
     seed: int = 0
 
@@ -161,11 +162,8 @@ def _baum_welch(texts: DataFrame, alphabet: Alphabet, masses: np.ndarray, traini
     hmm = normalized(Hmm(np.ones(states), 1 + 50 * states * np.eye(states), shares * noise))
 
     def counts_of(batch: pa.RecordBatch) -> np.ndarray:
-        bounds = batch["symbols"].offsets.to_numpy()
-        sizes = np.diff(bounds)
-        opens = np.flatnonzero(ranges(np.zeros_like(sizes), sizes) % training.segment_tokens == 0)
-        symbols = batch["symbols"].flatten().to_numpy()
-        return np.vstack(expected_counts(hmm, symbols, np.append(opens, len(symbols))))
+        symbols, offsets = batch["symbols"].flatten().to_numpy(), batch["symbols"].offsets.to_numpy()
+        return np.vstack(expected_counts(hmm, symbols, offsets - offsets[0], training.segment_tokens))
 
     for _ in range(training.iterations):
         sums = _summed(sequences, "symbols", _SLICE_TOKENS, counts_of, (1 + states + alphabet.size, states))
@@ -194,6 +192,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's exact log10 probability of the whole text. `base_score` is that of the unigram model
     (c + 0.1) / (N + 0.1 (V + 1)), so their difference is what context explains. A null or empty text is just its end
     token. Every row stays and is scored by itself, whatever its id; a model without training data knows no token.
+    Texts of any length are scored whole, columns with the names of the added ones are replaced, and an empty table
+    stays empty.
     """
     alphabet, hmm, log_masses = model.alphabet, model.hmm, np.log10(model.masses)
 
@@ -213,7 +213,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
 
     # Rare tokens have been taken for unknown so far; the known ones among them get their counts here.
-    seen = rows.selectExpr("row", "explode(rare) AS token").join(model.counts, "token")
+    seen = lookup_join(rows.selectExpr("row", "explode(rare) AS token"), model.counts, ["token"])
     gains = seen.groupBy("row").agg(*exprs("count(*) AS n_seen", f"sum(log10(1 + n / {double(SMOOTHING)})) AS gain"))
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return (

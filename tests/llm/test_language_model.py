@@ -43,6 +43,17 @@ def test_recursions_equal_the_sum_over_all_paths():
         np.testing.assert_allclose(found, wanted)
 
 
+@pytest.mark.parametrize("segment", [1, 7, 256])
+def test_segments_give_the_counts_of_uncut_sequences(segment):
+    rng = np.random.default_rng(2)
+    model = hmm.normalized(hmm.Hmm(rng.random(4), rng.random((4, 4)) + 500 * np.eye(4), rng.random((900, 4)) ** 4))
+    symbols, bounds = rng.integers(0, 900, 1_780), np.array([0, 1_000, 1_001, 1_513, 1_523, 1_780])
+    uncut = hmm.expected_counts(model, symbols, bounds, len(symbols))
+    for found, wanted in zip(hmm.expected_counts(model, symbols, bounds, segment), uncut):
+        np.testing.assert_allclose(found, wanted, atol=1e-12)
+    assert (uncut.start.sum(), uncut.transition.sum()) == pytest.approx((5, 1_775))
+
+
 def test_scores_equal_brute_force_also_on_odd_rows(spark):
     lessons = [prose(n, 60, 30) + " " + prose(n, 10, 500) for n in range(20)] + ODD_TEXTS + ["ONE One É"]
     lessons += ["é" * 32, "é" * 33, f"{'😀' * 20}a{'😀' * 20} {'😀' * 20}b{'😀' * 20} {'é' * 33}"]
