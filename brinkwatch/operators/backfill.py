@@ -73,9 +73,11 @@ def ranking_history(
     versions = materialize(dated.where("is_scored"))
 
     def by_month(rows: DataFrame) -> DataFrame:
-        in_force = "(since <= month_end) IS NOT FALSE AND (month_end < until) IS NOT FALSE"
-        every_month = F.posexplode(F.lit(months).cast("array<date>")).alias("month_no", "month_end")
-        return rows.select("*", every_month).where(in_force)
+        calendar = F.lit(months).cast("array<date>")
+        first = F.coalesce(F.array_position(calendar, F.col("since")) - 1, F.lit(0)).cast("int")
+        end = F.coalesce(F.array_position(calendar, F.col("until")) - 1, F.lit(len(months))).cast("int")
+        in_force = rows.where(first < end).withColumn("month_no", F.explode(F.sequence(first, end - 1)))
+        return in_force.withColumn("month_end", calendar[F.col("month_no")])
 
     spans = versions.groupBy("since", "until").agg(*exprs(*composite.BOUND_AGGREGATES))
     bounds = materialize(by_month(spans).groupBy("month_no").agg(*exprs(*composite.WIDEST_BOUNDS)))

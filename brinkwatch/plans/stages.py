@@ -125,9 +125,10 @@ def ranking_history(job: Job) -> list[Change]:
     items, fetch_log, companies = map(job.inputs.read, (STATEMENT_ITEMS, FETCH_LOG, COMPANIES))
     months, models = backfill.fetch_months(items), (job.settings.z_model, job.settings.composite_model)
     history = backfill.ranking_history(job.opening_statements(), items, fetch_log, companies, months, *models)
-    if job.warehouse.has(RANKING_HISTORY):
-        history = history.unionByName(job.warehouse.read(RANKING_HISTORY).where(~F.col("month_end").isin(months)))
-    return [Replace(RANKING_HISTORY.name, history.sortWithinPartitions(*RANKING_HISTORY.key))]
+    if not job.warehouse.has(RANKING_HISTORY):
+        return [Patch(RANKING_HISTORY, history)]
+    history, rebuilt = materialize(history), job.warehouse.read(RANKING_HISTORY).where(F.col("month_end").isin(months))
+    return [Patch(RANKING_HISTORY, history, removed=rebuilt.join(history, RANKING_HISTORY.key, "left_anti"))]
 
 
 # The stages of a full run, in order, and those that run only when asked for.

@@ -230,7 +230,7 @@ class Warehouse:
         raise TypeError(f"not a change: {change!r}")
 
     def _patched(self, table: Table, entry: Entry, rows: DataFrame, removed: DataFrame | None) -> Entry:
-        patch = _typed(rows, table)
+        patch = constraints.merged(table, _typed(rows, table)) if table.is_panel else _typed(rows, table)
         if removed is not None:
             patch = patch.unionByName(removed.selectExpr(*table.key, f"true AS {_REMOVED}"), allowMissingColumns=True)
         return entry | {"folders": entry["folders"] + self._write(table, patch)["folders"]}

@@ -1,11 +1,13 @@
+import re
 import shutil
+from datetime import date
 
 import pytest
 
 from brinkwatch import cli
-from brinkwatch.sources.schemas import COMPANIES, STATEMENT_TABLES
+from brinkwatch.sources.schemas import COMPANIES, FETCH_LOG, STATEMENT_ITEMS, STATEMENT_TABLES
 from brinkwatch.sources.warehouse import Warehouse
-from tests.builders import SMALL_PANEL, company_list, write_folder
+from tests.builders import SMALL_PANEL, cell, company_list, write_folder
 from tests.support import sample_dir
 
 
@@ -33,6 +35,18 @@ def test_stages_store_what_lookups_and_exports_read(spark, small_input, warehous
     assert spark.read.csv(export, header=True).count() == 7
 
 
+def test_imported_tables_can_be_rebucketed_and_kept_current(small_input, warehouse, tmp_path, capsys):
+    run("import", small_input, warehouse)
+    cli.main(["rebucket", "3", "--warehouse", warehouse.folder.path])
+    new_year = [cell("AAA", amount, "1000", period_end=date(2025, 12, 31)) for amount in ("revenue", "total_assets")]
+    feed = write_folder(tmp_path / "feed", {STATEMENT_ITEMS: new_year, FETCH_LOG: []})
+    run("rescore --load-end 2026-03-31", small_input, warehouse, "--overrides", feed)
+    run("status", small_input, warehouse)
+    printed = capsys.readouterr().out
+    assert re.search(r"2026-03-31\|AAA *\|2025\|added", printed) and "stress_results: no record" in printed
+    assert warehouse.buckets == 3 and warehouse.read("composite_scores").count() == 8
+
+
 def test_a_ready_made_analysis_is_printed(small_input, capsys):
     cli.main(["query", "z_trend", "--input", small_input])
     assert "Improving" in capsys.readouterr().out

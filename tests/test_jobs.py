@@ -206,7 +206,8 @@ def test_after_a_second_load_all_reports_agree_on_years_and_scenarios(spark, tmp
         job = Job.between(spark, write_folder(tmp_path / "input", tables | delivery), str(tmp_path / "out"), settings)
         run_all(job)
 
-    of_bbb = {name: rows.where("ticker = 'BBB'").collect() for name, rows in outputs_of(job).items()}
+    by_company = {name: rows for name, rows in outputs_of(job).items() if "ticker" in rows.columns}
+    of_bbb = {name: rows.where("ticker = 'BBB'").collect() for name, rows in by_company.items()}
     assert {row.year for row in of_bbb["z_scores"]} == {2022, 2024} and len(of_bbb["stress_results"]) == 5
     for name in ("z_trend", "z_report", "composite_report", "distress_ranking", "z_timeline", "category_profile"):
         assert {row.year for row in of_bbb[name]} == {2022}, name
@@ -249,4 +250,5 @@ def test_a_lookup_reads_only_one_ticker_of_the_stored_results(finished):
         (1, 2024, 0.95, None),
         (2, 2022, 1.1, "Grey"),
     ]
-    assert plan_of(overview.company_lookup(finished, "BBB"), "formatted").count("EqualTo(ticker,BBB)") == 3
+    plan = plan_of(overview.company_lookup(finished, "BBB"), "formatted")
+    assert plan.count("EqualTo(ticker,BBB)") == plan.count("BucketsCount: 1 out of 2") == plan.count("ReadSchema") >= 3
