@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
 # Quantiles of a language's own scores, each with the share of it that a text may fall to and still belong.
-SCORE_MARGINS = {0.5: 0.6, 0.01: 0.8}
+SCORE_MARGINS = {0.5: 0.56, 0.01: 0.8}
 # An n-gram of up to three characters is one integer, with 21 bits for each, that sorts as the n-gram does.
 _SHIFTS = np.array([42, 21, 0])
 
