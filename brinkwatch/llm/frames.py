@@ -42,7 +42,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into pieces of about `limit` bytes, or list elements, of one column.
 
-    A task's working memory then follows the limit and its longest row, whatever batch size Spark uses.
+    A task's working memory then follows the limit and its longest row, whatever batch size Spark uses. Workers outlive
+    their tasks, so what a batch has freed is handed back to the system.
     """
     for batch in batches:
         if batch.num_rows:
@@ -52,6 +53,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
             for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
                 yield batch.slice(first, end - first)
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
 
 def gathered(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:

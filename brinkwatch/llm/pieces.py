@@ -19,7 +19,7 @@ from brinkwatch.llm.words import bounds_of, ranges, utf8_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 3 << 19
 
 # Field numbers and enum values of sentencepiece_model.proto.
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
