@@ -36,6 +36,11 @@ def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _only_value(column: str) -> str:
+    conflict = "raise_error(concat('conflicting rows for ', ticker, ' in ', year))"
+    return f"IF(min({column}) < max({column}), {conflict}, max({column}))"
+
+
 def aligned_years(*tables: DataFrame, buckets: int | None = None) -> DataFrame:
     """The full outer join of company-year tables of numbers, partitioned by ticker. Bit n of `_tables` marks table n.
 
@@ -50,10 +55,9 @@ def aligned_years(*tables: DataFrame, buckets: int | None = None) -> DataFrame:
     parts, buckets = list(compress(marked, counts)), next(filter(None, counts), buckets)
     if loose := [table for table, count in zip(marked, counts) if not count]:
         parts.append(_stacked(loose).repartition(*([buckets] if buckets else []), "ticker"))
-    stacked = _stacked(parts)
-    conflict = "raise_error(concat('conflicting rows for ', ticker, ' in ', year))"
+    stacked, unchecked = _stacked(parts), {column for table in loose for column in table.columns}
     amounts = (
-        f"IF(min({column}) < max({column}), {conflict}, max({column})) AS {column}"
+        f"{_only_value(column) if column in unchecked else f'max({column})'} AS {column}"
         for column in stacked.columns
         if column not in (*COMPANY_YEAR, "_tables")
     )

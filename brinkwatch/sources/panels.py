@@ -19,7 +19,7 @@ _BYTES_PER_BUCKET = 1 << 30
 _LEAST_BYTES_PER_BUCKET = 4 << 20
 _MOST_BUCKETS = 1 << 16
 # Row groups and pages of bounded size, so that a lookup reads no more from a large file than from a small one.
-_LOOKUP_OPTIONS = {
+LOOKUP_OPTIONS = {
     "parquet.block.row.count.limit": 100_000,
     "parquet.page.row.count.limit": 5_000,
     "parquet.bloom.filter.enabled#ticker": "true",
@@ -52,7 +52,7 @@ def _quoted(text: str) -> str:
 def declare_version(spark: SparkSession, table: Table, buckets: int, location: str, years: Mapping[str, str]) -> str:
     """Make the version at `location` known to the catalog, with the folder of each year, and return its name."""
     name = f"brinkwatch_{table.name}_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-    options = ", ".join(f"'{option}' '{value}'" for option, value in _LOOKUP_OPTIONS.items())
+    options = ", ".join(f"'{option}' '{value}'" for option, value in LOOKUP_OPTIONS.items())
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet OPTIONS ({options})
             PARTITIONED BY (year) CLUSTERED BY (ticker) SORTED BY (ticker) INTO {buckets} BUCKETS

@@ -282,7 +282,8 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame) -> Entry:
         part, order = f"{table.name}/{uuid.uuid4().hex}", table.sorted_by or table.key
         # Sorted files let a lookup skip most pages by their minimum and maximum.
-        (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self.folder / part)
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        ordered.write.options(**(panels.LOOKUP_OPTIONS if "ticker" in order else {})).parquet(self.folder / part)
         return {"schema": rows.schema.jsonValue(), "key": table.key, "folders": [part]}
 
     def _base(self, entry: Entry) -> DataFrame:
