@@ -16,7 +16,7 @@ from brinkwatch.operators.stress import distribution
 from brinkwatch.operators.stress.shocks import Shocks
 from brinkwatch.plans.job import Job
 from brinkwatch.session import concurrently
-from brinkwatch.sources.schemas import COMPANY_YEAR, COMPOSITE_SCORES, STRESS_RESULTS, Z_SCORES
+from brinkwatch.sources.schemas import BALANCE_SHEET, COMPANY_YEAR, COMPOSITE_SCORES, STRESS_RESULTS, Z_SCORES
 from brinkwatch.sources.scratch import materialize
 
 
@@ -36,10 +36,15 @@ def latest_scores(job: Job) -> DataFrame:
 
 
 def current_results(job: Job) -> Results:
-    """Filter the stored results, without recomputing any."""
+    """Filter the stored results, without recomputing any.
+
+    Beside stored statements the scores are filtered where they lie, and keep their buckets for the reports' windows.
+    Statements of the input folder need a shuffle for that, so then the filtered scores are kept for all readers.
+    """
     scores = [zscores.still_scorable(job.warehouse.read(t), job.statements()) for t in (Z_SCORES, COMPOSITE_SCORES)]
-    steps = [partial(materialize, rows) for rows in (*scores, latest_scores(job))]
-    z, composite, latest = concurrently(job.spark, steps)
+    kept = [latest_scores(job), *([] if job.warehouse.has(BALANCE_SHEET) else scores)]
+    latest, *copies = concurrently(job.spark, [partial(materialize, rows) for rows in kept])
+    z, composite = copies or scores
     stress = job.warehouse.read(STRESS_RESULTS).join(job.scenario_names(), "scenario", "left_semi")
     stress = materialize(stress.join(latest, COMPANY_YEAR, "left_semi").select(*STRESS_RESULTS.columns))
     return Results(z, composite, stress, latest)

@@ -99,9 +99,10 @@ def test_a_salted_lookup_join_spreads_exact_copies_of_one_row(spark, as_if_large
     assert per_task.total() == 3200 and max(per_task.values()) < 1200
 
 
-def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
+def test_broadcasts_are_limited_by_bytes_including_those_of_the_hash_table(spark):
     with configured(spark, {BROADCAST_BYTES: "1000"}):
-        assert joins.fits_broadcast(frame(spark, "name string", [("short",)] * 20))
+        assert joins.fits_broadcast(frame(spark, "name string", [("short",)] * 10))
+        assert not joins.fits_broadcast(frame(spark, "name string", [("short",)] * 20))
         assert not joins.fits_broadcast(frame(spark, "name string", [("long" * 300,)]))
         assert not joins.fits_broadcast(frame(spark, "numbers array<double>", [([0.5] * 300,)]))
 

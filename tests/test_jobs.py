@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from brinkwatch.operators.distributed.picks import latest_year
 from brinkwatch.operators.stress.draws import STANDARD_SCENARIOS
 from brinkwatch.parameters import DOCUMENTED_WEIGHTS, Settings, Simulation
 from brinkwatch.plans import overview, refresh, stages
+from brinkwatch.plans.current import current_results
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import outdated_stages, run_all, run_stages
 from brinkwatch.sources.landing import write_landed
@@ -93,6 +95,12 @@ def test_a_run_scores_and_stresses_the_loaded_statements(finished):
     assert [row.ticker for row in finished.warehouse.read("missing_companies").collect()] == ["EEE"]
 
 
+def test_the_reports_find_each_newest_year_without_a_shuffle(finished, as_if_large):
+    results = current_results(finished)
+    for scores in (results.z_scores, results.composite_scores):
+        assert "Exchange" not in plan_of(latest_year(scores))
+
+
 def test_chart_datasets_cover_the_listed_companies(finished):
     inventory = keyed(overview.chart_inventory(finished.charts), "dataset")
     assert {name: (row.n_rows, row.n_tickers) for name, row in inventory.items()} == {
