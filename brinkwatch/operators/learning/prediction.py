@@ -11,6 +11,7 @@ from brinkwatch.operators.companies import with_sector
 from brinkwatch.operators.zscores import RATIOS
 from brinkwatch.parameters import ALTMAN, ZModel
 from brinkwatch.sources.schemas import COMPANY_YEAR
+from brinkwatch.sources.scratch import scratch_folder
 
 _RATIOS = [*RATIOS, "net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin"]
 # A feature may use only the company's own rows up to that year. That rules out the composite score, whose scaling
@@ -51,7 +52,11 @@ def train_event_model(labelled_features: DataFrame, penalty: float = 200.0) -> P
         VectorAssembler(inputCols=["z_level", "corrections"], outputCol="features"),
         LogisticRegression(family="binomial", regParam=penalty / n_rows, standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(labelled_features)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has had an Observation,
+    # as after any load. A saved model has no summary.
+    path = scratch_folder(labelled_features.sparkSession) / "model"
+    Pipeline(stages=stages).fit(labelled_features).save(path)
+    return PipelineModel.load(path)
 
 
 def with_event_probability(features: DataFrame, model: PipelineModel) -> DataFrame:

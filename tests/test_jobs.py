@@ -259,4 +259,5 @@ def test_a_lookup_reads_only_one_ticker_of_the_stored_results(finished):
         (2, 2022, 1.1, "Grey"),
     ]
     plan = plan_of(overview.company_lookup(finished, "BBB"), "formatted")
-    assert plan.count("EqualTo(ticker,BBB)") == plan.count("BucketsCount: 1 out of 2") == plan.count("ReadSchema") >= 3
+    assert plan.count("EqualTo(ticker,BBB)") == plan.count("ReadSchema") >= 3
+    assert "SelectedBucketsCount: 1 out of 2" in plan

@@ -48,6 +48,11 @@ def test_query_is_right_and_scalable(spark, checkpointed_plans, name):
         assert_same_rows(rows, run_sql(sql, data_dir))
 
 
+def test_a_model_can_be_trained_in_a_session_that_has_observed_a_load(spark):
+    for name in ("load_totals", "predict_next_year_distress"):
+        assert QUERIES[name](spark, sample_dir("sf0.001")).count() > 0
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark):
     plan = plan_of(QUERIES["z_trend"](spark, sample_dir("sf0.001")), "formatted")
     assert "GreaterThan(total_assets,0.0)" in plan
