@@ -130,7 +130,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._first_buckets = cache(lambda: panels.buckets_for(spark, expected_bytes()))
         self._panels: dict[str, DataFrame] = {}
-        self._last_seen = 0
+        self._last_seen: dict = {"number": 0, "tables": {}}
 
     @property
     def buckets(self) -> int:
@@ -191,17 +191,16 @@ class Warehouse:
         self.commit(Rebucket(_panel_of(entry), buckets) for entry in entries if "years" in entry)
 
     def _newest_commit(self) -> dict:
-        """Commits are listed only once. From then on it is enough to look for the successors of the last one seen."""
-        number = self._last_seen
-        if not self.folder.exists(_commit_file(number)):
-            name = self.folder.last_match("_commits/*.json")
-            if name is None:
-                return {"number": 0, "tables": {}}
+        """Commits are listed and read only once. From then on it is enough to look for the last one's successors."""
+        commit = self._last_seen
+        number = commit["number"]
+        if not number and (name := self.folder.last_match("_commits/*.json")):
             number = int(name.removesuffix(".json"))
         while self.folder.exists(_commit_file(number + 1)):
             number += 1
-        self._last_seen = number
-        return json.loads(self.folder.read_text(_commit_file(number)))
+        if number != commit["number"]:
+            self._last_seen = commit = json.loads(self.folder.read_text(_commit_file(number)))
+        return commit
 
     def _apply(self, change: Change, entry: Entry | None) -> Entry:
         """Write one change and describe the table that results."""
