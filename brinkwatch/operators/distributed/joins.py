@@ -39,12 +39,17 @@ def _hashable(value: str, kind: DataType) -> str:
     return f"CAST({value} AS STRING)" if "map<" in kind.simpleString() else value
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join skewed `facts` to a `lookup` table that has one row per key.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join skewed `facts` to a `lookup` table that has few rows per key.
 
     A small lookup is broadcast and the facts are not shuffled. Otherwise each hot key's facts are salted over as
     many tasks as their count calls for, and only the lookup rows of those keys are repeated. Both inputs may be
     read twice, so pass a scan or a materialized result.
+
+    Finding the hot keys takes a shuffle of its own, unless `counts` already has the keys with their `count` of facts.
+    A key that it lacks is joined all the same, without salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
@@ -52,9 +57,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
         return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)}) AS _key"
-    counts = facts.selectExpr(key_hash).groupBy("_key").count()
-    ways = counts.selectExpr("_key", f"ceil(count / {task_rows(facts.sparkSession)}) AS _ways").where("_ways > 1")
-    hot_keys = materialize(ways)
+    most = task_rows(facts.sparkSession)
+    counted = facts.selectExpr(*keys, "1L AS count") if counts is None else counts.where(f"count > {most}")
+    ways = counted.groupBy(F.expr(key_hash)).agg(F.expr(f"ceil(sum(count) / {most}) AS _ways"))
+    hot_keys = materialize(ways.where("_ways > 1"))
 
     # The partition number is part of the draw so that exact copies of one row spread too.
     content = ", ".join(_hashable(field.name, field.dataType) for field in facts.schema)

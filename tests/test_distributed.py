@@ -90,6 +90,18 @@ def test_a_salted_lookup_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(per_task.values()) < GROUP_SIZES["hot"] / 2
 
 
+def test_known_counts_spread_the_hot_key_without_a_pass_over_the_facts(spark, skewed, as_if_large):
+    lookup = frame(spark, "key string, label string", [("hot", "h"), ("z", "not counted")])
+    counts = frame(spark, "key string, count bigint", [("hot", GROUP_SIZES["hot"])])
+    joined = joins.lookup_join(skewed, lookup, ["key"], "left", counts)
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+    per_task = Counter(row.task for row in joined.selectExpr("spark_partition_id() AS task").collect())
+    assert max(per_task.values()) < GROUP_SIZES["hot"] / 2
+
+    unreadable = spark.range(1).selectExpr("string(raise_error(string(id))) AS key")
+    assert joins.lookup_join(unreadable, lookup, ["key"], counts=counts).columns == ["key", "label"]
+
+
 @pytest.mark.parametrize("limit", ["0", "100"], ids=["hot keys shuffled", "hot keys broadcast"])
 def test_a_salted_lookup_join_spreads_exact_copies_of_one_row(spark, as_if_large, limit):
     copies = spark.range(0, 3200, 1, 32).selectExpr("7L AS id")
