@@ -106,9 +106,9 @@ def bounded_blocks(vocabulary: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
         crowded, n_crowded = materialize_counted(sizes.where(f"count > {block_words}"))
         if not n_crowded:
             return reduce(DataFrame.unionByName, settled, members)
-        settled.append(lookup_join(members, crowded, _KEY, "left_anti"))
+        settled.append(lookup_join(members, crowded, _KEY, "left_anti", counts=crowded))
         middle = "int((start + stop) DIV 2)"
-        halves = lookup_join(members, crowded, _KEY, "left_semi").selectExpr(
+        halves = lookup_join(members, crowded, _KEY, "left_semi", counts=crowded).selectExpr(
             "word", "n", "size", f"stack(2, start, {middle}, {middle}, stop) AS (start, stop)"
         )
         members = materialize(halves.selectExpr("*", _BLOCK))

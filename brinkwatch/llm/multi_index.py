@@ -64,13 +64,13 @@ def links_within(fingerprints: DataFrame, radius: int = RADIUS, bucket_rows: int
     for width in (32, 16, 8, 4):
         probes = _probes(_segments(pending, width), width, radius)
         entries = _probes(_segments(pending.where(_IS_ENTRY), width), width, 0)
-        loads = probes.groupBy(*_BUCKET).agg(*exprs("count(*) AS n", f"bool_or({_IS_ENTRY}) AS has_entries"))
+        loads = probes.groupBy(*_BUCKET).agg(*exprs("count(*) AS count", f"bool_or({_IS_ENTRY}) AS has_entries"))
         # With four bits left, a bucket has at most sixteen entries, and the radius bounds its probes.
-        crowded, n_crowded = materialize_counted(loads.where(f"n > {bucket_rows} AND {width} > 4").drop("n"))
+        crowded, n_crowded = materialize_counted(loads.where(f"count > {bucket_rows} AND {width} > 4"))
         if not n_crowded:
             found.append(_matches(probes, entries, radius))
             break
-        uncrowded = (lookup_join(rows, crowded, _BUCKET, "left_anti") for rows in (probes, entries))
+        uncrowded = (lookup_join(rows, crowded, _BUCKET, "left_anti", counts=crowded) for rows in (probes, entries))
         found.append(_matches(*uncrowded, radius))
-        pending = materialize(lookup_join(probes, crowded.where("has_entries"), _BUCKET, "left_semi"))
+        pending = materialize(lookup_join(probes, crowded.where("has_entries"), _BUCKET, "left_semi", counts=crowded))
     return reduce(DataFrame.union, found)

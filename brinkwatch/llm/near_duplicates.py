@@ -171,8 +171,9 @@ def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 def _linked_representatives(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     block_bytes = similarity.block_bytes
     entries = distinct.selectExpr("doc_id", "load", "explode(bands) AS bucket")
-    buckets = entries.groupBy("bucket").agg(*exprs("min(doc_id) AS leader", "count(*) AS n")).where("n > 1")
-    members = materialize(lookup_join(entries, materialize(buckets.drop("n")), ["bucket"]))
+    buckets = entries.groupBy("bucket").agg(*exprs("min(doc_id) AS leader", "count(*) AS count"))
+    shared = materialize(buckets.where("count > 1"))
+    members = materialize(lookup_join(entries, shared.drop("count"), ["bucket"], counts=shared))
     homes = _homes(members, "min(leader)", block_bytes)
     wanted = materialize(_rows_of(homes, texts).distinct())
     verified = partial(_verified_links, texts=wanted, similarity=similarity)

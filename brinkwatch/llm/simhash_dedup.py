@@ -69,19 +69,17 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fingerprint_components(prints: DataFrame, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """From a stored table of `doc_id` and `fingerprint`, these with the least doc_id that links lead to."""
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(*exprs("min(doc_id) AS first_id", "count(*) > 1 AS is_shared"))
-    )
+    distinct = materialize(prints.groupBy("fingerprint").agg(*exprs("min(doc_id) AS first_id", "count(*) AS count")))
     links = links_within(distinct, radius, bucket_rows).mapInArrow(_contracted, "node long, parent long")
     stars = connected_components(links)
     linked = stars.union(stars.selectExpr("parent", "parent").distinct()).toDF("fingerprint", "component")
-    grouped = distinct.join(linked, "fingerprint", "left").where("is_shared OR component IS NOT NULL")
+    grouped = distinct.join(linked, "fingerprint", "left").where("count > 1 OR component IS NOT NULL")
     members = materialize(
         grouped.selectExpr("fingerprint", "first_id", "coalesce(component, fingerprint) AS component")
     )
     names = materialize(members.groupBy("component").agg(*exprs("min(first_id) AS component_id")))
     named = materialize(lookup_join(members, names, ["component"]).select("fingerprint", "component_id"))
-    return lookup_join(prints, named, ["fingerprint"], "left").selectExpr(
+    return lookup_join(prints, named, ["fingerprint"], "left", counts=distinct).selectExpr(
         "doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
     )
 
