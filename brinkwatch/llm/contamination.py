@@ -5,13 +5,15 @@ As in LSH Ensemble (Zhu et al. 2016), items and documents are therefore partitio
 in powers of two, and each pair of partitions gets the signature length that its least possible similarity calls for.
 Signatures are one-permutation MinHashes, the least hash in each of equally wide bins, so one sort gives them at every
 length. One agreeing bin makes a candidate. Short items have shorter shingles, and each shingle length has its index.
+
+The documents are searched in one scan, whatever the benchmark's size. A small one is indexed and broadcast. Of a large
+one only a bit filter is, and the shingles that pass it go through `signature_join`.
 """
 
 import math
 import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brinkwatch.functions.numbers import double
+from brinkwatch.llm import signature_join
 from brinkwatch.llm.frames import ids_and_texts, slices, with_computed
 from brinkwatch.llm.words import (
     bounds_of,
@@ -30,7 +34,7 @@ from brinkwatch.llm.words import (
     split_words,
     without_punctuation,
 )
-from brinkwatch.operators.distributed.joins import broadcast_if_small
+from brinkwatch.operators.distributed.joins import broadcast_if_small, lookup_join
 from brinkwatch.sources.scratch import materialize
 
 _SIZE_PARTITIONS = 32
@@ -38,19 +42,20 @@ _ROUNDING = 1e-9
 # The customary number of words from which a match is no accident, whatever the words.
 SPECIFIC_WORDS = 13
 CHANCE_MATCHES = 0.01
+_SHINGLE_ROWS = "shingle long, reach long, size long, partition int"
 
 
 @dataclass(frozen=True)
 class Containment:
     """A document leaks an item if it has `threshold` of its shingles; at most `miss_rate` of such pairs are missed.
 
-    The benchmark is searched in blocks of about `block_bytes` of text, each broadcast for one scan of the documents.
+    A benchmark of up to `broadcast_bytes` is broadcast as an index, and a larger one as a filter of that size.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-6
-    block_bytes: int = 16 << 20
+    broadcast_bytes: int = 16 << 20
 
     def shingle_lengths(self, n_words: np.ndarray) -> np.ndarray:
         """For each item, the longest shingles up to `shingle_words` that keep it a leak when one word is changed.
@@ -120,14 +125,14 @@ def _build_index(sets: list[np.ndarray], items: np.ndarray, length: int, contain
     return _Index(hashes, bounds_of(sizes), partitions, hashes[used], owners[used], separations[used], items, length)
 
 
-def _build_indexes(texts: pa.Array, containment: Containment) -> Iterator[_Index]:
+def _item_sets(texts: pa.Array, containment: Containment) -> Iterator[tuple[list[np.ndarray], np.ndarray, int]]:
+    """For each shingle length that the items call for: their sets, their rows and the length."""
     names, bounds = _words(texts)
     sizes = np.diff(bounds)
     lengths = containment.shingle_lengths(sizes)
     for length in np.unique(lengths[sizes > 0]).tolist():
         items = np.flatnonzero(lengths == length)
-        sets = _sets(names[ranges(bounds[items], sizes[items])], bounds_of(sizes[items]), length)
-        yield _build_index(sets, items, length, containment)
+        yield _sets(names[ranges(bounds[items], sizes[items])], bounds_of(sizes[items]), length), items, length
 
 
 def _candidates(index: _Index, hashes: np.ndarray, widths: np.ndarray, narrowest: np.uint64) -> np.ndarray:
@@ -161,13 +166,14 @@ def _search(index: _Index, sets: list[np.ndarray], containment: Containment) ->
                 yield row, index.items[items[n]], common[n], sizes[n]
 
 
-def _block_leaks(texts: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
+def _leaks_by_broadcast(texts: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
     item_type = items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, text_hash long, item_id {item_type}, n_common long, n_item_shingles long"
     block = items.toArrow()
     if not block.num_rows:
         return texts.sparkSession.createDataFrame([], schema)
-    built = list(map(tuple, _build_indexes(block["text"].combine_chunks(), containment)))
+    by_length = _item_sets(block["text"].combine_chunks(), containment)
+    built = [tuple(_build_index(*sets, containment)) for sets in by_length]
     shipped = texts.sparkSession.sparkContext.broadcast((block["item_id"].combine_chunks(), built))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,13 +192,61 @@ def _block_leaks(texts: DataFrame, items: DataFrame, containment: Containment) -
     return leaks
 
 
+def _shingle_rows(owners: pa.RecordBatch, sets: list[np.ndarray], wanted: np.ndarray | None = None) -> pa.RecordBatch:
+    """Each owner's columns beside every shingle of its set, or beside those that pass the bit filter `wanted`."""
+    shingles, sizes = np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64)
+    reaches = (np.concatenate([_separations(hashes) for hashes in sets]) >> 1).view(np.int64)
+    kept = slice(None) if wanted is None else signature_join.may_hold(wanted, shingles)
+    rows = np.repeat(np.arange(len(sets)), sizes)[kept]
+    columns = [*owners.take(rows).columns, shingles[kept], reaches[kept], sizes[rows], _partition(sizes)[rows]]
+    return pa.record_batch(columns, names=[*owners.schema.names, "shingle", "reach", "size", "partition"])
+
+
+def _item_entries(items: DataFrame, containment: Containment) -> DataFrame:
+    """All shingles of each `item`, with their `length` and the number `needed` for a leak."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for sets, rows, length in _item_sets(batch["text"], containment):
+                owners = batch.select(["item"]).take(rows).append_column("length", pa.repeat(length, len(rows)))
+                yield _shingle_rows(owners, sets)
+
+    shingled = items.select("item", "text").distinct().mapInArrow(entries, f"item binary, length long, {_SHINGLE_ROWS}")
+    return shingled.selectExpr("*", f"ceil({double(containment.threshold)} * size - {double(_ROUNDING)}) AS needed")
+
+
+def _document_hits(texts: DataFrame, entries: DataFrame, filter_bytes: int) -> DataFrame:
+    """The shingles of each `doc` that some item may have, stored from one scan."""
+    lengths = [row.length for row in entries.select("length").distinct().collect()]
+    shipped = texts.sparkSession.sparkContext.broadcast(signature_join.bit_filter(entries, filter_bytes))
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = _words(batch["text"])
+            for length in lengths:
+                yield _shingle_rows(batch.drop_columns("text"), _sets(*words, length), shipped.value)
+
+    stored = materialize(texts.mapInArrow(hits, f"doc_id long, text_hash long, {_SHINGLE_ROWS}").drop("size"))
+    shipped.destroy()
+    return stored.selectExpr("struct(doc_id, text_hash) AS doc", "shingle", "reach", "partition")
+
+
+def _leaks_by_join(texts: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
+    named = items.withColumn("item", F.unhex(F.md5("text")))
+    entries = materialize(_item_entries(named, containment))
+    hits = _document_hits(texts, entries, containment.broadcast_bytes)
+    # Only a share of the common shingles is probed, and finer bins make up for the others.
+    finer = replace(containment, miss_rate=containment.miss_rate ** (1 / signature_join.PROBED_SHARE))
+    pairs = materialize(signature_join.contained_pairs(hits, entries, finer.bin_widths()))
+    leaks = lookup_join(pairs, materialize(named.drop("text")), ["item"])
+    return materialize(leaks.select("doc.*", "item_id", "n_common", "n_item_shingles"))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment) -> DataFrame:
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     total = items.selectExpr("coalesce(sum(octet_length(text) + 64), 1)").first()[0]
-    blocks = math.ceil(total / containment.block_bytes)
-    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    parts = (items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}") for block in range(blocks))
-    return reduce(DataFrame.unionByName, [_block_leaks(texts, part, containment) for part in parts])
+    search = _leaks_by_broadcast if total <= containment.broadcast_bytes else _leaks_by_join
+    return search(ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text")), items, containment)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment = Containment()) -> DataFrame:

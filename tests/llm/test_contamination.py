@@ -2,9 +2,12 @@ import random
 
 import pytest
 
+from brinkwatch.llm import signature_join
 from brinkwatch.llm.contamination import Containment, drop_leaks, find_leaks
 from tests.llm.texts import ODD_TEXTS, corpus, edited, prose, with_clashes
 
+JOINED = Containment(broadcast_bytes=64)
+
 
 def benchmark_of(spark, texts):
     return corpus(spark, texts).withColumnRenamed("doc_id", "item_id")
@@ -15,7 +18,7 @@ def shingle_set(text: str, length: int) -> set:
     return {tuple(words[n : n + length]) for n in range(len(words) - length + 1)}
 
 
-@pytest.mark.parametrize("containment", [Containment(), Containment(threshold=0.5, block_bytes=8000)])
+@pytest.mark.parametrize("containment", [Containment(), JOINED, Containment(threshold=0.5, broadcast_bytes=8000)])
 def test_leaks_equal_brute_force_at_all_sizes(spark, containment):
     rng = random.Random(1)
     items = [prose(n, length) for n, length in enumerate([5, 6, 9, 14, 25, 60, 400] * 5)]
@@ -68,7 +71,38 @@ def test_odd_rows_case_and_punctuation(spark, any_size):
     assert {row.text for row in kept.collect()} == {*ODD_TEXTS, "clean"}
 
 
+def test_a_joined_benchmark_gives_the_leaks_of_a_broadcast_one_on_odd_rows(spark, as_if_large):
+    item = prose(1, 40)
+    docs = corpus(spark, [*ODD_TEXTS, *[item] * 90, (20, item), (None, item), f"{prose(2, 50_000)} {item.upper()}"])
+    benchmark = benchmark_of(spark, [None, "", "???", "one", (7, item), (7, item), (8, item), (None, item)])
+    joined, broadcast = (find_leaks(docs, benchmark, way).collect() for way in (JOINED, Containment()))
+    assert set(joined) == set(broadcast) and len(joined) == 3 * 92 + 1
+
+
+def test_a_large_benchmark_takes_one_scan_and_a_shared_wording_pairs_nothing(spark, monkeypatch):
+    wording, rows_read, nominated = prose(0, 20), spark.sparkContext.accumulator(0), []
+    items = [f"{wording} {prose(n, 20)}" for n in range(1, 201)]
+    texts = [*items[:3], *(f"{wording} {prose(n, 50)}" for n in range(1000, 1300))]
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def recording(*arguments, candidate_pairs=signature_join.candidate_pairs):
+        nominated.append(candidate_pairs(*arguments))
+        return nominated[-1]
+
+    monkeypatch.setattr(signature_join, "candidate_pairs", recording)
+    docs = corpus(spark, texts).mapInArrow(counting, "doc_id long, text string")
+    found = find_leaks(docs, benchmark_of(spark, items), Containment(broadcast_bytes=4000)).collect()
+    assert sorted(row[:2] for row in found) == [(0, 0), (1, 1), (2, 2)]
+    assert rows_read.value == len(texts) and nominated[0].count() == 3
+
+
 def test_empty_tables(spark):
+    assert find_leaks(corpus(spark, []), benchmark_of(spark, ["a b c d e"]), JOINED).collect() == []
+    assert drop_leaks(corpus(spark, ["a b c d e", ""]), benchmark_of(spark, ["", "?"]), JOINED).count() == 2
     assert find_leaks(corpus(spark, []), benchmark_of(spark, ["a b c d e"])).collect() == []
     assert drop_leaks(corpus(spark, ["a b c d e"]), benchmark_of(spark, [])).count() == 1
     assert drop_leaks(corpus(spark, ["a b c d e", ""]), benchmark_of(spark, [""])).count() == 2
