@@ -8,10 +8,10 @@ H is SHA-256, and a node is H of its children's digests as lower-case hex text.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
@@ -74,6 +74,10 @@ class Manifest:
     root: str | None
     fields: Sequence[str] = FIELDS
 
+    def where(self, condition: Column | str) -> "Manifest":
+        """Only the leaves chosen by `doc_id` or `source`, under the same root, to check a part without the rest."""
+        return replace(self, leaves=self.leaves.where(condition))
+
     def write(self, path: str) -> None:
         """Save the manifest in a new folder. Its header comes last, so a half-written one cannot be read."""
         self.leaves.write.parquet(f"{path}/leaves")
@@ -144,7 +148,8 @@ def _placed_leaves(docs: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, i
     placed = ordered.selectExpr("* EXCEPT (position)", "position - 1 AS place", "array(source) AS source_key")
     sources = materialize(placed.groupBy("source_key").agg(*exprs("min(place) AS tree", "count(*) AS width")))
     sizes = sources.selectExpr("count(*)", "coalesce(max(width), 0)").first()
-    return lookup_join(placed, sources, ["source_key"]).drop("source_key"), *sizes
+    in_trees = lookup_join(placed, sources, ["source_key"], counts=sources.withColumnRenamed("width", "count"))
+    return in_trees.drop("source_key"), *sizes
 
 
 def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int = FAN_OUT) -> Manifest:
@@ -187,6 +192,21 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
     return Manifest(_stored(leaves), _stored(nodes), root, fields)
 
 
+def differences(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Every `doc_id` whose rows are not those of the manifest, with a `status` of 'added', 'removed' or 'changed'.
+
+    `n_lost` counts its leaves without an equal row, and `n_new` its rows without an equal leaf, so one more copy of a
+    row is an addition. Null ids count as one id. Texts are hashed whole and not shuffled, other columns are ignored,
+    and the result is empty exactly if the corpus is unchanged.
+    """
+    then = manifest.leaves.selectExpr("doc_id", "digest", "-1 AS n")
+    now = _row_digests(docs, manifest.fields).selectExpr("doc_id", "digest", "1")
+    surplus = then.union(now).groupBy("doc_id", "digest").agg(F.sum("n").alias("n")).where("n != 0")
+    by_id = surplus.groupBy("doc_id").agg(*exprs("sum(greatest(-n, 0)) AS n_lost", "sum(greatest(n, 0)) AS n_new"))
+    status = "CASE WHEN n_lost = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'changed' END AS status"
+    return by_id.selectExpr("doc_id", status, "n_lost", "n_new")
+
+
 def _claims(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """Each leaf, with the digest of the row that now stands for it as `claimed`."""
     then = manifest.leaves.selectExpr("array(doc_id) AS id", "digest", "true AS is_leaf")
@@ -226,7 +246,8 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     that doc_id gives with those siblings, and `verified` says whether it is the true one.
 
     Of several rows with one id, null included, a leaf takes the one that equals it, and else the changed one of least
-    digest. A leaf whose row is gone has a null `folded_root` and is not verified. Rows without a leaf are not reported.
+    digest. A leaf whose row is gone has a null `folded_root` and is not verified. Rows without a leaf have no proof
+    to check; `differences` reports them.
     """
     lanes = f"explode(sequence(first_leaf DIV {_LANE_LEAVES}, last_leaf DIV {_LANE_LEAVES})) AS lane"
     nodes = manifest.nodes.selectExpr(

@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from brinkwatch.llm.manifest import Manifest, audit, build_manifest
+from brinkwatch.llm.manifest import Manifest, audit, build_manifest, differences
 from tests.llm.texts import ODD_TEXTS, prose, with_clashes
 from tests.support import configured, keyed, plan_of
 
@@ -101,7 +101,26 @@ def test_a_saved_manifest_finds_lost_and_moved_rows_with_a_recursive_query(spark
     assert {doc_id: row.folded_root is None for doc_id, row in failed.items()} == {-50: True, -13: False}
 
 
+def test_added_repeated_removed_and_changed_rows_are_told_apart(spark):
+    rows = [(n, "a", None, None, text) for n, text in enumerate(ODD_TEXTS)] + [(None, None, "en", 0, "")] * 2
+    manifest = build_manifest(spark.createDataFrame(rows, SCHEMA))
+    later = [(0, "a", None, None, ""), *rows[2:-1], rows[2], (99, "b", "en", 3, "new")]
+    found = differences(manifest, with_clashes(spark.createDataFrame(later, SCHEMA), "n", "status", "digest"))
+    expected = {(0, "changed", 1, 1), (1, "removed", 1, 0), (2, "added", 0, 1), (99, "added", 0, 1)}
+    assert set(map(tuple, found.collect())) == expected | {(None, "removed", 1, 0)}
+    assert differences(manifest, spark.createDataFrame(rows[::-1], SCHEMA)).isEmpty()
+
+
+def test_a_part_is_audited_against_the_root_of_the_whole(spark):
+    rows, chosen = documents({"a": 11, "b": 4}), "doc_id % 4 = 0"
+    part = build_manifest(spark.createDataFrame(rows, SCHEMA)).where(chosen)
+    delivered = spark.createDataFrame(list(map(every_third, rows)), SCHEMA).where(chosen)
+    expected = [line for line in brute_force(rows, every_third) if line[0] % 4 == 0]
+    assert sorted(map(tuple, audit(part, delivered).collect())) == sorted(expected)
+    assert {verified for *_, verified in expected} == {True, False}
+
+
 def test_an_empty_table_has_no_root(spark):
     docs = spark.createDataFrame([], SCHEMA)
     manifest = build_manifest(docs)
-    assert manifest.root is None and audit(manifest, docs).collect() == []
+    assert manifest.root is None and audit(manifest, docs).collect() == differences(manifest, docs).collect() == []
