@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions import exprs
-from brinkwatch.sources.panels import bucket_count
+from brinkwatch.sources.panels import bucket_count, in_buckets
 from brinkwatch.sources.schemas import COMPANY_YEAR
 
 UNKNOWN_SECTOR = "Unknown"
@@ -54,7 +54,7 @@ def aligned_years(*tables: DataFrame, buckets: int | None = None) -> DataFrame:
     counts = list(map(bucket_count, tables))
     parts, buckets = list(compress(marked, counts)), next(filter(None, counts), buckets)
     if loose := [table for table, count in zip(marked, counts) if not count]:
-        parts.append(_stacked(loose).repartition(*([buckets] if buckets else []), "ticker"))
+        parts.append(in_buckets(_stacked(loose), buckets) if buckets else _stacked(loose).repartition("ticker"))
     stacked, unchecked = _stacked(parts), {column for table in loose for column in table.columns}
     amounts = (
         f"{_only_value(column) if column in unchecked else f'max({column})'} AS {column}"

@@ -10,7 +10,8 @@ def _versions(table: Table, rows: DataFrame, stored: DataFrame | None) -> DataFr
     both = rows.selectExpr("*", "true AS _is_new")
     if stored is not None:
         both = both.unionByName(stored.selectExpr("*", "false AS _is_new"))
-    of_key = f"OVER (PARTITION BY {', '.join(reversed(table.key))} ORDER BY _is_new)"
+    dealt_by = [column for column in rows.columns if column not in table.types]
+    of_key = f"OVER (PARTITION BY {', '.join([*dealt_by, *reversed(table.key)])} ORDER BY _is_new)"
     paired = both.selectExpr(
         "*",
         f"lead(_is_new) {of_key} AS _next_is_new",
@@ -31,7 +32,8 @@ def _versions(table: Table, rows: DataFrame, stored: DataFrame | None) -> DataFr
 def merged(table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """All of `rows`, and the stored rows that they do not replace. Each input is computed once.
 
-    A key that is null, or that either input has twice, raises an error that names the table and the key.
+    A key that is null, or that either input has twice, raises an error that names the table and the key. Columns
+    beyond the table's must follow from the key; inputs that are partitioned by them are not shuffled again.
     """
     return _versions(table, rows, stored).selectExpr(*table.columns)
 

@@ -45,6 +45,20 @@ def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.repartition(buckets, "ticker").withMetadata("ticker", {"buckets": buckets})
 
 
+def by_file(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows that need a shuffle in any case, dealt out by their year and an added `_bucket`.
+
+    Each file then has one writer however many tasks there are, so a table with few buckets still uses every core.
+    """
+    tasks = max(buckets, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.selectExpr("*", f"pmod(hash(ticker), {buckets}) AS _bucket").repartition(tasks, "year", "_bucket")
+
+
+def out_of_buckets(rows: DataFrame) -> DataFrame:
+    """The rows without their `bucket_count`, for a copy that no longer lies as its panel does."""
+    return rows.withMetadata("ticker", {})
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -70,7 +84,7 @@ def read_version(spark: SparkSession, table: Table, buckets: int, location: str,
 
 
 def write_version(rows: DataFrame, table: Table, buckets: int, location: str) -> list[str]:
-    """Write rows that are `in_buckets` to a new folder, as one file per year and bucket, and return their years."""
+    """Write rows `in_buckets` or `by_file` to a new folder, one file per year and bucket, and return their years."""
     name = declare_version(rows.sparkSession, table, buckets, location, {})
     rows.selectExpr("ticker", *table.value_columns, "year").write.insertInto(name)
     return [row.partition.removeprefix("year=") for row in rows.sparkSession.sql(f"SHOW PARTITIONS {name}").collect()]

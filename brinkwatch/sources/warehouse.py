@@ -268,8 +268,10 @@ class Warehouse:
         self, table: Table, rows: DataFrame, stored: DataFrame | None = None, buckets: int | None = None
     ) -> Entry:
         part, buckets = f"{table.name}/{uuid.uuid4().hex}", buckets or self.buckets
-        typed = [_typed(side, table) for side in (rows, stored) if side is not None]
-        merged = constraints.merged(table, *(panels.in_buckets(side, buckets) for side in typed))
+        sides = [side for side in (rows, stored) if side is not None]
+        deal = panels.in_buckets if buckets in map(panels.bucket_count, sides) else panels.by_file
+        typed = [_typed(side, table) for side in sides]
+        merged = constraints.merged(table, *(deal(side, buckets) for side in typed))
         self.folder.make(part)
         years = panels.write_version(merged, table, buckets, self.folder.uri(part))
         layout = {"buckets": buckets, "years": {year: f"{part}/year={year}" for year in years}}

@@ -84,6 +84,17 @@ def test_scoring_an_input_folder_shuffles_once_and_a_rerun_writes_nothing(spark,
     assert plan_of(current.latest_scores(job)).count("Exchange") == 1
 
 
+def test_a_first_write_shuffles_each_side_once_into_one_file_per_year_and_bucket(spark, warehouse, written_plans):
+    opening = {(f"T{n}", year): 1.0 for n in range(40) for year in range(2015, 2024)}
+    change = {("T1", 2023): 2.0, ("NEW", 2020): 3.0}
+    with configured(spark, {BUCKETS: "3"}):
+        warehouse.commit([Upsert(MARKET_DATA, caps(spark, change), initial=caps(spark, opening))])
+    assert re.findall(r"Exchange \w+\((\w+)#\d+, (\w+)", written_plans[0][1]) == [("year", "_bucket")] * 2
+    assert len(list(Path(warehouse.folder.path).rglob("*.parquet"))) == 9 * 3
+    assert contents(warehouse) == opening | change
+    assert warehouse.read(MARKET_DATA).where("ticker = 'T1'").count() == 9
+
+
 def test_an_upsert_reads_and_rewrites_only_the_years_that_change(spark, warehouse, written_plans):
     warehouse.commit([Upsert(MARKET_DATA, caps(spark, CAPS))])
     before, earlier = year_folders(warehouse), warehouse.read(MARKET_DATA)
