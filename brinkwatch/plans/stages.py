@@ -18,6 +18,7 @@ from brinkwatch.plans.delivery import Delivery
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.saved_model import saved_model_scores
 from brinkwatch.session import concurrently
+from brinkwatch.sources.panels import out_of_buckets
 from brinkwatch.sources.schemas import (
     COMPANIES,
     COMPOSITE_SCORES,
@@ -74,8 +75,13 @@ def z_scores(job: Job) -> list[Change]:
 
 
 def composite_scores(job: Job) -> list[Change]:
-    """Rescore the whole panel from the stored Z-scores, since any new extreme moves every composite score."""
+    """Rescore the whole panel from the stored Z-scores, since any new extreme moves every composite score.
+
+    Bounds and scores each read stored statements where they lie. Those of the input folder are shuffled once for both.
+    """
     metrics = composite.stored_metric_panel(job.statements(), job.warehouse.read(Z_SCORES))
+    if not all(map(job.warehouse.has, STATEMENT_TABLES)):
+        metrics = out_of_buckets(composite.scoring_inputs(metrics))
     scores = composite.with_composite(composite.with_panel_bounds(metrics), job.settings.composite_model)
     return [Upsert(COMPOSITE_SCORES, scores, is_complete=True)]
 
