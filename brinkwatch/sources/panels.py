@@ -46,12 +46,14 @@ def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def by_file(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows that need a shuffle in any case, dealt out by their year and an added `_bucket`.
+    """Rows that need a shuffle in any case, dealt out by `_file`, an added number for their year and bucket.
 
     Each file then has one writer however many tasks there are, so a table with few buckets still uses every core.
     """
     tasks = max(buckets, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.selectExpr("*", f"pmod(hash(ticker), {buckets}) AS _bucket").repartition(tasks, "year", "_bucket")
+    # One column for both, since Spark drops a constant year from a window's keys and would then shuffle again.
+    numbered = rows.selectExpr("*", f"year * {buckets}L + pmod(hash(ticker), {buckets}) AS _file")
+    return numbered.repartition(tasks, "_file")
 
 
 def out_of_buckets(rows: DataFrame) -> DataFrame:

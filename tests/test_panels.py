@@ -89,7 +89,7 @@ def test_a_first_write_shuffles_each_side_once_into_one_file_per_year_and_bucket
     change = {("T1", 2023): 2.0, ("NEW", 2020): 3.0}
     with configured(spark, {BUCKETS: "3"}):
         warehouse.commit([Upsert(MARKET_DATA, caps(spark, change), initial=caps(spark, opening))])
-    assert re.findall(r"Exchange \w+\((\w+)#\d+, (\w+)", written_plans[0][1]) == [("year", "_bucket")] * 2
+    assert re.findall(r"Exchange \w+\((\w+)#", written_plans[0][1]) == ["_file", "_file"]
     assert len(list(Path(warehouse.folder.path).rglob("*.parquet"))) == 9 * 3
     assert contents(warehouse) == opening | change
     assert warehouse.read(MARKET_DATA).where("ticker = 'T1'").count() == 9
