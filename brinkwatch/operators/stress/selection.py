@@ -1,26 +1,34 @@
 """Exact order statistics of stressed Z over scenarios that no single task can hold, by selection in several passes.
 
-Each wanted rank has a bracket of values that is known to hold it. In a pass, every block of shocks counts its values in
-equal bins of the bracket, Spark adds the blocks' counts up, and the bin with the rank, shrunk to its least and greatest
-value, is the next bracket. Bins are equal in the doubles' 64-bit sort keys, so eight passes always suffice and five are
-usual. A block returns at most 256 rows per rank, however many shocks it has.
+Each wanted rank has a bracket of values that is known to hold it. The first pass takes it from the blocks of shocks: a
+quantile of the whole lies between the least and the greatest of that quantile in the blocks. In the second, every block
+counts its values below the bracket and returns the few inside it, all in one row per company, which settles the rank.
+
+Where ties or unlike blocks leave a bracket too crowded for that, the rank is found by counting. In a pass, every block
+counts its values in 256 equal bins, Spark adds the counts up, and the bin with the rank, shrunk to its least and
+greatest value, is the next bracket. Bins are equal in the doubles' 64-bit sort keys, so eight passes always suffice.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+import math
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from brinkwatch.functions import exprs
 from brinkwatch.operators.distributed.joins import under_each
 from brinkwatch.operators.stress.shocks import Scenario, Shocks, stressed_z, terms_of
+from brinkwatch.session import task_rows
 from brinkwatch.sources.scratch import Relay, materialize
 
 _BINS = 256
-_SEARCH = ["_company", "scenario", "rank"]
+# Among n random values, the count below a quantile has a standard deviation of at most half the root of n.
+_GATHERED_PER_ROOT = 4
+_PAIR = ["_company", "scenario"]
+_SEARCH = [*_PAIR, "rank"]
 _BIN_ROWS = "_company long, scenario string, rank long, below long, bin int, n long, low long, high long, value double"
 
 
@@ -64,31 +72,90 @@ def _narrowed(searches: DataFrame, shocks: Shocks) -> DataFrame:
     return holding.selectExpr(*_SEARCH, "first AS below", "low", "high", "value")
 
 
+def _matrix(pairs: pa.Table, prefix: str, n_ranks: int) -> np.ndarray:
+    return np.column_stack([pairs[f"{prefix}_{number}"].to_numpy() for number in range(n_ranks)])
+
+
+def _block_brackets(pairs: pa.Table, block: Scenario, n_ranks: int) -> list:
+    """The block's values at its share of each rank: first with all shares rounded down, then with all rounded up."""
+    ranks, size = _matrix(pairs, "rank", n_ranks)[0].tolist(), len(block.ids)
+    places = np.array([*(r * size // block.size for r in ranks), *(((r + 1) * size - 1) // block.size for r in ranks)])
+    last, ends = places.max(), np.empty((len(places), pairs.num_rows))
+    for row, terms in enumerate(terms_of(pairs)):
+        (z,) = stressed_z(terms[None], block.factors)
+        z.partition(last)
+        ends[:, row] = np.sort(z[: last + 1])[places]
+    return [pairs["_company"], pa.repeat(block.name, pairs.num_rows), *ends]
+
+
+def _block_contents(pairs: pa.Table, block: Scenario, n_ranks: int, most_gathered: int) -> list:
+    """Per bracket, the number of the block's values below it and the values in it, or null if those are too many."""
+    size, lows, highs = len(block.ids), _matrix(pairs, "low", n_ranks), _matrix(pairs, "high", n_ranks)
+    most = min(_GATHERED_PER_ROOT * math.sqrt(size), most_gathered * size / block.size)
+    below, inside = np.empty(lows.shape, np.int64), []
+    for row, (terms, highest) in enumerate(zip(terms_of(pairs), highs.max(axis=1))):
+        (z,) = stressed_z(terms[None], block.factors)
+        # NaN counts as the greatest value, in NumPy's order as in Spark's.
+        z = np.sort(z[~(z > highest)])
+        below[row] = z.searchsorted(lows[row])
+        spans = zip(below[row].tolist(), z.searchsorted(highs[row], "right").tolist())
+        inside.append([z[start:stop].copy() if stop - start <= most else None for start, stop in spans])
+    gathered = (pa.array(values, pa.list_(pa.float64())) for values in zip(*inside))
+    return [pairs["_company"], pa.repeat(block.name, pairs.num_rows), *below.T, *gathered]
+
+
+def _by_gathering(pairs: DataFrame, shocks: Shocks, ranks: Sequence[str]) -> DataFrame:
+    """Per pair, its `n_shocks`, its `_ranks` and their `_values`, of which those in a crowded bracket are null."""
+
+    def each(*templates: str) -> list[str]:
+        return [template.format(number) for template in templates for number in range(len(ranks))]
+
+    def from_blocks(rows: DataFrame, summarize: Callable, *fields: str) -> GroupedData:
+        schema = StructType.fromDDL(", ".join(["_company long, scenario string", *each(*fields)]))
+        return shocks.meet(rows, partial(summarize, n_ranks=len(ranks)), schema, together="_company").groupBy(*_PAIR)
+
+    named_ranks = (f"bigint({rank}) AS rank_{number}" for number, rank in enumerate(ranks))
+    ranked = pairs.selectExpr(*_PAIR, "n_shocks", "terms", *named_ranks)
+    ends = from_blocks(ranked, _block_brackets, "low_{0} double", "high_{0} double")
+    widest = ends.agg(*exprs(*each("min(low_{0}) AS low_{0}", "max(high_{0}) AS high_{0}")))
+    brackets = Relay().hand_on(ranked.join(widest, _PAIR))
+
+    unsettled = brackets.where(" OR ".join(each("low_{0} < high_{0}"))).drop(*each("rank_{0}"))
+    gather = partial(_block_contents, most_gathered=task_rows(pairs.sparkSession))
+    contents = from_blocks(unsettled, gather, "below_{0} long", "inside_{0} array<double>").agg(
+        *exprs(*each("sum(below_{0}) AS below_{0}")),
+        *exprs(*each("IF(count(inside_{0}) = count(*), flatten(collect_list(inside_{0})), NULL) AS inside_{0}")),
+    )
+    values = each("IF(low_{0} = high_{0}, low_{0}, sort_array(inside_{0})[int(rank_{0} - below_{0})])")
+    return brackets.join(contents, _PAIR, "left").selectExpr(
+        *_PAIR, "n_shocks", f"array({', '.join(each('rank_{0}'))}) AS _ranks", f"array({', '.join(values)}) AS _values"
+    )
+
+
+def _by_counting(wanted: DataFrame, numbered: DataFrame, shocks: Shocks) -> DataFrame:
+    """Per pair, the map `_counted` from each wanted `rank` to its value."""
+    least, greatest = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    searches = wanted.selectExpr(*_SEARCH, "0L AS below", f"{least}L AS low", f"{greatest}L AS high")
+    settled = []
+    while not searches.isEmpty():
+        brackets = Relay().hand_on(_narrowed(searches.join(numbered.select("_company", "terms"), "_company"), shocks))
+        settled.append(brackets.where("low = high"))
+        searches = brackets.where("low < high")
+    by_pair = reduce(DataFrame.union, settled).groupBy(*_PAIR)
+    return by_pair.agg(*exprs("map_from_entries(collect_list(struct(rank, value))) AS _counted"))
+
+
 def order_statistics(companies: DataFrame, shocks: Shocks, ranks: Mapping[str, str]) -> DataFrame:
     """Rows of `with_terms` under each `scenario`, with `n_shocks` and the stressed Z at each of the named ranks.
 
     A rank is SQL in terms of `n_shocks`, and counts from 0 in ascending order.
     """
     numbered = materialize(companies.selectExpr("*", "monotonically_increasing_id() AS _company"))
-    pairs = under_each(numbered, shocks.sizes)
-    least, greatest = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-    searches = pairs.selectExpr(
-        "_company",
-        "scenario",
-        f"explode(array_distinct(CAST(array({', '.join(ranks.values())}) AS ARRAY<BIGINT>))) AS rank",
-        "0L AS below",
-        f"{least}L AS low",
-        f"{greatest}L AS high",
-        "terms",
-    )
-    settled = []
-    while True:
-        brackets = Relay().hand_on(_narrowed(searches, shocks))
-        settled.append(brackets.where("low = high"))
-        if brackets.where("low < high").isEmpty():
-            break
-        searches = brackets.where("low < high").join(numbered.select("_company", "terms"), "_company")
-    by_pair = reduce(DataFrame.union, settled).groupBy("_company", "scenario")
-    values = by_pair.agg(*exprs("map_from_entries(collect_list(struct(rank, value))) AS _values"))
-    picked = (f"_values[bigint({rank})] AS {name}" for name, rank in ranks.items())
-    return pairs.join(values, ["_company", "scenario"]).selectExpr(*companies.columns, "scenario", "n_shocks", *picked)
+    found = Relay().hand_on(_by_gathering(under_each(numbered, shocks.sizes), shocks, list(ranks.values())))
+    values = [f"_values[{number}]" for number in range(len(ranks))]
+    crowded = found.selectExpr(*_PAIR, "inline(arrays_zip(_ranks, _values)) AS (rank, value)").where("value IS NULL")
+    if not crowded.isEmpty():
+        found = found.join(_by_counting(crowded.distinct(), numbered, shocks), _PAIR, "left")
+        values = [f"coalesce({value}, _counted[_ranks[{number}]])" for number, value in enumerate(values)]
+    picked = (f"{value} AS {name}" for name, value in zip(ranks, values))
+    return numbered.join(found, "_company").selectExpr(*companies.columns, "scenario", "n_shocks", *picked)

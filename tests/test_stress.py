@@ -174,6 +174,22 @@ def test_no_task_holds_a_whole_large_scenario_and_its_quantiles_are_exact(spark,
             assert [row.median_z, row.p5_z, row.p1_z] == pytest.approx(np.percentile(z, [50, 5, 1]), abs=1e-12)
 
 
+def test_extreme_tails_take_two_rows_per_company_and_block(latest, scenarios, monkeypatch):
+    sent, meet = [], Shocks.meet
+    monkeypatch.setattr(Shocks, "meet", lambda *args, **named: sent.append(meet(*args, **named)) or sent[-1])
+    drawn = draws.normal_draws(scenarios, Simulation(6_000))
+    tails = outcomes.extreme_tails(latest, Shocks(drawn, block_shocks=2_000)).toArrow()
+    assert sum(rows.count() for rows in sent) <= 2 * 3 * tails.num_rows
+    assert_same_rows(tails, outcomes.extreme_tails(latest, Shocks(drawn)))
+
+
+def test_a_rank_among_many_ties_is_found_by_counting(spark, latest):
+    """The median lies between two runs of 300 equal values, too many for any block to return."""
+    tied = frame(spark, SUPPLIED_SHOCKS, [(n, "Either", -0.5 if n < 300 else 0.25, 0.0, 0.0) for n in range(600)])
+    in_blocks, whole = (outcomes.stress_results(latest, Shocks(tied, size)) for size in (200, 600))
+    assert_same_rows(in_blocks, whole)
+
+
 def test_sort_keys_order_all_doubles():
     values = np.array([-np.inf, -1e300, -1.0, -5e-324, -0.0, 0.0, 5e-324, 1.0, np.nextafter(1, 2), np.inf])
     keys = selection.sort_keys(values)
