@@ -1,19 +1,22 @@
 """Tables of shocks made from scenarios. A draw depends only on the seed, its scenario and its number."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.numbers import double
 from brinkwatch.functions.scores import weighted_sum
-from brinkwatch.functions.variates import chi_square, normal, quick_uniform
+from brinkwatch.functions.variates import chi_square, normal, normal_triples
 from brinkwatch.parameters import STANDARD_SIMULATION, Simulation
 from brinkwatch.session import task_count
 from brinkwatch.sources.schemas import SCENARIOS
 
 SHOCKED = ("revenue", "cost", "asset")
+MOMENTS = [f"{name}_{moment}" for moment in ("mean", "std") for name in SHOCKED]
 # Mean and standard deviation of the revenue, cost and asset shock in the standard scenarios.
 STANDARD_SCENARIOS = [
     ("Recession", -0.20, 0.05, 0.10, 0.03, -0.10, 0.03, "Demand falls across the economy while costs rise"),
@@ -81,12 +84,17 @@ def fat_tailed_draws(
     return _shocks(independent, [f"{weighted_sum(row, normals)} * turbulence" for row in mixing])
 
 
-def own_draws(pairs: DataFrame, simulation: Simulation = STANDARD_SIMULATION) -> DataFrame:
-    """Expand rows of a ticker and a scenario's columns by normal shocks that no other ticker shares."""
-    keyed = pairs.selectExpr("*", f"xxhash64({simulation.seed:d}L, ticker, scenario) AS pair_key")
-    numbered = keyed.selectExpr("*", f"explode(sequence(0, {simulation.draws - 1})) AS shock_id")
-    variates = [normal("xxhash64(pair_key, shock_id)", index, quick_uniform) for index in range(3)]
-    return numbered.selectExpr(*pairs.columns, "shock_id", *_scaled(variates))
+def with_own_key(pairs: DataFrame, simulation: Simulation = STANDARD_SIMULATION) -> DataFrame:
+    """Add the `pair_key` of `own_draws` to rows of a ticker and a scenario."""
+    return pairs.selectExpr("*", f"xxhash64({simulation.seed:d}L, ticker, scenario) AS pair_key")
+
+
+def own_draws(pairs: pa.RecordBatch, simulation: Simulation = STANDARD_SIMULATION) -> Iterator[list[np.ndarray]]:
+    """Per row with a `pair_key` and a scenario's `MOMENTS`, its three arrays of normal shocks that no other shares."""
+    moments = np.column_stack([pairs[name].to_numpy(zero_copy_only=False) for name in MOMENTS])
+    for key, (means, deviations) in zip(pairs["pair_key"].to_pylist(), moments.reshape(-1, 2, len(SHOCKED))):
+        variates = normal_triples(key, simulation.draws) if deviations.any() else np.zeros((3, simulation.draws))
+        yield [mean + deviation * variate for mean, deviation, variate in zip(means, deviations, variates)]
 
 
 def _numbered(scenarios: DataFrame, simulation: Simulation) -> DataFrame:

@@ -4,20 +4,21 @@
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from brinkwatch.functions.numbers import double, ratio
 from brinkwatch.functions.scores import assessment, zone
 from brinkwatch.operators.distributed.joins import under_each
 from brinkwatch.operators.distributed.ordered import with_rank
-from brinkwatch.operators.stress.draws import own_draws
+from brinkwatch.operators.stress.draws import MOMENTS, own_draws, with_own_key
 from brinkwatch.operators.stress.selection import order_statistics
-from brinkwatch.operators.stress.shocks import FACTORS, STRESSED_Z, Scenario, Shocks, extras_of, stressed_z, with_terms
+from brinkwatch.operators.stress.shocks import Scenario, Shocks, extras_of, factors_of, stressed_z, terms_of, with_terms
 from brinkwatch.parameters import ALTMAN, CODED_WEIGHTS, STANDARD_SIMULATION, CompositeModel, Simulation, ZModel
 from brinkwatch.session import task_count
 from brinkwatch.sources.schemas import STRESS_RESULTS
@@ -26,6 +27,8 @@ from brinkwatch.sources.scratch import materialize_counted
 PAIR = ["ticker", "scenario"]
 REPORTED_QUANTILES = {"median_z": 0.5, "p5_z": 0.05, "p1_z": 0.01}
 EXTREME_QUANTILES = {"one_in_200_z": 0.005, "one_in_1000_z": 0.001}
+# A task makes this many draws in place of each row that it would otherwise be given.
+_DRAWS_PER_ROW = 50
 
 
 def _unpacked(summaries: DataFrame, *names: str) -> DataFrame:
@@ -33,8 +36,11 @@ def _unpacked(summaries: DataFrame, *names: str) -> DataFrame:
 
 
 def _quantiles(terms: np.ndarray, scenario: Scenario, probabilities: Sequence[float]) -> np.ndarray:
+    return _row_quantiles(stressed_z(terms, scenario.factors), probabilities)
+
+
+def _row_quantiles(candidates: np.ndarray, probabilities: Sequence[float]) -> np.ndarray:
     # Selecting from the highest quantile down, each within the values below the last, is faster than one sort.
-    candidates = stressed_z(terms, scenario.factors)
     last_position, found = candidates.shape[1] - 1, {}
     for probability in sorted(probabilities, reverse=True):
         position = probability * last_position
@@ -88,22 +94,23 @@ def independent_stress_results(
     """As `stress_results` under normal draws, but every company has its own, seeded by its ticker and the scenario.
 
     Shared draws give all companies the same sampling error, which suits rankings. With these, errors cancel in sums.
-    Spark generates the draws as rows, in the task that then reduces them, so they are never shuffled.
+    Spark deals out the pairs of company and scenario. A task draws and reduces the shocks of one pair at a time, so
+    they never become rows.
     """
-    companies = _with_baseline(latest, model)
-    pairs, n_pairs = materialize_counted(under_each(companies.select("ticker", "terms"), scenarios))
-    spread = pairs.repartition(task_count(latest.sparkSession, n_pairs * simulation.draws), *PAIR)
-    factors = (f"{formula} AS {name}" for name, formula in FACTORS.items())
-    stressed = own_draws(spread, simulation).selectExpr(*PAIR, "terms", *factors)
-    ordered = stressed.groupBy(*PAIR).agg(F.expr(f"sort_array(collect_list({STRESSED_Z})) AS z"))
-
-    def interpolated(probability: float) -> str:
-        position = probability * (simulation.draws - 1)
-        below, above = f"z[{math.floor(position)}]", f"z[{math.ceil(position)}]"
-        return f"{below} + ({above} - {below}) * {double(position % 1)}"
-
-    picked = (f"{interpolated(probability)} AS {name}" for name, probability in REPORTED_QUANTILES.items())
-    return _as_results(companies.join(ordered.selectExpr(*PAIR, *picked), "ticker"), model)
+    cases = scenarios.select("scenario", *MOMENTS).distinct()
+    pairs, n_pairs = materialize_counted(under_each(_with_baseline(latest, model), cases))
+    spread = pairs.repartition(task_count(latest.sparkSession, n_pairs * simulation.draws / _DRAWS_PER_ROW), *PAIR)
+    kept, probabilities = pairs.drop("terms", *MOMENTS).schema, list(REPORTED_QUANTILES.values())
+
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.empty((len(probabilities), batch.num_rows))
+            for row, (terms, shocks) in enumerate(zip(terms_of(batch), own_draws(batch, simulation))):
+                found[:, row] = _row_quantiles(stressed_z(terms[None], factors_of(*shocks)), probabilities)[0]
+            yield pa.record_batch([*batch.select(kept.names).columns, *found], [*kept.names, *REPORTED_QUANTILES])
+
+    schema = StructType([*kept, *(StructField(name, DoubleType()) for name in REPORTED_QUANTILES)])
+    return _as_results(with_own_key(spread, simulation).mapInArrow(simulate, schema), model)
 
 
 def _tail(terms: np.ndarray, scenario: Scenario, limits: tuple[float, float], one_in: int) -> np.ndarray:

@@ -34,10 +34,6 @@ FACTORS = {
     "earnings_factor": ratio("(1 + revenue_shock) * (1 - cost_shock)", "1 + asset_shock"),
     "assets_factor": ratio("1D", "1 + asset_shock"),
 }
-STRESSED_Z = (
-    "terms[0] * sales_factor + terms[1] * assets_factor + terms[2] * earnings_factor"
-    " + terms[3] + terms[4] * sales_factor"
-)
 BLOCK_SHOCKS = 2_000_000
 _SHOCKS_PER_PACK = 5_000
 # A task gets this many stressed values in place of each row that it would otherwise be given.
@@ -74,6 +70,13 @@ def extras_of(terms: np.ndarray) -> np.ndarray:
     return terms[:, len(RATIOS) :].T
 
 
+def factors_of(revenue: np.ndarray, cost: np.ndarray, asset: np.ndarray) -> list[np.ndarray]:
+    """The three `FACTORS` of shocks that were drawn inside a task. They are 0 where no assets are left."""
+    sales, assets = 1 + revenue, 1 + asset
+    assets[assets == 0] = np.inf
+    return [sales / assets, sales * (1 - cost) / assets, 1 / assets]
+
+
 def stressed_z(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The companies-by-shocks matrix of stressed Z. Zero shocks give the unstressed score to the last bit."""
     sales, earnings, assets = factors
