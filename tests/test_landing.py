@@ -32,6 +32,19 @@ def test_every_value_survives_landing(spark, tmp_path, file_format):
     assert landed.unreadable is None if file_format == "parquet" else landed.unreadable.isEmpty()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_compressed_text_is_far_smaller_and_keeps_every_value(spark, tmp_path, file_format):
+    values = [*AWKWARD_VALUES, *map(str, range(1000))]
+    items, sizes = frame(spark, STATEMENT_ITEMS, [cell("A", "revenue", value) for value in values]), {}
+    for name in ("plain", "packed"):
+        write_landed(items, str(tmp_path / name), file_format, compressed=name == "packed")
+        sizes[name] = sum(file.stat().st_size for file in (tmp_path / name).glob("part-*"))
+    assert sizes["packed"] < sizes["plain"] / 4
+    landed = read_landed(spark, str(tmp_path / "packed"), STATEMENT_ITEMS, file_format)
+    assert_same_rows(landed.rows, items)
+    assert landed.unreadable.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("file_format", "text", "unreadable"),
     [
