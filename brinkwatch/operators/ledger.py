@@ -5,26 +5,35 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions import exprs
 from brinkwatch.functions.numbers import parse_number
 from brinkwatch.operators import feed
+from brinkwatch.session import task_count
 from brinkwatch.sources.schemas import LEDGER_COUNTS
 
+# Neighbouring ids of a fetch share a task, so that those of one filing are summed before the next shuffle.
+_IDS_PER_RUN = 256
+
 
 def load_ledger(items: DataFrame, companies: DataFrame, batch: DataFrame) -> DataFrame:
     """Per `fetch_id`, the rows read and what became of them in the load that gave `batch`. The counts add up.
 
     A row beyond the first of its `item_id` is repeated. Each item then counts under the first that applies: rejected;
     under a label that no score reads; passed over for another filing of its year; corrected by a later item of the same
-    cell; unreadable; or loaded. Every step is a partial aggregate, so a fetch or a cell may be of any size.
+    cell; unreadable; or loaded.
+
+    Items are dealt out by id to as many tasks as their number calls for, so the ids that a task remembers do not grow
+    with the feed or its files. Every later step is a partial aggregate, so a fetch or a cell may be of any size.
     """
     described = feed.checked_items(items, companies).selectExpr(
         "item_id",
         "fetch_id",
+        f"item_id DIV {_IDS_PER_RUN} AS id_run",
         "reason IS NOT NULL AS is_rejected",
         f"IF(is_rejected, NULL, {feed.SLOT}) AS slot",
         "IF(slot IS NULL, NULL, ticker) AS ticker",
         "IF(slot IS NULL, NULL, period_end) AS period_end",
         f"slot IS NOT NULL AND {parse_number('value')} IS NOT NULL AS is_readable",
     )
-    distinct = described.groupBy(*described.columns).agg(*exprs("count(*) AS copies"))
+    dealt = described.repartition(task_count(items.sparkSession, items.count()), "fetch_id", "id_run")
+    distinct = dealt.groupBy(*described.columns).agg(*exprs("count(*) AS copies"))
     winners = (f"IF(max_by(is_readable, IF(slot = {slot}, item_id, NULL)), 1, 0)" for slot in range(len(feed.LABELS)))
     filings = distinct.groupBy(*feed.FILING).agg(
         *exprs(

@@ -1,16 +1,18 @@
 """Accounting for delivered rows: imports with faulty keys, the ledger of a load, and drift of the scoring inputs."""
 
 import math
+import re
 from datetime import date
 
 import numpy as np
 import pytest
 
-from brinkwatch.operators import composite, keys
+from brinkwatch.operators import composite, keys, ledger
 from brinkwatch.operators.learning.drift import input_drift
 from brinkwatch.plans import overview, stages
 from brinkwatch.plans.job import Job
 from brinkwatch.plans.runner import run_stages
+from brinkwatch.session import TASK_ROWS
 from brinkwatch.sources.schemas import (
     COMPANIES,
     COMPOSITE_SCORES,
@@ -26,7 +28,7 @@ from brinkwatch.sources.schemas import (
     UNREADABLE_RECORDS,
 )
 from tests.builders import SMALL_PANEL, cell, company_list, frame, statements, write_folder
-from tests.support import assert_same_rows, keyed
+from tests.support import assert_same_rows, configured, keyed, plan_of
 
 
 def test_an_import_stores_the_last_row_of_each_key_and_a_rerun_changes_nothing(spark, tmp_path):
@@ -83,6 +85,16 @@ def feed_job(spark, tmp_path, items) -> Job:
     return Job.between(spark, write_folder(tmp_path / "input", tables), str(tmp_path / "warehouse"))
 
 
+def test_the_ledger_deals_items_to_enough_tasks_before_any_remembers_their_ids(spark):
+    companies = frame(spark, COMPANIES, company_list("A"))
+    items = frame(spark, STATEMENT_ITEMS, [cell("A", "revenue", "1") for _ in range(1500)] * 2)
+    with configured(spark, {TASK_ROWS: "100"}):
+        lines = ledger.load_ledger(items, companies, items.limit(1))
+    tasks = max(30, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"partial_count\(1\)\]\)\n.*Exchange hashpartitioning\(fetch_id.*, {tasks}\)", plan_of(lines))
+    assert [tuple(row) for row in lines.collect()] == [(1, 3000, 1500, 0, 0, 0, 1499, 0, 1)]
+
+
 def test_the_ledger_gives_every_row_one_fate_and_a_second_load_adds_nothing(spark, tmp_path):
     older = [cell("A", "revenue", "1", fetch=1), cell("A", "revenue", "n/a", fetch=1), cell(None, "ebit", "1", fetch=1)]
     newer = [
