@@ -11,11 +11,15 @@ from brinkwatch.operators.distributed.joins import lookup_join
 from brinkwatch.operators.distributed.ordered import with_previous, with_rank
 from brinkwatch.operators.zscores import SCORABLE, with_z_score, z_scores
 from brinkwatch.parameters import ALTMAN, ZModel
+from brinkwatch.session import task_count, task_rows
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR, STATEMENT_TABLES
 from brinkwatch.sources.scratch import materialize
 
 _CELL = ["ticker", "statement", "line_item", "period_end"]
+_CELL_HASH = f"xxhash64({', '.join(_CELL)}) AS cell"
+_PERIOD = ["ticker", "period_end"]
+_CHANGE = ["fetch_id", "fetched_at", "old_value", "new_value"]
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -145,9 +149,38 @@ def load_impact(batch: DataFrame, stored: Statements, model: ZModel = ALTMAN) ->
 
 
 def restatement_history(items: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every change of a reported number from one fetch to the next, numbered per cell."""
+    """Every change of a reported number from one fetch to the next, numbered per cell.
+
+    The feed is shuffled once, by company and period, into as many tasks as its rows call for. Only a period with more
+    rows than one task should hold is put in order across tasks.
+    """
+    spark, well_formed = items.sparkSession, items.where(feed.WELL_FORMED)
+    crowded = materialize(well_formed.groupBy(*_PERIOD).count().where(f"count > {task_rows(spark)}").drop("count"))
+    tasks = task_count(spark, items.count())
+    if crowded.isEmpty():
+        return _restated_within_tasks(well_formed, companies, tasks)
+    usual, rest = (lookup_join(well_formed, crowded, _PERIOD, how) for how in ("left_anti", "left_semi"))
+    return _restated_within_tasks(usual, companies, tasks).union(_restated_across_tasks(rest, companies))
+
+
+def _restated_within_tasks(items: DataFrame, companies: DataFrame, tasks: int) -> DataFrame:
+    parsed = items.where("item_id IS NOT NULL").selectExpr(
+        *_CELL, "fetch_id", "item_id", "fetched_at", f"{parse_number('value')} AS new_value"
+    )
+    # The hash leads each sort, which then seldom has to compare text.
+    cells = parsed.repartition(tasks, *_PERIOD).selectExpr("*", _CELL_HASH)
+    in_cell = f"PARTITION BY cell, {', '.join(_CELL)} ORDER BY"
+    by_item, by_time = f"OVER ({in_cell} fetch_id, item_id)", f"OVER ({in_cell} fetched_at, fetch_id)"
+    is_last = f"lead(item_id) {by_item} IS NULL OR NOT lead(fetch_id) {by_item} <=> fetch_id AS is_last"
+    readings = cells.selectExpr("*", is_last).where("is_last AND new_value IS NOT NULL")
+    changes = readings.selectExpr("*", f"lag(new_value) {by_time} AS old_value").where("old_value != new_value")
+    numbered = changes.selectExpr(*_CELL, f"row_number() {by_time} AS revision", *_CHANGE)
+    return listed(numbered, companies.select("ticker").distinct())
+
+
+def _restated_across_tasks(items: DataFrame, companies: DataFrame) -> DataFrame:
     # Most cells come with the same text every time. They are weeded out on hashes before anything is parsed or sorted.
-    cells = items.where(feed.WELL_FORMED).selectExpr("*", f"xxhash64({', '.join(_CELL)}) AS cell")
+    cells = items.selectExpr("*", _CELL_HASH)
     varying = cells.groupBy("ticker", "cell").agg(F.expr("min(xxhash64(value)) != max(xxhash64(value)) AS varies"))
     candidates = materialize(listed(varying.where("varies").drop("varies"), companies))
     usable = lookup_join(cells, candidates, ["ticker", "cell"], "left_semi")
@@ -159,7 +192,7 @@ def restatement_history(items: DataFrame, companies: DataFrame) -> DataFrame:
     order = ["fetched_at", "fetch_id"]
     compared = with_previous(readings.where("new_value IS NOT NULL"), _CELL, order, "new_value", "old_value")
     changes = with_rank(materialize(compared.where("old_value != new_value")), _CELL, order, "revision")
-    return changes.selectExpr(*_CELL, "int(revision) AS revision", "fetch_id", "fetched_at", "old_value", "new_value")
+    return changes.selectExpr(*_CELL, "int(revision) AS revision", *_CHANGE)
 
 
 def feed_profile(items: DataFrame) -> DataFrame:

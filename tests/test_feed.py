@@ -7,9 +7,10 @@ import pytest
 from brinkwatch.operators import feed, feed_audit
 from brinkwatch.queries import loading
 from brinkwatch.queries.sql import statement
+from brinkwatch.session import TASK_ROWS
 from brinkwatch.sources.schemas import COMPANIES, FETCH_LOG, STATEMENT_ITEMS
 from tests.builders import cell, company_list, fetch, frame
-from tests.support import keyed, run_sql, sample_dir
+from tests.support import assert_same_rows, configured, keyed, run_sql, sample_dir
 
 
 @pytest.fixture
@@ -151,6 +152,19 @@ def test_restatements_compare_numbers_and_skip_unreadable_fetches(spark, compani
     assert changes == [(1, 4, 1500, 1600), (2, 5, 1600, 1500)]
 
 
+def test_restatements_store_no_copy_of_the_feed_unless_a_period_is_crowded(spark, companies, monkeypatch):
+    cells = [cell("A", "revenue", value, fetch=day) for day in range(1, 29) for value in ("9", str(day // 2 % 3))]
+    cells += [cell(ticker, "ebit", str(day), fetch=day) for ticker in "BX" for day in (1, 2, 3)]
+    items = frame(spark, STATEMENT_ITEMS, [*cells, cell("A", "revenue", "n/a", fetch=4)])
+    stored, checkpoint = [], type(items).checkpoint
+    monkeypatch.setattr(type(items), "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    history = feed_audit.restatement_history(items, companies).toArrow()
+    assert history.num_rows == 14 + 2 and all(rows.isEmpty() for rows in stored)
+    with configured(spark, {TASK_ROWS: "40"}):
+        assert_same_rows(feed_audit.restatement_history(items, companies), history)
+    assert not all(rows.isEmpty() for rows in stored)
+
+
 def test_feed_profile_estimates_are_close_to_exact_counts(spark):
     data_dir = sample_dir("sf0.1")
     exact = run_sql(statement("exact_feed_profile"), data_dir).to_pylist()
