@@ -5,6 +5,7 @@ from pyspark.sql.types import DataType, StructType
 
 from brinkwatch.functions import exprs
 from brinkwatch.operators.companies import aligned_years
+from brinkwatch.session import task_count
 from brinkwatch.sources.inputs import Statements
 from brinkwatch.sources.schemas import COMPANY_YEAR, Table
 
@@ -20,17 +21,21 @@ def key_integrity(rows: DataFrame, table: Table) -> DataFrame:
     """One row that says whether an input table keeps its declared key, on which all joins and upserts rely.
 
     `n_repeats` counts the rows beyond the first of each key, and `n_conflicts` the keys whose rows differ.
+
+    The rows are counted first and dealt out by key to as many tasks as they call for, so the keys that a task
+    remembers do not grow with the table or its files.
     """
-    parts = (part for name in table.value_columns for part in _with_null_flags(name, rows.schema[name].dataType))
-    contents = rows.selectExpr(*table.key, f"xxhash64({', '.join(parts)}) AS content")
-    keys = contents.groupBy(*table.key).agg(*exprs("count(*) AS copies", "min(content) != max(content) AS differ"))
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
-    return keys.selectExpr(
+    n_rows, n_keyed = rows.selectExpr("count(*)", f"count_if({has_key})").first()
+    parts = (part for name in table.value_columns for part in _with_null_flags(name, rows.schema[name].dataType))
+    contents = rows.where(has_key).selectExpr(*table.key, f"xxhash64({', '.join(parts)}) AS content")
+    by_key = contents.repartition(task_count(rows.sparkSession, n_keyed), *table.key).groupBy(*table.key)
+    return by_key.agg(*exprs("min(content) != max(content) AS differ")).selectExpr(
         f"'{table.name}' AS table_name",
-        "coalesce(sum(copies), 0) AS n_rows",
-        f"coalesce(sum(IF({has_key}, 0, copies)), 0) AS n_without_key",
-        f"coalesce(sum(IF({has_key}, copies - 1, 0)), 0) AS n_repeats",
-        f"count_if({has_key} AND differ) AS n_conflicts",
+        f"{n_rows}L AS n_rows",
+        f"{n_rows - n_keyed}L AS n_without_key",
+        f"{n_keyed}L - count(*) AS n_repeats",
+        "count_if(differ) AS n_conflicts",
     )
 
 
