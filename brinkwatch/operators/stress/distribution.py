@@ -20,13 +20,11 @@ def _bin_counts(terms: np.ndarray, scenario: Scenario, bins: int) -> np.ndarray:
     z = stressed_z(terms, scenario.factors)
     low, high = (extras_of(terms) if len(extras_of(terms)) else _range(z))[:, :, None]
     width = np.where(high > low, high - low, 1.0) / bins
-    index = np.floor((z - low) / width)
-    # Division can misplace a value that lies on an edge. The edges as they are reported decide.
-    index -= z < low + index * width
-    index += z >= low + (index + 1) * width
-    index = np.where(high > low, np.minimum(index, bins - 1), bins // 2) + bins * np.arange(len(z))[:, None]
-    counts = np.bincount(index.astype(np.intp).ravel(), minlength=bins * len(z))
-    return np.hstack([low, high, counts.reshape(-1, bins)])
+    z.sort(axis=1)
+    # The edges as they are reported decide. A value on one belongs to the bin above it.
+    below = np.array([values.searchsorted(edges) for values, edges in zip(z, low + np.arange(1, bins) * width)])
+    below = np.where(high > low, below, z.shape[1] * (np.arange(1, bins) > bins // 2))
+    return np.hstack([low, high, np.diff(below, prepend=0, append=z.shape[1])])
 
 
 def histogram(latest: DataFrame, shocks: Shocks, bins: int = 50, model: ZModel = ALTMAN) -> DataFrame:

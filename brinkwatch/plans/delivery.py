@@ -24,12 +24,25 @@ from brinkwatch.sources.schemas import (
 from brinkwatch.sources.scratch import materialize
 from brinkwatch.sources.warehouse import Change, Patch, Replace, Upsert
 
-_SCAN_METRICS = {
-    "n_read": "count(*)",
-    "n_usable": "count_if(reason IS NULL)",
-    "n_rejected": "count(reason)",
-    "checksum": "sum(CAST(xxhash64(item_id, fetch_id) AS DECIMAL(20)))",
-}
+# A hash is summed in three pieces, by their weights. Their sums fit a bigint, which is far cheaper than a decimal.
+_HASH_PIECES = {2**42: "shiftright(hash, 42)", 2**21: f"shiftright(hash, 21) & {2**21 - 1}", 1: f"hash & {2**21 - 1}"}
+
+
+def _tallies(checked: DataFrame) -> DataFrame:
+    """A row per distinct reject and one row of nulls for all usable items, with `n_rows` and sums of their hashes."""
+    shown = (f"IF(reason IS NULL, NULL, {column}) AS {column}" for column in REJECTED_ITEMS.columns)
+    sums = (f"sum({piece}) AS piece_{weight}" for weight, piece in _HASH_PIECES.items())
+    hashed = checked.selectExpr(*shown, "xxhash64(item_id, fetch_id) AS hash")
+    return hashed.groupBy(*REJECTED_ITEMS.columns).agg(*exprs("count(*) AS n_rows", *sums))
+
+
+def _identified(tallies: DataFrame) -> tuple[str, dict[str, int]]:
+    """The id and the row counts of a load."""
+    counts = ["coalesce(sum(n_rows), 0)", "coalesce(sum(IF(reason IS NULL, n_rows, 0)), 0)"]
+    n_read, n_usable, *pieces = tallies.selectExpr(*counts, *(f"sum(piece_{w})" for w in _HASH_PIECES)).first()
+    checksum = sum(weight * piece for weight, piece in zip(_HASH_PIECES, pieces)) if n_read else None
+    load_id = hashlib.sha256(f"{n_read} {checksum}".encode()).hexdigest()[:16]
+    return load_id, {"n_read": n_read, "n_usable": n_usable, "n_rejected": n_read - n_usable}
 
 
 @dataclass(frozen=True)
@@ -50,22 +63,18 @@ class Delivery:
     def read(cls, job: Job, items: DataFrame | None = None) -> "Delivery":
         """Prepare a load of these items, or of the whole feed in the input folder.
 
-        The counts are observed in the scan that finds the rejects. That scan is the last stage of its job, where Spark
-        counts a task once however often it is tried.
+        The counts come from the scan that finds the rejects.
         """
         items = job.inputs.landed(STATEMENT_ITEMS).rows if items is None else items
         fetch_log, companies = (job.inputs.landed(table).rows for table in (FETCH_LOG, COMPANIES))
-        scan, metrics = Observation(), exprs(*(f"{metric} AS {name}" for name, metric in _SCAN_METRICS.items()))
-        batch, rejected = concurrently(
+        batch, tallies = concurrently(
             job.spark,
             [
                 lambda: materialize(feed.load_batch(items, fetch_log, companies)),
-                lambda: materialize(feed.rejects_of(feed.checked_items(items, companies).observe(scan, *metrics))),
+                lambda: materialize(_tallies(feed.checked_items(items, companies))),
             ],
         )
-        totals = dict(scan.get)
-        load_id = hashlib.sha256(f"{totals['n_read']} {totals.pop('checksum')}".encode()).hexdigest()[:16]
-        return cls(job, items, batch, rejected.distinct(), load_id, totals)
+        return cls(job, items, batch, feed.rejects_of(tallies), *_identified(tallies))
 
     def statement_changes(self) -> list[Change]:
         """The upserts of the four statement tables, which start from the input folder's if they are new."""
