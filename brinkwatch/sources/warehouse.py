@@ -4,7 +4,8 @@ Spark writes every change to a new folder, `<root>/<table>/<id>`. A numbered JSO
 names the folders that make up each table. Readers follow the newest such file, so a job that stops midway leaves
 the old tables in force, and a job can read the table it is replacing. Nothing is ever overwritten or deleted.
 
-The company-year tables are laid out as `panels` describes, and refuse a null or repeated key.
+The company-year tables are laid out as `panels` describes, and refuse a null or repeated key. A patch that several of
+them share lies in `<root>/shared_patches/<id>`.
 """
 
 import json
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brinkwatch.functions import exprs
 from brinkwatch.session import concurrently
 from brinkwatch.sources import constraints, panels
 from brinkwatch.sources.files import Folder
-from brinkwatch.sources.schemas import Table
+from brinkwatch.sources.schemas import COMPANY_YEAR, Table
 
 _REMOVED = "_removed"
+_SHARED_PATCHES = "shared_patches"
 _MAX_PATCHES = 8
 _REWRITE_AT_SHARE = 0.25
 _PUBLISHING = threading.Lock()
@@ -66,6 +69,14 @@ class Patch:
     removed: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class SharedPatch:
+    """Like `Patch`, with the table's columns of the rows that `Warehouse.shared_patches` wrote to the folder `part`."""
+
+    table: Table
+    part: str
+
+
 @dataclass(frozen=True)
 class Replace:
     """Store the rows under this name in place of whatever was there. The columns may differ from before."""
@@ -82,7 +93,7 @@ class Rebucket:
     buckets: int
 
 
-Change = Create | Upsert | Patch | Replace | Rebucket
+Change = Create | Upsert | Patch | SharedPatch | Replace | Rebucket
 
 
 class Entry(TypedDict, total=False):
@@ -185,6 +196,19 @@ class Warehouse:
             record = {"number": number, "tables": current["tables"] | changed, "notes": noted}
             self.folder.publish_text(_commit_file(number), json.dumps(record))
 
+    def shared_patches(self, tables: Sequence[Table], rows: DataFrame) -> list[Change]:
+        """The changes that patch several panels with the same rows, which are computed, checked and written once.
+
+        The rows are written now, and take effect when the changes are committed. Each table reads its own columns.
+        """
+        types = {column: kind for table in tables for column, kind in table.types.items()}
+        joint = Table(" or ".join(table.name for table in tables), COMPANY_YEAR, types)
+        if not all(table.is_panel and table.types.items() <= types.items() for table in tables):
+            raise ValueError(f"only panels whose common columns have one type can share a patch: {joint.name}")
+        checked = constraints.merged(joint, _typed(rows, joint))
+        (part,) = self._write(Table(_SHARED_PATCHES, COMPANY_YEAR, types), checked)["folders"]
+        return [SharedPatch(table, part) for table in tables]
+
     def rebucket(self, buckets: int) -> None:
         """Give all panels another number of buckets at once, for a warehouse that has outgrown its first."""
         entries = self._newest_commit()["tables"].values()
@@ -222,10 +246,13 @@ class Warehouse:
             case Upsert(table, rows, initial) if initial is not None:
                 return self._write_table(table, upserted(initial, _typed(rows, table), table.key))
             case Patch(table, rows, removed) if entry:
-                entry = self._patched(table, entry, rows, removed)
-                return self._compacted(table, entry) if len(entry["folders"]) - 1 > _MAX_PATCHES else entry
+                return self._gathered(table, self._patched(table, entry, rows, removed))
             case Upsert(table, rows) | Patch(table, rows):
                 return self._write_table(table, rows)
+            case SharedPatch(table, part) if entry:
+                return self._gathered(table, entry | {"folders": [*entry["folders"], part]})
+            case SharedPatch(table, part):
+                return self._write_table(table, self.spark.read.schema(table.ddl).parquet(self.folder.pattern(part)))
         raise TypeError(f"not a change: {change!r}")
 
     def _patched(self, table: Table, entry: Entry, rows: DataFrame, removed: DataFrame | None) -> Entry:
@@ -234,6 +261,9 @@ class Warehouse:
             patch = patch.unionByName(removed.selectExpr(*table.key, f"true AS {_REMOVED}"), allowMissingColumns=True)
         return entry | {"folders": entry["folders"] + self._write(table, patch)["folders"]}
 
+    def _gathered(self, table: Table, entry: Entry) -> Entry:
+        return self._compacted(table, entry) if len(entry["folders"]) - 1 > _MAX_PATCHES else entry
+
     def _compacted(self, table: Table, entry: Entry) -> Entry:
         """Fold large patches into the table. Merge many small ones among themselves, which is far cheaper."""
         base, *patches = entry["folders"]
@@ -304,18 +334,26 @@ class Warehouse:
         base = self._base(entry)
         if len(entry["folders"]) == 1 or not entry["key"]:
             return base
-        patched = upserted(base.selectExpr("*", f"boolean(NULL) AS {_REMOVED}"), self._patches(entry), entry["key"])
+        stored = base.selectExpr("*", f"boolean(NULL) AS {_REMOVED}")
+        if "years" in entry:
+            patched = _last_versions(stored, panels.in_buckets(self._numbered_patches(entry), entry["buckets"]))
+        else:
+            patched = upserted(stored, self._patches(entry), entry["key"])
         return patched.where(f"{_REMOVED} IS NULL").selectExpr(*base.columns)
 
-    def _patches(self, entry: Entry) -> DataFrame:
-        """The last change of every patched key."""
+    def _numbered_patches(self, entry: Entry) -> DataFrame:
+        """The rows of all patches, with the number of theirs in `_patch`. The oldest is 0."""
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_REMOVED, "boolean"))
         patches = [
             reader.parquet(self.folder.pattern(part)).selectExpr("*", f"{number} AS _patch")
             for number, part in enumerate(entry["folders"][1:])
         ]
-        merged = reduce(DataFrame.union, patches)
-        if entry["key"] and len(patches) > 1:
+        return reduce(DataFrame.union, patches)
+
+    def _patches(self, entry: Entry) -> DataFrame:
+        """The last change of every patched key."""
+        merged = self._numbered_patches(entry)
+        if entry["key"] and len(entry["folders"]) - 1 > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(entry['key'])} ORDER BY _patch DESC) AS _age"
             merged = merged.selectExpr("*", age).where("_age = 1")
         return merged.drop("_patch", "_age")
@@ -330,6 +368,13 @@ def _panel_of(entry: Entry) -> Table:
     return Table(entry["folders"][0].partition("/")[0], entry["key"], types, is_panel=True)
 
 
+def _last_versions(stored: DataFrame, patches: DataFrame) -> DataFrame:
+    """A panel's newest row of each key. Unlike a join, a union and an aggregate leave the rows in their buckets."""
+    versions = stored.selectExpr("*", "-1 AS _patch").unionByName(patches)
+    values = (f"max_by({column}, _patch) AS {column}" for column in stored.columns if column not in COMPANY_YEAR)
+    return versions.groupBy(*COMPANY_YEAR).agg(*exprs(*values))
+
+
 def _years_of(rows: DataFrame) -> list[int]:
     return [row.year for row in rows.select("year").distinct().collect()]
 

@@ -13,6 +13,7 @@ from brinkwatch.sources.schemas import (
     REJECTED_ITEMS,
     STATEMENT_ITEMS,
     STATEMENT_TABLES,
+    Table,
     declare,
     doubles,
 )
@@ -21,14 +22,11 @@ from brinkwatch.sources.warehouse import Change, Create, Patch
 from brinkwatch.streaming.inbox import Inbox, touched_rows
 
 # Which filing each company-year was last loaded from.
-LOADED_FILINGS = declare(
+LOADED_FILINGS = Table(
     "loaded_filings",
     COMPANY_YEAR,
-    ticker="string",
-    year="int",
-    fetched_at="timestamp_ntz",
-    fetch_id="bigint",
-    period_end="date",
+    {"ticker": "string", "year": "int", "fetched_at": "timestamp_ntz", "fetch_id": "bigint", "period_end": "date"},
+    is_panel=True,
 )
 # What has arrived of each fetch so far: its log entry, its newest period's amounts, or both.
 FETCH_PARTS = declare(
@@ -71,8 +69,7 @@ def start_load(job: Job, inbox: Inbox) -> list[StreamingQuery]:
         loaded = loaded.selectExpr(*COMPANY_YEAR, f"{recency} AS loaded")
         offered = feed.filings_in_force(changed_filings, companies).join(loaded, COMPANY_YEAR, "left")
         accepted = feed.with_clean_amounts(offered.where(f"loaded IS NULL OR {recency} >= loaded").drop("loaded"))
-        batch = materialize(feed.with_market_cap(accepted, caps))
-        return [Patch(table, batch) for table in (*STATEMENT_TABLES, LOADED_FILINGS)]
+        return warehouse.shared_patches([*STATEMENT_TABLES, LOADED_FILINGS], feed.with_market_cap(accepted, caps))
 
     def quarantine(new_items: DataFrame) -> list[Change]:
         return [Patch(REJECTED_ITEMS, feed.rejected_items(new_items, companies))]

@@ -1,6 +1,7 @@
 """The stored company-year tables: buckets, year partitions, enforced keys and lookups."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -14,7 +15,7 @@ from brinkwatch.session import BUCKETS
 from brinkwatch.sources import panels
 from brinkwatch.sources.schemas import CASH_FLOW, COMPOSITE_SCORES, MARKET_DATA, STATEMENT_TABLES, Z_SCORES
 from brinkwatch.sources.warehouse import Create, Patch, Replace, Upsert, Warehouse
-from tests.builders import SMALL_PANEL, frame, random_panel, statements, write_folder
+from tests.builders import SMALL_PANEL, company_year, frame, random_panel, statements, write_folder
 from tests.support import assert_same_rows, configured, keyed, plan_of
 
 PANEL = [*SMALL_PANEL, *random_panel(30, [2022, 2023])]
@@ -163,6 +164,47 @@ def test_patches_fold_into_their_own_years_and_buckets_can_change(spark, warehou
     assert warehouse.read(MARKET_DATA).where("ticker = 'B'").count() == 2
 
 
+def test_reading_a_patched_panel_shuffles_only_its_patches_and_those_once(spark, warehouse, any_size):
+    warehouse.commit([Create(MARKET_DATA, caps(spark, CAPS))])
+    gone = caps(spark, {("A", 2023): None, ("C", -5): None})
+    warehouse.commit([Patch(MARKET_DATA, caps(spark, {("A", 2022): 7.0, ("D", 2024): 8.0}), removed=gone)])
+    warehouse.commit([Patch(MARKET_DATA, caps(spark, {("A", 2022): None, ("C", -5): 9.0}))])
+    plan = plan_of(warehouse.read(MARKET_DATA))
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 3)
+    assert contents(warehouse) == {("A", 2022): None, ("B", 2022): None, ("C", -5): 9.0, ("D", 2024): 8.0}
+    assert warehouse.read(MARKET_DATA).where("ticker = 'A'").collect() == [("A", 2022, None)]
+
+
+def test_a_shared_patch_takes_effect_with_its_commit_and_folds_into_each_table_alone(spark, warehouse):
+    rows = frame(spark, f"{CASH_FLOW.ddl}, market_cap double", [company_year("A", 2022, operating_cash_flow=5.0)])
+    warehouse.commit([Create(MARKET_DATA, caps(spark, CAPS))])
+    changes = warehouse.shared_patches([MARKET_DATA, CASH_FLOW], rows)
+    assert contents(warehouse) == CAPS
+    for _ in range(9):
+        warehouse.commit(changes)
+    assert set(year_folders(warehouse)) == {2022, 2023, -5}
+    assert contents(warehouse) == CAPS | {("A", 2022): 0.0}
+    assert warehouse.read(CASH_FLOW).collect() == [("A", 2022, 5.0, 0.0, 5.0)]
+
+
+def test_a_table_stored_without_buckets_takes_shared_patches_and_becomes_a_panel(spark, warehouse):
+    warehouse.commit([Create(replace(MARKET_DATA, is_panel=False), caps(spark, CAPS))])
+    changes = warehouse.shared_patches([MARKET_DATA], caps(spark, {("A", 2022): 7.0}))
+    for commits in (1, 8):
+        for _ in range(commits):
+            warehouse.commit(changes)
+        assert contents(warehouse) == CAPS | {("A", 2022): 7.0}
+    assert set(year_folders(warehouse)) == {2022, 2023, -5}
+
+
+def test_a_shared_patch_refuses_bad_keys_and_tables_that_are_no_panels(spark, warehouse):
+    for rows, kind in (([(("A", 2022), 1.0)] * 2, "repeated"), ([((None, 2022), 1.0)], "incomplete")):
+        with pytest.raises(Exception, match=f"market_data cannot hold the {kind} key"):
+            warehouse.shared_patches([MARKET_DATA], caps(spark, rows))
+    with pytest.raises(ValueError, match="only panels"):
+        warehouse.shared_patches([replace(MARKET_DATA, is_panel=False)], caps(spark, CAPS))
+
+
 def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
     def bytes_read() -> int:
         statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
